@@ -7,8 +7,17 @@ from offerloom.functions.sql import literal
 
 
 def comparable(number: str) -> str:
-    """The number at nine decimals, so that the order of floating-point additions never decides a rank."""
-    return f"if(abs({number}) < 1e15, rint(({number}) * 1e9) / 1e9, {number})"
+    """The number in whole billionths, so that the order of floating-point additions never decides a rank."""
+    return f"rint(({number}) * 1e9)"
+
+
+def nine_decimals(number: str) -> str:
+    return f"({comparable(number)} / 1e9)"
+
+
+def reaches(number: str, threshold: float) -> str:
+    """Whether the number, at nine decimals, is at least the threshold."""
+    return f"({comparable(number)} >= {comparable(literal(threshold))})"
 
 
 def total(terms: Iterable[str]) -> str:
@@ -24,6 +33,11 @@ def indicator(condition: str) -> str:
     return f"if({condition}, 1, 0)"
 
 
+def only_if(condition: str) -> str:
+    """True if the condition holds, otherwise null, which ``count`` skips."""
+    return f"if({condition}, true, NULL)"
+
+
 def ratio(numerator: str, divisor: str) -> str:
     """The quotient, or 0 for a zero or missing divisor."""
     return f"coalesce(try_divide({numerator}, {divisor}), 0D)"
@@ -67,4 +81,4 @@ def magnitude_bucket(number: str) -> str:
     It needs no look at the data, and all finite doubles together fall into about three million buckets; a real
     measure fills a few thousand.
     """
-    return f"if({number} = 0, 0D, signum({number}) * (floor(ln(abs({number})) * 1024) + 800000))"
+    return f"if({number} = 0, 0D, signum({number}) * (floor(ln(abs({number})) * 1024) + 800000D))"

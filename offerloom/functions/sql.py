@@ -30,6 +30,10 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def constant_array(values: Iterable) -> str:
+    return array_of(map(literal, values))
+
+
 def struct_of(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
 

@@ -46,7 +46,7 @@ def run(inputs: Inputs, out: TableFolder) -> None:
 def saved_months(features: TableFolder) -> DataFrame:
     """The customer-months from the saved feature tables; stops if one is missing."""
     customers, propensity, *per_product = features.read_all(*FEATURE_TABLES)
-    return spine.customer_months(spine.packed(propensity, fill="NULL"), *map(spine.packed, per_product), with_segment_key(customers))
+    return spine.model_months(spine.packed(propensity, fill="NULL"), *map(spine.packed, per_product), with_segment_key(customers))
 
 
 def with_product_name(offers: DataFrame, folder: TableFolder) -> DataFrame:

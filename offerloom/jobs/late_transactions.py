@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH_PRODUCT
-from offerloom.functions.sql import derive
 from offerloom.operators.transactions import IS_LATE, add_totals, features_of_totals, payment_totals
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import REQUIRED_COLUMNS, TRANSACTIONS
@@ -24,8 +23,9 @@ def merge_late(transactions: DataFrame, store: TableFolder) -> DataFrame:
     all late payments, so merging again, after a stop or with more late payments, counts nothing twice.
     """
     merged = add_totals(payment_totals(transactions.where(IS_LATE)), store.read(ON_TIME))
-    changes = derive(merged, change_kind="if(previous_txn_count IS NULL, 'inserted', 'updated')")
-    return store.write(CORRECTED, features_of_totals(changes, "change_kind", "previous_txn_count"))
+    change_kind = "if(previous_txn_count IS NULL, 'inserted', 'updated') AS change_kind"
+    changes = merged.selectExpr(*CUSTOMER_MONTH_PRODUCT, change_kind, f"* EXCEPT ({', '.join(CUSTOMER_MONTH_PRODUCT)})")
+    return store.write(CORRECTED, features_of_totals(changes))
 
 
 def current_features(store: TableFolder) -> DataFrame:

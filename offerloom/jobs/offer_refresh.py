@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.functions.sql import literal, one_of, pick
+from offerloom.operators.cooccurrence import with_separate_months
 from offerloom.operators.customers import keyed_rows
-from offerloom.operators.scores import candidate_lists, hybrid_scoring, offers_of_lists, SCORING_COLUMNS
+from offerloom.operators.scores import SCORING_COLUMNS, candidate_lists, hybrid_scoring, offers_of_lists
 from offerloom.plans import monthly
 from offerloom.runtime import concurrently, materialize
 from offerloom.settings import DEFAULTS, Settings
@@ -43,7 +44,7 @@ class OfferStore:
             return
         for month in months:
             self._note(month, "started")
-        features = monthly.hybrid_months(inputs).where(one_of("month_period", months))
+        features = with_separate_months(monthly.hybrid_months(inputs)).where(one_of("month_period", months))
         if len(months) > 1:
             features = materialize(features.select(*(name for name in SCORING_COLUMNS if name in features.columns)))
 

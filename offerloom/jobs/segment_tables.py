@@ -33,6 +33,7 @@ def feature_tables(snapshot: DataFrame, space: FeatureSpace, method: str) -> Tab
         "customer_snapshot": lambda: snapshot,
         "feature_matrix": partial(space.sparse_matrix, snapshot, method),
         "feature_matrix_preview": lambda: space.sparse_matrix(snapshot.orderBy("customer_id").limit(PREVIEW_ROWS), method),
+        "feature_index": partial(space.features.index, snapshot.sparkSession),
         "feature_metadata": partial(space.features.metadata, snapshot.sparkSession),
     }
 

@@ -2,16 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from offerloom.catalog import CUSTOMER_MONTH_PRODUCT, PRODUCTS
+from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
+from offerloom.functions.arithmetic import only_if
 from offerloom.functions.cleaning import finite, is_yes, strip
 from offerloom.functions.sql import derive, named, one_of
 from offerloom.operators.customers import keyed_rows
+from offerloom.operators.reshape import aggregate_packed
+
+ACTIONS = ("cta_clicked", "application_started", "booking_completed", "product_shown_before")
 
 
 def product_visits(clicks: DataFrame) -> DataFrame:
-    """Visits to the pages of scored products, with a missing ``depth`` or number of ``seconds`` as 0."""
+    """Visits to the pages of scored products, with a missing ``depth`` or number of ``seconds`` as 0.
+
+    Each of the ``ACTIONS`` is true if the visit is flagged with it and otherwise null, ready to be counted.
+    """
     visits = derive(
         clicks,
+        {action: only_if(is_yes(f"{action}_flag")) for action in ACTIONS},
         product_code=strip("product_code"),
         depth="coalesce(funnel_depth, 0)",
         seconds=f"coalesce({finite('time_on_page_seconds')}, 0D)",
@@ -19,16 +27,23 @@ def product_visits(clicks: DataFrame) -> DataFrame:
     return visits.where(one_of("product_code", PRODUCTS))
 
 
+def _measures(only: str = "") -> dict[str, str]:
+    return {
+        "click_count": f"count(click_id) {only}",
+        "avg_funnel_depth": f"avg(depth) {only}",
+        "max_funnel_depth": f"max(depth) {only}",
+        "total_time_on_page_seconds": f"sum(seconds) {only}",
+        "cta_click_count": f"count(cta_clicked) {only}",
+        "application_started_count": f"count(application_started) {only}",
+        "booking_completed_count": f"count(booking_completed) {only}",
+        "product_shown_before_count": f"count(product_shown_before) {only}",
+    }
+
+
 def click_features(clicks: DataFrame) -> DataFrame:
     """Clicks, funnel depth, time and funnel actions per customer, month and product."""
-    measures = named(
-        click_count="count(click_id)",
-        avg_funnel_depth="avg(depth)",
-        max_funnel_depth="max(depth)",
-        total_time_on_page_seconds="sum(seconds)",
-        cta_click_count=f"count_if({is_yes('cta_clicked_flag')})",
-        application_started_count=f"count_if({is_yes('application_started_flag')})",
-        booking_completed_count=f"count_if({is_yes('booking_completed_flag')})",
-        product_shown_before_count=f"count_if({is_yes('product_shown_before_flag')})",
-    )
-    return product_visits(keyed_rows(clicks)).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*measures)
+    return product_visits(keyed_rows(clicks)).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_measures()))
+
+
+def packed_click_features(clicks: DataFrame) -> DataFrame:
+    return aggregate_packed(product_visits(keyed_rows(clicks)), CUSTOMER_MONTH, _measures)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from offerloom.catalog import RATE_COLUMNS
-from offerloom.functions.arithmetic import comparable
+from offerloom.functions.arithmetic import nine_decimals
 from offerloom.functions.display import NOT_AVAILABLE, percentage, short_name, whole_number
 from offerloom.functions.sql import derive, first_match, literal, named, pick
 from offerloom.operators.reshape import slot_of
@@ -21,7 +21,7 @@ def with_cluster_name(profiles: DataFrame) -> DataFrame:
         **{f"{code.lower()}_rate": column for code, column in RATE_COLUMNS.items()},
     }
     name = first_match((condition, literal(text)) for text, condition in CLUSTER_NAMES.items())
-    measured = derive(profiles, {alias: comparable(value) for alias, value in measures.items()})
+    measured = derive(profiles, {alias: nine_decimals(value) for alias, value in measures.items()})
     return derive(measured, cluster_name=name).drop(*measures)
 
 

@@ -16,16 +16,19 @@ from offerloom.operators.ordering import over
 from offerloom.operators.reshape import in_set, per_slot, product_set
 
 _SLOTS = range(len(PRODUCTS))
+_HELD = product_set(f"has_product[{slot}]" for slot in _SLOTS)
 
 
 def with_portfolio(months: DataFrame) -> DataFrame:
     """Add each customer's ``portfolio``, and mark one of their months so that they can be counted once."""
     customer = over(["customer_id"])
-    return derive(
-        months,
-        portfolio=f"bit_or({product_set(f'has_product[{slot}]' for slot in _SLOTS)}) {customer}",
-        is_first_month=f"month_period = min(month_period) {customer}",
-    )
+    is_first = f"month_period = min(month_period) {customer}"
+    return derive(months, portfolio=f"bit_or({_HELD}) {customer}", is_first_month=is_first)
+
+
+def with_separate_months(months: DataFrame) -> DataFrame:
+    """Limit each portfolio to its own month, for months that are then scored one at a time."""
+    return derive(months, portfolio=_HELD, is_first_month="true")
 
 
 def product_pairs(months: DataFrame) -> DataFrame:

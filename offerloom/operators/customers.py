@@ -8,7 +8,7 @@ from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.functions.cleaning import finite, is_month, month_of
 from offerloom.functions.sql import derive, pick
 from offerloom.operators.codes import CodeBook, code_column
-from offerloom.operators.reshape import first_per_key
+from offerloom.operators.reshape import first_per_key, left_join_all
 
 PROFILE_COLUMNS = (
     "age",
@@ -68,10 +68,10 @@ def customer_features(
     if codes is not None:
         profiles = codes.encode(profiles)
         columns += map(code_column, codes.columns)
-    features = _cleaned(profiles, columns)
+    others = []
     if ledger is not None:
-        features = features.join(_cleaned(one_row_per_customer_month(ledger), LEDGER_COLUMNS), CUSTOMER_MONTH, "left")
+        others.append(_cleaned(one_row_per_customer_month(ledger), LEDGER_COLUMNS))
     if logins is not None:
-        monthly = one_row_per_customer_month(derive(logins, month_period=month_of("date_of_login")))
-        features = features.join(_cleaned(monthly, LOGIN_COLUMNS), CUSTOMER_MONTH, "left")
-    return features
+        dated = derive(logins, month_period=month_of("date_of_login"))
+        others.append(_cleaned(one_row_per_customer_month(dated), LOGIN_COLUMNS))
+    return left_join_all(_cleaned(profiles, columns), others, CUSTOMER_MONTH)

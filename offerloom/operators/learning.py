@@ -14,7 +14,7 @@ from offerloom.functions.arithmetic import indicator, share_of, total, unless_he
 from offerloom.functions.sql import array_of, derive, literal, named, rows_of, translate
 from offerloom.operators.conversions import exact_code_rows, products_taken
 from offerloom.operators.ordering import draw_cutoffs, is_drawn
-from offerloom.operators.quantiles import among_values, describe
+from offerloom.operators.quantiles import describe
 from offerloom.operators.reshape import in_set, slot_of
 from offerloom.presets import HELD_REASON, SIGNAL_NAMES, SIGNALS
 
@@ -180,7 +180,7 @@ class ConversionModel:
         heaviest = sorted(self.weights, key=self.weights.get, reverse=True)[:NAMED_SIGNALS]
         names = [SIGNAL_NAMES.get(name, name) for name in heaviest if self.weights[name] > NAMED_WEIGHT]
         opening = f"ML-weighted score driven by: {', '.join(names)}" if names else "ML-weighted score"
-        high = describe(scored, ["conversion_probability"], {"high": among_values(HIGH_PROBABILITY_QUANTILE)}).first()
+        high = describe(scored, ["conversion_probability"], {"high": HIGH_PROBABILITY_QUANTILE}).first()
         parts = (
             literal(opening),
             f"if(propensity_score >= {literal(HIGH_PROPENSITY)}, 'high propensity', NULL)",

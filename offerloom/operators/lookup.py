@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, pick, quoted
-from offerloom.runtime import materialize
+from offerloom.runtime import measured
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -20,15 +20,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str):
-        self.table = materialize(table)
+        self.table, size = measured(table, rows="count(*)", widest="max(octet_length(to_json(struct(*))))")
         self.keys = list(keys)
         self._weight = weight
-        self.rows, widest = self.table.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
-        self._rows_that_fit = BROADCAST_BYTES // (widest or 1)
-
-    @property
-    def is_small(self) -> bool:
-        return self.rows <= self._rows_that_fit
+        self._rows_that_fit = BROADCAST_BYTES // (size["widest"] or 1)
+        self.is_small = size["rows"] <= self._rows_that_fit
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """``facts`` with the side table's other columns; null where it has no row."""

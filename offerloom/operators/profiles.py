@@ -11,7 +11,7 @@ from offerloom.functions.cleaning import or_missing
 from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick, translate
 from offerloom.operators.feature_groups import numeric_columns
 from offerloom.operators.ordering import over
-from offerloom.operators.quantiles import among_values, describe, feature_values
+from offerloom.operators.quantiles import describe, feature_values
 from offerloom.operators.reshape import melt, per_product, union_all, unpack
 
 # The text columns whose commonest value a profile reports.
@@ -52,7 +52,7 @@ def cluster_statistics(
     Holdings and numbers get their mean and five-number summary; categories their commonest value and its share.
     """
     numbers = numeric_columns(customers) if numbers is None else numbers
-    quartiles = {"p25": among_values(0.25), "p50": among_values(0.5), "p75": among_values(0.75)}
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     codes = {flag: code for code, flag in FLAG_COLUMNS.items()}
     numeric = pick(
         describe(customers, [*codes, *numbers], quartiles, [cluster]),

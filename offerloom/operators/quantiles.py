@@ -1,112 +1,108 @@
 """Exact, interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here the values are
-counted into order-preserving buckets instead, which map tasks reduce to a few thousand rows per group. The counts
-show which bucket holds each wanted rank, and only those buckets are divided again, until one value is left.
+Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here a large table's values
+are counted into order-preserving buckets instead, which map tasks reduce to a few thousand rows per group. The
+counts show which bucket holds each wanted rank, and only those buckets are divided again, until one value is left.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from offerloom.functions.arithmetic import magnitude_bucket, share_of
+from offerloom.functions.arithmetic import magnitude_bucket
 from offerloom.functions.cleaning import finite
 from offerloom.functions.sql import array_of, derive, named, pick, quoted
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import over
 from offerloom.operators.reshape import melt
-from offerloom.runtime import materialize
+from offerloom.runtime import measured
 
-# A span of at most this many values is sorted outright; a larger one is cut into this many parts.
-SORT_LIMIT = 32_768
+# At most this many values are sorted in one task; a span with more is cut into this many parts.
+SORT_LIMIT = 65_536
 
 _SUMMARY = ("value_count", "missing_count", "mean_value", "min_value", "max_value")
 
 
-def among_values(share: float) -> str:
-    """The position of a quantile among a group's sorted non-null values, counted from 0."""
-    return share_of(share, "value_count - 1")
-
-
-def among_imputed(share: float) -> str:
-    """The position among the non-null values of the quantile that results once nulls are given the median.
-
-    Imputing only inserts copies of the median in the middle of the sorted values, so it takes no pass of its own.
-    """
-    position = share_of(share, "value_count + missing_count - 1")
-
-    def original(rank: str) -> str:
-        return f"greatest(least({rank}, (value_count - 1) / 2), {rank} - missing_count)"
-
-    below, above = original(f"floor({position})"), original(f"ceil({position})")
-    return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
-
-
 def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns in long form, with NaN and the infinities as null."""
-    return melt(table, keep, {name: finite(f"double({quoted(name)})") for name in features})
+    return derive(melt(table, keep, {name: f"double({quoted(name)})" for name in features}), value=finite("value"))
 
 
 def describe(
-    table: DataFrame, features: Sequence[str], positions: Mapping[str, str], by: Sequence[str] = ()
+    table: DataFrame,
+    features: Sequence[str],
+    shares: Mapping[str, float],
+    by: Sequence[str] = (),
+    imputed: bool = False,
 ) -> DataFrame:
-    """One row per ``by`` group and ``feature``, with the exact value at each named position.
+    """One row per ``by`` group and ``feature``, with a column for each named quantile.
 
-    Also gives ``value_count``, ``missing_count``, ``mean_value``, ``min_value`` and ``max_value``. A feature
-    without values has null statistics. The ``by`` columns must not be null.
+    Also gives ``value_count``, ``missing_count``, ``mean_value``, ``min_value`` and ``max_value``. The quantiles
+    skip nulls or, if ``imputed``, count them as the median. A feature without values has null statistics.
+    ``table`` is read several times and should be materialized; its ``by`` columns must not be null.
     """
-    groups = [*by, "feature"]
-    values = feature_values(table, features, by)
-    if table.count() <= SORT_LIMIT:
-        ranks = _locate_ranks(derive(values, bucket="value"), groups, positions)
-    else:
-        values = derive(values, bucket=magnitude_bucket("value"))
-        ranks = _pin_down(_locate_ranks(values, groups, positions), values, groups)
+    groups, values = [*by, "feature"], feature_values(table, features, by)
+    positions = _positions(shares.values(), imputed)
+    found = (_by_sorting if table.count() <= SORT_LIMIT else _by_narrowing)(values, groups, positions)
+    return pick(found, *groups, *_SUMMARY, **{name: f"quantiles[{place}]" for place, name in enumerate(shares)})
+
+
+def _positions(shares: Iterable[float], imputed: bool) -> str:
+    """Where each quantile lies among a group's sorted non-null values, counted from 0; null if there are none."""
+    filled = "missing_count" if imputed else "0"
+    exact_shares = array_of(f"{share:.15f}BD" for share in shares)
+    positions = f"transform({exact_shares}, share -> double(share * (value_count + {filled} - 1)))"
+    if imputed:
+        # Imputing inserts copies of the mean of the two middle values between them, and shifts what comes after.
+        middles = ("(value_count - 1) DIV 2", "value_count DIV 2")
+        lower, upper = (f"greatest(least(p, {middle}), p - missing_count)" for middle in middles)
+        positions = f"transform({positions}, p -> ({lower} + {upper}) / 2)"
+    return f"if(value_count = 0, NULL, {positions})"
 
-    def interpolated(position: str) -> str:
-        below = f"max(low) FILTER (WHERE rank = floor({position}))"
-        above = f"max(low) FILTER (WHERE rank = ceil({position}))"
-        return f"{below} + max({position} - floor({position})) * ({above} - {below})"
 
-    summary = {name: f"max({name})" for name in _SUMMARY}
-    return ranks.groupBy(*groups).agg(*named(summary | {name: interpolated(at) for name, at in positions.items()}))
+def _interpolated(value_at: Callable[[str], str]) -> str:
+    below, above = value_at("floor(p)"), value_at("ceil(p)")
+    return f"transform(positions, p -> {below} + (p - floor(p)) * ({above} - {below}))"
 
 
-def _locate_ranks(values: DataFrame, groups: list[str], positions: Mapping[str, str]) -> DataFrame:
-    """For each needed ``rank``, the span of ``size`` values from ``low`` to ``high`` that holds it."""
+def _by_sorting(values: DataFrame, groups: list[str], positions: str) -> DataFrame:
+    summary = ("count(value)", "count_if(value IS NULL)", "avg(value)", "min(value)", "max(value)")
+    gathered = values.groupBy(*groups).agg(*named(dict(zip(_SUMMARY, summary)), ranked="sort_array(collect_list(value))"))
+    return derive(derive(gathered, positions=positions), quantiles=_interpolated(lambda rank: f"ranked[{rank}]"))
+
+
+def _by_narrowing(values: DataFrame, groups: list[str], positions: str) -> DataFrame:
+    values = derive(values, bucket=magnitude_bucket("value"))
     spans = values.groupBy(*groups, "bucket").agg(
         *named(size="count(value)", entries="count(*)", amount="sum(value)", low="min(value)", high="max(value)")
     )
-    whole = over(groups)
-    spans = pick(
-        spans,
-        *groups,
-        "bucket",
-        "size",
-        "low",
-        "high",
-        before=f"sum(size) {over(groups, 'bucket')} - size",
-        value_count=f"sum(size) {whole}",
-        missing_count=f"sum(entries - size) {whole}",
-        mean_value=f"try_divide(sum(amount) {whole}, sum(size) {whole})",
-        min_value=f"min(low) {whole}",
-        max_value=f"max(high) {whole}",
+    spans = derive(spans, before=f"sum(size) {over(groups, 'bucket')} - size")
+    summary = ("sum(size)", "sum(entries - size)", "try_divide(sum(amount), sum(size))", "min(low)", "max(high)")
+    histograms = spans.groupBy(*groups).agg(
+        *named(dict(zip(_SUMMARY, summary)), spans="collect_list(struct(bucket, before, size, low, high))")
+    )
+    # One row per needed rank, with the span of `size` values from `low` to `high` that holds it.
+    needed = "array_union(transform(positions, p -> floor(p)), transform(positions, p -> ceil(p)))"
+    holder = "filter(spans, span -> rank >= span.before AND rank < span.before + span.size)"
+    ranks = (
+        derive(histograms, positions=positions)
+        .selectExpr("*", f"explode_outer({needed}) AS rank")
+        .selectExpr("* EXCEPT (spans)", f"inline_outer({holder})")
     )
-    needed = array_of(f"{side}({position})" for position in positions.values() for side in ("floor", "ceil"))
-    ranks = spans.selectExpr("*", f"explode({needed}) AS rank")
-    return ranks.where("value_count = 0 OR (rank >= before AND rank < before + size)")
+    found = "map_from_entries(collect_list(struct(rank, low)) FILTER (WHERE rank IS NOT NULL))"
+    carried = {name: f"first({name})" for name in (*_SUMMARY, "positions")}
+    gathered = _pin_down(ranks, values, groups).groupBy(*groups).agg(*named(carried, ranked=found))
+    return derive(gathered, quantiles=_interpolated(lambda rank: f"ranked[{rank}]"))
 
 
 def _pin_down(ranks: DataFrame, values: DataFrame, groups: list[str]) -> DataFrame:
     """Narrow every span to one value. A bucket covers at most 2^43 doubles, so this takes at most three passes."""
     while True:
-        ranks = materialize(ranks)
-        unsettled = ranks.where("low < high")
-        largest = unsettled.selectExpr("max(size)").first()[0]
-        if largest is None:
+        ranks, spans = measured(ranks, largest="max(if(low < high, size, NULL))")
+        if spans["largest"] is None:
             return ranks
-        ranks = ranks.where("low <=> high").unionByName(_narrow(unsettled, values, groups))
-        if largest <= SORT_LIMIT:
+        ranks = ranks.where("low <=> high").unionByName(_narrow(ranks.where("low < high"), values, groups))
+        if spans["largest"] <= SORT_LIMIT:
             return ranks
 
 
@@ -127,5 +123,6 @@ def _narrow(ranks: DataFrame, values: DataFrame, groups: list[str]) -> DataFrame
         .agg(*named(part_size="count(*)", part_low="min(value)", part_high="max(value)"))
     )
     parts = derive(parts, part_start=f"sum(part_size) {over(span, 'part')} - part_size")
-    moved = derive(ranks.join(parts, span), before="before + part_start", size="part_size", low="part_low", high="part_high")
+    part_as_span = {"before": "before + part_start", "size": "part_size", "low": "part_low", "high": "part_high"}
+    moved = derive(ranks.join(parts, span), part_as_span)
     return moved.where("rank >= before AND rank < before + size").select(ranks.columns)

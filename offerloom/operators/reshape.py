@@ -12,16 +12,29 @@ from pyspark.sql import DataFrame
 
 from offerloom.catalog import PRODUCTS
 from offerloom.functions.arithmetic import total
-from offerloom.functions.sql import array_of, first_match, literal, named, pick, quoted
+from offerloom.functions.sql import array_of, derive, literal, named, pick, quoted
+from offerloom.operators.ordering import over
+
+# Named aggregates, given the FILTER clause, possibly empty, that each aggregate function is to carry.
+Measures = Callable[[str], Mapping[str, str]]
 
 
 def first_per_key(table: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
-    """The row with the lowest ``order`` for each key; ``order`` must be unique within a key and never null.
+    """The first row of each key in the given order, which must be total within a key.
 
-    This is an aggregation, not a window, so repeats of a key collapse before they are shuffled.
+    Spark applies the limit of such a window before the shuffle too, so each map task sends one row per key however
+    often the key repeats.
     """
-    kept = {name: f"min_by({quoted(name)}, {order})" for name in table.columns if name not in keys}
-    return table.groupBy(*keys).agg(*named(kept))
+    return derive(table, repeat_no=f"row_number() {over(keys, order)}").where("repeat_no = 1").drop("repeat_no")
+
+
+def left_join_all(first: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Join tables that each have one row per key.
+
+    They come grouped by these keys, so a merge join needs no further shuffle, and nothing is ever broadcast on
+    the strength of an estimate.
+    """
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), list(keys), "left"), others, first)
 
 
 def melt(table: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:
@@ -41,7 +54,7 @@ def per_slot(expression: Callable[[int], str]) -> str:
 
 def slot_of(product_code: str) -> str:
     """A product's place in the catalog, from 0."""
-    return first_match((f"{product_code} = '{code}'", str(slot)) for slot, code in enumerate(PRODUCTS))
+    return f"(find_in_set({product_code}, '{','.join(PRODUCTS)}') - 1)"
 
 
 def product_set(flags: Iterable[str]) -> str:
@@ -54,13 +67,16 @@ def in_set(products: str, slot: int | str) -> str:
     return f"(shiftright({products}, {slot}) & 1)"
 
 
-def pack(long: DataFrame, keys: Sequence[str], measures: Iterable[str], fill: str = "0") -> DataFrame:
-    """Long to packed; a missing product or null value gives ``fill``."""
+def aggregate_packed(rows: DataFrame, keys: Sequence[str], measures: Measures, fill: str = "0") -> DataFrame:
+    """Aggregate rows with a ``product_code`` straight into a packed table; a null result gives ``fill``."""
+    slots = [measures(f"FILTER (WHERE slot = {slot})") for slot in range(len(PRODUCTS))]
+    packed = {name: array_of(f"coalesce({slot[name]}, {fill})" for slot in slots) for name in slots[0]}
+    return derive(rows, slot=slot_of("product_code")).groupBy(*keys).agg(*named(packed))
 
-    def slots(measure: str) -> str:
-        return per_product(lambda code: f"coalesce(max({measure}) FILTER (WHERE product_code = '{code}'), {fill})")
 
-    return long.groupBy(*keys).agg(*named({measure: slots(measure) for measure in measures}))
+def pack(long: DataFrame, keys: Sequence[str], columns: Sequence[str], fill: str = "0") -> DataFrame:
+    """Long to packed; a missing product or null value gives ``fill``."""
+    return aggregate_packed(long, keys, lambda only: {name: f"max({name}) {only}" for name in columns}, fill)
 
 
 def unpack(packed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from offerloom import presets
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
-from offerloom.functions.arithmetic import comparable, unless_held, weighted_sum
+from offerloom.functions.arithmetic import comparable, reaches, unless_held, weighted_sum
 from offerloom.functions.sql import derive, first_match, literal, pick, struct_of
 from offerloom.operators import cooccurrence, segments
 from offerloom.operators.ranking import ALPHABETICAL, top_offers
@@ -24,12 +24,12 @@ from offerloom.operators.signals import (
 from offerloom.operators.spine import RULE_PROFILE
 from offerloom.runtime import concurrently, materialize
 
-# The columns of the customer-months that the recommenders read.
-SCORING_COLUMNS = tuple(
-    dict.fromkeys(
-        [*CUSTOMER_MONTH, "segment_key", "has_product", "propensity_score", *measures_of(BASELINE_SIGNALS), *RULE_PROFILE]
-    )
-)
+_COMMON_COLUMNS = (*CUSTOMER_MONTH, "has_product", "propensity_score")
+_BASELINE_COLUMNS = (*_COMMON_COLUMNS, *measures_of(BASELINE_SIGNALS))
+_HYBRID_COLUMNS = (*_COMMON_COLUMNS, *measures_of(PRODUCT_SIGNALS), "segment_key", "portfolio", "is_first_month")
+
+# The columns of the customer-months that either recommender reads.
+SCORING_COLUMNS = tuple(dict.fromkeys([*_BASELINE_COLUMNS, *_HYBRID_COLUMNS, *RULE_PROFILE]))
 
 _PROPENSITY = "coalesce(propensity_score, 0D)"
 
@@ -39,7 +39,7 @@ def reason(labels: Mapping[str, Mapping[float, str]], held_reason: str) -> str:
 
     def label(signal: str) -> str:
         levels = sorted(labels[signal].items(), reverse=True)
-        return first_match((f"{comparable(signal)} >= {literal(level)}", literal(text)) for level, text in levels)
+        return first_match((reaches(signal, level), literal(text)) for level, text in levels)
 
     reached = f"nullif(concat_ws('; ', {', '.join(map(label, labels))}), '')"
     return f"if(has_product = 1, {literal(held_reason)}, coalesce({reached}, {literal(presets.NEUTRAL_REASON)}))"
@@ -47,8 +47,7 @@ def reason(labels: Mapping[str, Mapping[float, str]], held_reason: str) -> str:
 
 def baseline_scores(months: DataFrame) -> DataFrame:
     """Blend propensity, behaviour and profile fit, with behaviour scaled over all months together."""
-    columns = (*CUSTOMER_MONTH, "has_product", "propensity_score", *measures_of(BASELINE_SIGNALS))
-    months = materialize(pick(months, *columns, profile_fit_score=profile_fit("baseline")))
+    months = materialize(pick(months, *_BASELINE_COLUMNS, profile_fit_score=profile_fit("baseline")))
     blend = weighted_sum({f"coalesce({signal}, 0D)": weight for signal, weight in presets.BASELINE_BLEND.items()})
     return pick(
         derive(signals_overall(months, BASELINE_SIGNALS), raw_score=blend),
@@ -80,8 +79,7 @@ class HybridScoring:
 
 def hybrid_scoring(months: DataFrame) -> HybridScoring:
     """Blend six signals: those of the customer's own, and what their segment and fellow holders have."""
-    columns = (*CUSTOMER_MONTH, "segment_key", "has_product", "propensity_score", *measures_of(PRODUCT_SIGNALS))
-    months = materialize(cooccurrence.with_portfolio(pick(months, *columns, profile_fit_score=profile_fit("hybrid"))))
+    months = materialize(pick(months, *_HYBRID_COLUMNS, profile_fit_score=profile_fit("hybrid")))
     counts, given, base = concurrently(
         months.sparkSession,
         [
@@ -113,7 +111,7 @@ def hybrid_scoring(months: DataFrame) -> HybridScoring:
 def packed_scores(scores: DataFrame, measures: Iterable[str] | None = None) -> DataFrame:
     """Scores as one row per customer and month, with the given measures or else all numeric ones."""
     numeric = (name for name, kind in scores.dtypes if kind != "string" and name not in CUSTOMER_MONTH)
-    return pack(scores, CUSTOMER_MONTH, measures or numeric)
+    return pack(scores, CUSTOMER_MONTH, list(measures or numeric))
 
 
 def score_matrix(scores: DataFrame, measure: str) -> DataFrame:

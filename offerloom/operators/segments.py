@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from offerloom.catalog import PRODUCTS
 from offerloom.functions.cleaning import UNKNOWN, category_label
-from offerloom.functions.sql import derive, literal, named, pick
+from offerloom.functions.sql import array_of, constant_array, derive, named, pick
 from offerloom.operators.codes import code_column
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.reshape import per_slot, unpack
@@ -18,12 +18,12 @@ SEGMENT = ["month_period", "segment_key"]
 def with_segment_key(customers: DataFrame) -> DataFrame:
     """Name each customer's segment by its three codes or, in uncoded features, by the texts that they stand for."""
     codes = [code_column(name) for name in SEGMENT_COLUMNS]
-    if set(codes) <= set(customers.columns):
-        parts = codes
-    else:
+    parts = array_of(codes)
+    if not set(codes) <= set(customers.columns):
         # The lengths keep texts that hold a '|' themselves from running into each other.
-        parts = [f"length({category_label(name)}), {category_label(name)}" for name in SEGMENT_COLUMNS]
-    return derive(customers, segment_key=f"concat_ws('|', {', '.join(parts)})")
+        labels = f"transform({array_of(SEGMENT_COLUMNS)}, text -> {category_label('text')})"
+        parts = f"transform({labels}, label -> concat(octet_length(label), ':', label))"
+    return derive(customers, segment_key=f"concat_ws('|', {parts})")
 
 
 def _in_segments(months: DataFrame) -> DataFrame:
@@ -57,9 +57,6 @@ def with_affinity(months: DataFrame, segments: Lookup, base: Sequence[float]) ->
 
     A customer alone in a segment gets the product's base rate.
     """
-
-    def affinity(slot: int) -> str:
-        among_others = f"try_divide(holder_count[{slot}] - has_product[{slot}], customer_count - 1)"
-        return f"coalesce({among_others}, {literal(base[slot])})"
-
-    return derive(segments.attach(_in_segments(months)), segment_affinity_score=per_slot(affinity))
+    among_others = "try_divide(holder_count[slot] - held, customer_count - 1)"
+    affinity = f"transform(has_product, (held, slot) -> coalesce({among_others}, {constant_array(base)}[slot]))"
+    return derive(segments.attach(_in_segments(months)), segment_affinity_score=affinity)

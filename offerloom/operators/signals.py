@@ -69,8 +69,7 @@ def profile_fit(preset: str) -> str:
     """A packed column that tells, from 0.3 to 1, how well each product suits the customer's profile."""
     chosen = FIT_PRESETS.index(preset)
 
-    def fit(code: str) -> str:
-        earned = total(f"if({condition}, {points[chosen]}, 0)" for condition, *points in FIT_RULES[code])
-        return f"least({FIT_BASE_POINTS} + {earned}, 100) / 100D"
+    def earned(code: str) -> str:
+        return total(f"if({condition}, {points[chosen]}, 0)" for condition, *points in FIT_RULES[code])
 
-    return per_product(fit)
+    return f"transform({per_product(earned)}, points -> least({FIT_BASE_POINTS} + points, 100) / 100D)"

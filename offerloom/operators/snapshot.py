@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.cleaning import finite, is_month
 from offerloom.functions.sql import literal, named, pick
 from offerloom.operators.holdings import dated_holdings, holding_flags
-from offerloom.operators.reshape import first_per_key
+from offerloom.operators.reshape import first_per_key, left_join_all
 from offerloom.sources.schemas import CATEGORY_COLUMNS
 
 # The measures of each source. Phone numbers and merchant codes are numbers too, but they measure nothing.
@@ -90,20 +89,12 @@ def customer_snapshot(
     def first_rows(table: DataFrame, conditions: list[str]) -> DataFrame:
         return first_per_key(table.where(" OR ".join(conditions) or "false"), keys)
 
-    snapshot = (
-        pick(first_rows(holdings, [p.holdings_rows for p in periods]), *keys, "month_period", **holding_flags())
-        .join(
-            pick(
-                first_rows(demographics, [p.demographics_rows for p in periods]),
-                *keys,
-                *CATEGORY_COLUMNS,
-                **{name: finite(name) for name in PROFILE_MEASURES},
-            ),
-            keys,
-            "left",
-        )
-        .join(behavior_means(logins, keys, LOGIN_MEASURES, "digital_"), keys, "left")
-        .join(behavior_means(ledger, keys, LEDGER_MEASURES, "txn_"), keys, "left")
-    )
-    first = [*keys, "month_period", *FLAG_COLUMNS.values(), *PROFILE_MEASURES, *CATEGORY_COLUMNS]
-    return pick(snapshot, *first, *(name for name in snapshot.columns if name not in first))
+    held = first_rows(holdings, [period.holdings_rows for period in periods])
+    described = first_rows(demographics, [period.demographics_rows for period in periods])
+    profile = {name: finite(name) for name in PROFILE_MEASURES} | dict(zip(CATEGORY_COLUMNS, CATEGORY_COLUMNS))
+    others = [
+        pick(described, *keys, **profile),
+        behavior_means(logins, keys, LOGIN_MEASURES, "digital_"),
+        behavior_means(ledger, keys, LEDGER_MEASURES, "txn_"),
+    ]
+    return left_join_all(pick(held, *keys, "month_period", **holding_flags()), others, keys)

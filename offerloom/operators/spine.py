@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCT_NAMES, PRODUCTS
 from offerloom.functions.sql import derive, named, one_of, pick, translate
-from offerloom.operators.reshape import pack, per_product, unpack
+from offerloom.operators.cooccurrence import with_portfolio
+from offerloom.operators.reshape import left_join_all, pack, per_product, unpack
 
 CATALOG_COLUMNS = (
     "product_name",
@@ -37,20 +38,24 @@ def packed(long: DataFrame, fill: str = "0") -> DataFrame:
     return pack(long, CUSTOMER_MONTH, [name for name in long.columns if name not in CUSTOMER_MONTH_PRODUCT], fill)
 
 
-def customer_months(propensity: DataFrame, *others: DataFrame) -> DataFrame:
-    """Join tables with one row per customer and month, packed or plain, onto the packed propensities.
+def customer_months(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Join tables with one row per customer and month, packed or plain, onto the one that decides the rows.
 
-    No other table adds or drops a row. Where one has no match or a null, its numbers are 0 and its texts stay
-    null. Every side arrives grouped by the same two keys, so the joins add no shuffle.
+    Where another table has no match or a null, its numbers are 0 and its texts stay null.
     """
-    months, zero_filled = propensity, {}
-    for other in others:
-        months = months.join(other, CUSTOMER_MONTH, "left")
-        for name, kind in other.dtypes:
-            if name not in CUSTOMER_MONTH and kind != "string":
-                zero = per_product(lambda _: "0") if kind.startswith("array") else "0"
-                zero_filled[name] = f"coalesce({name}, {zero})"
-    return derive(months, zero_filled)
+    zero_filled = {
+        name: f"coalesce({name}, {per_product(lambda _: '0') if kind.startswith('array') else '0'})"
+        for other in others
+        for name, kind in other.dtypes
+        if name not in CUSTOMER_MONTH and kind != "string"
+    }
+    return derive(left_join_all(first, others, CUSTOMER_MONTH), zero_filled)
+
+
+def model_months(propensity: DataFrame, holdings: DataFrame, *others: DataFrame) -> DataFrame:
+    """The customer-months of the packed propensities, with holdings, ``portfolio`` and the columns of ``others``."""
+    # The portfolio needs a shuffle by customer, which is cheapest while the rows are still narrow.
+    return customer_months(with_portfolio(customer_months(propensity, holdings)), *others)
 
 
 def with_standard_name(long: DataFrame) -> DataFrame:

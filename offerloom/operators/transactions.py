@@ -1,77 +1,88 @@
 """What a customer's payments say about each product."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from offerloom.catalog import CUSTOMER_MONTH_PRODUCT, PRODUCTS
+from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
+from offerloom.functions.arithmetic import only_if
 from offerloom.functions.cleaning import decimal_number, is_word, is_yes, strip
 from offerloom.functions.sql import derive, named, one_of, pick
 from offerloom.operators.customers import keyed_rows
-
-_SUMS = {
-    "payment_count": "count(*)",
-    "product_txn_count": "count(txn_id)",
-    "product_txn_amount_sum": f"sum(coalesce({decimal_number('txn_amount')}, 0D))",
-}
-_KIND_COUNTS = {
-    "product_credit_txn_count": f"count_if({is_word('cr_de', 'CR')})",
-    "product_debit_txn_count": f"count_if({is_word('cr_de', 'DE')})",
-    "product_salary_txn_count": f"count_if({is_yes('salary_flag')})",
-    "product_recurring_txn_count": f"count_if({is_yes('is_recurring_txn')})",
-    "product_mobile_app_txn_count": f"count_if({is_word('txn_channel', 'MOBILE_APP')})",
+from offerloom.operators.distinct import DistinctCounter
+from offerloom.operators.reshape import aggregate_packed
+
+# The kinds of payment that are counted.
+KINDS = {
+    "credit": is_word("cr_de", "CR"),
+    "debit": is_word("cr_de", "DE"),
+    "salary": is_yes("salary_flag"),
+    "recurring": is_yes("is_recurring_txn"),
+    "mobile_app": is_word("txn_channel", "MOBILE_APP"),
 }
+# The measures of variety, and the code column whose distinct values each counts.
+VARIETY = {"product_unique_channels": "txn_channel", "product_unique_txn_categories": "txn_category_derived"}
 
 # A payment is late if it arrived after the last day of the month that it belongs to.
 IS_LATE = "date(loaded_at) > last_day(try_cast(month_period AS DATE))"
 
 
 def _product_payments(transactions: DataFrame) -> DataFrame:
-    payments = derive(keyed_rows(transactions), product_code=strip("product_linked"))
+    payments = derive(
+        keyed_rows(transactions),
+        {f"is_{kind}": only_if(condition) for kind, condition in KINDS.items()},
+        product_code=strip("product_linked"),
+        amount=f"coalesce({decimal_number('txn_amount')}, 0D)",
+    )
     return payments.where(one_of("product_code", PRODUCTS))
 
 
-def _features(totals: DataFrame, channels: str, categories: str, *keep: str) -> DataFrame:
-    return pick(
-        totals,
-        *CUSTOMER_MONTH_PRODUCT,
-        *keep,
-        "product_txn_count",
-        "product_txn_amount_sum",
-        product_txn_amount_avg="product_txn_amount_sum / payment_count",
-        **{name: name for name in _KIND_COUNTS},
-        product_unique_channels=channels,
-        product_unique_txn_categories=categories,
-    )
+def _measures(variety: Callable[[str, str], str], only: str = "") -> dict[str, str]:
+    return {
+        "product_txn_count": f"count(txn_id) {only}",
+        "product_txn_amount_sum": f"sum(amount) {only}",
+        "product_txn_amount_avg": f"sum(amount) {only} / count(*) {only}",
+        **{f"product_{kind}_txn_count": f"count(is_{kind}) {only}" for kind in KINDS},
+        **{name: variety(column, only) for name, column in VARIETY.items()},
+    }
 
 
 def transaction_features(transactions: DataFrame) -> DataFrame:
     """Counts, amounts, kinds and variety of payments per customer, month and product. A bad amount counts as 0."""
-    variety = {"channels": "count(DISTINCT txn_channel)", "categories": "count(DISTINCT txn_category_derived)"}
-    totals = _product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_SUMS | _KIND_COUNTS | variety))
-    return _features(totals, "channels", "categories")
+    counter = DistinctCounter(transactions, list(VARIETY.values()))
+    payments = counter.prepare(_product_payments(transactions))
+    return payments.groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_measures(counter.count)))
+
+
+def packed_transaction_features(transactions: DataFrame) -> DataFrame:
+    counter = DistinctCounter(transactions, list(VARIETY.values()))
+    payments = counter.prepare(_product_payments(transactions))
+    return aggregate_packed(payments, CUSTOMER_MONTH, partial(_measures, counter.count))
 
 
 def payment_totals(transactions: DataFrame) -> DataFrame:
     """A form of ``transaction_features`` to which more payments can be added. Works on streams too.
 
-    In place of the two distinct counts it keeps the channel and category codes seen, so a key's row is as large
-    as those two code lists however many payments it has.
+    It also counts all payments, and in place of the two distinct counts it keeps the channel and category codes
+    seen. A key's row is thus no larger than those two code lists, however many payments it has.
     """
-    codes = {"channels": "collect_set(txn_channel)", "categories": "collect_set(txn_category_derived)"}
-    return _product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_SUMS | _KIND_COUNTS | codes))
+    totals = _measures(lambda column, only: f"collect_set({column})") | {"payment_count": "count(*)"}
+    return _product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(totals))
 
 
 def add_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys of ``arrived`` with the ``stored`` totals added in, and their ``previous_txn_count``."""
+    """The keys of ``arrived`` with their ``previous_txn_count``, and with the ``stored`` totals added in."""
+
+    def combined(name: str) -> str:
+        return f"array_union(stored.{name}, {name})" if name in VARIETY else f"stored.{name} + {name}"
+
     both = arrived.join(pick(stored, *CUSTOMER_MONTH_PRODUCT, stored="struct(*)"), CUSTOMER_MONTH_PRODUCT, "left")
-    return pick(
-        both,
-        *CUSTOMER_MONTH_PRODUCT,
-        **{name: f"{name} + coalesce(stored.{name}, 0)" for name in _SUMS | _KIND_COUNTS},
-        **{name: f"coalesce(array_union(stored.{name}, {name}), {name})" for name in ("channels", "categories")},
-        previous_txn_count="stored.product_txn_count",
-    )
+    totals = {name: f"coalesce({combined(name)}, {name})" for name in arrived.columns if name not in CUSTOMER_MONTH_PRODUCT}
+    added = pick(both, *CUSTOMER_MONTH_PRODUCT, previous_txn_count="stored.product_txn_count", **totals)
+    return derive(added, product_txn_amount_avg="product_txn_amount_sum / payment_count")
 
 
-def features_of_totals(totals: DataFrame, *keep: str) -> DataFrame:
+def features_of_totals(totals: DataFrame) -> DataFrame:
     """``transaction_features`` from ``payment_totals``."""
-    return _features(totals, "bigint(size(channels))", "bigint(size(categories))", *keep)
+    return derive(totals, {name: f"bigint(size({name}))" for name in VARIETY}).drop("payment_count")

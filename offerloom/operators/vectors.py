@@ -8,16 +8,17 @@ for the first two parts and ``levels``, the places of the one-hot entries, which
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.arithmetic import clip
-from offerloom.functions.cleaning import finite, or_missing
-from offerloom.functions.sql import array_of, derive, literal, named, pick, quoted, rows_of
+from offerloom.functions.cleaning import or_missing
+from offerloom.functions.sql import array_of, constant_array, derive, literal, pick, quoted
 from offerloom.operators import outliers
-from offerloom.operators.feature_groups import CATEGORICAL, HOLDINGS, column_groups, numeric_columns, usable_levels
+from offerloom.operators.feature_groups import CATEGORICAL, column_groups, usable_levels
 from offerloom.operators.kernels import Layout
 from offerloom.operators.reshape import product_set
 from offerloom.presets import GROUP_WEIGHTS
@@ -30,17 +31,13 @@ _NOISE = 1e-12
 
 @dataclass(frozen=True)
 class Scaling:
-    """How one numeric column is filled, capped and standardised."""
+    """How a column becomes a vector entry: nulls get ``fill``, values are capped, shifted and multiplied."""
 
-    treated: str
-    mean: float
-    deviation: float
-
-    @property
-    def standardised(self) -> str:
-        if self.deviation <= _NOISE * abs(self.mean):
-            return "0D"
-        return f"({self.treated} - {literal(self.mean)}) / {literal(self.deviation)}"
+    factor: float
+    mean: float = 0.0
+    fill: float = 0.0
+    low: float = -math.inf
+    high: float = math.inf
 
 
 @dataclass(frozen=True)
@@ -63,15 +60,24 @@ class FeatureSet:
         """The name of each place of a vector."""
         return self.number_columns + [f"{name}={level}" for name, levels in self.levels.items() for level in levels]
 
+    def group_of(self, name: str) -> str:
+        return self.groups.get(name, CATEGORICAL)
+
     @property
     def layout(self) -> Layout:
         return Layout(len(self.names), math.sqrt(GROUP_WEIGHTS[CATEGORICAL]))
 
+    def index(self, spark: SparkSession) -> DataFrame:
+        """The feature at each place of a vector."""
+        places = pa.array(range(len(self.names)), pa.int32())
+        columns = {"place": places, "feature": self.names, "feature_group": list(map(self.group_of, self.names))}
+        return spark.createDataFrame(pa.table(columns))
+
     def metadata(self, spark: SparkSession) -> DataFrame:
         """Each group's weight and features, empty groups included."""
         members = {group: [] for group in GROUP_WEIGHTS}
         for name in self.names:
-            members[self.groups.get(name, CATEGORICAL)].append(name)
+            members[self.group_of(name)].append(name)
         columns = {
             "feature_group": list(GROUP_WEIGHTS),
             "group_weight": list(GROUP_WEIGHTS.values()),
@@ -86,13 +92,13 @@ class FeatureSpace:
     """A feature set with the scalings learned from a customer table under one or more outlier methods."""
 
     features: FeatureSet
-    scalings: dict[str, dict[str, Scaling]]
+    scalings: dict[str, list[Scaling]]
     statistics: DataFrame
     customer_count: int
 
     @classmethod
     def fit(cls, customers: DataFrame, methods: Sequence[str], settings: Settings = DEFAULTS) -> "FeatureSpace":
-        """Learn the space from a materialized customer table."""
+        """Learn the space from a materialized customer table whose numbers are finite or null."""
         features, (scalings, statistics, count) = concurrently(
             customers.sparkSession,
             [lambda: FeatureSet.of(customers, settings), lambda: _fit_scalings(customers, methods, settings)],
@@ -103,72 +109,67 @@ class FeatureSpace:
     def layout(self) -> Layout:
         return self.features.layout
 
-    def numbers(self, method: str) -> dict[str, str]:
-        """The weighted value of each flag and numeric column."""
-        values = {}
-        for name in self.features.number_columns:
-            group = self.features.groups[name]
-            base = quoted(name) if group == HOLDINGS else self.scalings[method][name].standardised
-            values[name] = f"{base} * {literal(math.sqrt(GROUP_WEIGHTS[group]))}"
-        return values
-
     def with_vectors(self, customers: DataFrame, method: str) -> DataFrame:
         """Add the vector's ``numbers`` and ``levels``, and the set of held products as ``holdings``."""
-        places, start = [], len(self.features.number_columns)
-        for name, levels in self.features.levels.items():
-            places.append(f"{start - 1} + array_position({array_of(map(literal, levels))}, {or_missing(quoted(name))})")
-            start += len(levels)
-        return derive(
-            customers,
-            numbers=array_of(self.numbers(method).values()),
-            levels=f"CAST({array_of(places)} AS ARRAY<INT>)",
-            holdings=product_set(FLAG_COLUMNS.values()),
-        )
-
-    def _entries(self, methods: Sequence[str]) -> list[tuple[str, str, list[str]]]:
-        """The name, group and value under each method of every entry that a customer's vector stores."""
-        numbers = [self.numbers(method) for method in methods]
-        level_values = [literal(self.layout.level_value)] * len(methods)
-        return [
-            (literal(name), self.features.groups[name], [values[name] for values in numbers])
-            for name in self.features.number_columns
-        ] + [
-            (f"concat({literal(f'{name}=')}, {or_missing(quoted(name))})", CATEGORICAL, level_values)
-            for name in self.features.levels
-        ]
+        holdings = product_set(FLAG_COLUMNS.values())
+        return derive(customers, numbers=self._numbers(method), levels=self._levels(), holdings=holdings)
 
     def long_matrix(self, customers: DataFrame, value_columns: dict[str, str]) -> DataFrame:
         """One row per customer and stored feature, with a value column for each outlier method."""
-        rows = rows_of(
-            {"feature": name, "feature_group": literal(group), **dict(zip(value_columns, values))}
-            for name, group, values in self._entries(list(value_columns.values()))
+        values = {column: self._values(method) for column, method in value_columns.items()}
+        stored = pick(customers, "customer_id", place=self._places(), **values)
+        return pick(
+            stored.selectExpr("customer_id", f"inline_outer(arrays_zip(place, {', '.join(values)}))"),
+            "customer_id",
+            feature=f"{constant_array(self.features.names)}[place]",
+            feature_group=f"{constant_array(map(self.features.group_of, self.features.names))}[place]",
+            **dict(zip(values, values)),
         )
-        return customers.selectExpr("customer_id", rows)
 
     def sparse_matrix(self, customers: DataFrame, method: str) -> DataFrame:
-        """One row per customer with a map of ``features``; a feature that isn't in it is 0."""
-        entries = ", ".join(f"{name}, {value}" for name, _, (value,) in self._entries([method]))
-        return pick(customers, "customer_id", features=f"map({entries})")
+        """One row per customer with the ``values`` at its stored ``places``; every other place holds 0."""
+        return pick(customers, "customer_id", places=self._places(), values=self._values(method))
+
+    # The parameters go into constant arrays that one lambda reads. An expression per column would do the same,
+    # but its generated code outgrows what the JVM is willing to compile.
+
+    def _numbers(self, method: str) -> str:
+        def parameter(name: str) -> str:
+            return f"{constant_array(getattr(scaling, name) for scaling in self.scalings[method])}[i]"
+
+        raw = array_of(f"double({quoted(name)})" for name in self.features.number_columns)
+        capped = clip(f"coalesce(x, {parameter('fill')})", parameter("low"), parameter("high"))
+        return f"transform({raw}, (x, i) -> ({capped} - {parameter('mean')}) * {parameter('factor')})"
+
+    def _levels(self) -> str:
+        levels = self.features.levels
+        if not levels:
+            return "CAST(array() AS ARRAY<INT>)"
+        before = constant_array(accumulate(map(len, levels.values()), initial=len(self.features.number_columns) - 1))
+        position = f"array_position({array_of(map(constant_array, levels.values()))}[i], {or_missing('x')})"
+        return f"transform({array_of(map(quoted, levels))}, (x, i) -> {before}[i] + int({position}))"
+
+    def _places(self) -> str:
+        return f"concat({constant_array(range(len(self.features.number_columns)))}, {self._levels()})"
+
+    def _values(self, method: str) -> str:
+        level_values = f"array_repeat({literal(self.layout.level_value)}, {len(self.features.levels)})"
+        return f"concat({self._numbers(method)}, {level_values})"
 
 
 def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settings):
-    columns = numeric_columns(customers)
+    """The scaling of each flag and number under each method, the outlier statistics, and the number of customers."""
     statistics = materialize(outliers.feature_statistics(customers, settings))
-    limits = {method: array_of(outliers.caps(method)) for method in methods}
-    known = {row.feature: row for row in pick(statistics, "feature", "fill_value", **limits).collect()}
-
-    def treated(name: str, method: str) -> str:
-        if name not in known:
-            return "0D"
-        filled = f"coalesce({finite(f'double({quoted(name)})')}, {literal(known[name].fill_value)})"
-        return filled if method == "none" else clip(filled, *map(literal, known[name][method]))
-
-    values = {(method, name): treated(name, method) for method in methods for name in columns}
-    flat = {f"value_{place}": value for place, value in enumerate(values.values())}
-    moments = {name: f"array(coalesce(avg({name}), 0D), coalesce(stddev_pop({name}), 0D))" for name in flat}
-    *measured, count = pick(customers, **flat).agg(*named(moments, customers="count(*)")).first()
-
-    scalings = {method: {} for method in methods}
-    for ((method, name), value), (mean, deviation) in zip(values.items(), measured):
-        scalings[method][name] = Scaling(value, mean, deviation)
-    return scalings, statistics, count
+    moments = {(row.method, row.feature): row for row in outliers.treated_moments(customers, statistics, methods).collect()}
+
+    def scaling(method: str, name: str, group: str) -> Scaling:
+        weight = math.sqrt(GROUP_WEIGHTS[group])
+        if (method, name) not in moments:
+            return Scaling(weight)
+        row = moments[method, name]
+        is_constant = row.deviation <= _NOISE * abs(row.mean)
+        return Scaling(0.0 if is_constant else weight / row.deviation, row.mean, row.fill_value, row.low, row.high)
+
+    columns = [(name, group) for name, group in column_groups(customers).items() if group != CATEGORICAL]
+    scalings = {method: [scaling(method, *column) for column in columns] for method in methods}
+    return scalings, statistics, max((row.customers for row in moments.values()), default=0)

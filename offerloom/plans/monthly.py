@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 
 from offerloom.functions.sql import literal
 from offerloom.operators import scores
-from offerloom.operators.clicks import click_features
+from offerloom.operators.clicks import packed_click_features
 from offerloom.operators.codes import CodeBook
 from offerloom.operators.customers import customer_features
 from offerloom.operators.holdings import packed_holdings
 from offerloom.operators.learning import with_labels, with_split
 from offerloom.operators.propensity import packed_propensity
 from offerloom.operators.segments import SEGMENT_COLUMNS, with_segment_key
-from offerloom.operators.spine import customer_months, packed
-from offerloom.operators.transactions import transaction_features
+from offerloom.operators.spine import model_months
+from offerloom.operators.transactions import packed_transaction_features
 from offerloom.presets import SIGNALS
 from offerloom.runtime import materialize
 from offerloom.settings import Settings
@@ -25,12 +25,12 @@ HYBRID_INPUTS = (PROPENSITY, HOLDINGS, TRANSACTIONS, CLICKS, DEMOGRAPHICS, LEDGE
 def holding_months(inputs: Inputs, *others: DataFrame) -> DataFrame:
     """Customer-months with propensities, holdings and the columns of ``others``."""
     inputs.open(PROPENSITY, HOLDINGS)
-    return customer_months(packed_propensity(inputs.table(PROPENSITY)), packed_holdings(inputs.table(HOLDINGS)), *others)
+    return model_months(packed_propensity(inputs.table(PROPENSITY)), packed_holdings(inputs.table(HOLDINGS)), *others)
 
 
 def activity(inputs: Inputs) -> list[DataFrame]:
     """The packed payment and page-visit features."""
-    return [packed(transaction_features(inputs.table(TRANSACTIONS))), packed(click_features(inputs.table(CLICKS)))]
+    return [packed_transaction_features(inputs.table(TRANSACTIONS)), packed_click_features(inputs.table(CLICKS))]
 
 
 def profiles(inputs: Inputs, codes: CodeBook | None = None) -> DataFrame:

@@ -80,8 +80,7 @@ def segment_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _portfolio_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    months = monthly.holding_months(Inputs(spark, data_dir))
-    return cooccurrence.with_portfolio(months.select(*CUSTOMER_MONTH, "has_product"))
+    return monthly.holding_months(Inputs(spark, data_dir)).drop("propensity_score", "product_count")
 
 
 def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from offerloom.functions.sql import named
 
 T = TypeVar("T")
 
@@ -54,6 +56,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measured(table: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """``materialize`` a table, and take aggregate measures of it in the same pass."""
+    observation = Observation()
+    return materialize(table.observe(observation, *named(measures))), observation.get
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent actions together so that their stages share the executors; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -102,5 +102,5 @@ class KeyedTable:
         if wanted is not None:
             versions = versions.join(wanted.select(self.keys), self.keys, "left_semi")
         if len(loads) > 1:
-            versions = first_per_key(versions, self.keys, order="-load_no")
+            versions = first_per_key(versions, self.keys, order="load_no DESC")
         return versions.drop("load_no")

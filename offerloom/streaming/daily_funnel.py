@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.arithmetic import indicator
-from offerloom.functions.cleaning import is_yes
 from offerloom.functions.sql import array_of, derive, named, pick
 from offerloom.operators.clicks import product_visits
 from offerloom.sources.inputs import Inputs
@@ -14,9 +13,9 @@ from offerloom.streaming.live_table import LiveTable
 # What one visit adds to each measure of its day.
 _MEASURES = {
     "visits": "1",
-    "cta_clicks": indicator(is_yes("cta_clicked_flag")),
-    "applications": indicator(is_yes("application_started_flag")),
-    "bookings": indicator(is_yes("booking_completed_flag")),
+    "cta_clicks": indicator("cta_clicked"),
+    "applications": indicator("application_started"),
+    "bookings": indicator("booking_completed"),
     "total_seconds": "seconds",
 }
 
