@@ -60,6 +60,7 @@ OPTIONS = {
     "stage": {"choices": staged.STAGES, "help": "run just this stage, finished or not"},
     "until": {"choices": staged.STAGES, "default": staged.STAGES[-1], "help": "stop after this stage"},
     "reports": {"action": "store_true", "help": "also save each stage's matrices, checks and test results"},
+    "charts": {"action": "store_true", "help": "also save the customer map and the score histogram"},
     "month": {"help": "the month to score, as YYYY-MM (default: every unfinished month)"},
     "loads": {"type": int, "default": 1, "help": "cut the new files into this many loads"},
     "rebuild": {"action": "store_true", "help": "first rebuild the table of on-time payments"},
@@ -75,7 +76,8 @@ OPTIONS = {
 RAW = ("input_dir", "input", "text_ids")
 STREAM = ("landing_dir", "every")
 OUTLIERS = ("outlier_method", "lower_quantile", "upper_quantile")
-LOOKALIKES = ("top_n", "neighbors", "clusters", "max_levels", "projection_sample", "seed")
+LOOKALIKES = ("top_n", "neighbors", "clusters", "max_levels", "seed")
+CHARTS = ("charts", "projection_sample")
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class Call:
         return TableFolder(self.spark, self.options.from_dir)
 
     def follow(self, table: LiveTable) -> None:
-        events = read_stream(self.spark, self.options.landing_dir, table.source)
+        events = read_stream(self.spark, self.options.landing_dir, SCHEMAS[table.source])
         table.start(events, self.options.every).awaitTermination()
 
 
@@ -151,16 +153,16 @@ def run_stages(call: Call) -> None:
     run.inventory().show(truncate=False)
 
 
-@job(*RAW, *LOOKALIKES, "knn_weight", "cluster_weight")
+@job(*RAW, *LOOKALIKES, "knn_weight", "cluster_weight", *CHARTS)
 def score_similarity(call: Call) -> None:
     """Rank products by look-alikes in the whole base, by cluster, and by their blend."""
-    similarity_blend.run(call.inputs, call.out, call.settings)
+    similarity_blend.run(call.inputs, call.out, call.settings, call.options.charts)
 
 
-@job(*RAW, *LOOKALIKES, *OUTLIERS, "reference_limit")
+@job(*RAW, *LOOKALIKES, *OUTLIERS, "reference_limit", *CHARTS)
 def score_cluster_first(call: Call) -> None:
     """Cluster the customers and rank products by the vote of neighbours within each cluster."""
-    cluster_first.run(call.inputs, call.out, call.settings)
+    cluster_first.run(call.inputs, call.out, call.settings, call.options.charts)
 
 
 @job(*RAW, "datasets", *LOOKALIKES, *OUTLIERS, "reference_limit")

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PLAIN_TEXT = re.compile(r"[\w .,;:|/=%()+-]*", re.ASCII)
@@ -38,6 +38,10 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
 
 
+def constant_struct(fields: Mapping) -> str:
+    return struct_of({name: literal(value) for name, value in fields.items()})
+
+
 def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into the given rows; unlike ``unpivot`` it keeps the partitioning."""
     return f"inline({array_of(map(struct_of, rows))})"
@@ -73,3 +77,18 @@ def derive(table: DataFrame, expressions: Mapping[str, str] | None = None, /, **
 def pick(table: DataFrame, *names: str, **expressions: str) -> DataFrame:
     """Keep the named columns, followed by the computed ones."""
     return table.selectExpr(*map(quoted, names), *(f"{text} AS {quoted(name)}" for name, text in expressions.items()))
+
+
+def nulls_of(columns: Mapping[str, str]) -> dict[str, str]:
+    """A null expression for each column name and type."""
+    return {name: f"CAST(NULL AS {kind})" for name, kind in columns.items()}
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row to select constants from."""
+    return spark.range(1, numPartitions=1)
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table with the given column names and types."""
+    return pick(one_row(spark), **nulls_of(columns)).where("false")

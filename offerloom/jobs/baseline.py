@@ -1,13 +1,17 @@
-"""The baseline recommender: from raw inputs to feature tables, rule scores and each customer's best offers."""
+"""The baseline recommender: from raw inputs to feature tables, rule scores and each customer's best offers.
 
-from functools import partial
+The score blends the supplied propensity with the customer's own behaviour and profile. It looks at no other
+customer's holdings, which makes it the yardstick for the other recommenders.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.jobs import features
 from offerloom.operators import checks, scores
-from offerloom.runtime import concurrently
+from offerloom.operators.reshape import product_matrix
+from offerloom.operators.spine import with_catalog
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
@@ -25,26 +29,33 @@ OFFER_COLUMNS = (
     "profile_fit_score",
     "recommendation_reason",
 )
-MATRICES = {"propensity_matrix": "propensity_score", "holdings_matrix": "has_product", "score_matrix": "recommendation_score"}
+MATRICES = {
+    "propensity_matrix": "propensity_score",
+    "holdings_matrix": "has_product",
+    "score_matrix": "recommendation_score",
+}
 
 
-def run(feature_tables: TableFolder, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True) -> DataFrame:
-    """Save the scores and the offers, and with ``reports`` the matrices and sanity checks; returns the offers."""
-    scored = out.write(SCORES, scores.baseline_scores(features.saved_months(feature_tables)))
+def run(saved: TableFolder, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True) -> DataFrame:
+    """Score the ``saved`` features and save the scores and offers, which it returns.
 
-    def publish() -> DataFrame:
-        ranked = features.with_product_name(scores.baseline_offers(scored, settings.top_n), feature_tables)
-        offers = out.write(OFFERS, ranked.select(*OFFER_COLUMNS))
+    ``reports`` adds the matrices and the sanity checks.
+    """
+    catalog = features.saved_catalog(saved)
+    scored = out.write(SCORES, scores.baseline_scores(features.saved_months(saved)))
+    with out.saving() as save:
+        ranked = with_catalog(scores.baseline_offers(scored, settings.top_n), catalog)
+        offers = save(OFFERS, ranked.select(*OFFER_COLUMNS))
         if reports:
-            ranges = map(checks.within_unit_range, ("propensity_score", "recommendation_score"))
-            out.write("baseline_checks", checks.recommender_checks(scored, offers, "recommendation_score", ranges))
-        return offers
-
-    matrices = {name: partial(scores.score_matrix, scored, column) for name, column in MATRICES.items() if reports}
-    return concurrently(out.spark, [publish, partial(out.write_all, matrices)])[0]
+            months = materialize(scores.packed_scores(scored, MATRICES.values()))
+            for name, column in MATRICES.items():
+                save(name, product_matrix(months, CUSTOMER_MONTH, column))
+            save("baseline_checks", checks.baseline_checks(scored, offers.result()))
+    return offers.result()
 
 
 def from_inputs(inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the feature stage and then ``run``, both into one folder."""
     features.run(inputs, out)
     return run(out, out, settings)
 
@@ -52,4 +63,5 @@ def from_inputs(inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS)
 def baseline_recommender_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """Each customer's best unheld products per month by the rule score, with reasons."""
     return from_inputs(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "baseline"), settings)

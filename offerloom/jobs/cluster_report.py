@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from offerloom.operators import profiles
 from offerloom.operators.cluster_report import cluster_summary
 from offerloom.plans import lookalikes
 from offerloom.plans.lookalikes import MACRO_CLUSTER
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
@@ -42,21 +41,15 @@ def cluster_report_job(
 ) -> DataFrame:
     """Save the profiles of the bank's own clusters as a run, then summarise that run."""
     root, name = TableFolder.at(spark, output_dir, "cluster-report"), "macro_clusters"
-    folder, customers = root.subfolder(name), lookalikes.customers(Inputs(spark, data_dir))
+    customers = lookalikes.customers(Inputs(spark, data_dir))
 
-    def describe() -> None:
+    def first_offers() -> DataFrame:
+        return profiles.first_offers(customers, lookalikes.macro_cluster_offers(customers, settings), MACRO_CLUSTER)
+
+    with root.subfolder(name).saving() as save:
+        save(FIRST_OFFERS, first_offers)
         statistics = materialize(profiles.cluster_statistics(customers, MACRO_CLUSTER))
+        save(PROFILES, profiles.wide_profiles(customers, statistics, MACRO_CLUSTER))
         defining = profiles.defining_features(customers, statistics, MACRO_CLUSTER)
-        folder.write_all(
-            {
-                PROFILES: partial(profiles.wide_profiles, customers, statistics, MACRO_CLUSTER),
-                TOP_DEFINING: partial(profiles.top_defining_features, defining),
-            }
-        )
-
-    def count_offers() -> None:
-        offers = lookalikes.macro_cluster_offers(customers, settings)
-        folder.write(FIRST_OFFERS, profiles.first_offers(customers, offers, MACRO_CLUSTER))
-
-    concurrently(spark, [count_offers, describe])
+        save(TOP_DEFINING, profiles.top_defining_features(defining))
     return run(root, [name])[name]

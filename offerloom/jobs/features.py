@@ -1,54 +1,60 @@
-"""The feature stage: save the cleaned feature tables that the scoring stages start from."""
+"""The feature stage: save the cleaned feature tables, so that the scoring stages never read the raw events."""
 
 from pyspark.sql import DataFrame
 
+from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.operators import spine
 from offerloom.operators.clicks import click_features
 from offerloom.operators.codes import CodeBook
 from offerloom.operators.holdings import holdings_long
 from offerloom.operators.propensity import propensity_long
+from offerloom.operators.reshape import pack
 from offerloom.operators.segments import with_segment_key
 from offerloom.operators.transactions import transaction_features
 from offerloom.plans import monthly
-from offerloom.runtime import concurrently
+from offerloom.presets import DIGITAL_INTENT, TRANSACTION_INTEREST
 from offerloom.sources import schemas
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
 
 REQUIRED_INPUTS = (*monthly.HYBRID_INPUTS, schemas.LOGINS, schemas.METADATA)
-FEATURE_TABLES = ("customer_features", "propensity_long", "holdings_long", "txn_product_features", "click_product_features")
+FEATURE_TABLES = (
+    "customer_features",
+    "propensity_long",
+    "holdings_long",
+    "txn_product_features",
+    "click_product_features",
+)
 CATALOG = "product_catalog"
 
 
 def run(inputs: Inputs, out: TableFolder) -> None:
-    """Stops before writing anything if an input or a required column is missing."""
+    """Save the feature tables, code dictionaries and catalog; stops first if an input or required column is missing."""
     inputs.open(*REQUIRED_INPUTS)
     raw = {name: inputs.table(name) for name in REQUIRED_INPUTS}
-
-    def customer_tables() -> None:
+    with out.saving() as save:
+        save("txn_product_features", lambda: transaction_features(raw[schemas.TRANSACTIONS]))
+        save("click_product_features", lambda: click_features(raw[schemas.CLICKS]))
+        save("propensity_long", lambda: propensity_long(raw[schemas.PROPENSITY]))
+        save("holdings_long", lambda: holdings_long(raw[schemas.HOLDINGS]))
+        save(CATALOG, raw[schemas.METADATA])
         codes = CodeBook(raw[schemas.DEMOGRAPHICS], schemas.CATEGORY_COLUMNS)
-        out.write_all({"customer_features": lambda: monthly.profiles(inputs, codes), "lookup_codes": codes.dictionary})
-
-    def product_tables() -> None:
-        out.write_all(
-            {
-                "txn_product_features": lambda: transaction_features(raw[schemas.TRANSACTIONS]),
-                "click_product_features": lambda: click_features(raw[schemas.CLICKS]),
-                "propensity_long": lambda: propensity_long(raw[schemas.PROPENSITY]),
-                "holdings_long": lambda: holdings_long(raw[schemas.HOLDINGS]),
-                CATALOG: lambda: raw[schemas.METADATA],
-            }
-        )
-
-    concurrently(inputs.spark, [customer_tables, product_tables])
+        save("lookup_codes", codes.dictionary())
+        save("customer_features", monthly.profiles(inputs, codes))
 
 
 def saved_months(features: TableFolder) -> DataFrame:
-    """The customer-months from the saved feature tables; stops if one is missing."""
-    customers, propensity, *per_product = features.read_all(*FEATURE_TABLES)
-    return spine.model_months(spine.packed(propensity, fill="NULL"), *map(spine.packed, per_product), with_segment_key(customers))
-
-
-def with_product_name(offers: DataFrame, folder: TableFolder) -> DataFrame:
-    """Name the offered products by the catalog saved in a folder, or else by their standard names."""
-    return spine.with_catalog(offers, folder.read(CATALOG)) if folder.has(CATALOG) else spine.with_standard_name(offers)
+    """The customer-months that the recommenders score, from the saved feature tables; stops if one is missing."""
+    customers, propensity, holdings, payments, visits = features.read_all(*FEATURE_TABLES)
+    return spine.model_months(
+        pack(propensity, CUSTOMER_MONTH, ["propensity_score"], fill="NULL"),
+        pack(holdings, CUSTOMER_MONTH, ["has_product"]),
+        pack(payments, CUSTOMER_MONTH, TRANSACTION_INTEREST),
+        pack(visits, CUSTOMER_MONTH, DIGITAL_INTENT),
+        with_segment_key(customers),
+    )
+
+
+def saved_catalog(folder: TableFolder) -> DataFrame | None:
+    """The catalog that a stage saved with its tables. Without one, products go by their standard names."""
+    return folder.read(CATALOG) if folder.has(CATALOG) else None

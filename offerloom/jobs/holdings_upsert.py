@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH, FLAG_COLUMNS
-from offerloom.functions.sql import named, pick
+from offerloom.functions.sql import constant_array, literal
 from offerloom.operators.ingest import UNKNOWN_MONTH, judge_holdings, usable_records
+from offerloom.operators.reshape import first_per_key
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.keyed_table import KeyedTable
 from offerloom.sources.schemas import LANDED_FILES
@@ -42,18 +43,28 @@ class HoldingsStore:
 
 def _winners(records: DataFrame) -> DataFrame:
     """For each key, the first record of the file that arrived last; of files that arrived together, the highest id."""
-    columns = ("loaded_at", "file_id", "record_no", *_FLAGS)
-    best = f"max(struct(loaded_at, file_id, -record_no AS earliness, record_no, {', '.join(_FLAGS)}))"
-    return pick(records.groupBy(*CUSTOMER_MONTH).agg(*named(best=best)), *CUSTOMER_MONTH, **{name: f"best.{name}" for name in columns})
+    return first_per_key(records, CUSTOMER_MONTH, order="loaded_at DESC, file_id DESC, record_no")
+
+
+def _by_arrival(files: DataFrame, loads: int) -> list[DataFrame]:
+    """Cut files into up to ``loads`` spans of arrival time with about equally many files each."""
+    if loads == 1:
+        return [files]
+    shares = constant_array(step / loads for step in range(1, loads))
+    found = files.selectExpr(f"CAST(percentile_approx(loaded_at, {shares}) AS ARRAY<STRING>)").first()[0]
+    arrived_by = [f"loaded_at <= TIMESTAMP_NTZ {literal(end)}" for end in dict.fromkeys(found or ())]
+    spans = zip(["false", *arrived_by], [*arrived_by, "true"])
+    return [files.where(f"NOT ({before}) AND {by_end}") for before, by_end in spans]
 
 
 def run(inputs: Inputs, store: TableFolder, loads: int = 1) -> DataFrame:
     """Merge all new files and return the table. A backlog can be cut into ``loads`` that each survive a stop."""
-    holdings, files = HoldingsStore(store), inputs.table(LANDED_FILES)
-    for load in range(loads):
-        holdings.load(files.where(f"pmod(xxhash64(file_id), {loads}) = {load}"))
+    holdings = HoldingsStore(store)
+    for files in _by_arrival(inputs.table(LANDED_FILES), loads):
+        holdings.load(files)
     return holdings.read()
 
 
 def holdings_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each customer's holdings per month after all landed files have been merged, in several loads."""
     return run(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "holdings-store"), BACKLOG_LOADS)

@@ -1,14 +1,18 @@
-"""The hybrid recommender: from saved feature tables to offers by a six-signal blend, validated on a holdout."""
+"""The hybrid recommender: from saved feature tables to offers by a six-signal blend, validated on a holdout.
 
-from functools import partial
+To the baseline's signals it adds what customers of the same segment hold, and what goes with the products already
+held. The holdout needs no conversions, so a run can be judged before its offers go out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.jobs import features
 from offerloom.operators import checks, holdout, offer_reports, scores
+from offerloom.operators.reshape import product_matrix
+from offerloom.operators.spine import with_catalog
 from offerloom.presets import SIGNALS
-from offerloom.runtime import concurrently
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
@@ -31,39 +35,41 @@ MATRICES = {
 }
 
 
-def run(feature_tables: TableFolder, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True) -> DataFrame:
-    """Save the scores, the offers and the holdout metrics, and with ``reports`` all else; returns the offers."""
-    scoring = scores.hybrid_scoring(features.saved_months(feature_tables))
-    tables = {SCORES: lambda: scoring.scores}
-    if feature_tables.has(features.CATALOG) and feature_tables.path != out.path:
-        tables[features.CATALOG] = partial(feature_tables.read, features.CATALOG)
-    if reports:
-        tables |= {"product_cooccurrence": scoring.product_pairs, "segment_product_rates": scoring.segment_rates}
-    scored = out.write_all(tables)[SCORES]
+def run(saved: TableFolder, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True) -> DataFrame:
+    """Score the ``saved`` features and save the scores, the holdout metrics and the offers, which it returns.
 
-    def publish() -> DataFrame:
-        ranked = features.with_product_name(scores.hybrid_offers(scored, settings.top_n), feature_tables)
-        return out.write(OFFERS, ranked.select(*OFFER_COLUMNS))
+    ``reports`` adds the holdout ranks, matrices, co-occurrence and segment rates, reason summary and sanity checks.
+    """
+    scoring = scores.hybrid_scoring(features.saved_months(saved))
+    catalog = features.saved_catalog(saved)
+    with out.saving() as save:
+        if catalog is not None:
+            save(features.CATALOG, lambda: materialize(catalog))
+        if reports:
+            save("product_cooccurrence", scoring.product_pairs)
+            save("segment_product_rates", scoring.segment_rates)
+        scored = out.write(SCORES, scoring.scores)
+        ranked = with_catalog(scores.hybrid_offers(scored, settings.top_n), catalog)
+        offers = save(OFFERS, ranked.select(*OFFER_COLUMNS))
 
-    def validate() -> DataFrame:
-        ranks = holdout.holdout_ranks(scores.packed_scores(scored))
-        return out.write(HOLDOUT_METRICS, holdout.holdout_metrics(out.write("holdout_ranks", ranks) if reports else ranks))
-
-    matrices = {name: partial(scores.score_matrix, scored, column) for name, column in MATRICES.items() if reports}
-    offers, metrics, _ = concurrently(out.spark, [publish, validate, partial(out.write_all, matrices)])
-    if reports:
-        out.write_all(
-            {
-                "reason_summary": partial(offer_reports.reason_summary, offers),
-                "hybrid_checks": partial(checks.hybrid_checks, scored, offers, metrics),
-            }
-        )
-    return offers
+        months = scores.packed_scores(scored, [*holdout.HOLDOUT_COLUMNS, "hybrid_score"])
+        if not reports:
+            save(HOLDOUT_METRICS, holdout.holdout_metrics(holdout.holdout_ranks(months)))
+        else:
+            months = materialize(months)
+            for name, column in MATRICES.items():
+                save(name, product_matrix(months, CUSTOMER_MONTH, column))
+            save("reason_summary", lambda: offer_reports.reason_summary(offers.result()))
+            metrics = holdout.holdout_metrics(out.write("holdout_ranks", holdout.holdout_ranks(months)))
+            save(HOLDOUT_METRICS, metrics)
+            save("hybrid_checks", checks.hybrid_checks(scored, offers.result(), metrics))
+    return offers.result()
 
 
 def hybrid_recommender_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """Each customer's best unheld products per month by the hybrid score, with its six signals and reasons."""
     out = TableFolder.at(spark, output_dir, "hybrid")
     features.run(Inputs(spark, data_dir), out.subfolder("features"))
     return run(out.subfolder("features"), out.subfolder("hybrid"), settings)

@@ -1,38 +1,41 @@
 """Turn the CSV files that branch desks send into typed tables, setting aside what can't be used."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from offerloom.catalog import CUSTOMER_MONTH, FLAG_COLUMNS
+from offerloom.catalog import FLAG_COLUMNS
 from offerloom.operators import ingest
 from offerloom.runtime import materialize
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.landed import file_inventory
-from offerloom.sources.schemas import LANDED_FILES
-from offerloom.sources.table_folder import TableFolder
+from offerloom.sources.schemas import LANDED_FILES, ddl
+from offerloom.sources.table_folder import Save, TableFolder
+
+HOLDINGS_SCHEMA = ddl(
+    {"file_id": "bigint", "record_no": "bigint", "customer_id": "bigint", "month_period": "string"}
+    | dict.fromkeys(FLAG_COLUMNS.values(), "int")
+)
 
 
-def _save(judged: DataFrame, kind: str, result: Callable[[DataFrame], DataFrame], out: TableFolder) -> DataFrame:
-    judged = materialize(judged)
-    tables = {
-        kind: partial(result, judged),
-        f"rejected_{kind}_files": partial(ingest.rejected_files, judged),
-        f"rejected_{kind}_records": partial(ingest.rejected_records, judged),
-    }
-    return out.write_all(tables)[kind]
+def _save_rejects(save: Save, judged: DataFrame, kind: str) -> None:
+    save(f"rejected_{kind}_files", ingest.rejected_files(judged))
+    save(f"rejected_{kind}_records", ingest.rejected_records(judged))
 
 
 def save_holdings(files: DataFrame, out: TableFolder) -> DataFrame:
     """Save and return one row per usable holdings record, and save the rejected files and records with reasons."""
-    columns = ("file_id", "record_no", *CUSTOMER_MONTH, *FLAG_COLUMNS.values())
-    return _save(ingest.judge_holdings(files), "holdings", lambda judged: ingest.usable_records(judged).select(*columns), out)
+    judged = materialize(ingest.judge_holdings(files))
+    with out.saving() as save:
+        _save_rejects(save, judged, "holdings")
+        return out.write("holdings", ingest.usable_records(judged).to(StructType.fromDDL(HOLDINGS_SCHEMA)))
 
 
 def save_conversions(files: DataFrame, out: TableFolder) -> DataFrame:
     """Save and return the distinct conversions, and save the rejected files and records with reasons."""
-    return _save(ingest.judge_conversions(files), "conversions", ingest.conversion_outcomes, out)
+    judged = materialize(ingest.judge_conversions(files))
+    with out.saving() as save:
+        _save_rejects(save, judged, "conversions")
+        return out.write("conversions", ingest.conversion_outcomes(judged))
 
 
 def run(inputs: Inputs, out: TableFolder) -> DataFrame:
@@ -49,8 +52,10 @@ def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_holdings_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The holdings files, whatever their headers, as one typed table of customer, month and product flags."""
     return save_holdings(Inputs(spark, data_dir).table(LANDED_FILES), TableFolder.at(spark, output_dir, "ingest"))
 
 
 def ingest_conversion_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The conversion files, whatever their headers and spellings, as distinct customer-product outcomes."""
     return save_conversions(Inputs(spark, data_dir).table(LANDED_FILES), TableFolder.at(spark, output_dir, "ingest"))

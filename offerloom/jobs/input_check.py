@@ -8,7 +8,15 @@ from offerloom.sources import schemas
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
 
-LINKED_INPUTS = (schemas.PROPENSITY, schemas.HOLDINGS, schemas.LEDGER, schemas.TRANSACTIONS, schemas.LOGINS, schemas.CLICKS)
+# The inputs whose customers should all be known to the demographics.
+LINKED_INPUTS = (
+    schemas.PROPENSITY,
+    schemas.HOLDINGS,
+    schemas.LEDGER,
+    schemas.TRANSACTIONS,
+    schemas.LOGINS,
+    schemas.CLICKS,
+)
 CHECKED_INPUTS = (schemas.DEMOGRAPHICS, *LINKED_INPUTS, schemas.CONVERSIONS, schemas.METADATA)
 
 
@@ -37,8 +45,10 @@ def findings(inputs: Inputs) -> DataFrame:
 
 
 def run(inputs: Inputs, out: TableFolder) -> DataFrame:
+    """Save and return the findings. Nothing that they find stops the job."""
     return out.write("input_checks", findings(inputs))
 
 
 def raw_input_check_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per check and subject, and a last one that says whether the inputs are ready."""
     return run(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "input-check"))

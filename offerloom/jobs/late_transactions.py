@@ -46,4 +46,5 @@ def run(inputs: Inputs, store: TableFolder, rebuild: bool = False) -> DataFrame:
 
 
 def late_transaction_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The corrected features of every customer, month and product that received a late payment."""
     return run(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "transaction-store"))

@@ -1,6 +1,8 @@
-"""The learned recommender: weigh the hybrid signals by next month's conversions, rescore, and test the result."""
+"""The learned recommender: weigh the hybrid signals by next month's conversions, rescore, and test the result.
 
-from functools import partial
+A logistic model replaces the hand-set blend. It is fitted on the train customers only, and compared with the
+propensity and the hand-set blend on the others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +10,16 @@ from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT
 from offerloom.functions.sql import literal
 from offerloom.jobs import features, hybrid
 from offerloom.operators import checks, classification, learning, model_comparison
-from offerloom.operators.conversions import conversion_summary, exact_code_rows
+from offerloom.operators.conversions import conversion_summary
 from offerloom.operators.ranking import top_offers
 from offerloom.operators.reshape import union_all
+from offerloom.operators.spine import with_catalog
 from offerloom.plans import monthly
 from offerloom.presets import SIGNALS
-from offerloom.runtime import concurrently
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import CONVERSIONS, METADATA
-from offerloom.sources.table_folder import TableFolder
+from offerloom.sources.table_folder import Save, TableFolder
 
 WEIGHTS, SCORES = "learned_weights", "learned_scores"
 OFFER_TABLES = dict(zip(("weighted_offers", "probability_offers"), model_comparison.LEARNED_MODELS))
@@ -25,43 +27,45 @@ CONVERSION_COLUMNS = ("customer_id", "conversion_date", "product_converted")
 
 
 def run(
-    hybrid_tables: TableFolder, inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True
+    saved: TableFolder, inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS, reports: bool = True
 ) -> DataFrame:
-    """Save the weights, the new scores and both offer tables, and with ``reports`` all else; returns the offers."""
-    signals = hybrid_tables.read(hybrid.SCORES, [*CUSTOMER_MONTH_PRODUCT, "has_product", *SIGNALS, "hybrid_score"])
-    conversions = inputs.table(CONVERSIONS, CONVERSION_COLUMNS)
+    """Rescore the ``saved`` hybrid scores and save the weights, the scores and both offer tables, which it returns.
+
+    ``reports`` adds the labelled rows, the coefficients, the results on test customers and the sanity checks.
+    """
+    signals = saved.read(hybrid.SCORES, [*CUSTOMER_MONTH_PRODUCT, "has_product", *SIGNALS, "hybrid_score"])
+    conversions, catalog = inputs.table(CONVERSIONS, CONVERSION_COLUMNS), features.saved_catalog(saved)
     rows = monthly.training_table(signals, conversions, settings)
     model = learning.ConversionModel.fit(rows)
     scored = model.score(rows)
+    with out.saving() as save:
+        save(WEIGHTS, model.weight_table(out.spark))
+        if reports:
+            _save_test_results(save, scored, settings.top_n)
+            save("labelled_rows", rows)
+            save("split_summary", lambda: learning.split_summary(rows))
+            save("coefficients", lambda: model.coefficient_table(out.spark))
+            save("conversion_summary", lambda: conversion_summary(conversions))
 
-    def publish() -> DataFrame:
         explained = model.explain(scored)
-        tables = {name: partial(_offers, explained, label, hybrid_tables, settings) for name, label in OFFER_TABLES.items()}
-        tables |= {SCORES: partial(explained.select, *learning.SCORE_COLUMNS), WEIGHTS: partial(model.weight_table, out.spark)}
-        saved = out.write_all(tables)
+        save(SCORES, explained.select(*learning.SCORE_COLUMNS))
+        offers = out.write_all({name: _offers(explained, name, catalog, settings.top_n) for name in OFFER_TABLES})
         if reports:
-            out.write("learned_checks", _checks(scored, saved["weighted_offers"], conversions))
-        return union_all(saved[name] for name in OFFER_TABLES)
+            save("learned_checks", checks.learned_checks(scored, offers["weighted_offers"], conversions))
+    return union_all(offers.values())
 
-    def test() -> None:
-        metrics = out.write("test_metrics", classification.classifier_metrics(scored))
-        out.write("test_confusion", classification.confusion_counts(metrics))
 
-    report_tables = {
-        "hit_rates": partial(model_comparison.by_hit_rate, scored, settings.top_n),
-        "score_level_metrics": partial(model_comparison.by_ranking_quality, scored),
-        "labelled_rows": lambda: rows,
-        "split_summary": partial(learning.split_summary, rows),
-        "coefficients": partial(model.coefficient_table, out.spark),
-        "conversion_summary": partial(conversion_summary, conversions),
-    }
-    return concurrently(out.spark, [publish, test, partial(out.write_all, report_tables)] if reports else [publish])[0]
+def _save_test_results(save: Save, scored: DataFrame, top_n: int) -> None:
+    metrics = save("test_metrics", lambda: classification.classifier_metrics(scored))
+    save("test_confusion", lambda: classification.confusion_counts(metrics.result()))
+    save("hit_rates", lambda: model_comparison.by_hit_rate(scored, top_n))
+    save("score_level_metrics", lambda: model_comparison.by_ranking_quality(scored))
 
 
-def _offers(explained: DataFrame, model: str, hybrid_tables: TableFolder, settings: Settings) -> DataFrame:
+def _offers(explained: DataFrame, table: str, catalog: DataFrame | None, top_n: int) -> DataFrame:
+    model = OFFER_TABLES[table]
     score = model_comparison.LEARNED_MODELS[model]
-    ranked = features.with_product_name(top_offers(explained, ["customer_id"], score, settings.top_n), hybrid_tables)
-    return ranked.selectExpr(
+    return with_catalog(top_offers(explained, ["customer_id"], score, top_n), catalog).selectExpr(
         f"{literal(model)} AS recommendation_model",
         *CUSTOMER_MONTH,
         "recommendation_rank",
@@ -73,19 +77,13 @@ def _offers(explained: DataFrame, model: str, hybrid_tables: TableFolder, settin
     )
 
 
-def _checks(scored: DataFrame, offers: DataFrame, conversions: DataFrame) -> DataFrame:
-    general = checks.recommender_checks(scored, offers, "weighted_score", [checks.some("positive_labels", "sum(converted)")])
-    sides = [checks.some(f"{side}_customers", f"count_if(split_name = '{side}')") for side in learning.SPLITS]
-    customers = scored.select("customer_id", "split_name").distinct()
-    return general.unionByName(checks.run_checks((customers, sides), (exact_code_rows(conversions), [checks.some("conversion_rows")])))
-
-
 def learned_recommender_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """Each customer's best unheld products by the learned weights and by the conversion probability."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS, METADATA)
     out = TableFolder.at(spark, output_dir, "learned")
-    out.subfolder("hybrid").write_all(
-        {hybrid.SCORES: partial(monthly.hybrid_scores, inputs), features.CATALOG: partial(inputs.table, METADATA)}
-    )
+    with out.subfolder("hybrid").saving() as save:
+        save(features.CATALOG, inputs.table(METADATA))
+        save(hybrid.SCORES, monthly.in_feature_month(monthly.hybrid_scores(inputs), settings))
     return run(out.subfolder("hybrid"), inputs, out.subfolder("learned"), settings)

@@ -4,17 +4,16 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import NotEnoughDataError
-from offerloom.functions.sql import derive
+from offerloom.functions.sql import derive, nulls_of
 from offerloom.jobs import cluster_first, segment_tables
 from offerloom.operators import datasets
 from offerloom.operators.hit_rates import hit_rate_columns
 from offerloom.operators.reshape import stack
 from offerloom.plans import lookalikes
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import background, materialize, small_table
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
@@ -37,7 +36,9 @@ STACKED_TABLES = (
 )
 
 
-def run(inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS, only: Sequence[str] | None = None) -> DataFrame:
+def run(
+    inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS, only: Sequence[str] | None = None
+) -> DataFrame:
     """Run all datasets, or ``only`` some, into ``datasets/<name>``; returns one row per registered dataset.
 
     The tables in ``summary`` always cover the latest run of every dataset, including those not run this time.
@@ -49,19 +50,13 @@ def run(inputs: Inputs, out: TableFolder, settings: Settings = DEFAULTS, only: S
     registered, summary = inputs.of_datasets(*names), out.subfolder("summary")
     folders = {name: out.subfolder("datasets").subfolder(name) for name in names}
 
-    metadata, delivered = concurrently(
-        out.spark,
-        [
-            lambda: summary.write("dataset_metadata", datasets.dataset_metadata(registry, registered.optional(DEMOGRAPHICS, ()))),
-            lambda: datasets.delivered_inputs({name: registered.optional(name, ()) for name in cluster_first.INPUTS}),
-        ],
-    )
-    runs = [
-        partial(_run_dataset, inputs.of_datasets(name), delivered.get(name, set()), folders[name], settings)
-        for name in (names if only is None else sorted(set(only)))
-    ]
-    concurrently(out.spark, runs, DATASETS_AT_ONCE)
-    return _summarise(folders, metadata, summary, settings)
+    delivered = datasets.delivered_inputs({name: registered.optional(name, ()) for name in cluster_first.INPUTS})
+    with background(out.spark, DATASETS_AT_ONCE) as submit:
+        for name in names if only is None else sorted(set(only)):
+            submit(_run_dataset, inputs.of_datasets(name), delivered.get(name, set()), folders[name], settings)
+        described = datasets.dataset_metadata(registry, registered.optional(DEMOGRAPHICS, ()))
+        metadata = summary.write("dataset_metadata", described)
+    return _summarise(folders, metadata, summary, settings.top_n)
 
 
 def _run_dataset(inputs: Inputs, delivered: set[str], folder: TableFolder, settings: Settings) -> None:
@@ -86,37 +81,45 @@ def _record(folder: TableFolder, status: str, message: str) -> None:
     files.write_note(folder.spark, folder.path_of("_outcome"), f"{status}\n{message}")
 
 
-def _outcome(folder: TableFolder) -> dict[str, str]:
+def _outcome(folder: TableFolder) -> tuple[str, str]:
     status, _, message = (files.read_note(folder.spark, folder.path_of("_outcome")) or NOT_RUN).partition("\n")
-    return {"status": status, "message": message}
+    return status, message
 
 
-def _summarise(folders: dict[str, TableFolder], metadata: DataFrame, summary: TableFolder, settings: Settings) -> DataFrame:
-    outcomes = [{"dataset": name, **_outcome(folder)} for name, folder in folders.items()]
-    succeeded = [outcome["dataset"] for outcome in outcomes if outcome["status"] == SUCCESS]
-    run_log = pa.Table.from_pylist(outcomes, pa.schema(dict.fromkeys(("dataset", "status", "message"), pa.string())))
+def _summarise(folders: dict[str, TableFolder], metadata: DataFrame, summary: TableFolder, top_n: int) -> DataFrame:
+    """Save the run log and the stacked tables of the successful runs, and return the overview."""
+    outcomes = {name: _outcome(folder) for name, folder in folders.items()}
+    succeeded = [name for name, (status, _) in outcomes.items() if status == SUCCESS]
+    entries = {
+        "dataset": list(outcomes),
+        "status": [status for status, _ in outcomes.values()],
+        "message": [message for _, message in outcomes.values()],
+    }
+    run_log = small_table(summary.spark, entries, "dataset string, status string, message string")
 
     def stacked(table: str) -> DataFrame:
-        return stack({name: folders[name].read(table) for name in succeeded}, "dataset").join(metadata, "dataset", "left")
+        rows = stack({name: folders[name].read(table) for name in succeeded}, "dataset")
+        return rows.join(metadata, "dataset", "left")
 
-    tables = {table: partial(stacked, table) for table in STACKED_TABLES if succeeded}
-    saved = summary.write_all(tables | {"run_log": partial(summary.spark.createDataFrame, run_log)})
+    tables = {name: partial(stacked, name) for name in STACKED_TABLES if succeeded}
+    saved = summary.write_all(tables | {"run_log": run_log})
 
     counts = ("customers", "feature_columns", "recommendation_rows", "evaluated_conversions", "converted_customers")
     results = {
         **dict.fromkeys(counts, "bigint"),
         "any_cluster_sampled": "boolean",
-        **dict.fromkeys([*hit_rate_columns(settings.top_n), "mrr"], "double"),
+        **dict.fromkeys([*hit_rate_columns(top_n), "mrr"], "double"),
     }
     overview = metadata.join(saved["run_log"], "dataset")
     if succeeded:
         overview = overview.join(saved["run_summary"].select("dataset", *results), "dataset", "left")
     else:
-        overview = derive(overview, {name: f"CAST(NULL AS {kind})" for name, kind in results.items()})
+        overview = derive(overview, nulls_of(results))
     return overview.select(*metadata.columns, "status", *results)
 
 
 def multi_dataset_run_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """One row per registered dataset with its status and, if its run succeeded, its size and hit rates."""
     return run(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "multi-dataset"), settings)

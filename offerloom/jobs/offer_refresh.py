@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
-from offerloom.functions.sql import literal, one_of, pick
+from offerloom.functions.sql import literal, no_rows, one_of, pick
 from offerloom.operators.cooccurrence import with_separate_months
 from offerloom.operators.customers import keyed_rows
 from offerloom.operators.scores import SCORING_COLUMNS, candidate_lists, hybrid_scoring, offers_of_lists
@@ -20,6 +20,13 @@ from offerloom.sources.schemas import PROPENSITY
 from offerloom.sources.table_folder import TableFolder
 
 MONTHS_AT_ONCE = 4
+OFFER_COLUMNS = {
+    "customer_id": "bigint",
+    "recommendation_rank": "int",
+    "month_period": "string",
+    "product_code": "string",
+    "hybrid_score": "double",
+}
 
 
 class OfferStore:
@@ -59,14 +66,16 @@ class OfferStore:
             self._note(month, "finished")
 
     def read(self) -> DataFrame:
-        offers = offers_of_lists(self.current.read())
-        return offers.select("customer_id", "recommendation_rank", "month_period", "product_code", "hybrid_score")
+        if not self.current.exists():
+            return no_rows(self.current.spark, OFFER_COLUMNS)
+        return offers_of_lists(self.current.read()).select(*OFFER_COLUMNS)
 
     def _merge(self, month: str, offers: DataFrame) -> None:
         # Every load is labelled with the newest month so far; only an older month has to look at the stored rows.
         newest = max(self.current.last_label() or month, month)
         if month < newest:
-            offers = offers.join(self.current.read().where(f"month_period > {literal(month)}"), "customer_id", "left_anti")
+            newer = self.current.read().where(f"month_period > {literal(month)}")
+            offers = offers.join(newer, "customer_id", "left_anti")
         self.current.upsert(offers, newest)
 
     def _note(self, month: str, state: str) -> None:
@@ -87,4 +96,5 @@ def run(inputs: Inputs, folder: TableFolder, settings: Settings = DEFAULTS, mont
 def monthly_offer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """Every customer's offers from the latest month in which they were scored."""
     return run(Inputs(spark, data_dir), TableFolder.at(spark, output_dir, "offer-store"), settings)

@@ -1,16 +1,16 @@
-"""Recompute a saved run's cluster statistics, outlier diagnostics and accuracy without clustering or searching."""
+"""Recompute a saved run's cluster statistics, outlier diagnostics and accuracy without clustering or searching.
 
-from functools import partial
+Use it when conversions arrive after the offers went out, or to look at outliers by another method.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.sql import named
 from offerloom.jobs import segment_tables
-from offerloom.operators import hit_rates, outliers, profiles
+from offerloom.operators import outliers, profiles
 from offerloom.operators.conversions import reported_pairs
 from offerloom.operators.reshape import side_by_side
 from offerloom.plans import lookalikes
-from offerloom.runtime import concurrently
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import CONVERSIONS
@@ -22,33 +22,27 @@ def run(saved_run: TableFolder, inputs: Inputs, out: TableFolder, settings: Sett
     clustered, offers = saved_run.read_all(segment_tables.CLUSTERED, segment_tables.OFFERS)
     cluster = segment_tables.cluster_column(clustered)
     pairs = reported_pairs(inputs.optional(CONVERSIONS))
-
-    def summarise() -> DataFrame:
-        diagnostics = out.write("outlier_diagnostics", outliers.diagnostics(clustered, settings))
+    with out.saving() as save:
+        diagnostics = save("outlier_diagnostics", lambda: outliers.diagnostics(clustered, settings))
+        save(segment_tables.FIRST_OFFERS, lambda: profiles.first_offers(clustered, offers, cluster))
+        segment_tables.save_cluster_descriptions(save, clustered, cluster, wide=False)
+        rates = segment_tables.save_backtest(save, pairs, offers, settings.top_n)
         summary = side_by_side(
             clustered.agg(*named(customers="count(*)", clusters=f"count(DISTINCT {cluster})")),
             offers.agg(*named(recommendation_rows="count(*)")),
-            diagnostics.agg(*named(outlier_values="coalesce(sum(total_outliers), 0)")),
-            hit_rates.hit_rates(pairs, offers, settings.top_n).drop("avg_rank_if_hit"),
+            diagnostics.result().agg(*named(outlier_values="coalesce(sum(total_outliers), 0)")),
+            rates.drop("avg_rank_if_hit"),
         )
         return out.write("run_summary", summary)
 
-    accuracy = segment_tables.backtest_tables(pairs, offers, settings.top_n)
-    accuracy[segment_tables.FIRST_OFFERS] = partial(profiles.first_offers, clustered, offers, cluster)
-    describe = partial(segment_tables.save_cluster_descriptions, clustered, cluster, out, wide=False)
-    return concurrently(out.spark, [summarise, describe, partial(out.write_all, accuracy)])[0]
-
 
 def postprocess_saved_run_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save a run on the bank's own clusters, then report on it from the saved tables alone."""
+    """Save a run on the bank's own clusters, then summarise it from the saved tables alone."""
     inputs = Inputs(spark, data_dir).open(*lookalikes.SNAPSHOT_INPUTS, CONVERSIONS)
     saved_run, customers = TableFolder.at(spark, output_dir, "postprocess"), lookalikes.customers(inputs)
-    saved_run.write_all(
-        {
-            segment_tables.CLUSTERED: lambda: customers,
-            segment_tables.OFFERS: partial(lookalikes.macro_cluster_offers, customers, settings),
-        }
-    )
+    with saved_run.saving() as save:
+        save(segment_tables.CLUSTERED, customers)
+        save(segment_tables.OFFERS, lookalikes.macro_cluster_offers(customers, settings))
     return run(saved_run, inputs, saved_run.subfolder("reports"), settings)

@@ -1,65 +1,79 @@
 """The tables on features, clusters and offers that the look-alike jobs have in common."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from offerloom.operators import hit_rates, profiles
+from offerloom.operators import hit_rates, offer_reports, profiles, projection
 from offerloom.operators.feature_groups import numeric_columns
-from offerloom.operators.vectors import FeatureSpace
-from offerloom.runtime import concurrently
-from offerloom.sources.table_folder import TableFolder
-
-CLUSTERED, OFFERS, PROFILES, TOP_DEFINING, FIRST_OFFERS = (
-    "customer_clusters",
-    "offers",
-    "cluster_profiles",
-    "top_defining_features",
-    "rank1_by_cluster",
-)
+from offerloom.operators.vectors import FeatureSet
+from offerloom.plans.lookalikes import Base
+from offerloom.runtime import materialize
+from offerloom.settings import Settings
+from offerloom.sources.table_folder import Save
+
+CLUSTERED = "customer_clusters"
+OFFERS = "offers"
+PROFILES = "cluster_profiles"
+TOP_DEFINING = "top_defining_features"
+FIRST_OFFERS = "rank1_by_cluster"
+
+CLUSTER = "cluster_id"
 PREVIEW_ROWS = 1_000
 
-Tables = dict[str, Callable[[], DataFrame]]
-
 
 def cluster_column(table: DataFrame) -> str:
     """The column that holds the clusters of a saved run: those of k-means, or else the bank's own."""
-    return "cluster_id" if "cluster_id" in table.columns else "macro_cluster"
+    return CLUSTER if CLUSTER in table.columns else "macro_cluster"
 
 
-def feature_tables(snapshot: DataFrame, space: FeatureSpace, method: str) -> Tables:
-    return {
-        "customer_snapshot": lambda: snapshot,
-        "feature_matrix": partial(space.sparse_matrix, snapshot, method),
-        "feature_matrix_preview": lambda: space.sparse_matrix(snapshot.orderBy("customer_id").limit(PREVIEW_ROWS), method),
-        "feature_index": partial(space.features.index, snapshot.sparkSession),
-        "feature_metadata": partial(space.features.metadata, snapshot.sparkSession),
-    }
+def save_features(save: Save, snapshot: DataFrame, base: Base) -> None:
+    """Save the snapshot, its vectors with a short preview, and what the places and groups of a vector mean."""
+    features, spark = base.space.features, snapshot.sparkSession
+    matrix = features.sparse_matrix(base.vectors)
+    save("customer_snapshot", snapshot)
+    save("feature_matrix", matrix)
+    save("feature_matrix_preview", lambda: matrix.orderBy("customer_id").limit(PREVIEW_ROWS))
+    save("feature_index", lambda: features.index(spark))
+    save("feature_metadata", lambda: features.metadata(spark))
 
 
-def save_cluster_descriptions(clustered: DataFrame, cluster: str, out: TableFolder, wide: bool = True) -> None:
-    """Save each cluster's statistics, value ranges and defining features and, if ``wide``, its one-row profile."""
-    statistics = out.write("cluster_exact_values", profiles.cluster_statistics(clustered, cluster))
+def save_clusters(save: Save, snapshot: DataFrame, base: Base, settings: Settings) -> DataFrame:
+    """Cluster the customers, save assignments, centres and holding rates, and return the vectors with their cluster."""
+    clustering = base.clustering(settings)
+    save("cluster_centres", lambda: clustering.centre_table(snapshot.sparkSession, base.space.features.names))
+    clustered = materialize(clustering.assign(base.vectors, base.space.layout).drop("squared_distance"))
+    save(CLUSTERED, lambda: clustered.select(*snapshot.columns, CLUSTER))
+    save("cluster_holding_rates", lambda: profiles.holding_rates(clustered, CLUSTER))
+    return clustered
 
-    def defining() -> None:
-        ranked = out.write("defining_features", profiles.defining_features(clustered, statistics, cluster))
-        out.write(TOP_DEFINING, profiles.top_defining_features(ranked))
 
-    tables = {"cluster_ranges": partial(profiles.value_ranges, statistics, cluster)}
+def save_cluster_descriptions(save: Save, clustered: DataFrame, cluster: str, wide: bool = True) -> None:
+    """Save each cluster's statistics, value ranges and defining features and, if ``wide``, its one-row profile."""
+    statistics = save("cluster_exact_values", lambda: profiles.cluster_statistics(clustered, cluster))
+    defining = save("defining_features", lambda: profiles.defining_features(clustered, statistics.result(), cluster))
+    save(TOP_DEFINING, lambda: profiles.top_defining_features(defining.result()))
+    save("cluster_ranges", lambda: profiles.value_ranges(statistics.result(), cluster))
     if wide:
-        tables[PROFILES] = partial(full_profiles, clustered, statistics, cluster)
-    concurrently(out.spark, [defining, partial(out.write_all, tables)])
+        save(PROFILES, lambda: full_profiles(clustered, statistics.result(), cluster))
 
 
 def full_profiles(clustered: DataFrame, statistics: DataFrame, cluster: str) -> DataFrame:
-    every_statistic = dict.fromkeys(numeric_columns(clustered), tuple(profiles.STATISTICS))
-    return profiles.wide_profiles(clustered, statistics, cluster, every_statistic, profiles.PROFILED_CATEGORIES)
-
-
-def backtest_tables(pairs: DataFrame, offers: DataFrame, top_n: int) -> Tables:
-    return {
-        "hit_rates": lambda: hit_rates.as_metric_rows(hit_rates.hit_rates(pairs, offers, top_n)),
-        "rank1_confusion": partial(hit_rates.rank1_confusion, pairs, offers),
-        "hit_rate_by_product": partial(hit_rates.hits_by_product, pairs, offers, top_n),
-    }
+    """Wide profiles with the mean of every number and the commonest value of every profiled category."""
+    numbers = dict.fromkeys(numeric_columns(clustered), ("avg",)) | profiles.HEADLINE_NUMBERS
+    return profiles.wide_profiles(clustered, statistics, cluster, numbers, profiles.PROFILED_CATEGORIES)
+
+
+def save_backtest(save: Save, pairs: DataFrame, offers: DataFrame, top_n: int) -> DataFrame:
+    """Save hit rates, the rank-1 confusion and the hits per product, and return the hit rates as one row."""
+    save("rank1_confusion", lambda: hit_rates.rank1_confusion(pairs, offers))
+    save("hit_rate_by_product", lambda: hit_rates.hits_by_product(pairs, offers, top_n))
+    rates = materialize(hit_rates.hit_rates(pairs, offers, top_n))
+    save("hit_rates", lambda: hit_rates.as_metric_rows(rates))
+    return rates
+
+
+def save_chart_data(
+    save: Save, clustered: DataFrame, features: FeatureSet, scores: DataFrame, score: str, settings: Settings
+) -> None:
+    """Save what the two charts need that no other table holds: the customer map and the score distribution."""
+    save("customer_map", lambda: projection.customer_map(clustered, CLUSTER, features, settings))
+    save("score_histogram", lambda: offer_reports.score_histogram(scores, score))

@@ -6,6 +6,7 @@ number is chosen so that nearly all of their true neighbours would have been fou
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,72 +14,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, literal, named, pick
-from offerloom.operators.kernels import Block, Layout, settle_centres
+from offerloom.operators.kernels import Block, Layout, centre_distances, settle_centres
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, search_groups
 from offerloom.operators.vector_jobs import fit_on_sample, uniform
+from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import concurrently, materialize
 
 TARGET_RECALL = 0.95
 # Up to this many customers the exact search is also the cheaper one.
 EXACT_UP_TO = 4_000
-MAX_CELLS = 2_048
+MAX_CELLS = 4_096
 TRAINING_CUSTOMERS_PER_CELL = 24
 TRAINING_ITERATIONS = 8
 CALIBRATION_CUSTOMERS = 400
 
 
 def approximate_neighbors(
-    vectors: DataFrame, layout: Layout, customer_count: int, count: int, seed: int, recall: float = TARGET_RECALL
+    vectors: DataFrame, space: FeatureSpace, count: int, seed: int, recall: float = TARGET_RECALL
 ) -> DataFrame:
     """``count`` neighbours for every customer, ranked by true cosine, of which about ``recall`` are the true ones."""
-    if customer_count <= EXACT_UP_TO:
-        return exact_neighbors(vectors, layout, customer_count, count)
+    if space.customer_count <= EXACT_UP_TO:
+        return exact_neighbors(vectors, space, count)
 
-    vectors = vectors.select(*VECTOR_COLUMNS)
-    is_calibrated = f"{uniform(seed + 1)} < {literal(CALIBRATION_CUSTOMERS / customer_count)}"
+    vectors = materialize(vectors.select(*VECTOR_COLUMNS))
+    is_calibrating = f"{uniform(seed + 1)} < {literal(CALIBRATION_CUSTOMERS / space.customer_count)}"
+    truth = exact_neighbors(vectors, space, count, is_calibrating, CALIBRATION_CUSTOMERS)
     centres, truth = concurrently(
-        vectors.sparkSession,
-        [
-            lambda: _cell_centres(vectors, layout, customer_count, seed),
-            lambda: materialize(_search_all(vectors, is_calibrated, CALIBRATION_CUSTOMERS, layout, customer_count, count)),
-        ],
+        vectors.sparkSession, [partial(_cell_centres, vectors, space, seed), partial(materialize, truth)]
     )
-    reach = _cells_needed(truth, vectors, layout, centres, recall)
-    placed = materialize(vectors.withColumn("cells", _nearest_cells(layout, centres, reach)))
+    reach = _cells_needed(truth, vectors, space.layout, centres, recall)
+    placed = materialize(vectors.withColumn("cells", _nearest_cells(space.layout, centres, reach)))
+    return _search_cells(placed, space, count)
 
+
+def _search_cells(placed: DataFrame, space: FeatureSpace, count: int) -> DataFrame:
     members = placed.selectExpr(*VECTOR_COLUMNS, "posexplode(cells) AS (place, search_group)")
     members = derive(members, searches="place = 0", is_candidate="true")
     sizes = members.groupBy("search_group").agg(*named(searcher_count="count_if(searches)", candidate_count="count(*)"))
     cells = Lookup(sizes.where("searcher_count > 0"), ["search_group"], "candidate_count")
-    most, stranded = cells.table.selectExpr(
-        "max(candidate_count)", f"sum(searcher_count) FILTER (WHERE candidate_count <= {count})"
-    ).first()
-    edges = search_groups(cells.attach(members).where(f"candidate_count > {count}"), layout, count, most)
+
+    is_too_empty = f"candidate_count <= {count}"
+    totals = cells.table.selectExpr("max(candidate_count)", f"sum(searcher_count) FILTER (WHERE {is_too_empty})")
+    most, stranded = totals.first()
+    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space.layout, count, most)
     if stranded:
         # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
         at_home = cells.attach(derive(placed, search_group="cells[0]"))
-        edges = edges.unionByName(_search_all(at_home, f"candidate_count <= {count}", stranded, layout, customer_count, count))
+        edges = edges.unionByName(exact_neighbors(at_home, space, count, is_too_empty, stranded))
     return edges
 
 
-def _search_all(vectors: DataFrame, searches: str, searchers: int, layout: Layout, customers: int, count: int) -> DataFrame:
-    """Exact neighbours, among all customers, of the few for whom ``searches`` holds."""
-    sizes = {"searcher_count": f"{searchers}L", "candidate_count": f"{customers}L"}
-    members = derive(vectors, sizes, search_group="0", searches=searches, is_candidate="true")
-    return search_groups(members, layout, count, customers)
-
-
-def _cell_centres(vectors: DataFrame, layout: Layout, customer_count: int, seed: int) -> np.ndarray:
-    cells = min(MAX_CELLS, math.isqrt(customer_count))
-    is_drawn = f"{uniform(seed)} < {literal(cells * TRAINING_CUSTOMERS_PER_CELL / customer_count)}"
+def _cell_centres(vectors: DataFrame, space: FeatureSpace, seed: int) -> np.ndarray:
+    layout, cells = space.layout, min(MAX_CELLS, math.isqrt(space.customer_count))
+    is_drawn = f"{uniform(seed)} < {literal(cells * TRAINING_CUSTOMERS_PER_CELL / space.customer_count)}"
 
-    def train(block: Block, weights: np.ndarray, run: int) -> np.ndarray:
-        directions = block.directions()
-        first = directions[np.random.default_rng(seed).permutation(len(directions))[:cells]]
-        return settle_centres(directions, weights, first, TRAINING_ITERATIONS, 0)
+    def train(rows: pa.Table, run: int) -> np.ndarray:
+        directions = Block.of(rows, layout).directions()
+        first = np.random.default_rng(seed).permutation(np.unique(directions, axis=0))[:cells]
+        return settle_centres(directions, np.ones(len(directions)), first, TRAINING_ITERATIONS, 0)
 
-    [centres] = fit_on_sample(derive(vectors.where(is_drawn), weight="1D"), layout, 1, train)
+    [centres] = fit_on_sample(vectors.where(is_drawn), layout, 1, train)
     return centres.astype(np.float32)
 
 
@@ -87,10 +83,11 @@ def _nearest_cells(layout: Layout, centres: np.ndarray, reach: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-        distances = (centres**2).sum(axis=1) - 2 * (Block(numbers, levels, layout).directions() @ centres.T)
+        distances = centre_distances(Block(numbers, levels, layout).directions(), centres)
         cells = np.argpartition(distances, reach - 1, axis=1)[:, :reach]
         cells = np.take_along_axis(cells, np.take_along_axis(distances, cells, axis=1).argsort(axis=1), axis=1)
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, reach, dtype=np.int32), cells.astype(np.int32).ravel())
+        starts = np.arange(0, cells.size + 1, reach, dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, cells.astype(np.int32).ravel())
 
     return nearest("numbers", "levels")
 
@@ -99,6 +96,7 @@ def _cells_needed(truth: DataFrame, vectors: DataFrame, layout: Layout, centres:
     """In how many cells a customer must be a candidate for ``recall`` of the true neighbours to be found."""
     # The true neighbours of a fixed number of customers are broadcast.
     searchers = vectors.join(F.broadcast(truth.select("customer_id", "neighbor_id")), "customer_id")
-    homes = searchers.select(F.col("neighbor_id").alias("customer_id"), _nearest_cells(layout, centres, 1)[0].alias("home"))
-    found = vectors.join(F.broadcast(homes), "customer_id").withColumn("cells", _nearest_cells(layout, centres, len(centres)))
-    return math.ceil(pick(found, reach=f"percentile(array_position(cells, home), {literal(recall)})").first().reach)
+    homes = pick(searchers.withColumn("home", _nearest_cells(layout, centres, 1)[0]), "home", customer_id="neighbor_id")
+    neighbors = vectors.join(F.broadcast(homes), "customer_id")
+    ordered = neighbors.withColumn("cells", _nearest_cells(layout, centres, len(centres)))
+    return math.ceil(ordered.selectExpr(f"percentile(array_position(cells, home), {literal(recall)})").first()[0])

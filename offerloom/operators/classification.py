@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from offerloom.functions.arithmetic import comparable, magnitude_bucket, ratio
-from offerloom.functions.sql import array_of, derive, literal, named, pick, rows_of
+from offerloom.functions.sql import constant_array, derive, literal, named, one_row, pick, rows_of
 from offerloom.operators.ordering import running_totals
 from offerloom.operators.reshape import melt, side_by_side
 
@@ -34,12 +34,13 @@ def ranking_quality(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
         {"positives_reached": "positives", "negatives_reached": "negatives"},
     )
     # A score keeps its row even if there is nothing to evaluate.
-    names = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({array_of(map(literal, scores))}) AS feature")
+    names = one_row(rows.sparkSession).selectExpr(f"explode({constant_array(scores)}) AS feature")
     precision = "positives_reached / (positives_reached + negatives_reached)"
+    pairs_won = "sum(negatives * (positives_reached - positives / 2))"
     metrics = named(
         row_count="coalesce(sum(positives + negatives), 0)",
         positives="coalesce(sum(positives), 0)",
-        roc_auc="try_divide(sum(negatives * (positives_reached - positives / 2)), double(sum(positives)) * sum(negatives))",
+        roc_auc=f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives))",
         average_precision=f"try_divide(sum(positives * ({precision})), sum(positives))",
         mean_score_converted="try_divide(sum(positive_sum), sum(positives))",
         mean_score_other="try_divide(sum(negative_sum), sum(negatives))",

@@ -1,5 +1,7 @@
 """What a customer's page visits say about each product."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
@@ -45,5 +47,6 @@ def click_features(clicks: DataFrame) -> DataFrame:
     return product_visits(keyed_rows(clicks)).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_measures()))
 
 
-def packed_click_features(clicks: DataFrame) -> DataFrame:
-    return aggregate_packed(product_visits(keyed_rows(clicks)), CUSTOMER_MONTH, _measures)
+def packed_click_features(clicks: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """All of ``click_features``, or the named ones, with one row per customer and month."""
+    return aggregate_packed(product_visits(keyed_rows(clicks)), CUSTOMER_MONTH, _measures, names)

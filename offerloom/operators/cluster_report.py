@@ -6,7 +6,8 @@ from offerloom.catalog import RATE_COLUMNS
 from offerloom.functions.arithmetic import nine_decimals
 from offerloom.functions.display import NOT_AVAILABLE, percentage, short_name, whole_number
 from offerloom.functions.sql import derive, first_match, literal, named, pick
-from offerloom.operators.reshape import slot_of
+from offerloom.operators.ranking import CATALOG_ORDER
+from offerloom.operators.reshape import first_per_key
 from offerloom.presets import CLUSTER_NAMES
 
 DIFFERENTIATORS = 5
@@ -36,16 +37,24 @@ def differentiators(defining: DataFrame, cluster: str) -> DataFrame:
     return pick(defining.where(f"feature_rank <= {DIFFERENTIATORS}"), cluster, "feature_rank", differentiator=line)
 
 
-def cluster_summary(profiles: DataFrame, defining: DataFrame, first_offers: DataFrame | None, cluster: str) -> DataFrame:
+def _usual_offers(first_offers: DataFrame, cluster: str) -> DataFrame:
+    """Each cluster's commonest first offer; ties go by catalog order."""
+    offered = first_offers.where("offer_count > 0")
+    usual = first_per_key(offered, [cluster], order=f"offer_count DESC, {CATALOG_ORDER}")
+    return pick(usual, cluster, top_offer="product_code", top_offer_share="offer_share")
+
+
+def cluster_summary(
+    profiles: DataFrame, defining: DataFrame, first_offers: DataFrame | None, cluster: str
+) -> DataFrame:
     """One row per cluster: name, size, typical customer, product mix, usual first offer and differentiators."""
     in_order = "array_sort(collect_list(struct(feature_rank, differentiator))).differentiator"
     lines = differentiators(defining, cluster).groupBy(cluster).agg(*named(lines=f"array_join({in_order}, ' | ')"))
     summary = with_cluster_name(profiles).join(lines, cluster, "left")
     if first_offers is None:
-        summary = derive(summary, usual="CAST(NULL AS STRUCT<product_code STRING, offer_share DOUBLE>)")
+        summary = derive(summary, top_offer="string(NULL)", top_offer_share="double(NULL)")
     else:
-        usual = f"min_by(struct(product_code, offer_share), struct(-offer_count, {slot_of('product_code')}))"
-        summary = summary.join(first_offers.where("offer_count > 0").groupBy(cluster).agg(*named(usual=usual)), cluster, "left")
+        summary = summary.join(_usual_offers(first_offers, cluster), cluster, "left")
     return pick(
         derive(summary, age_range=f"{whole_number('min_age')} || '-' || {whole_number('max_age')}"),
         cluster,
@@ -59,7 +68,7 @@ def cluster_summary(profiles: DataFrame, defining: DataFrame, first_offers: Data
         "top_persona",
         "top_lifestage",
         *RATE_COLUMNS.values(),
-        top_offer=f"coalesce(usual.product_code, '{NOT_AVAILABLE}')",
-        top_offer_share="usual.offer_share",
+        top_offer=f"coalesce(top_offer, '{NOT_AVAILABLE}')",
+        top_offer_share="top_offer_share",
         top_differentiators="coalesce(lines, '')",
     )

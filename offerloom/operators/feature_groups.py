@@ -12,8 +12,8 @@ from offerloom.presets import GROUP_WEIGHTS
 
 HOLDINGS, NUMERIC, CATEGORICAL, DIGITAL, TRANSACTION = GROUP_WEIGHTS
 
-# Columns that identify or label a customer and describe nothing.
-NOT_FEATURES = ("customer_id", "month_period", "dataset", "cluster_id", "macro_cluster")
+# Columns that identify or label a customer, or merely repeat other columns.
+NOT_FEATURES = ("customer_id", "month_period", "dataset", "cluster_id", "macro_cluster", "holdings")
 
 
 def column_groups(customers: DataFrame) -> dict[str, str]:

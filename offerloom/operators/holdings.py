@@ -27,12 +27,11 @@ def packed_holdings(holdings: DataFrame) -> DataFrame:
         count = f"coalesce({finite(COUNT_COLUMNS[code])}, 0D)"
         return f"if({count} < 0, ceil({count}), floor({count}))"
 
-    counts = pick(dated_holdings(holdings), *CUSTOMER_MONTH, "row_no", **{code: whole_accounts(code) for code in PRODUCTS})
     return pick(
-        first_per_key(counts, CUSTOMER_MONTH),
+        first_per_key(dated_holdings(holdings), CUSTOMER_MONTH),
         *CUSTOMER_MONTH,
-        product_count=per_product(str),
-        has_product=per_product(lambda code: indicator(f"{code} > 0")),
+        product_count=per_product(whole_accounts),
+        has_product=per_product(lambda code: indicator(f"{finite(COUNT_COLUMNS[code])} >= 1")),
     )
 
 
@@ -45,4 +44,5 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     flags = pick(dated_holdings(holdings), "customer_id", "month_period", "row_no", **holding_flags())
     # Flipping the bits of row_no reverses its order, so the greatest struct is the first row of the last month.
     current = f"max(struct(month_period, ~row_no AS earliness, row_no, {', '.join(FLAG_COLUMNS.values())}))"
-    return flags.groupBy("customer_id").agg(*named(current=current)).select("customer_id", "current.*").drop("earliness")
+    latest = flags.groupBy("customer_id").agg(*named(current=current))
+    return latest.select("customer_id", "current.*").drop("earliness")

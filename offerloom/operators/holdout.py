@@ -17,6 +17,7 @@ HOLDOUT_MODELS = {
     "cooccurrence": "cooccurrence_score_norm",
     "hybrid": "hybrid_raw_score",
 }
+HOLDOUT_COLUMNS = ("has_product", *HOLDOUT_MODELS.values())
 HOLDOUT_CUTOFFS = (1, 2, 3, 5)
 
 
@@ -25,10 +26,12 @@ def with_target(months: DataFrame) -> DataFrame:
 
     def ticket(slot: int, code: str) -> str:
         draw = f"md5(concat_ws('|', customer_id, month_period, '{code}'))"
-        return f"if(has_product[{slot}] = 1, {struct_of({'draw': draw, 'code': literal(code), 'slot': str(slot)})}, NULL)"
+        entry = struct_of({"draw": draw, "code": literal(code), "slot": str(slot)})
+        return f"if(has_product[{slot}] = 1, {entry}, NULL)"
 
     held = total(f"has_product[{slot}]" for slot in range(len(PRODUCTS)))
-    drawn = derive(months.where(f"{held} >= 2"), target=f"least({', '.join(ticket(*entry) for entry in enumerate(PRODUCTS))})")
+    tickets = ", ".join(ticket(slot, code) for slot, code in enumerate(PRODUCTS))
+    drawn = derive(months.where(f"{held} >= 2"), target=f"least({tickets})")
     return derive(drawn, target_product="target.code", target_slot="target.slot")
 
 
@@ -51,7 +54,7 @@ def holdout_ranks(packed_scores: DataFrame) -> DataFrame:
         "model_name",
         "target_product",
         "target_score",
-        target_rank=f"1 + {total(is_ahead(*entry) for entry in enumerate(PRODUCTS))}",
+        target_rank=f"1 + {total(is_ahead(slot, code) for slot, code in enumerate(PRODUCTS))}",
     )
 
 

@@ -9,34 +9,42 @@ from pyspark.sql import DataFrame
 from offerloom.catalog import CUSTOMER_PRODUCT, FLAG_COLUMNS, PRODUCTS
 from offerloom.functions.arithmetic import indicator
 from offerloom.functions.cleaning import decimal_number, is_month, matches, month_text, product_code_of
-from offerloom.functions.sql import derive, first_match, named, pick
+from offerloom.functions.sql import derive, first_match, literal, named, pick
 from offerloom.sources.landed import split_records
 from offerloom.sources.schemas import CUSTOMER_HEADERS, MONTH_HEADERS, PRODUCT_HEADERS
 
 UNKNOWN_MONTH = "unknown"
 
-_ORIGIN = ("file_id", "file_name", "loaded_at", "record_no")
+# What rules out a file, and what a record, whatever its kind; the first fault found is the reason given.
+_FILE_FAULTS = {"unreadable": "column_count IS NULL", "no customer column": "NOT has_customer"}
+_RECORD_FAULTS = {"wrong number of fields": "is_malformed", "bad customer id": "customer_id IS NULL"}
+
+_HOLDINGS_HEADERS = {
+    "customer": CUSTOMER_HEADERS,
+    "period": MONTH_HEADERS,
+    "year": ["Year"],
+    "month": ["Month"],
+    "date": ["Date"],
+    **{f"{code}_count": [f"{code}_count"] for code in PRODUCTS},
+    **{f"{code}_flag": [code] for code in PRODUCTS},
+}
+_CONVERSION_HEADERS = {"customer": CUSTOMER_HEADERS, "product": PRODUCT_HEADERS}
 
 
 def _judged(records: DataFrame, values: dict[str, str], file_faults: dict, record_faults: dict) -> DataFrame:
-    typed = derive(records, values, customer_id=f"if({matches('customer_text', '[0-9]{1,18}')}, bigint(customer_text), NULL)")
-    file_faults = {"column_count IS NULL": "unreadable", "NOT has_customer": "no customer column", **file_faults}
-    record_faults = {"is_malformed": "wrong number of fields", "customer_id IS NULL": "bad customer id", **record_faults}
+    """The records' origin, customer, typed ``values`` and problems; only a faulty record keeps its text."""
+    is_customer_id = matches("customer_text", "[0-9]{1,18}")
     judged = derive(
-        typed,
-        file_problem=first_match((fault, f"'{reason}'") for fault, reason in file_faults.items()),
-        record_problem=first_match((fault, f"'{reason}'") for fault, reason in record_faults.items()),
+        derive(records, values, customer_id=f"if({is_customer_id}, bigint(customer_text), NULL)"),
+        file_problem=first_match((fault, literal(reason)) for reason, fault in file_faults.items()),
+        record_problem=first_match((fault, literal(reason)) for reason, fault in record_faults.items()),
     )
-    verdict = ("file_problem", "record_problem")
-    return pick(judged, *_ORIGIN, "customer_id", *values, *verdict, record="if(record_problem IS NULL, NULL, record)")
+    origin, verdict = ("file_id", "file_name", "loaded_at", "record_no"), ("file_problem", "record_problem")
+    return pick(judged, *origin, "customer_id", *values, *verdict, record="if(record_problem IS NULL, NULL, record)")
 
 
 def judge_holdings(files: DataFrame) -> DataFrame:
     """The records of the holdings files, with ``customer_id``, ``month_period`` and a flag per product."""
-    headers = {"customer": CUSTOMER_HEADERS, "period": MONTH_HEADERS, "year": ("Year",), "month": ("Month",), "date": ("Date",)}
-    for code in PRODUCTS:
-        headers |= {f"{code}_count": (f"{code}_count",), f"{code}_flag": (code,)}
-
     is_year_and_month = f"{matches('year_text', '[0-9]{4}')} AND {matches('month_text', '0?[1-9]|1[0-2]')}"
     is_date = f"{matches('date_text', '[0-9]{4}-[0-9]{2}-[0-9]{2}')} AND try_cast(date_text AS DATE) IS NOT NULL"
     month = first_match(
@@ -53,17 +61,17 @@ def judge_holdings(files: DataFrame) -> DataFrame:
         return indicator(f"if(has_{code}_count, {count} > 0, {flag} >= 1)")
 
     values = {"month_period": month, **{FLAG_COLUMNS[code]: is_held(code) for code in PRODUCTS}}
-    return _judged(split_records(files.where("file_kind = 'holdings'"), headers), values, {}, {})
+    records = split_records(files.where("file_kind = 'holdings'"), _HOLDINGS_HEADERS)
+    return _judged(records, values, _FILE_FAULTS, _RECORD_FAULTS)
 
 
 def judge_conversions(files: DataFrame) -> DataFrame:
     """The records of the conversion files, with ``customer_id`` and ``product_code``."""
-    headers = {"customer": CUSTOMER_HEADERS, "product": PRODUCT_HEADERS}
     return _judged(
-        split_records(files.where("file_kind = 'conversions'"), headers),
+        split_records(files.where("file_kind = 'conversions'"), _CONVERSION_HEADERS),
         {"product_code": product_code_of("product_text")},
-        {"NOT has_product": "no product column"},
-        {"product_code IS NULL": "unknown product"},
+        _FILE_FAULTS | {"no product column": "NOT has_product"},
+        _RECORD_FAULTS | {"unknown product": "product_code IS NULL"},
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import COUNT_COLUMNS, PROPENSITY_COLUMNS
 from offerloom.functions.arithmetic import indicator
-from offerloom.functions.sql import array_of, literal, named, pick, struct_of
+from offerloom.functions.sql import array_of, literal, named, one_row, pick, struct_of
 from offerloom.operators.reshape import union_all
 
 
 def _finding(check: str, subject: str, value: str, status: str = "string(NULL)") -> str:
-    return struct_of({"check_name": literal(check), "subject": literal(subject), "check_value": f"double({value})", "status": status})
+    labels = {"check_name": literal(check), "subject": literal(subject)}
+    return struct_of(labels | {"check_value": f"double({value})", "status": status})
 
 
 def _must_be_zero(check: str, subject: str, count: str) -> str:
@@ -27,15 +28,14 @@ def table_size(name: str, table: DataFrame, column_count: int) -> DataFrame:
 
 
 def missing_table(spark: SparkSession, name: str) -> DataFrame:
-    return _report(spark.range(1, numPartitions=1), [_finding(check, name, "NULL", "'MISSING'") for check in ("rows", "columns")])
+    return _report(one_row(spark), [_finding(check, name, "NULL", "'MISSING'") for check in ("rows", "columns")])
 
 
 def customer_links(known: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's distinct customers, and how many of them ``known`` lacks, from one shuffle for all tables."""
     bits = {name: 2 << place for place, name in enumerate(tables)}
-    sightings = union_all(
-        [pick(known, "customer_id", seen="1"), *(pick(tables[name], "customer_id", seen=str(bit)) for name, bit in bits.items())]
-    )
+    marked = [pick(tables[name], "customer_id", seen=str(bit)) for name, bit in bits.items()]
+    sightings = union_all([pick(known, "customer_id", seen="1"), *marked])
     customers = sightings.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*named(seen="bit_or(seen)"))
     findings = []
     for name, bit in bits.items():
@@ -64,5 +64,6 @@ def with_readiness(findings: DataFrame) -> DataFrame:
 
     There is a fixed number of findings, so they are gathered in one array rather than computed twice.
     """
-    verdict = _must_be_zero("readiness", "all", "count_if(status = 'WARN' OR (status = 'MISSING' AND check_name = 'rows'))")
-    return findings.agg(*named(findings=f"array_append(collect_list(struct(*)), {verdict})")).selectExpr("inline(findings)")
+    problems = "count_if(status = 'WARN' OR (status = 'MISSING' AND check_name = 'rows'))"
+    with_verdict = f"array_append(collect_list(struct(*)), {_must_be_zero('readiness', 'all', problems)})"
+    return findings.agg(*named(findings=with_verdict)).selectExpr("inline(findings)")

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEARCHERS_AT_ONCE = 256
-PAIRS_AT_ONCE = 100_000
+PAIRS_AT_ONCE = 4_096
+VECTORS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -112,16 +113,21 @@ def _lower_bound(scores: np.ndarray, count: int) -> np.ndarray:
     return np.partition(maxima, groups - count, axis=1)[:, groups - count]
 
 
+def centre_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to each centre, less the vector's own squared length, which no choice of centre changes."""
+    return (centres**2).sum(axis=1) - 2 * (vectors @ centres.T)
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre; distances that agree to nine decimals go to the lower index."""
-    return np.rint(((centres**2).sum(axis=1) - 2 * (vectors @ centres.T)) * 1e9).argmin(axis=1)
+    return np.rint(centre_distances(vectors, centres) * 1e9).argmin(axis=1)
 
 
-def centre_sums(vectors: np.ndarray, labels: np.ndarray, weights: np.ndarray, count: int):
-    """The weighted sum of the vectors of each label, and the labels' total weights."""
-    membership = np.zeros((count, len(vectors)), vectors.dtype)
-    membership[labels, np.arange(len(vectors))] = weights
-    return membership @ vectors, np.bincount(labels, weights, count)
+def centre_sums(vectors: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
+    """A row per centre: the weighted sum of the vectors nearest to it, followed by their total weight."""
+    membership = np.zeros((len(centres), len(vectors)), vectors.dtype)
+    membership[nearest_centres(vectors, centres), np.arange(len(vectors))] = weights
+    return np.column_stack([membership @ vectors, membership.sum(axis=1)])
 
 
 def spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -145,9 +151,11 @@ def spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random:
 
 def settle_centres(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int, tolerance: float):
     """Move centres to the means of their vectors until they rest; a centre without vectors stays where it is."""
+    vectors, centres = vectors.astype(np.float32, copy=False), centres.astype(np.float32)
+    batches = [slice(start, start + VECTORS_AT_ONCE) for start in range(0, len(vectors), VECTORS_AT_ONCE)]
     for _ in range(iterations):
-        sums, totals = centre_sums(vectors, nearest_centres(vectors, centres), weights, len(centres))
-        means = np.divide(sums, totals[:, None], out=centres.copy(), where=totals[:, None] > 0)
+        sums = sum(centre_sums(vectors[batch], weights[batch], centres) for batch in batches)
+        means = np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
         centres, shift = means, np.linalg.norm(means - centres, axis=1).max()
         if shift <= tolerance:
             break

@@ -1,8 +1,8 @@
 """Euclidean k-means with many starts, and several cluster counts, in a few passes over the customers.
 
 MLlib's estimator makes one start per fit and can't begin from given centres, so the best of ten starts costs it
-some hundred passes. Here all starts first settle on a bounded, weighted sample. One pass over all customers then
-compares them, and Lloyd passes over all customers finish the best start of every cluster count together.
+some hundred passes. Here the starts compete on a bounded, weighted sample, and Lloyd passes over all customers
+finish the winner. Each pass sums vectors per centre within partitions, and serves all cluster counts at once.
 """
 
 from collections.abc import Sequence
@@ -13,17 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, literal
-from offerloom.operators.kernels import Block, Layout, centre_sums, nearest_centres, settle_centres, spread_centres
+from offerloom.functions.arithmetic import total
+from offerloom.functions.sql import derive, literal, pick
+from offerloom.operators.kernels import (
+    Block,
+    Layout,
+    centre_distances,
+    centre_sums,
+    nearest_centres,
+    settle_centres,
+    spread_centres,
+)
 from offerloom.operators.vector_jobs import fit_on_sample, sum_over_vectors, uniform
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.presets import GROUP_WEIGHTS
+from offerloom.runtime import small_table
 
 STARTS = 10
 MAX_ITERATIONS = 100
 # A clustering has converged once no centre is further than this from the mean of its customers.
 TOLERANCE = 0.008
-# The expected size of the sample on which starts settle is at most this.
+# Upper bounds on the expected sizes of the sample on which starts are tried, and of the one on which they compete.
+TRIAL_SAMPLE = 3_000
 SEED_SAMPLE = 20_000
 
 
@@ -50,10 +61,6 @@ class Clustering:
     def has_converged(self) -> bool:
         return np.linalg.norm(self.means - self.centres, axis=1).max(initial=0) <= TOLERANCE
 
-    def without_empty_clusters(self) -> "Clustering":
-        used = self.sizes > 0
-        return Clustering(self.centres[used], self.means[used], self.sizes[used], self.squared_lengths)
-
     def assign(self, vectors: DataFrame, layout: Layout) -> DataFrame:
         """Add each customer's ``cluster_id`` and ``squared_distance`` to the mean of that cluster."""
         centres, means = self.centres, self.means
@@ -69,106 +76,111 @@ class Clustering:
 
     def centre_table(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """One row per cluster and feature, zeros included."""
-        count, width = len(self.centres), len(feature_names)
         columns = {
-            "cluster_id": np.repeat(np.arange(count, dtype=np.int32), width),
-            "feature": pa.array(list(feature_names) * count, pa.string()),
+            "cluster_id": np.repeat(np.arange(len(self.sizes)), len(feature_names)),
+            "feature": list(feature_names) * len(self.sizes),
             "centre_value": self.centres.ravel(),
-            "customer_count": np.repeat(self.sizes, width),
+            "customer_count": np.repeat(self.sizes, len(feature_names)),
         }
-        return spark.createDataFrame(pa.table(columns))
+        return small_table(spark, columns, "cluster_id int, feature string, centre_value double, customer_count bigint")
 
 
 def fit_kmeans(vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
-    """The best clustering found for each cluster count; it has fewer clusters only if there are fewer distinct
-    vectors. ``vectors`` is read once per pass and should be cheap to compute."""
+    """The best clustering found for each cluster count.
+
+    It has fewer clusters only if there are fewer distinct vectors. ``vectors`` is read once per pass and should be
+    materialized.
+    """
     if space.customer_count == 0:
         nothing = np.empty((0, space.layout.width))
         return dict.fromkeys(counts, Clustering(nothing, nothing, np.empty(0, np.int64), 0.0))
 
-    starts = lloyd_pass(vectors, space.layout, _starting_centres(vectors, space, counts, seed))
-    best = {
-        count: min(starts[at * STARTS : (at + 1) * STARTS], key=lambda start: (-np.count_nonzero(start.sizes), start.cost))
-        for at, count in enumerate(counts)
-    }
-    moving = list(counts)
+    best = lloyd_pass(vectors, space.layout, dict(zip(counts, _starting_centres(vectors, space, counts, seed))))
+    moved = best
     for _ in range(MAX_ITERATIONS - 1):
-        moving = [count for count in moving if not best[count].has_converged]
-        if not moving:
+        unsettled = {count: found.means for count, found in moved.items() if not found.has_converged}
+        if not unsettled:
             break
-        moved = dict(zip(moving, lloyd_pass(vectors, space.layout, [best[count].means for count in moving])))
+        stepped = lloyd_pass(vectors, space.layout, unsettled)
         # A step that would empty a cluster is not taken.
-        moving = [count for count in moving if np.count_nonzero(moved[count].sizes) >= np.count_nonzero(best[count].sizes)]
-        best |= {count: moved[count] for count in moving}
-    return {count: clustering.without_empty_clusters() for count, clustering in best.items()}
+        moved = {count: found for count, found in stepped.items() if len(found.sizes) == len(best[count].sizes)}
+        best = best | moved
+    return best
 
 
-def lloyd_pass(vectors: DataFrame, layout: Layout, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-    """Measure several sets of centres against all customers in one pass."""
-    ends = np.cumsum([len(centres) for centres in centre_sets])
+def lloyd_pass(vectors: DataFrame, layout: Layout, centre_sets: dict[int, np.ndarray]) -> dict[int, Clustering]:
+    """Measure several sets of centres against all customers in one pass; centres without customers are left out."""
+    ends = np.cumsum([len(centres) for centres in centre_sets.values()])
 
     def sums_and_sizes(dense: np.ndarray) -> np.ndarray:
-        ones = np.ones(len(dense))
-        parts = [centre_sums(dense, nearest_centres(dense, centres), ones, len(centres)) for centres in centre_sets]
-        return np.append(np.vstack([np.column_stack(part) for part in parts]), (dense**2).sum())
+        parts = [centre_sums(dense, 1.0, centres) for centres in centre_sets.values()]
+        return np.append(np.vstack(parts), np.vdot(dense, dense))
 
     totals = sum_over_vectors(vectors, layout, sums_and_sizes, ends[-1] * (layout.width + 1) + 1)
-    measured = []
-    for centres, part in zip(centre_sets, np.split(totals[:-1].reshape(ends[-1], -1), ends[:-1])):
-        sums, sizes = part[:, :-1], part[:, -1:]
-        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        measured.append(Clustering(centres, means, sizes.ravel().astype(np.int64), totals[-1]))
+    measured = {}
+    for (count, centres), part in zip(centre_sets.items(), np.split(totals[:-1].reshape(ends[-1], -1), ends[:-1])):
+        used = part[:, -1] > 0
+        sums, sizes = part[used, :-1], part[used, -1]
+        measured[count] = Clustering(centres[used], sums / sizes[:, None], sizes.astype(np.int64), totals[-1])
     return measured
 
 
 def _starting_centres(vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    """``STARTS`` sets of centres for each count in turn."""
-    counts = list(counts)
-
-    def start(block: Block, weights: np.ndarray, run: int) -> np.ndarray:
-        count = counts[run // STARTS]
-        centres = spread_centres(block.dense(), weights, count, np.random.default_rng([seed, count, run % STARTS]))
-        single = block.dense(dtype=np.float32)
-        return settle_centres(single, weights, centres.astype(np.float32), MAX_ITERATIONS, TOLERANCE / 2)
+    """For each count, the best of ``STARTS`` starts on the trial sample, settled on the whole seed sample."""
+    layout = space.layout
+
+    def best_start(rows: pa.Table, run: int) -> np.ndarray:
+        block, random = Block.of(rows, layout), np.random.default_rng([seed, counts[run]])
+        trial_weights = rows["trial_weight"].to_numpy()
+        trial, trial_weights = block.dense(trial_weights > 0), trial_weights[trial_weights > 0]
+        whole, weights = block.dense(dtype=np.float32), rows["weight"].to_numpy()
+        starts = (spread_centres(trial, trial_weights, counts[run], random) for _ in range(STARTS))
+        settled = [settle_centres(trial, trial_weights, start, MAX_ITERATIONS, TOLERANCE) for start in starts]
+        best = min(settled, key=lambda centres: weights @ centre_distances(whole, centres).min(axis=1))
+        return settle_centres(whole, weights, best, MAX_ITERATIONS, TOLERANCE / 2)
 
     sample = _weighted_sample(vectors, space, seed)
-    starts = fit_on_sample(sample, space.layout, len(counts) * STARTS, start)
-    if max(map(len, starts), default=0) < max(counts):
+    centres = fit_on_sample(sample, layout, len(counts), best_start)
+    if max(map(len, centres), default=0) < max(counts):
         # Nearly all customers are copies of a few, and the sample may have missed the others.
         distinct = vectors.groupBy("numbers", "levels").agg(F.min("customer_id").alias("customer_id"))
-        extra = derive(distinct.orderBy("customer_id").limit(max(counts)), weight="1D")
-        starts = fit_on_sample(sample.unionByName(extra), space.layout, len(counts) * STARTS, start)
-    return starts
+        extra = derive(distinct.orderBy("customer_id").limit(max(counts)), weight="1D", trial_weight="1D")
+        centres = fit_on_sample(sample.unionByName(extra), layout, len(counts), best_start)
+    return centres
 
 
 def _weighted_sample(vectors: DataFrame, space: FeatureSpace, seed: int) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018): customers far from the mean, who weigh most on the
-    cost, are more likely to be drawn and count for less."""
+    """The seed sample, and within it the trial sample, as lightweight coresets (Bachem, Lucic and Krause, 2018).
+
+    Customers far from the mean, who weigh most on the cost, are more likely to be drawn and then count for less.
+    """
     features = space.features
     usual_square = sum(GROUP_WEIGHTS[features.groups[name]] for name in features.number_columns)
-    square = "aggregate(numbers, 0D, (total, x) -> total + x * x)"
-    chance = f"least(1D, {literal(SEED_SAMPLE / space.customer_count)} * (0.75D + 0.25D * {square} / {literal(usual_square)}))"
-    drawn = derive(vectors.select("customer_id", "numbers", "levels"), weight=f"1 / {chance}")
-    return drawn.where(f"{uniform(seed)} * weight < 1")
+    square = total(f"numbers[{place}] * numbers[{place}]" for place in range(len(features.number_columns)))
+    share = f"(0.75D + 0.25D * {square} / {literal(usual_square)}) / {space.customer_count}"
+
+    def weight(size: int) -> str:
+        return f"if(luck < {size} * share, 1 / least(1D, {size} * share), 0D)"
+
+    columns = ("customer_id", "numbers", "levels")
+    drawn = pick(vectors, *columns, share=share, luck=uniform(seed)).where(f"luck < {SEED_SAMPLE} * share")
+    return pick(drawn, *columns, weight=weight(SEED_SAMPLE), trial_weight=weight(min(TRIAL_SAMPLE, SEED_SAMPLE)))
 
 
 def sweep_table(spark: SparkSession, clusterings: dict[int, Clustering]) -> DataFrame:
     """Cost and balance of each cluster count that the data can fill."""
-    rows = [
-        (
-            count,
-            int(found.sizes.sum()),
-            found.total_variation,
-            found.cost,
-            1 - found.cost / found.total_variation,
-            int(found.sizes.min()),
-            int(found.sizes.max()),
-        )
-        for count, found in clusterings.items()
-        if len(found.sizes) == count
-    ]
-    return spark.createDataFrame(
-        rows,
+    filled = [found for count, found in clusterings.items() if len(found.sizes) == count]
+    columns = {
+        "cluster_count": [len(found.sizes) for found in filled],
+        "customers": [found.sizes.sum() for found in filled],
+        "total_variation": [found.total_variation for found in filled],
+        "within_cost": [found.cost for found in filled],
+        "explained_share": [1 - found.cost / found.total_variation for found in filled],
+        "smallest_cluster": [found.sizes.min() for found in filled],
+        "largest_cluster": [found.sizes.max() for found in filled],
+    }
+    schema = (
         "cluster_count int, customers bigint, total_variation double, within_cost double, explained_share double, "
-        "smallest_cluster bigint, largest_cluster bigint",
+        "smallest_cluster bigint, largest_cluster bigint"
     )
+    return small_table(spark, columns, schema)

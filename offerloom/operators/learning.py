@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,11 @@ from offerloom.operators.ordering import draw_cutoffs, is_drawn
 from offerloom.operators.quantiles import describe
 from offerloom.operators.reshape import in_set, slot_of
 from offerloom.presets import HELD_REASON, SIGNAL_NAMES, SIGNALS
+from offerloom.runtime import small_table
 
 SPLITS = ("train", "test")
+FIT_TOLERANCE = 1e-8
+MAX_ITERATIONS = 2_000
 SCORE_COLUMNS = (
     "customer_id",
     "product_code",
@@ -110,7 +112,7 @@ class ConversionModel:
         The penalty is half the sum of the squared coefficients, against the weighted *sum* of the log losses.
         """
         training = split.where("split_name = 'train' AND has_product = 0")
-        moments = {name: f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 1D))" for name in signals}
+        moments = {x: f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 1D))" for x in signals}
         measured = training.agg(*named(moments, rows="count(*)", positives="count_if(converted = 1)")).first()
         rows, positives = measured["rows"], measured["positives"]
         if not 0 < positives < rows:
@@ -118,14 +120,15 @@ class ConversionModel:
 
         means = {name: measured[name][0] for name in signals}
         deviations = {name: measured[name][1] for name in signals}
-        class_weight = f"if(converted = 1, {literal(rows / (2 * positives))}, {literal(rows / (2 * (rows - positives)))})"
+        class_size = f"if(converted = 1, {positives}, {rows - positives})"
         examples = training.select(
             array_to_vector(F.expr(array_of(_standardised(means, deviations)))).alias("features"),
-            *named(label="double(converted)", weight=class_weight),
+            *named(label="double(converted)", weight=f"{rows} / (2D * {class_size})"),
         )
         # MLlib minimises the weighted mean loss, so the penalty is divided by the total weight, which is `rows`.
-        estimator = LogisticRegression(weightCol="weight", regParam=1 / rows, standardization=False, tol=1e-9, maxIter=2000)
-        fitted = estimator.fit(examples)
+        fitted = LogisticRegression(
+            weightCol="weight", regParam=1 / rows, standardization=False, tol=FIT_TOLERANCE, maxIter=MAX_ITERATIONS
+        ).fit(examples)
         return cls(means, deviations, dict(zip(signals, map(float, fitted.coefficients.toArray()))), fitted.intercept)
 
     @property
@@ -150,7 +153,7 @@ class ConversionModel:
             "train_deviation": [*self.deviations.values(), None],
             "coefficient": [*self.coefficients.values(), self.intercept],
         }
-        return spark.createDataFrame(pa.table(columns))
+        return small_table(spark, columns)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         method = "positive_coefficients_only" if self.has_positive_coefficient else "absolute_coefficients_fallback"
@@ -162,7 +165,7 @@ class ConversionModel:
             "weighting_method": [method] * len(self.coefficients),
             "raises_conversion": [value >= 0 for value in self.coefficients.values()],
         }
-        return spark.createDataFrame(pa.table(columns))
+        return small_table(spark, columns)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``conversion_probability``, and the two scores by which products can be ranked."""

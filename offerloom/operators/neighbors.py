@@ -13,6 +13,7 @@ from offerloom.functions.sql import derive, pick
 from offerloom.operators.kernels import Block, Layout, nearest_in_block
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import draw_cutoffs, is_drawn, over
+from offerloom.operators.vectors import FeatureSpace
 from offerloom.settings import Settings
 
 # The expected size of the two sides of a full tile, and the fewest pairs worth a task of their own.
@@ -72,7 +73,9 @@ def _tiles(members: DataFrame) -> DataFrame:
         grid_columns=f"greatest(1, ceil(candidate_count / {CANDIDATES_PER_TILE}))",
     )
     placed = derive(
-        grid, own_row="pmod(xxhash64(customer_id), grid_rows)", own_column="pmod(xxhash64(customer_id, 1), grid_columns)"
+        grid,
+        own_row="pmod(xxhash64(customer_id), grid_rows)",
+        own_column="pmod(xxhash64(customer_id, 1), grid_columns)",
     )
     along_row = "if(searches, sequence(own_row * grid_columns, (own_row + 1) * grid_columns - 1), array())"
     along_column = "if(is_candidate, sequence(own_column, grid_rows * grid_columns - 1, grid_columns), array())"
@@ -89,11 +92,17 @@ def _tiles(members: DataFrame) -> DataFrame:
     return copies.repartitionById(tasks, "task")
 
 
-def exact_neighbors(vectors: DataFrame, layout: Layout, customer_count: int, count: int) -> DataFrame:
-    """Neighbours among all customers. Memory per task is bounded, but the work grows with the square of the base."""
-    sizes = {"searcher_count": f"{customer_count}L", "candidate_count": f"{customer_count}L"}
-    members = derive(vectors, sizes, search_group="0", searches="true", is_candidate="true")
-    return search_groups(members, layout, count, customer_count)
+def exact_neighbors(
+    vectors: DataFrame, space: FeatureSpace, count: int, searches: str = "true", searcher_count: int | None = None
+) -> DataFrame:
+    """Neighbours among all customers, for everyone or for the ``searcher_count`` for whom ``searches`` holds.
+
+    Memory per task is bounded, but if everyone searches, the work grows with the square of the base.
+    """
+    everyone = space.customer_count
+    sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
+    members = derive(vectors, sizes, search_group="0", searches=searches, is_candidate="true")
+    return search_groups(members, space.layout, count, everyone)
 
 
 def with_reference_sample(customers: DataFrame, cluster: str, limit: int, seed: int) -> DataFrame:

@@ -24,9 +24,9 @@ def running_totals(table: DataFrame, groups: Sequence[str], order: str, totals:
     """
     bucket = [*groups, "bucket"]
     sums = table.groupBy(*bucket).agg(*named({name: f"sum({amount})" for name, amount in totals.items()}))
-    starts = pick(sums, *bucket, **{f"{name}_start": f"sum({name}) {over(groups, 'bucket')} - {name}" for name in totals})
+    starts = {f"{name}_start": f"sum({name}) {over(groups, 'bucket')} - {name}" for name in totals}
     running = {name: f"{name}_start + sum({amount}) {over(bucket, order)}" for name, amount in totals.items()}
-    return pick(table.join(starts, bucket), *table.columns, **running)
+    return pick(table.join(pick(sums, *bucket, **starts), bucket), *table.columns, **running)
 
 
 def draw(seed: int) -> str:

@@ -88,7 +88,8 @@ def treated_moments(customers: DataFrame, statistics: DataFrame, methods: Sequen
 
     per_method = array_of(struct_of(moments(method)) for method in methods)
     measures = named(customers="count(*)", fill_value="max(fill_value)", per_method=per_method)
-    return _beside(_values(customers), statistics).groupBy("feature").agg(*measures).selectExpr("*", "inline(per_method)")
+    measured = _beside(_values(customers), statistics).groupBy("feature").agg(*measures)
+    return measured.selectExpr("* EXCEPT (per_method)", "inline(per_method)")
 
 
 def treatment_summary(

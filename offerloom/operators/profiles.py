@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.catalog import FLAG_COLUMNS, PRODUCT_NAMES, RATE_COLUMNS
+from offerloom.catalog import FLAG_COLUMNS, PRODUCTS, RATE_COLUMNS
 from offerloom.functions.arithmetic import comparable
 from offerloom.functions.cleaning import or_missing
-from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick, translate
+from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick
 from offerloom.operators.feature_groups import numeric_columns
 from offerloom.operators.ordering import over
 from offerloom.operators.quantiles import describe, feature_values
 from offerloom.operators.reshape import melt, per_product, union_all, unpack
+from offerloom.operators.spine import with_standard_name
 
 # The text columns whose commonest value a profile reports.
 PROFILED_CATEGORIES = (
@@ -45,7 +46,10 @@ def with_macro_cluster(snapshot: DataFrame) -> DataFrame:
 
 
 def cluster_statistics(
-    customers: DataFrame, cluster: str, numbers: Sequence[str] | None = None, categories: Sequence[str] = PROFILED_CATEGORIES
+    customers: DataFrame,
+    cluster: str,
+    numbers: Sequence[str] | None = None,
+    categories: Sequence[str] = PROFILED_CATEGORIES,
 ) -> DataFrame:
     """One row per cluster and feature, from untreated values, with the cluster's ``customer_count``.
 
@@ -53,12 +57,11 @@ def cluster_statistics(
     """
     numbers = numeric_columns(customers) if numbers is None else numbers
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    codes = {flag: code for code, flag in FLAG_COLUMNS.items()}
     numeric = pick(
-        describe(customers, [*codes, *numbers], quartiles, [cluster]),
+        describe(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numbers], quartiles, [cluster]),
         cluster,
-        feature=f"coalesce({translate('feature', codes)}, feature)",
-        feature_type=f"if({one_of('feature', codes)}, 'product_holding_rate', 'numeric')",
+        "feature",
+        feature_type=f"if({one_of('feature', PRODUCTS)}, 'product_holding_rate', 'numeric')",
         **{name: name for name in STATISTICS.values()},
         top_value="string(NULL)",
         top_share="double(NULL)",
@@ -70,7 +73,8 @@ def cluster_statistics(
         top_share="max(count) / sum(count)",
         customer_count="sum(count)",
     )
-    return union_all([numeric, _level_counts(customers, categories, [cluster]).groupBy(cluster, "feature").agg(*commonest)])
+    categorical = _level_counts(customers, categories, [cluster]).groupBy(cluster, "feature").agg(*commonest)
+    return union_all([numeric, categorical])
 
 
 def _level_counts(customers: DataFrame, categories: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -108,7 +112,7 @@ def value_ranges(statistics: DataFrame, cluster: str) -> DataFrame:
 def holding_rates(customers: DataFrame, cluster: str) -> DataFrame:
     """The share of each cluster's customers who hold each product."""
     rates = named(customer_count="count(*)", holding_rate=per_product(lambda code: f"avg({FLAG_COLUMNS[code]})"))
-    rows = derive(unpack(customers.groupBy(cluster).agg(*rates)), product_name=translate("product_code", PRODUCT_NAMES))
+    rows = with_standard_name(unpack(customers.groupBy(cluster).agg(*rates)))
     return pick(rows, cluster, "product_code", "product_name", "customer_count", "holding_rate")
 
 
@@ -128,7 +132,7 @@ def first_offers(customers: DataFrame, offers: DataFrame, cluster: str) -> DataF
 
 def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str) -> DataFrame:
     """Rank each cluster's features by how far they lie from the whole base, numbers in standard deviations."""
-    values = feature_values(customers.withColumnsRenamed({flag: code for code, flag in FLAG_COLUMNS.items()}), [*FLAG_COLUMNS, *numeric_columns(customers)])
+    values = feature_values(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)])
     moments = values.groupBy("feature").agg(*named(mean="avg(value)", deviation="stddev_samp(value)"))
     levels = _level_counts(customers, PROFILED_CATEGORIES, []).withColumnRenamed("value", "top_value")
     # The moments have one row per column of the table.

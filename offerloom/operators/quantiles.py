@@ -67,8 +67,9 @@ def _interpolated(value_at: Callable[[str], str]) -> str:
 
 def _by_sorting(values: DataFrame, groups: list[str], positions: str) -> DataFrame:
     summary = ("count(value)", "count_if(value IS NULL)", "avg(value)", "min(value)", "max(value)")
-    gathered = values.groupBy(*groups).agg(*named(dict(zip(_SUMMARY, summary)), ranked="sort_array(collect_list(value))"))
-    return derive(derive(gathered, positions=positions), quantiles=_interpolated(lambda rank: f"ranked[{rank}]"))
+    measures = named(dict(zip(_SUMMARY, summary)), ranked="sort_array(collect_list(value))")
+    gathered = derive(values.groupBy(*groups).agg(*measures), positions=positions)
+    return derive(gathered, quantiles=_interpolated(lambda rank: f"ranked[{rank}]"))
 
 
 def _by_narrowing(values: DataFrame, groups: list[str], positions: str) -> DataFrame:

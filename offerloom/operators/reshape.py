@@ -5,7 +5,7 @@ customer, or customer and month, and keeps each per-product measure in an array
 catalog order. Joins and shuffles work on packed tables, which have a sixth of the rows; results are long.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -67,16 +67,21 @@ def in_set(products: str, slot: int | str) -> str:
     return f"(shiftright({products}, {slot}) & 1)"
 
 
-def aggregate_packed(rows: DataFrame, keys: Sequence[str], measures: Measures, fill: str = "0") -> DataFrame:
-    """Aggregate rows with a ``product_code`` straight into a packed table; a null result gives ``fill``."""
+def aggregate_packed(
+    rows: DataFrame, keys: Sequence[str], measures: Measures, names: Iterable[str] | None = None, fill: str = "0"
+) -> DataFrame:
+    """Aggregate rows with a ``product_code`` straight into a packed table of all measures, or the named ones.
+
+    A null result gives ``fill``.
+    """
     slots = [measures(f"FILTER (WHERE slot = {slot})") for slot in range(len(PRODUCTS))]
-    packed = {name: array_of(f"coalesce({slot[name]}, {fill})" for slot in slots) for name in slots[0]}
+    packed = {name: array_of(f"coalesce({slot[name]}, {fill})" for slot in slots) for name in names or slots[0]}
     return derive(rows, slot=slot_of("product_code")).groupBy(*keys).agg(*named(packed))
 
 
-def pack(long: DataFrame, keys: Sequence[str], columns: Sequence[str], fill: str = "0") -> DataFrame:
+def pack(long: DataFrame, keys: Sequence[str], columns: Collection[str], fill: str = "0") -> DataFrame:
     """Long to packed; a missing product or null value gives ``fill``."""
-    return aggregate_packed(long, keys, lambda only: {name: f"max({name}) {only}" for name in columns}, fill)
+    return aggregate_packed(long, keys, lambda only: {name: f"max({name}) {only}" for name in columns}, fill=fill)
 
 
 def unpack(packed: DataFrame) -> DataFrame:

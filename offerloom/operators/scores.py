@@ -11,7 +11,7 @@ from offerloom.functions.arithmetic import comparable, reaches, unless_held, wei
 from offerloom.functions.sql import derive, first_match, literal, pick, struct_of
 from offerloom.operators import cooccurrence, segments
 from offerloom.operators.ranking import ALPHABETICAL, top_offers
-from offerloom.operators.reshape import pack, per_slot, product_matrix, unpack
+from offerloom.operators.reshape import pack, per_slot, unpack
 from offerloom.operators.signals import (
     BASELINE_SIGNALS,
     PRODUCT_SIGNALS,
@@ -108,15 +108,9 @@ def hybrid_scoring(months: DataFrame) -> HybridScoring:
     return HybridScoring(scores, months, counts.table)
 
 
-def packed_scores(scores: DataFrame, measures: Iterable[str] | None = None) -> DataFrame:
-    """Scores as one row per customer and month, with the given measures or else all numeric ones."""
-    numeric = (name for name, kind in scores.dtypes if kind != "string" and name not in CUSTOMER_MONTH)
-    return pack(scores, CUSTOMER_MONTH, list(measures or numeric))
-
-
-def score_matrix(scores: DataFrame, measure: str) -> DataFrame:
-    """One row per customer and month, and one column per product; a missing value is 0."""
-    return product_matrix(packed_scores(scores, [measure]), CUSTOMER_MONTH, measure)
+def packed_scores(scores: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Scores as one row per customer and month; a null value gives 0."""
+    return pack(scores, CUSTOMER_MONTH, list(measures))
 
 
 def propensity_offers(months: DataFrame, top_n: int) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from offerloom.catalog import PRODUCTS
 from offerloom.functions.cleaning import UNKNOWN, category_label
 from offerloom.functions.sql import array_of, constant_array, derive, named, pick
 from offerloom.operators.codes import code_column
@@ -49,7 +48,7 @@ def segment_rates(counts: DataFrame) -> DataFrame:
 
 def base_rates(months: DataFrame) -> list[float]:
     """For each product, the share of all customer-months in which it is held."""
-    return list(months.selectExpr(*(f"coalesce(avg(has_product[{slot}]), 0D)" for slot in range(len(PRODUCTS)))).first())
+    return months.selectExpr(per_slot(lambda slot: f"coalesce(avg(has_product[{slot}]), 0D)")).first()[0]
 
 
 def with_affinity(months: DataFrame, segments: Lookup, base: Sequence[float]) -> DataFrame:

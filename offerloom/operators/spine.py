@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCT_NAMES, PRODUCTS
 from offerloom.functions.sql import derive, named, one_of, pick, translate
 from offerloom.operators.cooccurrence import with_portfolio
-from offerloom.operators.reshape import left_join_all, pack, per_product, unpack
+from offerloom.operators.reshape import left_join_all, per_product, unpack
 
 CATALOG_COLUMNS = (
     "product_name",
@@ -33,11 +33,6 @@ RULE_PROFILE = (
 SEGMENT_CODES = ("persona_code", "income_band_code", "lifestage_code")
 
 
-def packed(long: DataFrame, fill: str = "0") -> DataFrame:
-    """A customer-month-product table as one row per customer and month."""
-    return pack(long, CUSTOMER_MONTH, [name for name in long.columns if name not in CUSTOMER_MONTH_PRODUCT], fill)
-
-
 def customer_months(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Join tables with one row per customer and month, packed or plain, onto the one that decides the rows.
 
@@ -62,8 +57,10 @@ def with_standard_name(long: DataFrame) -> DataFrame:
     return derive(long, product_name=translate("product_code", PRODUCT_NAMES))
 
 
-def with_catalog(long: DataFrame, metadata: DataFrame) -> DataFrame:
+def with_catalog(long: DataFrame, metadata: DataFrame | None) -> DataFrame:
     """Add the catalog's description of each product; one that it leaves unnamed gets its standard name."""
+    if metadata is None:
+        return with_standard_name(long)
     entries = (
         metadata.where(one_of("product_code", PRODUCTS))
         .groupBy("product_code")

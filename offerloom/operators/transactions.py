@@ -1,6 +1,6 @@
 """What a customer's payments say about each product."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,10 +55,11 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
     return payments.groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_measures(counter.count)))
 
 
-def packed_transaction_features(transactions: DataFrame) -> DataFrame:
-    counter = DistinctCounter(transactions, list(VARIETY.values()))
+def packed_transaction_features(transactions: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """All of ``transaction_features``, or the named ones, with one row per customer and month."""
+    counter = DistinctCounter(transactions, [VARIETY[name] for name in names or VARIETY if name in VARIETY])
     payments = counter.prepare(_product_payments(transactions))
-    return aggregate_packed(payments, CUSTOMER_MONTH, partial(_measures, counter.count))
+    return aggregate_packed(payments, CUSTOMER_MONTH, partial(_measures, counter.count), names)
 
 
 def payment_totals(transactions: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def add_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         return f"array_union(stored.{name}, {name})" if name in VARIETY else f"stored.{name} + {name}"
 
     both = arrived.join(pick(stored, *CUSTOMER_MONTH_PRODUCT, stored="struct(*)"), CUSTOMER_MONTH_PRODUCT, "left")
-    totals = {name: f"coalesce({combined(name)}, {name})" for name in arrived.columns if name not in CUSTOMER_MONTH_PRODUCT}
+    measures = arrived.drop(*CUSTOMER_MONTH_PRODUCT).columns
+    totals = {name: f"coalesce({combined(name)}, {name})" for name in measures}
     added = pick(both, *CUSTOMER_MONTH_PRODUCT, previous_txn_count="stored.product_txn_count", **totals)
     return derive(added, product_txn_amount_avg="product_txn_amount_sum / payment_count")
 

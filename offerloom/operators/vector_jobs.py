@@ -35,20 +35,17 @@ def sum_over_vectors(
 
 
 def fit_on_sample(
-    sample: DataFrame, layout: Layout, runs: int, fit: Callable[[Block, np.ndarray, int], np.ndarray]
+    sample: DataFrame, layout: Layout, runs: int, fit: Callable[[pa.Table, int], np.ndarray]
 ) -> list[np.ndarray]:
-    """Call ``fit(block, weights, run)`` for each run in parallel tasks, and return the matrices that it gives.
+    """Call ``fit(rows, run)`` for each run in a task of its own, and return the matrices that it gives.
 
-    Each task gets a copy of ``sample``, which has a ``weight`` column and must be of bounded size.
+    Each task gets a copy of ``sample``, in customer order, so its size must be bounded.
     """
-    tasks = min(runs, sample.sparkSession.sparkContext.defaultParallelism)
 
-    def fit_runs(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("customer_id")
-        block, own_runs = Block.of(rows, layout), range(rows["task"][0].as_py(), runs, tasks)
-        fitted = [fit(block, rows["weight"].to_numpy(), run).astype(np.float64).ravel() for run in own_runs]
-        return pa.table({"run": own_runs, "matrix": fitted})
+    def fit_run(rows: pa.Table) -> pa.Table:
+        run = rows["run"][0].as_py()
+        return pa.table({"run": [run], "matrix": [fit(rows.sort_by("customer_id"), run).astype(np.float64).ravel()]})
 
-    copies = sample.selectExpr("customer_id", "numbers", "levels", "weight", f"explode(sequence(0, {tasks - 1})) AS task")
-    fitted = copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(fit_runs, "run bigint, matrix array<double>")
-    return [matrix.values.to_numpy().reshape(-1, layout.width) for matrix in fitted.toArrow().sort_by("run")["matrix"]]
+    copies = sample.selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run").repartitionById(runs, "run")
+    fitted = copies.groupBy("run").applyInArrow(fit_run, "run bigint, matrix array<double>").toArrow().sort_by("run")
+    return [matrix.values.to_numpy().reshape(-1, layout.width) for matrix in fitted["matrix"]]

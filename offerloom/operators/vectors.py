@@ -7,22 +7,21 @@ for the first two parts and ``levels``, the places of the one-hot entries, which
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.arithmetic import clip
 from offerloom.functions.cleaning import or_missing
-from offerloom.functions.sql import array_of, constant_array, derive, literal, pick, quoted
+from offerloom.functions.sql import array_of, constant_array, constant_struct, derive, literal, pick, quoted, struct_of
 from offerloom.operators import outliers
 from offerloom.operators.feature_groups import CATEGORICAL, column_groups, usable_levels
 from offerloom.operators.kernels import Layout
 from offerloom.operators.reshape import product_set
 from offerloom.presets import GROUP_WEIGHTS
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import concurrently, materialize, small_table
 from offerloom.settings import DEFAULTS, Settings
 
 # A deviation below this share of the mean is rounding noise: the feature is constant.
@@ -67,24 +66,28 @@ class FeatureSet:
     def layout(self) -> Layout:
         return Layout(len(self.names), math.sqrt(GROUP_WEIGHTS[CATEGORICAL]))
 
+    @property
+    def stored_places(self) -> str:
+        """An expression for the places that a customer's ``numbers`` and ``levels`` fill."""
+        return f"concat({constant_array(range(len(self.number_columns)))}, levels)"
+
+    def sparse_matrix(self, vectors: DataFrame) -> DataFrame:
+        """One row per customer with the ``values`` at its stored ``places``; every other place holds 0."""
+        values = f"concat(numbers, array_repeat({literal(self.layout.level_value)}, {len(self.levels)}))"
+        return pick(vectors, "customer_id", places=self.stored_places, values=values)
+
     def index(self, spark: SparkSession) -> DataFrame:
         """The feature at each place of a vector."""
-        places = pa.array(range(len(self.names)), pa.int32())
-        columns = {"place": places, "feature": self.names, "feature_group": list(map(self.group_of, self.names))}
-        return spark.createDataFrame(pa.table(columns))
+        groups = [self.group_of(name) for name in self.names]
+        columns = {"place": range(len(groups)), "feature": self.names, "feature_group": groups}
+        return small_table(spark, columns, "place int, feature string, feature_group string")
 
     def metadata(self, spark: SparkSession) -> DataFrame:
         """Each group's weight and features, empty groups included."""
-        members = {group: [] for group in GROUP_WEIGHTS}
-        for name in self.names:
-            members[self.group_of(name)].append(name)
-        columns = {
-            "feature_group": list(GROUP_WEIGHTS),
-            "group_weight": list(GROUP_WEIGHTS.values()),
-            "feature_count": pa.array(map(len, members.values()), pa.int32()),
-            "feature_names": pa.array(members.values(), pa.list_(pa.string())),
-        }
-        return spark.createDataFrame(pa.table(columns))
+        members = [[name for name in self.names if self.group_of(name) == group] for group in GROUP_WEIGHTS]
+        columns = {"feature_group": list(GROUP_WEIGHTS), "group_weight": list(GROUP_WEIGHTS.values()), "names": members}
+        table = small_table(spark, columns)
+        return pick(table, "feature_group", "group_weight", feature_count="size(names)", feature_names="names")
 
 
 @dataclass(frozen=True)
@@ -116,51 +119,44 @@ class FeatureSpace:
 
     def long_matrix(self, customers: DataFrame, value_columns: dict[str, str]) -> DataFrame:
         """One row per customer and stored feature, with a value column for each outlier method."""
-        values = {column: self._values(method) for column, method in value_columns.items()}
-        stored = pick(customers, "customer_id", place=self._places(), **values)
+        features = self.features
+        numbers = {column: self._numbers(method) for column, method in value_columns.items()}
+        vectors = pick(customers, "customer_id", levels=self._levels(), **numbers)
         return pick(
-            stored.selectExpr("customer_id", f"inline_outer(arrays_zip(place, {', '.join(values)}))"),
+            vectors.selectExpr("*", f"explode_outer({features.stored_places}) AS place"),
             "customer_id",
-            feature=f"{constant_array(self.features.names)}[place]",
-            feature_group=f"{constant_array(map(self.features.group_of, self.features.names))}[place]",
-            **dict(zip(values, values)),
+            feature=f"{constant_array(features.names)}[place]",
+            feature_group=f"{constant_array(map(features.group_of, features.names))}[place]",
+            **{name: f"coalesce(get({name}, place), {literal(self.layout.level_value)})" for name in numbers},
         )
 
-    def sparse_matrix(self, customers: DataFrame, method: str) -> DataFrame:
-        """One row per customer with the ``values`` at its stored ``places``; every other place holds 0."""
-        return pick(customers, "customer_id", places=self._places(), values=self._values(method))
-
-    # The parameters go into constant arrays that one lambda reads. An expression per column would do the same,
-    # but its generated code outgrows what the JVM is willing to compile.
+    # Columns are zipped with a constant array of their parameters. An expression per column would do the same, but
+    # its generated code outgrows what the JVM is willing to compile, and then runs three times slower.
 
     def _numbers(self, method: str) -> str:
-        def parameter(name: str) -> str:
-            return f"{constant_array(getattr(scaling, name) for scaling in self.scalings[method])}[i]"
-
         raw = array_of(f"double({quoted(name)})" for name in self.features.number_columns)
-        capped = clip(f"coalesce(x, {parameter('fill')})", parameter("low"), parameter("high"))
-        return f"transform({raw}, (x, i) -> ({capped} - {parameter('mean')}) * {parameter('factor')})"
+        scalings = array_of(constant_struct(asdict(scaling)) for scaling in self.scalings[method])
+        capped = clip("coalesce(x, s.fill)", "s.low", "s.high")
+        return f"zip_with({raw}, {scalings}, (x, s) -> ({capped} - s.mean) * s.factor)"
 
     def _levels(self) -> str:
         levels = self.features.levels
         if not levels:
             return "CAST(array() AS ARRAY<INT>)"
-        before = constant_array(accumulate(map(len, levels.values()), initial=len(self.features.number_columns) - 1))
-        position = f"array_position({array_of(map(constant_array, levels.values()))}[i], {or_missing('x')})"
-        return f"transform({array_of(map(quoted, levels))}, (x, i) -> {before}[i] + int({position}))"
-
-    def _places(self) -> str:
-        return f"concat({constant_array(range(len(self.features.number_columns)))}, {self._levels()})"
-
-    def _values(self, method: str) -> str:
-        level_values = f"array_repeat({literal(self.layout.level_value)}, {len(self.features.levels)})"
-        return f"concat({self._numbers(method)}, {level_values})"
+        starts = accumulate(map(len, levels.values()), initial=len(self.features.number_columns))
+        columns = array_of(
+            struct_of({"before": str(start - 1), "levels": constant_array(names)})
+            for start, names in zip(starts, levels.values())
+        )
+        place = f"c.before + int(array_position(c.levels, {or_missing('x')}))"
+        return f"zip_with({array_of(map(quoted, levels))}, {columns}, (x, c) -> {place})"
 
 
 def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settings):
     """The scaling of each flag and number under each method, the outlier statistics, and the number of customers."""
     statistics = materialize(outliers.feature_statistics(customers, settings))
-    moments = {(row.method, row.feature): row for row in outliers.treated_moments(customers, statistics, methods).collect()}
+    rows = outliers.treated_moments(customers, statistics, methods).collect()
+    moments = {(row.method, row.feature): row for row in rows}
 
     def scaling(method: str, name: str, group: str) -> Scaling:
         weight = math.sqrt(GROUP_WEIGHTS[group])
@@ -172,4 +168,4 @@ def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settin
 
     columns = [(name, group) for name, group in column_groups(customers).items() if group != CATEGORICAL]
     scalings = {method: [scaling(method, *column) for column in columns] for method in methods}
-    return scalings, statistics, max((row.customers for row in moments.values()), default=0)
+    return scalings, statistics, rows[0].customers if rows else 0

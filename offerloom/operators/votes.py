@@ -1,5 +1,7 @@
 """Turning neighbours into product scores and explanations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from offerloom.catalog import CUSTOMER_PRODUCT, FLAG_COLUMNS
@@ -36,7 +38,7 @@ _COSINE_COLUMNS = {
 }
 
 
-def tally(edges: DataFrame) -> DataFrame:
+def tally(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce a customer's neighbours to one row: the packed votes, and the ``nearest`` few for explanations."""
 
     def holds(slot: int) -> str:
@@ -54,7 +56,7 @@ def tally(edges: DataFrame) -> DataFrame:
         neighbor_support=per_slot(lambda slot: f"int(sum({holds(slot)}))"),
         nearest=array_of(map(neighbor, range(1, EXPLAINED_NEIGHBORS + 1))),
     )
-    return edges.groupBy("customer_id").agg(*measures)
+    return edges.groupBy("customer_id", *by).agg(*measures)
 
 
 def nearest_of(tallies: DataFrame) -> DataFrame:
@@ -62,13 +64,13 @@ def nearest_of(tallies: DataFrame) -> DataFrame:
     return tallies.selectExpr("customer_id", "inline(nearest)").where("neighbor_id IS NOT NULL")
 
 
-def vote_scores(customers: DataFrame, tallies: DataFrame) -> DataFrame:
+def vote_scores(customers: DataFrame, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score every product for every customer by the similarity-weighted share of neighbours who hold it.
 
     ``customers`` needs ``customer_id`` and the holding flags; its other columns are carried along. A customer without
     neighbours scores 0.
     """
-    voted = customers.drop("numbers", "levels").join(tallies.drop("nearest"), "customer_id", "left")
+    voted = customers.drop("numbers", "levels").join(tallies.drop("nearest"), ["customer_id", *by], "left")
     share = ratio("holder_similarity", "all_similarity")
     return derive(
         unpack(derive(voted, has_product=per_product(FLAG_COLUMNS.get))),
@@ -86,7 +88,8 @@ def blended_scores(customers: DataFrame, tallies: DataFrame, cluster: str, setti
     rates = named(cluster_rate=per_product(lambda code: f"avg({FLAG_COLUMNS[code]})"), members="count(*)")
     rated = Lookup(customers.groupBy(cluster).agg(*rates), [cluster], "members").attach(customers)
     blend = weighted_sum(dict(zip(("knn_score", "cluster_rate"), settings.blend_weights)))
-    return derive(vote_scores(rated, tallies), cluster_score=unless_held("cluster_rate"), blended_score=unless_held(blend))
+    scores = vote_scores(rated, tallies)
+    return derive(scores, cluster_score=unless_held("cluster_rate"), blended_score=unless_held(blend))
 
 
 def explain_neighbors(edges: DataFrame, vectors: DataFrame, features: FeatureSet) -> DataFrame:

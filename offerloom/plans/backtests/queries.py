@@ -1,19 +1,17 @@
 """Queries that judge offers by the conversions that followed."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_PRODUCT
-from offerloom.functions.sql import named, pick, translate
+from offerloom.functions.sql import constant_array, named
 from offerloom.operators import conversions, hit_rates, scores
-from offerloom.operators.neighbors import with_reference_sample
 from offerloom.operators.reshape import stack
-from offerloom.operators.vectors import FeatureSpace
 from offerloom.operators.votes import SIMILARITY_MODELS
 from offerloom.plans import lookalikes, monthly
-from offerloom.plans.lookalikes import MACRO_CLUSTER, ClusterSearch
 from offerloom.plans.similarity.queries import knn_cluster_blend
 from offerloom.runtime import concurrently, materialize
 from offerloom.settings import DEFAULTS, OUTLIER_METHODS, Settings
@@ -56,62 +54,60 @@ def similarity_hit_rate(spark: SparkSession, data_dir: str, settings: Settings =
     return hit_rates.first_and_last_cutoff(rates, settings.top_n)
 
 
+def _rule_based_offers(inputs: Inputs, settings: Settings) -> dict[str, DataFrame]:
+    """The feature month's offers of the three rule-based recommenders, from one pass over the raw inputs."""
+    months = materialize(monthly.scoring_months(inputs).select(*scores.SCORING_COLUMNS))
+    baseline, hybrid = concurrently(
+        inputs.spark, [partial(scores.baseline_scores, months), partial(scores.hybrid_scoring, months)]
+    )
+    offers = {
+        "propensity": scores.propensity_offers(months, settings.top_n),
+        "baseline": scores.baseline_offers(baseline, settings.top_n),
+        "hybrid": scores.hybrid_offers(hybrid.scores, settings.top_n),
+    }
+    return {model: monthly.in_feature_month(table, settings) for model, table in offers.items()}
+
+
+def _compared(inputs: Inputs, offers: DataFrame, models: Sequence, top_n: int) -> DataFrame:
+    pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
+    return hit_rates.hit_rates_per_model(pairs, offers, models, top_n).drop("converted_customers", "avg_rank_if_hit")
+
+
 def recommender_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The propensity, baseline, hybrid and within-cluster neighbour recommenders on the same conversions."""
-    inputs, top_n = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, LOGINS, CONVERSIONS), settings.top_n
-
-    def rule_based() -> dict[str, DataFrame]:
-        months = materialize(monthly.full_months(inputs).select(*scores.SCORING_COLUMNS))
-        baseline, hybrid = concurrently(spark, [partial(scores.baseline_scores, months), partial(scores.hybrid_scoring, months)])
-        offers = {
-            "propensity": scores.propensity_offers(months, top_n),
-            "baseline": scores.baseline_offers(baseline, top_n),
-            "hybrid": scores.hybrid_offers(hybrid.scores, top_n),
-        }
-        return {model: monthly.in_feature_month(table, settings) for model, table in offers.items()}
-
-    def by_neighbors() -> dict[str, DataFrame]:
-        return {"cluster_knn": lookalikes.macro_cluster_offers(lookalikes.customers(inputs), settings)}
-
-    first, second = concurrently(spark, [rule_based, by_neighbors])
-    models = {model: table.select(*_RANKED) for model, table in (first | second).items()}
-    offers = materialize(stack(models, "model_name"))
+    inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, LOGINS, CONVERSIONS)
+    rule_based, by_neighbors = concurrently(
+        spark,
+        [
+            lambda: _rule_based_offers(inputs, settings),
+            lambda: lookalikes.macro_cluster_offers(lookalikes.customers(inputs), settings),
+        ],
+    )
+    models = rule_based | {"cluster_knn": by_neighbors}
+    offers = materialize(stack({model: table.select(*_RANKED) for model, table in models.items()}, "model_name"))
     reach = offers.groupBy("model_name").agg(*named(offers="count(*)", customers="count_if(recommendation_rank = 1)"))
-    rates = hit_rates.hit_rates_per_model(conversions.clean_pairs(inputs.optional(CONVERSIONS)), offers, list(models), top_n)
-    return pick(
-        rates.join(reach, "model_name", "left"),
+    rates = _compared(inputs, offers, list(models), settings.top_n)
+    return rates.join(reach, "model_name", "left").select(
         "model_name",
-        recommendation_rows="coalesce(offers, 0)",
-        customers_offered="coalesce(customers, 0)",
-        **{name: name for name in ("evaluated_conversions", *hit_rates.hit_rate_columns(top_n), "mrr")},
+        *named(recommendation_rows="coalesce(offers, 0)", customers_offered="coalesce(customers, 0)"),
+        *rates.drop("model_name").columns,
     )
 
 
 def knn_setting_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the outlier method, the number of neighbours and the reference sample size each change the hit rate."""
-    inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
     changed = [replace(settings, **{name: value}) for name, values in SWEPT_SETTINGS.items() for value in values]
-    trials = dict(enumerate(dict.fromkeys([settings, *changed])))
-    limits = sorted({trial.reference_limit for trial in trials.values()})
-
-    customers = lookalikes.customers(inputs)
-    draws = [partial(with_reference_sample, customers, MACRO_CLUSTER, limit, settings.seed) for limit in limits]
-    space, *samples = concurrently(spark, [partial(FeatureSpace.fit, customers, OUTLIER_METHODS, settings), *draws])
-
-    def offers(trial: Settings) -> DataFrame:
-        search = ClusterSearch.among(samples[limits.index(trial.reference_limit)], space, trial)
-        return materialize(search.offers(settings.top_n).select(*_RANKED))
-
-    offered = stack(dict(zip(trials, concurrently(spark, [partial(offers, trial) for trial in trials.values()]))), "model_name")
-    rates = hit_rates.hit_rates_per_model(conversions.clean_pairs(inputs.optional(CONVERSIONS)), offered, list(trials), settings.top_n)
+    trials = list(dict.fromkeys([settings, *changed]))
+    inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
+    offers = lookalikes.offers_per_trial(lookalikes.customers(inputs), trials)
+    rates = _compared(inputs, offers, range(len(trials)), settings.top_n)
 
     def setting(name: str) -> str:
-        return translate("model_name", {number: getattr(trial, name) for number, trial in trials.items()})
+        return f"{constant_array(getattr(trial, name) for trial in trials)}[model_name]"
 
-    return pick(
-        rates,
+    labels = named(
         outlier_method=setting("outlier_method"),
         neighbor_count=setting("neighbors"),
         reference_limit=setting("reference_limit"),
-        **{name: name for name in ("evaluated_conversions", *hit_rates.hit_rate_columns(settings.top_n), "mrr")},
     )
+    return rates.select(*labels, *rates.drop("model_name").columns)

@@ -20,13 +20,13 @@ def kmeans_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Segment all customers by k-means on their outlier-capped vectors, and save the assignments and centres."""
-    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings)
+    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings).materialized()
     clustering = base.clustering(settings)
     assigned = clustering.assign(base.vectors, base.space.layout)
     saved = TableFolder.at(spark, output_dir, "kmeans").write_all(
         {
-            "cluster_assignments": lambda: assigned.select("customer_id", "cluster_id", "squared_distance"),
-            "cluster_centres": lambda: clustering.centre_table(spark, base.space.features.names),
+            "cluster_assignments": assigned.select("customer_id", "cluster_id", "squared_distance"),
+            "cluster_centres": clustering.centre_table(spark, base.space.features.names),
         }
     )
     return saved["cluster_assignments"]
@@ -34,13 +34,13 @@ def kmeans_clusters(
 
 def kmeans_centres(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The centres of the best of ten k-means starts on the uncapped vectors."""
-    base = Base.of(_customers(spark, data_dir), UNCAPPED, settings)
+    base = Base.of(_customers(spark, data_dir), UNCAPPED, settings).materialized()
     return base.clustering(settings).centre_table(spark, base.space.features.names)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and balance of the clusterings with 2 to 10 clusters, to choose the number of segments."""
-    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings)
+    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings).materialized()
     return kmeans.sweep_table(spark, kmeans.fit_kmeans(base.vectors, base.space, SWEPT_CLUSTER_COUNTS, settings.seed))
 
 
@@ -54,7 +54,8 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide profile per cluster: size, holding rates, numeric ranges and the commonest categories."""
     customers = _customers(spark, data_dir)
     numbers, categories = list(profiles.HEADLINE_NUMBERS), profiles.HEADLINE_CATEGORIES
-    return profiles.wide_profiles(customers, profiles.cluster_statistics(customers, MACRO_CLUSTER, numbers, categories), MACRO_CLUSTER)
+    statistics = profiles.cluster_statistics(customers, MACRO_CLUSTER, numbers, categories)
+    return profiles.wide_profiles(customers, statistics, MACRO_CLUSTER)
 
 
 def cluster_exact_values(spark: SparkSession, data_dir: str) -> DataFrame:

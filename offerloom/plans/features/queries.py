@@ -43,7 +43,12 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_product_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready table: propensity, holdings, activity, profile and catalog data in one row per product."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, schemas.LOGINS, schemas.METADATA)
-    months = monthly.full_months(inputs, monthly.segment_codes(inputs))
+    months = monthly.holding_months(
+        inputs,
+        transactions.packed_transaction_features(inputs.table(schemas.TRANSACTIONS)),
+        clicks.packed_click_features(inputs.table(schemas.CLICKS)),
+        monthly.profiles(inputs, monthly.segment_codes(inputs)),
+    )
     return spine.product_spine(months, inputs.table(schemas.METADATA))
 
 

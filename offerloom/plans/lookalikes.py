@@ -1,13 +1,17 @@
 """From raw inputs to the customer snapshot, its vectors and the scores built on them."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from offerloom.functions.sql import constant_array, rows_of
 from offerloom.operators import neighbors, votes
 from offerloom.operators.kmeans import Clustering, fit_kmeans
 from offerloom.operators.profiles import with_macro_cluster
 from offerloom.operators.ranking import BEST_SUPPORTED, top_offers
+from offerloom.operators.reshape import union_all
 from offerloom.operators.snapshot import customer_snapshot
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import concurrently, materialize
@@ -45,8 +49,13 @@ class Base:
         space = FeatureSpace.fit(table, [method], settings)
         return cls(space.with_vectors(table, method), space)
 
+    def materialized(self, *columns: str) -> "Base":
+        """The base with its vectors computed once, beside the given columns, for work that reads them often."""
+        kept = dict.fromkeys([*columns, *neighbors.VECTOR_COLUMNS])
+        return Base(materialize(self.vectors.select(*kept)), self.space)
+
     def neighbors(self, count: int) -> DataFrame:
-        return neighbors.exact_neighbors(self.vectors, self.space.layout, self.space.customer_count, count)
+        return neighbors.exact_neighbors(self.vectors, self.space, count)
 
     def clustering(self, settings: Settings) -> Clustering:
         return fit_kmeans(self.vectors, self.space, [settings.clusters], settings.seed)[settings.clusters]
@@ -82,8 +91,44 @@ class ClusterSearch:
         return top_offers(self.scores(), ["customer_id"], "knn_score", top_n, BEST_SUPPORTED)
 
 
+def reference_samples(table: DataFrame, limits: Iterable[int], seed: int) -> dict[int, DataFrame]:
+    """For each limit, the customers with the reference samples of the bank's own clusters marked."""
+    limits = sorted(set(limits))
+    draws = [partial(neighbors.with_reference_sample, table, MACRO_CLUSTER, limit, seed) for limit in limits]
+    return dict(zip(limits, concurrently(table.sparkSession, draws)))
+
+
 def macro_cluster_offers(table: DataFrame, settings: Settings) -> DataFrame:
     """Offers by the vote of neighbours within the bank's own clusters."""
     offers = ClusterSearch.in_macro_clusters(table, settings).offers(settings.top_n)
     evidence = ("knn_score", "neighbor_support", "is_sampled")
     return offers.select("customer_id", "recommendation_rank", MACRO_CLUSTER, "product_code", *evidence)
+
+
+def offers_per_trial(table: DataFrame, trials: Sequence[Settings]) -> DataFrame:
+    """``macro_cluster_offers`` under several settings, with each trial's number as ``model_name``.
+
+    The trials may differ in outlier method, reference limit and number of neighbours. Those that differ only in the
+    last share one search, since the nearest ten are the first ten of the nearest fifty.
+    """
+    spark, common = table.sparkSession, trials[0]
+    searches: dict[tuple[str, int], dict[int, Settings]] = {}
+    for number, trial in enumerate(trials):
+        searches.setdefault((trial.outlier_method, trial.reference_limit), {})[number] = trial
+    space, samples = concurrently(
+        spark,
+        [
+            lambda: FeatureSpace.fit(table, sorted({method for method, _ in searches}), common),
+            lambda: reference_samples(table, [limit for _, limit in searches], common.seed),
+        ],
+    )
+
+    def tallies(sharing: dict[int, Settings]) -> DataFrame:
+        widest = max(sharing.values(), key=lambda trial: trial.neighbors)
+        edges = ClusterSearch.among(samples[widest.reference_limit], space, widest).edges
+        uses = rows_of({"model_name": str(number), "voters": str(trial.neighbors)} for number, trial in sharing.items())
+        return votes.tally(edges.selectExpr("*", uses).where("neighbor_rank <= voters"), by=["model_name"])
+
+    entrants = table.selectExpr("*", f"explode({constant_array(range(len(trials)))}) AS model_name")
+    scores = votes.vote_scores(entrants, union_all(map(tallies, searches.values())), by=["model_name"])
+    return top_offers(scores, ["customer_id", "model_name"], "knn_score", common.top_n, BEST_SUPPORTED)

@@ -13,7 +13,7 @@ from offerloom.operators.propensity import packed_propensity
 from offerloom.operators.segments import SEGMENT_COLUMNS, with_segment_key
 from offerloom.operators.spine import model_months
 from offerloom.operators.transactions import packed_transaction_features
-from offerloom.presets import SIGNALS
+from offerloom.presets import DIGITAL_INTENT, SIGNALS, TRANSACTION_INTEREST
 from offerloom.runtime import materialize
 from offerloom.settings import Settings
 from offerloom.sources.inputs import Inputs
@@ -29,8 +29,11 @@ def holding_months(inputs: Inputs, *others: DataFrame) -> DataFrame:
 
 
 def activity(inputs: Inputs) -> list[DataFrame]:
-    """The packed payment and page-visit features."""
-    return [packed_transaction_features(inputs.table(TRANSACTIONS)), packed_click_features(inputs.table(CLICKS))]
+    """The packed measures of payments and page visits that the signals use."""
+    return [
+        packed_transaction_features(inputs.table(TRANSACTIONS), TRANSACTION_INTEREST),
+        packed_click_features(inputs.table(CLICKS), DIGITAL_INTENT),
+    ]
 
 
 def profiles(inputs: Inputs, codes: CodeBook | None = None) -> DataFrame:
@@ -42,10 +45,10 @@ def segment_codes(inputs: Inputs) -> CodeBook:
     return CodeBook(inputs.table(DEMOGRAPHICS), SEGMENT_COLUMNS)
 
 
-def full_months(inputs: Inputs, codes: CodeBook | None = None) -> DataFrame:
-    """Customer-months with every feature."""
+def scoring_months(inputs: Inputs) -> DataFrame:
+    """Customer-months with the features of both the baseline and the hybrid score."""
     inputs.open(*HYBRID_INPUTS, LOGINS)
-    return holding_months(inputs, *activity(inputs), with_segment_key(profiles(inputs, codes)))
+    return holding_months(inputs, *activity(inputs), with_segment_key(profiles(inputs)))
 
 
 def hybrid_months(inputs: Inputs) -> DataFrame:

@@ -1,7 +1,5 @@
 """Queries on the signals and scores of the rule-based recommenders."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT
@@ -101,7 +99,7 @@ def cooccurrence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule score and its explanation for every customer, month and product; held products score 0."""
-    return scores.baseline_scores(monthly.full_months(Inputs(spark, data_dir)))
+    return scores.baseline_scores(monthly.scoring_months(Inputs(spark, data_dir)))
 
 
 def hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +123,7 @@ def score_matrices(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Save scores and holdings as customer-by-product matrices, and return them stacked."""
     out = TableFolder.at(spark, output_dir, "score-matrices")
     months = materialize(scores.packed_scores(hybrid_scores(spark, data_dir), MATRICES.values()))
-    saved = out.write_all({name: partial(product_matrix, months, CUSTOMER_MONTH, column) for name, column in MATRICES.items()})
+    saved = out.write_all({name: product_matrix(months, CUSTOMER_MONTH, column) for name, column in MATRICES.items()})
     return stack(saved, "matrix_name")
 
 
@@ -149,7 +147,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sanity checks on the hybrid scores before their offers are published."""
     scored = materialize(hybrid_scores(spark, data_dir).drop("recommendation_reason"))
-    metrics = holdout.holdout_metrics(holdout.holdout_ranks(scores.packed_scores(scored)))
+    metrics = holdout.holdout_metrics(holdout.holdout_ranks(scores.packed_scores(scored, holdout.HOLDOUT_COLUMNS)))
     return checks.hybrid_checks(scored, scores.hybrid_offers(scored, settings.top_n), metrics)
 
 
@@ -161,7 +159,7 @@ def holdout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where five scoring models rank a held product that was hidden from the ranking."""
-    return holdout.holdout_ranks(scores.packed_scores(hybrid_scores(spark, data_dir)))
+    return holdout.holdout_ranks(scores.packed_scores(hybrid_scores(spark, data_dir), holdout.HOLDOUT_COLUMNS))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,17 @@
 """Queries on neighbours, in the whole base and within the bank's own clusters."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_PRODUCT
 from offerloom.functions.sql import derive, pick
 from offerloom.operators import votes
 from offerloom.operators.approximate import approximate_neighbors
-from offerloom.operators.neighbors import with_reference_sample
 from offerloom.operators.profiles import with_macro_cluster
 from offerloom.operators.ranking import top_offers_per_model
 from offerloom.operators.reshape import stack
 from offerloom.plans import lookalikes
 from offerloom.plans.lookalikes import MACRO_CLUSTER, UNCAPPED, Base, ClusterSearch
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 
@@ -39,8 +36,7 @@ def knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """``knn_neighbors`` for bases too large to compare every pair; about 95% of the neighbours are the true ones."""
     base = _uncapped_base(spark, data_dir, settings)
-    space = base.space
-    return pick(approximate_neighbors(base.vectors, space.layout, space.customer_count, settings.neighbors, settings.seed), *_EDGE)
+    return pick(approximate_neighbors(base.vectors, base.space, settings.neighbors, settings.seed), *_EDGE)
 
 
 def knn_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,18 +54,19 @@ def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings
 def knn_cluster_blend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Offers by neighbour vote, by the holding rates of the bank's own clusters, and by their blend."""
     base = _uncapped_base(spark, data_dir, settings)
-    scores = votes.blended_scores(base.vectors, votes.tally(base.neighbors(settings.neighbors)), MACRO_CLUSTER, settings)
+    tallies = votes.tally(base.neighbors(settings.neighbors))
+    scores = votes.blended_scores(base.vectors, tallies, MACRO_CLUSTER, settings)
     offers = top_offers_per_model(scores, ["customer_id"], votes.SIMILARITY_MODELS, settings.top_n)
-    return pick(offers, "model_name", "customer_id", "recommendation_rank", MACRO_CLUSTER, "product_code", "recommendation_score")
+    key = ("model_name", "customer_id", "recommendation_rank")
+    return pick(offers, *key, MACRO_CLUSTER, "product_code", "recommendation_score")
 
 
 def cluster_reference_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers among whom neighbours are sought in each cluster, at the set limit and at a small one."""
     snapshot = with_macro_cluster(lookalikes.snapshot(Inputs(spark, data_dir)))
     members = materialize(snapshot.select("customer_id", MACRO_CLUSTER))
-    limits = sorted({settings.reference_limit, SMALL_REFERENCE_LIMIT})
-    samples = concurrently(spark, [partial(with_reference_sample, members, MACRO_CLUSTER, limit, settings.seed) for limit in limits])
-    drawn = stack(dict(zip(limits, samples)), "reference_limit").where("is_reference")
+    limits = (settings.reference_limit, SMALL_REFERENCE_LIMIT)
+    drawn = stack(lookalikes.reference_samples(members, limits, settings.seed), "reference_limit").where("is_reference")
     return pick(drawn, "reference_limit", "customer_id", MACRO_CLUSTER, "cluster_size", "is_sampled")
 
 

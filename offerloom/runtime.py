@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -13,6 +15,7 @@ from offerloom.functions.sql import named
 
 T = TypeVar("T")
 
+ACTIONS_AT_ONCE = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -62,8 +65,34 @@ def measured(table: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     return materialize(table.observe(observation, *named(measures))), observation.get
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
-    """Submit independent actions together so that their stages share the executors; results keep their order."""
+def small_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str | None = None) -> DataFrame:
+    """A table of model parameters or other values at hand, in one partition because there are only a few."""
+    return spark.createDataFrame(pa.table(dict(columns)), schema).coalesce(1)
+
+
+@contextmanager
+def background(spark: SparkSession, at_once: int = ACTIONS_AT_ONCE) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(action, *arguments)``, which starts a Spark action and lets the caller go on.
+
+    Independent actions thus share the executors instead of leaving them idle in turn. They start in the order
+    given, so one may wait for the result of an earlier one. Leaving the block waits for all of them and raises the
+    first failure.
+    """
+    submitted: list[Future] = []
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+
+        def submit(action: Callable, *arguments) -> Future:
+            future = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+            submitted.append(future)
+            return future
+
+        yield submit
+        for future in submitted:
+            future.result()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = ACTIONS_AT_ONCE) -> list[T]:
+    """Run independent actions side by side and return their results in order."""
+    with background(spark, at_once) as submit:
+        running = [submit(action) for action in actions]
+    return [action.result() for action in running]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingColumnError, MissingTableError
-from offerloom.functions.sql import one_of, pick
+from offerloom.functions.sql import no_rows, one_of
 from offerloom.runtime import concurrently
 from offerloom.sources import files
 from offerloom.sources.conform import conform
@@ -26,6 +26,7 @@ class Delivery:
     table: DataFrame
     column_count: int
     absent_columns: set[str]
+    is_as_declared: bool
 
 
 class Inputs:
@@ -76,10 +77,7 @@ class Inputs:
 
     def optional(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """An input that a job can do without: it reads as empty if it, or one of the columns, is absent."""
-        if self.has(name, columns):
-            return self.table(name, columns)
-        nulls = {column: f"CAST(NULL AS {kind})" for column, kind in self.schema(name).items()}
-        return pick(self.spark.range(1), **nulls).where("false")
+        return self.table(name, columns) if self.has(name, columns) else no_rows(self.spark, self.schema(name))
 
     def schema(self, name: str) -> dict[str, str]:
         as_text = ID_COLUMNS if self._text_ids else ()
@@ -96,5 +94,5 @@ class Inputs:
                 is_csv = path.rstrip("/").endswith(".csv")
                 delivered = read_as_text(self.spark, path) if is_csv else self.spark.read.parquet(path)
                 table, absent = conform(delivered, self.schema(name))
-                return Delivery(path, table, len(delivered.columns), absent)
+                return Delivery(path, table, len(delivered.columns), absent, is_as_declared=table is delivered)
         return None

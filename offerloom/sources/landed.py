@@ -61,13 +61,13 @@ def split_records(files: DataFrame, wanted: Mapping[str, Sequence[str]] | None =
     )
     places = f"CAST({array_of(map(_position_of, wanted.values()))} AS ARRAY<INT>)"
     runs = pick(headed, *carried, "runs", column_count="array_size(header)", places=places)
-    runs = runs.selectExpr("* EXCEPT (runs)", "posexplode_outer(runs) AS (run_no, run)").repartition("file_id", "run_no")
+    runs = runs.selectExpr("* EXCEPT (runs)", "posexplode_outer(runs) AS (run_no, run)")
 
     texts = f"transform(places, at -> {strip(_unquoted('try_element_at(fields, at)'))})"
     parsed = struct_of({"record": "run[line]", "line": "line", "width": "size(fields)", "texts": texts})
     records = f"inline_outer(transform(transform(run, record -> {_fields('record')}), (fields, line) -> {parsed}))"
     return pick(
-        runs.selectExpr("* EXCEPT (run)", records),
+        runs.repartition("file_id", "run_no").selectExpr("* EXCEPT (run)", records),
         *carried,
         "column_count",
         "record",
@@ -90,5 +90,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
         "file_id",
         "file_kind",
         status="if(column_count IS NULL, 'unreadable', 'ok')",
-        **{name: f"if(column_count IS NULL, NULL, {name})" for name in ("column_count", "record_count", "malformed_count")},
+        column_count="column_count",
+        record_count="if(column_count IS NULL, NULL, record_count)",
+        malformed_count="if(column_count IS NULL, NULL, malformed_count)",
     )

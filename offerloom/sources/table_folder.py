@@ -1,18 +1,25 @@
 """A folder of named Parquet tables, through which stages hand results to each other."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingColumnError, MissingTableError
-from offerloom.runtime import concurrently, scratch_folder
+from offerloom.runtime import background, concurrently, scratch_folder
 from offerloom.sources import files
 
+# A table, or a function that builds it, so that the building too can take place in the background.
+Deferred = DataFrame | Callable[[], DataFrame]
+Save = Callable[[str, Deferred], Future]
 
-def write_parquet(table: DataFrame, path: str, mode: str) -> None:
+
+def write_parquet(table: DataFrame, path: str, mode: str, **options) -> None:
     """Write with the marker that tells a finished table from a half-written one, whatever the cluster's default."""
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode(mode).parquet(path)
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+    table.write.options(**options).mode(mode).parquet(path)
 
 
 class TableFolder:
@@ -51,19 +58,22 @@ class TableFolder:
     def read_all(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, [partial(self.read, name) for name in names])
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: Deferred) -> DataFrame:
         """Save a table and return it as saved, so that what follows doesn't compute it again."""
+        table = table if isinstance(table, DataFrame) else table()
         write_parquet(table, self.path_of(name), "overwrite")
         return self.spark.read.schema(table.schema).parquet(self.path_of(name))
 
-    def write_once(self, name: str, table: DataFrame) -> DataFrame:
+    def write_once(self, name: str, table: Deferred) -> DataFrame:
         """Like ``write``, but a table that is already saved stays as it is."""
         return self.read(name) if self.has(name) else self.write(name, table)
 
-    def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and save independent tables side by side."""
-
-        def save(name: str) -> DataFrame:
-            return self.write(name, tables[name]())
+    @contextmanager
+    def saving(self) -> Iterator[Save]:
+        """Yield ``save(name, table)``, a ``write`` that runs in the background until the block is left."""
+        with background(self.spark) as submit:
+            yield partial(submit, self.write)
 
-        return dict(zip(tables, concurrently(self.spark, [partial(save, name) for name in tables])))
+    def write_all(self, tables: Mapping[str, Deferred]) -> dict[str, DataFrame]:
+        """Save independent tables side by side."""
+        return dict(zip(tables, concurrently(self.spark, [partial(self.write, *entry) for entry in tables.items()])))

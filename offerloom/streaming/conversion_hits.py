@@ -46,6 +46,7 @@ class ConversionHits(LiveTable):
 def stream_conversion_hits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """Conversions and hits of the feature month's hybrid offers per day, once all conversions have been streamed."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
     offers = hybrid_offers(monthly.in_feature_month(monthly.hybrid_scores(inputs), settings), settings.top_n)
     return ConversionHits(TableFolder.at(spark, output_dir, "hit-stream"), offers).backfill(inputs)

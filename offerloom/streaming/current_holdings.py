@@ -20,4 +20,5 @@ class CurrentHoldings(LiveTable):
 
 
 def stream_current_holdings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each customer's holdings in their own latest month, once all monthly rows have been streamed."""
     return CurrentHoldings(TableFolder.at(spark, output_dir, "holdings-stream")).backfill(Inputs(spark, data_dir))

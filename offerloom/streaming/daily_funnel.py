@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.arithmetic import indicator
-from offerloom.functions.sql import array_of, derive, named, pick
+from offerloom.functions.sql import array_of, derive, named
 from offerloom.operators.clicks import product_visits
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import CLICKS
@@ -22,7 +22,8 @@ _MEASURES = {
 
 def _fingerprint(clicks: DataFrame) -> str:
     """A digest of everything but the arrival time; adding 0 makes the two floating-point zeros the same."""
-    values = (f"string({name} + 0D)" if kind == "double" else f"string({name})" for name, kind in clicks.dtypes if name != "loaded_at")
+    columns = clicks.drop("loaded_at").dtypes
+    values = (f"string({name} + 0D)" if kind == "double" else f"string({name})" for name, kind in columns)
     return f"unhex(sha2(to_json({array_of(values)}), 256))"
 
 
@@ -39,7 +40,7 @@ class DailyFunnel(LiveTable):
         redelivered without end can't swamp one task. In a stream, ``current_timestamp`` identifies the batch.
         """
         visits = product_visits(derive(events.where("click_ts IS NOT NULL"), visit=_fingerprint(events)))
-        visits = pick(visits, "visit", "product_code", click_date="date(click_ts)", **_MEASURES, batch="current_timestamp()")
+        visits = derive(visits, _MEASURES, click_date="date(click_ts)", batch="current_timestamp()")
         return visits.groupBy("visit", *self.keys, *_MEASURES).agg(*named(is_new="min(batch) = max(batch)"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -50,4 +51,5 @@ class DailyFunnel(LiveTable):
 
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Visits, funnel actions and time on page per day and product, once all page visits have been streamed."""
     return DailyFunnel(TableFolder.at(spark, output_dir, "funnel-stream")).backfill(Inputs(spark, data_dir))

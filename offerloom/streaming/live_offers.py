@@ -45,6 +45,7 @@ class LiveOffers(LiveTable):
 def stream_offer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
+    """The feature month's hybrid offers that remain once all conversions have been streamed."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
     scores = monthly.in_feature_month(monthly.hybrid_scores(inputs), settings)
     return LiveOffers(TableFolder.at(spark, output_dir, "offer-stream"), scores, settings.top_n).backfill(inputs)

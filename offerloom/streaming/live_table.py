@@ -9,16 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.keyed_table import KeyedTable
-from offerloom.sources.schemas import SCHEMAS, ddl
-from offerloom.sources.table_folder import TableFolder
+from offerloom.sources.schemas import ddl
+from offerloom.sources.table_folder import TableFolder, write_parquet
 
 BACKFILL_BATCHES = 3
+BACKFILL_ROWS_PER_FILE = 1_000_000
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, in the declared schema of an input table."""
+def read_stream(
+    spark: SparkSession, folder: str, schema: dict[str, str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, in a declared schema."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(SCHEMAS[table])).options(**limits).parquet(folder)
+    return spark.readStream.schema(ddl(schema)).options(**limits).parquet(folder)
 
 
 class LiveTable(ABC):
@@ -54,18 +57,23 @@ class LiveTable(ABC):
         return writer.option("checkpointLocation", self.folder.path_of("progress")).trigger(**trigger).start()
 
     def backfill(self, inputs: Inputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream a whole stored input through the job in several batches, and return the resulting table.
-
-        The input is first copied into files of even size, which may be a single file or CSV as delivered.
-        """
-        spark, landing = self.folder.spark, "backfill"
-        if not self.folder.has(landing):
-            history = inputs.table(self.source)
-            self.folder.write(landing, history.repartition(batches * math.ceil(history.rdd.getNumPartitions() / batches) or batches))
-        landed = len(files.entries(spark, self.folder.path_of(landing)))
-        self.start(read_stream(spark, self.folder.path_of(landing), self.source, math.ceil(landed / batches))).awaitTermination()
+        """Stream a whole stored input through the job in about ``batches`` batches, and return the resulting table."""
+        landing = self._as_files(inputs, batches)
+        per_batch = math.ceil(len(files.entries(inputs.spark, landing)) / batches)
+        self.start(read_stream(inputs.spark, landing, inputs.schema(self.source), per_batch)).awaitTermination()
         return self.read()
 
+    def _as_files(self, inputs: Inputs, batches: int) -> str:
+        """A folder that holds the input in at least ``batches`` Parquet files: its own, or else a copy."""
+        spark, history, delivery = inputs.spark, inputs.table(self.source), inputs.delivery(self.source)
+        if delivery.is_as_declared and len(files.entries(spark, delivery.path)) >= batches:
+            return delivery.path
+        copy = self.folder.path_of("backfill")
+        if not files.is_complete(spark, copy):
+            rows_per_file = min(BACKFILL_ROWS_PER_FILE, math.ceil(history.count() / batches))
+            write_parquet(history, copy, "overwrite", maxRecordsPerFile=rows_per_file)
+        return copy
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if self.table.last_label() == label:

@@ -21,4 +21,5 @@ class TransactionFeatures(LiveTable):
 
 
 def stream_txn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The transaction features once all payments have been streamed; they equal those of a batch run."""
     return TransactionFeatures(TableFolder.at(spark, output_dir, "txn-stream")).backfill(Inputs(spark, data_dir))

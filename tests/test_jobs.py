@@ -27,7 +27,8 @@ def _files(folder: str) -> dict[Path, int]:
 
 
 def _without(tmp_path, *absent: str) -> str:
-    return made_up_bank.save({name: rows for name, rows in made_up_bank.build().items() if name not in absent}, tmp_path / "in")
+    tables = {name: rows for name, rows in made_up_bank.build().items() if name not in absent}
+    return made_up_bank.save(tables, tmp_path / "in")
 
 
 def test_a_missing_input_rules_out_readiness(spark, tmp_path):
@@ -126,8 +127,9 @@ def test_the_cluster_report_skips_incomplete_runs(cluster_run, out):
 
 
 def test_a_run_can_be_exported_as_csv(cluster_run, tmp_path):
-    main(["export-csv", "--from-dir", cluster_run.path, "--output-dir", str(tmp_path), "--tables", "offers", "feature_matrix"])
-    for table in ("offers", "feature_matrix"):
+    tables = ("offers", "feature_matrix")
+    main(["export-csv", "--from-dir", cluster_run.path, "--output-dir", str(tmp_path), "--tables", *tables])
+    for table in tables:
         exported = pd.concat(map(pd.read_csv, (tmp_path / table).glob("*.csv")))
         assert (len(exported), list(exported)) == (cluster_run.read(table).count(), cluster_run.read(table).columns)
 

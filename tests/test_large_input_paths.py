@@ -37,7 +37,7 @@ def _awkward_groups() -> dict[str, list]:
 def test_quantiles_equal_numpy(spark, monkeypatch, sort_limit, imputed):
     monkeypatch.setattr(quantiles, "SORT_LIMIT", sort_limit)
     groups = _awkward_groups()
-    table = spark.createDataFrame([(name, x) for name, values in groups.items() for x in values], "name string, x double")
+    table = spark.createDataFrame([(name, x) for name in groups for x in groups[name]], "name string, x double")
     found = quantiles.describe(table, ["x"], SHARES, ["name"], imputed).collect()
     assert sorted(row.name for row in found) == sorted(groups)
     for row in found:
@@ -55,7 +55,8 @@ def test_a_lookup_beyond_the_budget_broadcasts_only_its_heaviest_keys(spark, mon
     facts = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
     side = lookup.Lookup(facts.where("key < 400").groupBy("key").count(), ["key"], "count")
     assert not side.is_small
-    assert_same_rows(side.attach(facts).toArrow(), facts.join(side.table, "key", "left")["id", "key", "count"].toArrow())
+    expected = facts.join(side.table, "key", "left").select("id", "key", "count")
+    assert_same_rows(side.attach(facts).toArrow(), expected.toArrow())
 
 
 def test_an_empty_lookup_attaches_nulls(spark):

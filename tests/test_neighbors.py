@@ -42,7 +42,7 @@ def test_a_block_ranks_like_brute_force(rows, count, with_levels):
 
 
 def _recall(found: pd.DataFrame, sql, count: int) -> float:
-    """Check that everyone has ``count`` distinct others in true order, and return the share that are true neighbours."""
+    """Check that everyone has ``count`` distinct others in true order, and return the share of true neighbours."""
     similar = brute_force.cosines(brute_force.vectors(sql, "uncapped_value"))
     assert set(found.customer_id) == set(similar.index)
     hits = 0

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 
 from offerloom.operators import outliers
 from offerloom.plans.preparation import queries
-from offerloom.sources.schemas import DEMOGRAPHICS
+from offerloom.sources.schemas import DEMOGRAPHICS, HOLDINGS
 from tests import made_up_bank
 from tests.sql_checks import SqlResults, assert_same_rows
 
@@ -46,8 +46,9 @@ def test_estimated_percentiles_stay_within_their_rank_error(spark, sample_dir, s
 def test_each_dataset_is_treated_on_its_own(spark, tmp_path):
     tables = made_up_bank.build()
     # The pilot's holdings end a month early, and the coastal demographics don't reach the latest month.
-    tables["product_holdings"] = [r for r in tables["product_holdings"] if (r["dataset"], r["snap_month"]) != ("pilot", 6)]
-    tables[DEMOGRAPHICS] = [r for r in tables[DEMOGRAPHICS] if (r["dataset"], r["month_period"]) != ("coastal", "2026-06")]
+    gaps = {HOLDINGS: ("pilot", "snap_month", 6), DEMOGRAPHICS: ("coastal", "month_period", "2026-06")}
+    for name, (dataset, column, month) in gaps.items():
+        tables[name] = [row for row in tables[name] if (row["dataset"], row[column]) != (dataset, month)]
     found = queries.dataset_outlier_comparison(spark, made_up_bank.save(tables, tmp_path / "all")).toArrow()
 
     expected = []

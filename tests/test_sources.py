@@ -34,7 +34,9 @@ def test_business_headers_are_mapped_to_the_declared_schema(spark, tmp_path):
     assert (row.p99_value, row.mcc_diversity_count, row.upi_txn_count) == (None, 3, None)
 
 
-@pytest.mark.parametrize("header, month", [("Month period", "2026-06"), ("Year,Month", "2026,6"), ("Date", "2026-06-30")])
+@pytest.mark.parametrize(
+    "header, month", [("Month period", "2026-06"), ("Year,Month", "2026,6"), ("Date", "2026-06-30")]
+)
 def test_a_snapshot_needs_only_holdings_in_any_layout(spark, tmp_path, header, month):
     text = f"Customer ID,{header},PL_count,CC\nC-1,{month},0.5,1\nC-1,{month},0,0\nC-2,{month},,0.5\n"
     snapshot = lookalikes.snapshot(_inputs(spark, tmp_path, text_ids=True, product_holdings=text))
@@ -68,7 +70,7 @@ def test_any_text_survives_an_export(spark, tmp_path):
 def test_an_export_keeps_numbers_and_replaces_the_earlier_one(spark, tmp_path):
     schema = "id bigint, x double, text string"
     export_csv(spark.createDataFrame([(0, 0.0, "old")], schema), str(tmp_path), "numbers")
-    rows = [(1, math.inf, ""), (2, -math.inf, None), (3, math.nan, " "), (2**63 - 1, 0.1 + 0.2, "1"), (None, None, None)]
+    rows = [(1, math.inf, ""), (2, -math.inf, None), (3, math.nan, " "), (2**63 - 1, 0.1 + 0.2, "1"), (None,) * 3]
     export_csv(spark.createDataFrame(rows, schema), str(tmp_path), "numbers")
     found = read_export(spark, str(tmp_path), "numbers", schema).collect()
     assert set(map(tuple, found)) == {(1, math.inf, None), (2, -math.inf, None), (3, None, " "), *rows[3:]}

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offerloom.sources.schemas import SCHEMAS
 from offerloom.streaming.conversion_hits import ConversionHits
 from offerloom.streaming.current_holdings import CurrentHoldings
 from offerloom.streaming.daily_funnel import DailyFunnel
@@ -34,7 +35,7 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, bank_dir, bank_sql, ou
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"part-{part}.parquet")
 
     def catch_up(table) -> None:
-        table.start(read_stream(spark, str(landing), table.source, files_per_batch=1)).awaitTermination()
+        table.start(read_stream(spark, str(landing), SCHEMAS[table.source], files_per_batch=1)).awaitTermination()
 
     def store_then_stop(batch, label) -> None:
         type(first).apply(first, batch, label)
