@@ -1,7 +1,15 @@
 """Next-best-product ranking, customer segmentation and back-testing on Apache Spark."""
 
-from offerloom.errors import MissingColumnError, MissingTableError, NotEnoughDataError
+from offerloom.errors import InputError, MissingColumnError, MissingTableError, NotEnoughDataError, WrongTypeError
 from offerloom.runtime import build_session
 from offerloom.settings import Settings
 
-__all__ = ["MissingColumnError", "MissingTableError", "NotEnoughDataError", "Settings", "build_session"]
+__all__ = [
+    "InputError",
+    "MissingColumnError",
+    "MissingTableError",
+    "NotEnoughDataError",
+    "Settings",
+    "WrongTypeError",
+    "build_session",
+]

@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
-from offerloom.errors import MissingColumnError, MissingTableError, NotEnoughDataError
+from offerloom.errors import InputError
 from offerloom.jobs import (
     baseline,
     cluster_first,
@@ -28,8 +28,9 @@ from offerloom.jobs import (
 from offerloom.plans.monthly import in_feature_month
 from offerloom.runtime import build_session
 from offerloom.settings import Settings
+from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
-from offerloom.sources.schemas import SCHEMAS
+from offerloom.sources.schemas import SCHEMAS, declared_schema
 from offerloom.sources.table_folder import TableFolder
 from offerloom.streaming.conversion_hits import ConversionHits
 from offerloom.streaming.current_holdings import CurrentHoldings
@@ -56,6 +57,7 @@ OPTIONS = {
     "every": {"help": "keep running with this interval, such as '1 minute'; otherwise stop once caught up"},
     "runs": {"nargs": "+", "required": True, "help": "names of the run folders within the output folder"},
     "datasets": {"nargs": "+", "help": "datasets to run (default: all registered ones)"},
+    "dataset_folders": {"action": "store_true", "help": "each dataset's inputs lie in a subfolder of its name"},
     "tables": {"nargs": "+", "help": "tables to export (default: all)"},
     "stage": {"choices": staged.STAGES, "help": "run just this stage, finished or not"},
     "until": {"choices": staged.STAGES, "default": staged.STAGES[-1], "help": "stop after this stage"},
@@ -74,7 +76,7 @@ OPTIONS = {
     },
 }
 RAW = ("input_dir", "input", "text_ids")
-STREAM = ("landing_dir", "every")
+STREAM = ("landing_dir", "every", "text_ids")
 OUTLIERS = ("outlier_method", "lower_quantile", "upper_quantile")
 LOOKALIKES = ("top_n", "neighbors", "clusters", "max_levels", "seed")
 CHARTS = ("charts", "projection_sample")
@@ -90,7 +92,9 @@ class Call:
 
     @property
     def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.options.input_dir, dict(self.options.input or ()), self.options.text_ids)
+        options = self.options
+        dataset_folders = getattr(options, "dataset_folders", False)
+        return Inputs(self.spark, options.input_dir, dict(options.input or ()), options.text_ids, dataset_folders)
 
     @property
     def out(self) -> TableFolder:
@@ -101,7 +105,8 @@ class Call:
         return TableFolder(self.spark, self.options.from_dir)
 
     def follow(self, table: LiveTable) -> None:
-        events = read_stream(self.spark, self.options.landing_dir, SCHEMAS[table.source])
+        schema = declared_schema(table.source, self.options.text_ids)
+        events = read_stream(self.spark, self.options.landing_dir, schema)
         table.start(events, self.options.every).awaitTermination()
 
 
@@ -165,7 +170,7 @@ def score_cluster_first(call: Call) -> None:
     cluster_first.run(call.inputs, call.out, call.settings, call.options.charts)
 
 
-@job(*RAW, "datasets", *LOOKALIKES, *OUTLIERS, "reference_limit")
+@job(*RAW, "datasets", "dataset_folders", *LOOKALIKES, *OUTLIERS, "reference_limit")
 def run_datasets(call: Call) -> None:
     """Run score-cluster-first on each registered dataset and stack the results."""
     multi_dataset.run(call.inputs, call.out, call.settings, call.options.datasets).show(truncate=False)
@@ -264,7 +269,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    call = Call(SparkSession.getActiveSession() or build_session(), options, settings)
     try:
-        options.function(Call(SparkSession.getActiveSession() or build_session(), options, settings))
-    except (MissingTableError, MissingColumnError, NotEnoughDataError) as error:
+        options.function(call)
+    except InputError as error:
         parser.exit(1, f"offerloom: {error}\n")
+    print(f"{options.output_dir} holds: {', '.join(files.entries(call.spark, options.output_dir))}")

@@ -1,13 +1,21 @@
 """Reasons for which a job refuses to run."""
 
 
-class MissingTableError(FileNotFoundError):
+class InputError(Exception):
+    """Something is wrong with what a job was given; the message says what."""
+
+
+class MissingTableError(InputError, FileNotFoundError):
     """A required input, or a table that an earlier stage should have saved, is not there."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(InputError, ValueError):
     """A table lacks a column that the job cannot do without."""
 
 
-class NotEnoughDataError(ValueError):
-    """The inputs are readable but hold too little to fit a model on."""
+class WrongTypeError(InputError, ValueError):
+    """A column holds another kind of value than its declared one."""
+
+
+class NotEnoughDataError(InputError, ValueError):
+    """The inputs are readable but hold too little to work on."""

@@ -51,7 +51,7 @@ def share_of(share: float, count: str) -> str:
 
 def min_max(number: str, low: str, high: str) -> str:
     """The number's place from 0 to 1 within a range; 0 if the range is a single value."""
-    return f"if({high} > {low}, (double({number}) - {low}) / (double({high}) - {low}), 0D)"
+    return ratio(f"double({number}) - {low}", f"double({high}) - {low}")
 
 
 def clip(number: str, low: str, high: str) -> str:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.errors import NotEnoughDataError
+from offerloom.errors import InputError, NotEnoughDataError
 from offerloom.functions.sql import derive, nulls_of
 from offerloom.jobs import cluster_first, segment_tables
 from offerloom.operators import datasets
@@ -46,7 +46,7 @@ def run(
     registry = inputs.open(REGISTRY, *cluster_first.INPUTS).table(REGISTRY)
     names = datasets.dataset_names(registry)
     if unknown := set(only or ()) - set(names):
-        raise ValueError(f"not registered: {', '.join(sorted(unknown))}")
+        raise InputError(f"not registered: {', '.join(sorted(unknown))}")
     registered, summary = inputs.of_datasets(*names), out.subfolder("summary")
     folders = {name: out.subfolder("datasets").subfolder(name) for name in names}
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
+from offerloom.errors import NotEnoughDataError
 from offerloom.functions.sql import literal, no_rows, one_of, pick
 from offerloom.operators.cooccurrence import with_separate_months
 from offerloom.operators.customers import keyed_rows
@@ -88,7 +89,7 @@ def run(inputs: Inputs, folder: TableFolder, settings: Settings = DEFAULTS, mont
     propensity = inputs.open(*monthly.HYBRID_INPUTS).table(PROPENSITY)
     delivered = [row.month_period for row in keyed_rows(propensity).select("month_period").distinct().collect()]
     if month is not None and month not in delivered:
-        raise ValueError(f"there are no propensities for {month}")
+        raise NotEnoughDataError(f"there are no propensities for {month}")
     store.refresh(inputs, [month] if month else [name for name in delivered if not store.is_finished(name)], settings)
     return store.read()
 

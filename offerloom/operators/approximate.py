@@ -22,10 +22,12 @@ from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import concurrently, materialize
 
 TARGET_RECALL = 0.95
-# Up to this many customers the exact search is also the cheaper one.
-EXACT_UP_TO = 4_000
-MAX_CELLS = 4_096
-TRAINING_CUSTOMERS_PER_CELL = 24
+# Up to this many customers there is nothing to gain, and the search is exact.
+EXACT_UP_TO = 10_000
+# In smaller cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
+CUSTOMERS_PER_CELL = 1_000
+MIN_CELLS, MAX_CELLS = 16, 4_096
+TRAINING_CUSTOMERS_PER_CELL = 40
 TRAINING_ITERATIONS = 8
 CALIBRATION_CUSTOMERS = 400
 
@@ -57,7 +59,7 @@ def _search_cells(placed: DataFrame, space: FeatureSpace, count: int) -> DataFra
     is_too_empty = f"candidate_count <= {count}"
     totals = cells.table.selectExpr("max(candidate_count)", f"sum(searcher_count) FILTER (WHERE {is_too_empty})")
     most, stranded = totals.first()
-    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space.layout, count, most)
+    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space, count, most)
     if stranded:
         # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
         at_home = cells.attach(derive(placed, search_group="cells[0]"))
@@ -66,7 +68,7 @@ def _search_cells(placed: DataFrame, space: FeatureSpace, count: int) -> DataFra
 
 
 def _cell_centres(vectors: DataFrame, space: FeatureSpace, seed: int) -> np.ndarray:
-    layout, cells = space.layout, min(MAX_CELLS, math.isqrt(space.customer_count))
+    layout, cells = space.layout, min(max(space.customer_count // CUSTOMERS_PER_CELL, MIN_CELLS), MAX_CELLS)
     is_drawn = f"{uniform(seed)} < {literal(cells * TRAINING_CUSTOMERS_PER_CELL / space.customer_count)}"
 
     def train(rows: pa.Table, run: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from offerloom.errors import InputError
 from offerloom.functions.sql import named
 from offerloom.operators.reshape import stack
 
@@ -14,7 +15,7 @@ MAX_DATASETS = 1_000
 def dataset_names(registry: DataFrame) -> list[str]:
     rows = registry.select("dataset").take(MAX_DATASETS + 1)
     if len(rows) > MAX_DATASETS:
-        raise ValueError(f"the register lists more than {MAX_DATASETS} datasets")
+        raise InputError(f"the register lists more than {MAX_DATASETS} datasets")
     return sorted(row.dataset for row in rows)
 
 

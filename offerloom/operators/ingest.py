@@ -26,7 +26,7 @@ _HOLDINGS_HEADERS = {
     "month": ["Month"],
     "date": ["Date"],
     **{f"{code}_count": [f"{code}_count"] for code in PRODUCTS},
-    **{f"{code}_flag": [code] for code in PRODUCTS},
+    **{f"{code}_held": [f"{code}_count", code] for code in PRODUCTS},
 }
 _CONVERSION_HEADERS = {"customer": CUSTOMER_HEADERS, "product": PRODUCT_HEADERS}
 
@@ -53,15 +53,15 @@ def judge_holdings(files: DataFrame) -> DataFrame:
             ("has_year AND has_month", f"if({is_year_and_month}, {month_text('year_text', 'month_text')}, NULL)"),
             ("has_date", f"if({is_date}, left(date_text, 7), NULL)"),
         ],
-        f"'{UNKNOWN_MONTH}'",
+        literal(UNKNOWN_MONTH),
     )
-
-    def is_held(code: str) -> str:
-        count, flag = decimal_number(f"{code}_count_text"), decimal_number(f"{code}_flag_text")
-        return indicator(f"if(has_{code}_count, {count} > 0, {flag} >= 1)")
-
-    values = {"month_period": month, **{FLAG_COLUMNS[code]: is_held(code) for code in PRODUCTS}}
     records = split_records(files.where("file_kind = 'holdings'"), _HOLDINGS_HEADERS)
+    records = derive(records, {f"{code}_amount": decimal_number(f"{code}_held_text") for code in PRODUCTS})
+    # Any part of an account is held, but a 0/1 column must say at least 1.
+    values = {"month_period": month} | {
+        flag: indicator(f"if(has_{code}_count, {code}_amount > 0, {code}_amount >= 1)")
+        for code, flag in FLAG_COLUMNS.items()
+    }
     return _judged(records, values, _FILE_FAULTS, _RECORD_FAULTS)
 
 

@@ -4,7 +4,9 @@ Spark decides which customers meet in a block and combines the blocks' results;
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEARCHERS_AT_ONCE = 256
 PAIRS_AT_ONCE = 4_096
 VECTORS_AT_ONCE = 1_024
+RARE_LEVEL_SHARE = 0.005
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a stored vector unfolds: ``numbers`` fill the first places, and each of ``levels`` names a later place
-    that holds ``level_value``."""
+    """How a stored vector unfolds to ``width`` places.
+
+    Its ``numbers`` fill the first places, and each of its ``levels`` names a later place that holds ``level_value``.
+    """
 
     width: int
     level_value: float
@@ -80,27 +85,56 @@ def _places(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
 
 
-def nearest_in_block(block: Block, searchers: np.ndarray, candidates: np.ndarray, count: int):
-    """Yield (searcher, rank, neighbour, cosine) arrays of each searcher's ``count`` nearest other candidates.
+class Neighbors(NamedTuple):
+    """Parallel arrays with one entry per neighbour found; searchers and neighbours are rows of a block."""
+
+    searcher: np.ndarray
+    rank: np.ndarray
+    neighbor: np.ndarray
+    cosine: np.ndarray
+
+
+def nearest_in_block(block: Block, searchers: np.ndarray, candidates: np.ndarray, count: int) -> Neighbors:
+    """Each searcher's ``count`` nearest other candidates; cosines that agree to nine decimals go to the earlier row.
 
     A single-precision product finds the few candidates that can be among the nearest, allowing for its worst
-    rounding error, and double precision ranks those. Cosines that agree to nine decimals go to the earlier row.
+    rounding error, and double precision ranks those.
     """
     # Only the first count + 1 copies of a vector can ever win, so a crowd of copies costs no more than those.
     candidates = block.first_copies(candidates, count + 1)
-    pool = block.directions(candidates)
     error = 2 * (block.layout.width + 4) * np.finfo(np.float32).eps
-    for start in range(0, len(searchers), SEARCHERS_AT_ONCE):
-        batch = searchers[start : start + SEARCHERS_AT_ONCE]
-        rough = block.directions(batch) @ pool.T
+    found = [_best_pairs(block, searchers[:0], candidates[:0], count)]
+    for batch, rough in _rough_cosines(block, searchers, candidates):
         in_reach = np.flatnonzero(rough >= (_lower_bound(rough, count + 1) - error)[:, None])
-        left, right = batch[in_reach // len(pool)], candidates[in_reach % len(pool)]
-        left, right = left[left != right], right[left != right]
-        cosines = block.cosines(left, right)
-        order = np.argsort((left << 32) - np.rint(cosines * 1e9).astype(np.int64), kind="stable")
-        places = _places(left)
-        kept = order[places < count]
-        yield left[kept], (places[places < count] + 1).astype(np.int32), right[kept], cosines[kept]
+        rows, columns = np.divmod(in_reach, len(candidates))
+        found.append(_best_pairs(block, batch[rows], candidates[columns], count))
+    return Neighbors(*map(np.concatenate, zip(*found)))
+
+
+def _rough_cosines(block: Block, searchers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield batches of searchers with their single-precision cosines to all candidates."""
+    # Places at which all searchers are 0 add nothing. Many belong to rare spellings, so the few searchers who have
+    # one are multiplied apart from the others.
+    levels = block.levels[searchers]
+    is_usual = (np.bincount(levels.ravel())[levels] >= RARE_LEVEL_SHARE * len(searchers)).all(axis=1)
+    pool = block.directions(candidates)
+    for group in (searchers[is_usual], searchers[~is_usual]):
+        directions = block.directions(group)
+        used = directions.any(axis=0)
+        directions, narrow_pool = directions.compress(used, axis=1), pool.compress(used, axis=1)
+        for start in range(0, len(group), SEARCHERS_AT_ONCE):
+            batch = slice(start, start + SEARCHERS_AT_ONCE)
+            yield group[batch], directions[batch] @ narrow_pool.T
+
+
+def _best_pairs(block: Block, left: np.ndarray, right: np.ndarray, count: int) -> Neighbors:
+    """Rank pairs of rows, given in ascending order, and keep the best ``count`` for each left row."""
+    left, right = left[left != right], right[left != right]
+    cosines = block.cosines(left, right)
+    order = np.argsort((left << 32) - np.rint(cosines * 1e9).astype(np.int64), kind="stable")
+    ranks = _places(left).astype(np.int32) + 1
+    kept = order[ranks <= count]
+    return Neighbors(left[kept], ranks[ranks <= count], right[kept], cosines[kept])
 
 
 def _lower_bound(scores: np.ndarray, count: int) -> np.ndarray:

@@ -156,7 +156,7 @@ def _weighted_sample(vectors: DataFrame, space: FeatureSpace, seed: int) -> Data
     """
     features = space.features
     usual_square = sum(GROUP_WEIGHTS[features.groups[name]] for name in features.number_columns)
-    square = total(f"numbers[{place}] * numbers[{place}]" for place in range(len(features.number_columns)))
+    square = total(f"pow(get(numbers, {place}), 2)" for place in range(len(features.number_columns)))
     share = f"(0.75D + 0.25D * {square} / {literal(usual_square)}) / {space.customer_count}"
 
     def weight(size: int) -> str:

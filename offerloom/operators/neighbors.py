@@ -10,21 +10,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offerloom.functions.sql import derive, pick
-from offerloom.operators.kernels import Block, Layout, nearest_in_block
+from offerloom.operators.kernels import Block, nearest_in_block
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import draw_cutoffs, is_drawn, over
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.settings import Settings
 
-# The expected size of the two sides of a full tile, and the fewest pairs worth a task of their own.
+# The expected size of the two sides of a full tile.
 SEARCHERS_PER_TILE = 40_000
 CANDIDATES_PER_TILE = 50_000
-PAIRS_PER_TASK = 2_000_000
+# A small base gets smaller tiles so that all tasks have even work, down to the number of searchers at which moving
+# the candidates to a task starts to cost as much as comparing them.
+TILES_PER_TASK = 3
+FEWEST_SEARCHERS_PER_TILE = 2_000
 
 VECTOR_COLUMNS = ("customer_id", "holdings", "numbers", "levels")
 
 
-def search_groups(members: DataFrame, layout: Layout, count: int, most_candidates: int) -> DataFrame:
+def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_candidates: int) -> DataFrame:
     """Each searcher's ``count`` nearest candidates within their ``search_group``.
 
     ``members`` has the vector columns, the flags ``searches`` and ``is_candidate``, and the group's
@@ -32,7 +35,7 @@ def search_groups(members: DataFrame, layout: Layout, count: int, most_candidate
     one group only. The result has ``customer_id``, ``neighbor_rank``, ``neighbor_id``, ``neighbor_holdings`` and
     ``similarity``, which is the cosine raised to 0 after ranking. Ties go to the lower id.
     """
-    types = dict(members.dtypes)
+    layout, types = space.layout, dict(members.dtypes)
     schema = (
         f"search_group {types['search_group']}, customer_id {types['customer_id']}, neighbor_rank int, "
         f"neighbor_id {types['customer_id']}, neighbor_holdings int, cosine double"
@@ -41,37 +44,34 @@ def search_groups(members: DataFrame, layout: Layout, count: int, most_candidate
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("customer_id")
         searchers, candidates = (np.flatnonzero(tile[flag].to_numpy()) for flag in ("searches", "is_candidate"))
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))
         found = nearest_in_block(Block.of(tile, layout), searchers, candidates, count)
-        searcher, rank, neighbor, cosine = map(np.concatenate, zip(nothing, *found))
         return pa.table(
             {
-                "search_group": tile["search_group"].take(searcher),
-                "customer_id": tile["customer_id"].take(searcher),
-                "neighbor_rank": rank,
-                "neighbor_id": tile["customer_id"].take(neighbor),
-                "neighbor_holdings": tile["holdings"].take(neighbor),
-                "cosine": cosine,
+                "search_group": tile["search_group"].take(found.searcher),
+                "customer_id": tile["customer_id"].take(found.searcher),
+                "neighbor_rank": found.rank,
+                "neighbor_id": tile["customer_id"].take(found.neighbor),
+                "neighbor_holdings": tile["holdings"].take(found.neighbor),
+                "cosine": found.cosine,
             }
         )
 
-    edges = _tiles(members).groupBy("task", "search_group", "tile").applyInArrow(search, schema)
+    tiles = _tiles(members, space.customer_count)
+    edges = tiles.groupBy("task", "search_group", "tile").applyInArrow(search, schema)
     if most_candidates > CANDIDATES_PER_TILE:
         rank = f"row_number() {over(['customer_id'], 'rint(cosine * 1e9) DESC, neighbor_id')}"
         edges = derive(edges, neighbor_rank=rank).where(f"neighbor_rank <= {count}")
     return derive(edges, similarity="greatest(cosine, 0D)").drop("cosine")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, customer_count: int) -> DataFrame:
     """Copy each member to the tiles of their row and column, and deal the tiles out to tasks in turn."""
     spark = members.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    worth_splitting = f"least({tasks}, ceil(double(searcher_count) * candidate_count / {PAIRS_PER_TASK}))"
-    grid = derive(
-        members,
-        grid_rows=f"greatest(1, ceil(searcher_count / {SEARCHERS_PER_TILE}), {worth_splitting})",
-        grid_columns=f"greatest(1, ceil(candidate_count / {CANDIDATES_PER_TILE}))",
-    )
+    columns = f"greatest(1, ceil(candidate_count / {CANDIDATES_PER_TILE}))"
+    even_share = f"ceil({customer_count} * {columns} / {tasks * TILES_PER_TASK})"
+    per_tile = f"least({SEARCHERS_PER_TILE}, greatest({FEWEST_SEARCHERS_PER_TILE}, {even_share}))"
+    grid = derive(members, grid_rows=f"greatest(1, ceil(searcher_count / {per_tile}))", grid_columns=columns)
     placed = derive(
         grid,
         own_row="pmod(xxhash64(customer_id), grid_rows)",
@@ -102,7 +102,7 @@ def exact_neighbors(
     everyone = space.customer_count
     sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
     members = derive(vectors, sizes, search_group="0", searches=searches, is_candidate="true")
-    return search_groups(members, space.layout, count, everyone)
+    return search_groups(members, space, count, everyone)
 
 
 def with_reference_sample(customers: DataFrame, cluster: str, limit: int, seed: int) -> DataFrame:
@@ -121,7 +121,7 @@ def with_reference_sample(customers: DataFrame, cluster: str, limit: int, seed:
     )
 
 
-def neighbors_within_clusters(sampled: DataFrame, cluster: str, layout: Layout, settings: Settings) -> DataFrame:
+def neighbors_within_clusters(sampled: DataFrame, cluster: str, space: FeatureSpace, settings: Settings) -> DataFrame:
     """Every customer's neighbours among the reference sample of their cluster; the work grows linearly."""
     members = derive(
         sampled,
@@ -131,5 +131,5 @@ def neighbors_within_clusters(sampled: DataFrame, cluster: str, layout: Layout,
         searcher_count="cluster_size",
         candidate_count="reference_size",
     )
-    edges = search_groups(members, layout, settings.neighbors, settings.reference_limit)
+    edges = search_groups(members, space, settings.neighbors, settings.reference_limit)
     return edges.withColumnRenamed("search_group", cluster)

@@ -87,7 +87,7 @@ def pack(long: DataFrame, keys: Sequence[str], columns: Collection[str], fill: s
 def unpack(packed: DataFrame) -> DataFrame:
     """Packed to long, without a shuffle: adds ``product_code`` and takes each array's slot for it."""
     columns = {
-        name: f"{quoted(name)}[slot]" if kind.startswith("array") else quoted(name) for name, kind in packed.dtypes
+        name: f"get({quoted(name)}, slot)" if kind.startswith("array") else quoted(name) for name, kind in packed.dtypes
     }
     rows = packed.selectExpr("*", f"posexplode({per_product(literal)}) AS (slot, product_code)")
     return pick(rows, "product_code", **columns)

@@ -93,7 +93,10 @@ def blended_scores(customers: DataFrame, tallies: DataFrame, cluster: str, setti
 
 
 def explain_neighbors(edges: DataFrame, vectors: DataFrame, features: FeatureSet) -> DataFrame:
-    """For each pair of neighbours, the cosine of their vectors within each feature group."""
+    """For each pair of neighbours, the cosine of their vectors within each feature group.
+
+    ``edges`` is read twice and should be materialized.
+    """
 
     def group_cosine(group: str) -> str:
         if group == CATEGORICAL:
@@ -103,10 +106,10 @@ def explain_neighbors(edges: DataFrame, vectors: DataFrame, features: FeatureSet
         return cosine([f"own.numbers[{at}]" for at in places], [f"other.numbers[{at}]" for at in places])
 
     vector = "struct(numbers, levels)"
-    # Among many equal customers everyone's neighbours are the same few. That join comes last, where adaptive
-    # execution is free to split its heavy partitions.
-    pairs = edges.join(pick(vectors, "customer_id", own=vector), "customer_id").join(
-        pick(vectors, neighbor_id="customer_id", other=vector), "neighbor_id"
-    )
+    # Among many equal customers everyone's neighbours are the same few, which makes those hot keys.
+    chosen = edges.groupBy("neighbor_id").agg(*named(uses="count(*)"))
+    others = chosen.join(pick(vectors, neighbor_id="customer_id", other=vector), "neighbor_id")
+    pairs = Lookup(others, ["neighbor_id"], "uses").attach(edges)
+    pairs = pairs.join(pick(vectors, "customer_id", own=vector), "customer_id")
     cosines = {column: group_cosine(group) for group, column in _COSINE_COLUMNS.items()}
     return pick(pairs, "customer_id", "neighbor_rank", "neighbor_id", "similarity", **cosines)

@@ -82,7 +82,7 @@ class ClusterSearch:
     @classmethod
     def among(cls, sampled: DataFrame, space: FeatureSpace, settings: Settings) -> "ClusterSearch":
         vectors = space.with_vectors(sampled, settings.outlier_method)
-        return cls(vectors, neighbors.neighbors_within_clusters(vectors, MACRO_CLUSTER, space.layout, settings))
+        return cls(vectors, neighbors.neighbors_within_clusters(vectors, MACRO_CLUSTER, space, settings))
 
     def scores(self) -> DataFrame:
         return votes.vote_scores(self.sampled, votes.tally(self.edges))

@@ -48,7 +48,8 @@ def knn_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why a customer's nearest neighbours are similar: one cosine per feature group."""
     base = _uncapped_base(spark, data_dir, settings)
-    return votes.explain_neighbors(base.neighbors(votes.EXPLAINED_NEIGHBORS), base.vectors, base.space.features)
+    edges = materialize(base.neighbors(votes.EXPLAINED_NEIGHBORS))
+    return votes.explain_neighbors(edges, base.vectors, base.space.features)
 
 
 def knn_cluster_blend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,10 +5,13 @@ import re
 from pyspark.sql import DataFrame
 
 from offerloom.catalog import COUNT_COLUMNS
+from offerloom.errors import WrongTypeError
 from offerloom.functions.arithmetic import indicator
 from offerloom.functions.cleaning import decimal_number, is_month, month_of
 from offerloom.functions.sql import pick
-from offerloom.sources.schemas import ALIASES
+from offerloom.sources.schemas import ALIASES, ID_COLUMNS
+
+INSPECTED_ROWS = 100
 
 
 def snake_case(header: str) -> str:
@@ -37,6 +40,16 @@ def conform(delivered: DataFrame, declared: dict[str, str]) -> tuple[DataFrame,
     return table, {name for name, source in sources.items() if source is None}
 
 
+def refuse_text_ids(delivered: DataFrame, path: str) -> None:
+    """Stop if an identifier is never a number in the first rows: read as numbers, all of them would be lost."""
+    as_text, _ = conform(delivered, dict.fromkeys(ID_COLUMNS, "string"))
+    rows = as_text.take(INSPECTED_ROWS)
+    for name in ID_COLUMNS:
+        written = [row[name] for row in rows if row[name]]
+        if written and not any(re.fullmatch(r"\s*-?[0-9.]+(E[0-9]+)?\s*", value) for value in written):
+            raise WrongTypeError(f"{name} in {path} holds text such as {written[0]!r}; use the text-ids option")
+
+
 def _find(found: dict[str, str], name: str) -> str | None:
     headers = (name, *map(snake_case, ALIASES.get(name, ())))
     return next((found[header] for header in headers if header in found), None)

@@ -28,7 +28,8 @@ def export_csv(table: DataFrame, folder: str, name: str) -> None:
     """
     fields = pick(table, **{column: _as_field(quoted(column), kind) for column, kind in table.dtypes})
     writer = fields.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(files.child(folder, name))
+    path = files.child(folder, name)
+    writer.mode(files.write_mode(table.sparkSession, path, ".csv")).csv(path)
 
 
 def _as_field(column: str, kind: str) -> str:

@@ -4,6 +4,8 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from offerloom.errors import InputError
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -39,6 +41,15 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_mode(spark: SparkSession, folder: str, suffix: str) -> str:
+    """The save mode for a table: it may replace an earlier table of the same format, and nothing else."""
+    if not exists(spark, folder):
+        return "errorifexists"
+    if foreign := [name for name in entries(spark, folder) if not (name.startswith("part-") and name.endswith(suffix))]:
+        raise InputError(f"not replacing {folder} with a {suffix} table: it holds {foreign[0]}")
+    return "overwrite"
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

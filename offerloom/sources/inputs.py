@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingColumnError, MissingTableError
-from offerloom.functions.sql import no_rows, one_of
+from offerloom.functions.sql import derive, literal, no_rows, one_of
+from offerloom.operators.reshape import union_all
 from offerloom.runtime import concurrently
 from offerloom.sources import files
-from offerloom.sources.conform import conform
+from offerloom.sources.conform import conform, refuse_text_ids
 from offerloom.sources.csv_files import read_as_text
-from offerloom.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
-
-ID_COLUMNS = ("customer_id", "txn_id", "click_id")
+from offerloom.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, declared_schema
 
 
 @dataclass(frozen=True)
@@ -32,15 +31,23 @@ class Delivery:
 class Inputs:
     """Reads ``<name>.parquet`` or ``<name>.csv``, a file or a folder, in the table's declared schema.
 
-    ``paths`` names inputs that lie elsewhere; ``text_ids`` keeps identifiers as text for sources whose
-    identifiers are not numbers.
+    ``paths`` names inputs that lie elsewhere. ``text_ids`` keeps identifiers as text, for sources whose identifiers
+    are not numbers. With ``dataset_folders``, a table may also come as one file per dataset, each in a subfolder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: dict[str, str] | None = None, text_ids: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        paths: dict[str, str] | None = None,
+        text_ids: bool = False,
+        dataset_folders: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self._paths = paths or {}
         self._text_ids = text_ids
+        self._dataset_folders = dataset_folders
         self._datasets: list[str] | None = None
         self._deliveries: dict[str, Delivery | None] = {}
 
@@ -80,19 +87,37 @@ class Inputs:
         return self.table(name, columns) if self.has(name, columns) else no_rows(self.spark, self.schema(name))
 
     def schema(self, name: str) -> dict[str, str]:
-        as_text = ID_COLUMNS if self._text_ids else ()
-        return {column: "string" if column in as_text else kind for column, kind in SCHEMAS[name].items()}
+        return declared_schema(name, self._text_ids)
 
     def _lacking(self, name: str, columns: Iterable[str] | None) -> list[str]:
         absent = self.delivery(name).absent_columns
         return [column for column in (REQUIRED_COLUMNS[name] if columns is None else columns) if column in absent]
 
     def _find(self, name: str) -> Delivery | None:
-        usual = [files.child(self.folder, f"{name}.{suffix}") for suffix in ("parquet", "csv")]
-        for path in [self._paths[name]] if name in self._paths else usual:
-            if files.exists(self.spark, path):
-                is_csv = path.rstrip("/").endswith(".csv")
-                delivered = read_as_text(self.spark, path) if is_csv else self.spark.read.parquet(path)
-                table, absent = conform(delivered, self.schema(name))
-                return Delivery(path, table, len(delivered.columns), absent, is_as_declared=table is delivered)
-        return None
+        if name in self._paths:
+            return self._read(name, self._paths[name]) if files.exists(self.spark, self._paths[name]) else None
+        return self._find_in(self.folder, name) or self._find_per_dataset(name)
+
+    def _find_in(self, folder: str, name: str) -> Delivery | None:
+        paths = (files.child(folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
+        return next((self._read(name, path) for path in paths if files.exists(self.spark, path)), None)
+
+    def _find_per_dataset(self, name: str) -> Delivery | None:
+        """One table from those in the subfolders, with each subfolder's name as its ``dataset``."""
+        folders = files.entries(self.spark, self.folder) if self._dataset_folders else []
+        found = {folder: self._find_in(f"{self.folder}/{folder}", name) for folder in folders}
+        found = {folder: delivery for folder, delivery in found.items() if delivery}
+        if not found:
+            return None
+        table = union_all(derive(delivery.table, dataset=literal(folder)) for folder, delivery in found.items())
+        absent = set.intersection(*(delivery.absent_columns for delivery in found.values()))
+        widest = max(delivery.column_count for delivery in found.values())
+        return Delivery(f"{self.folder}/*/{name}", table, widest, absent - {"dataset"}, is_as_declared=False)
+
+    def _read(self, name: str, path: str) -> Delivery:
+        is_csv = path.rstrip("/").endswith(".csv")
+        delivered = read_as_text(self.spark, path) if is_csv else self.spark.read.parquet(path)
+        table, absent = conform(delivered, self.schema(name))
+        if table is not delivered and not self._text_ids:
+            refuse_text_ids(delivered, path)
+        return Delivery(path, table, len(delivered.columns), absent, is_as_declared=table is delivered)

@@ -79,7 +79,7 @@ class KeyedTable:
         # The random part keeps a second attempt clear of whatever a stopped one left behind.
         name = f"{number:010d}.{'snapshot' if is_snapshot else 'changes'}.{uuid.uuid4().hex[:8]}.{label}"
         numbered = derive(rows, load_no=f"{number}L")
-        write_parquet(numbered, files.child(self.path, name), "errorifexists")
+        write_parquet(numbered, files.child(self.path, name))
         self._schema = numbered.schema
 
     def _current_loads(self) -> list[_Load]:

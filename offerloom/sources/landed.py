@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from offerloom.functions.cleaning import strip
-from offerloom.functions.sql import array_of, first_match, literal, named, pick, struct_of
+from offerloom.functions.sql import array_of, constant_array, literal, named, pick, struct_of
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -33,10 +33,10 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def _position_of(headers: Sequence[str]) -> str:
-    """The place, from 1, of the first of these headers that a file has; null if it has none."""
-    places = (f"int(array_position(header, {literal(name)}))" for name in headers)
-    return first_match((f"{place} > 0", place) for place in places)
+def _places(wanted: Mapping[str, Sequence[str]]) -> str:
+    """For each wanted column, the place from 1 of the first of its headers that a file has; null if it has none."""
+    options = f"CAST({array_of(map(constant_array, wanted.values()))} AS ARRAY<ARRAY<STRING>>)"
+    return f"transform({options}, names -> int(array_position(header, get(array_intersect(names, header), 0))))"
 
 
 def split_records(files: DataFrame, wanted: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -59,8 +59,7 @@ def split_records(files: DataFrame, wanted: Mapping[str, Sequence[str]] | None =
         header=f"transform({_fields('get(lines, 0)')}, name -> {_unquoted('name')})",
         runs=f"transform({run_starts}, start -> slice(lines, start, {RECORDS_PER_RUN}))",
     )
-    places = f"CAST({array_of(map(_position_of, wanted.values()))} AS ARRAY<INT>)"
-    runs = pick(headed, *carried, "runs", column_count="array_size(header)", places=places)
+    runs = pick(headed, *carried, "runs", column_count="array_size(header)", places=_places(wanted))
     runs = runs.selectExpr("* EXCEPT (runs)", "posexplode_outer(runs) AS (run_no, run)")
 
     texts = f"transform(places, at -> {strip(_unquoted('try_element_at(fields, at)'))})"

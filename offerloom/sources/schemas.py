@@ -14,6 +14,8 @@ METADATA = "product_metadata"
 LANDED_FILES = "landed_files"
 REGISTRY = "dataset_registry"
 
+ID_COLUMNS = ("customer_id", "txn_id", "click_id")
+
 # The category columns of the demographics.
 CATEGORY_COLUMNS = (
     "gender",
@@ -148,6 +150,11 @@ ALIASES = {
 }
 
 
+def declared_schema(table: str, text_ids: bool = False) -> dict[str, str]:
+    """A table's columns and types, with the identifiers as numbers or as text."""
+    return {name: "string" if text_ids and name in ID_COLUMNS else kind for name, kind in SCHEMAS[table].items()}
+
+
 def ddl(columns: dict[str, str]) -> str:
     """A declared schema in the form that readers accept."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

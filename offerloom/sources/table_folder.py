@@ -16,10 +16,10 @@ Deferred = DataFrame | Callable[[], DataFrame]
 Save = Callable[[str, Deferred], Future]
 
 
-def write_parquet(table: DataFrame, path: str, mode: str, **options) -> None:
+def write_parquet(table: DataFrame, path: str, **options) -> None:
     """Write with the marker that tells a finished table from a half-written one, whatever the cluster's default."""
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-    table.write.options(**options).mode(mode).parquet(path)
+    table.write.options(**options).mode(files.write_mode(table.sparkSession, path, ".parquet")).parquet(path)
 
 
 class TableFolder:
@@ -61,7 +61,7 @@ class TableFolder:
     def write(self, name: str, table: Deferred) -> DataFrame:
         """Save a table and return it as saved, so that what follows doesn't compute it again."""
         table = table if isinstance(table, DataFrame) else table()
-        write_parquet(table, self.path_of(name), "overwrite")
+        write_parquet(table, self.path_of(name))
         return self.spark.read.schema(table.schema).parquet(self.path_of(name))
 
     def write_once(self, name: str, table: Deferred) -> DataFrame:

@@ -71,7 +71,7 @@ class LiveTable(ABC):
         copy = self.folder.path_of("backfill")
         if not files.is_complete(spark, copy):
             rows_per_file = min(BACKFILL_ROWS_PER_FILE, math.ceil(history.count() / batches))
-            write_parquet(history, copy, "overwrite", maxRecordsPerFile=rows_per_file)
+            write_parquet(history, copy, maxRecordsPerFile=rows_per_file)
         return copy
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

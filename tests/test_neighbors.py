@@ -31,13 +31,13 @@ def test_a_block_ranks_like_brute_force(rows, count, with_levels):
     candidates = np.flatnonzero(is_candidate)
     similar = brute_force.cosines(pd.DataFrame(block.dense()))
 
-    [(searcher, rank, neighbor, cosine)] = nearest_in_block(block, np.arange(len(rows)), candidates, count)
+    searcher, rank, neighbor, cosine = nearest_in_block(block, np.arange(len(rows)), candidates, count)
     expected = [
         (row, place, other)
         for row in range(len(rows))
         for place, other in enumerate(brute_force.nearest(similar, row, candidates, count), 1)
     ]
-    assert list(zip(searcher, rank, neighbor)) == expected
+    assert sorted(zip(searcher, rank, neighbor)) == expected
     assert cosine == pytest.approx(similar.to_numpy()[searcher, neighbor])
 
 

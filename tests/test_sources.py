@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from offerloom import MissingColumnError, MissingTableError
+from offerloom import InputError, MissingColumnError, MissingTableError, WrongTypeError
 from offerloom.plans import lookalikes
 from offerloom.sources import files, schemas
 from offerloom.sources.csv_files import export_csv, read_export
@@ -44,6 +44,21 @@ def test_a_snapshot_needs_only_holdings_in_any_layout(spark, tmp_path, header, m
     assert sorted(map(tuple, found)) == [("C-1", "2026-06", 1, 1, 0, None), ("C-2", "2026-06", 0, 0, 0, None)]
 
 
+def test_text_ids_are_not_silently_lost(spark, tmp_path):
+    inputs = _inputs(spark, tmp_path, product_conversions="CustID,Product\nC-1,PL\n", digital_login="CustID\nNA\n7\n")
+    with pytest.raises(WrongTypeError, match="C-1"):
+        inputs.table(schemas.CONVERSIONS)
+    assert [row.customer_id for row in inputs.table(schemas.LOGINS, ()).collect()] == [None, 7]
+
+
+def test_datasets_may_come_in_folders_of_their_own(spark, tmp_path):
+    for dataset, text in {"north": "CustID,Product\n1,PL\n", "south": "Product,cust_id\nCC,2\n"}.items():
+        (tmp_path / dataset).mkdir()
+        (tmp_path / dataset / "product_conversions.csv").write_text(text)
+    south = Inputs(spark, str(tmp_path), dataset_folders=True).of_datasets("south").table(schemas.CONVERSIONS)
+    assert [(row.customer_id, row.product_converted) for row in south.collect()] == [(2, "CC")]
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     inputs = _inputs(spark, tmp_path, product_propensity="Customer ID,Month period,PL_P\n1,2026-06,0.5\n")
     with pytest.raises(MissingColumnError, match="cc_p, hl_p"):
@@ -82,6 +97,17 @@ def test_a_missing_export_is_an_error_unless_optional(spark, tmp_path):
         read_export(spark, str(tmp_path), "absent", "id int")
 
 
+def test_only_an_earlier_table_of_the_same_format_is_replaced(spark, out):
+    saved = out.write("offers", spark.range(3))
+    with pytest.raises(InputError, match="not replacing"):
+        export_csv(saved, out.path, "offers")
+    assert out.write("offers", spark.range(5)).count() == 5
+
+    Path(out.path, "offers", "minutes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="minutes.txt"):
+        out.write("offers", spark.range(7))
+
+
 def test_names_cannot_leave_their_folder():
     names = ["..", ".", "", "../other", "a/b", "a%2Fb", "*"]
     children = [Path(files.child("/base", name)).resolve() for name in names]
