@@ -85,5 +85,5 @@ def learned_recommender_job(
     out = TableFolder.at(spark, output_dir, "learned")
     with out.subfolder("hybrid").saving() as save:
         save(features.CATALOG, inputs.table(METADATA))
-        save(hybrid.SCORES, monthly.in_feature_month(monthly.hybrid_scores(inputs), settings))
+        save(hybrid.SCORES, monthly.feature_month_scores(inputs, settings))
     return run(out.subfolder("hybrid"), inputs, out.subfolder("learned"), settings)

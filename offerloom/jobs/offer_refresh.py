@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH
 from offerloom.errors import NotEnoughDataError
-from offerloom.functions.sql import literal, no_rows, one_of, pick
+from offerloom.functions.sql import literal, no_rows, pick
 from offerloom.operators.cooccurrence import with_separate_months
 from offerloom.operators.customers import keyed_rows
 from offerloom.operators.scores import SCORING_COLUMNS, candidate_lists, hybrid_scoring, offers_of_lists
@@ -52,7 +52,7 @@ class OfferStore:
             return
         for month in months:
             self._note(month, "started")
-        features = with_separate_months(monthly.hybrid_months(inputs)).where(one_of("month_period", months))
+        features = with_separate_months(monthly.hybrid_months(inputs, months)[0])
         if len(months) > 1:
             features = materialize(features.select(*(name for name in SCORING_COLUMNS if name in features.columns)))
 

@@ -41,7 +41,7 @@ def approximate_neighbors(
 
     vectors = materialize(vectors.select(*VECTOR_COLUMNS))
     is_calibrating = f"{uniform(seed + 1)} < {literal(CALIBRATION_CUSTOMERS / space.customer_count)}"
-    truth = exact_neighbors(vectors, space, count, is_calibrating, CALIBRATION_CUSTOMERS)
+    truth = exact_neighbors(derive(vectors, searches=is_calibrating), space, count, CALIBRATION_CUSTOMERS)
     centres, truth = concurrently(
         vectors.sparkSession, [partial(_cell_centres, vectors, space, seed), partial(materialize, truth)]
     )
@@ -63,7 +63,7 @@ def _search_cells(placed: DataFrame, space: FeatureSpace, count: int) -> DataFra
     if stranded:
         # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
         at_home = cells.attach(derive(placed, search_group="cells[0]"))
-        edges = edges.unionByName(exact_neighbors(at_home, space, count, is_too_empty, stranded))
+        edges = edges.unionByName(exact_neighbors(derive(at_home, searches=is_too_empty), space, count, stranded))
     return edges
 
 

@@ -8,6 +8,7 @@ from offerloom.functions.arithmetic import comparable, magnitude_bucket, ratio
 from offerloom.functions.sql import constant_array, derive, literal, named, one_row, pick, rows_of
 from offerloom.operators.ordering import running_totals
 from offerloom.operators.reshape import melt, side_by_side
+from offerloom.runtime import materialize
 
 DECISION_THRESHOLD = 0.5
 SMALLEST_PROBABILITY = 1e-15
@@ -28,7 +29,7 @@ def ranking_quality(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
         )
     )
     reached = running_totals(
-        derive(levels, bucket=f"-{magnitude_bucket('level')}"),
+        materialize(derive(levels, bucket=f"-{magnitude_bucket('level')}")),
         ["feature"],
         "level DESC",
         {"positives_reached": "positives", "negatives_reached": "negatives"},

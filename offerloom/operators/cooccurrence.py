@@ -1,10 +1,10 @@
-"""Which products are held together.
+"""Which products are held, and which are held together.
 
 A customer's *portfolio* is the set of products held in any month. Pairs are counted by testing that set, so no
 customer ever turns into a row per pair of products.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,9 @@ from offerloom.catalog import PRODUCTS
 from offerloom.functions.arithmetic import ratio, weighted_sum
 from offerloom.functions.sql import derive, literal, named, pick, rows_of
 from offerloom.operators.ordering import over
-from offerloom.operators.reshape import in_set, per_slot, product_set
+from offerloom.operators.reshape import SLOTS, in_set, per_slot, product_set
 
-_SLOTS = range(len(PRODUCTS))
-_HELD = product_set(f"has_product[{slot}]" for slot in _SLOTS)
+_HELD = product_set(f"has_product[{slot}]" for slot in SLOTS)
 
 
 def with_portfolio(months: DataFrame) -> DataFrame:
@@ -31,51 +30,65 @@ def with_separate_months(months: DataFrame) -> DataFrame:
     return derive(months, portfolio=_HELD, is_first_month="true")
 
 
-def product_pairs(months: DataFrame) -> DataFrame:
-    """For every ordered pair of products: how likely a holder of the context is to hold the candidate, and the lift."""
+def _pair_counts(months: DataFrame) -> DataFrame:
+    """One row for every ordered pair of products, from a single aggregation of all customer-months."""
 
     def holders(*slots: int) -> str:
         return f"holders_{sum(1 << slot for slot in set(slots))}"
 
-    pairs = list(product(_SLOTS, _SLOTS))
-    counts = {holders(a, b): f"count_if({in_set('portfolio', a)} + {in_set('portfolio', b)} = 2)" for a, b in pairs}
-    totals = months.where("is_first_month").agg(*named(counts, customers="count(*)"))
+    pairs = list(product(SLOTS, SLOTS))
+    sets = {holders(a, b): (1 << a) | (1 << b) for a, b in pairs}
+    counts = {name: f"count_if(is_first_month AND (portfolio & {both}) = {both})" for name, both in sets.items()}
+    rates = {f"rate_{slot}": f"coalesce(avg(has_product[{slot}]), 0D)" for slot in SLOTS}
     rows = rows_of(
         {
             "candidate_product": literal(PRODUCTS[candidate]),
             "context_product": literal(PRODUCTS[context]),
+            "candidate_base_rate": f"rate_{candidate}",
             "candidate_holders": holders(candidate),
             "context_holders": holders(context),
             "both_holders": holders(candidate, context),
         }
         for candidate, context in pairs
     )
+    totals = months.agg(*named(counts | rates, customers="count_if(is_first_month)"))
     probability = f"if(candidate_product = context_product, 0D, {ratio('both_holders', 'context_holders')})"
-    return pick(
-        totals.selectExpr("customers", rows),
-        "candidate_product",
-        "context_product",
-        "context_holders",
-        "both_holders",
-        conditional_probability=probability,
-        lift=ratio(probability, "try_divide(candidate_holders, customers)"),
-    )
+    return derive(totals.selectExpr("customers", rows), conditional_probability=probability)
+
+
+def product_pairs(months: DataFrame) -> DataFrame:
+    """For every ordered pair of products: how likely a holder of the context is to hold the candidate, and the lift."""
+    columns = ("candidate_product", "context_product", "context_holders", "both_holders", "conditional_probability")
+    lift = ratio("conditional_probability", "try_divide(candidate_holders, customers)")
+    return pick(_pair_counts(months), *columns, lift=lift)
+
+
+@dataclass(frozen=True)
+class HoldingPatterns:
+    """What the customer base holds, over all months together.
+
+    ``base_rates`` has, per slot, the share of customer-months in which the product is held. ``given`` has the
+    conditional probability of each (candidate, context) pair.
+    """
 
+    base_rates: list[float]
+    given: dict[tuple[str, str], float]
 
-def conditional_probabilities(months: DataFrame) -> dict[tuple[str, str], float]:
-    """The probability for each (candidate, context) pair of ``product_pairs``."""
-    rows = product_pairs(months).collect()
-    return {(row.candidate_product, row.context_product): row.conditional_probability for row in rows}
+    @classmethod
+    def of(cls, months: DataFrame) -> "HoldingPatterns":
+        pairs = {(row.candidate_product, row.context_product): row for row in _pair_counts(months).collect()}
+        base_rates = [pairs[code, code].candidate_base_rate for code in PRODUCTS]
+        return cls(base_rates, {pair: row.conditional_probability for pair, row in pairs.items()})
 
 
-def with_cooccurrence(months: DataFrame, given: dict[tuple[str, str], float], base: Sequence[float]) -> DataFrame:
+def with_cooccurrence(months: DataFrame, patterns: HoldingPatterns) -> DataFrame:
     """Add packed ``cooccurrence_score``: a product's mean probability given each product of the portfolio.
 
     A customer who holds nothing gets the product's base rate.
     """
 
     def score(slot: int) -> str:
-        summed = weighted_sum({in_set("portfolio", held): given[PRODUCTS[slot], PRODUCTS[held]] for held in _SLOTS})
-        return f"if(portfolio = 0, {literal(base[slot])}, {summed} / bit_count(portfolio))"
+        given = {in_set("portfolio", held): patterns.given[PRODUCTS[slot], PRODUCTS[held]] for held in SLOTS}
+        return f"if(portfolio = 0, {literal(patterns.base_rates[slot])}, {weighted_sum(given)} / bit_count(portfolio))"
 
     return derive(months, cooccurrence_score=per_slot(score))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, pick, quoted
-from offerloom.runtime import measured
+from offerloom.runtime import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -16,15 +16,21 @@ class Lookup:
 
     If it fits the broadcast budget it is broadcast. Otherwise only its heaviest keys are, as many as fit, and the
     others are joined by shuffle, where no key can then hold more than a sliver of the facts. ``weight`` is the
-    column that tells how many facts a key has.
+    column that tells how many facts a key has, if keys differ in that.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str):
-        self.table, size = measured(table, rows="count(*)", widest="max(octet_length(to_json(struct(*))))")
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str = "1"):
+        self.table = materialize(table)
         self.keys = list(keys)
         self._weight = weight
-        self._rows_that_fit = BROADCAST_BYTES // (size["widest"] or 1)
-        self.is_small = size["rows"] <= self._rows_that_fit
+        rows, widest = self.table.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
+        self._rows_that_fit = BROADCAST_BYTES // (widest or 1)
+        self.is_small = rows <= self._rows_that_fit
+
+    def restrict(self, facts: DataFrame) -> DataFrame:
+        """The facts that have a row here. If there are few such rows, the facts are only scanned, not shuffled."""
+        keys = self.table.select(self.keys)
+        return facts.join(F.broadcast(keys) if self.is_small else keys, self.keys, "left_semi")
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """``facts`` with the side table's other columns; null where it has no row."""
@@ -33,7 +39,7 @@ class Lookup:
 
         values = [name for name in self.table.columns if name not in self.keys]
         payload = f"struct({', '.join(map(quoted, values))})"
-        heaviest = self.table.orderBy(F.desc(self._weight), *self.keys).limit(self._rows_that_fit)
+        heaviest = self.table.orderBy(F.expr(f"-bigint({self._weight})"), *self.keys).limit(self._rows_that_fit)
         served = facts.join(F.broadcast(pick(heaviest, *self.keys, heavy=payload)), self.keys, "left")
         # Facts that are already served pass through the second join under a salt that matches nothing.
         salted = derive(served, salt="if(heavy IS NULL, -1, spark_partition_id())")

@@ -27,6 +27,11 @@ FEWEST_SEARCHERS_PER_TILE = 2_000
 VECTOR_COLUMNS = ("customer_id", "holdings", "numbers", "levels")
 
 
+def who_searches(customers: DataFrame) -> str:
+    """Everyone needs neighbours, unless the table has a column ``searches`` to say who does."""
+    return "searches" if "searches" in customers.columns else "true"
+
+
 def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_candidates: int) -> DataFrame:
     """Each searcher's ``count`` nearest candidates within their ``search_group``.
 
@@ -92,16 +97,14 @@ def _tiles(members: DataFrame, customer_count: int) -> DataFrame:
     return copies.repartitionById(tasks, "task")
 
 
-def exact_neighbors(
-    vectors: DataFrame, space: FeatureSpace, count: int, searches: str = "true", searcher_count: int | None = None
-) -> DataFrame:
-    """Neighbours among all customers, for everyone or for the ``searcher_count`` for whom ``searches`` holds.
+def exact_neighbors(vectors: DataFrame, space: FeatureSpace, count: int, searcher_count: int = 0) -> DataFrame:
+    """Neighbours among all customers. If only some search, ``searcher_count`` may tell about how many.
 
     Memory per task is bounded, but if everyone searches, the work grows with the square of the base.
     """
     everyone = space.customer_count
     sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
-    members = derive(vectors, sizes, search_group="0", searches=searches, is_candidate="true")
+    members = derive(vectors, sizes, search_group="0", searches=who_searches(vectors), is_candidate="true")
     return search_groups(members, space, count, everyone)
 
 
@@ -126,7 +129,7 @@ def neighbors_within_clusters(sampled: DataFrame, cluster: str, space: FeatureSp
     members = derive(
         sampled,
         search_group=cluster,
-        searches="true",
+        searches=who_searches(sampled),
         is_candidate="is_reference",
         searcher_count="cluster_size",
         candidate_count="reference_size",

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arithmetic import clip
-from offerloom.functions.sql import array_of, derive, literal, named, pick, rows_of, struct_of, translate
+from offerloom.functions.sql import (
+    array_of,
+    constant_array,
+    derive,
+    literal,
+    named,
+    pick,
+    rows_of,
+    struct_of,
+    translate,
+)
 from offerloom.operators.feature_groups import column_groups, numeric_columns
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.quantiles import describe, feature_values
@@ -96,9 +106,7 @@ def treatment_summary(
     customers: DataFrame, statistics: DataFrame, methods: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """What each method does to each feature: its caps, the values that it caps, and the range before and after."""
-    counts = {
-        method: array_of(_outlier_counts("coalesce(value, fill_value)", *caps(method))) for method in methods
-    }
+    counts = {method: array_of(_outlier_counts("coalesce(value, fill_value)", *caps(method))) for method in methods}
     carried = {name: f"max({name})" for name in ("p25", "p75", "p_low", "p_high", "min_value", "max_value")}
     counted = _beside(_values(customers, by), statistics, by).groupBy(*by, "feature").agg(*named(carried | counts))
     rows = rows_of(
@@ -142,7 +150,7 @@ def estimated_caps(customers: DataFrame) -> DataFrame:
     """Percentiles and interquartile caps from one pass of mergeable sketches, with exact counts beyond those caps."""
     shares = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
     values = _values(customers)
-    sketch = f"percentile_approx(value, {array_of(map(literal, shares.values()))}, {SKETCH_ACCURACY})"
+    sketch = f"percentile_approx(value, {constant_array(shares.values())}, {SKETCH_ACCURACY})"
     estimates = {name: f"{sketch}[{place}]" for place, name in enumerate(shares)}
     exact = {"value_count": "count(value)", "min_value": "min(value)", "max_value": "max(value)"}
     statistics = values.groupBy("feature").agg(*named(exact | estimates))

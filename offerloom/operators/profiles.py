@@ -45,20 +45,14 @@ def with_macro_cluster(snapshot: DataFrame) -> DataFrame:
     return derive(snapshot, macro_cluster=or_missing("macro_cluster_persona"))
 
 
-def cluster_statistics(
-    customers: DataFrame,
-    cluster: str,
-    numbers: Sequence[str] | None = None,
-    categories: Sequence[str] = PROFILED_CATEGORIES,
-) -> DataFrame:
+def cluster_statistics(customers: DataFrame, cluster: str) -> DataFrame:
     """One row per cluster and feature, from untreated values, with the cluster's ``customer_count``.
 
     Holdings and numbers get their mean and five-number summary; categories their commonest value and its share.
     """
-    numbers = numeric_columns(customers) if numbers is None else numbers
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     numeric = pick(
-        describe(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numbers], quartiles, [cluster]),
+        describe(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)], quartiles, [cluster]),
         cluster,
         "feature",
         feature_type=f"if({one_of('feature', PRODUCTS)}, 'product_holding_rate', 'numeric')",
@@ -73,12 +67,12 @@ def cluster_statistics(
         top_share="max(count) / sum(count)",
         customer_count="sum(count)",
     )
-    categorical = _level_counts(customers, categories, [cluster]).groupBy(cluster, "feature").agg(*commonest)
+    categorical = _level_counts(customers, [cluster]).groupBy(cluster, "feature").agg(*commonest)
     return union_all([numeric, categorical])
 
 
-def _level_counts(customers: DataFrame, categories: Sequence[str], by: Sequence[str]) -> DataFrame:
-    levels = melt(customers, by, {name: or_missing(name) for name in categories})
+def _level_counts(customers: DataFrame, by: Sequence[str]) -> DataFrame:
+    levels = melt(customers, by, {name: or_missing(name) for name in PROFILED_CATEGORIES if name in customers.columns})
     return levels.groupBy(*by, "feature", "value").count()
 
 
@@ -105,7 +99,7 @@ def wide_profiles(
 
 def value_ranges(statistics: DataFrame, cluster: str) -> DataFrame:
     """Lowest, median and highest age, income, risk score and login recency per cluster."""
-    ranges = statistics.where(f"feature_type = 'numeric' AND {one_of('feature', RANGE_COLUMNS)}")
+    ranges = statistics.where(one_of("feature", RANGE_COLUMNS))
     return pick(ranges, cluster, "feature", "min_value", median_value="p50", max_value="max_value")
 
 
@@ -134,7 +128,7 @@ def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str)
     """Rank each cluster's features by how far they lie from the whole base, numbers in standard deviations."""
     values = feature_values(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)])
     moments = values.groupBy("feature").agg(*named(mean="avg(value)", deviation="stddev_samp(value)"))
-    levels = _level_counts(customers, PROFILED_CATEGORIES, []).withColumnRenamed("value", "top_value")
+    levels = _level_counts(customers, []).withColumnRenamed("value", "top_value")
     # The moments have one row per column of the table.
     compared = statistics.join(F.broadcast(moments), "feature", "left").join(levels, ["feature", "top_value"], "left")
 
@@ -158,4 +152,5 @@ def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str)
 
 
 def top_defining_features(defining: DataFrame) -> DataFrame:
+    """The rows of ``defining_features`` that a report has room for."""
     return defining.where(f"feature_rank <= {TOP_DEFINING_FEATURES}")

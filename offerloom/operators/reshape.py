@@ -15,6 +15,8 @@ from offerloom.functions.arithmetic import total
 from offerloom.functions.sql import array_of, derive, literal, named, pick, quoted
 from offerloom.operators.ordering import over
 
+SLOTS = range(len(PRODUCTS))
+
 # Named aggregates, given the FILTER clause, possibly empty, that each aggregate function is to carry.
 Measures = Callable[[str], Mapping[str, str]]
 
@@ -49,7 +51,7 @@ def per_product(expression: Callable[[str], str]) -> str:
 
 def per_slot(expression: Callable[[int], str]) -> str:
     """A packed column from an expression of the slot number."""
-    return array_of(map(expression, range(len(PRODUCTS))))
+    return array_of(map(expression, SLOTS))
 
 
 def slot_of(product_code: str) -> str:
@@ -74,7 +76,7 @@ def aggregate_packed(
 
     A null result gives ``fill``.
     """
-    slots = [measures(f"FILTER (WHERE slot = {slot})") for slot in range(len(PRODUCTS))]
+    slots = [measures(f"FILTER (WHERE slot = {slot})") for slot in SLOTS]
     packed = {name: array_of(f"coalesce({slot[name]}, {fill})" for slot in slots) for name in names or slots[0]}
     return derive(rows, slot=slot_of("product_code")).groupBy(*keys).agg(*named(packed))
 

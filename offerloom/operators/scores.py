@@ -10,6 +10,7 @@ from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
 from offerloom.functions.arithmetic import comparable, reaches, unless_held, weighted_sum
 from offerloom.functions.sql import derive, first_match, literal, pick, struct_of
 from offerloom.operators import cooccurrence, segments
+from offerloom.operators.cooccurrence import HoldingPatterns
 from offerloom.operators.ranking import ALPHABETICAL, top_offers
 from offerloom.operators.reshape import pack, per_slot, unpack
 from offerloom.operators.signals import (
@@ -22,7 +23,7 @@ from offerloom.operators.signals import (
     signals_overall,
 )
 from offerloom.operators.spine import RULE_PROFILE
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import background, materialize
 
 _COMMON_COLUMNS = (*CUSTOMER_MONTH, "has_product", "propensity_score")
 _BASELINE_COLUMNS = (*_COMMON_COLUMNS, *measures_of(BASELINE_SIGNALS))
@@ -67,28 +68,28 @@ class HybridScoring:
     """The hybrid scores, and the statistics of the customer base that went into them."""
 
     scores: DataFrame
-    months: DataFrame
+    history: DataFrame
     segment_counts: DataFrame
 
     def product_pairs(self) -> DataFrame:
-        return cooccurrence.product_pairs(self.months)
+        return cooccurrence.product_pairs(self.history)
 
     def segment_rates(self) -> DataFrame:
         return segments.segment_rates(self.segment_counts)
 
 
-def hybrid_scoring(months: DataFrame) -> HybridScoring:
-    """Blend six signals: those of the customer's own, and what their segment and fellow holders have."""
-    months = materialize(pick(months, *_HYBRID_COLUMNS, profile_fit_score=profile_fit("hybrid")))
-    counts, given, base = concurrently(
-        months.sparkSession,
-        [
-            lambda: segments.segment_lookup(months),
-            lambda: cooccurrence.conditional_probabilities(months),
-            lambda: segments.base_rates(months),
-        ],
-    )
-    scored = cooccurrence.with_cooccurrence(segments.with_affinity(months, counts, base), given, base)
+def hybrid_scoring(months: DataFrame, history: DataFrame | None = None) -> HybridScoring:
+    """Blend six signals: the customer's own, and what their segment and the holders of their products have.
+
+    Base rates and co-occurrence pool all months. To score only some, pass all months' holdings as ``history``.
+    """
+    with background(months.sparkSession) as submit:
+        pooled = None if history is None else submit(HoldingPatterns.of, history)
+        months = materialize(pick(months, *_HYBRID_COLUMNS, profile_fit_score=profile_fit("hybrid")))
+        pooled = pooled or submit(HoldingPatterns.of, months)
+        counts = segments.segment_lookup(months)
+    patterns = pooled.result()
+    scored = cooccurrence.with_cooccurrence(segments.with_affinity(months, counts, patterns.base_rates), patterns)
     rows = signals_by_month(scored, PRODUCT_SIGNALS | normalised("segment_affinity_score", "cooccurrence_score"))
     rows = derive(
         derive(rows, propensity_score=_PROPENSITY),
@@ -105,7 +106,7 @@ def hybrid_scoring(months: DataFrame) -> HybridScoring:
         hybrid_score=unless_held("hybrid_raw_score"),
         recommendation_reason=reason(presets.HYBRID_REASONS, presets.HELD_REASON),
     )
-    return HybridScoring(scores, months, counts.table)
+    return HybridScoring(scores, months if history is None else history, counts.table)
 
 
 def packed_scores(scores: DataFrame, measures: Iterable[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from offerloom.functions.arithmetic import ratio
 from offerloom.functions.cleaning import UNKNOWN, category_label
 from offerloom.functions.sql import array_of, constant_array, derive, named, pick
 from offerloom.operators.codes import code_column
@@ -46,9 +47,10 @@ def segment_rates(counts: DataFrame) -> DataFrame:
     return pick(unpack(counts), *columns, holding_rate="holder_count / customer_count")
 
 
-def base_rates(months: DataFrame) -> list[float]:
-    """For each product, the share of all customer-months in which it is held."""
-    return months.selectExpr(per_slot(lambda slot: f"coalesce(avg(has_product[{slot}]), 0D)")).first()[0]
+def base_rates(counts: DataFrame) -> list[float]:
+    """For each product, the share of the counted customer-months in which it is held."""
+    rates = per_slot(lambda slot: ratio(f"sum(holder_count[{slot}])", "sum(customer_count)"))
+    return counts.selectExpr(rates).first()[0]
 
 
 def with_affinity(months: DataFrame, segments: Lookup, base: Sequence[float]) -> DataFrame:

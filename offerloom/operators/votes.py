@@ -9,6 +9,7 @@ from offerloom.functions.arithmetic import cosine, indicator, ratio, total, unle
 from offerloom.functions.sql import array_of, derive, named, pick, struct_of
 from offerloom.operators.feature_groups import CATEGORICAL, DIGITAL, HOLDINGS, NUMERIC, TRANSACTION
 from offerloom.operators.lookup import Lookup
+from offerloom.operators.neighbors import who_searches
 from offerloom.operators.reshape import in_set, per_product, per_slot, unpack
 from offerloom.operators.vectors import FeatureSet
 from offerloom.settings import Settings
@@ -70,7 +71,8 @@ def vote_scores(customers: DataFrame, tallies: DataFrame, by: Sequence[str] = ()
     ``customers`` needs ``customer_id`` and the holding flags; its other columns are carried along. A customer without
     neighbours scores 0.
     """
-    voted = customers.drop("numbers", "levels").join(tallies.drop("nearest"), ["customer_id", *by], "left")
+    searchers = customers.where(who_searches(customers)).drop("numbers", "levels")
+    voted = searchers.join(tallies.drop("nearest"), ["customer_id", *by], "left")
     share = ratio("holder_similarity", "all_similarity")
     return derive(
         unpack(derive(voted, has_product=per_product(FLAG_COLUMNS.get))),

@@ -12,7 +12,6 @@ from offerloom.operators import conversions, hit_rates, scores
 from offerloom.operators.reshape import stack
 from offerloom.operators.votes import SIMILARITY_MODELS
 from offerloom.plans import lookalikes, monthly
-from offerloom.plans.similarity.queries import knn_cluster_blend
 from offerloom.runtime import concurrently, materialize
 from offerloom.settings import DEFAULTS, OUTLIER_METHODS, Settings
 from offerloom.sources.inputs import Inputs
@@ -26,8 +25,8 @@ _RANKED = (*CUSTOMER_PRODUCT, "recommendation_rank")
 
 def _pairs_and_offers(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
-    offers = lookalikes.macro_cluster_offers(lookalikes.customers(inputs), settings)
-    return conversions.clean_pairs(inputs.optional(CONVERSIONS)), offers
+    pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
+    return pairs, lookalikes.macro_cluster_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
 
 
 def cumulative_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,8 +47,9 @@ def hit_rate_by_product(spark: SparkSession, data_dir: str, settings: Settings =
 
 def similarity_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Neighbour, cluster and blended offers against the conversions exactly as they were reported."""
-    pairs = conversions.reported_pairs(Inputs(spark, data_dir).optional(CONVERSIONS))
-    offers = knn_cluster_blend(spark, data_dir, settings)
+    inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
+    pairs = conversions.reported_pairs(inputs.optional(CONVERSIONS))
+    offers = lookalikes.blended_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
     rates = hit_rates.hit_rates_per_model(pairs, offers, list(SIMILARITY_MODELS), settings.top_n)
     return hit_rates.first_and_last_cutoff(rates, settings.top_n)
 
@@ -68,8 +68,7 @@ def _rule_based_offers(inputs: Inputs, settings: Settings) -> dict[str, DataFram
     return {model: monthly.in_feature_month(table, settings) for model, table in offers.items()}
 
 
-def _compared(inputs: Inputs, offers: DataFrame, models: Sequence, top_n: int) -> DataFrame:
-    pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
+def _compared(pairs: DataFrame, offers: DataFrame, models: Sequence, top_n: int) -> DataFrame:
     return hit_rates.hit_rates_per_model(pairs, offers, models, top_n).drop("converted_customers", "avg_rank_if_hit")
 
 
@@ -86,7 +85,7 @@ def recommender_leaderboard(spark: SparkSession, data_dir: str, settings: Settin
     models = rule_based | {"cluster_knn": by_neighbors}
     offers = materialize(stack({model: table.select(*_RANKED) for model, table in models.items()}, "model_name"))
     reach = offers.groupBy("model_name").agg(*named(offers="count(*)", customers="count_if(recommendation_rank = 1)"))
-    rates = _compared(inputs, offers, list(models), settings.top_n)
+    rates = _compared(conversions.clean_pairs(inputs.optional(CONVERSIONS)), offers, list(models), settings.top_n)
     return rates.join(reach, "model_name", "left").select(
         "model_name",
         *named(recommendation_rows="coalesce(offers, 0)", customers_offered="coalesce(customers, 0)"),
@@ -99,8 +98,9 @@ def knn_setting_sweep(spark: SparkSession, data_dir: str, settings: Settings = D
     changed = [replace(settings, **{name: value}) for name, values in SWEPT_SETTINGS.items() for value in values]
     trials = list(dict.fromkeys([settings, *changed]))
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
-    offers = lookalikes.offers_per_trial(lookalikes.customers(inputs), trials)
-    rates = _compared(inputs, offers, range(len(trials)), settings.top_n)
+    pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
+    offers = lookalikes.offers_per_trial(lookalikes.customers_to_judge(inputs, pairs), trials)
+    rates = _compared(pairs, offers, range(len(trials)), settings.top_n)
 
     def setting(name: str) -> str:
         return f"{constant_array(getattr(trial, name) for trial in trials)}[model_name]"

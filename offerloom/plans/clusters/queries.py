@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators import cluster_report, kmeans, profiles, projection
+from offerloom.catalog import FLAG_COLUMNS
+from offerloom.operators import cluster_report, kmeans, profiles, projection, quantiles
 from offerloom.plans import lookalikes
 from offerloom.plans.lookalikes import MACRO_CLUSTER, UNCAPPED, Base
 from offerloom.settings import DEFAULTS, Settings
@@ -12,8 +13,8 @@ from offerloom.sources.table_folder import TableFolder
 SWEPT_CLUSTER_COUNTS = range(2, 11)
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookalikes.customers(Inputs(spark, data_dir))
+def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return lookalikes.customers(Inputs(spark, data_dir), *columns)
 
 
 def kmeans_clusters(
@@ -52,10 +53,9 @@ def pca_projection(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide profile per cluster: size, holding rates, numeric ranges and the commonest categories."""
-    customers = _customers(spark, data_dir)
-    numbers, categories = list(profiles.HEADLINE_NUMBERS), profiles.HEADLINE_CATEGORIES
-    statistics = profiles.cluster_statistics(customers, MACRO_CLUSTER, numbers, categories)
-    return profiles.wide_profiles(customers, statistics, MACRO_CLUSTER)
+    profiled = (*FLAG_COLUMNS.values(), *profiles.HEADLINE_NUMBERS, *profiles.HEADLINE_CATEGORIES)
+    customers = _customers(spark, data_dir, MACRO_CLUSTER, *profiled)
+    return profiles.wide_profiles(customers, profiles.cluster_statistics(customers, MACRO_CLUSTER), MACRO_CLUSTER)
 
 
 def cluster_exact_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,9 @@ def cluster_exact_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest, median and highest age, income, risk score and login recency of each cluster."""
-    statistics = profiles.cluster_statistics(_customers(spark, data_dir), MACRO_CLUSTER, profiles.RANGE_COLUMNS)
-    return profiles.value_ranges(statistics, MACRO_CLUSTER)
+    customers = _customers(spark, data_dir, MACRO_CLUSTER, *profiles.RANGE_COLUMNS)
+    medians = quantiles.describe(customers, profiles.RANGE_COLUMNS, {"p50": 0.5}, by=[MACRO_CLUSTER])
+    return profiles.value_ranges(medians, MACRO_CLUSTER)
 
 
 def cluster_holding_rates(spark: SparkSession, data_dir: str) -> DataFrame:

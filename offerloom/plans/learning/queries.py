@@ -24,7 +24,7 @@ def _labels(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 
 def _training_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
-    return monthly.training_table(monthly.hybrid_scores(inputs), inputs.table(CONVERSIONS), settings)
+    return monthly.training_table(monthly.feature_month_scores(inputs, settings), inputs.table(CONVERSIONS), settings)
 
 
 def _rescored(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -89,7 +89,7 @@ def eligible_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = D
 def signal_ranking_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact ROC area and average precision of each signal and of the rule blend, over all customers."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
-    eligible = monthly.in_feature_month(monthly.hybrid_scores(inputs), settings).where("has_product = 0")
+    eligible = monthly.feature_month_scores(inputs, settings).where("has_product = 0")
     labelled = learning.with_labels(eligible, inputs.table(CONVERSIONS))
     return classification.ranking_quality(labelled, [*SIGNALS, "hybrid_score"])
 

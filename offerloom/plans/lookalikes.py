@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import constant_array, rows_of
+from offerloom.functions.sql import constant_array, derive, rows_of
 from offerloom.operators import neighbors, votes
 from offerloom.operators.kmeans import Clustering, fit_kmeans
 from offerloom.operators.profiles import with_macro_cluster
-from offerloom.operators.ranking import BEST_SUPPORTED, top_offers
-from offerloom.operators.reshape import union_all
+from offerloom.operators.ranking import BEST_SUPPORTED, top_offers, top_offers_per_model
+from offerloom.operators.reshape import left_join_all, union_all
 from offerloom.operators.snapshot import customer_snapshot
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import concurrently, materialize
@@ -32,9 +32,20 @@ def snapshot(inputs: Inputs, per: str | None = None) -> DataFrame:
     return customer_snapshot(holdings, *others, per=per)
 
 
-def customers(inputs: Inputs) -> DataFrame:
-    """The materialized snapshot, with the bank's own clusters."""
-    return with_macro_cluster(materialize(snapshot(inputs)))
+def customers(inputs: Inputs, *columns: str) -> DataFrame:
+    """The materialized snapshot with the bank's own clusters: whole, or just the given columns."""
+    return materialize(with_macro_cluster(snapshot(inputs)).select(*columns or ["*"]))
+
+
+def customers_to_judge(inputs: Inputs, pairs: DataFrame) -> DataFrame:
+    """``customers`` for a back-test on the conversion ``pairs``.
+
+    Everyone shapes the vectors and can be a neighbour, but only the offers of those who converted can hit or miss,
+    so the others need not search.
+    """
+    converters = derive(pairs.select("customer_id").distinct(), searches="true")
+    marked = derive(left_join_all(snapshot(inputs), [converters], ["customer_id"]), searches="searches IS NOT NULL")
+    return with_macro_cluster(materialize(marked))
 
 
 @dataclass(frozen=True)
@@ -105,6 +116,15 @@ def macro_cluster_offers(table: DataFrame, settings: Settings) -> DataFrame:
     return offers.select("customer_id", "recommendation_rank", MACRO_CLUSTER, "product_code", *evidence)
 
 
+def blended_offers(table: DataFrame, settings: Settings) -> DataFrame:
+    """Offers by neighbours in the whole base, by the holding rates of the bank's own clusters, and by their blend."""
+    base = Base.of(table, UNCAPPED, settings)
+    scores = votes.blended_scores(table, votes.tally(base.neighbors(settings.neighbors)), MACRO_CLUSTER, settings)
+    offers = top_offers_per_model(scores, ["customer_id"], votes.SIMILARITY_MODELS, settings.top_n)
+    key = ("model_name", "customer_id", "recommendation_rank")
+    return offers.select(*key, MACRO_CLUSTER, "product_code", "recommendation_score")
+
+
 def offers_per_trial(table: DataFrame, trials: Sequence[Settings]) -> DataFrame:
     """``macro_cluster_offers`` under several settings, with each trial's number as ``model_name``.
 

@@ -1,8 +1,10 @@
 """From raw inputs to the customer-month tables and the scores built on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import literal
+from offerloom.functions.sql import literal, one_of
 from offerloom.operators import scores
 from offerloom.operators.clicks import packed_click_features
 from offerloom.operators.codes import CodeBook
@@ -11,10 +13,10 @@ from offerloom.operators.holdings import packed_holdings
 from offerloom.operators.learning import with_labels, with_split
 from offerloom.operators.propensity import packed_propensity
 from offerloom.operators.segments import SEGMENT_COLUMNS, with_segment_key
-from offerloom.operators.spine import model_months
+from offerloom.operators.spine import customer_months, model_months
 from offerloom.operators.transactions import packed_transaction_features
 from offerloom.presets import DIGITAL_INTENT, SIGNALS, TRANSACTION_INTEREST
-from offerloom.runtime import materialize
+from offerloom.runtime import concurrently, materialize
 from offerloom.settings import Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import CLICKS, DEMOGRAPHICS, HOLDINGS, LEDGER, LOGINS, PROPENSITY, TRANSACTIONS
@@ -22,21 +24,26 @@ from offerloom.sources.schemas import CLICKS, DEMOGRAPHICS, HOLDINGS, LEDGER, LO
 HYBRID_INPUTS = (PROPENSITY, HOLDINGS, TRANSACTIONS, CLICKS, DEMOGRAPHICS, LEDGER)
 
 
+def _rows(inputs: Inputs, name: str, months: Sequence[str] | None) -> DataFrame:
+    return inputs.table(name) if months is None else inputs.table(name).where(one_of("month_period", months))
+
+
 def holding_months(inputs: Inputs, *others: DataFrame) -> DataFrame:
     """Customer-months with propensities, holdings and the columns of ``others``."""
     inputs.open(PROPENSITY, HOLDINGS)
     return model_months(packed_propensity(inputs.table(PROPENSITY)), packed_holdings(inputs.table(HOLDINGS)), *others)
 
 
-def activity(inputs: Inputs) -> list[DataFrame]:
-    """The packed measures of payments and page visits that the signals use."""
+def activity(inputs: Inputs, months: Sequence[str] | None = None) -> list[DataFrame]:
+    """The packed measures of payments and page visits that the signals use, for all months or the given ones."""
     return [
-        packed_transaction_features(inputs.table(TRANSACTIONS), TRANSACTION_INTEREST),
-        packed_click_features(inputs.table(CLICKS), DIGITAL_INTENT),
+        packed_transaction_features(_rows(inputs, TRANSACTIONS, months), TRANSACTION_INTEREST),
+        packed_click_features(_rows(inputs, CLICKS, months), DIGITAL_INTENT),
     ]
 
 
 def profiles(inputs: Inputs, codes: CodeBook | None = None) -> DataFrame:
+    """The customer features, with the codes of ``codes`` if given."""
     inputs.open(DEMOGRAPHICS, LEDGER, LOGINS)
     return customer_features(inputs.table(DEMOGRAPHICS), inputs.table(LEDGER), inputs.table(LOGINS), codes)
 
@@ -51,15 +58,31 @@ def scoring_months(inputs: Inputs) -> DataFrame:
     return holding_months(inputs, *activity(inputs), with_segment_key(profiles(inputs)))
 
 
-def hybrid_months(inputs: Inputs) -> DataFrame:
-    """Customer-months with the features of the hybrid score, which needs no logins."""
+def hybrid_months(inputs: Inputs, months: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The hybrid score's features for all months or the given ones, and the holdings of all months.
+
+    Of the events and profiles, which are the bulk of the data, only the given months are read.
+    """
+
+    def customers() -> DataFrame:
+        return with_segment_key(customer_features(_rows(inputs, DEMOGRAPHICS, months), _rows(inputs, LEDGER, months)))
+
     inputs.open(*HYBRID_INPUTS)
-    customers = customer_features(inputs.table(DEMOGRAPHICS), inputs.table(LEDGER))
-    return holding_months(inputs, *activity(inputs), with_segment_key(customers))
+    events, history, described = concurrently(
+        inputs.spark, [lambda: activity(inputs, months), lambda: holding_months(inputs), customers]
+    )
+    wanted = history if months is None else history.where(one_of("month_period", months))
+    return customer_months(wanted, *events, described), history
 
 
 def hybrid_scores(inputs: Inputs) -> DataFrame:
-    return scores.hybrid_scoring(hybrid_months(inputs)).scores
+    months, _ = hybrid_months(inputs)
+    return scores.hybrid_scoring(months).scores
+
+
+def feature_month_scores(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The feature month's rows of ``hybrid_scores``, without reading the events and profiles of other months."""
+    return scores.hybrid_scoring(*hybrid_months(inputs, [settings.feature_month])).scores
 
 
 def in_feature_month(table: DataFrame, settings: Settings) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT
 from offerloom.functions.sql import pick
 from offerloom.operators import checks, cooccurrence, holdout, offer_reports, scores, segments, signals
+from offerloom.operators.cooccurrence import HoldingPatterns
 from offerloom.operators.customers import customer_features, keyed_rows
 from offerloom.operators.propensity import packed_propensity
 from offerloom.operators.reshape import product_matrix, stack, unpack
 from offerloom.operators.spine import customer_months
 from offerloom.plans import monthly
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import CLICKS, DEMOGRAPHICS, HOLDINGS, LEDGER, LOGINS, PROPENSITY, TRANSACTIONS
@@ -71,9 +72,9 @@ def segment_product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's holding rate among the other customers of a customer's segment, raw and scaled per month."""
     months = materialize(_segmented_months(spark, data_dir))
-    counts, base = concurrently(spark, [lambda: segments.segment_lookup(months), lambda: segments.base_rates(months)])
+    counts = segments.segment_lookup(months)
     scaled = signals.normalised("segment_affinity_score")
-    rows = signals.signals_by_month(segments.with_affinity(months, counts, base), scaled)
+    rows = signals.signals_by_month(segments.with_affinity(months, counts, segments.base_rates(counts.table)), scaled)
     return pick(rows, *CUSTOMER_MONTH_PRODUCT, "segment_key", "segment_affinity_score", *scaled)
 
 
@@ -89,11 +90,8 @@ def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooccurrence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product goes with those that the customer holds, raw and scaled per month."""
     months = materialize(_portfolio_months(spark, data_dir))
-    given, base = concurrently(
-        spark, [lambda: cooccurrence.conditional_probabilities(months), lambda: segments.base_rates(months)]
-    )
     scaled = signals.normalised("cooccurrence_score")
-    rows = signals.signals_by_month(cooccurrence.with_cooccurrence(months, given, base), scaled)
+    rows = signals.signals_by_month(cooccurrence.with_cooccurrence(months, HoldingPatterns.of(months)), scaled)
     return pick(rows, *CUSTOMER_MONTH_PRODUCT, "cooccurrence_score", *scaled)
 
 

@@ -6,8 +6,6 @@ from offerloom.catalog import CUSTOMER_PRODUCT
 from offerloom.functions.sql import derive, pick
 from offerloom.operators import votes
 from offerloom.operators.approximate import approximate_neighbors
-from offerloom.operators.profiles import with_macro_cluster
-from offerloom.operators.ranking import top_offers_per_model
 from offerloom.operators.reshape import stack
 from offerloom.plans import lookalikes
 from offerloom.plans.lookalikes import MACRO_CLUSTER, UNCAPPED, Base, ClusterSearch
@@ -54,18 +52,12 @@ def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings
 
 def knn_cluster_blend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Offers by neighbour vote, by the holding rates of the bank's own clusters, and by their blend."""
-    base = _uncapped_base(spark, data_dir, settings)
-    tallies = votes.tally(base.neighbors(settings.neighbors))
-    scores = votes.blended_scores(base.vectors, tallies, MACRO_CLUSTER, settings)
-    offers = top_offers_per_model(scores, ["customer_id"], votes.SIMILARITY_MODELS, settings.top_n)
-    key = ("model_name", "customer_id", "recommendation_rank")
-    return pick(offers, *key, MACRO_CLUSTER, "product_code", "recommendation_score")
+    return lookalikes.blended_offers(lookalikes.customers(Inputs(spark, data_dir)), settings)
 
 
 def cluster_reference_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers among whom neighbours are sought in each cluster, at the set limit and at a small one."""
-    snapshot = with_macro_cluster(lookalikes.snapshot(Inputs(spark, data_dir)))
-    members = materialize(snapshot.select("customer_id", MACRO_CLUSTER))
+    members = lookalikes.customers(Inputs(spark, data_dir), "customer_id", MACRO_CLUSTER)
     limits = (settings.reference_limit, SMALL_REFERENCE_LIMIT)
     drawn = stack(lookalikes.reference_samples(members, limits, settings.seed), "reference_limit").where("is_reference")
     return pick(drawn, "reference_limit", "customer_id", MACRO_CLUSTER, "cluster_size", "is_sampled")

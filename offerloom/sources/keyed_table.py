@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingTableError
 from offerloom.functions.sql import derive
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.reshape import first_per_key
-from offerloom.runtime import materialize
 from offerloom.sources import files
 from offerloom.sources.table_folder import write_parquet
 
@@ -51,10 +51,6 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._latest(self._current_loads())
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return self._latest(self._current_loads(), wanted)
-
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert rows with new keys and replace those with known ones; ``rows`` holds each key once."""
         loads = self._current_loads()
@@ -66,8 +62,8 @@ class KeyedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes, one row per key, of ``rows`` and the stored rows with the same keys."""
         if self.exists():
-            rows = materialize(rows)
-            rows = combine(rows.unionByName(self.rows_for(rows)))
+            arrived = Lookup(rows, self.keys)
+            rows = combine(arrived.table.unionByName(self._latest(self._current_loads(), arrived)))
         self.upsert(rows, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -94,13 +90,13 @@ class KeyedTable:
                     break
         return loads[::-1]
 
-    def _latest(self, loads: list[_Load], wanted: DataFrame | None = None) -> DataFrame:
+    def _latest(self, loads: list[_Load], wanted: Lookup | None = None) -> DataFrame:
         if not loads:
             raise MissingTableError(f"nothing has been loaded into {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         versions = reader.parquet(*(load.folder for load in loads))
         if wanted is not None:
-            versions = versions.join(wanted.select(self.keys), self.keys, "left_semi")
+            versions = wanted.restrict(versions)
         if len(loads) > 1:
             versions = first_per_key(versions, self.keys, order="load_no DESC")
         return versions.drop("load_no")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.catalog import CUSTOMER_PRODUCT
 from offerloom.functions.sql import named, pick
 from offerloom.operators.conversions import clean_rows
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.scores import hybrid_offers
 from offerloom.plans import monthly
 from offerloom.settings import DEFAULTS, Settings
@@ -33,7 +34,8 @@ class ConversionHits(LiveTable):
         return clean_rows(events).groupBy(*CUSTOMER_PRODUCT).agg(*named(first_date="min(conversion_date)"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.pairs.upsert(batch.join(self.offers, CUSTOMER_PRODUCT, "left"), label)
+        reported = Lookup(batch, CUSTOMER_PRODUCT)
+        self.pairs.upsert(reported.table.join(reported.restrict(self.offers), CUSTOMER_PRODUCT, "left"), label)
         days = pick(self.pairs.read(), "recommendation_rank", conversion_day="coalesce(string(first_date), 'unknown')")
         counts = named(
             conversions="count(*)",
@@ -48,5 +50,5 @@ def stream_conversion_hits(
 ) -> DataFrame:
     """Conversions and hits of the feature month's hybrid offers per day, once all conversions have been streamed."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
-    offers = hybrid_offers(monthly.in_feature_month(monthly.hybrid_scores(inputs), settings), settings.top_n)
+    offers = hybrid_offers(monthly.feature_month_scores(inputs, settings), settings.top_n)
     return ConversionHits(TableFolder.at(spark, output_dir, "hit-stream"), offers).backfill(inputs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.sql import pick
 from offerloom.operators.conversions import clean_rows, products_taken
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.reshape import in_set, slot_of
 from offerloom.operators.scores import candidate_lists, offers_of_lists
 from offerloom.plans import monthly
@@ -35,7 +36,8 @@ class LiveOffers(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         remaining = f"filter(candidates, candidate -> {in_set('taken', slot_of('candidate.product_code'))} = 0)"
-        customers = batch.join(self.candidates, "customer_id", "left")
+        converters = Lookup(batch, self.keys)
+        customers = converters.table.join(converters.restrict(self.candidates), self.keys)
         self.table.upsert(pick(customers, "customer_id", offers=f"slice({remaining}, 1, {self.top_n})"), label)
 
     def read(self) -> DataFrame:
@@ -47,5 +49,5 @@ def stream_offer_refresh(
 ) -> DataFrame:
     """The feature month's hybrid offers that remain once all conversions have been streamed."""
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
-    scores = monthly.in_feature_month(monthly.hybrid_scores(inputs), settings)
+    scores = monthly.feature_month_scores(inputs, settings)
     return LiveOffers(TableFolder.at(spark, output_dir, "offer-stream"), scores, settings.top_n).backfill(inputs)

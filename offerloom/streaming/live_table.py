@@ -66,7 +66,8 @@ class LiveTable(ABC):
     def _as_files(self, inputs: Inputs, batches: int) -> str:
         """A folder that holds the input in at least ``batches`` Parquet files: its own, or else a copy."""
         spark, history, delivery = inputs.spark, inputs.table(self.source), inputs.delivery(self.source)
-        if delivery.is_as_declared and len(files.entries(spark, delivery.path)) >= batches:
+        is_whole_as_stored = delivery.is_as_declared and history is delivery.table
+        if is_whole_as_stored and len(files.entries(spark, delivery.path)) >= batches:
             return delivery.path
         copy = self.folder.path_of("backfill")
         if not files.is_complete(spark, copy):

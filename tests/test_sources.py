@@ -114,6 +114,12 @@ def test_names_cannot_leave_their_folder():
     assert {child.parent for child in children} == {Path("/base")} and len(set(children)) == len(names)
 
 
+def test_tables_can_be_saved_under_any_folder_name(spark, out):
+    for name in ("North / East*", "_hidden", "Zoë: 100%"):
+        out.subfolder(name).write("offers", spark.range(2))
+        assert out.subfolder(name).read("offers").count() == 2
+
+
 def test_a_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path):
     expected = {}
     for load in range(5):

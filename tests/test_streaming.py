@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offerloom.cli import main
+from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import SCHEMAS
 from offerloom.streaming.conversion_hits import ConversionHits
 from offerloom.streaming.current_holdings import CurrentHoldings
@@ -55,3 +57,16 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, bank_dir, bank_sql, ou
     second = job(out, june)
     catch_up(second)
     assert_same_rows(second.read().toArrow(), bank_sql.result(result))
+
+
+def test_a_folder_of_files_is_streamed_in_place(spark, bank, bank_sql, out, tmp_path):
+    landing = str(tmp_path / "product_holdings.parquet")
+    bank.table(CurrentHoldings.source).repartition(4).write.parquet(landing)
+    found = CurrentHoldings(out).backfill(Inputs(spark, str(tmp_path)))
+    assert_same_rows(found.toArrow(), bank_sql.result("stream_current_holdings"))
+    assert not Path(out.path, "backfill").exists()
+
+    # The command line goes on from where the backfill ended.
+    last_batch = CurrentHoldings(out).table.last_label()
+    main(["follow-holdings", "--landing-dir", landing, "--output-dir", out.path])
+    assert CurrentHoldings(out).table.last_label() == last_batch
