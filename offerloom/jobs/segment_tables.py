@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from offerloom.operators import hit_rates, offer_reports, profiles, projection
 from offerloom.operators.feature_groups import numeric_columns
+from offerloom.operators.kmeans import Clustering
 from offerloom.operators.vectors import FeatureSet
 from offerloom.plans.lookalikes import Base
 from offerloom.runtime import materialize
@@ -36,9 +37,8 @@ def save_features(save: Save, snapshot: DataFrame, base: Base) -> None:
     save("feature_metadata", lambda: features.metadata(spark))
 
 
-def save_clusters(save: Save, snapshot: DataFrame, base: Base, settings: Settings) -> DataFrame:
-    """Cluster the customers, save assignments, centres and holding rates, and return the vectors with their cluster."""
-    clustering = base.clustering(settings)
+def save_clusters(save: Save, snapshot: DataFrame, base: Base, clustering: Clustering) -> DataFrame:
+    """Save the assignments, centres and holding rates, and return the vectors with their cluster."""
     save("cluster_centres", lambda: clustering.centre_table(snapshot.sparkSession, base.space.features.names))
     clustered = materialize(clustering.assign(base.vectors, base.space.layout).drop("squared_distance"))
     save(CLUSTERED, lambda: clustered.select(*snapshot.columns, CLUSTER))
@@ -63,10 +63,11 @@ def full_profiles(clustered: DataFrame, statistics: DataFrame, cluster: str) ->
 
 
 def save_backtest(save: Save, pairs: DataFrame, offers: DataFrame, top_n: int) -> DataFrame:
-    """Save hit rates, the rank-1 confusion and the hits per product, and return the hit rates as one row."""
-    save("rank1_confusion", lambda: hit_rates.rank1_confusion(pairs, offers))
-    save("hit_rate_by_product", lambda: hit_rates.hits_by_product(pairs, offers, top_n))
-    rates = materialize(hit_rates.hit_rates(pairs, offers, top_n))
+    """Save each conversion's rank and the reports that follow from it, and return the hit rates as one row."""
+    judged = save("judged_conversions", hit_rates.judge(pairs, offers, top_n)).result()
+    save("rank1_confusion", lambda: hit_rates.rank1_confusion(judged))
+    save("hit_rate_by_product", lambda: hit_rates.hits_by_product(judged))
+    rates = hit_rates.hit_rates(judged, top_n)
     save("hit_rates", lambda: hit_rates.as_metric_rows(rates))
     return rates
 

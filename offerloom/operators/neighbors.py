@@ -5,11 +5,13 @@ task multiplies and reduces to the best few per searcher; pairs of customers nev
 however large its share of the customers, thus spreads over as many tasks as it needs.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import derive, pick
+from offerloom.functions.sql import derive, pick, translate
 from offerloom.operators.kernels import Block, nearest_in_block
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import draw_cutoffs, is_drawn, over
@@ -108,16 +110,24 @@ def exact_neighbors(vectors: DataFrame, space: FeatureSpace, count: int, searche
     return search_groups(members, space, count, everyone)
 
 
-def with_reference_sample(customers: DataFrame, cluster: str, limit: int, seed: int) -> DataFrame:
+def with_reference_sample(
+    customers: DataFrame, cluster: str, limit: int, seed: int, sizes: Mapping | None = None
+) -> DataFrame:
     """Mark a repeatable sample of exactly ``limit`` customers of each larger cluster, and all of a smaller one.
 
-    Adds ``is_reference``, ``cluster_size``, ``reference_size`` and ``is_sampled``.
+    Adds ``is_reference``, ``cluster_size``, ``reference_size`` and ``is_sampled``. If the clusters' ``sizes`` are
+    known and all within the limit, nothing needs to be drawn.
     """
-    cutoffs = draw_cutoffs(customers, cluster, f"least(group_size, {limit})", seed)
+    if sizes and max(sizes.values()) <= limit:
+        marked = derive(customers, group_size=f"bigint({translate(cluster, sizes)})", is_reference="true")
+    else:
+        cutoffs = draw_cutoffs(customers, cluster, f"least(group_size, {limit})", seed)
+        sized = Lookup(cutoffs, [cluster], "group_size").attach(customers)
+        marked = derive(sized, is_reference=f"group_size <= {limit} OR {is_drawn(seed)}")
     return pick(
-        Lookup(cutoffs, [cluster], "group_size").attach(customers),
+        marked,
         *customers.columns,
-        is_reference=f"group_size <= {limit} OR {is_drawn(seed)}",
+        "is_reference",
         cluster_size="group_size",
         reference_size=f"least(group_size, {limit})",
         is_sampled=f"group_size > {limit}",

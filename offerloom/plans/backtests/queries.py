@@ -23,26 +23,26 @@ SWEPT_SETTINGS = {"outlier_method": OUTLIER_METHODS, "neighbors": (10, 25), "ref
 _RANKED = (*CUSTOMER_PRODUCT, "recommendation_rank")
 
 
-def _pairs_and_offers(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _judged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
     pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
-    return pairs, lookalikes.macro_cluster_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
+    offers = lookalikes.macro_cluster_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
+    return hit_rates.judge(pairs, offers, settings.top_n)
 
 
 def cumulative_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hit rate at each rank, and reciprocal rank, of the within-cluster neighbour offers."""
-    pairs, offers = _pairs_and_offers(spark, data_dir, settings)
-    return hit_rates.as_metric_rows(hit_rates.hit_rates(pairs, offers, settings.top_n))
+    return hit_rates.as_metric_rows(hit_rates.hit_rates(_judged(spark, data_dir, settings), settings.top_n))
 
 
 def rank1_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The product that each customer took against the product offered first."""
-    return hit_rates.rank1_confusion(*_pairs_and_offers(spark, data_dir, settings))
+    return hit_rates.rank1_confusion(_judged(spark, data_dir, settings))
 
 
 def hit_rate_by_product(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For which products the within-cluster neighbour offers catch the conversions."""
-    return hit_rates.hits_by_product(*_pairs_and_offers(spark, data_dir, settings), settings.top_n)
+    return hit_rates.hits_by_product(_judged(spark, data_dir, settings))
 
 
 def similarity_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
