@@ -5,6 +5,7 @@ task multiplies and reduces to the best few per searcher; pairs of customers nev
 however large its share of the customers, thus spreads over as many tasks as it needs.
 """
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -25,6 +26,7 @@ CANDIDATES_PER_TILE = 50_000
 # the candidates to a task starts to cost as much as comparing them.
 TILES_PER_TASK = 3
 FEWEST_SEARCHERS_PER_TILE = 2_000
+MOST_TASKS = 100_000
 
 VECTOR_COLUMNS = ("customer_id", "holdings", "numbers", "levels")
 
@@ -63,7 +65,7 @@ def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_cand
             }
         )
 
-    tiles = _tiles(members, space.customer_count)
+    tiles = _tiles(members, space.customer_count, most_candidates)
     edges = tiles.groupBy("task", "search_group", "tile").applyInArrow(search, schema)
     if most_candidates > CANDIDATES_PER_TILE:
         rank = f"row_number() {over(['customer_id'], 'rint(cosine * 1e9) DESC, neighbor_id')}"
@@ -71,10 +73,12 @@ def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_cand
     return derive(edges, similarity="greatest(cosine, 0D)").drop("cosine")
 
 
-def _tiles(members: DataFrame, customer_count: int) -> DataFrame:
+def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> DataFrame:
     """Copy each member to the tiles of their row and column, and deal the tiles out to tasks in turn."""
-    spark = members.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    widest = math.ceil(min(most_candidates, customer_count) / CANDIDATES_PER_TILE)
+    full_tiles = customer_count // SEARCHERS_PER_TILE * widest
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = min(MOST_TASKS, cores * max(1, full_tiles // (cores * TILES_PER_TASK)))
     columns = f"greatest(1, ceil(candidate_count / {CANDIDATES_PER_TILE}))"
     even_share = f"ceil({customer_count} * {columns} / {tasks * TILES_PER_TASK})"
     per_tile = f"least({SEARCHERS_PER_TILE}, greatest({FEWEST_SEARCHERS_PER_TILE}, {even_share}))"

@@ -29,6 +29,18 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def at_most_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions within the block. A stream started there keeps the lower number."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

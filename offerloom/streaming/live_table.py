@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offerloom.runtime import at_most_shuffle_partitions
 from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.keyed_table import KeyedTable
@@ -58,9 +59,14 @@ class LiveTable(ABC):
 
     def backfill(self, inputs: Inputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Stream a whole stored input through the job in about ``batches`` batches, and return the resulting table."""
-        landing = self._as_files(inputs, batches)
-        per_batch = math.ceil(len(files.entries(inputs.spark, landing)) / batches)
-        self.start(read_stream(inputs.spark, landing, inputs.schema(self.source), per_batch)).awaitTermination()
+        spark, landing = inputs.spark, self._as_files(inputs, batches)
+        file_count = len(files.entries(spark, landing))
+        events = read_stream(spark, landing, inputs.schema(self.source), math.ceil(file_count / batches))
+        # Every batch commits every partition of the state, and nothing merges small ones, so a short history
+        # shouldn't get more of them than it has files or than there are cores.
+        with at_most_shuffle_partitions(spark, max(file_count, spark.sparkContext.defaultParallelism)):
+            query = self.start(events)
+        query.awaitTermination()
         return self.read()
 
     def _as_files(self, inputs: Inputs, batches: int) -> str:
