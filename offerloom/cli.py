@@ -65,7 +65,6 @@ OPTIONS = {
     "charts": {"action": "store_true", "help": "also save the customer map and the score histogram"},
     "month": {"help": "the month to score, as YYYY-MM (default: every unfinished month)"},
     "loads": {"type": int, "default": 1, "help": "cut the new files into this many loads"},
-    "rebuild": {"action": "store_true", "help": "first rebuild the table of on-time payments"},
     **{
         setting.name: {
             "type": setting.type,
@@ -206,10 +205,10 @@ def upsert_holdings(call: Call) -> None:
     holdings_upsert.run(call.inputs, call.out, call.options.loads)
 
 
-@job(*RAW, "rebuild")
+@job(*RAW)
 def merge_late(call: Call) -> None:
     """Fold late payments into the stored monthly transaction features."""
-    late_transactions.run(call.inputs, call.out, call.options.rebuild)
+    late_transactions.run(call.inputs, call.out)
 
 
 @job(*RAW, "month", "top_n")

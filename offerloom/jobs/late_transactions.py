@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH_PRODUCT
-from offerloom.operators.transactions import IS_LATE, add_totals, features_of_totals, payment_totals
+from offerloom.operators.transactions import IS_LATE, add_totals, features_of_totals, payment_totals, product_payments
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import REQUIRED_COLUMNS, TRANSACTIONS
 from offerloom.sources.table_folder import TableFolder
 
 ON_TIME, CORRECTED = "on_time_totals", "corrected_features"
 
+_IS_ON_TIME = f"NOT ({IS_LATE})"
+
 
 def store_on_time(transactions: DataFrame, store: TableFolder) -> None:
     """Save the features of the payments that arrived within their month, in a form that can be added to."""
-    store.write(ON_TIME, payment_totals(transactions.where(f"NOT ({IS_LATE})")))
+    store.write(ON_TIME, payment_totals(transactions.where(_IS_ON_TIME)))
 
 
 def merge_late(transactions: DataFrame, store: TableFolder) -> DataFrame:
@@ -37,10 +39,18 @@ def current_features(store: TableFolder) -> DataFrame:
     return on_time.join(corrected, CUSTOMER_MONTH_PRODUCT, "left_anti").unionByName(corrected)
 
 
-def run(inputs: Inputs, store: TableFolder, rebuild: bool = False) -> DataFrame:
-    """Merge the late payments and return what changed; ``rebuild`` takes in newly closed months first."""
+def _holds_all_on_time(transactions: DataFrame, store: TableFolder) -> bool:
+    """Payments are only ever added, so equal counts mean that none has arrived on time since the table was saved."""
+    if not store.has(ON_TIME):
+        return False
+    stored = store.read(ON_TIME).selectExpr("coalesce(sum(payment_count), 0)").first()[0]
+    return stored == product_payments(transactions.where(_IS_ON_TIME)).count()
+
+
+def run(inputs: Inputs, store: TableFolder) -> DataFrame:
+    """Bring the on-time table up to date if need be, merge the late payments, and return what they changed."""
     transactions = inputs.table(TRANSACTIONS, [*REQUIRED_COLUMNS[TRANSACTIONS], "loaded_at"])
-    if rebuild or not store.has(ON_TIME):
+    if not _holds_all_on_time(transactions, store):
         store_on_time(transactions, store)
     return merge_late(transactions, store)
 

@@ -17,6 +17,7 @@ def _coded(conversions: DataFrame, product_code: str) -> DataFrame:
 
 
 def exact_code_rows(conversions: DataFrame) -> DataFrame:
+    """Conversions whose product is a catalog code, give or take padding; repeats included."""
     return _coded(conversions, strip("product_converted")).where(one_of("product_code", PRODUCTS))
 
 
@@ -26,10 +27,12 @@ def clean_rows(conversions: DataFrame) -> DataFrame:
 
 
 def clean_pairs(conversions: DataFrame) -> DataFrame:
+    """The distinct customers and products of ``clean_rows``."""
     return clean_rows(conversions).select(CUSTOMER_PRODUCT).distinct()
 
 
 def reported_pairs(conversions: DataFrame) -> DataFrame:
+    """Distinct customers and products exactly as written, so that only a bare code can ever match an offer."""
     return _coded(conversions, "product_converted").select(CUSTOMER_PRODUCT).distinct()
 
 

@@ -36,6 +36,7 @@ def packed_holdings(holdings: DataFrame) -> DataFrame:
 
 
 def holdings_long(holdings: DataFrame) -> DataFrame:
+    """``packed_holdings`` with one row per product."""
     return pick(unpack(packed_holdings(holdings)), *CUSTOMER_MONTH_PRODUCT, "product_count", "has_product")
 
 

@@ -76,10 +76,12 @@ def judge_conversions(files: DataFrame) -> DataFrame:
 
 
 def usable_records(judged: DataFrame) -> DataFrame:
+    """The records in which, and in whose file, no fault was found."""
     return judged.where("file_problem IS NULL AND record_problem IS NULL")
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:
+    """The files of which nothing can be used, each with the reason."""
     return pick(judged.where("file_problem IS NOT NULL"), "file_id", "file_name", reason="file_problem").distinct()
 
 

@@ -45,11 +45,13 @@ def customer_links(known: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 
 
 def holding_shares(holdings: DataFrame) -> DataFrame:
+    """Per product, the share of all raw rows with a positive count."""
     shares = {code: f"avg({indicator(f'nanvl({column}, NULL) > 0')})" for code, column in COUNT_COLUMNS.items()}
     return _report(holdings, [_finding("holding_rate", code, share) for code, share in shares.items()])
 
 
 def propensity_ranges(propensity: DataFrame) -> DataFrame:
+    """Per product, the lowest and highest propensity and how many lie outside 0 to 1."""
     findings = []
     for code, column in PROPENSITY_COLUMNS.items():
         value = f"nanvl({column}, NULL)"

@@ -25,4 +25,5 @@ def by_hit_rate(scored: DataFrame, top_n: int) -> DataFrame:
 
 
 def by_ranking_quality(scored: DataFrame) -> DataFrame:
+    """ROC area and average precision on all unheld products of the test customers."""
     return ranking_quality(_test_candidates(scored), list(COMPARED_MODELS.values()))

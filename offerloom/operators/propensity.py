@@ -16,4 +16,5 @@ def packed_propensity(propensity: DataFrame) -> DataFrame:
 
 
 def propensity_long(propensity: DataFrame) -> DataFrame:
+    """``packed_propensity`` with one row per product."""
     return pick(unpack(packed_propensity(propensity)), *CUSTOMER_MONTH_PRODUCT, "propensity_score")

@@ -115,15 +115,18 @@ def packed_scores(scores: DataFrame, measures: Iterable[str]) -> DataFrame:
 
 
 def propensity_offers(months: DataFrame, top_n: int) -> DataFrame:
+    """Offers by propensity alone, a missing one counting as 0; ties go alphabetically."""
     rows = derive(unpack(months), propensity_score=_PROPENSITY)
     return top_offers(rows, CUSTOMER_MONTH, "propensity_score", top_n, ALPHABETICAL)
 
 
 def baseline_offers(scores: DataFrame, top_n: int) -> DataFrame:
+    """Offers by the rule score; ties go by catalog order."""
     return top_offers(scores, CUSTOMER_MONTH, "recommendation_score", top_n)
 
 
 def hybrid_offers(scores: DataFrame, top_n: int) -> DataFrame:
+    """Offers by the hybrid score; ties go alphabetically."""
     return top_offers(scores, CUSTOMER_MONTH, "hybrid_score", top_n, ALPHABETICAL)
 
 

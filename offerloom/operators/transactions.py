@@ -28,7 +28,8 @@ VARIETY = {"product_unique_channels": "txn_channel", "product_unique_txn_categor
 IS_LATE = "date(loaded_at) > last_day(try_cast(month_period AS DATE))"
 
 
-def _product_payments(transactions: DataFrame) -> DataFrame:
+def product_payments(transactions: DataFrame) -> DataFrame:
+    """The payments that name a customer, a month and a scored product, with their ``amount`` and kinds."""
     payments = derive(
         keyed_rows(transactions),
         {f"is_{kind}": only_if(condition) for kind, condition in KINDS.items()},
@@ -51,14 +52,14 @@ def _measures(variety: Callable[[str, str], str], only: str = "") -> dict[str, s
 def transaction_features(transactions: DataFrame) -> DataFrame:
     """Counts, amounts, kinds and variety of payments per customer, month and product. A bad amount counts as 0."""
     counter = DistinctCounter(transactions, list(VARIETY.values()))
-    payments = counter.prepare(_product_payments(transactions))
+    payments = counter.prepare(product_payments(transactions))
     return payments.groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(_measures(counter.count)))
 
 
 def packed_transaction_features(transactions: DataFrame, names: Collection[str] | None = None) -> DataFrame:
     """All of ``transaction_features``, or the named ones, with one row per customer and month."""
     counter = DistinctCounter(transactions, [VARIETY[name] for name in names or VARIETY if name in VARIETY])
-    payments = counter.prepare(_product_payments(transactions))
+    payments = counter.prepare(product_payments(transactions))
     return aggregate_packed(payments, CUSTOMER_MONTH, partial(_measures, counter.count), names)
 
 
@@ -69,7 +70,7 @@ def payment_totals(transactions: DataFrame) -> DataFrame:
     seen. A key's row is thus no larger than those two code lists, however many payments it has.
     """
     totals = _measures(lambda column, only: f"collect_set({column})") | {"payment_count": "count(*)"}
-    return _product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(totals))
+    return product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(totals))
 
 
 def add_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -171,9 +171,13 @@ def test_datasets_succeed_fail_and_are_skipped_independently(spark, tmp_path, ou
     assert _files(f"{out.path}/datasets/upland") == before
 
 
-def test_merging_late_payments_twice_counts_them_once(bank_dir, bank_sql, out):
-    for _ in range(2):
-        _cli("merge-late", input_dir=bank_dir, output_dir=out.path)
+def test_late_payments_count_once_however_often_they_are_merged(bank_dir, bank_sql, out, tmp_path):
+    until_may = [row for row in made_up_bank.build()[schemas.TRANSACTIONS] if row["loaded_at"].month <= 5]
+    _cli("merge-late", input_dir=made_up_bank.save({schemas.TRANSACTIONS: until_may}, tmp_path), output_dir=out.path)
+    _cli("merge-late", input_dir=bank_dir, output_dir=out.path)
+    on_time = _files(out.path_of(late_transactions.ON_TIME))
+    _cli("merge-late", input_dir=bank_dir, output_dir=out.path)
+    assert _files(out.path_of(late_transactions.ON_TIME)) == on_time
     assert_same_rows(late_transactions.current_features(out).toArrow(), bank_sql.result("txn_product_features"))
 
 
