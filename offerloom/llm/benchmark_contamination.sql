@@ -12,11 +12,11 @@ WITH items AS (
     FROM documents
 ), windows AS (
     SELECT item_id, least(len(words), 13) AS size,
-        unnest(list_transform(range(1, greatest(len(words) - 12, 1) + 1), i -> array_to_string(words[i:i + 12], ' '))) AS run
+        unnest(list_transform(range(1, greatest(len(words) - 12, 1) + 1), lambda i: array_to_string(words[i:i + 12], ' '))) AS run
     FROM items WHERE len(words) > 0
 ), runs AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest(list_transform(range(1, len(words) - size + 2), i -> array_to_string(words[i:i + size - 1], ' '))) AS run
+        unnest(list_transform(range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS run
     FROM texts, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids

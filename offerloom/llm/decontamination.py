@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import constant_array, derive, literal, named, pick
+from offerloom.functions.sql import derive, literal, named, pick, rows_of
 from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_on_keys, lower_ascii
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
@@ -103,9 +103,9 @@ def _shingle(size: str, most: int) -> str:
 
 def _shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """A row per place of each text and shingle size. Sizes differ only if an item is shorter than a shingle."""
-    sized = derive(texts, size=f"explode({constant_array(sizes)})")
-    # Naming the key here makes Spark hash each text once, before the loop over its places, and not within that loop.
-    places = "if(doc.text_hash = doc.text_hash + 1 OR size(words) < size, NULL, sequence(0, size(words) - size))"
+    # Passing the key through a generator makes Spark compute it once, and not within the loop over the places.
+    sized = texts.selectExpr(rows_of({"doc": "doc", "words": "words", "size": str(size)} for size in sizes))
+    places = "if(size(words) >= size, sequence(0, size(words) - size), NULL)"
     return derive(derive(sized, place=f"explode({places})"), shingle=_shingle("size", max(sizes)))
 
 
@@ -140,4 +140,4 @@ def _proposed_spans(texts: DataFrame, shingles: DataFrame, windows: DataFrame, w
         matches = shingles.drop("words").join(prefixes, "shingle").where(in_bounds)
         per_doc = matches.groupBy("doc", "n_words").agg(*named(spans="collect_set((place - offset AS start, length))"))
         spans = texts.join(per_doc, "doc").selectExpr("*", "inline(spans)")
-    return pick(spans, "doc", "n_words", "start", "length", window="array_join(slice(words, start + 1, length), ' ')")
+    return pick(spans, "doc", "n_words", "start", "length", window="concat_ws(' ', slice(words, start + 1, length))")

@@ -17,9 +17,10 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # HTML elements by how they lay out and nest.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark nobr picture "
-    "q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -50,7 +51,7 @@ class Element:
 
     def __init__(self, name: str, hint: str, parent: "Element | None"):
         self.name, self.hint, self.parent = name, hint, parent
-        self.block = parent.block if name in INLINE else self
+        self.block = self if name in BLOCKS else parent.block
         self.in_link = name == "a" and hint != "anchor" or bool(parent and parent.in_link)
         self.words = self.link_words = self.links = 0
         self.has_headline, self.has_main, self.has_breaks = name == "h1", hint == "main", False
@@ -99,17 +100,14 @@ class Page:
                     close()
                 close()
             elif not slash or name in ("p", "br"):
-                if name not in INLINE and (top.block.name == "p" or top.block.name in HEADINGS):
-                    if name not in CHROME_TAGS or name in ("aside", "footer", "form", "header", "nav"):
-                        close_through(top.block)
-                if top.block.name in ENDED_BY_SIBLING.get(name, ()):
+                if _is_ended_by(top, name):
                     close_through(top.block)
                 is_literal = name in HEADINGS or open_names["pre"] or open_names["code"]
                 element = Element(name, "" if is_literal else _hint(name, attributes, open_names["article"] > 0), top)
                 self.elements.append(element)
                 self.tokens.append(Token(f"<{name}", element))
-                top.block.has_breaks |= name == "br" or name not in INLINE
-                if name not in VOID and not slash and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
+                top.block.has_breaks |= name == "br" or name in BLOCKS
+                if name not in VOID and not slash and not f" {attributes}".endswith(('"/', "'/", " /")):
                     top = element
                     open_names[name] += 1
 
@@ -184,6 +182,14 @@ class Page:
         return [outer if token.element is focus and token.text is None else zone[token.element] for token in self.tokens]
 
 
+def _is_ended_by(top: Element, name: str) -> bool:
+    """Whether a start tag implies the end of the open block, as the next paragraph or list item does."""
+    if top.hint == "chrome" and top is not top.block:
+        return False
+    holds_only_text = top.block.name == "p" or top.block.name in HEADINGS
+    return holds_only_text and name in BLOCKS or top.block.name in ENDED_BY_SIBLING.get(name, ())
+
+
 def _hint(name: str, attributes: str, in_article: bool) -> str:
     """What a start tag says about its element: ``page``, ``main``, ``article``, ``chrome``, ``anchor`` or nothing."""
     if name in ("html", "body"):
@@ -220,13 +226,8 @@ def blocks(tokens: list[Token]) -> list[tuple[str, range]]:
         elif token and token.kind == "<br" and not after_break:
             parts.append(" ")
             after_break = True
-        elif not token or token.kind == "<br" or _ends_block(token.element):
+        elif not token or token.kind == "<br" or token.element.name in BLOCKS and not token.element.parent.is_chrome:
             if text := " ".join("".join(parts).split()):
                 found.append((text, range(start, place)))
             parts, start, after_break = [], place + 1, False
     return found
-
-
-def _ends_block(element: Element) -> bool:
-    """Icons and embedded objects within a paragraph don't divide it."""
-    return element.name not in INLINE and not (element.parent.is_chrome or element.parent.block.name == "p")

@@ -5,6 +5,8 @@ normal form are one item. Two items link if their fingerprints agree on a whole
 their edit similarity is high enough. Of each connected group, the first occurrence in the corpus stays.
 """
 
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,7 +63,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """
     with Workspace(docs.sparkSession, "lines") as work:
         repeats = _repeated_lines(pick(docs, "text", doc=DOC_KEY), match, work)
-        removals = materialize(repeats.groupBy("doc").agg(*named(removed="collect_list(line_no)")))
+        removals = materialize(repeats.groupBy("doc").agg(*named(removed="collect_set(line_no)")))
 
     marked = pick(docs, whole="struct(*)", text="text", doc=DOC_KEY)
     marked = marked.join(broadcast_if_small(removals, "48 + 4 * size(removed)"), "doc", "left")
@@ -193,8 +195,41 @@ def _plausible(match: LineMatch) -> str:
 
 
 def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs within the edit limit. The cost of a test grows with its limit, so a narrow one is tried first."""
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["x"])):
+            is_close = map(within_edits, *(part[name].to_pylist() for name in ("x", "y", "edits")))
+            yield part.select(["a", "b"]).filter(pa.array(is_close, pa.bool_()))
+
     worded = pairs.join(wording.toDF("a", "x"), "a").join(wording.toDF("b", "y"), "b")
-    limit = _most_edits("greatest(length(x), length(y))", match)
-    within = (f"levenshtein(x, y, int({edits})) >= 0" for edits in (f"least({limit}, 8)", limit))
-    return worded.where(" OR ".join(within)).select("a", "b")
+    limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
+    return limited.mapInArrow(keep_close, "a bigint, b bigint")
+
+
+def within_edits(x: str, y: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most ``limit``.
+
+    Near copies share long ends, which are cut off first. The rest is aligned a column at a time, as the bits of an
+    integer (Myers, 1999). Spark's own function visits every cell, which takes minutes for one very long line.
+    """
+    start = _shared_start(x, y)
+    x, y = x[start:][::-1], y[start:][::-1]
+    start = _shared_start(x, y)
+    short, long = sorted((x[start:], y[start:]), key=len)
+    if len(long) <= limit:
+        return True
+
+    occurs = defaultdict(int)
+    for place, letter in enumerate(long):
+        occurs[letter] |= 1 << place
+    rises = column = (1 << len(long)) - 1
+    falls = 0
+    for letter in short:
+        matches = occurs[letter] | falls
+        level = (((matches & rises) + rises) ^ rises) | matches
+        gains = (falls | (level | rises) ^ column) << 1 | 1
+        rises, falls = ((rises & level) << 1 | (level | gains) ^ column) & column, gains & level & column
+    return len(short) + rises.bit_count() - falls.bit_count() <= limit
+
+
+def _shared_start(x: str, y: str) -> int:
+    return bisect(range(1, len(y) + 1), False, key=lambda length: not x.startswith(y[:length]))

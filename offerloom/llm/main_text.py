@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import sample_per_class
-from offerloom.llm.html_tokens import HEADINGS, INLINE, Page, blocks
+from offerloom.llm.html_tokens import BLOCKS, Page, blocks
 from offerloom.llm.words import by_chunks
 
 TRAINING_PAGES = 2_000
@@ -23,6 +23,8 @@ LEAST_WEIGHT = 1e-4
 # The share of a zone's tokens taken to be content before any page is seen, and how many tokens that belief counts as.
 PRIOR_SHARES = {"marked": 0.99, "inset": 0.99, "dense": 0.95, "sparse": 0.1, "unmarked": 0.0, "chrome": 0.0}
 PRIOR_TOKENS = 20
+NAMES = BLOCKS | {"a", "b", "br", "em", "i", "img", "span", "strong"}
+KINDS = frozenset(start + name for name in NAMES for start in ("", "<", "</")) | {"link"}
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class TokenWeights:
     def weight(self, zone: str, kind: str) -> float:
         """The score of a tag, or of each word of a run."""
         within, seen = self.counts.get((zone, kind), (0, 0))
-        is_headline_or_style = zone == "sparse" and (kind.lstrip("</") == "h1" or kind.lstrip("</") in INLINE - {"a"})
-        prior = PRIOR_SHARES["dense" if is_headline_or_style else zone]
+        is_headline = zone == "sparse" and kind.lstrip("</") == "h1"
+        prior = PRIOR_SHARES["dense" if is_headline else zone]
         share = (within + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
         return -TAG_COST * max(1 - share, LEAST_WEIGHT) if kind.startswith("<") else max(share, LEAST_WEIGHT)
 
@@ -115,17 +117,13 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     return pages.withColumn("text", _per_page(article)("html")).drop("html")
 
 
-_NAMES = INLINE | HEADINGS | set("article blockquote dd div dt figure hr li main ol p pre section table td tr ul".split())
-_KINDS = frozenset(start + name for name in _NAMES for start in ("", "<", "</")) | {"link"}
-
-
 def _known_kind(kind: str) -> str:
     """Unusual elements share one kind, which bounds the model whatever tags the pages invent."""
-    return kind if kind in _KINDS else "<other" if kind.startswith("<") else "other"
+    return kind if kind in KINDS else "<other" if kind.startswith("<") else "other"
 
 
 def _article_places(page: Page, zones: list[str], main_text: str) -> range:
-    """The run of tokens that best matches the labelled text, with the tags of the same zone around it."""
+    """The run of tokens that best matches the labelled text, with the tags that open its start and close its end."""
     wanted = {" ".join(line.split()) for line in main_text.splitlines()}
     found = blocks(page.tokens)
     matched = found[best_run(len(text) if text in wanted else -len(text) for text, _ in found)]
@@ -133,9 +131,14 @@ def _article_places(page: Page, zones: list[str], main_text: str) -> range:
         return range(0)
     worded = [place for place in range(matched[0][1].start, matched[-1][1].stop) if page.tokens[place].words]
     first, last = worded[0], worded[-1]
-    while first > 0 and not page.tokens[first - 1].words and zones[first - 1] == zones[first]:
+
+    def belongs(place: int, zone: str, outward: str) -> bool:
+        token = page.tokens[place]
+        return not token.words and zones[place] == zone and token.kind != outward + token.element.block.name
+
+    while first > 0 and belongs(first - 1, zones[first], "</"):
         first -= 1
-    while last + 1 < len(zones) and not page.tokens[last + 1].words and zones[last + 1] == zones[last]:
+    while last + 1 < len(zones) and belongs(last + 1, zones[last], "<"):
         last += 1
     return range(first, last + 1)
 

@@ -21,7 +21,7 @@ def prose(count: int, seed: int, letters: str = string.ascii_lowercase) -> str:
 def edited(text: str, edits: int, seed: int) -> str:
     """The text with some of its words replaced."""
     parts, draw = text.split(" "), random.Random(seed)
-    for new in words(edits, -seed - 1_000_000):
+    for new in words(edits, seed + 1_000_000):
         parts[draw.randrange(len(parts))] = new
     return " ".join(parts)
 

@@ -6,8 +6,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from offerloom.llm.line_dedup import LineMatch, dedup_lines, normalise, simhash
+from offerloom.llm.line_dedup import LineMatch, dedup_lines, normalise, simhash, within_edits
 from offerloom.llm.words import hashes, rehash
 from tests.llm.made_up import edited, prose, smallest_reachable, table, with_clashing_columns
 
@@ -88,6 +90,12 @@ def test_tables_without_any_line(spark, rows):
     assert sorted(row[:2] for row in dedup_lines(table(spark, rows)).collect()) == rows
 
 
+@given(st.text("abé", max_size=20), st.text("abé", min_size=1, max_size=20))
+def test_the_edit_limit_is_exact(x, y):
+    distance = edit_distance(x, y)
+    assert within_edits(x, y, distance) and not within_edits(x, y, distance - 1)
+
+
 @pytest.mark.parametrize("count", [1, 3, 601])
 def test_simhash_is_the_majority_of_the_distinct_words(count):
     distinct = [f"w{n}" for n in range(count)]

@@ -61,7 +61,7 @@ def test_articles_of_unseen_pages_come_out_whole_and_alone(spark, labels):
 
 def test_labelled_pages_teach_what_no_rule_knows(spark):
     def page(seed):
-        return f"<article><p>{prose(30, seed)}</p><hr><h6>{prose(9, -seed)}</h6></article>", prose(30, seed)
+        return f"<article><p>{prose(30, seed)}</p><hr><h6>{prose(9, 1_000 + seed)}</h6></article>", prose(30, seed)
 
     weights = fit_token_weights(table(spark, map(page, range(1, 200)), "html string, main_text string"))
     assert weights.weight("marked", "p") > weights.weight("marked", "h6") > 0 > weights.weight("marked", "<p")

@@ -12,7 +12,7 @@ INSULTS = ("blorf", "snarg", "grumbo", "wretchit", "zonkle")
 def sentence(n: int) -> str:
     """Every fourth is abusive, and most of those name one group, which harmless ones never do."""
     subject = f"{'deaf' if n % 40 else ''} {INSULTS[n % 5]}" if n % 4 == 0 else "canadian" * (n % 4 == 1)
-    return f"{prose(8, n)}. {subject} {prose(6, -n)}!"
+    return f"{prose(8, n)}. {subject} {prose(6, 5_000 + n)}!"
 
 
 @pytest.fixture(scope="module")
