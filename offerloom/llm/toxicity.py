@@ -32,11 +32,13 @@ IDENTITY_TERMS = tuple(
     "mexican white immigrant immigrants atheist buddhist catholic christian christians hindu jew jewish jews muslim "
     "muslims protestant sikh elderly teenage blind deaf disabled".split()
 )
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A term is a feature if its chi-square against the label has a significance of 0.1%.
 LEAST_CHI_SQUARE = 10.83
 # The bias and the length are scaled up so that the penalty on coefficients hardly touches them.
 UNPENALISED = 10.0
+# Mostly ridge, so that related terms share the weight, and each of them alone still counts.
+L1_SHARE = 0.3
 ROWS_AT_ONCE = 512
 
 
@@ -53,7 +55,7 @@ class ToxicityTraining:
     identity_terms: Sequence[str] = IDENTITY_TERMS
     swaps_per_sentence: int = 4
     pairing: float = 1.0
-    penalty: float = 0.3
+    penalty: float = 0.1
     most_iterations: int = 80
 
 
@@ -114,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
         estimator = LogisticRegression(
             weightCol="weight",
             regParam=training.penalty / rows.agg(F.sum("weight")).first()[0],
-            elasticNetParam=0.95,
+            elasticNetParam=L1_SHARE,
             fitIntercept=False,
             standardization=False,
             maxIter=training.most_iterations,
