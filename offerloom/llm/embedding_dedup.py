@@ -64,9 +64,9 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent(), au
             logging.getLogger(__name__).warning("the neighbour graph has a recall of only %.3f", recall)
 
         placed = derive(nodes.drop("vector").join(linked, "node", "left"), component="coalesce(component, node)")
-        names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        results = derive(placed.join(names, "component"), n_links="copies - 1 + coalesce(partners, 0)")
-        results = results.where("n_links > 0").select("digest", "copies", "n_links", "component_id")
+        placed = derive(placed, n_links="copies - 1 + coalesce(partners, 0)").where("n_links > 0")
+        names = placed.groupBy("component").agg(*named(component_id="min(first_id)", n="count(*)"))
+        results = Lookup(names, ["component"], "n").attach(placed).select("digest", "copies", "n_links", "component_id")
         rows = Lookup(results, ["digest"], "copies").attach(keyed.where("digest IS NOT NULL").drop("vector"))
         rows = rows.unionByName(keyed.where("digest IS NULL").select("vec_id"), allowMissingColumns=True)
     rows = pick(rows, "vec_id", n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, vec_id)")
