@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, pick
-from offerloom.operators.lookup import BROADCAST_BYTES
+from offerloom.operators.lookup import BROADCAST_BYTES, Lookup
 from offerloom.runtime import scratch_folder
 
 
@@ -55,12 +55,12 @@ def join_on_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFr
 def sample_per_class(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
     """``key`` and ``label`` of at most ``most`` keys of each label, chosen by hash, whatever the order of the rows.
 
-    The window sees only the keys whose hash is under a threshold, about twice ``most`` of even the largest class.
+    Only the keys whose hash is under a threshold are shuffled, about twice ``most`` of even the largest class.
     """
-    keys = rows.select(key, label).dropna().distinct()
-    sizes = keys.groupBy(label).agg(F.count("*").alias("class_size"))
+    keys = rows.select(key, label).dropna()
+    sizes = Lookup(keys.groupBy(label).agg(F.count("*").alias("class_size")), [label], "class_size")
     luck = f"shiftrightunsigned(xxhash64({key}), 11) / {2**53}D"
-    likely = keys.join(sizes, label).where(f"{luck} * class_size <= {2 * most + 100}")
+    likely = sizes.attach(keys).where(f"{luck} * class_size <= {2 * most + 100}").distinct()
     ranked = derive(likely, place=f"row_number() OVER (PARTITION BY {label} ORDER BY {luck}, {key})")
     return ranked.where(f"place <= {most}").select(key, label, "class_size")
 
