@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each is saved as Parquet in a new folder under ``output_dir`` and read back."""
+    """Apply the stages to the documents, saving each as Parquet in a new folder under ``output_dir``."""
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:

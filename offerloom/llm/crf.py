@@ -83,7 +83,7 @@ def forward_backward(scores: np.ndarray, counts: np.ndarray, transitions: np.nda
 
 
 def _by_step(counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Lay out first words, then second words and so on, longest chain first: each word's slot, and where steps begin."""
+    """Lay out first words, then second ones and so on, longest chain first: each word's slot, and the steps' bounds."""
     pieces = -(-counts // CHAIN_WORDS)
     lengths = (np.repeat(counts, pieces) + places(pieces)) // np.repeat(pieces, pieces)
     ranks = np.argsort(np.argsort(-lengths, kind="stable"))

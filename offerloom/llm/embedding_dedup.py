@@ -119,7 +119,8 @@ def _count_in_crowds(crowds: DataFrame, threshold: float, work: Workspace) -> Da
         partners[left], partners[right] = is_link @ copies[right], copies[left] @ is_link
         return tile.select(["node", "component"]).append_column("partners", [partners])
 
-    tiles = tiled.select("component", "low", "high", "block", "node", "copies", "vector").groupBy("component", "low", "high")
+    key = ("component", "low", "high")
+    tiles = tiled.select(*key, "block", "node", "copies", "vector").groupBy(*key)
     return in_core.unionByName(tiles.applyInArrow(count, "node bigint, component bigint, partners bigint"))
 
 
@@ -149,7 +150,8 @@ def _audited_recall(nodes: DataFrame, linked: DataFrame, threshold: float, n_pro
         for block in (batch.slice(start, TILE_SIDE) for batch in batches for start in range(0, len(batch), TILE_SIDE)):
             for pool in pools.keys() & block["pool"].unique().to_pylist():
                 (probe, unit), rows = pools[pool], block.filter(pc.equal(block["pool"], pool))
-                is_link = (unit @ directions(rows["vector"]).T >= threshold) & (probe[:, None] != rows["node"].to_numpy())
+                is_other = probe[:, None] != rows["node"].to_numpy()
+                is_link = (unit @ directions(rows["vector"]).T >= threshold) & is_other
                 partners = is_link @ rows["copies"].to_numpy()
                 yield pa.record_batch({"node": probe[partners > 0], "actual": partners[partners > 0]})
 

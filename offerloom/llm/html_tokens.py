@@ -59,7 +59,7 @@ class Element:
 
 
 class Token(NamedTuple):
-    """A tag, whose ``kind`` is like ``<p`` or ``</p``, or a run of ``text``, whose kind is ``link`` or its block's name."""
+    """A tag, of a ``kind`` like ``<p`` or ``</p``, or a run of ``text``, whose kind is ``link`` or its block's name."""
 
     kind: str
     element: Element
@@ -179,7 +179,7 @@ class Page:
                 zone[element] = "inset" if is_inside else "chrome"
             else:
                 zone[element] = inner if is_inside else outer
-        return [outer if token.element is focus and token.text is None else zone[token.element] for token in self.tokens]
+        return [outer if element is focus and text is None else zone[element] for _, element, text, _ in self.tokens]
 
 
 def _is_ended_by(top: Element, name: str) -> bool:

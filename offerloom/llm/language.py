@@ -23,7 +23,8 @@ MOST_LANGUAGES = 256
 SPANS_PER_SHARD, SPANS_PER_STEP = 2_000, 64
 LEARNING_RATE = 0.3
 PREDICTION = (
-    "lang_pred string, score double, n_words bigint, spans array<struct<first_word bigint, n_words bigint, lang string>>"
+    "lang_pred string, score double, n_words bigint, "
+    "spans array<struct<first_word bigint, n_words bigint, lang string>>"
 )
 
 

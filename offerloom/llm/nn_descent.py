@@ -121,7 +121,8 @@ def _introduce(guests: DataFrame, reach: int) -> DataFrame:
                 np.fill_diagonal(close, -np.inf)
                 best = np.argsort(-close, axis=1)[:, : room[window].max()]
                 close = np.take_along_axis(close, best, axis=1)
-                left, place = np.nonzero((close > worst[window, None]) & (np.arange(best.shape[1]) < room[window, None]))
+                has_room = np.arange(best.shape[1]) < room[window, None]
+                left, place = np.nonzero((close > worst[window, None]) & has_room)
                 found.append((node[window][left], node[window][best[left, place]], close[left, place]))
             if found:
                 yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "neighbor", "cosine"])

@@ -32,6 +32,7 @@ IDENTITY_TERMS = tuple(
     "mexican white immigrant immigrants atheist buddhist catholic christian christians hindu jew jewish jews muslim "
     "muslims protestant sikh elderly teenage blind deaf disabled".split()
 )
+SENTENCE_END = r"[.!?]+\s|\n"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A term is a feature if its chi-square against the label has a significance of 0.1%.
 LEAST_CHI_SQUARE = 10.83
@@ -130,7 +131,7 @@ def counterfactual_pairs(docs: DataFrame, training: ToxicityTraining = ToxicityT
     """Each sentence that names a group as ``text``, beside copies that name a randomly chosen one as ``other``."""
     terms = training.identity_terms
     mention = literal(rf"(?iu)(?<!\pL)(?:{'|'.join(map(re.escape, terms)) or '(?!)'})(?!\pL)")
-    sentences = pick(docs, text=rf"explode(split(text, {literal(r'[.!?]+\s|\n')}))").where(f"text RLIKE {mention}")
+    sentences = pick(docs, text=f"explode(split(text, {literal(SENTENCE_END)}))").where(f"text RLIKE {mention}")
     swaps = derive(sentences.distinct(), swap=f"explode(sequence(1, {training.swaps_per_sentence}))")
     substitute = f"get({constant_array(terms or [''])}, int(pmod(xxhash64(text, swap), {len(terms) or 1})))"
     return pick(swaps, "text", other=f"regexp_replace(text, {mention}, {substitute})")
@@ -174,13 +175,14 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, most: int) ->
     counts = counts.groupBy("term").agg(*named(n="double(sum(n))", toxic="double(sum(toxic))"))
     total = n_clean + n_toxic
     excess = f"(toxic * {total} - n * {n_toxic} - {total / 2}D)"
-    rated = derive(counts, chi_square=f"try_divide({total} * pow({excess}, 2), n * ({total} - n) * {n_clean * n_toxic})")
+    variance = f"n * ({total} - n) * {n_clean * n_toxic} / {total}"
+    rated = derive(counts, chi_square=f"try_divide(pow({excess}, 2), {variance})")
     telling = rated.where(f"{excess} > 0 AND chi_square >= {LEAST_CHI_SQUARE}")
     return [row.term for row in telling.orderBy(F.desc("chi_square"), "term").limit(most).collect()]
 
 
 def _feature_rows(rows: DataFrame, terms: list[str]) -> DataFrame:
-    """The features of ``text``, less those of ``other`` where there is one. The bias comes last, and cancels in a pair."""
+    """The features of ``text``, less those of ``other`` if there is one. The bias comes last, and cancels in a pair."""
     known = pa.array(terms, pa.string())
 
     def features(texts: pa.Array) -> np.ndarray:
@@ -195,7 +197,7 @@ def _feature_rows(rows: DataFrame, terms: list[str]) -> DataFrame:
             for part in (chunk.slice(start, ROWS_AT_ONCE) for start in range(0, len(chunk), ROWS_AT_ONCE)):
                 is_pair = part["other"].is_valid().to_numpy(zero_copy_only=False)
                 matrix = features(part["text"]) - features(part["other"]) * is_pair[:, None]
-                vectors = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float32()))
+                vectors = pa.array(list(matrix), pa.list_(pa.float32()))
                 yield pa.record_batch({"label": part["label"], "weight": part["weight"], "features": vectors})
 
     converted = rows.mapInArrow(convert, "label int, weight double, features array<float>")

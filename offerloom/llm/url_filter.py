@@ -107,7 +107,8 @@ def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def seed_hosts(hosts: DataFrame, spam_words: Sequence[str] = SPAM_HOST_WORDS) -> DataFrame:
     """Blocked: hosts named after spam, and those on which rules block most pages. Trusted: where they allow most."""
     spam_name = literal(rf"(^|[^a-z])({'|'.join(map(re.escape, spam_words)) or '(?!)'})([^a-z]|$)")
-    verdict = first_match([(f"host RLIKE {spam_name} OR 2 * blocked > n", f"'{BLOCK}'"), ("2 * allowed > n", f"'{ALLOW}'")])
+    is_blocked = f"host RLIKE {spam_name} OR 2 * blocked > n"
+    verdict = first_match([(is_blocked, literal(BLOCK)), ("2 * allowed > n", literal(ALLOW))])
     return pick(hosts, "host", verdict=verdict).dropna()
 
 

@@ -6,7 +6,9 @@ from collections.abc import Iterable
 
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own intermediate or result columns.
-CLASHING = "key whole listed payload row_hash copies doc node bucket words lines removed path slot shard rate score n".split()
+CLASHING = (
+    "key whole listed payload row_hash copies doc node bucket words lines removed path slot shard rate score n".split()
+)
 
 
 def words(count: int, seed: int, letters: str = string.ascii_lowercase) -> list[str]:

@@ -34,8 +34,9 @@ def test_overlap_equals_brute_force_with_or_without_a_broadcast(spark, monkeypat
     long, other = words(40, 1), prose(13, 2)
     items = [(10, " ".join(long)), (9, " ".join(long[20:])), (2, other), (2, other), (3, "Solo"), (4, "two Words")]
     items += [(5, None), (6, "?!"), (None, "no name here"), (7, "la " * 15), (8, "Él dijo"), (11, prose(200, 3))]
-    texts = [None, "", "solo", "two", "TWO-words, two_words", "él dijo", "Él DIJO", "la " * 12, "la " * 30, "no name here"]
-    texts += [" ".join(long[:12]), ", ".join(long[5:35]).upper(), " ".join(long[:13] + ["x"] + long[14:]), prose(200, 3)]
+    texts = [None, "", "solo", "two", "TWO-words, two_words", "él dijo", "Él DIJO", "la " * 12, "la " * 30]
+    texts += ["no name here", prose(200, 3)]
+    texts += [" ".join(long[:12]), ", ".join(long[5:35]).upper(), " ".join(long[:13] + ["x"] + long[14:])]
     # 13 of 260 words are a twentieth, and 13 of 261 are not.
     texts += [f"{prose(247, 4)} {other}", f"{other} {prose(248, 4)}", f"{prose(60_000, 5)} {other}"]
     rows = [*enumerate(texts), (2, "solo"), (2, "not this"), (None, "solo again")]

@@ -39,7 +39,8 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
 
 def test_descent_finds_what_a_poor_start_missed_and_enlarges_full_lists(spark):
     vectors = clustered([12] * 20, noise=0.05, seed=1)
-    nodes = table(spark, ((n, "", v) for n, v in enumerate(vectors.tolist())), "node long, pool string, vector array<float>")
+    rows = ((n, "", vector) for n, vector in enumerate(vectors.tolist()))
+    nodes = table(spark, rows, "node bigint, pool string, vector array<float>")
     poor = Descent(neighbors=3, trees=2, leaf_size=1)
     with Workspace(spark, "test") as work:
         start = work.save(seed_graph(nodes, None, poor, 0))

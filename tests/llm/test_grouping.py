@@ -49,7 +49,8 @@ def test_a_crowd_is_united_with_a_linear_number_of_tests(spark):
         return pairs
 
     with Workspace(spark, "test") as work:
-        members = work.save(spark.range(3_000).selectExpr("0L AS bucket", "id AS node", "0 AS rank", "struct(id) AS sketch"))
+        columns = ("0L AS bucket", "id AS node", "0 AS rank", "struct(id) AS sketch")
+        members = work.save(spark.range(3_000).selectExpr(*columns))
         found = buckets.link_within_buckets(members, "true", verify, work)
         assert found.groupBy("component").count().first()["count"] == 3_000
     assert sum(tested) == 2_999

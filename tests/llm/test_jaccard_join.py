@@ -25,7 +25,8 @@ def brute_force(texts: list, rule: Similarity) -> set[tuple]:
 @pytest.mark.parametrize("rule", [Similarity(), Similarity(shingle_words=2, percent=50)])
 def test_components_equal_brute_force(spark, rule):
     base, passage, drift = prose(150, 1), prose(70, 2), words(400, 3)
-    texts = [None, "", " \n\t", "", "one", "ONE", "one two", "one\x0btwo", "É", "é", "a\xa0b", "a b", "ha " * 900, "ha " * 5]
+    texts = [None, "", " \n\t", "", "one", "ONE", "one two", "one\x0btwo", "É", "é", "a\xa0b", "a b"]
+    texts += ["ha " * 900, "ha " * 5]
     texts += [edited(base, n % 5, n) for n in range(60)]
     texts += [f"{prose(n, 100 + n)} {passage}" for n in range(40)]
     texts += [" ".join(drift[start : start + 100]) for start in range(0, 100, 10)]
@@ -46,7 +47,8 @@ def test_rows_with_repeated_or_null_ids_are_judged_by_their_own_text(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(5, a), (3, b), (None, c), (8, d), (9, None), (9, None)])
+    expected = [(5, a), (3, b), (None, c), (8, d), (9, None), (9, None)]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
 
 
 def test_empty_table(spark):

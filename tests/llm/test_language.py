@@ -19,8 +19,10 @@ def written(lang: str, count: int, seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    rows = [(n, f"{written(lang, 30, n)} oao {written(lang, 30, 500 + n)}", lang) for n, lang in enumerate(list(ALPHABETS) * 30)]
-    return table(spark, [*rows, rows[0], (None, "zz", "dd"), (900, "12", "ee"), (901, None, "ff"), (902, "zz", None)], LABELLED)
+    languages = enumerate(list(ALPHABETS) * 30)
+    rows = [(n, f"{written(lang, 30, n)} oao {written(lang, 30, 500 + n)}", lang) for n, lang in languages]
+    odd = [rows[0], (None, "zz", "dd"), (900, "12", "ee"), (901, None, "ff"), (902, "zz", None)]
+    return table(spark, rows + odd, LABELLED)
 
 
 @pytest.fixture(scope="module")

@@ -9,10 +9,12 @@ from offerloom.llm.main_text import TokenWeights, best_run, extract_main_text, f
 from tests.llm.made_up import prose, table, with_clashing_columns, words
 
 PAGES = "page_id bigint, html string"
+SCRAPS = '< > </ <p> </p> <br> </br> <b> </b> <li> <h1> <article> </html> <nav> <a = " <!-- a &'.split()
 LAYOUTS = {
     "semantic": """<header><h1>{site}</h1><nav>{menu}</nav></header><div class="cookie-bar"><p>{notice}</p></div><main>
         <article><header><h1>{title}</h1></header>{first}<div class="ad">{advert}</div>{rest}<footer>{site}</footer>
-        </article><section id="comments"><article><p>{comment}</p></article></section></main><aside><p>{notice}</aside>""",
+        </article><section id="comments"><article><p>{comment}</p></article></section></main>
+        <aside><p>{notice}</aside>""",
     "named": """<body class="has-sidebar"><div id="menu">{menu}</div><div class="layout-with-sidebar"><div class="post">
         <h1>{title}</h1><div class="body">{first}<form><label>{advert}</label></form>{rest}</div></div>
         <div class="comment-list"><p>{comment}</p></div><div class="sidebar"><p>{notice}</p></div></div>""",
@@ -20,7 +22,8 @@ LAYOUTS = {
         {first}{menu}{rest}</div><div class="q4"><div><b><a href="/u">{site}</a></b><p>{advert}</p></div>
         <div><b><a href="/u">{site}</a></b><p>{notice}</p></div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}</tr><tr><td>{notice}</table>""",
-    "unclosed": """<div class="ad">{advert}</div><article><h1>{title}</h1>{first}<b>{rest}</article><div><p>{comment}""",
+    "unclosed": """<div class="ad">{advert}</div><article><h1>{title}</h1>{first}<b>{rest}</article>
+        <div><p>{comment}""",
 }
 
 
@@ -89,7 +92,7 @@ def test_markup_references_white_space_and_odd_pages(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <br> </br> <b> </b> <li> <h1> <article> </html> <nav> <a = \" <!-- a &".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_parses(pieces):
     page = Page("".join(pieces))
     assert len(page.zones(page.marked())) == len(page.tokens)

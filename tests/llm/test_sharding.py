@@ -14,7 +14,8 @@ def split(rows: list, limit: int, bucket: int = 1, depth: int = 0) -> dict:
 
 
 def test_shards_equal_recursive_splitting(spark):
-    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('é', int(if(id % 50 = 0, 490 + id / 25, id % 40))) AS text")
+    text = "repeat('é', int(if(id % 50 = 0, 490 + id / 25, id % 40))) AS text"
+    docs = spark.range(600).selectExpr("id AS doc_id", text)
     hashed = docs.selectExpr("doc_id", "xxhash64(0, doc_id) AS hash", "octet_length(text) AS size").collect()
     sharded = assign_shards(docs, 1_000)
     assert not runs_python(sharded)
@@ -25,7 +26,10 @@ def test_shards_equal_recursive_splitting(spark):
 
 def test_growth_moves_rows_only_into_halves_of_their_shard(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "'0123456789' AS text")
-    before, after = ({r.doc_id: bin(r.shard_id) for r in assign_shards(d, 300).collect()} for d in (docs.limit(200), docs))
+    before, after = (
+        {row.doc_id: bin(row.shard_id) for row in assign_shards(some, 300).collect()}
+        for some in (docs.where("doc_id < 200"), docs)
+    )
     assert all(after[doc_id].startswith(bits) for doc_id, bits in before.items())
 
 
@@ -43,5 +47,6 @@ def test_written_shards_hold_every_row_and_fit_even_with_many_repeats(spark, tmp
 
 
 def test_small_and_empty_tables(spark):
-    assert assign_shards(table(spark, [(1, "ab"), (2, "cd")]), 4).select(*SHARD_COLUMNS).collect() == [(1, 0, 4, False)] * 2
+    at_the_limit = assign_shards(table(spark, [(1, "ab"), (2, "cd")]), 4)
+    assert at_the_limit.select(*SHARD_COLUMNS).collect() == [(1, 0, 4, False)] * 2
     assert assign_shards(table(spark, [])).collect() == []

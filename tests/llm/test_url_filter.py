@@ -32,7 +32,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_links_are_the_endorsed_absolute_anchors(spark):
-    html = """<a href="/own">x</a><A class=k HREF='HTTP://One.test/p'>x</A><a href=//two.test>x</a><a href="//two.test/b">
+    html = """<a href="/own">x</a><A class=k HREF='HTTP://One.test/p'>x</A>
+        <a href=//two.test>x</a><a href="//two.test/b">
         <a href="http://no.test" rel="ugc nofollow"></a><!-- <a href="http://no.test"> --><a data-href="http://no.test">
         <script>"<a href='http://no.test'>"</script><link href="http://no.test"><a href="https://self.test/">"""
     links = host_links(table(spark, [(1, "http://self.test/", html), (2, None, html)], PAGES))
@@ -50,7 +51,8 @@ def test_scores_equal_the_power_series(spark, monkeypatch):
         step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         return sum(np.linalg.matrix_power(step, n)[seeds].sum(axis=0) for n in range(steps + 1))
 
-    seeds = table(spark, [("0", "allow"), ("1", "allow"), ("2", "block"), ("2", "allow")], "host string, verdict string")
+    seeds = [("0", "allow"), ("1", "allow"), ("2", "block"), ("2", "allow")]
+    seeds = table(spark, seeds, "host string, verdict string")
     edges = table(spark, [(str(a), str(b)) for a, b in links] * 2, "source string, target string")
     found = host_verdicts(edges, seeds, Propagation(most_steps=steps, tolerance=0.0)).collect()
     found.sort(key=lambda row: int(row.host))
