@@ -1,15 +1,15 @@
 """Next-best-product ranking, customer segmentation and back-testing on Apache Spark."""
 
-from offerloom.errors import InputError, MissingColumnError, MissingTableError, NotEnoughDataError, WrongTypeError
+from offerloom.errors import FitError, InputError, MissingColumnError, MissingTableError, NotEnoughDataError
 from offerloom.runtime import build_session
 from offerloom.settings import Settings
 
 __all__ = [
+    "FitError",
     "InputError",
     "MissingColumnError",
     "MissingTableError",
     "NotEnoughDataError",
     "Settings",
-    "WrongTypeError",
     "build_session",
 ]

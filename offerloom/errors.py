@@ -13,9 +13,9 @@ class MissingColumnError(InputError, ValueError):
     """A table lacks a column that the job cannot do without."""
 
 
-class WrongTypeError(InputError, ValueError):
-    """A column holds another kind of value than its declared one."""
-
-
 class NotEnoughDataError(InputError, ValueError):
     """The inputs are readable but hold too little to work on."""
+
+
+class FitError(RuntimeError):
+    """An optimiser stopped short of the solution, so its model must not be used."""

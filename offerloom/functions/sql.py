@@ -74,7 +74,7 @@ def derive(table: DataFrame, expressions: Mapping[str, str] | None = None, /, **
     return table.withColumns({name: F.expr(text) for name, text in {**(expressions or {}), **more}.items()})
 
 
-def pick(table: DataFrame, *names: str, **expressions: str) -> DataFrame:
+def pick(table: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
     """Keep the named columns, followed by the computed ones."""
     return table.selectExpr(*map(quoted, names), *(f"{text} AS {quoted(name)}" for name, text in expressions.items()))
 

@@ -3,56 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH_PRODUCT
-from offerloom.operators.transactions import IS_LATE, add_totals, features_of_totals, payment_totals, product_payments
+from offerloom.functions.sql import named, pick
+from offerloom.operators.lookup import Lookup
+from offerloom.operators.transactions import IS_LATE, KINDS, features_of_totals, payment_totals
+from offerloom.runtime import materialize
 from offerloom.sources.inputs import Inputs
+from offerloom.sources.keyed_table import KeyedTable
 from offerloom.sources.schemas import REQUIRED_COLUMNS, TRANSACTIONS
 from offerloom.sources.table_folder import TableFolder
 
-ON_TIME, CORRECTED = "on_time_totals", "corrected_features"
+FEATURES, CORRECTED = "features", "corrected_features"
 
-_IS_ON_TIME = f"NOT ({IS_LATE})"
+# A sum over a key's payments that changes if one of them is added, corrected or withdrawn, in whatever order.
+_FACTS = ", ".join(["txn_id IS NULL", "amount", "string(codes)", *(f"is_{kind} IS NULL" for kind in KINDS)])
+_DIGEST = f"sum(CAST(xxhash64({_FACTS}) AS DECIMAL(20, 0)))"
 
 
-def store_on_time(transactions: DataFrame, store: TableFolder) -> None:
-    """Save the features of the payments that arrived within their month, in a form that can be added to."""
-    store.write(ON_TIME, payment_totals(transactions.where(_IS_ON_TIME)))
+class FeatureStore:
+    """One row of features per key, with a digest of the payments that it was computed from.
 
-
-def merge_late(transactions: DataFrame, store: TableFolder) -> DataFrame:
-    """Save and return the corrected features of every key with a late payment.
-
-    Corrections lie over the on-time table instead of rewriting it. They are always worked out from that table and
-    all late payments, so merging again, after a stop or with more late payments, counts nothing twice.
+    A merge writes only the keys whose digest differs, so repeating it, after a stop or not, counts nothing twice. A
+    key whose payments were all withdrawn stays behind without a digest, and is not read.
     """
-    merged = add_totals(payment_totals(transactions.where(IS_LATE)), store.read(ON_TIME))
-    change_kind = "if(previous_txn_count IS NULL, 'inserted', 'updated') AS change_kind"
-    changes = merged.selectExpr(*CUSTOMER_MONTH_PRODUCT, change_kind, f"* EXCEPT ({', '.join(CUSTOMER_MONTH_PRODUCT)})")
-    return store.write(CORRECTED, features_of_totals(changes))
 
+    def __init__(self, folder: TableFolder):
+        self.table = KeyedTable(folder.spark, folder.path_of(FEATURES), CUSTOMER_MONTH_PRODUCT)
 
-def current_features(store: TableFolder) -> DataFrame:
-    """The stored features, corrections included."""
-    on_time = features_of_totals(store.read(ON_TIME))
-    if not store.has(CORRECTED):
-        return on_time
-    corrected = store.read(CORRECTED).select(on_time.columns)
-    return on_time.join(corrected, CUSTOMER_MONTH_PRODUCT, "left_anti").unionByName(corrected)
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        return self.table.read(wanted).where("digest IS NOT NULL").drop("digest")
 
+    def merge(self, totals: DataFrame, label: str) -> None:
+        """Make the table hold the features of these totals."""
+        features = features_of_totals(totals, digest="sum(digest)")
+        if not self.table.exists():
+            self.table.replace(features, label)
+            return
+        stored = pick(self.table.read(), *CUSTOMER_MONTH_PRODUCT, stored="digest")
+        compared = features.join(stored, CUSTOMER_MONTH_PRODUCT, "full")
+        changed = materialize(compared.where("NOT digest <=> stored").drop("stored"))
+        if not changed.isEmpty():
+            self.table.upsert(changed, label)
 
-def _holds_all_on_time(transactions: DataFrame, store: TableFolder) -> bool:
-    """Payments are only ever added, so equal counts mean that none has arrived on time since the table was saved."""
-    if not store.has(ON_TIME):
-        return False
-    stored = store.read(ON_TIME).selectExpr("coalesce(sum(payment_count), 0)").first()[0]
-    return stored == product_payments(transactions.where(_IS_ON_TIME)).count()
 
+def run(inputs: Inputs, folder: TableFolder) -> DataFrame:
+    """Store the on-time features unless there are some, merge all payments, and return what the late ones changed.
 
-def run(inputs: Inputs, store: TableFolder) -> DataFrame:
-    """Bring the on-time table up to date if need be, merge the late payments, and return what they changed."""
+    The payments are read once.
+    """
     transactions = inputs.table(TRANSACTIONS, [*REQUIRED_COLUMNS[TRANSACTIONS], "loaded_at"])
-    if not _holds_all_on_time(transactions, store):
-        store_on_time(transactions, store)
-    return merge_late(transactions, store)
+    totals = materialize(payment_totals(transactions, {"is_late": IS_LATE}, digest=_DIGEST))
+    on_time, store = totals.where("NOT is_late"), FeatureStore(folder)
+    if not store.table.exists():
+        store.merge(on_time, "on-time")
+    store.merge(totals, "merged")
+
+    before = named(has_late="any(is_late)", previous_txn_count="sum(product_txn_count) FILTER (WHERE NOT is_late)")
+    late_keys = Lookup(totals.groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*before).where("has_late"), CUSTOMER_MONTH_PRODUCT)
+    kind = "if(previous_txn_count IS NULL, 'inserted', 'updated')"
+    changes = pick(late_keys.table, *CUSTOMER_MONTH_PRODUCT, change_kind=kind, previous_txn_count="previous_txn_count")
+    return folder.write(CORRECTED, changes.join(store.read(late_keys), CUSTOMER_MONTH_PRODUCT))
 
 
 def late_transaction_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

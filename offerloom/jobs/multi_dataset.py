@@ -1,19 +1,19 @@
 """Run the cluster-first recommender on every registered dataset separately, and stack the results."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import InputError, NotEnoughDataError
-from offerloom.functions.sql import derive, nulls_of
+from offerloom.functions.sql import derive, nulls_of, one_of, pick
 from offerloom.jobs import cluster_first, segment_tables
 from offerloom.operators import datasets
 from offerloom.operators.hit_rates import hit_rate_columns
-from offerloom.operators.reshape import stack
+from offerloom.operators.lookup import Lookup
 from offerloom.plans import lookalikes
-from offerloom.runtime import background, materialize, small_table
+from offerloom.runtime import background, concurrently, materialize, row_count, scratch_folder, small_table
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
@@ -41,32 +41,50 @@ def run(
 ) -> DataFrame:
     """Run all datasets, or ``only`` some, into ``datasets/<name>``; returns one row per registered dataset.
 
-    The tables in ``summary`` always cover the latest run of every dataset, including those not run this time.
+    The tables in ``summary`` always cover the latest run of every complete dataset, including those not run this time.
     """
-    registry = inputs.open(REGISTRY, *cluster_first.INPUTS).table(REGISTRY)
-    names = datasets.dataset_names(registry)
-    if unknown := set(only or ()) - set(names):
+    registry, summary = inputs.open(REGISTRY, *cluster_first.INPUTS).table(REGISTRY), out.subfolder("summary")
+    if only and (unknown := set(only) - {row.dataset for row in registry.where(one_of("dataset", only)).collect()}):
         raise InputError(f"not registered: {', '.join(sorted(unknown))}")
-    registered, summary = inputs.of_datasets(*names), out.subfolder("summary")
-    folders = {name: out.subfolder("datasets").subfolder(name) for name in names}
 
-    delivered = datasets.delivered_inputs({name: registered.optional(name, ()) for name in cluster_first.INPUTS})
+    tables = {name: inputs.optional(name, ()) for name in cluster_first.INPUTS}
+    gaps = materialize(datasets.lacking_inputs(registry, tables))
+    # Each complete dataset is a run that has to be started from here, so only those are listed.
+    sizes = dict(gaps.where("size(lacking) = 0").select("dataset", "row_count").collect())
+    folders = {name: out.subfolder("datasets").subfolder(name) for name in sorted(sizes)}
+    chosen = {name: sizes[name] for name in folders if only is None or name in only}
+
+    inputs_of = _split(inputs, tables, chosen) if chosen else None
     with background(out.spark, DATASETS_AT_ONCE) as submit:
-        for name in names if only is None else sorted(set(only)):
-            submit(_run_dataset, inputs.of_datasets(name), delivered.get(name, set()), folders[name], settings)
-        described = datasets.dataset_metadata(registry, registered.optional(DEMOGRAPHICS, ()))
-        metadata = summary.write("dataset_metadata", described)
-    return _summarise(folders, metadata, summary, settings.top_n)
+        for number, name in enumerate(chosen):
+            submit(_run_dataset, partial(inputs_of, number), folders[name], settings)
+        metadata = summary.write("dataset_metadata", datasets.dataset_metadata(registry, tables[DEMOGRAPHICS]))
+    return _summarise(folders, gaps, metadata, summary, settings.top_n)
+
+
+def _split(inputs: Inputs, tables: dict[str, DataFrame], sizes: dict[str, int]) -> Callable[[int], Inputs]:
+    """Divide each input among the datasets in one pass; returns a function that gives the inputs of the nth."""
+    spark, folder = inputs.spark, scratch_folder(inputs.spark, "datasets")
+    numbered = {"dataset": list(sizes), "dataset_no": range(len(sizes)), "dataset_rows": list(sizes.values())}
+    numbers = Lookup(small_table(spark, numbered), ["dataset"], "dataset_rows")
+
+    def write(name: str) -> None:
+        rows = numbers.attach(tables[name]).where("dataset_no IS NOT NULL").drop("dataset_rows")
+        rows.hint("rebalance", "dataset_no").write.partitionBy("dataset_no").parquet(f"{folder}/{name}")
 
+    def read(name: str, number: int) -> DataFrame:
+        return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}/dataset_no={number}")
 
-def _run_dataset(inputs: Inputs, delivered: set[str], folder: TableFolder, settings: Settings) -> None:
-    if lacking := [name for name in cluster_first.INPUTS if name not in delivered]:
-        _record(folder, SKIPPED, f"no rows in {', '.join(lacking)}")
-        return
+    concurrently(spark, [partial(write, name) for name in tables])
+    return lambda number: inputs.with_tables({name: read(name, number) for name in tables})
+
+
+def _run_dataset(own_inputs: Callable[[], Inputs], folder: TableFolder, settings: Settings) -> None:
     _record(folder, FAILED, "stopped before it finished")
     try:
-        snapshot = materialize(lookalikes.snapshot(inputs))
-        if snapshot.isEmpty():
+        inputs = own_inputs()
+        snapshot = segment_tables.save_snapshot(folder, lookalikes.snapshot(inputs, settings))
+        if not row_count(snapshot):
             raise NotEnoughDataError("no holdings row names a customer and a month")
         cluster_first.recommend(snapshot, inputs, folder, settings)
     except Exception as error:
@@ -86,22 +104,34 @@ def _outcome(folder: TableFolder) -> tuple[str, str]:
     return status, message
 
 
-def _summarise(folders: dict[str, TableFolder], metadata: DataFrame, summary: TableFolder, top_n: int) -> DataFrame:
+def _summarise(
+    folders: dict[str, TableFolder], gaps: DataFrame, metadata: DataFrame, summary: TableFolder, top_n: int
+) -> DataFrame:
     """Save the run log and the stacked tables of the successful runs, and return the overview."""
-    outcomes = {name: _outcome(folder) for name, folder in folders.items()}
-    succeeded = [name for name, (status, _) in outcomes.items() if status == SUCCESS]
+    spark, outcomes = summary.spark, [_outcome(folder) for folder in folders.values()]
+    succeeded = [folder for folder, (status, _) in zip(folders.values(), outcomes) if status == SUCCESS]
     entries = {
-        "dataset": list(outcomes),
-        "status": [status for status, _ in outcomes.values()],
-        "message": [message for _, message in outcomes.values()],
+        "dataset": list(folders),
+        "folder": [folder.path.rpartition("/")[2] for folder in folders.values()],
+        "status": [status for status, _ in outcomes],
+        "message": [message for _, message in outcomes],
     }
-    run_log = small_table(summary.spark, entries, "dataset string, status string, message string")
+    runs = small_table(spark, entries, ", ".join(f"{name} string" for name in entries))
+    run_log = pick(
+        gaps.join(runs, "dataset", "left"),
+        "dataset",
+        status=f"coalesce(status, '{SKIPPED}')",
+        message="coalesce(message, 'no rows in ' || array_join(lacking, ', '))",
+    )
 
     def stacked(table: str) -> DataFrame:
-        rows = stack({name: folders[name].read(table) for name in succeeded}, "dataset")
-        return rows.join(metadata, "dataset", "left")
+        if not succeeded:
+            return spark.createDataFrame([], summary.read(table).schema)
+        rows = spark.read.parquet(*(folder.path_of(table) for folder in succeeded))
+        rows = derive(rows, folder="url_decode(element_at(split(_metadata.file_path, '/'), -3))")
+        return rows.join(runs.select("folder", "dataset"), "folder").drop("folder").join(metadata, "dataset", "left")
 
-    tables = {name: partial(stacked, name) for name in STACKED_TABLES if succeeded}
+    tables = {name: partial(stacked, name) for name in STACKED_TABLES if succeeded or summary.has(name)}
     saved = summary.write_all(tables | {"run_log": run_log})
 
     counts = ("customers", "feature_columns", "recommendation_rows", "evaluated_conversions", "converted_customers")

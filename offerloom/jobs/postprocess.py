@@ -41,7 +41,8 @@ def postprocess_saved_run_job(
 ) -> DataFrame:
     """Save a run on the bank's own clusters, then summarise it from the saved tables alone."""
     inputs = Inputs(spark, data_dir).open(*lookalikes.SNAPSHOT_INPUTS, CONVERSIONS)
-    saved_run, customers = TableFolder.at(spark, output_dir, "postprocess"), lookalikes.customers(inputs)
+    saved_run = TableFolder.at(spark, output_dir, "postprocess")
+    customers = lookalikes.customers(inputs, settings=settings)
     with saved_run.saving() as save:
         save(segment_tables.CLUSTERED, customers)
         save(segment_tables.OFFERS, lookalikes.macro_cluster_offers(customers, settings))

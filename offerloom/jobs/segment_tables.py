@@ -1,15 +1,18 @@
 """The tables on features, clusters and offers that the look-alike jobs have in common."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from offerloom.functions.sql import pick
 from offerloom.operators import hit_rates, offer_reports, profiles, projection
 from offerloom.operators.feature_groups import numeric_columns
 from offerloom.operators.kmeans import Clustering
 from offerloom.operators.vectors import FeatureSet
 from offerloom.plans.lookalikes import Base
-from offerloom.runtime import materialize
+from offerloom.runtime import counted
 from offerloom.settings import Settings
-from offerloom.sources.table_folder import Save
+from offerloom.sources.table_folder import Save, TableFolder
 
 CLUSTERED = "customer_clusters"
 OFFERS = "offers"
@@ -26,22 +29,27 @@ def cluster_column(table: DataFrame) -> str:
     return CLUSTER if CLUSTER in table.columns else "macro_cluster"
 
 
-def save_features(save: Save, snapshot: DataFrame, base: Base) -> None:
-    """Save the snapshot, its vectors with a short preview, and what the places and groups of a vector mean."""
-    features, spark = base.space.features, snapshot.sparkSession
+def save_snapshot(out: TableFolder, snapshot: DataFrame) -> DataFrame:
+    """Save the snapshot and return it as saved, so that each later step reads only the columns that it needs."""
+    return counted(partial(out.write, "customer_snapshot"), snapshot)
+
+
+def save_features(save: Save, base: Base) -> None:
+    """Save the vectors with a short preview, and what the places and groups of a vector mean."""
+    features, spark = base.space.features, base.vectors.sparkSession
     matrix = features.sparse_matrix(base.vectors)
-    save("customer_snapshot", snapshot)
     save("feature_matrix", matrix)
     save("feature_matrix_preview", lambda: matrix.orderBy("customer_id").limit(PREVIEW_ROWS))
     save("feature_index", lambda: features.index(spark))
     save("feature_metadata", lambda: features.metadata(spark))
 
 
-def save_clusters(save: Save, snapshot: DataFrame, base: Base, clustering: Clustering) -> DataFrame:
-    """Save the assignments, centres and holding rates, and return the vectors with their cluster."""
-    save("cluster_centres", lambda: clustering.centre_table(snapshot.sparkSession, base.space.features.names))
-    clustered = materialize(clustering.assign(base.vectors, base.space.layout).drop("squared_distance"))
-    save(CLUSTERED, lambda: clustered.select(*snapshot.columns, CLUSTER))
+def save_clusters(out: TableFolder, save: Save, snapshot: DataFrame, base: Base, clustering: Clustering) -> DataFrame:
+    """Save the assignments, centres and holding rates, and return the snapshot with its clusters, as saved."""
+    space = base.space
+    save("cluster_centres", lambda: clustering.centre_table(out.spark, space.features.names))
+    assigned = clustering.assign(space.with_vectors(snapshot, base.outlier_method), space.layout)
+    clustered = counted(partial(out.write, CLUSTERED), pick(assigned, *snapshot.columns, CLUSTER))
     save("cluster_holding_rates", lambda: profiles.holding_rates(clustered, CLUSTER))
     return clustered
 
@@ -73,8 +81,8 @@ def save_backtest(save: Save, pairs: DataFrame, offers: DataFrame, top_n: int) -
 
 
 def save_chart_data(
-    save: Save, clustered: DataFrame, features: FeatureSet, scores: DataFrame, score: str, settings: Settings
+    save: Save, vectors: DataFrame, features: FeatureSet, scores: DataFrame, score: str, settings: Settings
 ) -> None:
     """Save what the two charts need that no other table holds: the customer map and the score distribution."""
-    save("customer_map", lambda: projection.customer_map(clustered, CLUSTER, features, settings))
+    save("customer_map", lambda: projection.customer_map(vectors, CLUSTER, features, settings))
     save("score_histogram", lambda: offer_reports.score_histogram(scores, score))

@@ -1,104 +1,47 @@
 """Approximate nearest neighbours for customer bases too large to compare every pair.
 
-The space is divided into cells around centres. A customer searches only in the nearest cell, but is a candidate
-in several near ones. How many is measured rather than guessed: a few customers are searched exactly, and the
-number is chosen so that nearly all of their true neighbours would have been found.
+The space is divided into cells. A customer searches only in the nearest cell, but is a candidate in several near ones.
+The number of cells grows with the square root of the base, so the share of all pairs that is compared keeps falling.
 """
 
 import math
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import derive, literal, named, pick
-from offerloom.operators.kernels import Block, Layout, centre_distances, settle_centres
-from offerloom.operators.lookup import Lookup
-from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, search_groups
-from offerloom.operators.vector_jobs import fit_on_sample, uniform
+from offerloom.functions.sql import derive
+from offerloom.operators.cells import Cells
+from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, group_sizes, search_groups
 from offerloom.operators.vectors import FeatureSpace
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import materialize
+from offerloom.settings import Settings
 
-TARGET_RECALL = 0.95
-# Up to this many customers there is nothing to gain, and the search is exact.
-EXACT_UP_TO = 10_000
-# In smaller cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
-CUSTOMERS_PER_CELL = 1_000
-MIN_CELLS, MAX_CELLS = 16, 4_096
-TRAINING_CUSTOMERS_PER_CELL = 40
-TRAINING_ITERATIONS = 8
-CALIBRATION_CUSTOMERS = 400
+# With more cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
+CELLS_PER_ROOT = 0.25
 
 
-def approximate_neighbors(
-    vectors: DataFrame, space: FeatureSpace, count: int, seed: int, recall: float = TARGET_RECALL
-) -> DataFrame:
-    """``count`` neighbours for every customer, ranked by true cosine, of which about ``recall`` are the true ones."""
-    if space.customer_count <= EXACT_UP_TO:
-        return exact_neighbors(vectors, space, count)
+def with_cells(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> DataFrame:
+    """Add the ``cells`` in which each customer is a candidate, that in which they search first."""
+    if not space.customer_count:
+        return derive(vectors, cells="array(0)")
+    cells = math.ceil(CELLS_PER_ROOT * math.sqrt(space.customer_count))
+    reach = math.ceil(settings.reach * math.sqrt(cells))
+    return vectors.withColumn("cells", Cells.fit(vectors, space.layout, cells, settings.seed).nearest(reach))
 
-    vectors = materialize(vectors.select(*VECTOR_COLUMNS))
-    is_calibrating = f"{uniform(seed + 1)} < {literal(CALIBRATION_CUSTOMERS / space.customer_count)}"
-    truth = exact_neighbors(derive(vectors, searches=is_calibrating), space, count, CALIBRATION_CUSTOMERS)
-    centres, truth = concurrently(
-        vectors.sparkSession, [partial(_cell_centres, vectors, space, seed), partial(materialize, truth)]
-    )
-    reach = _cells_needed(truth, vectors, space.layout, centres, recall)
-    placed = materialize(vectors.withColumn("cells", _nearest_cells(space.layout, centres, reach)))
-    return _search_cells(placed, space, count)
 
-
-def _search_cells(placed: DataFrame, space: FeatureSpace, count: int) -> DataFrame:
+def approximate_neighbors(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> DataFrame:
+    """The set number of neighbours for every customer, ranked by true cosine; nearly all are the true ones."""
+    count = settings.neighbors
+    placed = materialize(with_cells(materialize(vectors.select(*VECTOR_COLUMNS)), space, settings))
     members = placed.selectExpr(*VECTOR_COLUMNS, "posexplode(cells) AS (place, search_group)")
     members = derive(members, searches="place = 0", is_candidate="true")
-    sizes = members.groupBy("search_group").agg(*named(searcher_count="count_if(searches)", candidate_count="count(*)"))
-    cells = Lookup(sizes.where("searcher_count > 0"), ["search_group"], "candidate_count")
+    cells = group_sizes(members)
 
     is_too_empty = f"candidate_count <= {count}"
     totals = cells.table.selectExpr("max(candidate_count)", f"sum(searcher_count) FILTER (WHERE {is_too_empty})")
     most, stranded = totals.first()
-    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space, count, most)
+    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space, count, most or 0)
     if stranded:
         # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
         at_home = cells.attach(derive(placed, search_group="cells[0]"))
         edges = edges.unionByName(exact_neighbors(derive(at_home, searches=is_too_empty), space, count, stranded))
     return edges
-
-
-def _cell_centres(vectors: DataFrame, space: FeatureSpace, seed: int) -> np.ndarray:
-    layout, cells = space.layout, min(max(space.customer_count // CUSTOMERS_PER_CELL, MIN_CELLS), MAX_CELLS)
-    is_drawn = f"{uniform(seed)} < {literal(cells * TRAINING_CUSTOMERS_PER_CELL / space.customer_count)}"
-
-    def train(rows: pa.Table, run: int) -> np.ndarray:
-        directions = Block.of(rows, layout).directions()
-        first = np.random.default_rng(seed).permutation(np.unique(directions, axis=0))[:cells]
-        return settle_centres(directions, np.ones(len(directions)), first, TRAINING_ITERATIONS, 0)
-
-    [centres] = fit_on_sample(vectors.where(is_drawn), layout, 1, train)
-    return centres.astype(np.float32)
-
-
-def _nearest_cells(layout: Layout, centres: np.ndarray, reach: int) -> Column:
-    """The ``reach`` cells nearest to a customer, nearest first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-        distances = centre_distances(Block(numbers, levels, layout).directions(), centres)
-        cells = np.argpartition(distances, reach - 1, axis=1)[:, :reach]
-        cells = np.take_along_axis(cells, np.take_along_axis(distances, cells, axis=1).argsort(axis=1), axis=1)
-        starts = np.arange(0, cells.size + 1, reach, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, cells.astype(np.int32).ravel())
-
-    return nearest("numbers", "levels")
-
-
-def _cells_needed(truth: DataFrame, vectors: DataFrame, layout: Layout, centres: np.ndarray, recall: float) -> int:
-    """In how many cells a customer must be a candidate for ``recall`` of the true neighbours to be found."""
-    # The true neighbours of a fixed number of customers are broadcast.
-    searchers = vectors.join(F.broadcast(truth.select("customer_id", "neighbor_id")), "customer_id")
-    homes = pick(searchers.withColumn("home", _nearest_cells(layout, centres, 1)[0]), "home", customer_id="neighbor_id")
-    neighbors = vectors.join(F.broadcast(homes), "customer_id")
-    ordered = neighbors.withColumn("cells", _nearest_cells(layout, centres, len(centres)))
-    return math.ceil(ordered.selectExpr(f"percentile(array_position(cells, home), {literal(recall)})").first()[0])

@@ -4,20 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from offerloom.errors import InputError
-from offerloom.functions.sql import named
+from offerloom.functions.sql import constant_array, named, pick
 from offerloom.operators.reshape import stack
 
-# Each dataset is a run of its own, so a register beyond this size is a mistake.
-MAX_DATASETS = 1_000
-
-
-def dataset_names(registry: DataFrame) -> list[str]:
-    rows = registry.select("dataset").take(MAX_DATASETS + 1)
-    if len(rows) > MAX_DATASETS:
-        raise InputError(f"the register lists more than {MAX_DATASETS} datasets")
-    return sorted(row.dataset for row in rows)
-
 
 def dataset_metadata(registry: DataFrame, demographics: DataFrame) -> DataFrame:
     """The register with each dataset's ``raw_customer_count``; null if it has no demographics."""
@@ -25,9 +14,10 @@ def dataset_metadata(registry: DataFrame, demographics: DataFrame) -> DataFrame:
     return registry.join(customers, "dataset", "left")
 
 
-def delivered_inputs(tables: Mapping[str, DataFrame]) -> dict[str, set[str]]:
-    """For each dataset, the names of the tables with rows for it. The tables hold registered datasets only."""
-    delivered: dict[str, set[str]] = {}
-    for row in stack({name: table.select("dataset") for name, table in tables.items()}, "input").distinct().collect():
-        delivered.setdefault(row.dataset, set()).add(row.input)
-    return delivered
+def lacking_inputs(registry: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each registered dataset, its ``row_count`` in the tables and the names of those ``lacking`` any row of it."""
+    rows = stack({name: table.select("dataset") for name, table in tables.items()}, "input")
+    counted = rows.groupBy("dataset", "input").count()
+    delivered = counted.groupBy("dataset").agg(*named(delivered="collect_list(input)", row_count="sum(count)"))
+    lacking = f"array_except({constant_array(tables)}, coalesce(delivered, array()))"
+    return pick(registry.join(delivered, "dataset", "left"), "dataset", "row_count", lacking=lacking)

@@ -5,15 +5,16 @@ from pyspark.sql.types import NumericType, StringType
 
 from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.cleaning import MISSING
-from offerloom.functions.sql import derive, literal, named, pick, quoted, rows_of
+from offerloom.functions.sql import derive, literal, named, quoted, rows_of
 from offerloom.operators.ordering import over
 from offerloom.operators.reshape import melt
 from offerloom.presets import GROUP_WEIGHTS
 
 HOLDINGS, NUMERIC, CATEGORICAL, DIGITAL, TRANSACTION = GROUP_WEIGHTS
 
-# Columns that identify or label a customer, or merely repeat other columns.
-NOT_FEATURES = ("customer_id", "month_period", "dataset", "cluster_id", "macro_cluster", "holdings")
+# Columns that identify or label a customer, or are worked out from the features.
+_DERIVED = ("holdings", "numbers", "levels", "squared_distance")
+NOT_FEATURES = ("customer_id", "month_period", "dataset", "cluster_id", "macro_cluster", *_DERIVED)
 
 
 def column_groups(customers: DataFrame) -> dict[str, str]:
@@ -27,7 +28,8 @@ def column_groups(customers: DataFrame) -> dict[str, str]:
         elif isinstance(field.dataType, StringType):
             groups[field.name] = CATEGORICAL
         elif isinstance(field.dataType, NumericType):
-            groups[field.name] = {"digital": DIGITAL, "txn": TRANSACTION}.get(field.name.split("_")[0], NUMERIC)
+            prefix = "".join(field.name.partition("_")[:2])
+            groups[field.name] = {"digital_": DIGITAL, "txn_": TRANSACTION}.get(prefix, NUMERIC)
     return groups
 
 
@@ -41,8 +43,6 @@ def text_columns(customers: DataFrame) -> list[str]:
 
 def _distinct_values(customers: DataFrame) -> DataFrame:
     texts = {name: quoted(name) for name in text_columns(customers)}
-    if not texts:
-        return pick(customers, feature="''", value="''").where("false")
     return melt(customers, [], texts).distinct()
 
 

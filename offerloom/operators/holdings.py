@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from offerloom.catalog import COUNT_COLUMNS, CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, FLAG_COLUMNS, PRODUCTS
+from offerloom.catalog import (
+    COUNT_COLUMNS,
+    CUSTOMER_MONTH,
+    CUSTOMER_MONTH_PRODUCT,
+    CUSTOMER_PRODUCT,
+    FLAG_COLUMNS,
+    PRODUCTS,
+)
 from offerloom.functions.arithmetic import indicator
 from offerloom.functions.cleaning import finite, month_text
 from offerloom.functions.sql import derive, named, pick
@@ -15,11 +22,38 @@ def dated_holdings(holdings: DataFrame) -> DataFrame:
     return derive(holdings.where(usable), month_period=month_text("snap_year", "snap_month"))
 
 
+def in_month(holdings: DataFrame, month: str | None) -> DataFrame:
+    """The rows of a month given as YYYY-MM, by a filter that reaches the scan; none for None."""
+    if month is None:
+        return holdings.where("false")
+    year, number = map(int, month.split("-"))
+    return holdings.where(f"snap_year = {year} AND snap_month = {number}")
+
+
 def holding_flags() -> dict[str, str]:
     """A 0/1 column per product that counts any positive balance of accounts, 0.5 included, as held."""
     return {FLAG_COLUMNS[code]: indicator(f"{finite(COUNT_COLUMNS[code])} > 0") for code in PRODUCTS}
 
 
+def first_flags(holdings: DataFrame, month: str = "month_period") -> DataFrame:
+    """Each customer's flags from their first row, with the expression ``month`` as ``month_period``."""
+    rows = first_per_key(holdings.where("customer_id IS NOT NULL"), ["customer_id"])
+    return pick(rows, "customer_id", month_period=month, **holding_flags())
+
+
+def flags_of_month(holdings: DataFrame, month: str | None) -> DataFrame:
+    return first_flags(dated_holdings(in_month(holdings, month)))
+
+
+def take_ups(holdings: DataFrame, month: str, next_month: str) -> DataFrame:
+    """The customers and products whose flag is 0 in one month and 1 in the other."""
+    before, after = (
+        pick(flags_of_month(holdings, period), "customer_id", **{name: per_product(FLAG_COLUMNS.get)})
+        for name, period in {"before": month, "after": next_month}.items()
+    )
+    return unpack(before.join(after, "customer_id")).where("before < after").select(CUSTOMER_PRODUCT)
+
+
 def packed_holdings(holdings: DataFrame) -> DataFrame:
     """``product_count`` and ``has_product`` per customer and month. Only whole accounts count, so 0.5 isn't held."""
 

@@ -17,7 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEARCHERS_AT_ONCE = 256
 PAIRS_AT_ONCE = 4_096
-VECTORS_AT_ONCE = 1_024
 RARE_LEVEL_SHARE = 0.005
 
 
@@ -26,6 +25,7 @@ class Layout:
     """How a stored vector unfolds to ``width`` places.
 
     Its ``numbers`` fill the first places, and each of its ``levels`` names a later place that holds ``level_value``.
+    A level that has no place, because the layout was made before it was seen, is -1.
     """
 
     width: int
@@ -45,10 +45,17 @@ class Block:
 
     def dense(self, rows=slice(None), dtype=np.float64) -> np.ndarray:
         numbers = self.numbers[rows]
-        vectors = np.zeros((len(numbers), self.layout.width), dtype)
+        vectors = np.zeros((len(numbers), self.layout.width + 1), dtype)
         vectors[:, : numbers.shape[1]] = numbers
         np.put_along_axis(vectors, self.levels[rows], self.layout.level_value, axis=1)
-        return vectors
+        return vectors[:, :-1]
+
+    def sparse(self, unit_length: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The stored places of each vector, and the values there."""
+        first_places = np.broadcast_to(np.arange(self.numbers.shape[1]), self.numbers.shape)
+        values = np.hstack([self.numbers, np.full(self.levels.shape, self.layout.level_value)])
+        places = np.hstack([first_places, self.levels]).astype(np.int32)
+        return places, unit_vectors(values) if unit_length else values
 
     def directions(self, rows=slice(None)) -> np.ndarray:
         """Single-precision unit vectors; a vector of length 0 stays 0."""
@@ -147,50 +154,19 @@ def _lower_bound(scores: np.ndarray, count: int) -> np.ndarray:
     return np.partition(maxima, groups - count, axis=1)[:, groups - count]
 
 
-def centre_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances to each centre, less the vector's own squared length, which no choice of centre changes."""
-    return (centres**2).sum(axis=1) - 2 * (vectors @ centres.T)
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """A vector of length 0 stays 0."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre; distances that agree to nine decimals go to the lower index."""
-    return np.rint(centre_distances(vectors, centres) * 1e9).argmin(axis=1)
+    squares = np.einsum("ij,ij->i", vectors, vectors)[:, None] + (centres**2).sum(axis=1)
+    return np.rint((squares - 2 * (vectors @ centres.T)) * 1e9).argmin(axis=1)
 
 
-def centre_sums(vectors: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
-    """A row per centre: the weighted sum of the vectors nearest to it, followed by their total weight."""
-    membership = np.zeros((len(centres), len(vectors)), vectors.dtype)
-    membership[nearest_centres(vectors, centres), np.arange(len(vectors))] = weights
+def centre_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row per centre: the sum of the vectors nearest to it, followed by their number."""
+    membership = np.eye(len(centres))[:, nearest_centres(vectors, centres)]
     return np.column_stack([membership @ vectors, membership.sum(axis=1)])
-
-
-def spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``count`` distinct starting centres by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    squares = (vectors**2).sum(axis=1)
-
-    def distances(rows) -> np.ndarray:
-        squared = squares[rows, None] + squares - 2 * (vectors[rows] @ vectors.T)
-        return np.where(squared > 1e-9, squared, 0)
-
-    chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    nearest = distances(chosen)[0]
-    while len(chosen) < count and nearest.any():
-        trials = random.choice(len(vectors), 2 + int(np.log(count)), p=weights * nearest / (weights @ nearest))
-        improved = np.minimum(nearest, distances(trials))
-        best = (improved @ weights).argmin()
-        chosen.append(trials[best])
-        nearest = improved[best]
-    return vectors[chosen]
-
-
-def settle_centres(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int, tolerance: float):
-    """Move centres to the means of their vectors until they rest; a centre without vectors stays where it is."""
-    vectors, centres = vectors.astype(np.float32, copy=False), centres.astype(np.float32)
-    batches = [slice(start, start + VECTORS_AT_ONCE) for start in range(0, len(vectors), VECTORS_AT_ONCE)]
-    for _ in range(iterations):
-        sums = sum(centre_sums(vectors[batch], weights[batch], centres) for batch in batches)
-        means = np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
-        centres, shift = means, np.linalg.norm(means - centres, axis=1).max()
-        if shift <= tolerance:
-            break
-    return centres

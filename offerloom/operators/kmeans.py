@@ -1,41 +1,28 @@
-"""Euclidean k-means with many starts, and several cluster counts, in a few passes over the customers.
+"""Euclidean k-means on all customers, from several starts and for several cluster counts.
 
-MLlib's estimator makes one start per fit and can't begin from given centres, so the best of ten starts costs it
-some hundred passes. Here the starts compete on a bounded, weighted sample, and Lloyd passes over all customers
-finish the winner. Each pass sums vectors per centre within partitions, and serves all cluster counts at once.
+MLlib fits the starts side by side. One more pass then measures all of them at once, and the best of each count stays.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.arithmetic import total
-from offerloom.functions.sql import derive, literal, pick
-from offerloom.operators.kernels import (
-    Block,
-    Layout,
-    centre_distances,
-    centre_sums,
-    nearest_centres,
-    settle_centres,
-    spread_centres,
-)
-from offerloom.operators.vector_jobs import fit_on_sample, sum_over_vectors, uniform
+from offerloom.operators.kernels import Block, Layout, centre_sums, nearest_centres
+from offerloom.operators.vector_jobs import as_features, sum_over_vectors
 from offerloom.operators.vectors import FeatureSpace
-from offerloom.presets import GROUP_WEIGHTS
-from offerloom.runtime import small_table
+from offerloom.runtime import concurrently, materialize, small_table
 
-STARTS = 10
+# Outliers make the outcome depend much on the start; once they are capped, starts end close to one another.
+STARTS, STARTS_WITH_OUTLIERS = 2, 10
 MAX_ITERATIONS = 100
 # A clustering has converged once no centre is further than this from the mean of its customers.
-TOLERANCE = 0.008
-# Upper bounds on the expected sizes of the sample on which starts are tried, and of the one on which they compete.
-TRIAL_SAMPLE = 3_000
-SEED_SAMPLE = 20_000
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -63,16 +50,7 @@ class Clustering:
 
     def assign(self, vectors: DataFrame, layout: Layout) -> DataFrame:
         """Add each customer's ``cluster_id`` and ``squared_distance`` to the mean of that cluster."""
-        centres, means = self.centres, self.means
-
-        @F.arrow_udf("cluster_id int, squared_distance double")
-        def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-            dense = Block(numbers, levels, layout).dense()
-            labels = nearest_centres(dense, centres)
-            distances = ((dense - means[labels]) ** 2).sum(axis=1)
-            return pa.StructArray.from_arrays([labels.astype(np.int32), distances], ["cluster_id", "squared_distance"])
-
-        return vectors.withColumn("nearest", nearest("numbers", "levels")).select("*", "nearest.*").drop("nearest")
+        return with_nearest_centre(vectors, layout, self.centres, self.means)
 
     def centre_table(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """One row per cluster and feature, zeros included."""
@@ -85,88 +63,70 @@ class Clustering:
         return small_table(spark, columns, "cluster_id int, feature string, centre_value double, customer_count bigint")
 
 
-def fit_kmeans(vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
+def with_nearest_centre(vectors: DataFrame, layout: Layout, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cluster_id`` of each vector's nearest centre, and its ``squared_distance`` to that cluster's mean."""
+
+    @F.arrow_udf("cluster_id int, squared_distance double")
+    def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+        dense = Block(numbers, levels, layout).dense()
+        labels = nearest_centres(dense, centres)
+        distances = ((dense - means[labels]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([labels.astype(np.int32), distances], ["cluster_id", "squared_distance"])
+
+    found = nearest("numbers", "levels")
+    return vectors.withColumns({name: found[name] for name in ("cluster_id", "squared_distance")})
+
+
+def fit_kmeans(
+    vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int, starts: int = STARTS
+) -> dict[int, Clustering]:
     """The best clustering found for each cluster count.
 
-    It has fewer clusters only if there are fewer distinct vectors. ``vectors`` is read once per pass and should be
-    materialized.
+    It has fewer clusters only if there are fewer distinct vectors. ``vectors`` is read twice or more.
     """
+    layout = space.layout
     if space.customer_count == 0:
-        nothing = np.empty((0, space.layout.width))
+        nothing = np.empty((0, layout.width))
         return dict.fromkeys(counts, Clustering(nothing, nothing, np.empty(0, np.int64), 0.0))
+    features = materialize(as_features(vectors, layout))
+
+    def centres(count: int, start: int) -> np.ndarray:
+        if count == 1:
+            return _mean(vectors, layout)
+        # Each seeding pass finds at least one more distinct vector, however rare it is among copies of the others.
+        # Only the row solver copes with fewer distinct vectors than clusters.
+        estimator = KMeans(
+            k=count, seed=seed + start, initSteps=count - 1, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE / 2
+        )
+        return np.array(estimator.fit(features).clusterCenters())
+
+    runs = [(count, partial(centres, count, start)) for count in counts for start in range(starts)]
+    fitted = concurrently(vectors.sparkSession, [fit for _, fit in runs], STARTS_WITH_OUTLIERS)
+    found = zip((count for count, _ in runs), measure(vectors, layout, fitted))
+    return dict(sorted(found, key=lambda run: (run[0], len(run[1].sizes), run[1].has_converged, -run[1].cost)))
 
-    best = lloyd_pass(vectors, space.layout, dict(zip(counts, _starting_centres(vectors, space, counts, seed))))
-    moved = best
-    for _ in range(MAX_ITERATIONS - 1):
-        unsettled = {count: found.means for count, found in moved.items() if not found.has_converged}
-        if not unsettled:
-            break
-        stepped = lloyd_pass(vectors, space.layout, unsettled)
-        # A step that would empty a cluster is not taken.
-        moved = {count: found for count, found in stepped.items() if len(found.sizes) == len(best[count].sizes)}
-        best = best | moved
-    return best
 
+def _mean(vectors: DataFrame, layout: Layout) -> np.ndarray:
+    return measure(vectors, layout, [np.zeros((1, layout.width))])[0].means
 
-def lloyd_pass(vectors: DataFrame, layout: Layout, centre_sets: dict[int, np.ndarray]) -> dict[int, Clustering]:
+
+def measure(vectors: DataFrame, layout: Layout, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
     """Measure several sets of centres against all customers in one pass; centres without customers are left out."""
-    ends = np.cumsum([len(centres) for centres in centre_sets.values()])
+    ends = np.cumsum([len(centres) for centres in centre_sets])
 
     def sums_and_sizes(dense: np.ndarray) -> np.ndarray:
-        parts = [centre_sums(dense, 1.0, centres) for centres in centre_sets.values()]
-        return np.append(np.vstack(parts), np.vdot(dense, dense))
+        parts = [centre_sums(dense, centres) for centres in centre_sets]
+        return np.append(np.vstack(parts), np.einsum("ij,ij->", dense, dense))
 
     totals = sum_over_vectors(vectors, layout, sums_and_sizes, ends[-1] * (layout.width + 1) + 1)
-    measured = {}
-    for (count, centres), part in zip(centre_sets.items(), np.split(totals[:-1].reshape(ends[-1], -1), ends[:-1])):
+    measured = []
+    for centres, part in zip(centre_sets, np.split(totals[:-1].reshape(ends[-1], -1), ends[:-1])):
         used = part[:, -1] > 0
         sums, sizes = part[used, :-1], part[used, -1]
-        measured[count] = Clustering(centres[used], sums / sizes[:, None], sizes.astype(np.int64), totals[-1])
+        measured.append(Clustering(centres[used], sums / sizes[:, None], sizes.astype(np.int64), totals[-1]))
     return measured
 
 
-def _starting_centres(vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    """For each count, the best of ``STARTS`` starts on the trial sample, settled on the whole seed sample."""
-    layout = space.layout
-
-    def best_start(rows: pa.Table, run: int) -> np.ndarray:
-        block, random = Block.of(rows, layout), np.random.default_rng([seed, counts[run]])
-        trial_weights = rows["trial_weight"].to_numpy()
-        trial, trial_weights = block.dense(trial_weights > 0), trial_weights[trial_weights > 0]
-        whole, weights = block.dense(dtype=np.float32), rows["weight"].to_numpy()
-        starts = (spread_centres(trial, trial_weights, counts[run], random) for _ in range(STARTS))
-        settled = [settle_centres(trial, trial_weights, start, MAX_ITERATIONS, TOLERANCE) for start in starts]
-        best = min(settled, key=lambda centres: weights @ centre_distances(whole, centres).min(axis=1))
-        return settle_centres(whole, weights, best, MAX_ITERATIONS, TOLERANCE / 2)
-
-    sample = _weighted_sample(vectors, space, seed)
-    centres = fit_on_sample(sample, layout, len(counts), best_start)
-    if max(map(len, centres), default=0) < max(counts):
-        # Nearly all customers are copies of a few, and the sample may have missed the others.
-        distinct = vectors.groupBy("numbers", "levels").agg(F.min("customer_id").alias("customer_id"))
-        extra = derive(distinct.orderBy("customer_id").limit(max(counts)), weight="1D", trial_weight="1D")
-        centres = fit_on_sample(sample.unionByName(extra), layout, len(counts), best_start)
-    return centres
-
-
-def _weighted_sample(vectors: DataFrame, space: FeatureSpace, seed: int) -> DataFrame:
-    """The seed sample, and within it the trial sample, as lightweight coresets (Bachem, Lucic and Krause, 2018).
-
-    Customers far from the mean, who weigh most on the cost, are more likely to be drawn and then count for less.
-    """
-    features = space.features
-    usual_square = sum(GROUP_WEIGHTS[features.groups[name]] for name in features.number_columns)
-    square = total(f"pow(get(numbers, {place}), 2)" for place in range(len(features.number_columns)))
-    share = f"(0.75D + 0.25D * {square} / {literal(usual_square)}) / {space.customer_count}"
-
-    def weight(size: int) -> str:
-        return f"if(luck < {size} * share, 1 / least(1D, {size} * share), 0D)"
-
-    columns = ("customer_id", "numbers", "levels")
-    drawn = pick(vectors, *columns, share=share, luck=uniform(seed)).where(f"luck < {SEED_SAMPLE} * share")
-    return pick(drawn, *columns, weight=weight(SEED_SAMPLE), trial_weight=weight(min(TRIAL_SAMPLE, SEED_SAMPLE)))
-
-
 def sweep_table(spark: SparkSession, clusterings: dict[int, Clustering]) -> DataFrame:
     """Cost and balance of each cluster count that the data can fill."""
     filled = [found for count, found in clusterings.items() if len(found.sizes) == count]

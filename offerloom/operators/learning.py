@@ -1,16 +1,17 @@
 """Learning from next month's conversions how much each signal should weigh."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.errors import NotEnoughDataError
+from offerloom.errors import FitError, NotEnoughDataError
 from offerloom.functions.arithmetic import indicator, share_of, total, unless_held, weighted_sum
-from offerloom.functions.sql import array_of, derive, literal, named, rows_of, translate
+from offerloom.functions.sql import array_of, derive, literal, named, pick, rows_of, translate
 from offerloom.operators.conversions import exact_code_rows, products_taken
 from offerloom.operators.ordering import draw_cutoffs, is_drawn
 from offerloom.operators.quantiles import describe
@@ -19,7 +20,9 @@ from offerloom.presets import HELD_REASON, SIGNAL_NAMES, SIGNALS
 from offerloom.runtime import small_table
 
 SPLITS = ("train", "test")
-FIT_TOLERANCE = 1e-8
+FIT_TOLERANCE = 1e-5
+# The optimiser has failed if it leaves a coefficient further than this from the solution.
+LARGEST_CORRECTION = 0.05
 MAX_ITERATIONS = 2_000
 SCORE_COLUMNS = (
     "customer_id",
@@ -120,16 +123,39 @@ class ConversionModel:
 
         means = {name: measured[name][0] for name in signals}
         deviations = {name: measured[name][1] for name in signals}
-        class_size = f"if(converted = 1, {positives}, {rows - positives})"
+        weight = f"{rows} / (2D * if(converted = 1, {positives}, {rows - positives}))"
         examples = training.select(
             array_to_vector(F.expr(array_of(_standardised(means, deviations)))).alias("features"),
-            *named(label="double(converted)", weight=f"{rows} / (2D * {class_size})"),
+            *named(label="double(converted)", weight=weight),
         )
         # MLlib minimises the weighted mean loss, so the penalty is divided by the total weight, which is `rows`.
         fitted = LogisticRegression(
             weightCol="weight", regParam=1 / rows, standardization=False, tol=FIT_TOLERANCE, maxIter=MAX_ITERATIONS
         ).fit(examples)
-        return cls(means, deviations, dict(zip(signals, map(float, fitted.coefficients.toArray()))), fitted.intercept)
+        coefficients = dict(zip(signals, fitted.coefficients.toArray().tolist()))
+        return cls(means, deviations, coefficients, fitted.intercept)._verified(derive(training, weight=weight))
+
+    def _verified(self, training: DataFrame) -> "ConversionModel":
+        """The model after one Newton step, whose length tells how far from the solution the optimiser stopped."""
+        terms = [*_standardised(self.means, self.deviations), "1D"]
+        rows = pick(
+            self.score(training),
+            x=array_of(terms),
+            error="weight * (conversion_probability - converted)",
+            spread="weight * conversion_probability * (1 - conversion_probability)",
+        )
+        curvature = array_of(f"sum(spread * value * x[{place}])" for place in range(len(terms)))
+        by_term = rows.selectExpr("*", "posexplode(x) AS (place, value)").groupBy("place")
+        _, slopes, curvatures = zip(*sorted(by_term.agg(*named(slope="sum(error * value)", row=curvature)).collect()))
+
+        solution = np.array([*self.coefficients.values(), self.intercept])
+        penalty = np.diag([1.0] * len(self.coefficients) + [0.0])
+        step = np.linalg.lstsq(np.array(curvatures) + penalty, slopes + penalty @ solution, rcond=None)[0]
+        if not np.abs(step).max() <= LARGEST_CORRECTION:
+            raise FitError(f"the conversion model did not converge: a coefficient is off by {np.abs(step).max():.3g}")
+        # Rounding leaves the coefficient of a constant signal at exactly 0.
+        *coefficients, intercept = (solution - step.round(12)).tolist()
+        return replace(self, coefficients=dict(zip(self.coefficients, coefficients)), intercept=intercept)
 
     @property
     def absolute_weights(self) -> dict[str, float]:

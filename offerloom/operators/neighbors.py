@@ -12,11 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import derive, pick, translate
+from offerloom.functions.sql import derive, named, pick, translate
+from offerloom.operators.cells import Cells
 from offerloom.operators.kernels import Block, nearest_in_block
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import draw_cutoffs, is_drawn, over
 from offerloom.operators.vectors import FeatureSpace
+from offerloom.runtime import materialize
 from offerloom.settings import Settings
 
 # The expected size of the two sides of a full tile.
@@ -36,14 +38,32 @@ def who_searches(customers: DataFrame) -> str:
     return "searches" if "searches" in customers.columns else "true"
 
 
+def group_sizes(members: DataFrame) -> Lookup:
+    """The ``searcher_count`` and ``candidate_count`` of each search group in which someone searches."""
+    counts = named(searcher_count="count_if(searches)", candidate_count="count_if(is_candidate)")
+    sizes = members.groupBy("search_group").agg(*counts).where("searcher_count > 0")
+    return Lookup(sizes, ["search_group"], "searcher_count + candidate_count")
+
+
 def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_candidates: int) -> DataFrame:
     """Each searcher's ``count`` nearest candidates within their ``search_group``.
 
     ``members`` has the vector columns, the flags ``searches`` and ``is_candidate``, and the group's
     ``searcher_count`` and ``candidate_count``; the latter is at most ``most_candidates``. A customer searches in
-    one group only. The result has ``customer_id``, ``neighbor_rank``, ``neighbor_id``, ``neighbor_holdings`` and
-    ``similarity``, which is the cosine raised to 0 after ranking. Ties go to the lower id.
+    one group only. The result has ``customer_id``, ``neighbor_rank``, ``neighbor_id``, ``neighbor_holdings``,
+    ``cosine`` and ``similarity``, which is the cosine raised to 0 after ranking. Ties go to the lower id.
     """
+    edges = _search_tiles(members, space, count, most_candidates)
+    return _merge(edges, count) if most_candidates > CANDIDATES_PER_TILE else edges
+
+
+def _merge(edges: DataFrame, count: int) -> DataFrame:
+    rank = f"row_number() {over(['customer_id'], 'rint(cosine * 1e9) DESC, neighbor_id')}"
+    return derive(edges, neighbor_rank=rank).where(f"neighbor_rank <= {count}")
+
+
+def _search_tiles(members: DataFrame, space: FeatureSpace, count: int, most_candidates: int) -> DataFrame:
+    """The best of each tile. If the members have a ``floor``, only the candidates whose cosine reaches it."""
     layout, types = space.layout, dict(members.dtypes)
     schema = (
         f"search_group {types['search_group']}, customer_id {types['customer_id']}, neighbor_rank int, "
@@ -54,7 +74,7 @@ def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_cand
         tile = tile.sort_by("customer_id")
         searchers, candidates = (np.flatnonzero(tile[flag].to_numpy()) for flag in ("searches", "is_candidate"))
         found = nearest_in_block(Block.of(tile, layout), searchers, candidates, count)
-        return pa.table(
+        edges = pa.table(
             {
                 "search_group": tile["search_group"].take(found.searcher),
                 "customer_id": tile["customer_id"].take(found.searcher),
@@ -64,13 +84,13 @@ def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_cand
                 "cosine": found.cosine,
             }
         )
+        if "floor" not in tile.column_names:
+            return edges
+        return edges.filter(np.rint(found.cosine * 1e9) >= np.rint(tile["floor"].to_numpy()[found.searcher] * 1e9))
 
     tiles = _tiles(members, space.customer_count, most_candidates)
     edges = tiles.groupBy("task", "search_group", "tile").applyInArrow(search, schema)
-    if most_candidates > CANDIDATES_PER_TILE:
-        rank = f"row_number() {over(['customer_id'], 'rint(cosine * 1e9) DESC, neighbor_id')}"
-        edges = derive(edges, neighbor_rank=rank).where(f"neighbor_rank <= {count}")
-    return derive(edges, similarity="greatest(cosine, 0D)").drop("cosine")
+    return derive(edges, similarity="greatest(cosine, 0D)")
 
 
 def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> DataFrame:
@@ -95,6 +115,7 @@ def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> Dat
         "search_group",
         "tile",
         *VECTOR_COLUMNS,
+        *{"floor"} & set(members.columns),
         searches="searches AND tile DIV grid_columns = own_row",
         is_candidate="is_candidate AND tile % grid_columns = own_column",
         task=f"int(pmod(hash(search_group) + tile, {tasks}))",
@@ -106,12 +127,35 @@ def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> Dat
 def exact_neighbors(vectors: DataFrame, space: FeatureSpace, count: int, searcher_count: int = 0) -> DataFrame:
     """Neighbours among all customers. If only some search, ``searcher_count`` may tell about how many.
 
-    Memory per task is bounded, but if everyone searches, the work grows with the square of the base.
+    The base is divided into cells of about one tile's candidates. A customer searches their home cell first, which
+    sets a floor under the cosine of their last neighbour. They then visit only the cells that may hold someone above
+    the floor, and only such candidates leave the tiles. The rows merged thus grow linearly, but unless the cells lie
+    well apart, the arithmetic still grows with the square of the base.
     """
     everyone = space.customer_count
-    sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
-    members = derive(vectors, sizes, search_group="0", searches=who_searches(vectors), is_candidate="true")
-    return search_groups(members, space, count, everyone)
+    members = pick(vectors, *VECTOR_COLUMNS, searches=who_searches(vectors), is_candidate="true")
+    if everyone <= CANDIDATES_PER_TILE:
+        sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
+        return search_groups(derive(members, sizes, search_group="0"), space, count, everyone)
+
+    members = materialize(members)
+    cells = Cells.fit(members, space.layout, math.ceil(everyone / CANDIDATES_PER_TILE))
+    members = materialize(members.withColumn("search_group", cells.nearest(1)[0]))
+    homes = group_sizes(members)
+    largest = homes.table.selectExpr("coalesce(max(candidate_count), 0)").first()[0]
+    at_home = materialize(search_groups(_sized(members, homes), space, count, largest))
+
+    floors = pick(at_home.where(f"neighbor_rank = {count}"), "customer_id", floor="cosine")
+    visitors = derive(members.where("searches").join(floors, "customer_id", "left"), floor="coalesce(floor, -2D)")
+    visitors = materialize(visitors.withColumn("visits", cells.within_reach("search_group", "floor")))
+    visits = pick(visitors, *VECTOR_COLUMNS, "searches", "floor", is_candidate="false", search_group="explode(visits)")
+    meeting = visits.unionByName(derive(members, searches="false", floor="2D"))
+    abroad = _search_tiles(_sized(meeting, group_sizes(meeting)), space, count, everyone)
+    return _merge(at_home.unionByName(abroad), count)
+
+
+def _sized(members: DataFrame, sizes: Lookup) -> DataFrame:
+    return sizes.attach(members).where("candidate_count > 0")
 
 
 def with_reference_sample(

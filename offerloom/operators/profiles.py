@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from offerloom.catalog import FLAG_COLUMNS, PRODUCTS, RATE_COLUMNS
 from offerloom.functions.arithmetic import comparable
 from offerloom.functions.cleaning import or_missing
-from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick
+from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick, translate
 from offerloom.operators.feature_groups import numeric_columns
 from offerloom.operators.ordering import over
 from offerloom.operators.quantiles import describe, feature_values
 from offerloom.operators.reshape import melt, per_product, union_all, unpack
 from offerloom.operators.spine import with_standard_name
+from offerloom.runtime import row_count
 
 # The text columns whose commonest value a profile reports.
 PROFILED_CATEGORIES = (
@@ -51,11 +52,12 @@ def cluster_statistics(customers: DataFrame, cluster: str) -> DataFrame:
     Holdings and numbers get their mean and five-number summary; categories their commonest value and its share.
     """
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    products = {flag: code for code, flag in FLAG_COLUMNS.items()}
     numeric = pick(
-        describe(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)], quartiles, [cluster]),
+        describe(customers, [*products, *numeric_columns(customers)], quartiles, [cluster]),
         cluster,
-        "feature",
-        feature_type=f"if({one_of('feature', PRODUCTS)}, 'product_holding_rate', 'numeric')",
+        feature=f"coalesce({translate('feature', products)}, feature)",
+        feature_type=f"if({one_of('feature', products)}, 'product_holding_rate', 'numeric')",
         **{name: name for name in STATISTICS.values()},
         top_value="string(NULL)",
         top_share="double(NULL)",
@@ -88,7 +90,8 @@ def wide_profiles(
     def cell(feature: str, column: str) -> str:
         return f"max({column}) FILTER (WHERE feature = {literal(feature)})"
 
-    cells = {"customer_count": "max(customer_count)", "customer_share": f"max(customer_count) / {customers.count()}"}
+    size = "max(customer_count)"
+    cells = {"customer_count": size, "customer_share": f"{size} / {row_count(customers)}"}
     cells |= {column: cell(code, "mean_value") for code, column in RATE_COLUMNS.items()}
     for name, prefixes in numbers.items():
         cells |= {f"{prefix}_{name}": cell(name, STATISTICS[prefix]) for prefix in prefixes}
@@ -140,7 +143,7 @@ def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str)
         feature=first_match(names, "feature"),
         feature_type=f"if({is_holding}, 'product_holding', feature_type)",
         cluster_value="coalesce(mean_value, top_share)",
-        overall_value=f"coalesce(mean, try_divide(count, {customers.count()}))",
+        overall_value=f"coalesce(mean, try_divide(count, {row_count(customers)}))",
         scale="if(feature_type = 'numeric' AND deviation > 0, deviation, 1)",
     )
     compared = derive(compared, difference="cluster_value - overall_value")

@@ -15,7 +15,7 @@ from offerloom.functions.sql import array_of, derive, named, pick, quoted
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import over
 from offerloom.operators.reshape import melt
-from offerloom.runtime import materialize
+from offerloom.runtime import materialize, row_count
 
 # At most this many values are sorted in one task; a span with more is cut into this many parts.
 SORT_LIMIT = 65_536
@@ -25,7 +25,8 @@ _SUMMARY = ("value_count", "missing_count", "mean_value", "min_value", "max_valu
 
 def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns in long form, with NaN and the infinities as null."""
-    return derive(melt(table, keep, {name: f"double({quoted(name)})" for name in features}), value=finite("value"))
+    values = melt(table, keep, {name: f"double({quoted(name)})" for name in features})
+    return derive(values, value=finite("double(value)"))
 
 
 def describe(
@@ -43,7 +44,7 @@ def describe(
     """
     groups, values = [*by, "feature"], feature_values(table, features, by)
     positions = _positions(shares.values(), imputed)
-    found = (_by_sorting if table.count() <= SORT_LIMIT else _by_narrowing)(values, groups, positions)
+    found = (_by_sorting if row_count(table) <= SORT_LIMIT else _by_narrowing)(values, groups, positions)
     return pick(found, *groups, *_SUMMARY, **{name: f"quantiles[{place}]" for place, name in enumerate(shares)})
 
 

@@ -27,7 +27,8 @@ def first_per_key(table: DataFrame, keys: Sequence[str], order: str = "row_no")
     Spark applies the limit of such a window before the shuffle too, so each map task sends one row per key however
     often the key repeats.
     """
-    return derive(table, repeat_no=f"row_number() {over(keys, order)}").where("repeat_no = 1").drop("repeat_no")
+    place = "repeat_no".ljust(max(map(len, table.columns)) + 1, "_")
+    return derive(table, {place: f"row_number() {over(keys, order)}"}).where(f"{place} = 1").drop(place)
 
 
 def left_join_all(first: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -41,6 +42,8 @@ def left_join_all(first: DataFrame, others: Iterable[DataFrame], keys: Sequence[
 
 def melt(table: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """One row of ``feature`` and ``value`` for each input row and named expression."""
+    if not values:
+        return pick(table, *keep, feature="''", value="string(NULL)").where("false")
     return pick(table, *keep, **values).unpivot(list(keep), None, "feature", "value")
 
 

@@ -1,13 +1,17 @@
-"""One row per customer for the latest month: the input of clustering and look-alike search."""
+"""One row per customer for one month: the input of clustering and look-alike search."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StringType
 
+from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.cleaning import finite, is_month
-from offerloom.functions.sql import literal, named, pick
-from offerloom.operators.holdings import dated_holdings, holding_flags
+from offerloom.functions.sql import derive, literal, named, pick, quoted
+from offerloom.operators.feature_groups import NOT_FEATURES
+from offerloom.operators.holdings import dated_holdings, flags_of_month, holding_flags
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.reshape import first_per_key, left_join_all
 from offerloom.sources.schemas import CATEGORY_COLUMNS
 
@@ -35,66 +39,117 @@ LEDGER_MEASURES = (
 
 
 @dataclass(frozen=True)
-class _Period:
-    """The latest month of the holdings within a scope, and whether the demographics cover it."""
-
-    scope: str
-    month: str
-    has_demographics: bool
-
-    @property
-    def holdings_rows(self) -> str:
-        year, month = map(int, self.month.split("-"))
-        return f"({self.scope} AND snap_year = {year} AND snap_month = {month})"
-
-    @property
-    def demographics_rows(self) -> str:
-        return f"({self.scope} AND month_period = '{self.month}')" if self.has_demographics else self.scope
-
-
-def _latest_periods(holdings: DataFrame, demographics: DataFrame, per: str | None) -> list[_Period]:
-    scope = per or "''"
-    held = pick(holdings, "month_period", scope=scope, held="true")
-    described = pick(demographics.where(is_month("month_period")), "month_period", scope=scope, held="false")
-    months = (
-        held.unionByName(described)
-        .groupBy("scope", "month_period")
-        .agg(*named(has_holdings="bool_or(held)", has_demographics="bool_or(NOT held)"))
-    )
-    # A few rows per scope: one for each calendar month with holdings. The last one of each scope stays.
-    latest = {row.scope: row for row in sorted(months.where("has_holdings").collect())}
-    return [
-        _Period(f"{scope} = {literal(value)}", row.month_period, row.has_demographics) for value, row in latest.items()
-    ]
-
-
-def behavior_means(table: DataFrame, keys: list[str], measures: Iterable[str], prefix: str) -> DataFrame:
-    """The mean of each measure over all of a customer's rows, whatever their month."""
-    means = {f"{prefix}{name}": f"avg({finite(f'double({name})')})" for name in measures}
-    return table.where("customer_id IS NOT NULL").groupBy(*keys).agg(*named(means))
-
-
-def customer_snapshot(
-    holdings: DataFrame, demographics: DataFrame, logins: DataFrame, ledger: DataFrame, per: str | None = None
-) -> DataFrame:
-    """The customers of the latest holdings month, with that month's demographics and their average behaviour.
-
-    If the demographics don't cover that month at all, a customer's first row of any month stands in. ``per``
-    names a column of few values, such as ``dataset``, each of which gets its own month and snapshot.
-    """
-    keys = ["customer_id", per] if per else ["customer_id"]
-    holdings = dated_holdings(holdings)
-    periods = _latest_periods(holdings, demographics, per)
-
-    def first_rows(table: DataFrame, conditions: list[str]) -> DataFrame:
-        return first_per_key(table.where(" OR ".join(conditions) or "false"), keys)
-
-    held = first_rows(holdings, [period.holdings_rows for period in periods])
-    described = first_rows(demographics, [period.demographics_rows for period in periods])
-    profile = {name: finite(name) for name in PROFILE_MEASURES} | dict(zip(CATEGORY_COLUMNS, CATEGORY_COLUMNS))
-    others = [
-        pick(described, *keys, **profile),
-        behavior_means(logins, keys, LOGIN_MEASURES, "digital_"),
-        behavior_means(ledger, keys, LEDGER_MEASURES, "txn_"),
-    ]
-    return left_join_all(pick(held, *keys, "month_period", **holding_flags()), others, keys)
+class SnapshotColumns:
+    """For each source, the snapshot's columns and the source column behind each."""
+
+    profile: Mapping[str, str]
+    logins: Mapping[str, str]
+    ledger: Mapping[str, str]
+
+    @classmethod
+    def of(cls, profile: Iterable[str], logins: Iterable[str], ledger: Iterable[str]) -> "SnapshotColumns":
+        """Behaviour gets the prefix ``digital_`` or ``txn_``. A name that is taken gets a trailing underscore."""
+        taken = {*NOT_FEATURES, *FLAG_COLUMNS.values()}
+
+        def free(name: str) -> str:
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            return name
+
+        logins = {free(f"digital_{name}"): name for name in logins}
+        ledger = {free(f"txn_{name}"): name for name in ledger}
+        return cls({free(name): name for name in profile}, logins, ledger)
+
+
+STANDARD_COLUMNS = SnapshotColumns.of((*PROFILE_MEASURES, *CATEGORY_COLUMNS), LOGIN_MEASURES, LEDGER_MEASURES)
+
+
+@dataclass(frozen=True)
+class CustomerTables:
+    """What is known about customers apart from their holdings, and which of it a snapshot takes."""
+
+    demographics: DataFrame
+    logins: DataFrame
+    ledger: DataFrame
+    columns: SnapshotColumns = STANDARD_COLUMNS
+
+    def with_all_columns(self, excluded: Iterable[str]) -> "CustomerTables":
+        """Take every number and every demographic text, but for those excluded by their own or their snapshot name."""
+        excluded = {name.lower() for name in ("customer_id", "month_period", *excluded)}
+
+        def usable(table: DataFrame, prefix: str, *kinds: type) -> list[str]:
+            names = (field.name for field in table.schema if isinstance(field.dataType, kinds))
+            return [name for name in names if not excluded & {name.lower(), prefix + name.lower()}]
+
+        columns = SnapshotColumns.of(
+            usable(self.demographics, "", NumericType, StringType),
+            usable(self.logins, "digital_", NumericType),
+            usable(self.ledger, "txn_", NumericType),
+        )
+        return replace(self, columns=columns)
+
+    def until(self, month: str) -> "CustomerTables":
+        """Without the rows of later months. A row without a real month is never later."""
+        not_later = f"NOT coalesce(month_period > {literal(month)} AND {is_month('month_period')}, false)"
+        logins = self.logins.where(f"date_of_login IS NULL OR date_of_login <= last_day(date({literal(month)}))")
+        return CustomerTables(self.demographics.where(not_later), logins, self.ledger.where(not_later), self.columns)
+
+    def snapshot(self, holdings: DataFrame, month: str | None = None) -> DataFrame:
+        """The customers of the latest holdings month, with that month's demographics and their average behaviour.
+
+        Given a ``month``, it is the snapshot as it was then, or in the latest month if the holdings lack that one. If
+        the demographics don't cover the month at all, a customer's first row of any month stands in.
+        """
+        months = holding_months(holdings, self.demographics)
+        if not months:
+            return self.describe(flags_of_month(holdings, None))
+        chosen = month if month in months else max(months)
+        return (self.until(chosen) if month else self).in_month(holdings, chosen, months[chosen])
+
+    def in_month(self, holdings: DataFrame, month: str, has_demographics: bool) -> DataFrame:
+        """The snapshot of one of the ``holding_months``."""
+        demographics = self.demographics.where(f"month_period = {literal(month)}" if has_demographics else "true")
+        return replace(self, demographics=demographics).describe(flags_of_month(holdings, month))
+
+    def snapshot_per(self, scope: str, holdings: DataFrame) -> DataFrame:
+        """A snapshot of its own latest month for each value of a column such as ``dataset``, however many."""
+        latest = named(latest="max(struct(month_period, has_demographics))", weight="sum(weight)")
+        periods = Lookup(_coverage(holdings, self.demographics, scope).groupBy(scope).agg(*latest), [scope], "weight")
+        keys, is_latest = ["customer_id", scope], "month_period = latest.month_period"
+        held = first_per_key(periods.attach(dated_holdings(holdings)).where(is_latest), keys)
+        demographics = periods.attach(self.demographics).where(f"{is_latest} OR NOT latest.has_demographics")
+        flags = pick(held, *keys, "month_period", **holding_flags())
+        return replace(self, demographics=demographics).describe(flags, keys)
+
+    def describe(self, customers: DataFrame, keys: Iterable[str] = ("customer_id",)) -> DataFrame:
+        """Add each customer's first row of demographics, and the mean of each measure over all their other rows."""
+        keys, kinds = list(keys), dict(self.demographics.dtypes)
+
+        def means(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+            averages = {name: f"avg({_number(source)})" for name, source in columns.items()}
+            return table.where("customer_id IS NOT NULL").groupBy(*keys).agg(*named(averages))
+
+        profile = {
+            name: quoted(source) if kinds[source] == "string" else _number(source)
+            for name, source in self.columns.profile.items()
+        }
+        described = first_per_key(self.demographics, keys).select(*keys, *named(profile))
+        behavior = ((self.logins, self.columns.logins), (self.ledger, self.columns.ledger))
+        return left_join_all(customers, [described, *(means(*source) for source in behavior if source[1])], keys)
+
+
+def holding_months(holdings: DataFrame, demographics: DataFrame) -> dict[str, bool]:
+    """The calendar months with holdings, in order, and whether the demographics cover each."""
+    return dict(sorted(_coverage(holdings, demographics).select("month_period", "has_demographics").collect()))
+
+
+def _coverage(holdings: DataFrame, demographics: DataFrame, *scope: str) -> DataFrame:
+    held = pick(dated_holdings(holdings), *scope, "month_period", held="true")
+    described = derive(demographics.select(*scope, "month_period"), held="false")
+    measures = named(has_holdings="bool_or(held)", has_demographics="bool_or(NOT held)", weight="count(*)")
+    return held.union(described).groupBy(*scope, "month_period").agg(*measures).where("has_holdings")
+
+
+def _number(column: str) -> str:
+    return finite(f"double({quoted(column)})")

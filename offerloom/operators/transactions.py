@@ -1,6 +1,6 @@
 """What a customer's payments say about each product."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from offerloom.catalog import CUSTOMER_MONTH, CUSTOMER_MONTH_PRODUCT, PRODUCTS
 from offerloom.functions.arithmetic import only_if
 from offerloom.functions.cleaning import decimal_number, is_word, is_yes, strip
-from offerloom.functions.sql import derive, named, one_of, pick
+from offerloom.functions.sql import derive, named, one_of
 from offerloom.operators.customers import keyed_rows
 from offerloom.operators.distinct import DistinctCounter
 from offerloom.operators.reshape import aggregate_packed
@@ -24,6 +24,13 @@ KINDS = {
 # The measures of variety, and the code column whose distinct values each counts.
 VARIETY = {"product_unique_channels": "txn_channel", "product_unique_txn_categories": "txn_category_derived"}
 
+# The measures that can be added up over parts of a key's payments.
+_SUMS = {
+    "product_txn_count": "count(txn_id)",
+    "product_txn_amount_sum": "sum(amount)",
+    **{f"product_{kind}_txn_count": f"count(is_{kind})" for kind in KINDS},
+}
+
 # A payment is late if it arrived after the last day of the month that it belongs to.
 IS_LATE = "date(loaded_at) > last_day(try_cast(month_period AS DATE))"
 
@@ -63,29 +70,19 @@ def packed_transaction_features(transactions: DataFrame, names: Collection[str]
     return aggregate_packed(payments, CUSTOMER_MONTH, partial(_measures, counter.count), names)
 
 
-def payment_totals(transactions: DataFrame) -> DataFrame:
-    """A form of ``transaction_features`` to which more payments can be added. Works on streams too.
+def payment_totals(transactions: DataFrame, by: Mapping[str, str] | None = None, **more: str) -> DataFrame:
+    """Counts and sums per key and pair of channel and category ``codes``, for features that are kept up to date.
 
-    It also counts all payments, and in place of the two distinct counts it keeps the channel and category codes
-    seen. A key's row is thus no larger than those two code lists, however many payments it has.
+    Every row has the same size, however many payments and different codes a key has. ``by`` names further grouping
+    expressions, and ``more`` further aggregates. Works on streams too.
     """
-    totals = _measures(lambda column, only: f"collect_set({column})") | {"payment_count": "count(*)"}
-    return product_payments(transactions).groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(totals))
-
-
-def add_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys of ``arrived`` with their ``previous_txn_count``, and with the ``stored`` totals added in."""
-
-    def combined(name: str) -> str:
-        return f"array_union(stored.{name}, {name})" if name in VARIETY else f"stored.{name} + {name}"
-
-    both = arrived.join(pick(stored, *CUSTOMER_MONTH_PRODUCT, stored="struct(*)"), CUSTOMER_MONTH_PRODUCT, "left")
-    measures = arrived.drop(*CUSTOMER_MONTH_PRODUCT).columns
-    totals = {name: f"coalesce({combined(name)}, {name})" for name in measures}
-    added = pick(both, *CUSTOMER_MONTH_PRODUCT, previous_txn_count="stored.product_txn_count", **totals)
-    return derive(added, product_txn_amount_avg="product_txn_amount_sum / payment_count")
+    keys = {"codes": f"struct({', '.join(VARIETY.values())})", **(by or {})}
+    payments = derive(product_payments(transactions), keys)
+    return payments.groupBy(*CUSTOMER_MONTH_PRODUCT, *keys).agg(*named(_SUMS, payment_count="count(*)", **more))
 
 
-def features_of_totals(totals: DataFrame) -> DataFrame:
-    """``transaction_features`` from ``payment_totals``."""
-    return derive(totals, {name: f"bigint(size({name}))" for name in VARIETY}).drop("payment_count")
+def features_of_totals(totals: DataFrame, **more: str) -> DataFrame:
+    """``transaction_features`` from all the ``payment_totals`` of some keys."""
+    measures = _measures(lambda column, _: f"count(DISTINCT codes.{column})") | {name: f"sum({name})" for name in _SUMS}
+    measures["product_txn_amount_avg"] = "sum(product_txn_amount_sum) / sum(payment_count)"
+    return totals.groupBy(*CUSTOMER_MONTH_PRODUCT).agg(*named(measures, **more))

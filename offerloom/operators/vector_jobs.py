@@ -1,18 +1,30 @@
-"""Two ways in which Spark runs array code over customer vectors: summing over all, and fitting on a sample."""
+"""Handing the compactly stored customer vectors to MLlib, and summing array statistics over all of them."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from offerloom.functions.sql import named
 from offerloom.operators.kernels import Block, Layout
 
 
-def uniform(seed: int) -> str:
-    """A customer's repeatable random number from 0 to 1, whatever the partitioning."""
-    return f"(shiftrightunsigned(xxhash64({seed}, customer_id), 11) / {2**53}D)"
+def as_features(vectors: DataFrame, layout: Layout, unit_length: bool = False) -> DataFrame:
+    """One column ``features`` of sparse MLlib vectors."""
+    fields = VectorUDT.sqlType().names
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, values = Block.of(batch, layout).sparse(unit_length)
+            starts = np.arange(0, places.size + 1, places.shape[1], dtype=np.int32)
+            is_dense, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), layout.width, np.int32)
+            lists = (pa.ListArray.from_arrays(starts, matrix.ravel()) for matrix in (places, values))
+            yield pa.record_batch({"features": pa.StructArray.from_arrays([is_dense, sizes, *lists], fields)})
+
+    return vectors.select("numbers", "levels").mapInArrow(convert, StructType([StructField("features", VectorUDT())]))
 
 
 def sum_over_vectors(
@@ -32,20 +44,3 @@ def sum_over_vectors(
     result = np.zeros(length)
     result[totals["place"].to_numpy()] = totals["amount"].to_numpy()
     return result
-
-
-def fit_on_sample(
-    sample: DataFrame, layout: Layout, runs: int, fit: Callable[[pa.Table, int], np.ndarray]
-) -> list[np.ndarray]:
-    """Call ``fit(rows, run)`` for each run in a task of its own, and return the matrices that it gives.
-
-    Each task gets a copy of ``sample``, in customer order, so its size must be bounded.
-    """
-
-    def fit_run(rows: pa.Table) -> pa.Table:
-        run = rows["run"][0].as_py()
-        return pa.table({"run": [run], "matrix": [fit(rows.sort_by("customer_id"), run).astype(np.float64).ravel()]})
-
-    copies = sample.selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run").repartitionById(runs, "run")
-    fitted = copies.groupBy("run").applyInArrow(fit_run, "run bigint, matrix array<double>").toArrow().sort_by("run")
-    return [matrix.values.to_numpy().reshape(-1, layout.width) for matrix in fitted["matrix"]]

@@ -21,7 +21,7 @@ from offerloom.operators.feature_groups import CATEGORICAL, column_groups, usabl
 from offerloom.operators.kernels import Layout
 from offerloom.operators.reshape import product_set
 from offerloom.presets import GROUP_WEIGHTS
-from offerloom.runtime import concurrently, materialize, small_table
+from offerloom.runtime import concurrently, materialize, row_count, small_table
 from offerloom.settings import DEFAULTS, Settings
 
 # A deviation below this share of the mean is rounding noise: the feature is constant.
@@ -71,6 +71,28 @@ class FeatureSet:
         """An expression for the places that a customer's ``numbers`` and ``levels`` fill."""
         return f"concat({constant_array(range(len(self.number_columns)))}, levels)"
 
+    # Columns are zipped with a constant array of their parameters. An expression per column would do the same, but
+    # its generated code outgrows what the JVM is willing to compile, and then runs three times slower.
+
+    def scaled_numbers(self, scalings: Sequence[Scaling]) -> str:
+        raw = array_of(f"double({quoted(name)})" for name in self.number_columns)
+        parameters = array_of(constant_struct(asdict(scaling)) for scaling in scalings)
+        capped = clip("coalesce(x, s.fill)", "s.low", "s.high")
+        return f"zip_with({raw}, {parameters}, (x, s) -> ({capped} - s.mean) * s.factor)"
+
+    @property
+    def level_places(self) -> str:
+        levels = self.levels
+        if not levels:
+            return "CAST(array() AS ARRAY<INT>)"
+        starts = accumulate(map(len, levels.values()), initial=len(self.number_columns))
+        columns = array_of(
+            struct_of({"before": str(start - 1), "levels": constant_array(names)})
+            for start, names in zip(starts, levels.values())
+        )
+        place = f"coalesce(c.before + nullif(int(array_position(c.levels, {or_missing('x')})), 0), -1)"
+        return f"zip_with({array_of(map(quoted, levels))}, {columns}, (x, c) -> {place})"
+
     def sparse_matrix(self, vectors: DataFrame) -> DataFrame:
         """One row per customer with the ``values`` at its stored ``places``; every other place holds 0."""
         values = f"concat(numbers, array_repeat({literal(self.layout.level_value)}, {len(self.levels)}))"
@@ -102,11 +124,11 @@ class FeatureSpace:
     @classmethod
     def fit(cls, customers: DataFrame, methods: Sequence[str], settings: Settings = DEFAULTS) -> "FeatureSpace":
         """Learn the space from a materialized customer table whose numbers are finite or null."""
-        features, (scalings, statistics, count) = concurrently(
+        features, (scalings, statistics) = concurrently(
             customers.sparkSession,
             [lambda: FeatureSet.of(customers, settings), lambda: _fit_scalings(customers, methods, settings)],
         )
-        return cls(features, scalings, statistics, count)
+        return cls(features, scalings, statistics, row_count(customers))
 
     @property
     def layout(self) -> Layout:
@@ -115,13 +137,14 @@ class FeatureSpace:
     def with_vectors(self, customers: DataFrame, method: str) -> DataFrame:
         """Add the vector's ``numbers`` and ``levels``, and the set of held products as ``holdings``."""
         holdings = product_set(FLAG_COLUMNS.values())
-        return derive(customers, numbers=self._numbers(method), levels=self._levels(), holdings=holdings)
+        numbers = self.features.scaled_numbers(self.scalings[method])
+        return derive(customers, numbers=numbers, levels=self.features.level_places, holdings=holdings)
 
     def long_matrix(self, customers: DataFrame, value_columns: dict[str, str]) -> DataFrame:
         """One row per customer and stored feature, with a value column for each outlier method."""
         features = self.features
-        numbers = {column: self._numbers(method) for column, method in value_columns.items()}
-        vectors = pick(customers, "customer_id", levels=self._levels(), **numbers)
+        numbers = {column: features.scaled_numbers(self.scalings[method]) for column, method in value_columns.items()}
+        vectors = pick(customers, "customer_id", levels=features.level_places, **numbers)
         return pick(
             vectors.selectExpr("*", f"explode_outer({features.stored_places}) AS place"),
             "customer_id",
@@ -130,30 +153,9 @@ class FeatureSpace:
             **{name: f"coalesce(get({name}, place), {literal(self.layout.level_value)})" for name in numbers},
         )
 
-    # Columns are zipped with a constant array of their parameters. An expression per column would do the same, but
-    # its generated code outgrows what the JVM is willing to compile, and then runs three times slower.
-
-    def _numbers(self, method: str) -> str:
-        raw = array_of(f"double({quoted(name)})" for name in self.features.number_columns)
-        scalings = array_of(constant_struct(asdict(scaling)) for scaling in self.scalings[method])
-        capped = clip("coalesce(x, s.fill)", "s.low", "s.high")
-        return f"zip_with({raw}, {scalings}, (x, s) -> ({capped} - s.mean) * s.factor)"
-
-    def _levels(self) -> str:
-        levels = self.features.levels
-        if not levels:
-            return "CAST(array() AS ARRAY<INT>)"
-        starts = accumulate(map(len, levels.values()), initial=len(self.features.number_columns))
-        columns = array_of(
-            struct_of({"before": str(start - 1), "levels": constant_array(names)})
-            for start, names in zip(starts, levels.values())
-        )
-        place = f"c.before + int(array_position(c.levels, {or_missing('x')}))"
-        return f"zip_with({array_of(map(quoted, levels))}, {columns}, (x, c) -> {place})"
-
 
 def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settings):
-    """The scaling of each flag and number under each method, the outlier statistics, and the number of customers."""
+    """The scaling of each flag and number under each method, and the outlier statistics."""
     statistics = materialize(outliers.feature_statistics(customers, settings))
     rows = outliers.treated_moments(customers, statistics, methods).collect()
     moments = {(row.method, row.feature): row for row in rows}
@@ -168,4 +170,4 @@ def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settin
 
     columns = [(name, group) for name, group in column_groups(customers).items() if group != CATEGORICAL]
     scalings = {method: [scaling(method, *column) for column in columns] for method in methods}
-    return scalings, statistics, rows[0].customers if rows else 0
+    return scalings, statistics

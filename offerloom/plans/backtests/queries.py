@@ -26,7 +26,7 @@ _RANKED = (*CUSTOMER_PRODUCT, "recommendation_rank")
 def _judged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
     pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
-    offers = lookalikes.macro_cluster_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
+    offers = lookalikes.macro_cluster_offers(lookalikes.customers_to_judge(inputs, pairs, settings), settings)
     return hit_rates.judge(pairs, offers, settings.top_n)
 
 
@@ -49,7 +49,7 @@ def similarity_hit_rate(spark: SparkSession, data_dir: str, settings: Settings =
     """Neighbour, cluster and blended offers against the conversions exactly as they were reported."""
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
     pairs = conversions.reported_pairs(inputs.optional(CONVERSIONS))
-    offers = lookalikes.blended_offers(lookalikes.customers_to_judge(inputs, pairs), settings)
+    offers = lookalikes.blended_offers(lookalikes.customers_to_judge(inputs, pairs, settings), settings)
     rates = hit_rates.hit_rates_per_model(pairs, offers, list(SIMILARITY_MODELS), settings.top_n)
     return hit_rates.first_and_last_cutoff(rates, settings.top_n)
 
@@ -79,7 +79,7 @@ def recommender_leaderboard(spark: SparkSession, data_dir: str, settings: Settin
         spark,
         [
             lambda: _rule_based_offers(inputs, settings),
-            lambda: lookalikes.macro_cluster_offers(lookalikes.customers(inputs), settings),
+            lambda: lookalikes.macro_cluster_offers(lookalikes.customers(inputs, settings=settings), settings),
         ],
     )
     models = rule_based | {"cluster_knn": by_neighbors}
@@ -99,7 +99,7 @@ def knn_setting_sweep(spark: SparkSession, data_dir: str, settings: Settings = D
     trials = list(dict.fromkeys([settings, *changed]))
     inputs = Inputs(spark, data_dir).open(CONVERSIONS, *lookalikes.SNAPSHOT_INPUTS)
     pairs = conversions.clean_pairs(inputs.optional(CONVERSIONS))
-    offers = lookalikes.offers_per_trial(lookalikes.customers_to_judge(inputs, pairs), trials)
+    offers = lookalikes.offers_per_trial(lookalikes.customers_to_judge(inputs, pairs, settings), trials)
     rates = _compared(pairs, offers, range(len(trials)), settings.top_n)
 
     def setting(name: str) -> str:

@@ -17,11 +17,15 @@ def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return lookalikes.customers(Inputs(spark, data_dir), *columns)
 
 
+def _base(spark: SparkSession, data_dir: str, method: str, settings: Settings) -> Base:
+    return Base.of(lookalikes.customers(Inputs(spark, data_dir), settings=settings), method, settings)
+
+
 def kmeans_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Segment all customers by k-means on their outlier-capped vectors, and save the assignments and centres."""
-    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings).materialized()
+    base = _base(spark, data_dir, settings.outlier_method, settings).materialized()
     clustering = base.clustering(settings)
     assigned = clustering.assign(base.vectors, base.space.layout)
     saved = TableFolder.at(spark, output_dir, "kmeans").write_all(
@@ -35,19 +39,19 @@ def kmeans_clusters(
 
 def kmeans_centres(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The centres of the best of ten k-means starts on the uncapped vectors."""
-    base = Base.of(_customers(spark, data_dir), UNCAPPED, settings).materialized()
+    base = _base(spark, data_dir, UNCAPPED, settings).materialized()
     return base.clustering(settings).centre_table(spark, base.space.features.names)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and balance of the clusterings with 2 to 10 clusters, to choose the number of segments."""
-    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings).materialized()
-    return kmeans.sweep_table(spark, kmeans.fit_kmeans(base.vectors, base.space, SWEPT_CLUSTER_COUNTS, settings.seed))
+    base = _base(spark, data_dir, settings.outlier_method, settings).materialized()
+    return kmeans.sweep_table(spark, base.clusterings(SWEPT_CLUSTER_COUNTS, settings.seed))
 
 
 def pca_projection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable sample of customers on its two principal components, for a map of the clusters."""
-    base = Base.of(_customers(spark, data_dir), settings.outlier_method, settings)
+    base = _base(spark, data_dir, settings.outlier_method, settings)
     return projection.customer_map(base.vectors, MACRO_CLUSTER, base.space.features, settings)
 
 
@@ -101,5 +105,5 @@ def cluster_differentiators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank1_by_cluster(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which product comes first for the customers of each cluster, beside how many already hold it."""
-    customers = _customers(spark, data_dir)
+    customers = lookalikes.customers(Inputs(spark, data_dir), settings=settings)
     return profiles.first_offers(customers, lookalikes.macro_cluster_offers(customers, settings), MACRO_CLUSTER)

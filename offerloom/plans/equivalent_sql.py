@@ -8,11 +8,13 @@ from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
+_PACKAGES = ("plans", "jobs", "streaming")
 
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parents[1].rglob("*.sql")}
+    paths = (path for package in _PACKAGES for path in (Path(__file__).parents[1] / package).rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def names() -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.operators import clicks, conversions, holdings, propensity, spine, transactions
 from offerloom.operators.codes import CodeBook
 from offerloom.plans import lookalikes, monthly
+from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources import schemas
 from offerloom.sources.inputs import Inputs
 
@@ -52,9 +53,9 @@ def customer_product_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spine.product_spine(months, inputs.table(schemas.METADATA))
 
 
-def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per customer of the latest month: holdings, demographics and average login and spending behaviour."""
-    return lookalikes.snapshot(Inputs(spark, data_dir))
+    return lookalikes.snapshot(Inputs(spark, data_dir), settings)
 
 
 def clean_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

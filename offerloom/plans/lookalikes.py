@@ -1,51 +1,70 @@
 """From raw inputs to the customer snapshot, its vectors and the scores built on them."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from offerloom.functions.sql import constant_array, derive, rows_of
+from offerloom.catalog import COUNT_COLUMNS
+from offerloom.errors import MissingColumnError
+from offerloom.functions.sql import constant_array, derive, literal, rows_of
 from offerloom.operators import neighbors, votes
-from offerloom.operators.kmeans import Clustering, fit_kmeans
+from offerloom.operators.holdings import first_flags
+from offerloom.operators.ingest import UNKNOWN_MONTH
+from offerloom.operators.kmeans import STARTS, STARTS_WITH_OUTLIERS, Clustering, fit_kmeans
 from offerloom.operators.profiles import with_macro_cluster
 from offerloom.operators.ranking import BEST_SUPPORTED, top_offers, top_offers_per_model
 from offerloom.operators.reshape import left_join_all, union_all
-from offerloom.operators.snapshot import customer_snapshot
+from offerloom.operators.snapshot import CustomerTables
 from offerloom.operators.vectors import FeatureSpace
-from offerloom.runtime import concurrently, materialize
-from offerloom.settings import Settings
+from offerloom.runtime import concurrently, counted, materialize
+from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import DEMOGRAPHICS, HOLDINGS, LEDGER, LOGINS
 
-SNAPSHOT_INPUTS = (HOLDINGS, DEMOGRAPHICS, LOGINS, LEDGER)
+CUSTOMER_INPUTS = (DEMOGRAPHICS, LOGINS, LEDGER)
+SNAPSHOT_INPUTS = (HOLDINGS, *CUSTOMER_INPUTS)
 MACRO_CLUSTER = "macro_cluster"
 UNCAPPED = "none"
 
 
-def snapshot(inputs: Inputs, per: str | None = None) -> DataFrame:
-    """The customer snapshot. Only the holdings are required."""
-    inputs.open(*SNAPSHOT_INPUTS)
-    holdings = inputs.table(HOLDINGS, ["customer_id", "snap_year", "snap_month"])
-    others = (inputs.optional(name, ["customer_id"]) for name in (DEMOGRAPHICS, LOGINS, LEDGER))
-    return customer_snapshot(holdings, *others, per=per)
+def holdings(inputs: Inputs) -> DataFrame:
+    """The holdings. A product without a column counts as not held, but one of them must have a column."""
+    table = inputs.open(*SNAPSHOT_INPUTS).table(HOLDINGS, ["customer_id"])
+    if not any(inputs.has(HOLDINGS, [column]) for column in COUNT_COLUMNS.values()):
+        raise MissingColumnError(f"{inputs.delivery(HOLDINGS).path} has none of {', '.join(COUNT_COLUMNS.values())}")
+    return table
 
 
-def customers(inputs: Inputs, *columns: str) -> DataFrame:
+def customer_tables(inputs: Inputs) -> CustomerTables:
+    """The inputs that describe customers; one that is missing reads as empty."""
+    return CustomerTables(*(inputs.optional(name, ["customer_id"]) for name in CUSTOMER_INPUTS))
+
+
+def snapshot(inputs: Inputs, settings: Settings = DEFAULTS, tables: CustomerTables | None = None) -> DataFrame:
+    """The customer snapshot. Only the holdings are required; without a month column they are one period, 'unknown'."""
+    held = holdings(inputs)
+    tables = tables or customer_tables(inputs)
+    if inputs.has(HOLDINGS, ["snap_year", "snap_month"]):
+        return tables.snapshot(held, settings.snapshot_month)
+    return tables.describe(first_flags(held, literal(UNKNOWN_MONTH)))
+
+
+def customers(inputs: Inputs, *columns: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The materialized snapshot with the bank's own clusters: whole, or just the given columns."""
-    return materialize(with_macro_cluster(snapshot(inputs)).select(*columns or ["*"]))
+    return counted(materialize, with_macro_cluster(snapshot(inputs, settings)).select(*columns or ["*"]))
 
 
-def customers_to_judge(inputs: Inputs, pairs: DataFrame) -> DataFrame:
+def customers_to_judge(inputs: Inputs, pairs: DataFrame, settings: Settings) -> DataFrame:
     """``customers`` for a back-test on the conversion ``pairs``.
 
     Everyone shapes the vectors and can be a neighbour, but only the offers of those who converted can hit or miss,
     so the others need not search.
     """
     converters = derive(pairs.select("customer_id").distinct(), searches="true")
-    marked = derive(left_join_all(snapshot(inputs), [converters], ["customer_id"]), searches="searches IS NOT NULL")
-    return with_macro_cluster(materialize(marked))
+    marked = left_join_all(snapshot(inputs, settings), [converters], ["customer_id"])
+    return counted(materialize, with_macro_cluster(derive(marked, searches="searches IS NOT NULL")))
 
 
 @dataclass(frozen=True)
@@ -54,22 +73,27 @@ class Base:
 
     vectors: DataFrame
     space: FeatureSpace
+    outlier_method: str
 
     @classmethod
     def of(cls, table: DataFrame, method: str, settings: Settings) -> "Base":
         space = FeatureSpace.fit(table, [method], settings)
-        return cls(space.with_vectors(table, method), space)
+        return cls(space.with_vectors(table, method), space, method)
 
     def materialized(self, *columns: str) -> "Base":
         """The base with its vectors computed once, beside the given columns, for work that reads them often."""
         kept = dict.fromkeys([*columns, *neighbors.VECTOR_COLUMNS])
-        return Base(materialize(self.vectors.select(*kept)), self.space)
+        return replace(self, vectors=materialize(self.vectors.select(*kept)))
 
     def neighbors(self, count: int) -> DataFrame:
         return neighbors.exact_neighbors(self.vectors, self.space, count)
 
+    def clusterings(self, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
+        starts = STARTS_WITH_OUTLIERS if self.outlier_method == UNCAPPED else STARTS
+        return fit_kmeans(self.vectors, self.space, counts, seed, starts)
+
     def clustering(self, settings: Settings) -> Clustering:
-        return fit_kmeans(self.vectors, self.space, [settings.clusters], settings.seed)[settings.clusters]
+        return self.clusterings([settings.clusters], settings.seed)[settings.clusters]
 
 
 @dataclass(frozen=True)

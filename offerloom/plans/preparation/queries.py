@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.sql import pick
 from offerloom.operators import datasets, feature_groups, outliers
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.vectors import FeatureSet, FeatureSpace
 from offerloom.plans import lookalikes
-from offerloom.runtime import materialize
+from offerloom.runtime import counted, materialize
 from offerloom.settings import DEFAULTS, OUTLIER_METHODS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.schemas import DEMOGRAPHICS, REGISTRY
 from offerloom.sources.table_folder import TableFolder
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookalikes.customers(Inputs(spark, data_dir))
+def _customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return lookalikes.customers(Inputs(spark, data_dir), settings=settings)
 
 
 def feature_selection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each snapshot column's feature group and whether it is usable; also saves the metadata of the groups."""
-    customers = _customers(spark, data_dir)
+    customers = _customers(spark, data_dir, settings)
     saved = TableFolder.at(spark, output_dir, "feature-selection").write_all(
         {
             "feature_selection": lambda: feature_groups.selection_report(customers, settings.max_levels),
@@ -33,36 +34,36 @@ def feature_selection(
 
 def feature_metadata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feature group's weight, number of features and their names."""
-    metadata = FeatureSet.of(lookalikes.snapshot(Inputs(spark, data_dir)), settings).metadata(spark)
+    metadata = FeatureSet.of(lookalikes.snapshot(Inputs(spark, data_dir), settings), settings).metadata(spark)
     names = "array_join(array_sort(feature_names), ', ')"
     return pick(metadata, "feature_group", "group_weight", "feature_count", feature_names=names)
 
 
 def capped_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer's numeric features with gaps filled by the median and outliers capped in both ways."""
-    customers = _customers(spark, data_dir)
+    customers = _customers(spark, data_dir, settings)
     return outliers.capped_values(customers, outliers.feature_statistics(customers, settings))
 
 
 def outlier_treatment_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each outlier method does to each numeric feature."""
-    customers = _customers(spark, data_dir)
+    customers = _customers(spark, data_dir, settings)
     return outliers.treatment_summary(customers, outliers.feature_statistics(customers, settings), OUTLIER_METHODS)
 
 
 def outlier_diagnostics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The outliers and the five-number summary of each untreated numeric feature."""
-    return outliers.diagnostics(_customers(spark, data_dir), settings)
+    return outliers.diagnostics(_customers(spark, data_dir, settings), settings)
 
 
-def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_caps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Medians and outlier caps estimated in one pass, for a quick look at a very large customer base."""
-    return outliers.estimated_caps(_customers(spark, data_dir))
+    return outliers.estimated_caps(_customers(spark, data_dir, settings))
 
 
 def weighted_feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer vectors in long form, with and without outlier capping."""
-    customers = _customers(spark, data_dir)
+    customers = _customers(spark, data_dir, settings)
     versions = {"capped_value": settings.outlier_method, "uncapped_value": lookalikes.UNCAPPED}
     return FeatureSpace.fit(customers, list(versions.values()), settings).long_matrix(customers, versions)
 
@@ -70,10 +71,10 @@ def weighted_feature_matrix(spark: SparkSession, data_dir: str, settings: Settin
 def dataset_outlier_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every registered dataset's own outlier caps, side by side, to spot features whose scale drifts."""
     inputs = Inputs(spark, data_dir).open(REGISTRY, *lookalikes.SNAPSHOT_INPUTS)
-    registered = inputs.of_datasets(*datasets.dataset_names(inputs.table(REGISTRY)))
-    customers = materialize(lookalikes.snapshot(registered, per="dataset"))
+    held = Lookup(inputs.table(REGISTRY).select("dataset"), ["dataset"]).restrict(lookalikes.holdings(inputs))
+    customers = counted(materialize, lookalikes.customer_tables(inputs).snapshot_per("dataset", held))
     statistics = outliers.feature_statistics(customers, settings, by=["dataset"])
     summary = outliers.treatment_summary(customers, statistics, [settings.outlier_method], by=["dataset"])
-    metadata = datasets.dataset_metadata(inputs.table(REGISTRY), registered.table(DEMOGRAPHICS))
+    metadata = datasets.dataset_metadata(inputs.table(REGISTRY), inputs.table(DEMOGRAPHICS))
     details = [name for name in summary.columns if name not in ("dataset", "feature", "outlier_method")]
     return pick(summary.join(metadata, "dataset"), "dataset", "feature", "dataset_role", "raw_customer_count", *details)

@@ -19,11 +19,11 @@ _EDGE = ("customer_id", "neighbor_rank", "neighbor_id", "similarity")
 
 
 def _uncapped_base(spark: SparkSession, data_dir: str, settings: Settings) -> Base:
-    return Base.of(lookalikes.customers(Inputs(spark, data_dir)), UNCAPPED, settings)
+    return Base.of(lookalikes.customers(Inputs(spark, data_dir), settings=settings), UNCAPPED, settings)
 
 
 def _cluster_search(spark: SparkSession, data_dir: str, settings: Settings) -> ClusterSearch:
-    return ClusterSearch.in_macro_clusters(lookalikes.customers(Inputs(spark, data_dir)), settings)
+    return ClusterSearch.in_macro_clusters(lookalikes.customers(Inputs(spark, data_dir), settings=settings), settings)
 
 
 def knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,9 +32,9 @@ def knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """``knn_neighbors`` for bases too large to compare every pair; about 95% of the neighbours are the true ones."""
+    """``knn_neighbors`` for bases too large to compare every pair; nearly all of the neighbours are the true ones."""
     base = _uncapped_base(spark, data_dir, settings)
-    return pick(approximate_neighbors(base.vectors, base.space, settings.neighbors, settings.seed), *_EDGE)
+    return pick(approximate_neighbors(base.vectors, base.space, settings), *_EDGE)
 
 
 def knn_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,12 +52,12 @@ def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings
 
 def knn_cluster_blend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Offers by neighbour vote, by the holding rates of the bank's own clusters, and by their blend."""
-    return lookalikes.blended_offers(lookalikes.customers(Inputs(spark, data_dir)), settings)
+    return lookalikes.blended_offers(lookalikes.customers(Inputs(spark, data_dir), settings=settings), settings)
 
 
 def cluster_reference_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers among whom neighbours are sought in each cluster, at the set limit and at a small one."""
-    members = lookalikes.customers(Inputs(spark, data_dir), "customer_id", MACRO_CLUSTER)
+    members = lookalikes.customers(Inputs(spark, data_dir), "customer_id", MACRO_CLUSTER, settings=settings)
     limits = (settings.reference_limit, SMALL_REFERENCE_LIMIT)
     drawn = stack(lookalikes.reference_samples(members, limits, settings.seed), "reference_limit").where("is_reference")
     return pick(drawn, "reference_limit", "customer_id", MACRO_CLUSTER, "cluster_size", "is_sampled")
@@ -80,4 +80,4 @@ def cluster_knn_scores(spark: SparkSession, data_dir: str, settings: Settings =
 
 def cluster_knn_top_n(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's best unheld products by the vote of neighbours within the bank's own clusters."""
-    return lookalikes.macro_cluster_offers(lookalikes.customers(Inputs(spark, data_dir)), settings)
+    return lookalikes.macro_cluster_offers(lookalikes.customers(Inputs(spark, data_dir), settings=settings), settings)

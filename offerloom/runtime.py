@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -22,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. They also run unchanged on any other classic Spark session."""
@@ -29,18 +33,6 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def at_most_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions within the block. A stream started there keeps the lower number."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), most))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -69,6 +61,21 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def counted(store: Callable[[DataFrame], DataFrame], table: DataFrame) -> DataFrame:
+    """Materialize or save a table with ``store``, counting its rows on the way so that ``row_count`` is free."""
+    seen = Observation()
+    stored = store(table.observe(seen, F.count("*").alias("rows")))
+    _row_counts[stored] = seen.get["rows"]
+    return stored
+
+
+def row_count(table: DataFrame) -> int:
+    """The number of rows of a table that doesn't change, counted at most once."""
+    if table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts[table]
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str | None = None) -> DataFrame:
     """A table of model parameters or other values at hand, in one partition because there are only a few."""
     return spark.createDataFrame(pa.table(dict(columns)), schema).coalesce(1)

@@ -1,8 +1,10 @@
 """The parameters of a run."""
 
+import re
 from dataclasses import dataclass, field
 
 OUTLIER_METHODS = ("iqr", "quantile", "none")
+MONTH = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def _setting(default, description: str):
@@ -16,8 +18,10 @@ class Settings:
     top_n: int = _setting(3, "offers per customer")
     seed: int = _setting(42, "seed of splits, samples and k-means starts")
     feature_month: str = _setting("2026-06", "month whose scores are compared with the conversions")
+    snapshot_month: str = _setting("", "month as of which look-alikes are found, as YYYY-MM; else all data count")
     test_share: float = _setting(0.25, "share of customers kept out of training")
     neighbors: int = _setting(50, "neighbours that vote for a customer")
+    reach: float = _setting(1.3, "cells that the approximate search covers, in square roots of the number of cells")
     clusters: int = _setting(6, "number of k-means clusters")
     knn_weight: float = _setting(0.70, "weight of the neighbour vote in the blend")
     cluster_weight: float = _setting(0.30, "weight of the cluster's holding rate in the blend")
@@ -34,6 +38,10 @@ class Settings:
                 raise ValueError(f"{name} must be at least 1")
         if self.seed < 0:
             raise ValueError("seed must not be negative")
+        if not self.reach > 0:
+            raise ValueError("reach must be positive")
+        if not re.fullmatch(MONTH, self.feature_month) or not re.fullmatch(f"({MONTH})?", self.snapshot_month):
+            raise ValueError("a month must be given as YYYY-MM")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
         if self.outlier_method not in OUTLIER_METHODS:

@@ -1,17 +1,32 @@
 """Bring a delivered table to its declared schema, whatever its headers are called."""
 
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerloom.catalog import COUNT_COLUMNS
-from offerloom.errors import WrongTypeError
 from offerloom.functions.arithmetic import indicator
-from offerloom.functions.cleaning import decimal_number, is_month, month_of
-from offerloom.functions.sql import pick
+from offerloom.functions.cleaning import decimal_number, is_month, month_of, strip
+from offerloom.functions.sql import derive, first_match, literal, named, one_of, quoted
+from offerloom.runtime import small_table
 from offerloom.sources.schemas import ALIASES, ID_COLUMNS
 
-INSPECTED_ROWS = 100
+# How exports write that a value is missing, in upper case.
+MISSING_WORDS = ("", "NA", "N/A", "#N/A", "<NA>", "NAN", "NONE", "NULL")
+ROWS_PER_FILE = 2**36
+
+_MONTH_COLUMNS = ("month_period", "snap_year", "snap_month", "date")
+_SCHEME = "^[^/]*/+"
+
+
+class Conformed(NamedTuple):
+    """A table with the declared columns and then the undeclared ones, and the declared columns it couldn't supply."""
+
+    table: DataFrame
+    absent_columns: set[str]
 
 
 def snake_case(header: str) -> str:
@@ -19,45 +34,74 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", header.lower().replace("(sn)", "")).strip("_")
 
 
-def conform(delivered: DataFrame, declared: dict[str, str]) -> tuple[DataFrame, set[str]]:
-    """The table with exactly the declared columns and types, and the names of the columns it couldn't supply.
+def conform(delivered: DataFrame, declared: dict[str, str], all_files: Callable[[], list[str]]) -> Conformed:
+    """Give a table that was read from some or ``all_files`` of an input the declared columns and types.
 
     A column is found under its own name or an alias, or else worked out from other columns. Values that don't
-    fit their type, and columns that are not there, become null.
+    fit their type, and columns that are not there, become null. An identifier that doesn't fit fails the query that
+    reads it, since its row would otherwise be lost or given to someone else.
     """
     headers = delivered.dtypes
     if headers == list(declared.items()):
-        return delivered, set()
+        return Conformed(delivered, set())
 
+    columns = [f"column_{position}" for position in range(len(headers))]
     found: dict[str, str] = {}
-    for position, (header, _) in enumerate(headers):
-        found.setdefault(snake_case(header), f"column_{position}")
-    substitutes = _substitutes(found)
+    for column, (header, _) in zip(columns, headers):
+        found.setdefault(snake_case(header), column)
+    numbered, substitutes = delivered.toDF(*columns), _substitutes(found)
+    if "row_no" in declared and "row_no" not in found:
+        numbered, substitutes["row_no"] = _with_row_numbers(delivered, columns, all_files()), "row_no"
+
     sources = {name: _find(found, name) or substitutes.get(name) for name in declared}
+    values = {
+        name: _identifier(source, name) if name in ID_COLUMNS and kind == "bigint" else _as_type(source, kind)
+        for name, kind in declared.items()
+        for source in [sources[name] or "NULL"]
+    }
+    known = {header for name in (*declared, *_MONTH_COLUMNS) for header in _headers(name)}
+    undeclared = {header: column for column, (header, _) in zip(columns, headers) if snake_case(header) not in known}
+    table = numbered.select(*named(values | undeclared))
+    return Conformed(table, {name for name, source in sources.items() if source is None})
+
 
-    numbered = delivered.toDF(*(f"column_{position}" for position in range(len(headers))))
-    table = pick(numbered, **{name: _as_type(sources[name] or "NULL", kind) for name, kind in declared.items()})
-    return table, {name for name, source in sources.items() if source is None}
+def with_numbers_recognised(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Make doubles of those text columns in which every row has a number or nothing."""
+    if not columns:
+        return table
+    numbers = {name: f"try_cast({quoted(name)} AS DOUBLE)" for name in columns}
+    tests = {name: f"every({number} IS NOT NULL OR {_is_missing(quoted(name))})" for name, number in numbers.items()}
+    is_numeric = table.agg(*named(tests)).first()
+    return derive(table, {name: number for (name, number), holds in zip(numbers.items(), is_numeric) if holds})
 
 
-def refuse_text_ids(delivered: DataFrame, path: str) -> None:
-    """Stop if an identifier is never a number in the first rows: read as numbers, all of them would be lost."""
-    as_text, _ = conform(delivered, dict.fromkeys(ID_COLUMNS, "string"))
-    rows = as_text.take(INSPECTED_ROWS)
-    for name in ID_COLUMNS:
-        written = [row[name] for row in rows if row[name]]
-        if written and not any(re.fullmatch(r"\s*-?[0-9.]+(E[0-9]+)?\s*", value) for value in written):
-            raise WrongTypeError(f"{name} in {path} holds text such as {written[0]!r}; use the text-ids option")
+def _headers(name: str) -> tuple[str, ...]:
+    return name, *map(snake_case, ALIASES.get(name, ()))
 
 
 def _find(found: dict[str, str], name: str) -> str | None:
-    headers = (name, *map(snake_case, ALIASES.get(name, ())))
-    return next((found[header] for header in headers if header in found), None)
+    return next((found[header] for header in _headers(name) if header in found), None)
+
+
+def _with_row_numbers(delivered: DataFrame, columns: list[str], paths: list[str]) -> DataFrame:
+    """The table under new column names, with a ``row_no`` that follows the file's path, then the place in the file."""
+    paths = sorted(re.sub(_SCHEME, "", path) for path in paths)
+    ranks = small_table(delivered.sparkSession, {"file": paths, "rank": range(len(paths))}, "file string, rank bigint")
+    rows = delivered.select("*", delivered.metadataColumn("_metadata")).toDF(*columns, "origin")
+    rows = derive(rows, file=f"regexp_replace(origin.file_path, {literal(_SCHEME)}, '')")
+    if "row_index" in rows.schema["origin"].dataType.names:
+        place = "origin.row_index"
+    else:
+        # A CSV file is read from start to end by one task.
+        rows = derive(rows, arrival="monotonically_increasing_id()")
+        place = "row_number() OVER (PARTITION BY file ORDER BY arrival) - 1"
+    # The list of files is broadcast, which Spark already holds in order to plan the scan.
+    return derive(rows.join(F.broadcast(ranks), "file", "left"), row_no=f"rank * {ROWS_PER_FILE} + {place}")
 
 
 def _substitutes(found: dict[str, str]) -> dict[str, str]:
     """Expressions for declared columns that a delivery states in another way."""
-    substitutes = {"row_no": "monotonically_increasing_id()"}
+    substitutes = {}
     if day := _day_in_month(found):
         substitutes |= {
             "month_period": month_of(day),
@@ -81,6 +125,18 @@ def _day_in_month(found: dict[str, str]) -> str | None:
     return _as_type(found["date"], "date") if "date" in found else None
 
 
+def _is_missing(text: str) -> str:
+    return one_of(f"coalesce(upper({strip(text)}), '')", MISSING_WORDS)
+
+
+def _identifier(value: str, name: str) -> str:
+    text = f"string({value})"
+    number = f"try_cast({text} AS DECIMAL(38, 18))"
+    whole = f"try_cast({number} AS BIGINT)"
+    complaint = f"'{name} ' || {text} || ' is not a whole number; correct it or use the text-ids option'"
+    return first_match([(f"{whole} = {number}", whole), (f"NOT {_is_missing(text)}", f"raise_error({complaint})")])
+
+
 def _as_type(value: str, kind: str) -> str:
     if kind == "int":
         # Exports often write whole numbers as '3.0'.

@@ -1,31 +1,32 @@
 """The raw input tables of one folder."""
 
 import copy
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingColumnError, MissingTableError
-from offerloom.functions.sql import derive, literal, no_rows, one_of
+from offerloom.functions.sql import derive, literal, no_rows
 from offerloom.operators.reshape import union_all
 from offerloom.runtime import concurrently
 from offerloom.sources import files
-from offerloom.sources.conform import conform, refuse_text_ids
+from offerloom.sources.conform import conform, with_numbers_recognised
 from offerloom.sources.csv_files import read_as_text
-from offerloom.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, declared_schema
+from offerloom.sources.schemas import REQUIRED_COLUMNS, declared_schema
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """An input as it was found."""
+    """An input as it was found. Its ``table`` has the declared columns, and then any others that were delivered."""
 
     path: str
     table: DataFrame
     column_count: int
     absent_columns: set[str]
     is_as_declared: bool
+    is_text: bool
 
 
 class Inputs:
@@ -48,18 +49,18 @@ class Inputs:
         self._paths = paths or {}
         self._text_ids = text_ids
         self._dataset_folders = dataset_folders
-        self._datasets: list[str] | None = None
         self._deliveries: dict[str, Delivery | None] = {}
 
-    def of_datasets(self, *datasets: str) -> "Inputs":
-        """The same inputs, limited to the rows of the given datasets."""
-        limited = copy.copy(self)
-        limited._datasets = list(datasets)
-        return limited
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Inputs":
+        """The same inputs, with other rows for some that are there, such as the rows of one dataset."""
+        changed = copy.copy(self)
+        swapped = {name: replace(self.delivery(name), table=tables[name], is_as_declared=False) for name in tables}
+        changed._deliveries = self._deliveries | swapped
+        return changed
 
     def open(self, *names: str) -> "Inputs":
         """Look several inputs up at once, which saves waiting for each listing and header in turn."""
-        concurrently(self.spark, [partial(self.delivery, name) for name in names if name not in self._deliveries])
+        concurrently(self.spark, [partial(self.delivery, name) for name in set(names) - set(self._deliveries)])
         return self
 
     def delivery(self, name: str) -> Delivery | None:
@@ -78,9 +79,19 @@ class Inputs:
             raise MissingTableError(f"input {name} is missing from {self._paths.get(name, self.folder)}")
         if lacking := self._lacking(name, columns):
             raise MissingColumnError(f"{delivery.path} lacks {', '.join(lacking)}")
-        if self._datasets is not None and "dataset" in SCHEMAS[name]:
-            return delivery.table.where(one_of("dataset", self._datasets))
-        return delivery.table
+        return delivery.table if delivery.is_as_declared else delivery.table.select(*self.schema(name))
+
+    def as_delivered(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+        """Like ``optional``, but with the columns that were delivered, declared or not, and without the absent ones.
+
+        An undeclared CSV column is numeric if all its values are.
+        """
+        if not self.has(name, columns):
+            return self.optional(name, columns).select("row_no", *REQUIRED_COLUMNS[name])
+        delivery = self.delivery(name)
+        table = delivery.table.drop(*delivery.absent_columns - set(REQUIRED_COLUMNS[name]))
+        untyped = [column for column, kind in table.dtypes if kind == "string" and column not in self.schema(name)]
+        return with_numbers_recognised(table, untyped) if delivery.is_text else table
 
     def optional(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """An input that a job can do without: it reads as empty if it, or one of the columns, is absent."""
@@ -109,15 +120,32 @@ class Inputs:
         found = {folder: delivery for folder, delivery in found.items() if delivery}
         if not found:
             return None
-        table = union_all(derive(delivery.table, dataset=literal(folder)) for folder, delivery in found.items())
-        absent = set.intersection(*(delivery.absent_columns for delivery in found.values()))
-        widest = max(delivery.column_count for delivery in found.values())
-        return Delivery(f"{self.folder}/*/{name}", table, widest, absent - {"dataset"}, is_as_declared=False)
+        parts = [replace(part, table=derive(part.table, dataset=literal(folder))) for folder, part in found.items()]
+        whole = _combined(f"{self.folder}/*/{name}", parts)
+        return replace(whole, absent_columns=whole.absent_columns - {"dataset"})
 
     def _read(self, name: str, path: str) -> Delivery:
-        is_csv = path.rstrip("/").endswith(".csv")
-        delivered = read_as_text(self.spark, path) if is_csv else self.spark.read.parquet(path)
-        table, absent = conform(delivered, self.schema(name))
-        if table is not delivered and not self._text_ids:
-            refuse_text_ids(delivered, path)
-        return Delivery(path, table, len(delivered.columns), absent, is_as_declared=table is delivered)
+        is_csv, parts = path.rstrip("/").endswith(".csv"), []
+        tables = read_as_text(self.spark, path) if is_csv else [self.spark.read.parquet(path)]
+
+        def all_files() -> list[str]:
+            return [file for delivered in tables for file in delivered.inputFiles()]
+
+        for delivered in tables:
+            table, absent = conform(delivered, self.schema(name), all_files)
+            is_as_declared = table is delivered and not is_csv
+            parts.append(Delivery(path, table, len(delivered.columns), absent, is_as_declared, is_csv))
+        if len(parts) == 1:
+            return parts[0]
+        whole = _combined(path, parts)
+        patchy = set.union(*(part.absent_columns for part in parts)) - whole.absent_columns
+        if lacking := [column for column in REQUIRED_COLUMNS[name] if column in patchy]:
+            raise MissingColumnError(f"some files of {path} lack {', '.join(lacking)}")
+        return whole
+
+
+def _combined(path: str, parts: list[Delivery]) -> Delivery:
+    table = union_all(part.table for part in parts)
+    widest = max(part.column_count for part in parts)
+    absent = set.intersection(*(part.absent_columns for part in parts))
+    return Delivery(path, table, widest, absent, is_as_declared=False, is_text=any(part.is_text for part in parts))

@@ -49,8 +49,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.last_label() is not None
 
-    def read(self) -> DataFrame:
-        return self._latest(self._current_loads())
+    def read(self, wanted: Lookup | None = None) -> DataFrame:
+        """The whole table, or the rows that match those ``wanted`` on all or some of the keys."""
+        return self._latest(self._current_loads(), wanted)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert rows with new keys and replace those with known ones; ``rows`` holds each key once."""
@@ -65,7 +66,7 @@ class KeyedTable:
         """Upsert what ``combine`` makes, one row per key, of ``rows`` and the stored rows with the same keys."""
         if self.exists():
             arrived = Lookup(rows, self.keys)
-            rows = combine(arrived.table.unionByName(self._latest(self._current_loads(), arrived)))
+            rows = combine(arrived.table.unionByName(self.read(arrived)))
         self.upsert(rows, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:

@@ -1,5 +1,6 @@
 """Tables that Structured Streaming keeps up to date as files of events arrive.
 
 Rows count however late they come, so none of these jobs sets a watermark. Their state grows with the number of
-keys, not of events; on a cluster, keep it in RocksDB with ``spark.sql.streaming.stateStore.providerClass``.
+keys and, for the daily funnel, which must recognise any visit delivered again, with the number of visits. On a
+cluster, keep it in RocksDB with ``spark.sql.streaming.stateStore.providerClass``.
 """

@@ -6,8 +6,10 @@ from offerloom.catalog import CUSTOMER_PRODUCT
 from offerloom.functions.sql import named, pick
 from offerloom.operators.conversions import clean_rows
 from offerloom.operators.lookup import Lookup
+from offerloom.operators.reshape import union_all
 from offerloom.operators.scores import hybrid_offers
 from offerloom.plans import monthly
+from offerloom.runtime import materialize
 from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.keyed_table import KeyedTable
@@ -15,6 +17,8 @@ from offerloom.sources.schemas import CONVERSIONS
 from offerloom.sources.table_folder import TableFolder
 from offerloom.streaming.live_table import LiveTable
 
+_COUNTED = {"conversions": "true", "hits_at_1": "recommendation_rank = 1", "hits_at_3": "recommendation_rank <= 3"}
+
 
 class ConversionHits(LiveTable):
     """Each customer-product pair counts once, on the earliest date reported; a late row can move it to an earlier day.
@@ -33,16 +37,28 @@ class ConversionHits(LiveTable):
     def changes(self, events: DataFrame) -> DataFrame:
         return clean_rows(events).groupBy(*CUSTOMER_PRODUCT).agg(*named(first_date="min(conversion_date)"))
 
+    def has_applied(self, label: str) -> bool:
+        return self.pairs.last_label() == label
+
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Add the reported pairs to their days, and take them off the days on which they were counted before.
+
+        The pairs are stored last, so that a batch repeated after a stop still finds where they were.
+        """
         reported = Lookup(batch, CUSTOMER_PRODUCT)
-        self.pairs.upsert(reported.table.join(reported.restrict(self.offers), CUSTOMER_PRODUCT, "left"), label)
-        days = pick(self.pairs.read(), "recommendation_rank", conversion_day="coalesce(string(first_date), 'unknown')")
-        counts = named(
-            conversions="count(*)",
-            hits_at_1="count_if(recommendation_rank = 1)",
-            hits_at_3="count_if(recommendation_rank <= 3)",
-        )
-        self.table.replace(days.groupBy("conversion_day").agg(*counts), label)
+        ranked = materialize(reported.table.join(reported.restrict(self.offers), CUSTOMER_PRODUCT, "left"))
+        if self.table.last_label() != label:
+            parts = [_counted(ranked, 1)]
+            if self.pairs.exists():
+                parts += [_counted(self.pairs.read(reported), -1), self.table.read()]
+            days = union_all(parts).groupBy(*self.keys).agg(*named({name: f"sum({name})" for name in _COUNTED}))
+            self.table.replace(days.where("conversions > 0"), label)
+        self.pairs.upsert(ranked, label)
+
+
+def _counted(pairs: DataFrame, sign: int) -> DataFrame:
+    counts = {name: f"if({condition}, {sign}, 0)" for name, condition in _COUNTED.items()}
+    return pick(pairs, conversion_day="coalesce(string(first_date), 'unknown')", **counts)
 
 
 def stream_conversion_hits(

@@ -6,12 +6,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offerloom.runtime import at_most_shuffle_partitions
+from offerloom.errors import InputError
+from offerloom.runtime import counted, materialize, row_count
 from offerloom.sources import files
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.keyed_table import KeyedTable
 from offerloom.sources.schemas import ddl
-from offerloom.sources.table_folder import TableFolder, write_parquet
+from offerloom.sources.table_folder import TableFolder
 
 BACKFILL_BATCHES = 3
 BACKFILL_ROWS_PER_FILE = 1_000_000
@@ -48,9 +49,22 @@ class LiveTable(ABC):
         return self.table.read()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Store a batch; the load into ``table`` must come last."""
+        """Store a batch; the load that ``has_applied`` looks for must come last."""
         self.table.upsert(batch, label)
 
+    def has_applied(self, label: str) -> bool:
+        return self.table.last_label() == label
+
+    def events(self, landing: str, schema: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
+        """The stream of a folder. The progress is a list of that folder's files, so the table can follow no other."""
+        spark, note = self.folder.spark, self.folder.path_of("_source")
+        landing, followed = files.full_path(spark, landing), files.read_note(spark, note)
+        if not followed:
+            files.write_note(spark, note, landing)
+        elif followed != landing:
+            raise InputError(f"{self.folder.path} follows {followed}; use a new output folder for {landing}")
+        return read_stream(spark, landing, schema, files_per_batch)
+
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop or, given an interval such as '1 minute', keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -58,33 +72,39 @@ class LiveTable(ABC):
         return writer.option("checkpointLocation", self.folder.path_of("progress")).trigger(**trigger).start()
 
     def backfill(self, inputs: Inputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream a whole stored input through the job in about ``batches`` batches, and return the resulting table."""
-        spark, landing = inputs.spark, self._as_files(inputs, batches)
-        file_count = len(files.entries(spark, landing))
-        events = read_stream(spark, landing, inputs.schema(self.source), math.ceil(file_count / batches))
-        # Every batch commits every partition of the state, and nothing merges small ones, so a short history
-        # shouldn't get more of them than it has files or than there are cores.
-        with at_most_shuffle_partitions(spark, max(file_count, spark.sparkContext.defaultParallelism)):
-            query = self.start(events)
-        query.awaitTermination()
-        return self.read()
+        """Stream what is new in a stored input through the job, in about ``batches`` batches, and return the table.
 
-    def _as_files(self, inputs: Inputs, batches: int) -> str:
-        """A folder that holds the input in at least ``batches`` Parquet files: its own, or else a copy."""
+        A folder of Parquet files in the declared schema is streamed in place, however many files it holds. Any other
+        input can't be, so its rows go through a staging folder beside the table, from then on.
+        """
         spark, history, delivery = inputs.spark, inputs.table(self.source), inputs.delivery(self.source)
-        is_whole_as_stored = delivery.is_as_declared and history is delivery.table
-        if is_whole_as_stored and len(files.entries(spark, delivery.path)) >= batches:
-            return delivery.path
-        copy = self.folder.path_of("backfill")
-        if not files.is_complete(spark, copy):
-            rows_per_file = min(BACKFILL_ROWS_PER_FILE, math.ceil(history.count() / batches))
-            write_parquet(history, copy, maxRecordsPerFile=rows_per_file)
-        return copy
+        landing = self.folder.path_of("backfill")
+        if delivery.is_as_declared and files.is_folder(spark, delivery.path) and not files.exists(spark, landing):
+            landing = delivery.path
+        else:
+            _stage_new_rows(history, landing, batches)
+        files_per_batch = math.ceil(len(files.entries(spark, landing)) / batches)
+        self.start(self.events(landing, inputs.schema(self.source), files_per_batch)).awaitTermination()
+        return self.read()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if self.table.last_label() == label:
+        if self.has_applied(label):
             # The stream's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, label)
+
+
+def _stage_new_rows(history: DataFrame, folder: str, batches: int) -> None:
+    """Append the rows that the folder doesn't hold yet. Comparing the rows also makes up for an interrupted copy."""
+    spark, rows = history.sparkSession, history
+    if files.entries(spark, folder):
+        staged = spark.read.schema(history.schema).parquet(folder)
+        if not staged.exceptAll(history).isEmpty():
+            raise InputError(f"rows streamed from {folder} have been changed or removed; use a new output folder")
+        rows = counted(materialize, history.exceptAll(staged))
+        if not row_count(rows):
+            return
+    rows_per_file = min(BACKFILL_ROWS_PER_FILE, math.ceil(row_count(rows) / batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import CUSTOMER_MONTH_PRODUCT
+from offerloom.operators.lookup import Lookup
 from offerloom.operators.transactions import features_of_totals, payment_totals
+from offerloom.runtime import materialize
 from offerloom.sources.inputs import Inputs
+from offerloom.sources.keyed_table import KeyedTable
 from offerloom.sources.schemas import TRANSACTIONS
 from offerloom.sources.table_folder import TableFolder
 from offerloom.streaming.live_table import LiveTable
@@ -16,8 +19,19 @@ class TransactionFeatures(LiveTable):
     source = TRANSACTIONS
     keys = CUSTOMER_MONTH_PRODUCT
 
+    def __init__(self, folder: TableFolder):
+        super().__init__(folder)
+        self.totals = KeyedTable(folder.spark, folder.path_of("totals"), [*self.keys, "codes"])
+
     def changes(self, events: DataFrame) -> DataFrame:
-        return features_of_totals(payment_totals(events))
+        return payment_totals(events)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store the changed totals, and recompute the features of their keys. Both steps can be repeated."""
+        changed = materialize(batch)
+        self.totals.upsert(changed, label)
+        affected = Lookup(changed.select(self.keys).distinct(), self.keys)
+        self.table.upsert(features_of_totals(self.totals.read(affected)), label)
 
 
 def stream_txn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,12 @@ import pytest
 
 from offerloom import Settings
 from offerloom.catalog import FLAG_COLUMNS
-from offerloom.operators import kmeans
 from offerloom.plans.clusters import queries
 from offerloom.plans.lookalikes import Base
 from tests import brute_force
 
 
-@pytest.mark.parametrize("seed_sample", [kmeans.SEED_SAMPLE, 200])
-def test_clusters_are_converged_and_nearly_optimal(spark, sample_dir, sample_sql, out, monkeypatch, seed_sample):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE", seed_sample)
+def test_clusters_are_converged_and_nearly_optimal(spark, sample_dir, sample_sql, out):
     matrix = brute_force.vectors(sample_sql, "capped_value")
     found = queries.kmeans_clusters(spark, sample_dir, out.path).toPandas().set_index("customer_id").sort_index()
     assert list(found.index) == list(matrix.index) and set(found.cluster_id) == set(range(6))
@@ -49,11 +46,12 @@ def test_cluster_count_sweep(spark, bank_dir, bank_sql):
         assert 1 <= row.smallest_cluster <= len(points) / row.cluster_count <= row.largest_cluster
 
 
-def test_rare_vectors_get_clusters_even_if_the_sample_misses_them(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE", 50)
-    flags = [f"int(id = {slot} AND id < 3) AS {flag}" for slot, flag in enumerate(FLAG_COLUMNS.values())]
+@pytest.mark.parametrize("rare, clusters, sizes", [(3, 6, [1, 1, 1, 1_997]), (0, 6, [2_000]), (3, 1, [2_000])])
+def test_there_are_as_many_clusters_as_asked_for_or_as_distinct_vectors(spark, rare, clusters, sizes):
+    flags = [f"int(id = {slot} AND id < {rare}) AS {flag}" for slot, flag in enumerate(FLAG_COLUMNS.values())]
     customers = spark.range(2_000).selectExpr("id AS customer_id", *flags, "1D AS age")
-    assert sorted(Base.of(customers, "iqr", Settings()).clustering(Settings()).sizes) == [1, 1, 1, 1_997]
+    settings = Settings(clusters=clusters)
+    assert sorted(Base.of(customers, "iqr", settings).clustering(settings).sizes) == sizes
 
 
 def test_projection_equals_a_singular_value_decomposition(spark, bank_dir, bank_sql):

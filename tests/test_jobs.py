@@ -1,5 +1,6 @@
 """The jobs as a user runs them: from the command line, one after another, with stops and missing inputs."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +12,7 @@ from offerloom.jobs import hybrid, input_check, late_transactions, learned, mult
 from offerloom.operators.model_comparison import LEARNED_MODELS
 from offerloom.sources import schemas
 from offerloom.sources.inputs import Inputs
+from offerloom.sources.keyed_table import KeyedTable
 from offerloom.sources.table_folder import TableFolder
 from tests import brute_force, made_up_bank
 from tests.sql_checks import SqlResults, assert_same_rows
@@ -171,14 +173,39 @@ def test_datasets_succeed_fail_and_are_skipped_independently(spark, tmp_path, ou
     assert _files(f"{out.path}/datasets/upland") == before
 
 
-def test_late_payments_count_once_however_often_they_are_merged(bank_dir, bank_sql, out, tmp_path):
-    until_may = [row for row in made_up_bank.build()[schemas.TRANSACTIONS] if row["loaded_at"].month <= 5]
-    _cli("merge-late", input_dir=made_up_bank.save({schemas.TRANSACTIONS: until_may}, tmp_path), output_dir=out.path)
-    _cli("merge-late", input_dir=bank_dir, output_dir=out.path)
-    on_time = _files(out.path_of(late_transactions.ON_TIME))
-    _cli("merge-late", input_dir=bank_dir, output_dir=out.path)
-    assert _files(out.path_of(late_transactions.ON_TIME)) == on_time
-    assert_same_rows(late_transactions.current_features(out).toArrow(), bank_sql.result("txn_product_features"))
+def test_a_long_register_without_a_successful_run_leaves_no_stale_summary(spark, tmp_path, out):
+    tables = made_up_bank.build()
+    tables[schemas.REGISTRY] += [{"dataset": f"branch {number}"} for number in range(1_001)]
+    stale = out.subfolder("summary")
+    stale.write("hit_rates", spark.range(3))
+    incomplete = made_up_bank.save(tables | {schemas.CONVERSIONS: []}, tmp_path / "incomplete")
+    statuses = multi_dataset.multi_dataset_run_job(spark, incomplete, out.path).groupBy("status").count()
+    assert statuses.collect() == [("skipped_missing_data", 1_005)] and stale.read("hit_rates").isEmpty()
+
+
+def test_the_stored_features_follow_corrections_and_survive_a_stop(spark, out, tmp_path, monkeypatch):
+    def merge_and_compare(name: str, payments: list[dict]) -> None:
+        folder = made_up_bank.save({schemas.TRANSACTIONS: payments}, tmp_path / name)
+        _cli("merge-late", input_dir=folder, output_dir=out.path)
+        assert_same_rows(store.read().toArrow(), SqlResults(folder).result("txn_product_features"))
+
+    store, payments = late_transactions.FeatureStore(out), made_up_bank.build()[schemas.TRANSACTIONS]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        merge_and_compare("stopped", payments)
+    assert store.table.last_label() == "on-time"
+    merge_and_compare("resumed", payments)
+
+    merged = _files(store.table.path)
+    merge_and_compare("reordered", payments[::-1])
+    assert _files(store.table.path) == merged
+
+    corrected = [row | {"txn_amount": "1"} if row["customer_id"] == 3 else row for row in payments]
+    last_day = datetime(2026, 6, 30)
+    on_time = {"customer_id": 7_000, "month_period": "2026-06", "product_linked": "PL", "loaded_at": last_day}
+    merge_and_compare("corrected", [row for row in corrected if row["customer_id"] != 4] + [on_time])
+    written = spark.read.parquet(str(max(Path(store.table.path).iterdir())))
+    assert {row.customer_id for row in written.collect()} == {3, 4, 7_000}
 
 
 def test_an_older_month_never_replaces_a_newer_one(bank, bank_dir, bank_sql, out):

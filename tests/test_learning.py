@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from offerloom import NotEnoughDataError
+from offerloom import FitError, NotEnoughDataError
 from offerloom.operators import classification, learning
 from offerloom.operators.learning import ConversionModel
 from offerloom.operators.model_comparison import COMPARED_MODELS
@@ -28,6 +28,12 @@ def test_coefficients_minimise_the_penalised_loss(spark, bank_dir, solved, out):
     assert found.train_deviation[list(SIGNALS)].to_numpy() == pytest.approx(solved.deviations.to_numpy())
 
 
+def test_a_fit_that_stops_early_is_refused(spark, solved, monkeypatch):
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 0)
+    with pytest.raises(FitError, match="did not converge"):
+        ConversionModel.fit(spark.createDataFrame(solved.rows[[*SIGNALS, "split_name", "has_product", "converted"]]))
+
+
 def test_weights_on_realistic_rows(spark, sample_dir, sample_sql):
     found = queries.learned_weights(spark, sample_dir).toPandas().set_index("signal_name").loc[list(SIGNALS)]
     exact = brute_force.ExactModel(sample_sql)

@@ -8,9 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offerloom import Settings
-from offerloom.operators import approximate
+from offerloom.catalog import FLAG_COLUMNS
+from offerloom.operators import neighbors
+from offerloom.operators.cells import Cells
 from offerloom.operators.kernels import Block, Layout, nearest_in_block
 from offerloom.plans.backtests import queries as backtests
+from offerloom.plans.lookalikes import Base
 from offerloom.plans.similarity import queries
 from tests import brute_force
 
@@ -55,15 +58,25 @@ def _recall(found: pd.DataFrame, sql, count: int) -> float:
     return hits / len(found)
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, sample_dir, sample_sql, monkeypatch):
-    monkeypatch.setattr(approximate, "EXACT_UP_TO", 0)
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, sample_dir, sample_sql):
     assert 0.92 <= _recall(queries.approx_knn_neighbors(spark, sample_dir).toPandas(), sample_sql, 50) < 1
 
 
-def test_customers_of_nearly_empty_cells_still_get_all_their_neighbours(spark, bank_dir, bank_sql, monkeypatch):
-    monkeypatch.setattr(approximate, "EXACT_UP_TO", 0)
-    monkeypatch.setattr(approximate, "_cells_needed", lambda *_: 1)
-    assert _recall(queries.approx_knn_neighbors(spark, bank_dir, Settings(neighbors=20)).toPandas(), bank_sql, 20) > 0.5
+def test_customers_of_nearly_empty_cells_still_get_all_their_neighbours(spark, bank_dir, bank_sql):
+    assert _recall(queries.approx_knn_neighbors(spark, bank_dir, Settings(reach=0.1)).toPandas(), bank_sql, 50) > 0.5
+
+
+def test_distant_cells_are_skipped_without_changing_the_neighbours(spark, monkeypatch):
+    flags = [f"0 AS {flag}" for flag in FLAG_COLUMNS.values()]
+    circle = spark.range(400).selectExpr("id AS customer_id", *flags, "sin(id % 300) AS x", "cos(id % 300) AS y")
+    base, edge = Base.of(circle, "none", Settings()), ("customer_id", "neighbor_rank", "neighbor_id")
+    cells = Cells.fit(base.vectors, base.space.layout, 8)
+    visits = base.vectors.withColumn("home", cells.nearest(1)[0]).selectExpr("*", "0.999D AS floor")
+    assert sum(len(row[0]) for row in visits.select(cells.within_reach("home", "floor")).collect()) < 200
+
+    in_one_cell = sorted(base.neighbors(5).select(*edge).collect())
+    monkeypatch.setattr(neighbors, "CANDIDATES_PER_TILE", 50)
+    assert sorted(base.neighbors(5).select(*edge).collect()) == in_one_cell
 
 
 def _quantile_capped_vectors(sql) -> pd.DataFrame:

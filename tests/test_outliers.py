@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 
 from offerloom.operators import outliers
 from offerloom.plans.preparation import queries
-from offerloom.sources.schemas import DEMOGRAPHICS, HOLDINGS
+from offerloom.sources.schemas import DEMOGRAPHICS, HOLDINGS, REGISTRY
 from tests import made_up_bank
 from tests.sql_checks import SqlResults, assert_same_rows
 
@@ -49,6 +49,7 @@ def test_each_dataset_is_treated_on_its_own(spark, tmp_path):
     gaps = {HOLDINGS: ("pilot", "snap_month", 6), DEMOGRAPHICS: ("coastal", "month_period", "2026-06")}
     for name, (dataset, column, month) in gaps.items():
         tables[name] = [row for row in tables[name] if (row["dataset"], row[column]) != (dataset, month)]
+    tables[REGISTRY] += [{"dataset": f"branch {number}"} for number in range(1_001)]
     found = queries.dataset_outlier_comparison(spark, made_up_bank.save(tables, tmp_path / "all")).toArrow()
 
     expected = []
