@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from offerloom.errors import InputError
@@ -12,7 +13,9 @@ from offerloom.jobs import (
     baseline,
     cluster_first,
     cluster_report,
+    conversion_audit,
     export,
+    history,
     holdings_upsert,
     hybrid,
     ingest,
@@ -21,9 +24,13 @@ from offerloom.jobs import (
     learned,
     multi_dataset,
     offer_refresh,
+    own_columns,
     postprocess,
+    segment_migration,
     similarity_blend,
     staged,
+    undated_holdings,
+    walk_forward,
 )
 from offerloom.plans.monthly import in_feature_month
 from offerloom.runtime import build_session
@@ -36,7 +43,7 @@ from offerloom.streaming.conversion_hits import ConversionHits
 from offerloom.streaming.current_holdings import CurrentHoldings
 from offerloom.streaming.daily_funnel import DailyFunnel
 from offerloom.streaming.live_offers import LiveOffers
-from offerloom.streaming.live_table import LiveTable, read_stream
+from offerloom.streaming.live_table import LiveTable
 from offerloom.streaming.txn_features import TransactionFeatures
 
 
@@ -64,12 +71,15 @@ OPTIONS = {
     "reports": {"action": "store_true", "help": "also save each stage's matrices, checks and test results"},
     "charts": {"action": "store_true", "help": "also save the customer map and the score histogram"},
     "month": {"help": "the month to score, as YYYY-MM (default: every unfinished month)"},
+    "months": {"nargs": "+", "help": "the months to evaluate, as YYYY-MM (default: all that can be)"},
+    "exclude": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns that are not to become features"},
+    "model_dir": {"required": True, "help": "output folder of fit-segments"},
     "loads": {"type": int, "default": 1, "help": "cut the new files into this many loads"},
     **{
         setting.name: {
             "type": setting.type,
             "default": setting.default,
-            "help": f"{setting.metadata['help']} (default: {setting.default})",
+            "help": f"{setting.metadata['help']} (default: {setting.default!r})",
         }
         for setting in fields(Settings)
     },
@@ -77,7 +87,8 @@ OPTIONS = {
 RAW = ("input_dir", "input", "text_ids")
 STREAM = ("landing_dir", "every", "text_ids")
 OUTLIERS = ("outlier_method", "lower_quantile", "upper_quantile")
-LOOKALIKES = ("top_n", "neighbors", "clusters", "max_levels", "seed")
+VOTING = ("top_n", "neighbors", "max_levels", "seed")
+LOOKALIKES = (*VOTING, "clusters", "snapshot_month")
 CHARTS = ("charts", "projection_sample")
 
 
@@ -105,8 +116,7 @@ class Call:
 
     def follow(self, table: LiveTable) -> None:
         schema = declared_schema(table.source, self.options.text_ids)
-        events = read_stream(self.spark, self.options.landing_dir, schema)
-        table.start(events, self.options.every).awaitTermination()
+        table.start(table.events(self.options.landing_dir, schema), self.options.every).awaitTermination()
 
 
 JOBS: dict[Callable[[Call], None], tuple[str, ...]] = {}
@@ -169,6 +179,48 @@ def score_cluster_first(call: Call) -> None:
     cluster_first.run(call.inputs, call.out, call.settings, call.options.charts)
 
 
+@job(*RAW, "exclude", *LOOKALIKES, *OUTLIERS, "reference_limit")
+def score_own_columns(call: Call) -> None:
+    """Like score-cluster-first, with every delivered column as a feature."""
+    own_columns.run(call.inputs, call.out, call.settings, call.options.exclude)
+
+
+@job(*RAW, *VOTING, *OUTLIERS, "reference_limit")
+def score_undated(call: Call) -> None:
+    """Rank products for the customers of landed holdings files that name no month."""
+    undated_holdings.run(call.inputs, call.out, call.settings)
+
+
+@job(*RAW, "snapshot_month")
+def build_snapshots(call: Call) -> None:
+    """Rebuild the customer snapshot as it was in one month, or in all."""
+    history.run(call.inputs, call.out, call.settings.snapshot_month)
+
+
+@job(*RAW, "months", *VOTING, *OUTLIERS, "reference_limit")
+def walk_forward_backtest(call: Call) -> None:
+    """Replay past months and judge three recommenders by the products newly held a month later."""
+    walk_forward.run(call.inputs, call.out, call.settings, call.options.months).show(100, truncate=False)
+
+
+@job(*RAW, "snapshot_month", "clusters", "max_levels", "seed", *OUTLIERS)
+def fit_segments(call: Call) -> None:
+    """Cluster the customers of a month and save the segments as a model."""
+    segment_migration.fit(call.inputs, call.out, call.settings)
+
+
+@job("model_dir", *RAW, "snapshot_month")
+def apply_segments(call: Call) -> None:
+    """Place the customers of a month in saved segments and show who moved."""
+    segment_migration.apply(call.inputs, TableFolder(call.spark, call.options.model_dir), call.out, call.settings)
+
+
+@job(*RAW, "feature_month")
+def audit_conversions(call: Call) -> None:
+    """Check reported conversions against known customers, the month and earlier holdings."""
+    conversion_audit.run(call.inputs, call.out, call.settings)
+
+
 @job(*RAW, "datasets", "dataset_folders", *LOOKALIKES, *OUTLIERS, "reference_limit")
 def run_datasets(call: Call) -> None:
     """Run score-cluster-first on each registered dataset and stack the results."""
@@ -273,4 +325,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.function(call)
     except InputError as error:
         parser.exit(1, f"offerloom: {error}\n")
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        parser.exit(1, f"offerloom: {error.getMessageParameters()['errorMessage']}\n")
     print(f"{options.output_dir} holds: {', '.join(files.entries(call.spark, options.output_dir))}")

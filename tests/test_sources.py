@@ -5,9 +5,12 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from offerloom import InputError, MissingColumnError, MissingTableError, WrongTypeError
+from offerloom import InputError, MissingColumnError, MissingTableError
+from offerloom.cli import main
 from offerloom.plans import lookalikes
 from offerloom.sources import files, schemas
 from offerloom.sources.csv_files import export_csv, read_export
@@ -44,18 +47,77 @@ def test_a_snapshot_needs_only_holdings_in_any_layout(spark, tmp_path, header, m
     assert sorted(map(tuple, found)) == [("C-1", "2026-06", 1, 1, 0, None), ("C-2", "2026-06", 0, 0, 0, None)]
 
 
-def test_text_ids_are_not_silently_lost(spark, tmp_path):
-    inputs = _inputs(spark, tmp_path, product_conversions="CustID,Product\nC-1,PL\n", digital_login="CustID\nNA\n7\n")
-    with pytest.raises(WrongTypeError, match="C-1"):
-        inputs.table(schemas.CONVERSIONS)
-    assert [row.customer_id for row in inputs.table(schemas.LOGINS, ()).collect()] == [None, 7]
+def _folder(path: Path, **texts: str) -> str:
+    path.mkdir()
+    for name, text in texts.items():
+        (path / f"{name} 100%.csv").write_text(text)
+    return str(path.parent)
+
+
+@pytest.mark.parametrize("bad_id", ["C-1", "17.6", "9223372036854775808"])
+def test_an_id_that_is_no_whole_number_stops_the_query_wherever_it_stands(spark, tmp_path, bad_id):
+    text = "CustID,Product\n" + "".join(f"{customer},PL\n" for customer in [*range(500), bad_id])
+    with pytest.raises(SparkRuntimeException, match=f"customer_id {bad_id} is not a whole number"):
+        _inputs(spark, tmp_path, product_conversions=text).table(schemas.CONVERSIONS).collect()
+
+
+def test_ids_may_be_missing_padded_or_written_as_decimals(spark, tmp_path):
+    inputs = _inputs(spark, tmp_path, digital_login="CustID\nNA\n 7 \n8.0\n1.2E3\n9007199254740993\n")
+    rows = inputs.table(schemas.LOGINS, ()).orderBy("row_no").collect()
+    assert [row.customer_id for row in rows] == [None, 7, 8, 1_200, 2**53 + 1]
+
+
+def test_the_command_line_explains_a_bad_id(spark, tmp_path, capsys):
+    _inputs(spark, tmp_path, product_holdings="CustID,Month period,PL\nC-1,2026-06,1\n")
+    with pytest.raises(SystemExit):
+        main(["build-snapshots", "--input-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")])
+    assert "offerloom: customer_id C-1 is not a whole number" in capsys.readouterr().err
+
+
+def test_each_csv_file_is_read_by_its_own_header_and_earlier_paths_come_first(spark, tmp_path):
+    others = "".join(f"2026-06,0,0,{customer}\n" for customer in range(10, 500))
+    folder = _folder(
+        tmp_path / "product_holdings.csv",
+        a="CustID,Month period,PL_count,CC_count\n1,2026-06,1,0\n1,2026-06,1,1\n",
+        b=f"Month period,CC_count,PL_count,Customer ID\n2026-06,1,0,1\n2026-06,0,1,2\n{others}",
+        c="CustID,Month period,PL_count,CC_count\n2,2026-06,1,1\n3,2026-06,0,1\n",
+        d="",
+    )
+    found = lookalikes.snapshot(Inputs(spark, folder)).where("customer_id < 10")["customer_id", "has_pl", "has_cc"]
+    assert sorted(found.collect()) == [(1, 1, 0), (2, 1, 0), (3, 0, 1)]
+
+
+def test_parquet_rows_without_numbers_are_ordered_by_path_and_place(spark, tmp_path):
+    (folder := tmp_path / "digital_login.parquet").mkdir()
+    for name, customers in {"01": range(3), "02": range(3, 900)}.items():
+        pq.write_table(pa.table({"CustID": list(customers)}), folder / f"{name}.parquet")
+    rows = Inputs(spark, str(tmp_path)).table(schemas.LOGINS, ()).orderBy("row_no").collect()
+    assert [row.customer_id for row in rows] == list(range(900))
+
+
+def test_a_file_that_lacks_a_required_column_of_the_others_is_refused(spark, tmp_path):
+    folder = _folder(tmp_path / "product_conversions.csv", a="CustID,Product\n1,PL\n", b="Client,Product\n2,CC\n")
+    with pytest.raises(MissingColumnError, match="some files .* lack customer_id"):
+        Inputs(spark, folder).table(schemas.CONVERSIONS)
+
+
+def test_holdings_without_any_product_column_are_refused(spark, tmp_path):
+    with pytest.raises(MissingColumnError, match="has none of pl_count"):
+        lookalikes.snapshot(_inputs(spark, tmp_path, product_holdings="CustID,Month period,Loans\n1,2026-06,1\n"))
+
+
+def test_holdings_without_a_month_are_one_period(spark, tmp_path):
+    demographics = "CustID,Month period,Age\n1,2026-05,40\n1,unknown,41\n"
+    inputs = _inputs(spark, tmp_path, product_holdings="CustID,PL\n1,1\n1,0\n2,0\n", customer_demographics=demographics)
+    found = lookalikes.snapshot(inputs).select("customer_id", "month_period", "has_pl", "age")
+    assert sorted(found.collect()) == [(1, "unknown", 1, 40), (2, "unknown", 0, None)]
 
 
 def test_datasets_may_come_in_folders_of_their_own(spark, tmp_path):
     for dataset, text in {"north": "CustID,Product\n1,PL\n", "south": "Product,cust_id\nCC,2\n"}.items():
         (tmp_path / dataset).mkdir()
         (tmp_path / dataset / "product_conversions.csv").write_text(text)
-    south = Inputs(spark, str(tmp_path), dataset_folders=True).of_datasets("south").table(schemas.CONVERSIONS)
+    south = Inputs(spark, str(tmp_path), dataset_folders=True).table(schemas.CONVERSIONS).where("dataset = 'south'")
     assert [(row.customer_id, row.product_converted) for row in south.collect()] == [(2, "CC")]
 
 

@@ -6,16 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offerloom import InputError
 from offerloom.cli import main
 from offerloom.sources.inputs import Inputs
-from offerloom.sources.schemas import SCHEMAS
-from offerloom.streaming.conversion_hits import ConversionHits
-from offerloom.streaming.current_holdings import CurrentHoldings
-from offerloom.streaming.daily_funnel import DailyFunnel
-from offerloom.streaming.live_offers import LiveOffers
+from offerloom.sources.schemas import CLICKS, CONVERSIONS, HOLDINGS, SCHEMAS, TRANSACTIONS
+from offerloom.streaming.conversion_hits import ConversionHits, stream_conversion_hits
+from offerloom.streaming.current_holdings import CurrentHoldings, stream_current_holdings
+from offerloom.streaming.daily_funnel import DailyFunnel, stream_daily_funnel
+from offerloom.streaming.live_offers import LiveOffers, stream_offer_refresh
 from offerloom.streaming.live_table import read_stream
-from offerloom.streaming.txn_features import TransactionFeatures
-from tests.sql_checks import assert_same_rows
+from offerloom.streaming.txn_features import TransactionFeatures, stream_txn_features
+from tests import made_up_bank
+from tests.sql_checks import SqlResults, assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -70,3 +72,53 @@ def test_a_folder_of_files_is_streamed_in_place(spark, bank, bank_sql, out, tmp_
     last_batch = CurrentHoldings(out).table.last_label()
     main(["follow-holdings", "--landing-dir", landing, "--output-dir", out.path])
     assert CurrentHoldings(out).table.last_label() == last_batch
+    with pytest.raises(InputError, match="use a new output folder"):
+        CurrentHoldings(out).events(str(tmp_path / "elsewhere"), SCHEMAS[HOLDINGS])
+
+
+@pytest.mark.parametrize(
+    "query, source",
+    [
+        (stream_txn_features, TRANSACTIONS),
+        (stream_daily_funnel, CLICKS),
+        (stream_current_holdings, HOLDINGS),
+        (stream_conversion_hits, CONVERSIONS),
+        (stream_offer_refresh, CONVERSIONS),
+    ],
+)
+def test_reruns_follow_a_folder_from_one_file_to_three(spark, out, tmp_path, query, source):
+    tables = made_up_bank.build()
+    rows, folder = tables.pop(source), made_up_bank.save(tables, tmp_path / "in")
+    (landing := Path(folder, f"{source}.parquet")).mkdir()
+    for part in range(3):
+        pq.write_table(made_up_bank.as_arrow(source, rows[part::3]), landing / f"{part}.parquet")
+        assert_same_rows(query(spark, folder, out.path).toArrow(), SqlResults(folder).result(query.__name__))
+    partitions = list(Path(out.path, "progress", "state", "0").glob("[0-9]*"))
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_reruns_follow_a_single_file_that_grows_and_refuse_one_that_shrinks(spark, out, tmp_path):
+    def run(name: str, payments: list[dict]) -> None:
+        folder = made_up_bank.save({TRANSACTIONS: payments}, tmp_path / name)
+        found = stream_txn_features(spark, folder, out.path)
+        assert_same_rows(found.toArrow(), SqlResults(folder).result("txn_product_features"))
+
+    rows = made_up_bank.build()[TRANSACTIONS]
+    run("first", rows[:900])
+    run("grown", rows + rows[:50])
+    with pytest.raises(InputError, match="changed or removed"):
+        run("shrunk", rows)
+
+
+def test_hits_count_once_after_a_stop_between_the_days_and_the_pairs(spark, bank, bank_sql, out):
+    def stop_at_the_second_batch(rows, label) -> None:
+        if label == "batch-1":
+            raise RuntimeError("stopped before the pairs were stored")
+        type(first.pairs).upsert(first.pairs, rows, label)
+
+    offers = spark.createDataFrame(bank_sql.result("hybrid_top_n")).where("month_period = '2026-06'")
+    first = ConversionHits(out, offers)
+    first.pairs.upsert = stop_at_the_second_batch
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        first.backfill(bank)
+    assert_same_rows(ConversionHits(out, offers).backfill(bank).toArrow(), bank_sql.result("stream_conversion_hits"))
