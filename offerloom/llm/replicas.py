@@ -15,10 +15,10 @@ def replicate(rows: DataFrame, most_copies: float) -> DataFrame:
 
     If ``most_copies`` says that some rows have very many, batches of copies are dealt over the executors first.
     """
-    rows = rows.where("copies > 0")
-    if most_copies <= COPIES_AT_ONCE:
-        return derive(rows, copy_no="explode(sequence(0L, copies - 1))")
-    batches = derive(rows, batch=f"explode(sequence(0L, copies - 1, {COPIES_AT_ONCE}))")
+    step = 1 if most_copies <= COPIES_AT_ONCE else COPIES_AT_ONCE
+    batches = derive(rows, batch=f"explode(if(copies > 0, sequence(0L, copies - 1, {step}), NULL))")
+    if step == 1:
+        return batches.withColumnRenamed("batch", "copy_no")
     dealt = batches.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_hash", "batch")
     return derive(dealt, copy_no=f"explode(sequence(batch, least(batch + {COPIES_AT_ONCE}, copies) - 1))").drop("batch")
 

@@ -40,10 +40,10 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES, seed: int = 0
 
     placed = derive(pick(hashes.table("struct(*)"), "payload", path=PATH), slot=_bucket("path", slot_bits))
     own_shard = f"filter(shards, shard -> shard.shard_id = {_bucket('path', 'shard.shard_depth')})[0]"
-    placed = pick(directory.attach(placed), "payload", "path", shard=own_shard)
-    ordered = placed.repartition("shard.shard_id").sortWithinPartitions("shard.shard_id", "path")
+    placed = pick(directory.attach(placed), "payload", "path", shard=own_shard).select("*", "shard.*")
+    ordered = placed.repartition("shard_id").sortWithinPartitions("shard_id", "path")
     kept = (F.col("payload")[name].alias(name) for name in docs.drop(*SHARD_COLUMNS).columns)
-    return ordered.select(*kept, "shard.*")
+    return ordered.select(*kept, *SHARD_COLUMNS)
 
 
 def write_shards(docs: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:

@@ -46,6 +46,12 @@ def test_written_shards_hold_every_row_and_fit_even_with_many_repeats(spark, tmp
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes)
 
 
+def test_a_shard_file_is_in_hash_order(spark, tmp_path):
+    written = write_shards(spark.range(99).selectExpr("id AS doc_id", "'x' AS text"), str(tmp_path / "shards"))
+    hashes = [row[0] % 2**64 for row in written.selectExpr("xxhash64(0, doc_id)").collect()]
+    assert hashes == sorted(hashes)
+
+
 def test_small_and_empty_tables(spark):
     at_the_limit = assign_shards(table(spark, [(1, "ab"), (2, "cd")]), 4)
     assert at_the_limit.select(*SHARD_COLUMNS).collect() == [(1, 0, 4, False)] * 2
