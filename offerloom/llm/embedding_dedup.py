@@ -108,7 +108,8 @@ def _count_in_crowds(crowds: DataFrame, threshold: float, work: Workspace) -> Da
     in_core = pick(shaped.where("is_core"), "node", "component", partners="core_rows - copies")
 
     block = "if(is_core, rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks))"
-    tiled = derive(shaped, block=block, other="explode(sequence(0L, rim_blocks + if(is_core, 0, core_blocks) - 1))")
+    others = "explode(sequence(0L, rim_blocks + if(is_core, 0, core_blocks) - 1))"
+    tiled = derive(shaped.where("rim_blocks > 0"), block=block, other=others)
     tiled = derive(tiled, low="least(block, other)", high="greatest(block, other)")
 
     def count(tile: pa.Table) -> pa.Table:

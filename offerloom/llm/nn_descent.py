@@ -3,6 +3,9 @@
 A graph is a table of ``node``, ``neighbor`` and ``cosine``. Nodes are a table of ``node``, ``pool`` and ``vector``,
 and only nodes of one pool are compared. A neighbour of a neighbour is likely a neighbour too, so each step introduces
 every node's neighbours to one another, and every node keeps the best that it has met.
+
+A node with more links than its list can hold keeps two more as bridges: its farthest link and an arbitrary one.
+Without them, two tight crowds that link with each other would list only their own members, and fall apart.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from offerloom.llm.frames import Workspace
 
 EDGES = "node bigint, neighbor bigint, cosine double"
 CODE_BITS = 62
+BRIDGES = 2
 
 
 @dataclass(frozen=True)
@@ -69,18 +73,19 @@ def seed_graph(nodes: DataFrame, graph: DataFrame | None, descent: Descent, atte
     order = ("tree", "pool", "code", "node")
     ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order)
     leaves = pick(ordered, "node", "vector", meeting="tree || ' ' || pool", room=str(descent.neighbors), worst="-2D")
-    met = _introduce(leaves, descent.leaf_size)
+    met = _introduce(leaves, descent.leaf_size, descent.threshold)
     return _keep_best(met if graph is None else met.unionByName(graph.select(met.columns)), descent)
 
 
 def descend(nodes: DataFrame, graph: DataFrame, descent: Descent, work: Workspace) -> DataFrame:
     """Refine the graph by neighbours-of-neighbours joins until they find no more links."""
-    graph = work.save(graph)
-    links = graph.where(descent.is_link).count()
+    graph, is_listed_link = work.save(graph), f"{descent.is_link} AND place <= room"
+    links = graph.where(is_listed_link).count()
+    largest_meeting = 2 * descent.most_neighbors + BRIDGES + 1
     for step in range(descent.most_steps):
-        met = _introduce(_neighborhoods(nodes, graph, descent, step), 2 * descent.most_neighbors + 1)
+        met = _introduce(_neighborhoods(nodes, graph, descent, step), largest_meeting, descent.threshold)
         graph = work.save(_keep_best(met.unionByName(graph.select(met.columns)), descent))
-        earlier, links = links, graph.where(descent.is_link).count()
+        earlier, links = links, graph.where(is_listed_link).count()
         if links == earlier:
             break
     return graph
@@ -108,7 +113,7 @@ def _neighborhoods(nodes: DataFrame, graph: DataFrame, descent: Descent, step: i
     return attending.repartition("meeting").sortWithinPartitions("meeting")
 
 
-def _introduce(guests: DataFrame, reach: int) -> DataFrame:
+def _introduce(guests: DataFrame, reach: int, threshold: float) -> DataFrame:
     """Compare rows of one ``meeting``, which lie together; each proposes up to ``room`` that beat its ``worst``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +124,11 @@ def _introduce(guests: DataFrame, reach: int) -> DataFrame:
                 unit = directions(vectors[window])
                 close = unit @ unit.T
                 np.fill_diagonal(close, -np.inf)
-                best = np.argsort(-close, axis=1)[:, : room[window].max()]
-                close = np.take_along_axis(close, best, axis=1)
-                has_room = np.arange(best.shape[1]) < room[window, None]
-                left, place = np.nonzero((close > worst[window, None]) & has_room)
+                best, links = np.argsort(-close, axis=1), (close >= threshold).sum(axis=1, keepdims=True)
+                close, places = np.take_along_axis(close, best, axis=1), np.arange(len(unit))
+                improves = (close > worst[window, None]) & (places < room[window, None])
+                bridges = (places == links - 1) | (places == node[window, None] % np.maximum(links, 1))
+                left, place = np.nonzero(improves | bridges & (links > room[window, None]))
                 found.append((node[window][left], node[window][best[left, place]], close[left, place]))
             if found:
                 yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "neighbor", "cosine"])
@@ -144,7 +150,7 @@ def _windows(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[pa
 
 
 def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's nearest neighbours by ``place``, as many as it has ``room`` for."""
+    """Each node's nearest neighbours by ``place``, as many as it has ``room`` for, and its bridges."""
     distinct = edges.repartition("node").groupBy("node", "neighbor").agg(F.max("cosine").alias("cosine"))
     ranked = derive(
         distinct,
@@ -153,4 +159,5 @@ def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
     )
     doublings = f"if(links < {descent.neighbors}, 0, length(bin(div(links, {descent.neighbors}))))"
     room = f"least(shiftleft({descent.neighbors}, {doublings}), {descent.most_neighbors})"
-    return derive(ranked, room=room).where("place <= room").drop("links")
+    is_bridge = "links > room AND place IN (links, links - pmod(xxhash64(node), greatest(links - room, 1)))"
+    return derive(ranked, room=room).where(f"place <= room OR {is_bridge}").drop("links")

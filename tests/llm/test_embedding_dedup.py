@@ -28,7 +28,9 @@ def true_links(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def test_links_and_components_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 40)
     vectors = clustered([300, 20, 9, 3] + [2] * 40 + [1] * 600, noise=0.17, seed=0)
-    vectors = np.vstack([vectors, vectors[[0] * 50 + [301, 900]]])
+    # Three tight crowds, each too large for a list, link with one another.
+    crowds = np.repeat(clustered([3], noise=0.1, seed=2), 60, axis=0) + clustered([1] * 180, noise=0, seed=3) / 1_000
+    vectors = np.vstack([vectors, vectors[[0] * 50 + [301, 900]], crowds])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     links = true_links(vectors, labels)
     first = smallest_reachable(range(len(vectors)), zip(*np.nonzero(links)))
