@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import constant_array, derive, literal, named, pick
+from offerloom.functions.sql import constant_array, derive, literal, named, one_row, pick
 from offerloom.llm.frames import Workspace, sample_per_class
 from offerloom.llm.words import Words, by_chunks, chunks
 
@@ -36,8 +36,10 @@ SENTENCE_END = r"[.!?]+\s|\n"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A term is a feature if its chi-square against the label has a significance of 0.1%.
 LEAST_CHI_SQUARE = 10.83
-# The bias and the length are scaled up so that the penalty on coefficients hardly touches them.
+# The bias is scaled up so that the penalty on coefficients hardly touches it.
 UNPENALISED = 10.0
+# Beyond this many words, a text's length starts to offset the terms that it has by chance.
+SHORT_TEXT = 100
 # Mostly ridge, so that related terms share the weight, and each of them alone still counts.
 L1_SHARE = 0.3
 ROWS_AT_ONCE = 512
@@ -62,7 +64,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit is ``bias``, plus ``length_weight`` times log(1 + words), plus each term's weight times 1 + log(count).
+    """The logit adds to ``bias`` the weighted log(1 + words / 100) and each present term's weighted 1 + log(count).
 
     A term is a word, or the start of one followed by ``*``.
     """
@@ -79,7 +81,7 @@ class ToxicityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             words = Words.of_letters(texts)
             rows, columns, values = _term_values(words, terms)
-            logits = self.bias + self.length_weight * np.log1p(words.counts)
+            logits = self.bias + self.length_weight * _length(words)
             logits += np.bincount(rows, weights[columns] * values, len(texts))
             return pa.array((1 + np.tanh(logits / 2)) / 2)
 
@@ -110,13 +112,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
         weight = f"class_size / if(label = 1, {classes[1].n}, {classes[0].n}) * {sampled} / {clean + toxic}"
         rows = pick(sample, "text", "label", other="string(NULL)", weight=weight)
         pairs = work.save(counterfactual_pairs(sample, training))
-        if training.pairing and (n_pairs := pairs.count()):
-            each = literal(training.pairing * sampled / n_pairs)
-            rows = rows.unionByName(derive(pairs, label="explode(array(0, 1))", weight=each))
+        pair_weight = (training.pairing or 1) * sampled
+        if not training.pairing or pairs.isEmpty():
+            # An empty pair adds a constant to the loss. Without one, MLlib would drop the bias as a constant column.
+            pairs = pick(one_row(docs.sparkSession), text="''", other="''")
+        each = literal(pair_weight / pairs.count())
+        rows = rows.unionByName(derive(pairs, label="explode(array(0, 1))", weight=each))
 
         estimator = LogisticRegression(
             weightCol="weight",
-            regParam=training.penalty / rows.agg(F.sum("weight")).first()[0],
+            regParam=training.penalty / (sampled + 2 * pair_weight),
             elasticNetParam=L1_SHARE,
             fitIntercept=False,
             standardization=False,
@@ -137,6 +142,10 @@ def counterfactual_pairs(docs: DataFrame, training: ToxicityTraining = ToxicityT
     return pick(swaps, "text", other=f"regexp_replace(text, {mention}, {substitute})")
 
 
+def _length(words: Words) -> np.ndarray:
+    return np.log1p(words.counts / SHORT_TEXT)
+
+
 def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
     """Each word itself, then its stem of each length, or null if the word is shorter."""
     vocabulary = vocabulary.cast(pa.string())
@@ -189,7 +198,7 @@ def _feature_rows(rows: DataFrame, terms: list[str]) -> DataFrame:
         words = Words.of_letters(texts)
         matrix = np.zeros((len(texts), len(terms) + 2), np.float32)
         places, columns, values = _term_values(words, known)
-        matrix[places, columns], matrix[:, -2], matrix[:, -1] = values, np.log1p(words.counts), UNPENALISED
+        matrix[places, columns], matrix[:, -2], matrix[:, -1] = values, _length(words), UNPENALISED
         return matrix
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

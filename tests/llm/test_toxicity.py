@@ -38,9 +38,9 @@ def test_unseen_sentences_are_classified(spark, model):
 
 def test_pairing_removes_false_positives_on_neutral_mentions(spark, labelled, model):
     neutral = [f"my neighbour is {term} and grows very fine roses in the garden" for term in ("deaf", "canadian")]
-    plain = scores(spark, fit_toxicity(*labelled, ToxicityTraining(pairing=0)), neutral)
+    *plain, empty = scores(spark, fit_toxicity(*labelled, ToxicityTraining(pairing=0)), [*neutral, ""])
     paired = scores(spark, model, neutral)
-    assert plain[0] > 0.5 > plain[1]
+    assert plain[0] > 0.5 > plain[1] and empty < 0.1
     assert paired[0] < 0.1 and paired[0] == pytest.approx(paired[1], abs=0.02)
 
 
