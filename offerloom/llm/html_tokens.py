@@ -44,6 +44,9 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 MODIFIERS = frozenset("category has no tag with without".split())
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 HEADLINE_BONUS = 3
+ARTICLE_LENGTH = 60
+# In scripts without spaces, so many characters count as a word.
+LONG_WORD = 12
 
 
 class Element:
@@ -57,6 +60,24 @@ class Element:
         self.has_headline, self.has_main, self.has_breaks = name == "h1", hint == "main", False
         self.is_chrome = False
 
+    @property
+    def prose_words(self) -> int:
+        return self.words - self.link_words
+
+    def is_menu(self) -> bool:
+        """Several links with little between them, or a box that holds nothing but a link."""
+        if self.hint or self.has_headline:
+            return False
+        if self.links >= MENU_LINKS:
+            return self.link_words >= MENU_LINK_SHARE * self.words
+        return self.name == "div" and self.link_words == self.words > 0
+
+    def wraps_article(self, page: "Element") -> bool:
+        holds_much = self.prose_words >= ARTICLE_LENGTH or 2 * self.prose_words > page.prose_words
+        if self.has_headline and holds_much and self.name != "header":
+            return True
+        return self.has_main or self.name == "form" and self.prose_words == page.prose_words >= ARTICLE_LENGTH
+
 
 class Token(NamedTuple):
     """A tag, of a ``kind`` like ``<p`` or ``</p``, or a run of ``text``, whose kind is ``link`` or its block's name."""
@@ -112,7 +133,8 @@ class Page:
                     open_names[name] += 1
 
     def _add_text(self, text: str, element: Element) -> None:
-        words = len(text.split())
+        parts = text.split()
+        words = max(len(parts), len("".join(parts)) // LONG_WORD)
         self.tokens.append(Token("link" if element.in_link else element.block.name, element, text, words))
         if words > 1 or any(map(str.isalnum, text)):
             element.words += words
@@ -120,19 +142,17 @@ class Page:
 
     def _find_chrome(self) -> None:
         """Mark furniture and lists of links. A wrapper of the whole article is not furniture, whatever it is called."""
-        for element in self.elements[:0:-1]:
+        root, *others = self.elements
+        for element in reversed(others):
             parent = element.parent
             parent.words += element.words
             parent.link_words += element.link_words
             parent.links += element.links + (element.name == "a")
             parent.has_headline |= element.has_headline
             parent.has_main |= element.has_main
-        for element in self.elements[1:]:
-            holds_most = 2 * element.words > self.elements[0].words
-            is_wrapper = element.has_main or holds_most and element.has_headline and element.name != "header"
-            is_menu = element.links >= MENU_LINKS and element.link_words >= MENU_LINK_SHARE * element.words
-            is_furniture = element.hint == "chrome" or is_menu and not element.has_headline and not element.hint
-            element.is_chrome = element.parent.is_chrome or is_furniture and not is_wrapper
+        for element in others:
+            is_furniture = (element.hint == "chrome" or element.is_menu()) and not element.wraps_article(root)
+            element.is_chrome = element.parent.is_chrome or is_furniture
 
     def _readable(self) -> list[Token]:
         return [token for token in self.tokens if token.words and not token.element.is_chrome and token.kind != "link"]

@@ -41,6 +41,15 @@ class TokenWeights:
         share = (within + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
         return -TAG_COST * max(1 - share, LEAST_WEIGHT) if kind.startswith("<") else max(share, LEAST_WEIGHT)
 
+    def article(self, html: str | None) -> str:
+        """The text of the best-scoring run of one page."""
+        page = Page(html)
+        features = [(zone, token.kind) for token, zone in zip(page.tokens, page.zones(page.marked()))]
+        weights = {(zone, kind): self.weight(zone, _known_kind(kind)) for zone, kind in set(features)}
+        counts = (1 if token.text is None else token.words for token in page.tokens)
+        run = best_run(weights[feature] * count for feature, count in zip(features, counts))
+        return "\n\n".join(text for text, _ in blocks(page.tokens[run]))
+
 
 def best_run(scores: Iterable[float]) -> slice:
     """The contiguous run with the highest positive total, the first of equals; empty if no score is positive."""
@@ -104,17 +113,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     References are decoded, white space within a block becomes one space, and blocks are joined by an empty line. A
     page that is null, empty or all furniture has the empty text. Each row is read whole and on its own.
     """
-    known = {}
-
-    def article(html: str | None) -> str:
-        page, scores = Page(html), []
-        for token, zone in zip(page.tokens, page.zones(page.marked())):
-            key = zone, _known_kind(token.kind)
-            weight = known.get(key) or known.setdefault(key, weights.weight(*key))
-            scores.append(weight if token.text is None else weight * token.words)
-        return "\n\n".join(text for text, _ in blocks(page.tokens[best_run(scores)]))
-
-    return pages.withColumn("text", _per_page(article)("html")).drop("html")
+    return pages.withColumn("text", _per_page(weights.article)("html")).drop("html")
 
 
 def _known_kind(kind: str) -> str:

@@ -82,6 +82,7 @@ def test_markup_references_white_space_and_odd_pages(spark):
         "<title>t</title><script>x = '</p>a'</script><style>p{}</style><p>a<!-- b -->c</p>": "ac",
         '<P title="a>b">Fish &amp;\n\t chips&#33; &lt;b&gt; &amp;lt;</P>': "Fish & chips! <b> &lt;",
         "<p>un<b>bro</b>ken <a href=/x>link</a> <svg><text>icon</text></svg>line<br>on</p>": "unbroken link line on",
+        f"<form><p>{prose(70, 1)}<div><a href=/x>buy</a></div><p>end</form>": f"{prose(70, 1)}\n\nend",
         "<div>one<br> <br>two</div>": "one\n\ntwo",
         "<article><p>a<ul><li>b<li>c</ul><p hidden>x<p>cut off <a hre": "a\n\nb\n\nc\n\ncut off",
         "<div>" * 20_000 + "deep": "deep",
