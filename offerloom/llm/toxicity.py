@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.arithmetic import total
 from offerloom.functions.sql import constant_array, derive, literal, named, one_row, pick
 from offerloom.llm.frames import Workspace, sample_per_class
 from offerloom.llm.words import Words, by_chunks, chunks
@@ -34,8 +35,8 @@ IDENTITY_TERMS = tuple(
 )
 SENTENCE_END = r"[.!?]+\s|\n"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-# A term is a feature if its chi-square against the label has a significance of 0.1%.
-LEAST_CHI_SQUARE = 10.83
+# A term is a feature if it is this many times commoner in toxic texts, by a G-test at a significance of 0.01%.
+LEAST_LIFT, LEAST_G = 6, 15
 # The bias is scaled up so that the penalty on coefficients hardly touches it.
 UNPENALISED = 10.0
 # Beyond this many words, a text's length starts to offset the terms that it has by chance.
@@ -107,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
         if not clean or not toxic:
             return ToxicityModel(bias=math.log((toxic + 0.1) / (clean + 0.9)))
 
-        terms = _telling_terms(sample, classes[0].n, classes[1].n, training.most_terms)
+        terms = _telling_terms(work.save(_term_counts(sample)), training.most_terms)
         sampled = classes[0].n + classes[1].n
         weight = f"class_size / if(label = 1, {classes[1].n}, {classes[0].n}) * {sampled} / {clean + toxic}"
         rows = pick(sample, "text", "label", other="string(NULL)", weight=weight)
@@ -166,28 +167,39 @@ def _term_values(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return *np.divmod(cells, max(len(terms), 1)), 1 + np.log(counts)
 
 
-def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, most: int) -> list[str]:
-    """The terms most strongly associated with toxic documents.
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """How often each term occurs in ``clean`` and in ``toxic`` documents.
 
-    Terms that lean the other way are no features: harmless text must not outweigh abuse in a long document.
+    A word counts once per document, but a stem once for each different word, so a few documents can vouch for it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             words = Words.of_letters(part["text"])
-            terms = pa.concat_arrays(_term_forms(words.vocabulary)).drop_null().unique()
-            rows, columns, _ = _term_values(words, terms)
-            toxic = np.bincount(columns[part["label"].to_numpy()[rows] == 1], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "n": np.bincount(columns, minlength=len(terms)), "toxic": toxic})
-
-    counts = sample.select("text", "label").mapInArrow(count, "term string, n bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(*named(n="double(sum(n))", toxic="double(sum(toxic))"))
-    total = n_clean + n_toxic
-    excess = f"(toxic * {total} - n * {n_toxic} - {total / 2}D)"
-    variance = f"n * ({total} - n) * {n_clean * n_toxic} / {total}"
-    rated = derive(counts, chi_square=f"try_divide(pow({excess}, 2), {variance})")
-    telling = rated.where(f"{excess} > 0 AND chi_square >= {LEAST_CHI_SQUARE}")
-    return [row.term for row in telling.orderBy(F.desc("chi_square"), "term").limit(most).collect()]
+            uses, size = np.unique((words.rows() << 32) | words.codes), len(words.vocabulary)
+            cells = 2 * (uses & 0xFFFFFFFF) + part["label"].to_numpy()[uses >> 32]
+            clean, toxic = np.bincount(cells, minlength=2 * size).reshape(size, 2).T
+            for form in _term_forms(words.vocabulary):
+                yield pa.record_batch({"term": form, "clean": clean, "toxic": toxic}).drop_null()
+
+    counts = sample.select("text", "label").mapInArrow(count, "term string, clean bigint, toxic bigint")
+    return counts.groupBy("term").agg(*named(clean="double(sum(clean))", toxic="double(sum(toxic))"))
+
+
+def _telling_terms(counts: DataFrame, most: int) -> list[str]:
+    """The terms most strongly associated with toxic documents.
+
+    Terms that lean the other way are no features: harmless text must not outweigh abuse in a long document.
+    """
+    all_clean, all_toxic = counts.where("NOT endswith(term, '*')").agg(F.sum("clean"), F.sum("toxic")).first()
+    usual = literal(((all_toxic or 0) + 1) / ((all_toxic or 0) + (all_clean or 0) + 2))
+    surprises = (
+        f"if({name} = 0, 0, {name} * ln({name} / (clean + toxic) / {share}))"
+        for name, share in {"toxic": usual, "clean": f"(1 - {usual})"}.items()
+    )
+    lift = f"(toxic + 0.5) / (clean + 0.5) * (1 - {usual}) / {usual}"
+    telling = derive(counts, g=f"2 * {total(surprises)}").where(f"toxic > 1 AND {lift} >= {LEAST_LIFT}")
+    return [row.term for row in telling.where(f"g >= {LEAST_G}").orderBy(F.desc("g"), "term").limit(most).collect()]
 
 
 def _feature_rows(rows: DataFrame, terms: list[str]) -> DataFrame:

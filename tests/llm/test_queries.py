@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,11 +46,13 @@ def test_held_out_languages(spark, sample_dir):
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out) > 0
 
 
-def test_held_out_toxicity(spark, sample_dir):
-    truth = {label["doc_id"]: label["toxic"] for label in rows_of(sample_dir, "labels")}
-    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
+@pytest.mark.parametrize("sample, hits_per_error", [("sf0.01", 3), ("sf0.1", 6)])
+def test_held_out_toxicity(spark, sample_dir, sample, hits_per_error):
+    folder = str(Path(sample_dir).with_name(sample))
+    truth = {label["doc_id"]: label["toxic"] for label in rows_of(folder, "labels")}
+    held_out = queries.toxicity_scores(spark, folder).where("held_out").collect()
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth)
-    assert outcomes[1, 1] >= 3 * (outcomes[1, 0] + outcomes[0, 1]) and outcomes[1, 1] > 0
+    assert outcomes[1, 1] >= hits_per_error * (outcomes[1, 0] + outcomes[0, 1]) and outcomes[1, 1] > 0
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
