@@ -44,18 +44,28 @@ HIGH_PROBABILITY_QUANTILE = 0.80
 
 def with_labels(rows: DataFrame, conversions: DataFrame) -> DataFrame:
     """Add ``converted`` to one month's customer-product rows, and ``customer_converted`` if any product was taken."""
+    return labels_of_taken(with_products_taken(rows, conversions))
+
+
+def with_products_taken(rows: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Add the set of products ``taken`` and ``customer_converted`` to long or packed rows."""
     joined = rows.join(products_taken(exact_code_rows(conversions)), "customer_id", "left")
-    converted = f"coalesce({in_set('taken', slot_of('product_code'))}, 0)"
-    return derive(joined, converted=converted, customer_converted=indicator("taken > 0")).drop("taken")
+    return derive(joined, customer_converted=indicator("taken > 0"))
+
+
+def labels_of_taken(rows: DataFrame) -> DataFrame:
+    return derive(rows, converted=f"coalesce({in_set('taken', slot_of('product_code'))}, 0)").drop("taken")
 
 
-def with_split(labelled: DataFrame, test_share: float, seed: int) -> DataFrame:
-    """Add ``split_name``, putting all rows of a customer on one side. ``labelled`` should be materialized.
+def with_split(labelled: DataFrame, test_share: float, seed: int, customers: DataFrame | None = None) -> DataFrame:
+    """Add ``split_name``, putting all rows of a customer on one side.
 
+    ``customers`` has one row for each of them; if it isn't given, ``labelled`` should be materialized.
     Converters and the others are split separately, unless either kind has fewer than two customers. The test
     side gets exactly its share, rounded up.
     """
-    customers = labelled.select("customer_id", "customer_converted").distinct()
+    if customers is None:
+        customers = labelled.select("customer_id", "customer_converted").distinct()
 
     def cutoffs(stratum: str) -> dict:
         quota = f"ceil({share_of(test_share, 'group_size')})"

@@ -131,7 +131,8 @@ def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str)
     """Rank each cluster's features by how far they lie from the whole base, numbers in standard deviations."""
     values = feature_values(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)])
     moments = values.groupBy("feature").agg(*named(mean="avg(value)", deviation="stddev_samp(value)"))
-    levels = _level_counts(customers, []).withColumnRenamed("value", "top_value")
+    levels = _level_counts(customers, [cluster]).groupBy("feature", F.col("value").alias("top_value"))
+    levels = levels.agg(*named(count="sum(count)"))
     # The moments have one row per column of the table.
     compared = statistics.join(F.broadcast(moments), "feature", "left").join(levels, ["feature", "top_value"], "left")
 

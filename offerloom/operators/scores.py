@@ -1,6 +1,6 @@
 """The two rule-based recommenders and the explanations of their scores."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,6 +68,7 @@ class HybridScoring:
     """The hybrid scores, and the statistics of the customer base that went into them."""
 
     scores: DataFrame
+    months: DataFrame
     history: DataFrame
     segment_counts: DataFrame
 
@@ -78,14 +79,15 @@ class HybridScoring:
         return segments.segment_rates(self.segment_counts)
 
 
-def hybrid_scoring(months: DataFrame, history: DataFrame | None = None) -> HybridScoring:
+def hybrid_scoring(months: DataFrame, history: DataFrame | None = None, carried: Sequence[str] = ()) -> HybridScoring:
     """Blend six signals: the customer's own, and what their segment and the holders of their products have.
 
-    Base rates and co-occurrence pool all months. To score only some, pass all months' holdings as ``history``.
+    Base rates and co-occurrence pool all months. To score only some, pass all months' holdings as ``history``. The
+    ``carried`` columns of the months are repeated in their scores.
     """
     with background(months.sparkSession) as submit:
         pooled = None if history is None else submit(HoldingPatterns.of, history)
-        months = materialize(pick(months, *_HYBRID_COLUMNS, profile_fit_score=profile_fit("hybrid")))
+        months = materialize(pick(months, *_HYBRID_COLUMNS, *carried, profile_fit_score=profile_fit("hybrid")))
         pooled = pooled or submit(HoldingPatterns.of, months)
         counts = segments.segment_lookup(months)
     patterns = pooled.result()
@@ -99,6 +101,7 @@ def hybrid_scoring(months: DataFrame, history: DataFrame | None = None) -> Hybri
     scores = pick(
         rows,
         *CUSTOMER_MONTH_PRODUCT,
+        *carried,
         "has_product",
         *presets.SIGNALS,
         "digital_txn_score",
@@ -106,7 +109,7 @@ def hybrid_scoring(months: DataFrame, history: DataFrame | None = None) -> Hybri
         hybrid_score=unless_held("hybrid_raw_score"),
         recommendation_reason=reason(presets.HYBRID_REASONS, presets.HELD_REASON),
     )
-    return HybridScoring(scores, months if history is None else history, counts.table)
+    return HybridScoring(scores, months, months if history is None else history, counts.table)
 
 
 def packed_scores(scores: DataFrame, measures: Iterable[str]) -> DataFrame:

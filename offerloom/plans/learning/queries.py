@@ -24,7 +24,7 @@ def _labels(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 
 def _training_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data_dir).open(*monthly.HYBRID_INPUTS, CONVERSIONS)
-    return monthly.training_table(monthly.feature_month_scores(inputs, settings), inputs.table(CONVERSIONS), settings)
+    return monthly.training_table_of_inputs(inputs, inputs.table(CONVERSIONS), settings)
 
 
 def _rescored(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -10,7 +10,7 @@ from offerloom.operators.clicks import packed_click_features
 from offerloom.operators.codes import CodeBook
 from offerloom.operators.customers import customer_features
 from offerloom.operators.holdings import packed_holdings
-from offerloom.operators.learning import with_labels, with_split
+from offerloom.operators.learning import labels_of_taken, with_labels, with_products_taken, with_split
 from offerloom.operators.propensity import packed_propensity
 from offerloom.operators.segments import SEGMENT_COLUMNS, with_segment_key
 from offerloom.operators.spine import customer_months, model_months
@@ -23,6 +23,8 @@ from offerloom.sources.schemas import CLICKS, DEMOGRAPHICS, HOLDINGS, LEDGER, LO
 
 HYBRID_INPUTS = (PROPENSITY, HOLDINGS, TRANSACTIONS, CLICKS, DEMOGRAPHICS, LEDGER)
 
+_TRAINING_COLUMNS = ("customer_id", "month_period", "product_code", "has_product", *SIGNALS, "hybrid_score")
+
 
 def _rows(inputs: Inputs, name: str, months: Sequence[str] | None) -> DataFrame:
     return inputs.table(name) if months is None else inputs.table(name).where(one_of("month_period", months))
@@ -91,6 +93,13 @@ def in_feature_month(table: DataFrame, settings: Settings) -> DataFrame:
 
 def training_table(hybrid: DataFrame, conversions: DataFrame, settings: Settings) -> DataFrame:
     """The feature month's signals with their labels and each customer's side of the split."""
-    columns = ("customer_id", "month_period", "product_code", "has_product", *SIGNALS, "hybrid_score")
-    labelled = materialize(with_labels(in_feature_month(hybrid, settings).select(*columns), conversions))
+    labelled = materialize(with_labels(in_feature_month(hybrid, settings).select(*_TRAINING_COLUMNS), conversions))
     return with_split(labelled, settings.test_share, settings.seed)
+
+
+def training_table_of_inputs(inputs: Inputs, conversions: DataFrame, settings: Settings) -> DataFrame:
+    """``training_table`` without saved scores. Customers are labelled and split while they still have one row each."""
+    months, history = hybrid_months(inputs, [settings.feature_month])
+    scoring = scores.hybrid_scoring(with_products_taken(months, conversions), history, ["taken", "customer_converted"])
+    labelled = labels_of_taken(scoring.scores).select(*_TRAINING_COLUMNS, "converted", "customer_converted")
+    return materialize(with_split(labelled, settings.test_share, settings.seed, scoring.months))

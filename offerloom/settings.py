@@ -21,7 +21,7 @@ class Settings:
     snapshot_month: str = _setting("", "month as of which look-alikes are found, as YYYY-MM; else all data count")
     test_share: float = _setting(0.25, "share of customers kept out of training")
     neighbors: int = _setting(50, "neighbours that vote for a customer")
-    reach: float = _setting(1.3, "cells that the approximate search covers, in square roots of the number of cells")
+    reach: float = _setting(1.0, "cells that the approximate search covers, in square roots of the number of cells")
     clusters: int = _setting(6, "number of k-means clusters")
     knn_weight: float = _setting(0.70, "weight of the neighbour vote in the blend")
     cluster_weight: float = _setting(0.30, "weight of the cluster's holding rate in the blend")
