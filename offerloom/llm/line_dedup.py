@@ -5,8 +5,6 @@ normal form are one item. Two items link if their fingerprints agree on a whole
 their edit similarity is high enough. Of each connected group, the first occurrence in the corpus stays.
 """
 
-from bisect import bisect
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +18,14 @@ from pyspark.sql import functions as F
 from offerloom.functions.sql import array_of, derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
 from offerloom.llm.frames import Workspace, broadcast_if_small, join_on_keys
-from offerloom.llm.words import Words, as_bytes, by_chunks, chunks, hashes, offsets, places, rehash
+from offerloom.llm.line_similarity import normalise, simhash, within_edits
+from offerloom.llm.words import as_bytes, by_chunks, chunks, places, scramble
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
 
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"
 LINES = r"split(text, '\n')"
-VOTES_AT_ONCE = 2_048
+KEYS_PER_RANGE = 250_000
 
 
 @dataclass(frozen=True)
@@ -87,12 +86,13 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
     items = work.save(items)
 
     keyed = pick(items, "node", "n", bucket=f"explode({_bucket_keys(match)})")
-    shared = work.save(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    sketches = pick(items, "node", sketch=f"struct({', '.join(sketch)})")
-    members = join_on_keys(keyed, "bucket", shared, "left_semi").join(sketches, "node")
-    members = work.save(pick(members, "bucket", "node", "sketch", rank="-n"))
+    shared = work.save(_shared_buckets(items, match))
+    postings = work.save(join_on_keys(keyed, "bucket", shared, "left_semi"))
+    posted = work.save(join_on_keys(lines, "node", work.save(postings.select("node").distinct()), "left_semi"))
+    sketches = pick(posted, "node", sketch=f"struct({', '.join(sketch)})")
+    members = work.save(pick(postings.join(sketches, "node"), "bucket", "node", "sketch", rank="-n"))
 
-    wording = work.save(_wording(texts, join_on_keys(lines, "node", members.select("node").distinct(), "left_semi")))
+    wording = work.save(_wording(texts, posted))
     components = link_within_buckets(members, _plausible(match), lambda pairs: _verify(pairs, wording, match), work)
 
     grouped = items.join(components, "node", "left").where("n > 1 OR component IS NOT NULL")
@@ -103,40 +103,6 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
     return in_groups.join(firsts, "place", "left_anti").select("place.*")
 
 
-def normalise(lines: pa.Array) -> pa.Array:
-    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), r"[^\pL\pM\pN]{2,}|[^\pL\pM\pN ]", " ")
-    return pc.ascii_trim(pc.replace_substring_regex(spaced, r"\p{Nd}", "0"), " ")
-
-
-def simhash(lines: pa.Array, parts: int) -> np.ndarray:
-    """A row of ``parts`` 64-bit values for each normalised line: per bit, the majority of its distinct words' hashes.
-
-    Lines with equally many words vote together, as one array.
-    """
-    words = Words.between_spaces(lines)
-    word_hashes = hashes(words.vocabulary)
-    ballots = np.column_stack([rehash(word_hashes, part) for part in range(parts)]).view(np.uint8)
-
-    pairs = np.sort((words.rows() << 32) | words.codes)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    counts, codes = np.bincount(pairs >> 32, minlength=len(lines)), pairs & 0xFFFFFFFF
-    starts = offsets(counts)[:-1]
-
-    # Ties go to 0 and 1 by turns, so that lines with an even number of words lean no way.
-    tie_breaks = np.arange(64 * parts, dtype=np.uint8) % 2
-    prints = np.zeros((len(lines), 8 * parts), np.uint8)
-    for count in np.unique(counts[counts > 0]).tolist():
-        alike = np.flatnonzero(counts == count)
-        for batch in np.array_split(alike, min(len(alike), -(-len(alike) * count // VOTES_AT_ONCE))):
-            voters = codes[starts[batch] + np.arange(count)[:, None]]
-            ayes = sum(
-                np.unpackbits(ballots[some], axis=2).sum(axis=0, dtype=np.uint8).astype(np.int32)
-                for some in np.array_split(voters, -(-count // 255))
-            )
-            prints[batch] = np.packbits(2 * ayes + tie_breaks > count, axis=1)
-    return prints.view(np.int64)
-
-
 def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """Every line with a letter or digit: where it stands, and the digest, length and SimHash of its normal form."""
 
@@ -171,6 +137,29 @@ def _bucket_keys(match: LineMatch) -> str:
     return array_of(keys)
 
 
+def _shared_buckets(items: DataFrame, match: LineMatch) -> DataFrame:
+    """The keys that several items have, a tiny share of all.
+
+    Keys travel as arrays, one per batch and hash range, at a tenth of the cost of rows. A batch sends no key more than
+    twice, so a crowded bucket doesn't enlarge its range.
+    """
+    ranges = np.uint64(1 + items.count() * match.blocks // KEYS_PER_RANGE)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(batch["keys"].flatten().to_numpy())
+            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+            dealt = pa.table({"range": (scramble(keys.view(np.uint64)) % ranges).view(np.int64), "keys": keys})
+            yield from dealt.group_by("range", use_threads=False).aggregate([("keys", "list")]).to_batches()
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        keys = np.sort(pc.list_flatten(rows["keys_list"]).to_numpy())
+        return pa.table({"bucket": np.unique(keys[1:][keys[1:] == keys[:-1]])})
+
+    dealt = pick(items, keys=_bucket_keys(match)).mapInArrow(deal, "range bigint, keys_list array<bigint>")
+    return dealt.groupBy("range").applyInArrow(repeated, "bucket bigint")
+
+
 def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and normalised ``line`` of the wanted occurrences, read again from their documents."""
     per_doc = materialize(wanted.groupBy("doc").agg(*named(wanted="collect_list(struct(node, line_no))")))
@@ -203,33 +192,3 @@ def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame
     worded = pairs.join(wording.toDF("a", "x"), "a").join(wording.toDF("b", "y"), "b")
     limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
     return limited.mapInArrow(keep_close, "a bigint, b bigint")
-
-
-def within_edits(x: str, y: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``.
-
-    Near copies share long ends, which are cut off first. The rest is aligned a column at a time, as the bits of an
-    integer (Myers, 1999). Spark's own function visits every cell, which takes minutes for one very long line.
-    """
-    start = _shared_start(x, y)
-    x, y = x[start:][::-1], y[start:][::-1]
-    start = _shared_start(x, y)
-    short, long = sorted((x[start:], y[start:]), key=len)
-    if len(long) <= limit:
-        return True
-
-    occurs = defaultdict(int)
-    for place, letter in enumerate(long):
-        occurs[letter] |= 1 << place
-    rises = column = (1 << len(long)) - 1
-    falls = 0
-    for letter in short:
-        matches = occurs[letter] | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains = (falls | (level | rises) ^ column) << 1 | 1
-        rises, falls = ((rises & level) << 1 | (level | gains) ^ column) & column, gains & level & column
-    return len(short) + rises.bit_count() - falls.bit_count() <= limit
-
-
-def _shared_start(x: str, y: str) -> int:
-    return bisect(range(1, len(y) + 1), False, key=lambda length: not x.startswith(y[:length]))

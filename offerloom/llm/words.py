@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
+FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
@@ -23,27 +24,28 @@ def by_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.A
     return pa.concat_arrays([function(texts[rows]) for rows in chunks(texts)])
 
 
+def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs between ASCII white space in reading order, and how many each text has. A null text has none."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    pieces = lists.flatten()
+    is_word = pc.not_equal(pieces, "")
+    counts = np.bincount(lists.value_parent_indices().filter(is_word).to_numpy(), minlength=len(texts))
+    return pieces.filter(is_word), counts
+
+
 class Words(NamedTuple):
-    """The words of some texts in reading order, as ``codes`` into a ``vocabulary``; ``counts`` tells how many each has."""
+    """The words of some texts in reading order, as ``codes`` into a ``vocabulary``, and how many each text has."""
 
     vocabulary: pa.Array
     codes: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def between_spaces(cls, texts: pa.Array) -> "Words":
-        """The runs between ASCII white space. A null text has none."""
-        lists = pc.ascii_split_whitespace(texts.fill_null(""))
-        pieces = lists.flatten()
-        is_word = pc.not_equal(pieces, "")
-        encoded = pieces.filter(is_word).dictionary_encode()
-        counts = np.bincount(lists.value_parent_indices().filter(is_word).to_numpy(), minlength=len(texts))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
-
     @classmethod
     def of_letters(cls, texts: pa.Array) -> "Words":
         """The lower-cased runs of letters, of any script, with their accents."""
-        words = cls.between_spaces(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " "))
+        runs, counts = split_at_spaces(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " "))
+        encoded = runs.dictionary_encode()
+        words = cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
         has_letter = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)[words.codes]
         counts = np.bincount(words.rows()[has_letter], minlength=len(texts))
         return cls(words.vocabulary, words.codes[has_letter], counts)
@@ -67,15 +69,30 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
-def hashes(strings: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+def hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Those of up to 16 bytes, nearly all, are read as two integers and hashed together."""
+    words = words.cast(pa.large_binary())
+    _, bounds, data = words.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(words) + 1, 8 * words.offset)
+    starts, lengths, data = bounds[:-1], np.diff(bounds), bytes(data or b"") + bytes(16)
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    found = scramble(np.arange(17, dtype=np.uint64)).take(lengths, mode="clip")
+    for skip in (0, 8):
+        found = scramble(found + (eight_bytes[starts + skip] & FIRST_BYTES.take(lengths - skip, mode="clip")))
+    longer = np.flatnonzero(lengths > 16)
+    found[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.take(longer))), np.uint64)
+    return found
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values (the finalizer of SplitMix64)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def rehash(values: np.ndarray, seed: int) -> np.ndarray:

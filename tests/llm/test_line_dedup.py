@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from offerloom.llm.line_dedup import LineMatch, dedup_lines, normalise, simhash, within_edits
+from offerloom.llm.line_dedup import LineMatch, dedup_lines
+from offerloom.llm.line_similarity import normalise, simhash, within_edits
 from offerloom.llm.words import hashes, rehash
 from tests.llm.made_up import edited, prose, smallest_reachable, table, with_clashing_columns
 
@@ -33,7 +34,8 @@ def brute_force(texts: list[str], match: LineMatch) -> list[str]:
         blocks = [differing >> (block * match.block_bits) & 2**match.block_bits - 1 for block in range(match.blocks)]
         if not forms[a] or all(blocks) or differing.bit_count() > match.most_differing_bits:
             return False
-        return 100 * edit_distance(forms[a], forms[b]) <= (100 - match.edit_percent) * max(map(len, (forms[a], forms[b])))
+        longer = max(len(forms[a]), len(forms[b]))
+        return 100 * edit_distance(forms[a], forms[b]) <= (100 - match.edit_percent) * longer
 
     first = smallest_reachable(range(len(lines)), (p for p in combinations(range(len(lines)), 2) if links(*p)))
     kept = [line for place, line in enumerate(lines) if first[place] == place]
@@ -92,8 +94,9 @@ def test_tables_without_any_line(spark, rows):
 
 @given(st.text("abé", max_size=20), st.text("abé", min_size=1, max_size=20))
 def test_the_edit_limit_is_exact(x, y):
-    distance = edit_distance(x, y)
-    assert within_edits(x, y, distance) and not within_edits(x, y, distance - 1)
+    for pair in ((x, y), (x + prose(6, 1) + y, y + prose(6, 1) + x)):
+        distance = edit_distance(*pair)
+        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
 @pytest.mark.parametrize("count", [1, 3, 601])
