@@ -1,6 +1,5 @@
 """Grouping similar items that share a bucket, without listing the pairs of a crowd of near copies."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,25 +21,26 @@ def link_within_buckets(
     """``node`` and ``component`` of the graph whose links are the pairs that share a bucket, are plausible and verify.
 
     ``members`` is a saved table of ``bucket``, ``node``, ``rank`` and a struct ``sketch``. ``plausible`` is a cheap
-    condition on two sketches ``x`` and ``y``, and ``verify`` keeps the true links of a table of pairs ``(a, b)``.
+    condition on two sketches ``x`` and ``y``, and ``verify`` keeps the true links of a table of pairs ``(a, b)``. The
+    ranks of a plausible pair must add up to 0 or less, so a member for whom even the lowest rank is too high is let go.
 
     The components are those that testing every pair would give, but a pair is tested only while it is open: while
     its nodes are in different components. Each bucket's member of lowest rank, the pivot, is compared with the others
-    and leaves. That takes linear work and unites a crowd of near copies. Pivots are drawn as long as they halve the
-    open pairs; those that remain are tested in tiles of bounded size.
+    and leaves. That takes linear work and unites a crowd of near copies. Further pivots are drawn as long as they halve
+    the open pairs; those that remain are tested in tiles of bounded size.
     """
     links = no_rows(work.spark, {"a": "bigint", "b": "bigint"})
     components = links.toDF("node", "component")
-    earlier_pairs = math.inf
+    earlier_pairs = None
     while True:
         placed = derive(members.join(components, "node", "left"), component="coalesce(component, node)")
         buckets = Lookup(_open_buckets(placed), ["bucket"], "size")
         size, open_pairs = buckets.table.agg(F.sum("size"), F.sum("open_pairs")).first()
         if not size:
             return components
-        placed = work.save(buckets.attach(placed).where("size IS NOT NULL"))
+        placed = work.save(buckets.attach(placed).where("rank + pivot.rank <= 0"))
 
-        is_last = open_pairs <= PAIRS_PER_MEMBER * size or open_pairs > earlier_pairs / 2
+        is_last = earlier_pairs and not PAIRS_PER_MEMBER * size < open_pairs <= earlier_pairs / 2
         pairs = _open_pairs(placed, plausible) if is_last else _pivot_pairs(placed, plausible)
         pairs = work.save(pairs.distinct())
         if not pairs.isEmpty() and not (found := work.save(verify(pairs))).isEmpty():
@@ -63,7 +63,7 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
         largest="max(struct(n, component)).component",
         pivot="min(pivot)",
     )
-    return parts.groupBy("bucket").agg(*measures).where("outsiders > 0")
+    return parts.groupBy("bucket").agg(*measures).where("outsiders > 0 AND pivot.rank <= 0")
 
 
 def _pivot_pairs(placed: DataFrame, plausible: str) -> DataFrame:

@@ -1,33 +1,41 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerloom.functions.sql import named, pick
-from offerloom.llm.frames import Workspace
+from offerloom.functions.sql import derive, named, pick
+from offerloom.llm.frames import Workspace, fits_broadcast
 
 # A star needs two steps under one order of the nodes to collapse; a long chain shrinks fastest under a new order.
-STEPS_PER_ORDER = 3
+STEPS_PER_ORDER = 4
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
-    """``node`` and ``component`` for each node that a link ``(a, b)`` joins to another; a component is one of its nodes.
+    """``node`` and ``component``, one of its nodes, for each node that the saved links ``(a, b)`` join to another.
 
-    In each step every node merges into the first node of its neighbourhood, and links within a merged node go. The
-    graph only shrinks, the expected number of steps is logarithmic, and a hub's links are reduced before they move.
+    In each step every node points to the first node of its neighbourhood in a random order, and merges into where
+    three such pointers lead. Links within a merged node go. The graph only shrinks, the expected number of steps is
+    logarithmic, and a hub's links are reduced before they move.
     """
-    merges = []
     links = links.select("a", "b").where("a != b")
+    is_small = fits_broadcast(links, "32")
+
+    def renamed(table: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+        names = merge.toDF(column, "merged")
+        joined = table.join(F.broadcast(names) if is_small else names, column, "left")
+        return derive(joined, {column: f"coalesce(merged, {column})"}).select(table.columns)
+
+    merges = []
     while not links.isEmpty():
-        order = len(merges) // STEPS_PER_ORDER
-        first = f"if(xxhash64({order}, a) < xxhash64({order}, b), a, b)"
-        offers = pick(links, node="explode(array(a, b))", target=first)
-        merge = work.save(offers.groupBy("node").agg(*named(component=f"min_by(target, xxhash64({order}, target))")))
+        rank = f"xxhash64({len(merges) // STEPS_PER_ORDER}, {{}})".format
+        offers = pick(links, node="explode(array(a, b))", target=f"if({rank('a')} < {rank('b')}, a, b)")
+        pointers = work.save(offers.groupBy("node").agg(*named(component=f"min_by(target, {rank('target')})")))
+        merge = work.save(renamed(renamed(pointers, "component", pointers), "component", pointers))
+        moved = renamed(renamed(links, "a", merge), "b", merge).where("a != b")
+        links = work.save(pick(moved, a="least(a, b)", b="greatest(a, b)").distinct())
         merges.append(merge)
-        moved = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b").where("new_a != new_b")
-        links = work.save(pick(moved, a="least(new_a, new_b)", b="greatest(new_a, new_b)").distinct())
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
-        components = pick(followed, "node", component="coalesce(final, component)")
-    return work.save(components)
+        components = work.save(renamed(merge, "component", components))
+    return components

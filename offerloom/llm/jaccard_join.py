@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.sql import derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
 from offerloom.llm.frames import Workspace, join_on_keys
-from offerloom.llm.words import Words, chunks, hashes, offsets, places, rehash, scramble
+from offerloom.llm.words import chunks, hashes, offsets, places, rehash, scramble, split_at_spaces
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
 
@@ -68,7 +68,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs``, one for each component: that with the smallest id. Wordless rows link with nothing and stay.
+    """For each component, the row of ``docs`` with the smallest id. Wordless rows link with nothing and stay.
 
     If several rows of a component have that id, one of them stays, chosen by its content.
     """
@@ -108,17 +108,17 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its shingles."""
-    words = Words.between_spaces(pc.ascii_lower(texts))
+    words, lengths = split_at_spaces(pc.ascii_lower(texts))
     # Zeros between the texts end the one shingle of a text with too few words.
-    slots = np.arange(len(words.codes)) + words.rows() * shingle_words
-    padded = np.zeros(len(words.codes) + (len(texts) + 1) * shingle_words, np.uint64)
-    padded[slots] = hashes(words.vocabulary)[words.codes]
+    slots = np.arange(len(words)) + np.repeat(np.arange(len(texts)) * shingle_words, lengths)
+    padded = np.zeros(len(words) + (len(texts) + 1) * shingle_words, np.uint64)
+    padded[slots] = hashes(words)
     rolled = padded[:-shingle_words]
     for step in range(1, shingle_words):
         rolled = scramble(rolled) + padded[step : step - shingle_words]
 
-    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-    shingles = scramble(rolled[slots[places(words.counts) < np.repeat(counts, words.counts)]])
+    counts = np.maximum(lengths - shingle_words + 1, lengths > 0)
+    shingles = scramble(rolled[slots[places(lengths) < np.repeat(counts, lengths)]])
     ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets(counts)))
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in ordered]
 
@@ -179,7 +179,7 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(found) for found in sets]
         return {"set_digest": digests, "shingles": _lists(sets, np.int64), **prefixes}
 
-    schema = ", ".join(["set_digest binary, shingles array<bigint>", *(f"{name} array<int>" for name in FURTHER_ORDERS)])
+    schema = "set_digest binary, shingles array<bigint>" + "".join(f", {name} array<int>" for name in FURTHER_ORDERS)
     return _map_sets(derive(docs, text_hash="xxhash64(text)"), similarity, columns, schema)
 
 
@@ -190,7 +190,9 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity, work: Workspace) ->
     commonest_first = "PARTITION BY node ORDER BY frequency DESC, bucket DESC"
     placed = derive(shingles.join(shared, "bucket"), rest=f"row_number() OVER ({commonest_first})")
     in_prefix = placed.where(f"rest >= {similarity.least_shared_sql('size')}")
-    return pick(in_prefix, "bucket", "node", rank="size - rest", sketch="struct(size, rest)")
+    # What one set lacks of its half of the overlap, the other must have to spare. Filled-in templates both lack it.
+    shortfall = f"{2 * similarity.percent}L * size - {100 + similarity.percent}L * rest"
+    return pick(in_prefix, "bucket", "node", rank=shortfall, sketch="struct(size, rest)")
 
 
 def _can_reach(size: str, other_size: str, overlap: str, similarity: Similarity) -> str:
@@ -215,9 +217,11 @@ def _label_rows(rows: DataFrame, classes: DataFrame) -> DataFrame:
     rows = pick(rows, "n_shingles", "set_digest", row_key="struct(doc_id, text_hash)")
     alike = rows.groupBy("row_key", "n_shingles", "set_digest").agg(F.count("*").alias("rows_alike"))
     earliest = "min(struct(row_key.doc_id IS NULL, row_key))"
-    per_set = rows.groupBy("set_digest").agg(*named(n="count(*)", earliest=earliest)).join(classes, "set_digest")
-    firsts = per_set.groupBy("component").agg(*named(first_row="min(earliest).row_key"))
-    labels = Lookup(per_set.join(firsts, "component").select("set_digest", "first_row", "n"), ["set_digest"], "n")
+    per_set = rows.groupBy("set_digest").agg(*named(n="count(*)", earliest=earliest))
+    per_set = materialize(per_set.join(classes, "set_digest"))
+    firsts = per_set.groupBy("component").agg(*named(first_row="min(earliest).row_key", sets="count(*)"))
+    labels = Lookup(firsts, ["component"], "sets").attach(per_set).select("set_digest", "first_row", "n")
+    labels = Lookup(labels, ["set_digest"], "n")
     return pick(
         derive(labels.attach(alike), each_row="explode(sequence(1L, rows_alike))"),
         "n_shingles",
