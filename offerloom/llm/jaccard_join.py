@@ -32,7 +32,7 @@ from offerloom.runtime import materialize
 
 FURTHER_ORDERS = ("second_prefix", "third_prefix")
 # The screening prefix is longer by one shingle for this many that a partner must share.
-SCREEN_STRETCH = 16
+SCREEN_STRETCH = 4
 
 
 @dataclass(frozen=True)
