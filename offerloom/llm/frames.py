@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
 import string
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from offerloom.functions.sql import derive, pick
 from offerloom.operators.lookup import BROADCAST_BYTES, Lookup
 from offerloom.runtime import scratch_folder
 
+SECONDS_BETWEEN_CLEANINGS = 2
+
 
 class Workspace:
     """A new folder in the shared scratch space, for tables that an operator reads more than once.
@@ -19,7 +22,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self._folder = scratch_folder(spark, purpose)
-        self._tables = 0
+        self._tables, self._cleaned = 0, time.monotonic()
 
     def __enter__(self) -> "Workspace":
         return self
@@ -32,6 +35,10 @@ class Workspace:
         """Compute a table once as Parquet: lineage is cut, columns can be pruned and the planner knows its size."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
+        if time.monotonic() - self._cleaned > SECONDS_BETWEEN_CLEANINGS:
+            # Spark deletes the shuffle files of finished queries only once their plans have been garbage-collected.
+            self.spark._jvm.System.gc()
+            self._cleaned = time.monotonic()
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 

@@ -81,26 +81,31 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
     """``doc`` and ``line_no`` of every occurrence that is not the first of its group."""
     lines = work.save(derive(_fingerprinted_lines(texts, match), node="monotonically_increasing_id()"))
-    sketch = ["length", *match.parts]
-    items = lines.groupBy("digest").agg(*named({name: f"min({name})" for name in ["node", *sketch]}, n="count(*)"))
-    items = work.save(items)
+    counts = lines.groupBy("digest").agg(*named(item="min(node)", n="count(*)"))
+    repeats = Lookup(counts.where("n > 1"), ["digest"], "n")
+    occurrences = derive(repeats.attach(lines), item="coalesce(item, node)", n="coalesce(n, 1)").drop("digest")
+    if not repeats.is_small:
+        occurrences = work.save(occurrences)
+
+    components = _link_items(texts, lines, occurrences.where("node = item"), match, work).toDF("item", "component")
+    placed = pick(occurrences, "item", "n", place="struct(doc, line_no)")
+    placed = placed.join(broadcast_if_small(components, "16"), "item", "left").where("n > 1 OR component IS NOT NULL")
+    in_groups = work.save(pick(placed, "place", component="coalesce(component, item)"))
+    firsts = in_groups.groupBy("component").agg(F.min("place").alias("place"))
+    return in_groups.join(firsts, "place", "left_anti").select("place.*")
+
 
+def _link_items(texts: DataFrame, lines: DataFrame, items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
+    """``node`` and ``component`` of the linked ``items``, which are one of the ``lines`` for each normal form."""
     keyed = pick(items, "node", "n", bucket=f"explode({_bucket_keys(match)})")
-    shared = work.save(_shared_buckets(items, match))
+    shared = work.save(_shared_buckets(items, lines.count(), match))
     postings = work.save(join_on_keys(keyed, "bucket", shared, "left_semi"))
     posted = work.save(join_on_keys(lines, "node", work.save(postings.select("node").distinct()), "left_semi"))
-    sketches = pick(posted, "node", sketch=f"struct({', '.join(sketch)})")
+    sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})")
     members = work.save(pick(postings.join(sketches, "node"), "bucket", "node", "sketch", rank="-n"))
 
     wording = work.save(_wording(texts, posted))
-    components = link_within_buckets(members, _plausible(match), lambda pairs: _verify(pairs, wording, match), work)
-
-    grouped = items.join(components, "node", "left").where("n > 1 OR component IS NOT NULL")
-    groups = Lookup(pick(grouped, "digest", "n", component="coalesce(component, node)"), ["digest"], "n")
-    in_groups = groups.attach(pick(lines, "digest", place="struct(doc, line_no)")).where("component IS NOT NULL")
-    in_groups = work.save(in_groups.select("component", "place"))
-    firsts = in_groups.groupBy("component").agg(F.min("place").alias("place"))
-    return in_groups.join(firsts, "place", "left_anti").select("place.*")
+    return link_within_buckets(members, _plausible(match), lambda pairs: _verify(pairs, wording, match), work)
 
 
 def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
@@ -137,13 +142,13 @@ def _bucket_keys(match: LineMatch) -> str:
     return array_of(keys)
 
 
-def _shared_buckets(items: DataFrame, match: LineMatch) -> DataFrame:
+def _shared_buckets(items: DataFrame, most_items: int, match: LineMatch) -> DataFrame:
     """The keys that several items have, a tiny share of all.
 
     Keys travel as arrays, one per batch and hash range, at a tenth of the cost of rows. A batch sends no key more than
     twice, so a crowded bucket doesn't enlarge its range.
     """
-    ranges = np.uint64(1 + items.count() * match.blocks // KEYS_PER_RANGE)
+    ranges = np.uint64(1 + most_items * match.blocks // KEYS_PER_RANGE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,6 +194,7 @@ def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame
             is_close = map(within_edits, *(part[name].to_pylist() for name in ("x", "y", "edits")))
             yield part.select(["a", "b"]).filter(pa.array(is_close, pa.bool_()))
 
-    worded = pairs.join(wording.toDF("a", "x"), "a").join(wording.toDF("b", "y"), "b")
+    left, right = (join_on_keys(wording, "node", pairs.select(end), "left_semi") for end in "ab")
+    worded = pairs.join(left.toDF("a", "x"), "a").join(right.toDF("b", "y"), "b")
     limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
     return limited.mapInArrow(keep_close, "a bigint, b bigint")
