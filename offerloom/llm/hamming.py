@@ -1,0 +1,93 @@
+"""Grouping the fingerprints of one task by Hamming distance, without missing a pair (CoveringLSH; Pagh, 2016).
+
+The fingerprint is cut into blocks, and one more than the radius is dealt out among them as quotas. A pair within the
+radius differs in fewer bits than the quota in some block, and one of that block's masks hides all of those bits. So
+sorting by each masked block in turn brings every such pair together.
+"""
+
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+
+from offerloom.llm.words import places
+
+# A mask keeps half of its block. With this many bits more than it takes to number the rows, few rows meet by chance.
+SPARE_KEY_BITS = 4
+# The masks of a block double with each unit of its quota, so a wide radius is spread over more blocks.
+LARGEST_QUOTA = 8
+PAIRS_AT_ONCE = 100_000
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def near_groups(prints: np.ndarray, radius: int) -> np.ndarray:
+    """For each row of 64-bit values, the first row that it reaches in steps of at most ``radius`` differing bits."""
+    prints = np.ascontiguousarray(prints).view(np.uint64)
+    groups, numbers = np.arange(len(prints)), np.arange(len(prints))
+    row_bits = (1 << len(prints).bit_length()) - 1
+    for keys in _keys(prints, radius):
+        # The key's hash stands above the row's number, so that a plain sort orders both.
+        entries = (keys * ODD_MULTIPLIER).view(np.int64) & ~row_bits | numbers
+        entries.sort()
+        shared = np.flatnonzero((entries[1:] ^ entries[:-1]).view(np.uint64) <= row_bits)
+        # Adjacent rows go first. That unites a crowd of near copies, whose other pairs then need no test.
+        _unite(groups, prints, radius, entries[shared] & row_bits, entries[shared + 1] & row_bits)
+        triples = shared[:-1][np.diff(shared) == 1]
+        if len(triples):
+            in_triple = np.zeros(len(entries), bool)
+            in_triple[triples[:, None] + np.arange(3)] = True
+            for a, b in _open_pairs(entries[in_triple], groups, row_bits):
+                _unite(groups, prints, radius, a, b)
+    return groups
+
+
+def _keys(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """Keys for all rows, again and again, such that any two rows within the radius agree at least once."""
+    rows, parts = prints.shape
+    bits, quotas = 64 * parts, min(radius, 64 * parts) + 1
+    blocks = max(parts, bits // (2 * (rows.bit_length() + SPARE_KEY_BITS)), -(-quotas // LARGEST_QUOTA))
+    for block in range(min(blocks, quotas)):
+        start, stop = bits * block // blocks, bits * (block + 1) // blocks
+        part, shift = divmod(start, 64)
+        values = prints[:, part] >> np.uint64(shift)
+        if shift + stop - start > 64:
+            values |= prints[:, part + 1] << np.uint64(64 - shift)
+        for mask in _masks(stop - start, len(range(block, quotas, blocks))):
+            yield values & mask
+
+
+@cache
+def _masks(width: int, quota: int) -> np.ndarray:
+    """Masks of ``width`` bits, one of which hides any choice of fewer than ``quota`` bits.
+
+    Each bit gets a binary vector of length ``quota``, and each non-zero vector hides the bits orthogonal to it. Fewer
+    than ``quota`` vectors always have such a vector in common. Any draw will do; the most selective one is taken.
+    """
+    random, vectors = np.random.default_rng(0), np.arange(1, 1 << quota)
+    draws = (np.bitwise_count(vectors[:, None] & np.resize(random.permutation(vectors), width)) & 1 for _ in range(32))
+    kept = min(draws, key=lambda draw: (0.5 ** draw.sum(axis=1)).sum())
+    return (kept.astype(np.uint64) << np.arange(width, dtype=np.uint64)).sum(axis=1)
+
+
+def _open_pairs(entries: np.ndarray, groups: np.ndarray, row_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that share a key but no group, a bounded number at a time."""
+    rows = entries & row_bits
+    labels = entries & ~row_bits | groups[rows]
+    order = np.argsort(labels)
+    rows, labels = rows[order], labels[order]
+    starts = np.searchsorted(labels, labels, "right")
+    counts = np.searchsorted(labels, labels | row_bits, "right") - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+    for row, start, count in zip(*(np.split(column, cuts) for column in (rows, starts, counts))):
+        yield np.repeat(row, count), rows[np.repeat(start, count) + places(count)]
+
+
+def _unite(groups: np.ndarray, prints: np.ndarray, radius: int, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge, in place, the groups of those pairs of rows that are within the radius."""
+    is_near = np.bitwise_count(prints.take(a, axis=0) ^ prints.take(b, axis=0)).sum(axis=1) <= radius
+    a, b = a[is_near], b[is_near]
+    while (is_open := groups[a] != groups[b]).any():
+        a, b = groups[a[is_open]], groups[b[is_open]]
+        np.minimum.at(groups, np.maximum(a, b), np.minimum(a, b))
+        while ((further := groups[groups]) != groups).any():
+            groups[:] = further

@@ -1,8 +1,8 @@
 """Removing lines that recur across a corpus, exactly or nearly, by SimHash (Charikar, 2002; Manku et al., 2007).
 
 A line is normalised to its lower-cased words, without punctuation and with every digit as 0. Lines with the same
-normal form are one item. Two items link if their fingerprints agree on a whole block, differ in few bits overall, and
-their edit similarity is high enough. Of each connected group, the first occurrence in the corpus stays.
+normal form are one item. Two items link if their fingerprints differ in few bits and their edit similarity is high
+enough, and every such pair is found. Of each connected group, the first occurrence in the corpus stays.
 """
 
 from collections.abc import Iterator
@@ -15,26 +15,27 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import array_of, derive, named, pick
+from offerloom.functions.sql import derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
 from offerloom.llm.frames import Workspace, broadcast_if_small, join_on_keys
+from offerloom.llm.hamming import near_groups
 from offerloom.llm.line_similarity import normalise, simhash, within_edits
-from offerloom.llm.words import as_bytes, by_chunks, chunks, places, scramble
+from offerloom.llm.words import as_bytes, by_chunks, chunks, places
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
 
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"
 LINES = r"split(text, '\n')"
-KEYS_PER_RANGE = 250_000
+BANDS_PER_DOUBLING = 3
+TILE_SIDE = 200_000
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two normalised lines link.
 
-    The fingerprint has ``blocks`` blocks of ``block_bits`` bits. By the pigeonhole principle, fingerprints that
-    differ in fewer bits than there are blocks always share one; those further apart may. More blocks find more
-    pairs, and wider blocks keep unrelated lines apart: allow about four bits more than log2 of the number of lines.
+    The fingerprint has ``blocks`` times ``block_bits`` bits, rounded up to a multiple of 64. All pairs that differ in
+    at most ``most_differing_bits`` of them are candidates, wherever those bits lie; a wider radius takes longer.
     ``edit_percent`` is the least Levenshtein similarity, relative to the longer line.
     """
 
@@ -97,9 +98,7 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
 
 def _link_items(texts: DataFrame, lines: DataFrame, items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
     """``node`` and ``component`` of the linked ``items``, which are one of the ``lines`` for each normal form."""
-    keyed = pick(items, "node", "n", bucket=f"explode({_bucket_keys(match)})")
-    shared = work.save(_shared_buckets(items, lines.count(), match))
-    postings = work.save(join_on_keys(keyed, "bucket", shared, "left_semi"))
+    postings = work.save(_near_buckets(items, lines, match).distinct())
     posted = work.save(join_on_keys(lines, "node", work.save(postings.select("node").distinct()), "left_semi"))
     sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})")
     members = work.save(pick(postings.join(sketches, "node"), "bucket", "node", "sketch", rank="-n"))
@@ -130,39 +129,31 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     return texts.mapInArrow(fingerprint, f"doc {doc}, line_no int, digest binary, length bigint, {bits}")
 
 
-def _bucket_keys(match: LineMatch) -> str:
-    """An array with one key per block: the block's bits, after its number."""
-    keys = []
-    for block in range(match.blocks):
-        part, shift = divmod(block * match.block_bits, 64)
-        bits = f"shiftrightunsigned(bits{part}, {shift})"
-        if shift + match.block_bits > 64:
-            bits += f" | shiftleft(bits{part + 1}, {64 - shift})"
-        keys.append(f"(({bits}) & {2**match.block_bits - 1}L) ^ shiftleft({block}L, {match.block_bits})")
-    return array_of(keys)
+def _near_buckets(items: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """``bucket``, ``node`` and ``n`` of the items that have a near fingerprint. Every plausible pair shares a bucket.
 
-
-def _shared_buckets(items: DataFrame, most_items: int, match: LineMatch) -> DataFrame:
-    """The keys that several items have, a tiny share of all.
-
-    Keys travel as arrays, one per batch and hash range, at a tenth of the cost of rows. A batch sends no key more than
-    twice, so a crowded bucket doesn't enlarge its range.
+    An item enters the band of its length and those of the shorter lines that it could link with. A band too large for
+    one task is cut into sides, and every two sides make a tile. A bucket is a group of near fingerprints in a tile.
     """
-    ranges = np.uint64(1 + most_items * match.blocks // KEYS_PER_RANGE)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.sort(batch["keys"].flatten().to_numpy())
-            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
-            dealt = pa.table({"range": (scramble(keys.view(np.uint64)) % ranges).view(np.int64), "keys": keys})
-            yield from dealt.group_by("range", use_threads=False).aggregate([("keys", "list")]).to_batches()
-
-    def repeated(rows: pa.Table) -> pa.Table:
-        keys = np.sort(pc.list_flatten(rows["keys_list"]).to_numpy())
-        return pa.table({"bucket": np.unique(keys[1:][keys[1:] == keys[:-1]])})
-
-    dealt = pick(items, keys=_bucket_keys(match)).mapInArrow(deal, "range bigint, keys_list array<bigint>")
-    return dealt.groupBy("range").applyInArrow(repeated, "bucket bigint")
+    band_of = f"floor({BANDS_PER_DOUBLING} * log2({{}}))".format
+    bands = f"explode(sequence({band_of('length - ' + _most_edits('length', match))}, {band_of('length')}))"
+    sizes = pick(lines, band=bands).groupBy("band").agg(*named(sides=f"greatest(2, ceil(count(*) / {TILE_SIDE}))"))
+    banded = Lookup(sizes, ["band"], "sides").attach(pick(items, "node", "n", *match.parts, band=bands))
+    sided = derive(banded, side="pmod(xxhash64(node), sides)", other="explode(sequence(0L, sides - 1))")
+    tile = "xxhash64(band, least(side, other), greatest(side, other))"
+    tiled = pick(sided.where("side != other"), "node", "n", *match.parts, tile=tile)
+
+    def group(rows: pa.Table) -> pa.Table:
+        node = rows["node"].to_numpy()
+        groups = near_groups(np.column_stack([rows[name] for name in match.parts]), match.most_differing_bits)
+        smallest = node.copy()
+        np.minimum.at(smallest, groups, node)
+        has_company = np.bincount(groups)[groups] > 1
+        return pa.table({"bucket": smallest[groups], "node": node, "n": rows["n"]}).filter(has_company)
+
+    # Tiles are small in bytes for the work that they take, so their partitions must not be coalesced by size.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled.repartition(tasks, "tile").groupBy("tile").applyInArrow(group, "bucket bigint, node bigint, n bigint")
 
 
 def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,0 +1,32 @@
+"""Groups of near fingerprints against comparing every pair."""
+
+import numpy as np
+import pytest
+
+from offerloom.llm import hamming
+from offerloom.llm.hamming import near_groups
+from tests.llm.made_up import smallest_reachable
+
+
+def packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+@pytest.mark.parametrize("width, radius", [(384, 48), (384, 2), (128, 20), (64, 3), (64, 0)])
+def test_pairs_at_the_radius_are_found_and_none_beyond(width, radius):
+    random = np.random.default_rng(0)
+    originals = random.random((1_000, width)) < 0.5
+    distances = radius + np.arange(1_000) % 2
+    flips = random.permuted(np.arange(width) < distances[:, None], axis=1)
+    # Evenly spread differences leave no block better off than another.
+    flips[0] = np.isin(np.arange(width), np.linspace(0, width, radius, endpoint=False).astype(int))
+    groups = near_groups(packed(np.vstack([originals, originals ^ flips])), radius)
+    assert groups.tolist() == [*range(1_000), *(n + 1_000 * (n % 2) for n in range(1_000))]
+
+
+@pytest.mark.parametrize("noise", [0.01, 0.09, 0.1, 0.11])
+def test_crowds_equal_brute_force(noise, monkeypatch):
+    monkeypatch.setattr(hamming, "PAIRS_AT_ONCE", 500)
+    prints = packed(np.random.default_rng(1).random((400, 384)) < noise)
+    is_near = np.bitwise_count(prints[:, None] ^ prints).sum(axis=2) <= 48
+    assert dict(enumerate(near_groups(prints, 48))) == smallest_reachable(range(400), zip(*np.nonzero(is_near)))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from offerloom.llm import line_dedup
 from offerloom.llm.line_dedup import LineMatch, dedup_lines
 from offerloom.llm.line_similarity import normalise, simhash, within_edits
 from offerloom.llm.words import hashes, rehash
@@ -31,8 +32,7 @@ def brute_force(texts: list[str], match: LineMatch) -> list[str]:
 
     def links(a: int, b: int) -> bool:
         differing = prints[a] ^ prints[b]
-        blocks = [differing >> (block * match.block_bits) & 2**match.block_bits - 1 for block in range(match.blocks)]
-        if not forms[a] or all(blocks) or differing.bit_count() > match.most_differing_bits:
+        if not forms[a] or differing.bit_count() > match.most_differing_bits:
             return False
         longer = max(len(forms[a]), len(forms[b]))
         return 100 * edit_distance(forms[a], forms[b]) <= (100 - match.edit_percent) * longer
@@ -59,6 +59,21 @@ def test_most_long_lines_with_one_changed_word_are_found(spark):
     assert first.n_removed == 0 and second.n_removed >= 75
 
 
+def test_recall_against_edit_similarity_alone(spark):
+    pairs = [(line, edited(line, 1, seed)) for seed in range(200) for line in [prose(20 + seed % 20, seed)]]
+    pairs = [(x, y) for x, y in pairs if 10 * edit_distance(x, y) <= max(len(x), len(y))]
+    texts = ["\n".join(lines) for lines in zip(*pairs)]
+    first, second = dedup_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert first.n_removed == 0 and second.n_removed >= 0.95 * len(pairs)
+
+
+def test_no_pair_is_lost_between_length_bands_or_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_SIDE", 8)
+    texts = ["\n".join(prose(15 + seed + more, seed) for seed in range(60)) for more in (0, 2)]
+    found = dedup_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == brute_force(texts, LineMatch())
+
+
 def test_odd_rows(spark):
     long_line = prose(30_000, 9)
     rows = [
