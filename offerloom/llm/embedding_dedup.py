@@ -2,7 +2,8 @@
 
 Equal vectors become one node. NN-descent builds the graph, and a brute-force search for some of the nodes audits it;
 while recall is short, descent goes on from new trees. A crowd of near copies fills even the largest neighbour lists,
-so there the lists are enlarged to the whole component: its links are counted exactly, and never listed.
+so there the lists are enlarged to the whole component: its links are counted exactly, and never listed. Full lists
+can also hide the few links between two crowds, so crowds that lie close enough are compared directly.
 """
 
 import logging
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, literal, named, pick, rows_of
 from offerloom.llm.components import connected_components
-from offerloom.llm.frames import Workspace
+from offerloom.llm.frames import Workspace, broadcast_if_small
 from offerloom.llm.nn_descent import Descent, descend, directions, seed_graph
 from offerloom.operators.lookup import Lookup
 
 TILE_SIDE = 1_024
+# Radians added to a bound, well above the rounding error of an arc cosine near 1.
+ANGLE_SLACK = 1e-5
 IS_COMPARABLE = (
     "label IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     " AND exists(embedding, x -> x != 0)"
@@ -84,12 +87,79 @@ def _count_links(nodes: DataFrame, links: DataFrame, descent: Descent, work: Wor
     ends = pairs.selectExpr(rows_of([{"node": "a", "other": "b"}, {"node": "b", "other": "a"}]))
     listed = ends.join(pick(nodes, other="node", partners="copies"), "other").join(members.where("n IS NULL"), "node")
     counts = listed.select("node", "component", "partners")
-    crowds = work.save(members.where("n IS NOT NULL").join(nodes.select("node", "copies", "vector"), "node"))
+    crowds = work.save(members.where("n IS NOT NULL").join(nodes.select("node", "pool", "copies", "vector"), "node"))
     if not crowds.isEmpty():
+        crowds = _merge_crowds(crowds, descent.threshold, work)
         counts = counts.unionByName(_count_in_crowds(crowds, descent.threshold, work))
     return counts.groupBy("node", "component").agg(F.sum("partners").alias("partners"))
 
 
+def _merge_crowds(crowds: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """The members of ``crowds``, where any two crowds with a link between them have become one."""
+    reach = math.acos(max(-1.0, min(threshold, 1.0))) + ANGLE_SLACK
+    angle = f"acos(greatest(-1D, least(1D, coalesce({_centre_cosine()}, {{unknown}}))))".format
+    # A crowd whose mean is zero has a radius of pi, so any member will do as its centre.
+    ball = named(centre="first(if(exists(centre, x -> x != 0), centre, vector))", radius=f"max({angle(unknown='-1D')})")
+    balls = work.save(_with_centre(crowds).groupBy("pool", "component", "n").agg(*ball))
+    near = work.save(_near_balls(balls, reach))
+    if near.isEmpty():
+        return crowds
+
+    others = work.save(near.join(pick(balls, "centre", "radius", other="component"), "other"))
+    facing = crowds.join(broadcast_if_small(others, "48 + 8 * size(centre)"), "component")
+    facing = facing.where(f"{angle(unknown='1D')} <= radius + {literal(reach)}")
+    links = work.save(_linked_rims(work.save(facing.select("component", "other", "node", "vector")), threshold))
+    if links.isEmpty():
+        return crowds
+
+    merges = connected_components(links, work).toDF("component", "merged")
+    sizes = merges.join(balls, "component").groupBy("merged").agg(*named(total="sum(n)"))
+    merged = Lookup(merges.join(sizes, "merged"), ["component"], "total").attach(crowds)
+    return derive(merged, component="coalesce(merged, component)", n="coalesce(total, n)").select(crowds.columns)
+
+
+def _near_balls(balls: DataFrame, reach: float) -> DataFrame:
+    """``component`` and ``other``, both ways, of the crowds of one pool whose balls are at most ``reach`` apart."""
+    pools = Lookup(balls.groupBy("pool").agg(*named(blocks=f"ceil(count(*) / {TILE_SIDE})")), ["pool"], "blocks")
+    tiled = derive(
+        pools.attach(balls), block="pmod(xxhash64(component), blocks)", other="explode(sequence(0L, blocks - 1))"
+    )
+    tiled = derive(tiled, low="least(block, other)", high="greatest(block, other)")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        crowd, radius, own, low, high = (tile[n].to_numpy() for n in ("component", "radius", "block", "low", "high"))
+        unit, left, right = directions(tile["centre"]), own == low, own == high
+        gaps = np.arccos(np.clip(unit[left] @ unit[right].T, -1, 1)) - radius[left, None] - radius[right]
+        a, b = np.nonzero((gaps <= reach) & (crowd[left, None] != crowd[right]))
+        return pa.table({"a": crowd[left][a], "b": crowd[right][b]})
+
+    pairs = tiled.groupBy("pool", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return pairs.selectExpr(rows_of([{"component": "a", "other": "b"}, {"component": "b", "other": "a"}])).distinct()
+
+
+def _linked_rims(rims: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of crowds ``(a, b)`` that link. ``rims`` has the members of a ``component`` in reach of ``other``."""
+    sides = rims.groupBy("component", "other").agg(*named(blocks=f"ceil(count(*) / {TILE_SIDE})"))
+    shapes = sides.join(sides.toDF("other", "component", "other_blocks"), ["component", "other"])
+    shaped = Lookup(shapes, ["component", "other"], "blocks").attach(rims).where("blocks IS NOT NULL")
+    tiled = derive(shaped, block="pmod(xxhash64(node), blocks)", faced="explode(sequence(0L, other_blocks - 1))")
+    tiled = pick(
+        tiled,
+        "vector",
+        is_left="component < other",
+        a="least(component, other)",
+        b="greatest(component, other)",
+        tile_row="if(component < other, block, faced)",
+        tile_column="if(component < other, faced, block)",
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        unit, left = directions(tile["vector"]), tile["is_left"].to_numpy()
+        return tile.select(["a", "b"]).slice(0, int((unit[left] @ unit[~left].T >= threshold).any()))
+
+    return tiled.groupBy("a", "b", "tile_row", "tile_column").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _count_in_crowds(crowds: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     """Partial sums of each member's ``partners`` within its component.
 
@@ -126,18 +196,25 @@ def _count_in_crowds(crowds: DataFrame, threshold: float, work: Workspace) -> Da
 
 
 def _with_core(crowds: DataFrame, threshold: float) -> DataFrame:
+    half_angle = literal(math.sqrt((1 + threshold) / 2) + 1e-9)
+    return derive(_with_centre(crowds), is_core=f"coalesce({_centre_cosine()} >= {half_angle}, false)").drop("centre")
+
+
+def _with_centre(crowds: DataFrame) -> DataFrame:
     coordinates = crowds.selectExpr("component", "n", "posexplode(vector) AS (axis, value)")
     means = coordinates.groupBy("component", "n", "axis").agg(*named(mean="sum(value / n)"))
     centres = means.groupBy("component", "n").agg(*named(centre="sort_array(collect_list((axis, mean))).mean"))
-    centred = Lookup(centres, ["component"], "n").attach(crowds.drop("n"))
+    return Lookup(centres, ["component"], "n").attach(crowds.drop("n"))
+
+
+def _centre_cosine() -> str:
+    """The cosine of ``vector`` and ``centre``; null if it has no value."""
 
     def dot(left: str, right: str) -> str:
         return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)"
 
     lengths = f"sqrt({dot('vector', 'vector')}) * sqrt({dot('centre', 'centre')})"
-    half_angle = literal(math.sqrt((1 + threshold) / 2) + 1e-9)
-    is_core = f"coalesce(nanvl(try_divide({dot('vector', 'centre')}, {lengths}), 0D) >= {half_angle}, false)"
-    return derive(centred, is_core=is_core).drop("centre")
+    return f"nanvl(try_divide({dot('vector', 'centre')}, {lengths}), NULL)"
 
 
 def _audited_recall(nodes: DataFrame, linked: DataFrame, threshold: float, n_probes: int, attempt: int) -> float:

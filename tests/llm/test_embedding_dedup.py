@@ -39,6 +39,27 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert sorted(found.collect()) == [(n, links[n].sum(), first[n], first[n] == n, 1.0) for n in range(len(vectors))]
 
 
+def test_crowds_joined_by_a_single_unlisted_pair_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 3)
+    # Five crowds on an arc. Members that stick out link the first three; the fourth is just out of reach, and the
+    # fifth lies on the first under another label.
+    crowd = np.repeat(np.arange(5), 30)
+    angles = np.array([0, 0.25, 0.5, 0.72, 0])[crowd] + np.arange(150) / 1e6
+    angles[[0, 30, 31, 60]] += [0.03, -0.03, 0.03, -0.03]
+    vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32), crowd // 4
+    links = true_links(vectors, labels)
+    first = smallest_reachable(range(150), zip(*np.nonzero(links)))
+    assert links[crowd[:, None] < crowd].sum() == 2
+
+    def seed_crowds_apart(nodes, *settings):
+        """As with crowds far larger than a leaf, no window holds members of two."""
+        return seed_graph(nodes.selectExpr("node", "vector", "string(div(first_id, 30)) AS pool"), *settings)
+
+    monkeypatch.setattr(embedding_dedup, "seed_graph", seed_crowds_apart)
+    found = embedding_components(table(spark, zip(range(150), vectors.tolist(), labels.tolist()), VECTORS))
+    assert sorted(found.collect()) == [(n, links[n].sum(), first[n], first[n] == n, 1.0) for n in range(150)]
+
+
 def test_descent_finds_what_a_poor_start_missed_and_enlarges_full_lists(spark):
     vectors = clustered([12] * 20, noise=0.05, seed=1)
     rows = ((n, "", vector) for n, vector in enumerate(vectors.tolist()))
