@@ -45,8 +45,9 @@ class Rule(NamedTuple):
 class Propagation:
     """Each seed starts with a score of 1, and a host passes on ``damping`` of what it gets, in equal parts.
 
-    It ends when no host gains more than ``tolerance``, or after ``most_steps``. A host that is no seed is blocked if
-    its distrust is at least ``least_distrust`` and exceeds its trust.
+    It ends when neither walk has more than ``tolerance`` left to pass on, summed over all hosts, or after
+    ``most_steps``. A host that is no seed is blocked if its distrust is at least ``least_distrust`` and exceeds its
+    trust.
     """
 
     damping: float = 0.85
@@ -153,7 +154,8 @@ def _propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation, wor
         both = held.unionByName(pick(arrivals, "kind", "host", "gain", degree="0L", score="gain"))
         sums = named(degree="max(degree)", score="sum(score)", gain="sum(gain)")
         state = work.save(both.groupBy("kind", "host").agg(*sums))
-        if state.where(f"degree > 0 AND gain > {literal(propagation.tolerance)}").isEmpty():
+        moving = state.where("degree > 0").groupBy("kind").agg(*named(gain="sum(gain)"))
+        if moving.where(f"gain > {literal(propagation.tolerance)}").isEmpty():
             break
         senders = derive(state.where("degree > 0 AND gain > 0"), slice=f"explode(sequence(0L, {slices} - 1))")
         sent = senders.join(edges, ["kind", "host", "slice"])

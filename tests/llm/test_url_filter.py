@@ -60,6 +60,13 @@ def test_scores_equal_the_power_series(spark, monkeypatch):
     assert [row.distrust for row in found] == pytest.approx(series(adjacent.T, [2]))
 
 
+def test_a_score_spread_thinly_over_many_hosts_moves_on(spark):
+    links = [link for n in range(1_000) for link in ((f"{n}.test", "spam.test"), ("hub.test", f"{n}.test"))]
+    seeds = table(spark, [("spam.test", "block")], "host string, verdict string")
+    hub = host_verdicts(table(spark, links, "source string, target string"), seeds).where("host = 'hub.test'").first()
+    assert (hub.distrust, hub.verdict) == (pytest.approx(0.85**2), "block")
+
+
 def test_hosts_that_feed_spam_are_blocked_unless_trusted_or_ruled(spark):
     def linking(*hosts):
         return "".join(f'<a href="http://{host}/">x</a>' for host in hosts)
