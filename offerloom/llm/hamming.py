@@ -6,7 +6,6 @@ sorting by each masked block in turn brings every such pair together.
 """
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 
@@ -56,7 +55,6 @@ def _keys(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
             yield values & mask
 
 
-@cache
 def _masks(width: int, quota: int) -> np.ndarray:
     """Masks of ``width`` bits, one of which hides any choice of fewer than ``quota`` bits.
 
