@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, pick
+from offerloom.functions.sql import derive, pick, quoted
 from offerloom.operators.lookup import BROADCAST_BYTES, Lookup
 from offerloom.runtime import scratch_folder
 
@@ -43,6 +43,13 @@ class Workspace:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+def beside_input(rows: DataFrame, **results: str) -> DataFrame:
+    """The input's columns, which ``rows`` carries in the struct ``whole``, with the results replacing or after them."""
+    names = rows.schema["whole"].dataType.names
+    carried = {name.lower() if name.lower() in results else name: f"whole.{quoted(name)}" for name in names}
+    return pick(rows, **carried | results)
+
+
 def fits_broadcast(table: DataFrame, row_bytes: str) -> bool:
     """Whether a saved table is within the broadcast budget; ``row_bytes`` is an expression for the size of a row."""
     return (table.selectExpr(f"sum(bigint({row_bytes}))").first()[0] or 0) <= BROADCAST_BYTES
