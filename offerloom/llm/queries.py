@@ -4,9 +4,11 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.functions.sql import derive, pick
+from offerloom.functions.sql import derive, literal, named, pick
 from offerloom.llm.decontamination import contamination
 from offerloom.llm.embedding_dedup import embedding_components
+from offerloom.llm.infilling import fill_in_middle, with_restored_text
+from offerloom.llm.inner_product_search import top_inner_products
 from offerloom.llm.jaccard_join import jaccard_components
 from offerloom.llm.language import fit_language_model
 from offerloom.llm.line_dedup import dedup_lines
@@ -15,7 +17,9 @@ from offerloom.llm.mixing import mix_sources
 from offerloom.llm.sharding import SHARD_COLUMNS, TEXT_BYTES, write_shards
 from offerloom.llm.toxicity import fit_toxicity
 from offerloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from offerloom.runtime import scratch_folder
+from offerloom.llm.vector_codes import fit_codebooks
+from offerloom.operators.lookup import Lookup
+from offerloom.runtime import materialize, scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -26,6 +30,7 @@ URL_RULES = (
 )
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+IS_SEARCH_QUERY = "vec_id % 20 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +107,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = fit_language_model(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")).predict(docs)
     held_out = derive(predicted, held_out=LANGUAGE_HELD_OUT)
     return pick(held_out, "doc_id", "held_out", "lang_pred", "score", "n_words", n_spans="bigint(size(spans))")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form as a fill-in-the-middle example, with digests of it and of the text restored."""
+    examples = with_restored_text(fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return pick(
+        examples.withColumnRenamed("n_tokens", "n"),
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        output_sha256="sha2(text, 256)",
+        restored_sha256="sha2(restored, 256)",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four-byte code and its error, with the total error of its label; null labels count as one."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(embeddings)
+    coded = codebooks.encode(embeddings)
+    coded = materialize(pick(coded, "vec_id", code="lower(hex(code))", error="error", label="struct(label)"))
+    totals = Lookup(coded.groupBy("label").agg(*named(label_error="try_sum(error)", n="count(*)")), ["label"], "n")
+    digest = literal(codebooks.digest)
+    return pick(totals.attach(coded), "vec_id", "code", "error", "label_error", codebooks_sha256=digest)
+
+
+def embedding_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest inner product, exactly."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where(IS_SEARCH_QUERY), embeddings)

@@ -1,10 +1,12 @@
 """Texts and tables made up for the tests, and plain versions of what several operators compute."""
 
+import math
 import random
 import string
 from collections.abc import Iterable
 
 DOCS = "doc_id bigint, text string"
+EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 # Names that the operators use for their own intermediate or result columns.
 CLASHING = (
     "key whole listed payload row_hash copies doc node bucket words lines removed path slot shard rate score n".split()
@@ -54,3 +56,9 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
 def runs_python(frame) -> bool:
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("EvalPython", "InPandas", "InArrow"))
+
+
+def unusable_vectors(width: int) -> list:
+    """Null, empty, of another width, and with a component that is null, not finite or enormous."""
+    components = [None, math.nan, math.inf, -math.inf, 3e38]
+    return [None, [], [1.0] * (width + 1), *([0.5] * (width - 1) + [odd] for odd in components)]

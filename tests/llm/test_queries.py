@@ -22,10 +22,18 @@ def rows_of(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.near_duplicate_documents])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.near_duplicate_documents,
+        queries.infilling_examples,
+        queries.embedding_top_matches,
+    ],
+)
 def test_query_agrees_with_its_sql(spark, sample_dir, query):
     database = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "embeddings"):
         database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     expected = pa.table(database.sql(queries.equivalent_sql(query.__name__)))
     assert_same_rows(query(spark, sample_dir).toArrow(), expected)
