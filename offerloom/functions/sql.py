@@ -15,6 +15,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The wanted column names, with trailing underscores where needed to differ from all others in any case."""
+    taken, names = {name.lower() for name in taken}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def literal(value: str | float | bool | None) -> str:
     """A constant. Unusual text is spelled in hexadecimal, so no value from the data can alter an expression."""
     if value is None:

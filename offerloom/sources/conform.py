@@ -1,25 +1,21 @@
 """Bring a delivered table to its declared schema, whatever its headers are called."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerloom.catalog import COUNT_COLUMNS
 from offerloom.functions.arithmetic import indicator
 from offerloom.functions.cleaning import decimal_number, is_month, month_of, strip
-from offerloom.functions.sql import derive, first_match, literal, named, one_of, quoted
-from offerloom.runtime import small_table
+from offerloom.functions.sql import derive, first_match, free_names, named, one_of, pick, quoted
+from offerloom.sources.parts import Part, positional_names
 from offerloom.sources.schemas import ALIASES, ID_COLUMNS
 
 # How exports write that a value is missing, in upper case.
 MISSING_WORDS = ("", "NA", "N/A", "#N/A", "<NA>", "NAN", "NONE", "NULL")
-ROWS_PER_FILE = 2**36
-
-_MONTH_COLUMNS = ("month_period", "snap_year", "snap_month", "date")
-_SCHEME = "^[^/]*/+"
 
 
 class Conformed(NamedTuple):
@@ -29,40 +25,58 @@ class Conformed(NamedTuple):
     absent_columns: set[str]
 
 
+class _Source(NamedTuple):
+    """An expression for a declared column, and the delivered columns that it uses up."""
+
+    expression: str
+    columns: tuple[str, ...]
+
+
 def snake_case(header: str) -> str:
     """'Login count 30D (sn)' as 'login_count_30d'; the tag '(sn)' only marks a derived column."""
     return re.sub(r"[^a-z0-9]+", "_", header.lower().replace("(sn)", "")).strip("_")
 
 
-def conform(delivered: DataFrame, declared: dict[str, str], all_files: Callable[[], list[str]]) -> Conformed:
-    """Give a table that was read from some or ``all_files`` of an input the declared columns and types.
+def conform(part: Part, declared: dict[str, str], all_parts: Sequence[Part]) -> Conformed:
+    """Give one part of an input the declared columns and types.
 
-    A column is found under its own name or an alias, or else worked out from other columns. Values that don't
-    fit their type, and columns that are not there, become null. An identifier that doesn't fit fails the query that
-    reads it, since its row would otherwise be lost or given to someone else.
+    A column is found under its own name or an alias, or else worked out from other columns. Every header that isn't
+    used up in this way stays as an undeclared column, with a trailing underscore if its name is taken. Values that
+    don't fit their type, and columns that are not there, become null. An identifier that doesn't fit fails the query
+    that reads it, since its row would otherwise be lost or given to someone else.
     """
-    headers = delivered.dtypes
-    if headers == list(declared.items()):
-        return Conformed(delivered, set())
-
-    columns = [f"column_{position}" for position in range(len(headers))]
-    found: dict[str, str] = {}
-    for column, (header, _) in zip(columns, headers):
-        found.setdefault(snake_case(header), column)
-    numbered, substitutes = delivered.toDF(*columns), _substitutes(found)
-    if "row_no" in declared and "row_no" not in found:
-        numbered, substitutes["row_no"] = _with_row_numbers(delivered, columns, all_files()), "row_no"
-
-    sources = {name: _find(found, name) or substitutes.get(name) for name in declared}
+    if part.table.dtypes == list(declared.items()):
+        return Conformed(part.table, set())
+
+    headers = _by_position(part.table.columns)
+    sources = {name: ways[0] for name, ways in _sources(headers, declared).items()}
+    if "row_no" in declared and "row_no" not in sources:
+        delivered, sources["row_no"] = part.numbered(all_parts), _Source("row_no", ())
+    else:
+        delivered = part.table.toDF(*headers)
+
     values = {
         name: _identifier(source, name) if name in ID_COLUMNS and kind == "bigint" else _as_type(source, kind)
         for name, kind in declared.items()
-        for source in [sources[name] or "NULL"]
+        for source in [sources[name].expression if name in sources else "NULL"]
     }
-    known = {header for name in (*declared, *_MONTH_COLUMNS) for header in _headers(name)}
-    undeclared = {header: column for column, (header, _) in zip(columns, headers) if snake_case(header) not in known}
-    table = numbered.select(*named(values | undeclared))
-    return Conformed(table, {name for name, source in sources.items() if source is None})
+    spare = [column for column in headers if not any(column in source.columns for source in sources.values())]
+    undeclared = dict(zip(free_names(map(headers.get, spare), declared), spare))
+    return Conformed(pick(delivered, **values, **undeclared), set(declared) - set(sources))
+
+
+def doubtful_headers(merged: list[str], declared: dict[str, str]) -> list[str]:
+    """Of the headers of several files together, those whose meaning depends on which files have them.
+
+    ``State`` beside ``state_name`` is a column of its own, but in a file without the latter it is its older name. And
+    any undeclared header may be what some files have in place of the customer.
+    """
+    headers = _by_position(merged)
+    sources = _sources(headers, declared)
+    spare = set(headers).difference(*(ways[0].columns for ways in sources.values()))
+    rivals = {name: {column for way in ways for column in way.columns} for name, ways in sources.items()}
+    doubtful = [columns for name, columns in rivals.items() if columns & spare or spare and name == "customer_id"]
+    return [headers[column] for column in sorted(set().union(*doubtful))]
 
 
 def with_numbers_recognised(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -75,54 +89,41 @@ def with_numbers_recognised(table: DataFrame, columns: list[str]) -> DataFrame:
     return derive(table, {name: number for (name, number), holds in zip(numbers.items(), is_numeric) if holds})
 
 
-def _headers(name: str) -> tuple[str, ...]:
-    return name, *map(snake_case, ALIASES.get(name, ()))
+def _by_position(headers: list[str]) -> dict[str, str]:
+    return dict(zip(positional_names(len(headers)), headers))
 
 
-def _find(found: dict[str, str], name: str) -> str | None:
-    return next((found[header] for header in _headers(name) if header in found), None)
+def _sources(headers: dict[str, str], declared: dict[str, str]) -> dict[str, list[_Source]]:
+    """The ways in which the headers can supply each declared column, best first: by name, then by working it out."""
+    spelled: dict[str, list[str]] = {}
+    for column in sorted(headers, key=lambda column: headers[column] not in declared):
+        spelled.setdefault(snake_case(headers[column]), []).append(column)
 
-
-def _with_row_numbers(delivered: DataFrame, columns: list[str], paths: list[str]) -> DataFrame:
-    """The table under new column names, with a ``row_no`` that follows the file's path, then the place in the file."""
-    paths = sorted(re.sub(_SCHEME, "", path) for path in paths)
-    ranks = small_table(delivered.sparkSession, {"file": paths, "rank": range(len(paths))}, "file string, rank bigint")
-    rows = delivered.select("*", delivered.metadataColumn("_metadata")).toDF(*columns, "origin")
-    rows = derive(rows, file=f"regexp_replace(origin.file_path, {literal(_SCHEME)}, '')")
-    if "row_index" in rows.schema["origin"].dataType.names:
-        place = "origin.row_index"
-    else:
-        # A CSV file is read from start to end by one task.
-        rows = derive(rows, arrival="monotonically_increasing_id()")
-        place = "row_number() OVER (PARTITION BY file ORDER BY arrival) - 1"
-    # The list of files is broadcast, which Spark already holds in order to plan the scan.
-    return derive(rows.join(F.broadcast(ranks), "file", "left"), row_no=f"rank * {ROWS_PER_FILE} + {place}")
-
-
-def _substitutes(found: dict[str, str]) -> dict[str, str]:
-    """Expressions for declared columns that a delivery states in another way."""
-    substitutes = {}
-    if day := _day_in_month(found):
-        substitutes |= {
-            "month_period": month_of(day),
-            "snap_year": f"year({day})",
-            "snap_month": f"month({day})",
-            "date_of_login": day,
-        }
+    ways = {name: [_Source(column, (column,)) for column in _called(spelled, name)] for name in declared}
+    for day, columns in _days_in_month(spelled):
+        dated = {"month_period": month_of(day), "snap_year": f"year({day})", "snap_month": f"month({day})"}
+        for name, expression in (dated | {"date_of_login": day}).items():
+            ways.get(name, []).append(_Source(expression, columns))
     for code, count in COUNT_COLUMNS.items():
-        if flag := found.get(code.lower()):
-            substitutes[count] = indicator(f"{decimal_number(f'string({flag})')} >= 1")
-    return substitutes
-
-
-def _day_in_month(found: dict[str, str]) -> str | None:
-    """A date within the month that a row belongs to: from its period, its year and month, or its date."""
-    if period := _find(found, "month_period"):
-        return f"if({is_month(f'string({period})')}, try_cast(string({period}) AS DATE), NULL)"
-    year, month = _find(found, "snap_year"), _find(found, "snap_month")
-    if year and month:
-        return f"try_cast(concat({_as_type(year, 'int')}, '-', {_as_type(month, 'int')}) AS DATE)"
-    return _as_type(found["date"], "date") if "date" in found else None
+        for flag in _called(spelled, code.lower()):
+            ways.get(count, []).append(_Source(indicator(f"{decimal_number(f'string({flag})')} >= 1"), (flag,)))
+    return {name: found for name, found in ways.items() if found}
+
+
+def _called(spelled: dict[str, list[str]], name: str) -> list[str]:
+    spellings = dict.fromkeys([name, *map(snake_case, ALIASES.get(name, ()))])
+    return [column for spelling in spellings for column in spelled.get(spelling, ())]
+
+
+def _days_in_month(spelled: dict[str, list[str]]) -> Iterator[_Source]:
+    """Dates within the month that a row belongs to: from its period, its year and month, or its date."""
+    for period in _called(spelled, "month_period"):
+        yield _Source(f"if({is_month(f'string({period})')}, try_cast(string({period}) AS DATE), NULL)", (period,))
+    for year, month in product(_called(spelled, "snap_year"), _called(spelled, "snap_month")):
+        day = f"try_cast(concat({_as_type(year, 'int')}, '-', {_as_type(month, 'int')}) AS DATE)"
+        yield _Source(day, (year, month))
+    for date in _called(spelled, "date"):
+        yield _Source(_as_type(f"string({date})", "date"), (date,))
 
 
 def _is_missing(text: str) -> str:

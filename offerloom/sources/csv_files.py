@@ -1,14 +1,10 @@
 """Tables as folders of header CSV files that keep every value intact."""
 
-from functools import partial
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offerloom.errors import MissingTableError
 from offerloom.functions.sql import pick, quoted
-from offerloom.runtime import concurrently
 from offerloom.sources import files
 
 # Quotes are doubled, backslashes are ordinary text, and white space belongs to the value.
@@ -55,20 +51,3 @@ def read_export(
         return None
     strict = {"lineSep": "\n", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**DIALECT, **strict).csv(path)
-
-
-def read_as_text(spark: SparkSession, path: str) -> list[DataFrame]:
-    """Read delivered CSV with every column as text: one table for each header that its files have.
-
-    Spark would take the header of one file for all, and match the columns of the others by position.
-    """
-
-    def read(paths: str | list[str], **options: str) -> DataFrame:
-        return spark.read.options(**DIALECT, multiLine="true", **options).csv(paths)
-
-    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
-    alike: dict[str, list[str]] = {}
-    for file, header in zip(paths, concurrently(spark, [partial(files.first_line, spark, file) for file in paths])):
-        if header is not None:
-            alike.setdefault(header, []).append(file)
-    return [read(path)] if len(alike) < 2 else [read(group, basePath=path) for group in alike.values()]

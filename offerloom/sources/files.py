@@ -70,17 +70,6 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    system, location = _locate(spark, path)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(system.open(location), "UTF-8"))
-    try:
-        while (line := reader.readLine()) == "":
-            continue
-        return line
-    finally:
-        reader.close()
-
-
 def read_note(spark: SparkSession, path: str) -> str | None:
     system, location = _locate(spark, path)
     if not system.exists(location):

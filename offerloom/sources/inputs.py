@@ -9,24 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import MissingColumnError, MissingTableError
 from offerloom.functions.sql import derive, literal, no_rows
-from offerloom.operators.reshape import union_all
 from offerloom.runtime import concurrently
 from offerloom.sources import files
-from offerloom.sources.conform import conform, with_numbers_recognised
-from offerloom.sources.csv_files import read_as_text
+from offerloom.sources.conform import conform, doubtful_headers, with_numbers_recognised
+from offerloom.sources.delivered_csv import read_as_text
+from offerloom.sources.parquet_files import read_versions
+from offerloom.sources.parts import union_of_versions
 from offerloom.sources.schemas import REQUIRED_COLUMNS, declared_schema
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """An input as it was found. Its ``table`` has the declared columns, and then any others that were delivered."""
+    """An input as it was found. Its ``table`` has the declared columns, and then any others that were delivered.
+
+    ``untyped_columns`` are those of the others, in lower case, that are text only for want of an agreed type.
+    """
 
     path: str
     table: DataFrame
     column_count: int
     absent_columns: set[str]
     is_as_declared: bool
-    is_text: bool
+    untyped_columns: set[str]
 
 
 class Inputs:
@@ -84,14 +88,14 @@ class Inputs:
     def as_delivered(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """Like ``optional``, but with the columns that were delivered, declared or not, and without the absent ones.
 
-        An undeclared CSV column is numeric if all its values are.
+        An undeclared column from CSV, or one whose type differs between files, is numeric if all its values are.
         """
         if not self.has(name, columns):
             return self.optional(name, columns).select("row_no", *REQUIRED_COLUMNS[name])
         delivery = self.delivery(name)
         table = delivery.table.drop(*delivery.absent_columns - set(REQUIRED_COLUMNS[name]))
-        untyped = [column for column, kind in table.dtypes if kind == "string" and column not in self.schema(name)]
-        return with_numbers_recognised(table, untyped) if delivery.is_text else table
+        untyped = [column for column in table.columns if column.lower() in delivery.untyped_columns]
+        return with_numbers_recognised(table, untyped)
 
     def optional(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """An input that a job can do without: it reads as empty if it, or one of the columns, is absent."""
@@ -125,16 +129,18 @@ class Inputs:
         return replace(whole, absent_columns=whole.absent_columns - {"dataset"})
 
     def _read(self, name: str, path: str) -> Delivery:
-        is_csv, parts = path.rstrip("/").endswith(".csv"), []
-        tables = read_as_text(self.spark, path) if is_csv else [self.spark.read.parquet(path)]
-
-        def all_files() -> list[str]:
-            return [file for delivered in tables for file in delivered.inputFiles()]
-
-        for delivered in tables:
-            table, absent = conform(delivered, self.schema(name), all_files)
-            is_as_declared = table is delivered and not is_csv
-            parts.append(Delivery(path, table, len(delivered.columns), absent, is_as_declared, is_csv))
+        declared, is_csv = self.schema(name), path.rstrip("/").endswith(".csv")
+        if is_csv:
+            versions = read_as_text(self.spark, path)
+        else:
+            versions = read_versions(self.spark, path, partial(doubtful_headers, declared=declared))
+
+        parts = []
+        for version in versions:
+            table, absent = conform(version, declared, versions)
+            is_as_declared = table is version.table and not is_csv
+            untyped = {column.lower() for column in table.columns if is_csv and column not in declared}
+            parts.append(Delivery(path, table, len(version.table.columns), absent, is_as_declared, untyped))
         if len(parts) == 1:
             return parts[0]
         whole = _combined(path, parts)
@@ -145,7 +151,8 @@ class Inputs:
 
 
 def _combined(path: str, parts: list[Delivery]) -> Delivery:
-    table = union_all(part.table for part in parts)
+    table, mixed = union_of_versions([part.table for part in parts])
     widest = max(part.column_count for part in parts)
     absent = set.intersection(*(part.absent_columns for part in parts))
-    return Delivery(path, table, widest, absent, is_as_declared=False, is_text=any(part.is_text for part in parts))
+    untyped = {column.lower() for column in mixed}.union(*(part.untyped_columns for part in parts))
+    return Delivery(path, table, widest, absent, is_as_declared=False, untyped_columns=untyped)
