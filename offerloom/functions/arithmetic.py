@@ -75,10 +75,10 @@ def cosine(left: Sequence[str], right: Sequence[str]) -> str:
     return ratio(dot(left, right), f"sqrt({dot(left, left)}) * sqrt({dot(right, right)})")
 
 
-def magnitude_bucket(number: str) -> str:
-    """An order-preserving bucket about 0.1% wide.
+def magnitude_bucket(number: str, per_unit: int = 1024) -> str:
+    """An order-preserving bucket, with ``per_unit`` of them to a unit of the logarithm: by default 0.1% wide.
 
     It needs no look at the data, and all finite doubles together fall into about three million buckets; a real
     measure fills a few thousand.
     """
-    return f"if({number} = 0, 0D, signum({number}) * (floor(ln(abs({number})) * 1024) + 800000D))"
+    return f"if({number} = 0, 0D, signum({number}) * (floor(ln(abs({number})) * {per_unit}) + 800000D))"

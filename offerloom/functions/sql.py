@@ -1,8 +1,9 @@
 """Quoting, and turning expression text into columns."""
 
+import json
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
 
 
-def constant_struct(fields: Mapping) -> str:
-    return struct_of({name: literal(value) for name, value in fields.items()})
+def constant_of(value: Sequence | Mapping, kind: str) -> str:
+    """A nested constant of the given type. However large, it is a single literal to the parser and the optimiser."""
+    return f"from_json({literal(json.dumps(value))}, '{kind}')"
 
 
 def rows_of(rows: Iterable[Mapping[str, str]]) -> str:

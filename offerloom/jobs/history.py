@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.operators.snapshot import holding_months
 from offerloom.plans import lookalikes
+from offerloom.settings import DEFAULTS, Settings
 from offerloom.sources.inputs import Inputs
 from offerloom.sources.table_folder import TableFolder
 
 
-def run(inputs: Inputs, out: TableFolder, month: str | None = None) -> DataFrame:
+def run(inputs: Inputs, out: TableFolder, month: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the snapshot of every holdings month, or of one, as a table named after the month, and return them.
 
     A month that the holdings lack stands for their latest. The tables of other months are left as they are.
     """
-    holdings, tables = lookalikes.holdings(inputs), lookalikes.customer_tables(inputs)
+    holdings, tables = lookalikes.holdings(inputs), lookalikes.customer_tables(inputs, settings)
     months = holding_months(holdings, tables.demographics)
     if not months:
         return tables.snapshot(holdings)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.errors import InputError, NotEnoughDataError
-from offerloom.functions.sql import derive, nulls_of, one_of, pick
+from offerloom.functions.sql import derive, nulls_of, one_of, pick, quoted
 from offerloom.jobs import cluster_first, segment_tables
 from offerloom.operators import datasets
 from offerloom.operators.hit_rates import hit_rate_columns
@@ -48,6 +48,8 @@ def run(
         raise InputError(f"not registered: {', '.join(sorted(unknown))}")
 
     tables = {name: inputs.optional(name, ()) for name in cluster_first.INPUTS}
+    if settings.own_columns:
+        tables |= {name: inputs.delivery(name).table for name in lookalikes.CUSTOMER_INPUTS if inputs.has(name, ())}
     gaps = materialize(datasets.lacking_inputs(registry, tables))
     # Each complete dataset is a run that has to be started from here, so only those are listed.
     sizes = dict(gaps.where("size(lacking) = 0").select("dataset", "row_count").collect())
@@ -73,12 +75,19 @@ def _split(inputs: Inputs, tables: dict[str, DataFrame], sizes: dict[str, int])
         rows.hint("rebalance", "dataset_no").write.partitionBy("dataset_no").parquet(f"{folder}/{name}")
 
     def read(name: str, number: int) -> DataFrame:
-        return spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}/dataset_no={number}")
+        rows = spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}/dataset_no={number}")
+        return _without_empty(rows, [column for column in rows.columns if column not in inputs.schema(name)])
 
     concurrently(spark, [partial(write, name) for name in tables])
     return lambda number: inputs.with_tables({name: read(name, number) for name in tables})
 
 
+def _without_empty(table: DataFrame, own_columns: list[str]) -> DataFrame:
+    """Without the own columns that only other datasets deliver."""
+    counts = table.selectExpr(*(f"count({quoted(name)})" for name in own_columns)).first() if own_columns else ()
+    return table.drop(*(name for name, count in zip(own_columns, counts) if not count))
+
+
 def _run_dataset(own_inputs: Callable[[], Inputs], folder: TableFolder, settings: Settings) -> None:
     _record(folder, FAILED, "stopped before it finished")
     try:

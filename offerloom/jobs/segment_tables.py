@@ -57,7 +57,7 @@ def save_clusters(out: TableFolder, save: Save, snapshot: DataFrame, base: Base,
 def save_cluster_descriptions(save: Save, clustered: DataFrame, cluster: str, wide: bool = True) -> None:
     """Save each cluster's statistics, value ranges and defining features and, if ``wide``, its one-row profile."""
     statistics = save("cluster_exact_values", lambda: profiles.cluster_statistics(clustered, cluster))
-    defining = save("defining_features", lambda: profiles.defining_features(clustered, statistics.result(), cluster))
+    defining = save("defining_features", lambda: profiles.defining_features(statistics.result(), cluster))
     save(TOP_DEFINING, lambda: profiles.top_defining_features(defining.result()))
     save("cluster_ranges", lambda: profiles.value_ranges(statistics.result(), cluster))
     if wide:
@@ -67,7 +67,8 @@ def save_cluster_descriptions(save: Save, clustered: DataFrame, cluster: str, wi
 def full_profiles(clustered: DataFrame, statistics: DataFrame, cluster: str) -> DataFrame:
     """Wide profiles with the mean of every number and the commonest value of every profiled category."""
     numbers = dict.fromkeys(numeric_columns(clustered), ("avg",)) | profiles.HEADLINE_NUMBERS
-    return profiles.wide_profiles(clustered, statistics, cluster, numbers, profiles.PROFILED_CATEGORIES)
+    categories = dict.fromkeys([*profiles.PROFILED_CATEGORIES, *profiles.profiled_categories(clustered)])
+    return profiles.wide_profiles(clustered, statistics, cluster, numbers, list(categories))
 
 
 def save_backtest(save: Save, pairs: DataFrame, offers: DataFrame, top_n: int) -> DataFrame:

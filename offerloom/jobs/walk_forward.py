@@ -41,7 +41,7 @@ def run(
     Each month's ``offers``, ``take_ups`` and ``hit_rates`` go into a folder of its name; the other months' stay.
     """
     inputs.open(*monthly.HYBRID_INPUTS, *lookalikes.SNAPSHOT_INPUTS)
-    holdings, tables = lookalikes.holdings(inputs), lookalikes.customer_tables(inputs)
+    holdings, tables = lookalikes.holdings(inputs), lookalikes.customer_tables(inputs, settings)
     held = holding_months(holdings, tables.demographics)
     possible = [month for month in held if next_month(month) in held]
     if impossible := sorted(set(months or ()) - set(possible)):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from offerloom.functions.sql import derive
 from offerloom.operators.cells import Cells
 from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, group_sizes, search_groups
+from offerloom.operators.vector_jobs import FeatureTable
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import materialize
 from offerloom.settings import Settings
@@ -25,13 +26,15 @@ def with_cells(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> D
         return derive(vectors, cells="array(0)")
     cells = math.ceil(CELLS_PER_ROOT * math.sqrt(space.customer_count))
     reach = math.ceil(settings.reach * math.sqrt(cells))
-    return vectors.withColumn("cells", Cells.fit(vectors, space.layout, cells, settings.seed).nearest(reach))
+    table = FeatureTable.save(vectors, space.features, unit_length=True)
+    index = Cells.fit(table.features, space.layout, cells, settings.seed)
+    return table.vectors.withColumn("cells", index.nearest(reach))
 
 
 def approximate_neighbors(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> DataFrame:
     """The set number of neighbours for every customer, ranked by true cosine; nearly all are the true ones."""
     count = settings.neighbors
-    placed = materialize(with_cells(materialize(vectors.select(*VECTOR_COLUMNS)), space, settings))
+    placed = materialize(with_cells(vectors.select(*VECTOR_COLUMNS), space, settings))
     members = placed.selectExpr(*VECTOR_COLUMNS, "posexplode(cells) AS (place, search_group)")
     members = derive(members, searches="place = 0", is_candidate="true")
     cells = group_sizes(members)

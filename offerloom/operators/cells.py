@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.operators.kernels import Block, Layout, unit_vectors
-from offerloom.operators.vector_jobs import as_features
 
 # Cells need only be compact, not optimal.
 ITERATIONS = 10
-ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -24,10 +22,10 @@ class Cells:
     layout: Layout
 
     @classmethod
-    def fit(cls, vectors: DataFrame, layout: Layout, count: int, seed: int = 0) -> "Cells":
-        """Up to ``count`` cells for a table with at least one customer."""
+    def fit(cls, directions: DataFrame, layout: Layout, count: int, seed: int = 0) -> "Cells":
+        """Up to ``count`` cells for the unit-length ``features`` of at least one customer."""
         estimator = KMeans(k=max(count, 2), seed=seed, maxIter=ITERATIONS, initMode="random", solver="row")
-        centres = estimator.fit(as_features(vectors, layout, unit_length=True)).clusterCenters()
+        centres = estimator.fit(directions).clusterCenters()
         return cls(unit_vectors(np.array(centres)), layout)
 
     def nearest(self, reach: int) -> Column:
@@ -41,24 +39,3 @@ class Cells:
             return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, reach, dtype=np.int32), cells.ravel())
 
         return nearest("numbers", "levels")
-
-    def within_reach(self, home: str, floor: str) -> Column:
-        """The cells other than a customer's ``home`` that may hold someone with a cosine of ``floor`` or more.
-
-        All of another cell lies beyond the plane halfway between its centre and the home's, so the angle to that
-        plane bounds the cosine of its members.
-        """
-        centres, layout = self.centres, self.layout
-
-        @F.arrow_udf("array<int>")
-        def reachable(numbers: pa.Array, levels: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-            homes = homes.to_numpy()
-            closeness = unit_vectors(Block(numbers, levels, layout).dense()) @ centres.T
-            lead = (closeness[np.arange(len(homes)), homes, None] - closeness).clip(0)
-            apart = 2 - 2 * centres[homes] @ centres.T
-            best = np.sqrt((1 - lead**2 / (apart + ROUNDING)).clip(0))
-            is_open = (best >= floors.to_numpy()[:, None] - ROUNDING) & (homes[:, None] != np.arange(len(centres)))
-            starts = np.concatenate([[0], is_open.sum(axis=1).cumsum()]).astype(np.int32)
-            return pa.ListArray.from_arrays(starts, is_open.nonzero()[1].astype(np.int32))
-
-        return reachable("numbers", "levels", home, floor)

@@ -13,7 +13,7 @@ from offerloom.presets import GROUP_WEIGHTS
 HOLDINGS, NUMERIC, CATEGORICAL, DIGITAL, TRANSACTION = GROUP_WEIGHTS
 
 # Columns that identify or label a customer, or are worked out from the features.
-_DERIVED = ("holdings", "numbers", "levels", "squared_distance")
+_DERIVED = ("holdings", "numbers", "levels", "squared_distance", "searches")
 NOT_FEATURES = ("customer_id", "month_period", "dataset", "cluster_id", "macro_cluster", *_DERIVED)
 
 

@@ -35,14 +35,14 @@ def holding_flags() -> dict[str, str]:
     return {FLAG_COLUMNS[code]: indicator(f"{finite(COUNT_COLUMNS[code])} > 0") for code in PRODUCTS}
 
 
-def first_flags(holdings: DataFrame, month: str = "month_period") -> DataFrame:
-    """Each customer's flags from their first row, with the expression ``month`` as ``month_period``."""
-    rows = first_per_key(holdings.where("customer_id IS NOT NULL"), ["customer_id"])
-    return pick(rows, "customer_id", month_period=month, **holding_flags())
+def flag_rows(holdings: DataFrame, *keep: str) -> DataFrame:
+    """The flags of every row, with its customer and ``row_no``."""
+    return pick(holdings, "customer_id", "row_no", *keep, **holding_flags())
 
 
-def flags_of_month(holdings: DataFrame, month: str | None) -> DataFrame:
-    return first_flags(dated_holdings(in_month(holdings, month)))
+def flags_of_month(holdings: DataFrame, month: str) -> DataFrame:
+    """Each customer's flags from their first row of the month."""
+    return flag_rows(first_per_key(dated_holdings(in_month(holdings, month)), ["customer_id"]))
 
 
 def take_ups(holdings: DataFrame, month: str, next_month: str) -> DataFrame:

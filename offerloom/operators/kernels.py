@@ -12,10 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from offerloom.operators.boxes import Boxes
+
 # Tasks receive this module's code with their function, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEARCHERS_AT_ONCE = 256
+VISITORS_AT_ONCE = 2_048
 PAIRS_AT_ONCE = 4_096
 RARE_LEVEL_SHARE = 0.005
 
@@ -31,6 +34,11 @@ class Layout:
     width: int
     level_value: float
 
+    @property
+    def rounding(self) -> float:
+        """Twice the worst error of a cosine in single precision."""
+        return 2 * (self.width + 4) * np.finfo(np.float32).eps
+
 
 class Block:
     """Customer vectors in their compact stored form."""
@@ -50,13 +58,6 @@ class Block:
         np.put_along_axis(vectors, self.levels[rows], self.layout.level_value, axis=1)
         return vectors[:, :-1]
 
-    def sparse(self, unit_length: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The stored places of each vector, and the values there."""
-        first_places = np.broadcast_to(np.arange(self.numbers.shape[1]), self.numbers.shape)
-        values = np.hstack([self.numbers, np.full(self.levels.shape, self.layout.level_value)])
-        places = np.hstack([first_places, self.levels]).astype(np.int32)
-        return places, unit_vectors(values) if unit_length else values
-
     def directions(self, rows=slice(None)) -> np.ndarray:
         """Single-precision unit vectors; a vector of length 0 stays 0."""
         vectors, lengths = self.dense(rows, np.float32), self.lengths[rows]
@@ -109,26 +110,58 @@ def nearest_in_block(block: Block, searchers: np.ndarray, candidates: np.ndarray
     """
     # Only the first count + 1 copies of a vector can ever win, so a crowd of copies costs no more than those.
     candidates = block.first_copies(candidates, count + 1)
-    error = 2 * (block.layout.width + 4) * np.finfo(np.float32).eps
     found = [_best_pairs(block, searchers[:0], candidates[:0], count)]
     for batch, rough in _rough_cosines(block, searchers, candidates):
-        in_reach = np.flatnonzero(rough >= (_lower_bound(rough, count + 1) - error)[:, None])
+        in_reach = np.flatnonzero(rough >= (_lower_bound(rough, count + 1) - block.layout.rounding)[:, None])
         rows, columns = np.divmod(in_reach, len(candidates))
         found.append(_best_pairs(block, batch[rows], candidates[columns], count))
     return Neighbors(*map(np.concatenate, zip(*found)))
 
 
-def _rough_cosines(block: Block, searchers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield batches of searchers with their single-precision cosines to all candidates."""
-    # Places at which all searchers are 0 add nothing. Many belong to rare spellings, so the few searchers who have
-    # one are multiplied apart from the others.
+def nearest_above_floors(
+    block: Block, searchers: np.ndarray, candidates: np.ndarray, count: int, floors: np.ndarray
+) -> Neighbors:
+    """``nearest_in_block`` among the candidates that reach the floor of the searcher's row.
+
+    Only the boxes of candidates whose bound reaches the floor are opened.
+    """
+    found = [_best_pairs(block, searchers[:0], candidates[:0], count)]
+    if not len(searchers) or not len(candidates):
+        return found[0]
+    candidates = block.first_copies(candidates, count + 1)
+    boxes = Boxes.around(block.directions(candidates))
+    for group, directions, used in _at_used_places(block, searchers):
+        narrow = boxes.at_places(used)
+        for start in range(0, len(group), VISITORS_AT_ONCE):
+            batch, best = slice(start, start + VISITORS_AT_ONCE), found[0]
+            rough_floors = (floors[group[batch]] - block.layout.rounding).astype(np.float32)
+            for left, right in narrow.contenders(directions[batch], rough_floors):
+                pairs = np.append(best.searcher << 32 | best.neighbor, group[batch][left] << 32 | candidates[right])
+                best = _best_pairs(block, *np.divmod(np.sort(pairs), 1 << 32), count)
+            found.append(best)
+    best = Neighbors(*map(np.concatenate, zip(*found)))
+    reaches = np.rint(best.cosine * 1e9) >= np.rint(floors[best.searcher] * 1e9)
+    return Neighbors(*(column[reaches] for column in best))
+
+
+def _at_used_places(block: Block, searchers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield groups of searchers with their directions, narrowed to the places that the group uses, and those places.
+
+    Many places belong to rare spellings, so the few searchers who have one are a group of their own.
+    """
     levels = block.levels[searchers]
     is_usual = (np.bincount(levels.ravel())[levels] >= RARE_LEVEL_SHARE * len(searchers)).all(axis=1)
-    pool = block.directions(candidates)
     for group in (searchers[is_usual], searchers[~is_usual]):
         directions = block.directions(group)
         used = directions.any(axis=0)
-        directions, narrow_pool = directions.compress(used, axis=1), pool.compress(used, axis=1)
+        yield group, directions.compress(used, axis=1), used
+
+
+def _rough_cosines(block: Block, searchers: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield batches of searchers with their single-precision cosines to all candidates."""
+    pool = block.directions(candidates)
+    for group, directions, used in _at_used_places(block, searchers):
+        narrow_pool = pool.compress(used, axis=1)
         for start in range(0, len(group), SEARCHERS_AT_ONCE):
             batch = slice(start, start + SEARCHERS_AT_ONCE)
             yield group[batch], directions[batch] @ narrow_pool.T

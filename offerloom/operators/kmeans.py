@@ -3,6 +3,7 @@
 MLlib fits the starts side by side. One more pass then measures all of them at once, and the best of each count stays.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,15 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.kernels import Block, Layout, centre_sums, nearest_centres
-from offerloom.operators.vector_jobs import as_features, sum_over_vectors
+from offerloom.operators.vector_jobs import FeatureTable, sum_over_vectors
 from offerloom.operators.vectors import FeatureSpace
-from offerloom.runtime import concurrently, materialize, small_table
+from offerloom.runtime import concurrently, small_table
 
 # Outliers make the outcome depend much on the start; once they are capped, starts end close to one another.
 STARTS, STARTS_WITH_OUTLIERS = 2, 10
 MAX_ITERATIONS = 100
 # A clustering has converged once no centre is further than this from the mean of its customers.
 TOLERANCE = 0.01
+# Two seeding passes find enough centres if there are this many distinct vectors for each.
+SEEDING_PASSES, ENOUGH_PER_CLUSTER = 2, 4
+# With fewer customers than this, starting a task in every iteration costs more than its work.
+FEWEST_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -78,25 +83,24 @@ def with_nearest_centre(vectors: DataFrame, layout: Layout, centres: np.ndarray,
 
 
 def fit_kmeans(
-    vectors: DataFrame, space: FeatureSpace, counts: Sequence[int], seed: int, starts: int = STARTS
+    table: FeatureTable, space: FeatureSpace, counts: Sequence[int], seed: int, starts: int = STARTS
 ) -> dict[int, Clustering]:
-    """The best clustering found for each cluster count.
-
-    It has fewer clusters only if there are fewer distinct vectors. ``vectors`` is read twice or more.
-    """
-    layout = space.layout
+    """The best clustering found for each cluster count. It has fewer clusters only for want of distinct vectors."""
+    layout, vectors = space.layout, table.vectors
     if space.customer_count == 0:
         nothing = np.empty((0, layout.width))
         return dict.fromkeys(counts, Clustering(nothing, nothing, np.empty(0, np.int64), 0.0))
-    features = materialize(as_features(vectors, layout))
+    is_varied = _has_distinct_vectors(vectors, space, ENOUGH_PER_CLUSTER * max(counts))
+    features = table.features.coalesce(math.ceil(space.customer_count / FEWEST_PER_TASK))
 
     def centres(count: int, start: int) -> np.ndarray:
         if count == 1:
             return _mean(vectors, layout)
         # Each seeding pass finds at least one more distinct vector, however rare it is among copies of the others.
-        # Only the row solver copes with fewer distinct vectors than clusters.
+        # The row solver copes with fewer distinct vectors than clusters, and on sparse vectors it is no slower.
+        passes = SEEDING_PASSES if is_varied else count - 1
         estimator = KMeans(
-            k=count, seed=seed + start, initSteps=count - 1, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE / 2
+            k=count, seed=seed + start, initSteps=passes, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE / 2
         )
         return np.array(estimator.fit(features).clusterCenters())
 
@@ -106,6 +110,13 @@ def fit_kmeans(
     return dict(sorted(found, key=lambda run: (run[0], len(run[1].sizes), run[1].has_converged, -run[1].cost)))
 
 
+def _has_distinct_vectors(vectors: DataFrame, space: FeatureSpace, count: int) -> bool:
+    """Whether there are that many different vectors. A column with as many levels settles it without a pass."""
+    if max(map(len, space.features.levels.values()), default=0) >= count:
+        return True
+    return len(vectors.selectExpr("xxhash64(numbers, levels)").distinct().take(count)) == count
+
+
 def _mean(vectors: DataFrame, layout: Layout) -> np.ndarray:
     return measure(vectors, layout, [np.zeros((1, layout.width))])[0].means
 

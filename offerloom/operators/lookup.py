@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, pick, quoted
+from offerloom.functions.sql import derive, named, pick, quoted
 from offerloom.runtime import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -20,10 +20,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str = "1"):
-        self.table = materialize(table)
+        seen = Observation()
+        whole = f"struct({', '.join(map(quoted, table.columns))})"
+        measures = named(rows="count(*)", widest=f"max(octet_length(to_json({whole})))")
+        self.table = materialize(table.observe(seen, *measures))
         self.keys = list(keys)
         self._weight = weight
-        rows, widest = self.table.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
+        rows, widest = seen.get["rows"], seen.get["widest"]
         self._rows_that_fit = BROADCAST_BYTES // (widest or 1)
         self.is_small = rows <= self._rows_that_fit
 

@@ -3,18 +3,21 @@
 Within a search group, searchers and candidates are hashed into blocks. Each pair of blocks is a tile, which one
 task multiplies and reduces to the best few per searcher; pairs of customers never become rows. A group of any size,
 however large its share of the customers, thus spreads over as many tasks as it needs.
+
+A searcher meets one block of candidates first, and the others in growing waves. The last neighbour found so far is a
+floor: bounds rule out most candidates below it uncompared (``boxes.py``), and only those above it leave a tile.
 """
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offerloom.functions.sql import derive, named, pick, translate
-from offerloom.operators.cells import Cells
-from offerloom.operators.kernels import Block, nearest_in_block
+from offerloom.operators.kernels import Block, nearest_above_floors, nearest_in_block
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import draw_cutoffs, is_drawn, over
 from offerloom.operators.vectors import FeatureSpace
@@ -29,9 +32,12 @@ CANDIDATES_PER_TILE = 50_000
 TILES_PER_TASK = 3
 FEWEST_SEARCHERS_PER_TILE = 2_000
 MOST_TASKS = 100_000
+WAVE_GROWTH = 4
 
 VECTOR_COLUMNS = ("customer_id", "holdings", "numbers", "levels")
 
+_CHANCE = f"(shiftrightunsigned(xxhash64(customer_id, 1), 32) / {2**32}D)"
+
 
 def who_searches(customers: DataFrame) -> str:
     """Everyone needs neighbours, unless the table has a column ``searches`` to say who does."""
@@ -51,10 +57,19 @@ def search_groups(members: DataFrame, space: FeatureSpace, count: int, most_cand
     ``members`` has the vector columns, the flags ``searches`` and ``is_candidate``, and the group's
     ``searcher_count`` and ``candidate_count``; the latter is at most ``most_candidates``. A customer searches in
     one group only. The result has ``customer_id``, ``neighbor_rank``, ``neighbor_id``, ``neighbor_holdings``,
-    ``cosine`` and ``similarity``, which is the cosine raised to 0 after ranking. Ties go to the lower id.
+    ``cosine`` and ``similarity``, which is the cosine raised to 0 after ranking. Ties go to the lower id. An evenly
+    spread ``position`` from 0 to 1, if the members have one, says who should share a block.
     """
-    edges = _search_tiles(members, space, count, most_candidates)
-    return _merge(edges, count) if most_candidates > CANDIDATES_PER_TILE else edges
+    if "position" not in members.columns:
+        members = derive(members, position=_CHANCE)
+    blocks = math.ceil(min(most_candidates, space.customer_count) / CANDIDATES_PER_TILE)
+    edges, met = _search_tiles(members, space, count, range(1)), 1
+    while met < blocks:
+        edges, wave = materialize(edges), range(met, min(blocks, met * WAVE_GROWTH))
+        floors = pick(edges.where(f"neighbor_rank = {count}"), "customer_id", floor="cosine")
+        floored = derive(members.join(floors.hint("merge"), "customer_id", "left"), floor="coalesce(floor, -2D)")
+        edges, met = _merge(edges.unionByName(_search_tiles(floored, space, count, wave)), count), wave.stop
+    return edges
 
 
 def _merge(edges: DataFrame, count: int) -> DataFrame:
@@ -62,7 +77,7 @@ def _merge(edges: DataFrame, count: int) -> DataFrame:
     return derive(edges, neighbor_rank=rank).where(f"neighbor_rank <= {count}")
 
 
-def _search_tiles(members: DataFrame, space: FeatureSpace, count: int, most_candidates: int) -> DataFrame:
+def _search_tiles(members: DataFrame, space: FeatureSpace, count: int, wave: range) -> DataFrame:
     """The best of each tile. If the members have a ``floor``, only the candidates whose cosine reaches it."""
     layout, types = space.layout, dict(members.dtypes)
     schema = (
@@ -73,8 +88,12 @@ def _search_tiles(members: DataFrame, space: FeatureSpace, count: int, most_cand
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("customer_id")
         searchers, candidates = (np.flatnonzero(tile[flag].to_numpy()) for flag in ("searches", "is_candidate"))
-        found = nearest_in_block(Block.of(tile, layout), searchers, candidates, count)
-        edges = pa.table(
+        arguments = Block.of(tile, layout), searchers, candidates, count
+        if "floor" in tile.column_names:
+            found = nearest_above_floors(*arguments, tile["floor"].to_numpy())
+        else:
+            found = nearest_in_block(*arguments)
+        return pa.table(
             {
                 "search_group": tile["search_group"].take(found.searcher),
                 "customer_id": tile["customer_id"].take(found.searcher),
@@ -84,39 +103,40 @@ def _search_tiles(members: DataFrame, space: FeatureSpace, count: int, most_cand
                 "cosine": found.cosine,
             }
         )
-        if "floor" not in tile.column_names:
-            return edges
-        return edges.filter(np.rint(found.cosine * 1e9) >= np.rint(tile["floor"].to_numpy()[found.searcher] * 1e9))
 
-    tiles = _tiles(members, space.customer_count, most_candidates)
+    tiles = _tiles(members, space.customer_count, wave)
     edges = tiles.groupBy("task", "search_group", "tile").applyInArrow(search, schema)
     return derive(edges, similarity="greatest(cosine, 0D)")
 
 
-def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> DataFrame:
-    """Copy each member to the tiles of their row and column, and deal the tiles out to tasks in turn."""
-    widest = math.ceil(min(most_candidates, customer_count) / CANDIDATES_PER_TILE)
-    full_tiles = customer_count // SEARCHERS_PER_TILE * widest
+def _tiles(members: DataFrame, customer_count: int, wave: range) -> DataFrame:
+    """Copy each member to their tiles, and deal the tiles out to tasks in turn.
+
+    A column of the grid is a block of candidates. The ``wave`` says which columns a searcher meets, counted onwards
+    from their own.
+    """
+    full_tiles = customer_count // SEARCHERS_PER_TILE * len(wave)
     cores = members.sparkSession.sparkContext.defaultParallelism
     tasks = min(MOST_TASKS, cores * max(1, full_tiles // (cores * TILES_PER_TASK)))
+    even_share = math.ceil(customer_count * len(wave) / (tasks * TILES_PER_TASK))
+    per_tile = min(SEARCHERS_PER_TILE, max(FEWEST_SEARCHERS_PER_TILE, even_share))
     columns = f"greatest(1, ceil(candidate_count / {CANDIDATES_PER_TILE}))"
-    even_share = f"ceil({customer_count} * {columns} / {tasks * TILES_PER_TASK})"
-    per_tile = f"least({SEARCHERS_PER_TILE}, greatest({FEWEST_SEARCHERS_PER_TILE}, {even_share}))"
-    grid = derive(members, grid_rows=f"greatest(1, ceil(searcher_count / {per_tile}))", grid_columns=columns)
-    placed = derive(
-        grid,
-        own_row="pmod(xxhash64(customer_id), grid_rows)",
-        own_column="pmod(xxhash64(customer_id, 1), grid_columns)",
-    )
-    along_row = "if(searches, sequence(own_row * grid_columns, (own_row + 1) * grid_columns - 1), array())"
+    met = f"(least({columns}, {wave.stop}) - {wave.start})"
+    rows = f"greatest(1, ceil(searcher_count * {met} / {columns} / {per_tile}))"
+    grid = {"grid_rows": rows, "grid_columns": columns, "met": met}
+    own = {"own_row": f"pmod(xxhash64(customer_id), {rows})", "own_column": f"floor(position * {columns}) % {columns}"}
+    placed = derive(members, grid | own).where("met > 0")
+    onwards = f"step -> own_row * grid_columns + (own_column + {wave.start} + step) % grid_columns"
+    along_row = f"if(searches, transform(sequence(0, met - 1), {onwards}), array())"
     along_column = "if(is_candidate, sequence(own_column, grid_rows * grid_columns - 1, grid_columns), array())"
+    is_met = f"pmod(tile - own_column - {wave.start}, grid_columns) < met"
     copies = pick(
         placed.selectExpr("*", f"explode(array_union({along_row}, {along_column})) AS tile"),
         "search_group",
         "tile",
         *VECTOR_COLUMNS,
         *{"floor"} & set(members.columns),
-        searches="searches AND tile DIV grid_columns = own_row",
+        searches=f"searches AND tile DIV grid_columns = own_row AND {is_met}",
         is_candidate="is_candidate AND tile % grid_columns = own_column",
         task=f"int(pmod(hash(search_group) + tile, {tasks}))",
     )
@@ -127,35 +147,24 @@ def _tiles(members: DataFrame, customer_count: int, most_candidates: int) -> Dat
 def exact_neighbors(vectors: DataFrame, space: FeatureSpace, count: int, searcher_count: int = 0) -> DataFrame:
     """Neighbours among all customers. If only some search, ``searcher_count`` may tell about how many.
 
-    The base is divided into cells of about one tile's candidates. A customer searches their home cell first, which
-    sets a floor under the cosine of their last neighbour. They then visit only the cells that may hold someone above
-    the floor, and only such candidates leave the tiles. The rows merged thus grow linearly, but unless the cells lie
-    well apart, the arithmetic still grows with the square of the base.
+    Blocks are filled with one pattern of holdings after another, which raises the first floors and narrows the boxes.
+    The rows merged grow with the base times its logarithm, but the arithmetic stays a share of all pairs.
     """
     everyone = space.customer_count
-    members = pick(vectors, *VECTOR_COLUMNS, searches=who_searches(vectors), is_candidate="true")
-    if everyone <= CANDIDATES_PER_TILE:
-        sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
-        return search_groups(derive(members, sizes, search_group="0"), space, count, everyone)
-
-    members = materialize(members)
-    cells = Cells.fit(members, space.layout, math.ceil(everyone / CANDIDATES_PER_TILE))
-    members = materialize(members.withColumn("search_group", cells.nearest(1)[0]))
-    homes = group_sizes(members)
-    largest = homes.table.selectExpr("coalesce(max(candidate_count), 0)").first()[0]
-    at_home = materialize(search_groups(_sized(members, homes), space, count, largest))
-
-    floors = pick(at_home.where(f"neighbor_rank = {count}"), "customer_id", floor="cosine")
-    visitors = derive(members.where("searches").join(floors, "customer_id", "left"), floor="coalesce(floor, -2D)")
-    visitors = materialize(visitors.withColumn("visits", cells.within_reach("search_group", "floor")))
-    visits = pick(visitors, *VECTOR_COLUMNS, "searches", "floor", is_candidate="false", search_group="explode(visits)")
-    meeting = visits.unionByName(derive(members, searches="false", floor="2D"))
-    abroad = _search_tiles(_sized(meeting, group_sizes(meeting)), space, count, everyone)
-    return _merge(at_home.unionByName(abroad), count)
-
-
-def _sized(members: DataFrame, sizes: Lookup) -> DataFrame:
-    return sizes.attach(members).where("candidate_count > 0")
+    sizes = {"searcher_count": f"{searcher_count or everyone}L", "candidate_count": f"{everyone}L"}
+    roles = {"searches": who_searches(vectors), "is_candidate": "true", "search_group": "0"}
+    members = pick(vectors, *VECTOR_COLUMNS, **roles, **sizes)
+    if everyone > CANDIDATES_PER_TILE:
+        members = _in_order_of_holdings(materialize(members))
+    return search_groups(members, space, count, everyone)
+
+
+def _in_order_of_holdings(members: DataFrame) -> DataFrame:
+    """Add a ``position`` that gives each set of held products a stretch in proportion to its customers."""
+    sizes = dict(sorted(members.groupBy("holdings").count().collect()))
+    before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    place = f"{translate('holdings', before)} + {translate('holdings', sizes)} * {_CHANCE}"
+    return derive(members, position=f"({place}) / {sum(sizes.values())}")
 
 
 def with_reference_sample(

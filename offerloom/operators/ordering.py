@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from offerloom.functions.sql import derive, named, pick
+from offerloom.runtime import materialize
 
 # Hexadecimal digits of a draw that make its lot: 65,536 lots of even size per group.
 LOT_DIGITS = 4
@@ -13,7 +14,12 @@ LOT_DIGITS = 4
 def over(groups: Sequence[str], order: str | None = None) -> str:
     """A window over each whole group or, given an order, over its rows up to the current one."""
     frame = f" ORDER BY {order} ROWS UNBOUNDED PRECEDING" if order else ""
-    return f"OVER (PARTITION BY {', '.join(groups)}{frame})"
+    return f"OVER (PARTITION BY {', '.join(groups)}{frame})" if groups else f"OVER ({frame})"
+
+
+def with_range_buckets(table: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The table, materialized with a ``bucket`` for ``running_totals``: ranges of about even size along the columns."""
+    return materialize(derive(table.repartitionByRange(*order), bucket="spark_partition_id()"))
 
 
 def running_totals(table: DataFrame, groups: Sequence[str], order: str, totals: Mapping[str, str]) -> DataFrame:
@@ -43,17 +49,24 @@ def draw_cutoffs(customers: DataFrame, group: str, quota: str, seed: int) -> Dat
     """Where a draw of exactly ``quota`` customers ends in each group.
 
     ``quota`` is an expression of ``group_size`` between 1 and that size. The result has one row per group with
-    ``group_size``, ``last_draw`` and ``last_customer``. Counting customers per lot shows which lot holds the last
-    one, and only that lot is sorted.
+    ``group_size``, ``last_draw`` and ``last_customer``.
     """
     drawn = derive(pick(customers, group, "customer_id", draw=draw(seed)), lot=f"left(draw, {LOT_DIGITS})")
+    last = nth_per_group(drawn, group, "draw, customer_id", quota)
+    return pick(last, group, "group_size", last_draw="draw", last_customer="customer_id")
+
+
+def nth_per_group(rows: DataFrame, group: str, order: str, place: str) -> DataFrame:
+    """The row at a ``place``, from 1, in each group that is large enough; adds ``group_size``, which the place may use.
+
+    ``rows`` needs a ``lot`` column that never falls along ``order``. Counting the rows per lot shows which lot holds
+    the wanted one, and only that lot is sorted.
+    """
     lots = derive(
-        drawn.groupBy(group, "lot").agg(*named(lot_size="count(*)")),
+        rows.groupBy(group, "lot").agg(*named(lot_size="count(*)")),
         group_size=f"sum(lot_size) {over([group])}",
         before=f"sum(lot_size) {over([group], 'lot')} - lot_size",
     )
-    last_lots = derive(lots, wanted=f"{quota} - before").where("wanted BETWEEN 1 AND lot_size")
-    placed = derive(
-        drawn.join(last_lots, [group, "lot"]), place=f"row_number() {over([group, 'lot'], 'draw, customer_id')}"
-    )
-    return pick(placed.where("place = wanted"), group, "group_size", last_draw="draw", last_customer="customer_id")
+    last_lots = derive(lots, wanted=f"{place} - before").where("wanted BETWEEN 1 AND lot_size")
+    placed = derive(rows.join(last_lots, [group, "lot"]), place=f"row_number() {over([group, 'lot'], order)}")
+    return pick(placed.where("place = wanted"), *rows.columns, "group_size")

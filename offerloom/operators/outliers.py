@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.arithmetic import clip
-from offerloom.functions.sql import (
-    array_of,
-    constant_array,
-    derive,
-    literal,
-    named,
-    pick,
-    rows_of,
-    struct_of,
-    translate,
-)
+from offerloom.functions.sql import array_of, constant_array, derive, literal, named, pick, rows_of, translate
 from offerloom.operators.feature_groups import column_groups, numeric_columns
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.quantiles import describe, feature_values
@@ -38,11 +28,16 @@ def caps(method: str) -> tuple[str, str]:
     }[method]
 
 
+def quantile_shares(settings: Settings) -> dict[str, float]:
+    """The quantiles from which the caps follow."""
+    return {"p25": 0.25, "p75": 0.75, "p_low": settings.lower_quantile, "p_high": settings.upper_quantile}
+
+
 def feature_statistics(
     customers: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (), imputed: bool = True
 ) -> DataFrame:
     """Exact medians, quartiles and quantile caps, after or without filling nulls with ``fill_value``."""
-    shares = {"p25": 0.25, "p75": 0.75, "p_low": settings.lower_quantile, "p_high": settings.upper_quantile}
+    shares = quantile_shares(settings)
     statistics = describe(customers, numeric_columns(customers), shares | {"p50": 0.5}, by, imputed)
     if imputed:
         # A feature without any value is filled with 0.
@@ -82,26 +77,6 @@ def capped_values(customers: DataFrame, statistics: DataFrame) -> DataFrame:
     )
 
 
-def treated_moments(customers: DataFrame, statistics: DataFrame, methods: Sequence[str]) -> DataFrame:
-    """Per feature and method: the limits ``low`` and ``high``, and the mean and population deviation that result."""
-
-    def moments(method: str) -> dict[str, str]:
-        low, high = caps(method)
-        treated = clip("coalesce(value, fill_value)", low, high)
-        return {
-            "method": literal(method),
-            "low": f"coalesce(max({low}), double('-inf'))",
-            "high": f"coalesce(max({high}), double('inf'))",
-            "mean": f"avg({treated})",
-            "deviation": f"stddev_pop({treated})",
-        }
-
-    per_method = array_of(struct_of(moments(method)) for method in methods)
-    measures = named(customers="count(*)", fill_value="max(fill_value)", per_method=per_method)
-    measured = _beside(_values(customers), statistics).groupBy("feature").agg(*measures)
-    return measured.selectExpr("* EXCEPT (per_method)", "inline(per_method)")
-
-
 def treatment_summary(
     customers: DataFrame, statistics: DataFrame, methods: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,18 +3,20 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerloom.catalog import FLAG_COLUMNS, PRODUCTS, RATE_COLUMNS
+from offerloom.catalog import FLAG_COLUMNS, RATE_COLUMNS
 from offerloom.functions.arithmetic import comparable
 from offerloom.functions.cleaning import or_missing
-from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick, translate
-from offerloom.operators.feature_groups import numeric_columns
+from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick, quoted, translate
+from offerloom.operators.feature_groups import numeric_columns, text_columns
 from offerloom.operators.ordering import over
-from offerloom.operators.quantiles import describe, feature_values
+from offerloom.operators.quantiles import describe
 from offerloom.operators.reshape import melt, per_product, union_all, unpack
 from offerloom.operators.spine import with_standard_name
 from offerloom.runtime import row_count
+from offerloom.sources.schemas import CATEGORY_COLUMNS
+
+MACRO_CLUSTER_SOURCE = "macro_cluster_persona"
 
 # The text columns whose commonest value a profile reports.
 PROFILED_CATEGORIES = (
@@ -43,18 +45,35 @@ HEADLINE_CATEGORIES = ("persona", "lifestage", "income_band", "tier_map", "occup
 
 def with_macro_cluster(snapshot: DataFrame) -> DataFrame:
     """Add the bank's own coarse grouping as ``macro_cluster``."""
-    return derive(snapshot, macro_cluster=or_missing("macro_cluster_persona"))
+    source = MACRO_CLUSTER_SOURCE if MACRO_CLUSTER_SOURCE in snapshot.columns else "NULL"
+    return derive(snapshot, macro_cluster=or_missing(source))
+
+
+def profiled_categories(customers: DataFrame) -> list[str]:
+    """The standard text columns that a profile reports, followed by any of the user's own."""
+    own = [name for name in text_columns(customers) if name not in CATEGORY_COLUMNS]
+    return [name for name in PROFILED_CATEGORIES if name in customers.columns] + own
 
 
 def cluster_statistics(customers: DataFrame, cluster: str) -> DataFrame:
     """One row per cluster and feature, from untreated values, with the cluster's ``customer_count``.
 
-    Holdings and numbers get their mean and five-number summary; categories their commonest value and its share.
+    Holdings and numbers get their mean and five-number summary; categories their commonest value and its share. The
+    same mean or share in the whole base is ``overall_value``, and a varying number's sample deviation there is
+    ``overall_deviation``. Both are rolled up from the clusters' rows, so the customers are not read again.
     """
+    return union_all([_number_statistics(customers, cluster), _category_statistics(customers, cluster)])
+
+
+def _number_statistics(customers: DataFrame, cluster: str) -> DataFrame:
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    products = {flag: code for code, flag in FLAG_COLUMNS.items()}
-    numeric = pick(
-        describe(customers, [*products, *numeric_columns(customers)], quartiles, [cluster]),
+    products, base = {flag: code for code, flag in FLAG_COLUMNS.items()}, over(["feature"])
+    described = describe(customers, [*products, *numeric_columns(customers)], quartiles, [cluster])
+    values = f"sum(value_count) {base}"
+    squares = f"sum(value_count * (variance + pow(mean_value - overall, 2))) {base}"
+    varies = f"min(min_value) {base} < max(max_value) {base}"
+    return pick(
+        derive(described, overall=f"try_divide(sum(value_count * mean_value) {base}, {values})"),
         cluster,
         feature=f"coalesce({translate('feature', products)}, feature)",
         feature_type=f"if({one_of('feature', products)}, 'product_holding_rate', 'numeric')",
@@ -62,20 +81,22 @@ def cluster_statistics(customers: DataFrame, cluster: str) -> DataFrame:
         top_value="string(NULL)",
         top_share="double(NULL)",
         customer_count="value_count + missing_count",
+        overall_value="overall",
+        overall_deviation=f"if({varies}, sqrt(try_divide({squares}, {values} - 1)), NULL)",
     )
-    commonest = named(
+
+
+def _category_statistics(customers: DataFrame, cluster: str) -> DataFrame:
+    levels = melt(customers, [cluster], {name: or_missing(quoted(name)) for name in profiled_categories(customers)})
+    counts = levels.groupBy(cluster, "feature", "value").count()
+    measures = named(
         feature_type="'categorical'",
         top_value="min(struct(-count, value)).value",
         top_share="max(count) / sum(count)",
         customer_count="sum(count)",
+        overall_value=f"min(struct(-count, value, overall)).overall / {max(row_count(customers), 1)}",
     )
-    categorical = _level_counts(customers, [cluster]).groupBy(cluster, "feature").agg(*commonest)
-    return union_all([numeric, categorical])
-
-
-def _level_counts(customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    levels = melt(customers, by, {name: or_missing(name) for name in PROFILED_CATEGORIES if name in customers.columns})
-    return levels.groupBy(*by, "feature", "value").count()
+    return derive(counts, overall=f"sum(count) {over(['feature', 'value'])}").groupBy(cluster, "feature").agg(*measures)
 
 
 def wide_profiles(
@@ -87,17 +108,19 @@ def wide_profiles(
 ) -> DataFrame:
     """``cluster_statistics`` as one row per cluster, with the chosen statistics of each number."""
 
-    def cell(feature: str, column: str) -> str:
-        return f"max({column}) FILTER (WHERE feature = {literal(feature)})"
+    def cell(feature: str, column: str, is_holding: bool = False) -> str:
+        return f"by_feature[{literal(f'{is_holding:d}{feature}')}].{column}"
 
-    size = "max(customer_count)"
-    cells = {"customer_count": size, "customer_share": f"{size} / {row_count(customers)}"}
-    cells |= {column: cell(code, "mean_value") for code, column in RATE_COLUMNS.items()}
+    cells = {"customer_count": "customer_count", "customer_share": f"customer_count / {max(row_count(customers), 1)}"}
+    cells |= {column: cell(code, "mean_value", is_holding=True) for code, column in RATE_COLUMNS.items()}
     for name, prefixes in numbers.items():
         cells |= {f"{prefix}_{name}": cell(name, STATISTICS[prefix]) for prefix in prefixes}
     for name in categories:
         cells |= {f"top_{name}": cell(name, "top_value"), f"top_{name}_share": cell(name, "top_share")}
-    return statistics.groupBy(cluster).agg(*named(cells))
+    key = "concat(int(feature_type = 'product_holding_rate'), feature)"
+    entry = f"struct({key}, struct({', '.join(STATISTICS.values())}, top_value, top_share))"
+    gathered = named(customer_count="max(customer_count)", by_feature=f"map_from_entries(collect_list({entry}))")
+    return pick(statistics.groupBy(cluster).agg(*gathered), cluster, **cells)
 
 
 def value_ranges(statistics: DataFrame, cluster: str) -> DataFrame:
@@ -127,25 +150,18 @@ def first_offers(customers: DataFrame, offers: DataFrame, cluster: str) -> DataF
     )
 
 
-def defining_features(customers: DataFrame, statistics: DataFrame, cluster: str) -> DataFrame:
+def defining_features(statistics: DataFrame, cluster: str) -> DataFrame:
     """Rank each cluster's features by how far they lie from the whole base, numbers in standard deviations."""
-    values = feature_values(derive(customers, FLAG_COLUMNS), [*PRODUCTS, *numeric_columns(customers)])
-    moments = values.groupBy("feature").agg(*named(mean="avg(value)", deviation="stddev_samp(value)"))
-    levels = _level_counts(customers, [cluster]).groupBy("feature", F.col("value").alias("top_value"))
-    levels = levels.agg(*named(count="sum(count)"))
-    # The moments have one row per column of the table.
-    compared = statistics.join(F.broadcast(moments), "feature", "left").join(levels, ["feature", "top_value"], "left")
-
     is_holding, is_category = "feature_type = 'product_holding_rate'", "feature_type = 'categorical'"
     names = [(is_holding, "feature || ' holding rate'"), (is_category, "feature || ' = ' || top_value")]
     compared = pick(
-        compared,
+        statistics,
         cluster,
         feature=first_match(names, "feature"),
         feature_type=f"if({is_holding}, 'product_holding', feature_type)",
         cluster_value="coalesce(mean_value, top_share)",
-        overall_value=f"coalesce(mean, try_divide(count, {row_count(customers)}))",
-        scale="if(feature_type = 'numeric' AND deviation > 0, deviation, 1)",
+        overall_value="overall_value",
+        scale="if(feature_type = 'numeric' AND overall_deviation > 0, overall_deviation, 1)",
     )
     compared = derive(compared, difference="cluster_value - overall_value")
     is_above = f"{comparable('difference')} > 0"

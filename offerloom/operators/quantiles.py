@@ -20,7 +20,7 @@ from offerloom.runtime import materialize, row_count
 # At most this many values are sorted in one task; a span with more is cut into this many parts.
 SORT_LIMIT = 65_536
 
-_SUMMARY = ("value_count", "missing_count", "mean_value", "min_value", "max_value")
+_SUMMARY = ("value_count", "missing_count", "mean_value", "min_value", "max_value", "variance")
 
 
 def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +38,8 @@ def describe(
 ) -> DataFrame:
     """One row per ``by`` group and ``feature``, with a column for each named quantile.
 
-    Also gives ``value_count``, ``missing_count``, ``mean_value``, ``min_value`` and ``max_value``. The quantiles
-    skip nulls or, if ``imputed``, count them as the median. A feature without values has null statistics.
+    Also gives ``value_count``, ``missing_count``, ``mean_value``, ``min_value``, ``max_value`` and the population
+    ``variance``. The quantiles skip nulls or, if ``imputed``, count them as the median. Without values all are null.
     ``table`` is read several times and should be materialized; its ``by`` columns must not be null.
     """
     groups, values = [*by, "feature"], feature_values(table, features, by)
@@ -67,7 +67,7 @@ def _interpolated(value_at: Callable[[str], str]) -> str:
 
 
 def _by_sorting(values: DataFrame, groups: list[str], positions: str) -> DataFrame:
-    summary = ("count(value)", "count_if(value IS NULL)", "avg(value)", "min(value)", "max(value)")
+    summary = ("count(value)", "count_if(value IS NULL)", "avg(value)", "min(value)", "max(value)", "var_pop(value)")
     measures = named(dict(zip(_SUMMARY, summary)), ranked="sort_array(collect_list(value))")
     gathered = derive(values.groupBy(*groups).agg(*measures), positions=positions)
     return derive(gathered, quantiles=_interpolated(lambda rank: f"ranked[{rank}]"))
@@ -75,11 +75,12 @@ def _by_sorting(values: DataFrame, groups: list[str], positions: str) -> DataFra
 
 def _by_narrowing(values: DataFrame, groups: list[str], positions: str) -> DataFrame:
     values = derive(values, bucket=magnitude_bucket("value"))
-    spans = values.groupBy(*groups, "bucket").agg(
-        *named(size="count(value)", entries="count(*)", amount="sum(value)", low="min(value)", high="max(value)")
-    )
-    spans = derive(spans, before=f"sum(size) {over(groups, 'bucket')} - size")
-    summary = ("sum(size)", "sum(entries - size)", "try_divide(sum(amount), sum(size))", "min(low)", "max(high)")
+    counts = {"size": "count(value)", "entries": "count(*)", "amount": "sum(value)", "scatter": "var_pop(value)"}
+    spans = values.groupBy(*groups, "bucket").agg(*named(counts, low="min(value)", high="max(value)"))
+    centre = f"try_divide(sum(amount) {over(groups)}, sum(size) {over(groups)})"
+    spans = derive(spans, before=f"sum(size) {over(groups, 'bucket')} - size", centre=centre)
+    variance = "try_divide(sum(size * (scatter + pow(try_divide(amount, size) - centre, 2))), sum(size))"
+    summary = ("sum(size)", "sum(entries - size)", "max(centre)", "min(low)", "max(high)", variance)
     histograms = spans.groupBy(*groups).agg(
         *named(dict(zip(_SUMMARY, summary)), spans="collect_list(struct(bucket, before, size, low, high))")
     )

@@ -3,19 +3,40 @@
 A customer has one row per product, so these windows are tiny however large the table is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from offerloom.functions.arithmetic import comparable
+from offerloom.catalog import FLAG_COLUMNS, PRODUCTS
+from offerloom.functions.arithmetic import comparable, indicator, total
 from offerloom.functions.sql import derive, literal, rows_of
 from offerloom.operators.ordering import over
-from offerloom.operators.reshape import slot_of
+from offerloom.operators.reshape import SLOTS, per_slot, slot_of, unpack
 
 # Ways to order products whose scores agree to nine decimals.
 CATALOG_ORDER = slot_of("product_code")
 ALPHABETICAL = "product_code"
-BEST_SUPPORTED = f"neighbor_support DESC, {CATALOG_ORDER}"
+
+
+def ranking_keys(score: Callable[[int], str], support: Callable[[int], str]) -> str:
+    """A packed column of integers that order a row's products; null for those held.
+
+    Of a slot, ``score`` lies between 0 and 1, and ``support`` is a count that breaks ties before catalog order does.
+    """
+
+    def key(slot: int) -> str:
+        merit = f"shiftleft(bigint({comparable(score(slot))}), 32) + {support(slot)} * {len(PRODUCTS)}L - {slot}"
+        return f"if({FLAG_COLUMNS[PRODUCTS[slot]]} = 0, {merit}, NULL)"
+
+    return per_slot(key)
+
+
+def unpack_with_ranks(packed: DataFrame, keys: str, top_n: int) -> DataFrame:
+    """``unpack`` with a ``recommendation_rank`` by ``ranking_keys``, found within the row instead of by a window."""
+    rows = unpack(derive(packed, rivals=f"named_struct('keys', {keys})", own=per_slot(str)))
+    rank = "1 + " + total(indicator(f"rivals.keys[{slot}] > rivals.keys[own]") for slot in SLOTS)
+    is_offered = f"rivals.keys[own] IS NOT NULL AND {rank} <= {top_n}"
+    return derive(rows, recommendation_rank=f"if({is_offered}, {rank}, NULL)").drop("rivals", "own")
 
 
 def top_offers(scores: DataFrame, keys: Sequence[str], score: str, top_n: int, ties: str = CATALOG_ORDER) -> DataFrame:

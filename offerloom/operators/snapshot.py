@@ -1,18 +1,19 @@
 """One row per customer for one month: the input of clustering and look-alike search."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.cleaning import finite, is_month
-from offerloom.functions.sql import derive, literal, named, pick, quoted
+from offerloom.functions.sql import derive, free_names, literal, named, pick, quoted
 from offerloom.operators.feature_groups import NOT_FEATURES
-from offerloom.operators.holdings import dated_holdings, flags_of_month, holding_flags
+from offerloom.operators.holdings import dated_holdings, flag_rows, in_month
 from offerloom.operators.lookup import Lookup
-from offerloom.operators.reshape import first_per_key, left_join_all
+from offerloom.operators.reshape import first_per_key, in_set, left_join_all, product_set, union_all
 from offerloom.sources.schemas import CATEGORY_COLUMNS
 
 # The measures of each source. Phone numbers and merchant codes are numbers too, but they measure nothing.
@@ -37,6 +38,8 @@ LEDGER_MEASURES = (
     "days_since_last_txn",
 )
 
+_FLAGS = FLAG_COLUMNS.values()
+
 
 @dataclass(frozen=True)
 class SnapshotColumns:
@@ -49,17 +52,11 @@ class SnapshotColumns:
     @classmethod
     def of(cls, profile: Iterable[str], logins: Iterable[str], ledger: Iterable[str]) -> "SnapshotColumns":
         """Behaviour gets the prefix ``digital_`` or ``txn_``. A name that is taken gets a trailing underscore."""
-        taken = {*NOT_FEATURES, *FLAG_COLUMNS.values()}
-
-        def free(name: str) -> str:
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            return name
-
-        logins = {free(f"digital_{name}"): name for name in logins}
-        ledger = {free(f"txn_{name}"): name for name in ledger}
-        return cls({free(name): name for name in profile}, logins, ledger)
+        taken, renamed = [*NOT_FEATURES, *_FLAGS], {}
+        for prefix, names in {"digital_": list(logins), "txn_": list(ledger), "": list(profile)}.items():
+            renamed[prefix] = dict(zip(free_names((prefix + name for name in names), taken), names))
+            taken += renamed[prefix]
+        return cls(renamed[""], renamed["digital_"], renamed["txn_"])
 
 
 STANDARD_COLUMNS = SnapshotColumns.of((*PROFILE_MEASURES, *CATEGORY_COLUMNS), LOGIN_MEASURES, LEDGER_MEASURES)
@@ -73,6 +70,7 @@ class CustomerTables:
     logins: DataFrame
     ledger: DataFrame
     columns: SnapshotColumns = STANDARD_COLUMNS
+    are_bucketed: bool = False
 
     def with_all_columns(self, excluded: Iterable[str]) -> "CustomerTables":
         """Take every number and every demographic text, but for those excluded by their own or their snapshot name."""
@@ -93,7 +91,8 @@ class CustomerTables:
         """Without the rows of later months. A row without a real month is never later."""
         not_later = f"NOT coalesce(month_period > {literal(month)} AND {is_month('month_period')}, false)"
         logins = self.logins.where(f"date_of_login IS NULL OR date_of_login <= last_day(date({literal(month)}))")
-        return CustomerTables(self.demographics.where(not_later), logins, self.ledger.where(not_later), self.columns)
+        demographics, ledger = self.demographics.where(not_later), self.ledger.where(not_later)
+        return replace(self, demographics=demographics, logins=logins, ledger=ledger)
 
     def snapshot(self, holdings: DataFrame, month: str | None = None) -> DataFrame:
         """The customers of the latest holdings month, with that month's demographics and their average behaviour.
@@ -101,42 +100,57 @@ class CustomerTables:
         Given a ``month``, it is the snapshot as it was then, or in the latest month if the holdings lack that one. If
         the demographics don't cover the month at all, a customer's first row of any month stands in.
         """
-        months = holding_months(holdings, self.demographics)
-        if not months:
-            return self.describe(flags_of_month(holdings, None))
-        chosen = month if month in months else max(months)
-        return (self.until(chosen) if month else self).in_month(holdings, chosen, months[chosen])
+        order = F.expr(f"struct(month_period <=> {literal(month)}, month_period)").desc()
+        found = pick(dated_holdings(holdings), "month_period").orderBy(order).first()
+        if found is None:
+            return self.describe(flag_rows(in_month(holdings, None)), None)
+        chosen = found.month_period
+        is_described = not self.demographics.where(f"month_period = {literal(chosen)}").isEmpty()
+        return (self.until(chosen) if month else self).in_month(holdings, chosen, is_described)
 
     def in_month(self, holdings: DataFrame, month: str, has_demographics: bool) -> DataFrame:
         """The snapshot of one of the ``holding_months``."""
         demographics = self.demographics.where(f"month_period = {literal(month)}" if has_demographics else "true")
-        return replace(self, demographics=demographics).describe(flags_of_month(holdings, month))
+        return replace(self, demographics=demographics).describe(flag_rows(in_month(holdings, month)), month)
 
     def snapshot_per(self, scope: str, holdings: DataFrame) -> DataFrame:
         """A snapshot of its own latest month for each value of a column such as ``dataset``, however many."""
         latest = named(latest="max(struct(month_period, has_demographics))", weight="sum(weight)")
         periods = Lookup(_coverage(holdings, self.demographics, scope).groupBy(scope).agg(*latest), [scope], "weight")
         keys, is_latest = ["customer_id", scope], "month_period = latest.month_period"
-        held = first_per_key(periods.attach(dated_holdings(holdings)).where(is_latest), keys)
+        held = flag_rows(periods.attach(dated_holdings(holdings)).where(is_latest), scope)
         demographics = periods.attach(self.demographics).where(f"{is_latest} OR NOT latest.has_demographics")
-        flags = pick(held, *keys, "month_period", **holding_flags())
-        return replace(self, demographics=demographics).describe(flags, keys)
+        described = replace(self, demographics=demographics).describe(held, None, keys)
+        return pick(derive(periods.attach(described), month_period="latest.month_period"), *described.columns)
 
-    def describe(self, customers: DataFrame, keys: Iterable[str] = ("customer_id",)) -> DataFrame:
-        """Add each customer's first row of demographics, and the mean of each measure over all their other rows."""
-        keys, kinds = list(keys), dict(self.demographics.dtypes)
+    def describe(self, held: DataFrame, month: str | None, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+        """Each customer's first row of flags and of demographics, and the mean of each measure over their other rows.
 
-        def means(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-            averages = {name: f"avg({_number(source)})" for name, source in columns.items()}
-            return table.where("customer_id IS NOT NULL").groupBy(*keys).agg(*named(averages))
+        ``held`` has the keys, ``row_no`` and the flags. Flags and means share one aggregation, and so one shuffle.
+        Tables that are bucketed by customer need none, and are reduced where they lie.
+        """
+        flag_set = pick(held, *keys, row_no=f"coalesce(row_no, {2**63 - 1})", holdings=product_set(_FLAGS))
+        sources, means = [(flag_set, {"holdings": "min_by(holdings, row_no)"})], {}
+        for table, columns in ((self.logins, self.columns.logins), (self.ledger, self.columns.ledger)):
+            if averages := {name: f"avg({quoted(name)})" for name in columns}:
+                sources.append((pick(table, *keys, **{name: _number(columns[name]) for name in columns}), averages))
+                means |= averages
+        if not self.are_bucketed:
+            sources = [(union_all(rows for rows, _ in sources), sources[0][1] | means)]
+        customers, *behavior = (
+            rows.where("customer_id IS NOT NULL").groupBy(*keys).agg(*named(measures)) for rows, measures in sources
+        )
 
+        kinds = dict(self.demographics.dtypes)
         profile = {
             name: quoted(source) if kinds[source] == "string" else _number(source)
             for name, source in self.columns.profile.items()
         }
-        described = first_per_key(self.demographics, keys).select(*keys, *named(profile))
-        behavior = ((self.logins, self.columns.logins), (self.ledger, self.columns.ledger))
-        return left_join_all(customers, [described, *(means(*source) for source in behavior if source[1])], keys)
+        profiles = pick(first_per_key(self.demographics, keys), *keys, **profile)
+        joined = left_join_all(customers.where("holdings IS NOT NULL"), [profiles, *behavior], keys)
+        flags = {flag: in_set("holdings", slot) for slot, flag in enumerate(_FLAGS)}
+        described = {name: quoted(name) for name in (*profile, *means)}
+        return pick(joined, *keys, month_period=f"string({literal(month)})", **flags, **described)
 
 
 def holding_months(holdings: DataFrame, demographics: DataFrame) -> dict[str, bool]:

@@ -1,6 +1,7 @@
 """Handing the compactly stored customer vectors to MLlib, and summing array statistics over all of them."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,23 +9,42 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from offerloom.functions.sql import named
+from offerloom.functions.arithmetic import ratio
+from offerloom.functions.sql import derive, named, pick, struct_of
 from offerloom.operators.kernels import Block, Layout
+from offerloom.operators.vectors import FeatureSet
+from offerloom.sources.table_folder import TableFolder
 
 
-def as_features(vectors: DataFrame, layout: Layout, unit_length: bool = False) -> DataFrame:
-    """One column ``features`` of sparse MLlib vectors."""
-    fields = VectorUDT.sqlType().names
+@dataclass(frozen=True)
+class FeatureTable:
+    """The vectors, written once to the shared folder: in their compact form, and as MLlib's sparse ``features``."""
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, values = Block.of(batch, layout).sparse(unit_length)
-            starts = np.arange(0, places.size + 1, places.shape[1], dtype=np.int32)
-            is_dense, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), layout.width, np.int32)
-            lists = (pa.ListArray.from_arrays(starts, matrix.ravel()) for matrix in (places, values))
-            yield pa.record_batch({"features": pa.StructArray.from_arrays([is_dense, sizes, *lists], fields)})
+    vectors: DataFrame
+    features: DataFrame
+
+    @classmethod
+    def save(cls, vectors: DataFrame, features: FeatureSet, unit_length: bool = False) -> "FeatureTable":
+        """Parquet stores an MLlib vector as a plain struct, so SQL can write one without any Python."""
+        spark, numbers, levels = vectors.sparkSession, len(features.number_columns), len(features.levels)
+        matrix = features.sparse_matrix(vectors, "holdings")
+        sparse = {"type": "0Y", "size": str(features.layout.width), "indices": "places", "values": "values"}
+        columns = {"features": struct_of(sparse)}
+        if unit_length:
+            matrix = derive(matrix, length="sqrt(aggregate(values, 0D, (total, x) -> total + x * x))")
+            columns["directions"] = struct_of(sparse | {"values": f"transform(values, x -> {ratio('x', 'length')})"})
 
-    return vectors.select("numbers", "levels").mapInArrow(convert, StructType([StructField("features", VectorUDT())]))
+        folder = TableFolder.at(spark, None, "vectors")
+        stored = folder.write("vectors", pick(matrix, "customer_id", "holdings", **columns))
+        compact = {
+            "numbers": f"slice(features.values, 1, {numbers})",
+            "levels": f"slice(features.indices, {numbers + 1}, {levels})",
+        }
+        for_mllib = StructType([StructField(list(columns)[-1], VectorUDT())])
+        return cls(
+            pick(stored, "customer_id", "holdings", **compact),
+            spark.read.schema(for_mllib).parquet(folder.path_of("vectors")).toDF("features"),
+        )
 
 
 def sum_over_vectors(

@@ -7,21 +7,22 @@ for the first two parts and ``levels``, the places of the one-hot entries, which
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import accumulate
+from dataclasses import asdict, dataclass, fields
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.catalog import FLAG_COLUMNS
 from offerloom.functions.arithmetic import clip
 from offerloom.functions.cleaning import or_missing
-from offerloom.functions.sql import array_of, constant_array, constant_struct, derive, literal, pick, quoted, struct_of
+from offerloom.functions.sql import array_of, constant_array, constant_of, derive, literal, pick, quoted
 from offerloom.operators import outliers
-from offerloom.operators.feature_groups import CATEGORICAL, column_groups, usable_levels
+from offerloom.operators.feature_groups import CATEGORICAL, column_groups, numeric_columns, text_columns, usable_levels
 from offerloom.operators.kernels import Layout
 from offerloom.operators.reshape import product_set
+from offerloom.operators.summary import MEDIAN, Cut, Distribution, Summary
 from offerloom.presets import GROUP_WEIGHTS
-from offerloom.runtime import concurrently, materialize, row_count, small_table
+from offerloom.runtime import row_count, small_table
 from offerloom.settings import DEFAULTS, Settings
 
 # A deviation below this share of the mean is rounding noise: the feature is constant.
@@ -76,7 +77,8 @@ class FeatureSet:
 
     def scaled_numbers(self, scalings: Sequence[Scaling]) -> str:
         raw = array_of(f"double({quoted(name)})" for name in self.number_columns)
-        parameters = array_of(constant_struct(asdict(scaling)) for scaling in scalings)
+        kind = f"array<struct<{', '.join(f'{field.name} double' for field in fields(Scaling))}>>"
+        parameters = constant_of([asdict(scaling) for scaling in scalings], kind)
         capped = clip("coalesce(x, s.fill)", "s.low", "s.high")
         return f"zip_with({raw}, {parameters}, (x, s) -> ({capped} - s.mean) * s.factor)"
 
@@ -86,17 +88,14 @@ class FeatureSet:
         if not levels:
             return "CAST(array() AS ARRAY<INT>)"
         starts = accumulate(map(len, levels.values()), initial=len(self.number_columns))
-        columns = array_of(
-            struct_of({"before": str(start - 1), "levels": constant_array(names)})
-            for start, names in zip(starts, levels.values())
-        )
-        place = f"coalesce(c.before + nullif(int(array_position(c.levels, {or_missing('x')})), 0), -1)"
-        return f"zip_with({array_of(map(quoted, levels))}, {columns}, (x, c) -> {place})"
+        places = [dict(zip(names, count(start))) for start, names in zip(starts, levels.values())]
+        place = f"(x, places) -> coalesce(try_element_at(places, {or_missing('x')}), -1)"
+        return f"zip_with({array_of(map(quoted, levels))}, {constant_of(places, 'array<map<string, int>>')}, {place})"
 
-    def sparse_matrix(self, vectors: DataFrame) -> DataFrame:
+    def sparse_matrix(self, vectors: DataFrame, *keep: str) -> DataFrame:
         """One row per customer with the ``values`` at its stored ``places``; every other place holds 0."""
         values = f"concat(numbers, array_repeat({literal(self.layout.level_value)}, {len(self.levels)}))"
-        return pick(vectors, "customer_id", places=self.stored_places, values=values)
+        return pick(vectors, "customer_id", *keep, places=self.stored_places, values=values)
 
     def index(self, spark: SparkSession) -> DataFrame:
         """The feature at each place of a vector."""
@@ -118,17 +117,33 @@ class FeatureSpace:
 
     features: FeatureSet
     scalings: dict[str, list[Scaling]]
-    statistics: DataFrame
+    summary: Summary
+    cuts: dict[str, Cut]
     customer_count: int
 
     @classmethod
     def fit(cls, customers: DataFrame, methods: Sequence[str], settings: Settings = DEFAULTS) -> "FeatureSpace":
-        """Learn the space from a materialized customer table whose numbers are finite or null."""
-        features, (scalings, statistics) = concurrently(
-            customers.sparkSession,
-            [lambda: FeatureSet.of(customers, settings), lambda: _fit_scalings(customers, methods, settings)],
-        )
-        return cls(features, scalings, statistics, row_count(customers))
+        """Learn the space from one summary of a materialized customer table whose numbers are finite or null."""
+        cuts = {name: Cut(share) for name, share in outliers.quantile_shares(settings).items()}
+        fences = [Cut(cuts[name].share, outliers.IQR_MULTIPLE) for name in ("p25", "p75")]
+        caps = {"iqr": fences, "quantile": [cuts["p_low"], cuts["p_high"]], "none": []}
+        wanted = [*cuts.values(), *(cut for method in methods for cut in caps[method])]
+        columns = numeric_columns(customers), text_columns(customers)
+        summary = Summary.of(customers, *columns, wanted, settings.max_levels)
+
+        levels = {name: sorted(sizes) for name, sizes in summary.level_sizes.items()}
+        features = FeatureSet(column_groups(customers), levels)
+        numbers = [(features.groups[name], summary.distributions.get(name)) for name in features.number_columns]
+        scalings = {method: [_scaling(*number, caps[method]) for number in numbers] for method in methods}
+        return cls(features, scalings, summary, cuts, row_count(customers))
+
+    def statistics(self, spark: SparkSession) -> DataFrame:
+        """The quantiles, extremes and fill value of each number, as in ``outliers.feature_statistics``."""
+        distributions = self.summary.distributions
+        cuts = self.cuts | {"min_value": Cut(0), "max_value": Cut(1), "fill_value": MEDIAN}
+        columns = {name: [found.at(cut) for found in distributions.values()] for name, cut in cuts.items()}
+        schema = ", ".join(["feature string", *(f"{name} double" for name in cuts)])
+        return small_table(spark, {"feature": list(distributions), **columns}, schema)
 
     @property
     def layout(self) -> Layout:
@@ -148,26 +163,18 @@ class FeatureSpace:
         return pick(
             vectors.selectExpr("*", f"explode_outer({features.stored_places}) AS place"),
             "customer_id",
-            feature=f"{constant_array(features.names)}[place]",
-            feature_group=f"{constant_array(map(features.group_of, features.names))}[place]",
+            feature=f"{constant_of(features.names, 'array<string>')}[place]",
+            feature_group=f"{constant_of([*map(features.group_of, features.names)], 'array<string>')}[place]",
             **{name: f"coalesce(get({name}, place), {literal(self.layout.level_value)})" for name in numbers},
         )
 
 
-def _fit_scalings(customers: DataFrame, methods: Sequence[str], settings: Settings):
-    """The scaling of each flag and number under each method, and the outlier statistics."""
-    statistics = materialize(outliers.feature_statistics(customers, settings))
-    rows = outliers.treated_moments(customers, statistics, methods).collect()
-    moments = {(row.method, row.feature): row for row in rows}
-
-    def scaling(method: str, name: str, group: str) -> Scaling:
-        weight = math.sqrt(GROUP_WEIGHTS[group])
-        if (method, name) not in moments:
-            return Scaling(weight)
-        row = moments[method, name]
-        is_constant = row.deviation <= _NOISE * abs(row.mean)
-        return Scaling(0.0 if is_constant else weight / row.deviation, row.mean, row.fill_value, row.low, row.high)
-
-    columns = [(name, group) for name, group in column_groups(customers).items() if group != CATEGORICAL]
-    scalings = {method: [scaling(method, *column) for column in columns] for method in methods}
-    return scalings, statistics
+def _scaling(group: str, distribution: Distribution | None, caps: Sequence[Cut]) -> Scaling:
+    """A number is filled, capped and standardised; a flag, which has no distribution, is only weighted."""
+    weight = math.sqrt(GROUP_WEIGHTS[group])
+    if distribution is None:
+        return Scaling(weight)
+    low, high = map(distribution.at, caps) if caps else (-math.inf, math.inf)
+    mean, deviation = distribution.moments(low, high)
+    is_constant = deviation <= _NOISE * abs(mean)
+    return Scaling(0.0 if is_constant else weight / deviation, mean, distribution.at(MEDIAN), low, high)

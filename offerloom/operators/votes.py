@@ -10,6 +10,7 @@ from offerloom.functions.sql import array_of, derive, named, pick, struct_of
 from offerloom.operators.feature_groups import CATEGORICAL, DIGITAL, HOLDINGS, NUMERIC, TRANSACTION
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.neighbors import who_searches
+from offerloom.operators.ranking import ranking_keys, unpack_with_ranks
 from offerloom.operators.reshape import in_set, per_product, per_slot, unpack
 from offerloom.operators.vectors import FeatureSet
 from offerloom.settings import Settings
@@ -65,17 +66,29 @@ def nearest_of(tallies: DataFrame) -> DataFrame:
     return tallies.selectExpr("customer_id", "inline(nearest)").where("neighbor_id IS NOT NULL")
 
 
-def vote_scores(customers: DataFrame, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def voters(customers: DataFrame, *keep: str) -> DataFrame:
+    """The columns that a vote needs, without the features, whose names could clash with those of the scores."""
+    needed = dict.fromkeys(["customer_id", *FLAG_COLUMNS.values(), *keep])
+    return pick(customers, *needed, searches=who_searches(customers))
+
+
+def vote_scores(customers: DataFrame, tallies: DataFrame, by: Sequence[str] = (), top_n: int = 0) -> DataFrame:
     """Score every product for every customer by the similarity-weighted share of neighbours who hold it.
 
     ``customers`` needs ``customer_id`` and the holding flags; its other columns are carried along. A customer without
-    neighbours scores 0.
+    neighbours scores 0. With a ``top_n``, that many unheld products get a ``recommendation_rank``: by score, then by
+    support, then in catalog order.
     """
     searchers = customers.where(who_searches(customers)).drop("numbers", "levels")
     voted = searchers.join(tallies.drop("nearest"), ["customer_id", *by], "left")
+    voted = derive(voted, has_product=per_product(FLAG_COLUMNS.get))
+    keys = ranking_keys(
+        lambda slot: ratio(f"holder_similarity[{slot}]", "all_similarity"),
+        lambda slot: f"coalesce(neighbor_support[{slot}], 0)",
+    )
     share = ratio("holder_similarity", "all_similarity")
     return derive(
-        unpack(derive(voted, has_product=per_product(FLAG_COLUMNS.get))),
+        unpack_with_ranks(voted, keys, top_n) if top_n else unpack(voted),
         raw_score=share,
         knn_score=unless_held(share),
         neighbor_support="coalesce(neighbor_support, 0)",
@@ -85,10 +98,14 @@ def vote_scores(customers: DataFrame, tallies: DataFrame, by: Sequence[str] = ()
     )
 
 
+def offered(scores: DataFrame) -> DataFrame:
+    return scores.where("recommendation_rank IS NOT NULL")
+
+
 def blended_scores(customers: DataFrame, tallies: DataFrame, cluster: str, settings: Settings) -> DataFrame:
     """``vote_scores`` with the holding rate of the customer's cluster, and the blend of the two."""
     rates = named(cluster_rate=per_product(lambda code: f"avg({FLAG_COLUMNS[code]})"), members="count(*)")
-    rated = Lookup(customers.groupBy(cluster).agg(*rates), [cluster], "members").attach(customers)
+    rated = Lookup(customers.groupBy(cluster).agg(*rates), [cluster], "members").attach(voters(customers, cluster))
     blend = weighted_sum(dict(zip(("knn_score", "cluster_rate"), settings.blend_weights)))
     scores = vote_scores(rated, tallies)
     return derive(scores, cluster_score=unless_held("cluster_rate"), blended_score=unless_held(blend))

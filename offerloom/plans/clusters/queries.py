@@ -64,7 +64,8 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_exact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every feature in every cluster, in long form."""
-    return profiles.cluster_statistics(_customers(spark, data_dir), MACRO_CLUSTER).drop("customer_count")
+    statistics = profiles.cluster_statistics(_customers(spark, data_dir), MACRO_CLUSTER)
+    return statistics.drop("customer_count", "overall_value", "overall_deviation")
 
 
 def cluster_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def cluster_holding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _defining_features(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _customers(spark, data_dir)
-    return profiles.defining_features(customers, profiles.cluster_statistics(customers, MACRO_CLUSTER), MACRO_CLUSTER)
+    return profiles.defining_features(profiles.cluster_statistics(customers, MACRO_CLUSTER), MACRO_CLUSTER)
 
 
 def defining_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

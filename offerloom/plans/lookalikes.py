@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 
 from offerloom.catalog import COUNT_COLUMNS
 from offerloom.errors import MissingColumnError
-from offerloom.functions.sql import constant_array, derive, literal, rows_of
+from offerloom.functions.sql import constant_array, derive, rows_of
 from offerloom.operators import neighbors, votes
-from offerloom.operators.holdings import first_flags
+from offerloom.operators.holdings import flag_rows
 from offerloom.operators.ingest import UNKNOWN_MONTH
 from offerloom.operators.kmeans import STARTS, STARTS_WITH_OUTLIERS, Clustering, fit_kmeans
-from offerloom.operators.profiles import with_macro_cluster
-from offerloom.operators.ranking import BEST_SUPPORTED, top_offers, top_offers_per_model
+from offerloom.operators.profiles import MACRO_CLUSTER_SOURCE, with_macro_cluster
+from offerloom.operators.ranking import top_offers_per_model
 from offerloom.operators.reshape import left_join_all, union_all
 from offerloom.operators.snapshot import CustomerTables
+from offerloom.operators.vector_jobs import FeatureTable
 from offerloom.operators.vectors import FeatureSpace
 from offerloom.runtime import concurrently, counted, materialize
 from offerloom.settings import DEFAULTS, Settings
@@ -27,6 +28,8 @@ CUSTOMER_INPUTS = (DEMOGRAPHICS, LOGINS, LEDGER)
 SNAPSHOT_INPUTS = (HOLDINGS, *CUSTOMER_INPUTS)
 MACRO_CLUSTER = "macro_cluster"
 UNCAPPED = "none"
+# Columns that describe the delivery and not the customer.
+BOOKKEEPING = ("row_no", "dataset")
 
 
 def holdings(inputs: Inputs) -> DataFrame:
@@ -37,18 +40,20 @@ def holdings(inputs: Inputs) -> DataFrame:
     return table
 
 
-def customer_tables(inputs: Inputs) -> CustomerTables:
-    """The inputs that describe customers; one that is missing reads as empty."""
-    return CustomerTables(*(inputs.optional(name, ["customer_id"]) for name in CUSTOMER_INPUTS))
+def customer_tables(inputs: Inputs, settings: Settings = DEFAULTS) -> CustomerTables:
+    """The inputs that describe customers, by the standard or their own columns; one that is missing reads as empty."""
+    read = inputs.as_delivered if settings.own_columns else inputs.optional
+    are_bucketed = inputs.has(HOLDINGS, ()) and inputs.delivery(HOLDINGS).is_prepared
+    tables = CustomerTables(*(read(name, ["customer_id"]) for name in CUSTOMER_INPUTS), are_bucketed=are_bucketed)
+    return tables.with_all_columns([*BOOKKEEPING, *settings.exclude]) if settings.own_columns else tables
 
 
-def snapshot(inputs: Inputs, settings: Settings = DEFAULTS, tables: CustomerTables | None = None) -> DataFrame:
+def snapshot(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer snapshot. Only the holdings are required; without a month column they are one period, 'unknown'."""
-    held = holdings(inputs)
-    tables = tables or customer_tables(inputs)
+    held, tables = holdings(inputs), customer_tables(inputs, settings)
     if inputs.has(HOLDINGS, ["snap_year", "snap_month"]):
         return tables.snapshot(held, settings.snapshot_month)
-    return tables.describe(first_flags(held, literal(UNKNOWN_MONTH)))
+    return tables.describe(flag_rows(held), UNKNOWN_MONTH)
 
 
 def customers(inputs: Inputs, *columns: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,23 +79,24 @@ class Base:
     vectors: DataFrame
     space: FeatureSpace
     outlier_method: str
+    stored: FeatureTable | None = None
 
     @classmethod
     def of(cls, table: DataFrame, method: str, settings: Settings) -> "Base":
         space = FeatureSpace.fit(table, [method], settings)
         return cls(space.with_vectors(table, method), space, method)
 
-    def materialized(self, *columns: str) -> "Base":
-        """The base with its vectors computed once, beside the given columns, for work that reads them often."""
-        kept = dict.fromkeys([*columns, *neighbors.VECTOR_COLUMNS])
-        return replace(self, vectors=materialize(self.vectors.select(*kept)))
+    def materialized(self) -> "Base":
+        """The base with nothing but its vectors, computed once, for work that reads them often."""
+        stored = self.stored or FeatureTable.save(self.vectors, self.space.features)
+        return replace(self, vectors=stored.vectors, stored=stored)
 
     def neighbors(self, count: int) -> DataFrame:
         return neighbors.exact_neighbors(self.vectors, self.space, count)
 
     def clusterings(self, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
         starts = STARTS_WITH_OUTLIERS if self.outlier_method == UNCAPPED else STARTS
-        return fit_kmeans(self.vectors, self.space, counts, seed, starts)
+        return fit_kmeans(self.materialized().stored, self.space, counts, seed, starts)
 
     def clustering(self, settings: Settings) -> Clustering:
         return self.clusterings([settings.clusters], settings.seed)[settings.clusters]
@@ -105,25 +111,21 @@ class ClusterSearch:
 
     @classmethod
     def in_macro_clusters(cls, table: DataFrame, settings: Settings) -> "ClusterSearch":
-        space, sampled = concurrently(
-            table.sparkSession,
-            [
-                lambda: FeatureSpace.fit(table, [settings.outlier_method], settings),
-                lambda: neighbors.with_reference_sample(table, MACRO_CLUSTER, settings.reference_limit, settings.seed),
-            ],
-        )
-        return cls.among(sampled, space, settings)
+        return cls.within(table, FeatureSpace.fit(table, [settings.outlier_method], settings), settings)
 
     @classmethod
-    def among(cls, sampled: DataFrame, space: FeatureSpace, settings: Settings) -> "ClusterSearch":
-        vectors = space.with_vectors(sampled, settings.outlier_method)
-        return cls(vectors, neighbors.neighbors_within_clusters(vectors, MACRO_CLUSTER, space, settings))
+    def within(cls, table: DataFrame, space: FeatureSpace, settings: Settings) -> "ClusterSearch":
+        vectors = space.with_vectors(table, settings.outlier_method)
+        voters = votes.voters(vectors, "month_period", MACRO_CLUSTER, *neighbors.VECTOR_COLUMNS)
+        sizes = space.summary.level_sizes.get(MACRO_CLUSTER_SOURCE)
+        sampled = neighbors.with_reference_sample(voters, MACRO_CLUSTER, settings.reference_limit, settings.seed, sizes)
+        return cls(sampled, neighbors.neighbors_within_clusters(sampled, MACRO_CLUSTER, space, settings))
 
-    def scores(self) -> DataFrame:
-        return votes.vote_scores(self.sampled, votes.tally(self.edges))
+    def scores(self, top_n: int = 0) -> DataFrame:
+        return votes.vote_scores(self.sampled, votes.tally(self.edges), top_n=top_n)
 
     def offers(self, top_n: int) -> DataFrame:
-        return top_offers(self.scores(), ["customer_id"], "knn_score", top_n, BEST_SUPPORTED)
+        return votes.offered(self.scores(top_n))
 
 
 def reference_samples(table: DataFrame, limits: Iterable[int], seed: int) -> dict[int, DataFrame]:
@@ -159,20 +161,14 @@ def offers_per_trial(table: DataFrame, trials: Sequence[Settings]) -> DataFrame:
     searches: dict[tuple[str, int], dict[int, Settings]] = {}
     for number, trial in enumerate(trials):
         searches.setdefault((trial.outlier_method, trial.reference_limit), {})[number] = trial
-    space, samples = concurrently(
-        spark,
-        [
-            lambda: FeatureSpace.fit(table, sorted({method for method, _ in searches}), common),
-            lambda: reference_samples(table, [limit for _, limit in searches], common.seed),
-        ],
-    )
+    space = FeatureSpace.fit(table, sorted({method for method, _ in searches}), common)
 
     def tallies(sharing: dict[int, Settings]) -> DataFrame:
         widest = max(sharing.values(), key=lambda trial: trial.neighbors)
-        edges = ClusterSearch.among(samples[widest.reference_limit], space, widest).edges
+        edges = ClusterSearch.within(table, space, widest).edges
         uses = rows_of({"model_name": str(number), "voters": str(trial.neighbors)} for number, trial in sharing.items())
         return votes.tally(edges.selectExpr("*", uses).where("neighbor_rank <= voters"), by=["model_name"])
 
-    entrants = table.selectExpr("*", f"explode({constant_array(range(len(trials)))}) AS model_name")
-    scores = votes.vote_scores(entrants, union_all(map(tallies, searches.values())), by=["model_name"])
-    return top_offers(scores, ["customer_id", "model_name"], "knn_score", common.top_n, BEST_SUPPORTED)
+    entrants = votes.voters(table).selectExpr("*", f"explode({constant_array(range(len(trials)))}) AS model_name")
+    tallied = union_all(concurrently(spark, [partial(tallies, sharing) for sharing in searches.values()]))
+    return votes.offered(votes.vote_scores(entrants, tallied, ["model_name"], common.top_n))

@@ -40,7 +40,8 @@ def approx_knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings
 def knn_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product scored by the similarity-weighted vote of a customer's nearest neighbours."""
     base = _uncapped_base(spark, data_dir, settings)
-    return votes.vote_scores(base.vectors, votes.tally(base.neighbors(settings.neighbors))).select(*votes.VOTE_COLUMNS)
+    tallies = votes.tally(base.neighbors(settings.neighbors))
+    return votes.vote_scores(votes.voters(base.vectors), tallies).select(*votes.VOTE_COLUMNS)
 
 
 def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A customer's row is few bytes and much work, so adaptive execution shouldn't leave cores idle to save tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()

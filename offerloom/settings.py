@@ -26,6 +26,8 @@ class Settings:
     knn_weight: float = _setting(0.70, "weight of the neighbour vote in the blend")
     cluster_weight: float = _setting(0.30, "weight of the cluster's holding rate in the blend")
     max_levels: int = _setting(40, "most distinct values of a text column that is one-hot encoded")
+    own_columns: bool = _setting(False, "describe customers by every delivered column, declared or not")
+    exclude: tuple[str, ...] = _setting((), "columns that own_columns is to leave out")
     outlier_method: str = _setting("iqr", "how outliers are capped: iqr, quantile or none")
     lower_quantile: float = _setting(0.01, "lower cap of the quantile method")
     upper_quantile: float = _setting(0.99, "upper cap of the quantile method")
@@ -33,6 +35,7 @@ class Settings:
     projection_sample: int = _setting(3_000, "customers on the principal-component map")
 
     def __post_init__(self):
+        object.__setattr__(self, "exclude", tuple(self.exclude))
         for name in ("top_n", "neighbors", "clusters", "max_levels", "reference_limit", "projection_sample"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")

@@ -70,6 +70,20 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes | None:
+    """The end of a file; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    if status.isDirectory():
+        return None
+    stream = system.open(location)
+    try:
+        stream.seek(max(0, status.getLen() - count))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     system, location = _locate(spark, path)
     if not system.exists(location):

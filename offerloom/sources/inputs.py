@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.errors import MissingColumnError, MissingTableError
 from offerloom.functions.sql import derive, literal, no_rows
 from offerloom.runtime import concurrently
-from offerloom.sources import files
-from offerloom.sources.conform import conform, doubtful_headers, with_numbers_recognised
+from offerloom.sources import files, prepared
+from offerloom.sources.conform import conform, with_numbers_recognised
 from offerloom.sources.delivered_csv import read_as_text
-from offerloom.sources.parquet_files import read_versions
+from offerloom.sources.parquet_files import as_part, read_versions
 from offerloom.sources.parts import union_of_versions
 from offerloom.sources.schemas import REQUIRED_COLUMNS, declared_schema
 
@@ -31,6 +31,7 @@ class Delivery:
     absent_columns: set[str]
     is_as_declared: bool
     untyped_columns: set[str]
+    is_prepared: bool = False
 
 
 class Inputs:
@@ -130,17 +131,18 @@ class Inputs:
 
     def _read(self, name: str, path: str) -> Delivery:
         declared, is_csv = self.schema(name), path.rstrip("/").endswith(".csv")
-        if is_csv:
-            versions = read_as_text(self.spark, path)
+        if is_prepared := prepared.is_prepared(self.spark, path):
+            versions = [as_part(prepared.read_prepared(self.spark, path))]
         else:
-            versions = read_versions(self.spark, path, partial(doubtful_headers, declared=declared))
+            versions = read_as_text(self.spark, path) if is_csv else read_versions(self.spark, path, declared)
 
         parts = []
         for version in versions:
             table, absent = conform(version, declared, versions)
-            is_as_declared = table is version.table and not is_csv
+            is_as_declared = table is version.table and not is_csv and not is_prepared
             untyped = {column.lower() for column in table.columns if is_csv and column not in declared}
-            parts.append(Delivery(path, table, len(version.table.columns), absent, is_as_declared, untyped))
+            width = len(version.table.columns)
+            parts.append(Delivery(path, table, width, absent, is_as_declared, untyped, is_prepared))
         if len(parts) == 1:
             return parts[0]
         whole = _combined(path, parts)

@@ -4,26 +4,39 @@ Spark takes the schema of one file for all, or merges them if no type differs. H
 or its header from one file to the next: the files are divided into versions, and each is read in its own schema.
 """
 
-from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.sql import derive, named
 from offerloom.runtime import concurrently
+from offerloom.sources.conform import doubtful_headers
+from offerloom.sources.files import last_bytes
 from offerloom.sources.parts import Part, exact_paths, positional_names, with_origin
+from offerloom.sources.schemas import ddl
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
-def read_versions(spark: SparkSession, path: str, doubtful: Callable[[list[str]], list[str]]) -> list[Part]:
-    """The versions of a file or folder; usually there is one, and only the footers are read to find it.
 
-    ``doubtful`` picks those of some merged headers whose meaning depends on which files have them.
-    """
+def read_versions(spark: SparkSession, path: str, declared: dict[str, str]) -> list[Part]:
+    """The versions of a file or folder; usually there is one, and only the footers are read to find it."""
+    if _schema_of_file(spark, path) == [(name, ARROW_TYPES[kind]) for name, kind in declared.items()]:
+        return [as_part(spark.read.schema(ddl(declared)).parquet(path))]
     whole = _merged(spark, path)
     tables = _by_types(spark, path) if whole is None else [whole]
-    return [as_part(version) for table in tables for version in _by_headers(table, path, doubtful(table.columns))]
+    versions = (_by_headers(table, path, doubtful_headers(table.columns, declared)) for table in tables)
+    return [as_part(version) for found in versions for version in found]
 
 
 def as_part(scan: DataFrame) -> Part:
@@ -32,6 +45,15 @@ def as_part(scan: DataFrame) -> Part:
     )
 
 
+def _schema_of_file(spark: SparkSession, path: str) -> list[tuple] | None:
+    """The names and types in the footer of a single file, which it would take Spark a job to infer."""
+    end = last_bytes(spark, path, 8)
+    if end is None or not end.endswith(b"PAR1"):
+        return None
+    footer = last_bytes(spark, path, int.from_bytes(end[:4], "little") + 8)
+    return [(field.name, field.type) for field in pq.read_schema(pa.BufferReader(footer))]
+
+
 def _merged(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame | None:
     """All files at a path, or some, with the columns of any of them; None if they disagree on a type."""
     reader = spark.read.option("mergeSchema", True)

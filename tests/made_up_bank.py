@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from offerloom.catalog import COUNT_COLUMNS, PRODUCT_NAMES, PRODUCTS, PROPENSITY_COLUMNS
 from offerloom.sources import schemas
+from offerloom.sources.parquet_files import ARROW_TYPES
 
 CUSTOMERS = range(1, 161)
 LONER, BUSY_CUSTOMER = 1, 2
@@ -21,14 +22,6 @@ LONER, BUSY_CUSTOMER = 1, 2
 IDENTICAL = range(101, 161)
 MONTHS = (4, 5, 6)
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
 FLAGS = ["Y", "Y", "N", "N", "y", "Yes", "TRUE", "1", "1.0", " Y", None]
 ODD_TEXTS = [None, "", "nan", " ", "Missing", "UNKNOWN", "a|b", "it's \\ ${x} \"so\"", "Zoë 🙂"]
 BAD_MONTHS = [None, "", "NaT", "unknown", "2026-6", "2026-13", "2026-06\n"]

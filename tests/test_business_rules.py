@@ -3,9 +3,9 @@
 import pytest
 
 from offerloom import presets
-from offerloom.catalog import PRODUCTS, RATE_COLUMNS
+from offerloom.catalog import FLAG_COLUMNS, PRODUCTS, RATE_COLUMNS
 from offerloom.operators import cluster_report, cooccurrence, holdout, offer_reports, scores, segments
-from offerloom.operators.ranking import BEST_SUPPORTED, top_offers
+from offerloom.operators.ranking import ranking_keys, unpack_with_ranks
 from offerloom.operators.signals import profile_fit
 
 PROFILE = (
@@ -111,7 +111,10 @@ def test_each_recommender_breaks_ties_its_own_way(spark):
 
     assert order(scores.baseline_offers(tied, 6)) == ["PL", "HL", "SA", "RD", "MF"]
     assert order(scores.hybrid_offers(tied, 6)) == ["HL", "MF", "PL", "RD", "SA"]
-    assert order(top_offers(tied, ["customer_id"], "hybrid_score", 3, BEST_SUPPORTED)) == ["RD", "PL", "HL"]
+
+    packed = spark.createDataFrame([[row[3] for row in rows]], list(FLAG_COLUMNS.values()))
+    keys = ranking_keys(lambda slot: f"{rows[slot][4]}D", lambda slot: str(rows[slot][5]))
+    assert order(unpack_with_ranks(packed, keys, 3).dropna()) == ["RD", "PL", "HL"]
 
 
 @pytest.fixture(scope="module")

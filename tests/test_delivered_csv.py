@@ -68,7 +68,7 @@ def test_a_large_file_with_quoted_line_breaks_is_split_too(splitting, tmp_path):
     assert _rows(splitting, tmp_path) == _numbered(records)
 
 
-@pytest.mark.parametrize("line_end, flaw", [("\r\n", ""), ("\n", 'pipe 5",1,x\nrod 7",2,y\n'), ("\n", 'x,3,"cut off\n')])
+@pytest.mark.parametrize("line_end, flaw", [("\r\n", ""), ("\n", 'pipe 5",1,x\nrod 7",2,y\n'), ("\n", 'x,3,"cut\n')])
 def test_splitting_changes_no_row_even_of_a_wrongly_quoted_file(spark, splitting, tmp_path, line_end, flaw):
     path = tmp_path / f"{DEMOGRAPHICS}.csv"
     path.write_bytes((_text(_records(400, [*PIECES, line_end]), line_end) + flaw).encode())

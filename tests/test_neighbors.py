@@ -1,5 +1,8 @@
 """Neighbour searches against comparing every pair."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,13 +12,13 @@ from hypothesis import strategies as st
 
 from offerloom import Settings
 from offerloom.catalog import FLAG_COLUMNS
-from offerloom.operators import neighbors
-from offerloom.operators.cells import Cells
-from offerloom.operators.kernels import Block, Layout, nearest_in_block
+from offerloom.operators import boxes, neighbors
+from offerloom.operators.kernels import Block, Layout, nearest_above_floors, nearest_in_block, unit_vectors
 from offerloom.plans.backtests import queries as backtests
 from offerloom.plans.lookalikes import Base
 from offerloom.plans.similarity import queries
 from tests import brute_force
+from tests.sql_checks import SqlResults
 
 # Few distinct entries give many copies, ties, near-ties and vectors of length 0.
 _ENTRIES = st.sampled_from([0.0, 0.0, 1.0, -1.0, 2.0, 1.0001, 0.3])
@@ -43,6 +46,12 @@ def test_a_block_ranks_like_brute_force(rows, count, with_levels):
     assert sorted(zip(searcher, rank, neighbor)) == expected
     assert cosine == pytest.approx(similar.to_numpy()[searcher, neighbor])
 
+    floors = np.resize([-2.0, 0.0, 0.5, 1.0], len(rows))
+    with patch.multiple(boxes, BOX_SIZE=2, CONTENDERS_AT_ONCE=3):
+        found = nearest_above_floors(block, np.arange(len(rows)), candidates, count, floors)
+    reaching = [edge for edge in expected if similar.loc[edge[0], edge[2]].round(9) >= floors[edge[0]]]
+    assert sorted(zip(*found[:3])) == reaching
+
 
 def _recall(found: pd.DataFrame, sql, count: int) -> float:
     """Check that everyone has ``count`` distinct others in true order, and return the share of true neighbours."""
@@ -66,17 +75,26 @@ def test_customers_of_nearly_empty_cells_still_get_all_their_neighbours(spark, b
     assert _recall(queries.approx_knn_neighbors(spark, bank_dir, Settings(reach=0.1)).toPandas(), bank_sql, 50) > 0.5
 
 
-def test_distant_cells_are_skipped_without_changing_the_neighbours(spark, monkeypatch):
+def test_boxes_rule_out_more_pairs_of_a_larger_base_and_never_a_neighbour(sample_dir):
+    matrix = brute_force.vectors(SqlResults(Path(sample_dir).with_name("sf0.1")), "uncapped_value")
+    compared = []
+    for vectors in (unit_vectors(matrix.to_numpy()[::step]) for step in (5, 1)):
+        index = boxes.Boxes.around(vectors)
+        cosines = index.vectors @ vectors[:300].T
+        floors = np.sort(cosines, axis=0)[-51]
+        is_compared = np.repeat(index.within_reach(vectors[:300], floors - 1e-9), np.diff(index.starts), axis=0)
+        assert is_compared[cosines >= floors].all()
+        compared.append(is_compared.mean())
+    assert compared[1] < 0.75 < compared[0] < 0.92
+
+
+def test_searching_in_waves_does_not_change_the_neighbours(spark, monkeypatch):
     flags = [f"0 AS {flag}" for flag in FLAG_COLUMNS.values()]
     circle = spark.range(400).selectExpr("id AS customer_id", *flags, "sin(id % 300) AS x", "cos(id % 300) AS y")
     base, edge = Base.of(circle, "none", Settings()), ("customer_id", "neighbor_rank", "neighbor_id")
-    cells = Cells.fit(base.vectors, base.space.layout, 8)
-    visits = base.vectors.withColumn("home", cells.nearest(1)[0]).selectExpr("*", "0.999D AS floor")
-    assert sum(len(row[0]) for row in visits.select(cells.within_reach("home", "floor")).collect()) < 200
-
-    in_one_cell = sorted(base.neighbors(5).select(*edge).collect())
+    in_one_wave = sorted(base.neighbors(5).select(*edge).collect())
     monkeypatch.setattr(neighbors, "CANDIDATES_PER_TILE", 50)
-    assert sorted(base.neighbors(5).select(*edge).collect()) == in_one_cell
+    assert sorted(base.neighbors(5).select(*edge).collect()) == in_one_wave
 
 
 def _quantile_capped_vectors(sql) -> pd.DataFrame:

@@ -36,12 +36,12 @@ def test_an_alias_that_is_not_needed_stays_a_column_of_its_own(spark, tmp_path):
 
 def test_headers_that_are_used_up_do_not_come_again(spark, tmp_path):
     found = _read(spark, tmp_path, LEDGER, {"a": {"CustID": 7, "Year": 2026, "Month": 6, "Count": 3, "Date": "x"}})
-    assert found == {"row_no": [0], "customer_id": [7], "month_period": ["2026-06"], "total_txn_count": [3], "Date": ["x"]}
+    assert found == dict(row_no=[0], customer_id=[7], month_period=["2026-06"], total_txn_count=[3], Date=["x"])
 
 
 def test_columns_may_come_and_go(spark, tmp_path):
     files = {"a": {"age": 30.0}, "b": {"age": 31.0, "Tenure": 2}, "c": {"tenure": 3, "gender": "woman"}}
-    found = _read(spark, tmp_path, DEMOGRAPHICS, {file: {"customer_id": 1, **JUNE, **row} for file, row in files.items()})
+    found = _read(spark, tmp_path, DEMOGRAPHICS, {file: {"customer_id": 1, **row} for file, row in files.items()})
     assert (found["age"], found["gender"], found["Tenure"]) == ([30, 31, None], [None, None, "woman"], [None, 2, 3])
 
 
