@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import Field, dataclass, fields
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 from offerloom.errors import InputError
 from offerloom.jobs import (
     baseline,
+    campaigns,
     cluster_first,
     cluster_report,
     conversion_audit,
+    dataset_acceptance,
     export,
+    feature_drift,
     history,
     holdings_upsert,
     hybrid,
@@ -22,10 +25,12 @@ from offerloom.jobs import (
     input_check,
     late_transactions,
     learned,
+    model_transfer,
     multi_dataset,
     offer_refresh,
     own_columns,
     postprocess,
+    prepared_inputs,
     segment_migration,
     similarity_blend,
     staged,
@@ -54,6 +59,22 @@ def _input_path(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _capacity(text: str) -> tuple[str, int]:
+    product, _, offers = text.partition("=")
+    if not offers.isdigit():
+        raise argparse.ArgumentTypeError("expected PRODUCT=OFFERS, such as PL=5000")
+    return product, int(offers)
+
+
+def _setting_option(setting: Field) -> dict:
+    description = setting.metadata["help"]
+    if setting.type is bool:
+        return {"action": "store_true", "help": description}
+    if isinstance(setting.default, tuple):
+        return {"nargs": "+", "default": setting.default, "help": description}
+    return {"type": setting.type, "default": setting.default, "help": f"{description} (default: {setting.default!r})"}
+
+
 OPTIONS = {
     "input_dir": {"required": True, "help": "folder of the raw inputs"},
     "input": {"action": "append", "type": _input_path, "metavar": "TABLE=PATH", "help": "an input that lies elsewhere"},
@@ -72,22 +93,19 @@ OPTIONS = {
     "charts": {"action": "store_true", "help": "also save the customer map and the score histogram"},
     "month": {"help": "the month to score, as YYYY-MM (default: every unfinished month)"},
     "months": {"nargs": "+", "help": "the months to evaluate, as YYYY-MM (default: all that can be)"},
-    "exclude": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "columns that are not to become features"},
-    "model_dir": {"required": True, "help": "output folder of fit-segments"},
+    "buckets": {"type": int, "help": "buckets of customers (default: the number of shuffle partitions)"},
+    "model_dir": {"required": True, "help": "output folder of the job that fitted the model"},
+    "capacity": {"action": "append", "type": _capacity, "metavar": "PRODUCT=OFFERS", "help": "a product's capacity"},
+    "baseline_month": {"help": "the month to compare with, as YYYY-MM (default: the earliest)"},
+    "warning_level": {"type": float, "default": feature_drift.WARNING_LEVEL, "help": "stability index that warns"},
     "loads": {"type": int, "default": 1, "help": "cut the new files into this many loads"},
-    **{
-        setting.name: {
-            "type": setting.type,
-            "default": setting.default,
-            "help": f"{setting.metadata['help']} (default: {setting.default!r})",
-        }
-        for setting in fields(Settings)
-    },
+    **{setting.name: _setting_option(setting) for setting in fields(Settings)},
 }
 RAW = ("input_dir", "input", "text_ids")
 STREAM = ("landing_dir", "every", "text_ids")
 OUTLIERS = ("outlier_method", "lower_quantile", "upper_quantile")
-VOTING = ("top_n", "neighbors", "max_levels", "seed")
+OWN_COLUMNS = ("own_columns", "exclude")
+VOTING = ("top_n", "neighbors", "max_levels", "seed", *OWN_COLUMNS)
 LOOKALIKES = (*VOTING, "clusters", "snapshot_month")
 CHARTS = ("charts", "projection_sample")
 
@@ -132,6 +150,12 @@ def job(*options: str):
     return register
 
 
+@job(*RAW, "dataset_folders", "buckets")
+def prepare_inputs(call: Call) -> None:
+    """Store the inputs typed, by month and bucketed by customer, as the input folder of later jobs."""
+    prepared_inputs.run(call.inputs, call.options.output_dir, call.options.buckets)
+
+
 @job(*RAW)
 def check_inputs(call: Call) -> None:
     """Check whether the raw inputs are ready for scoring."""
@@ -179,10 +203,10 @@ def score_cluster_first(call: Call) -> None:
     cluster_first.run(call.inputs, call.out, call.settings, call.options.charts)
 
 
-@job(*RAW, "exclude", *LOOKALIKES, *OUTLIERS, "reference_limit")
+@job(*RAW, *LOOKALIKES, *OUTLIERS, "reference_limit")
 def score_own_columns(call: Call) -> None:
     """Like score-cluster-first, with every delivered column as a feature."""
-    own_columns.run(call.inputs, call.out, call.settings, call.options.exclude)
+    own_columns.run(call.inputs, call.out, call.settings)
 
 
 @job(*RAW, *VOTING, *OUTLIERS, "reference_limit")
@@ -191,10 +215,10 @@ def score_undated(call: Call) -> None:
     undated_holdings.run(call.inputs, call.out, call.settings)
 
 
-@job(*RAW, "snapshot_month")
+@job(*RAW, "snapshot_month", *OWN_COLUMNS)
 def build_snapshots(call: Call) -> None:
     """Rebuild the customer snapshot as it was in one month, or in all."""
-    history.run(call.inputs, call.out, call.settings.snapshot_month)
+    history.run(call.inputs, call.out, call.settings.snapshot_month, call.settings)
 
 
 @job(*RAW, "months", *VOTING, *OUTLIERS, "reference_limit")
@@ -203,18 +227,60 @@ def walk_forward_backtest(call: Call) -> None:
     walk_forward.run(call.inputs, call.out, call.settings, call.options.months).show(100, truncate=False)
 
 
-@job(*RAW, "snapshot_month", "clusters", "max_levels", "seed", *OUTLIERS)
+@job(*RAW, "snapshot_month", "clusters", "max_levels", "seed", *OWN_COLUMNS, *OUTLIERS)
 def fit_segments(call: Call) -> None:
     """Cluster the customers of a month and save the segments as a model."""
     segment_migration.fit(call.inputs, call.out, call.settings)
 
 
-@job("model_dir", *RAW, "snapshot_month")
+@job("model_dir", *RAW, "snapshot_month", *OWN_COLUMNS)
 def apply_segments(call: Call) -> None:
     """Place the customers of a month in saved segments and show who moved."""
     segment_migration.apply(call.inputs, TableFolder(call.spark, call.options.model_dir), call.out, call.settings)
 
 
+@job(*RAW, "datasets", "dataset_folders", "feature_month")
+def fit_transfer(call: Call) -> None:
+    """Fit each dataset's conversion model on the other datasets."""
+    model_transfer.fit(model_transfer.labelled_signals(call.inputs, call.settings), call.out, call.options.datasets)
+
+
+@job("model_dir", *RAW, "datasets", "dataset_folders", "feature_month", "top_n")
+def apply_transfer(call: Call) -> None:
+    """Rank each dataset's products by its model from fit-transfer."""
+    rows = model_transfer.labelled_signals(call.inputs, call.settings)
+    models = TableFolder(call.spark, call.options.model_dir)
+    model_transfer.apply(rows, models, call.out, call.settings.top_n, call.options.datasets)
+    call.out.read("hit_rates").show(truncate=False)
+
+
+@job(*RAW, "feature_month")
+def build_campaigns(call: Call) -> None:
+    """Rank the eligible customers of each product into a contact list, with its gains by decile."""
+    campaigns.build_lists(call.inputs, call.out, call.settings)
+
+
+@job(*RAW, "feature_month", "capacity")
+def allocate_offers(call: Call) -> None:
+    """Give each customer at most one offer within each product's capacity, best scores first."""
+    campaigns.allocate(call.inputs, call.out, call.settings, dict(call.options.capacity or ()))
+
+
+@job(*RAW, "baseline_month", "months", "warning_level")
+def check_drift(call: Call) -> None:
+    """Show the features whose distribution has moved since a baseline month."""
+    options = call.options
+    report = feature_drift.run(call.inputs, call.out, options.baseline_month, options.months, options.warning_level)
+    report.where("status = 'WARN'").show(100, truncate=False)
+
+
+@job(*RAW, "datasets", "dataset_folders")
+def check_datasets(call: Call) -> None:
+    """Show where a dataset breaks the expected relations between profile, behaviour and holdings."""
+    results = dataset_acceptance.run(call.inputs, call.out, call.options.datasets)
+    results.where("status != 'PASS'").show(100, truncate=False)
+
+
 @job(*RAW, "feature_month")
 def audit_conversions(call: Call) -> None:
     """Check reported conversions against known customers, the month and earlier holdings."""

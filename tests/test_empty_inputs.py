@@ -2,8 +2,13 @@
 
 import pytest
 
+from offerloom.jobs.campaigns import campaign_list_job, offer_allocation_job
 from offerloom.jobs.cluster_first import cluster_first_recommender_job
+from offerloom.jobs.dataset_acceptance import dataset_acceptance_job
+from offerloom.jobs.feature_drift import feature_drift_job
+from offerloom.jobs.model_transfer import model_transfer_job
 from offerloom.jobs.offer_refresh import monthly_offer_refresh
+from offerloom.jobs.prepared_inputs import prepared_customer_snapshot
 from offerloom.plans.backtests.queries import cumulative_hit_rate, rank1_confusion
 from offerloom.plans.learning.queries import signal_ranking_quality, split_summary
 from offerloom.plans.scoring.queries import product_cooccurrence, score_histogram, scoring_checks
@@ -22,6 +27,9 @@ QUERIES = [
     cumulative_hit_rate,
     rank1_confusion,
     monthly_offer_refresh,
+    campaign_list_job,
+    feature_drift_job,
+    prepared_customer_snapshot,
     stream_daily_funnel,
     stream_offer_refresh,
 ]
@@ -37,6 +45,11 @@ def test_query(spark, empty_dir, query):
     assert_same_rows(query(spark, empty_dir).toArrow(), SqlResults(empty_dir).result(query.__name__))
 
 
+@pytest.mark.parametrize("job", [offer_allocation_job, dataset_acceptance_job, model_transfer_job])
+def test_job_returns_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()
+
+
 def test_a_run_without_customers_fails_its_checks_but_finishes(spark, empty_dir, out):
     assert cluster_first_recommender_job(spark, empty_dir, out.path).isEmpty()
     assert out.read("sanity_checks").where("check_name = 'top_n_rows'").first().status == "FAIL"

@@ -3,12 +3,16 @@
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from offerloom import Settings
 from offerloom.catalog import COUNT_COLUMNS, PRODUCTS
 from offerloom.cli import main
+from offerloom.jobs import multi_dataset
 from offerloom.jobs.own_columns import own_columns_recommender_job
 from offerloom.jobs.undated_holdings import undated_holdings_recommender_job
 from offerloom.sources import schemas
+from offerloom.sources.inputs import Inputs
 from tests import brute_force, made_up_bank
 from tests.sql_checks import SqlResults, assert_same_rows
 
@@ -50,6 +54,53 @@ def test_csv_columns_are_numbers_if_all_their_values_are(spark, tmp_path, out):
     assert [row.feature for row in features.collect()] == ["Tenure", "Branch=7", "Branch=7b"]
 
 
+def test_unused_aliases_and_columns_of_later_files_become_features(spark, tmp_path, out):
+    (tmp_path / "product_holdings.csv").write_text("CustID,PL\n1,1\n2,0\n3,0\n")
+    (tmp_path / "transaction_aggregates.csv").write_text("CustID,total_txn_count,count\n1,5,1\n2,6,9\n")
+    (folder := tmp_path / "customer_demographics.parquet").mkdir()
+    early = {"customer_id": [1, 2], "state_name": ["North", "South"], "state": ["active", "dormant"]}
+    pq.write_table(pa.table(early), folder / "1.parquet")
+    pq.write_table(pa.table({"customer_id": [3], "State": ["West"], "tenure": [4]}), folder / "2.parquet")
+    own_columns_recommender_job(spark, str(tmp_path), out.path)
+    features = {row.feature for row in out.read("feature_index").where("place >= 6").collect()}
+    levels = {f"state_name={name}" for name in ("North", "South", "West")} | {"state=active", "state=dormant"}
+    assert features == {"tenure", "txn_total_txn_count", "txn_count", "state=Missing", *levels}
+
+
+def _deliver(folder, own_columns: list[str]) -> str:
+    """Twelve customers; the first own column is a text and the others are numbers."""
+    folder.mkdir(parents=True)
+    records = [f"{n},2026-06,{','.join(['ab'[n % 2], *[str(n * n)] * len(own_columns[1:])])}" for n in range(12)]
+    texts = {
+        schemas.DEMOGRAPHICS: [f"CustID,Month period,{','.join(own_columns)}", *records],
+        schemas.HOLDINGS: ["CustID,Month period,PL", *(f"{n},2026-06,{n % 2}" for n in range(12))],
+        schemas.CONVERSIONS: ["CustID,Product", "2,PL"],
+        **dict.fromkeys((schemas.LEDGER, schemas.LOGINS), ["CustID,Month period", "1,2026-06"]),
+    }
+    for name, lines in texts.items():
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["score-cluster-first", "score-similarity"])
+def test_own_columns_reach_the_profiles_and_back_tests_of_the_other_jobs(spark, tmp_path, out, job):
+    folder = _deliver(tmp_path / "in", ["Branch no.", "slot", "product_code", "PL", "members", "phone"])
+    main([job, "--input-dir", folder, "--output-dir", out.path, "--charts", "--own-columns", "--exclude", "phone"])
+    profiles = out.read("cluster_profiles").toPandas()
+    assert set(profiles["top_Branch no."]) == {"a", "b"} and "avg_phone" not in profiles
+    assert (profiles.avg_PL * profiles.customer_count).sum() == pytest.approx(sum(n * n for n in range(12)))
+    assert out.read("hit_rates").first().evaluated_conversions == 1
+
+
+def test_each_dataset_runs_on_the_columns_that_it_delivers(spark, tmp_path, out):
+    _deliver(tmp_path / "in" / "north", ["branch", "tenure", "visits"])
+    _deliver(tmp_path / "in" / "south", ["desk"])
+    (tmp_path / "in" / "dataset_registry.csv").write_text("dataset\nnorth\nsouth\n")
+    inputs = Inputs(spark, str(tmp_path / "in"), dataset_folders=True)
+    found = multi_dataset.run(inputs, out, Settings(own_columns=True))
+    assert dict(found.select("dataset", "feature_columns").collect()) == {"north": 10, "south": 8}
+
+
 def test_holdings_alone_are_enough(spark, tmp_path):
     (tmp_path / "product_holdings.csv").write_text("CustID,PL\n1,1\n2,0\n")
     assert [row.feature_columns for row in own_columns_recommender_job(spark, str(tmp_path)).collect()] == [6] * 12
