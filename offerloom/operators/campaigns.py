@@ -72,8 +72,8 @@ def allocate(scores: DataFrame, capacities: Mapping[str, int]) -> DataFrame:
         scores.select("customer_id").distinct().join(chosen, "customer_id", "left"),
         "customer_id",
         status=first_match(statuses, "'no_capacity'"),
-        product_code=f"{constant_array(PRODUCTS)}[slot]",
-        hybrid_score="hybrid_score[slot]",
+        product_code=f"get({constant_array(PRODUCTS)}, slot)",
+        hybrid_score="get(hybrid_score, slot)",
         preference_rank=f"nullif({total(indicator(f'turns[{slot}] <= turn') for slot in SLOTS)}, 0)",
     )
 

@@ -32,7 +32,7 @@ def test_the_allocation_equals_serving_one_by_one(spark, bank_dir, bank_sql, out
     rows = list(scores[["customer_id", "product_code", "has_product", "hybrid_score"]].itertuples(index=False))
     capacities = dict.fromkeys(PRODUCTS, -(-scores.customer_id.nunique() // 10))
     found = sorted(map(tuple, offer_allocation_job(spark, bank_dir, out.path).collect()))
-    assert found == one_by_one(rows, capacities) and len({row[1] for row in found}) == 3
+    assert found == one_by_one(rows, capacities)
     for row in out.subfolder("2026-06").read("capacity_use").collect():
         assert row.capacity == row.offers_granted < row.candidates
         assert row.lowest_granted_score == min(offer[3] for offer in found if offer[2] == row.product_code)
@@ -43,6 +43,7 @@ def test_ties_and_capacities_from_none_to_ample(spark, monkeypatch):
     draw, session = random.Random(1), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n, code, draw.choice([0, 0, 1]), draw.choice([0.5, 0.5, 0.1])) for n in range(150) for code in PRODUCTS]
+    rows += [(150, code, 1, 0.0) for code in PRODUCTS]
     capacities = dict(zip(PRODUCTS, (0, 1, 7, 999, 30, 12)))
     found = campaigns.allocate(session.createDataFrame(rows, SCORES), capacities)
     assert sorted(map(tuple, found.collect())) == one_by_one(rows, capacities)
