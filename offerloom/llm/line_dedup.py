@@ -1,24 +1,23 @@
 """Removing lines that recur across a corpus, exactly or nearly, by SimHash (Charikar, 2002; Manku et al., 2007).
 
 A line is normalised to its lower-cased words, without punctuation and with every digit as 0. Lines with the same
-normal form are one item. Two items link if their fingerprints differ in few bits and their edit similarity is high
-enough, and every such pair is found. Of each connected group, the first occurrence in the corpus stays.
+normal form are one item. Items meet in a join on the blocks of their fingerprints: by the pigeonhole principle, edits
+that change fewer than all blocks leave one to meet on. They link if their fingerprints differ in few bits and their
+edit similarity is high enough. Of each connected group, the first occurrence in the corpus stays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, named, pick
+from offerloom.functions.sql import array_of, derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
 from offerloom.llm.frames import Workspace, broadcast_if_small, join_on_keys
-from offerloom.llm.hamming import near_groups
 from offerloom.llm.line_similarity import normalise, simhash, within_edits
 from offerloom.llm.words import as_bytes, by_chunks, chunks, places
 from offerloom.operators.lookup import Lookup
@@ -26,22 +25,20 @@ from offerloom.runtime import materialize
 
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"
 LINES = r"split(text, '\n')"
-BANDS_PER_DOUBLING = 3
-TILE_SIDE = 200_000
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two normalised lines link.
 
-    The fingerprint has ``blocks`` times ``block_bits`` bits, rounded up to a multiple of 64. All pairs that differ in
-    at most ``most_differing_bits`` of them are candidates, wherever those bits lie; a wider radius takes longer.
+    The fingerprint has ``blocks`` of ``block_bits``; more blocks find more heavily edited copies, and each adds a key
+    per line to the join. A pair that differs in over ``most_differing_bits`` met by chance and is not verified.
     ``edit_percent`` is the least Levenshtein similarity, relative to the longer line.
     """
 
     blocks: int = 12
     block_bits: int = 32
-    most_differing_bits: int = 48
+    most_differing_bits: int = 128
     edit_percent: int = 90
 
     def __post_init__(self):
@@ -50,8 +47,8 @@ class LineMatch:
 
     @property
     def parts(self) -> list[str]:
-        """The 64-bit columns in which the fingerprint is stored."""
-        return [f"bits{part}" for part in range(-(-self.blocks * self.block_bits // 64))]
+        """The columns in which the blocks are stored."""
+        return [f"block{number}" for number in range(self.blocks)]
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -59,7 +56,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
     Lines end at a line feed. A group's first occurrence is that in the smallest ``doc_id``, null last, and then the
     earliest line; texts under one id are ordered by hash, and rows equal in id and text get the same result. Lines
-    without a letter or digit always stay, kept lines are unchanged, and a null text stays null with no lines.
+    without a letter or digit always stay, kept lines are unchanged, and a null text stays null with no lines. Lines
+    of any length are compared whole.
     """
     with Workspace(docs.sparkSession, "lines") as work:
         repeats = _repeated_lines(pick(docs, "text", doc=DOC_KEY), match, work)
@@ -98,7 +96,7 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
 
 def _link_items(texts: DataFrame, lines: DataFrame, items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
     """``node`` and ``component`` of the linked ``items``, which are one of the ``lines`` for each normal form."""
-    postings = work.save(_near_buckets(items, lines, match).distinct())
+    postings = work.save(_shared_blocks(items, match, work))
     posted = work.save(join_on_keys(lines, "node", work.save(postings.select("node").distinct()), "left_semi"))
     sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})")
     members = work.save(pick(postings.join(sketches, "node"), "bucket", "node", "sketch", rank="-n"))
@@ -122,38 +120,27 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
                 "digest": pa.array(map(xxhash.xxh3_128_digest, as_bytes(lines)), pa.binary()),
                 "length": pc.utf8_length(lines).cast(pa.int64()),
             }
-            yield pa.record_batch(columns | dict(zip(match.parts, simhash(lines, len(match.parts)).T)))
+            yield pa.record_batch(columns | dict(zip(match.parts, simhash(lines, match.blocks, match.block_bits).T)))
 
     bits = ", ".join(f"{name} bigint" for name in match.parts)
     doc = texts.schema["doc"].dataType.simpleString()
     return texts.mapInArrow(fingerprint, f"doc {doc}, line_no int, digest binary, length bigint, {bits}")
 
 
-def _near_buckets(items: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """``bucket``, ``node`` and ``n`` of the items that have a near fingerprint. Every plausible pair shares a bucket.
+def _shared_blocks(items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
+    """``bucket``, ``node`` and ``n`` for each block that an item shares with another of about its length.
 
-    An item enters the band of its length and those of the shorter lines that it could link with. A band too large for
-    one task is cut into sides, and every two sides make a tile. A bucket is a group of near fingerprints in a tile.
+    Lengths are compared by octave, whose limits lie elsewhere for each block. The buckets are counted first, so that
+    nothing but a key moves for the many that hold a single item, and a crowded one is reduced before it moves.
     """
-    band_of = f"floor({BANDS_PER_DOUBLING} * log2({{}}))".format
-    bands = f"explode(sequence({band_of('length - ' + _most_edits('length', match))}, {band_of('length')}))"
-    sizes = pick(lines, band=bands).groupBy("band").agg(*named(sides=f"greatest(2, ceil(count(*) / {TILE_SIDE}))"))
-    banded = Lookup(sizes, ["band"], "sides").attach(pick(items, "node", "n", *match.parts, band=bands))
-    sided = derive(banded, side="pmod(xxhash64(node), sides)", other="explode(sequence(0L, sides - 1))")
-    tile = "xxhash64(band, least(side, other), greatest(side, other))"
-    tiled = pick(sided.where("side != other"), "node", "n", *match.parts, tile=tile)
-
-    def group(rows: pa.Table) -> pa.Table:
-        node = rows["node"].to_numpy()
-        groups = near_groups(np.column_stack([rows[name] for name in match.parts]), match.most_differing_bits)
-        smallest = node.copy()
-        np.minimum.at(smallest, groups, node)
-        has_company = np.bincount(groups)[groups] > 1
-        return pa.table({"bucket": smallest[groups], "node": node, "n": rows["n"]}).filter(has_company)
-
-    # Tiles are small in bytes for the work that they take, so their partitions must not be coalesced by size.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(tasks, "tile").groupBy("tile").applyInArrow(group, "bucket bigint, node bigint, n bigint")
+    keys = (
+        f"xxhash64({number}, {block}, floor(log2(length) + {number / match.blocks}D))"
+        for number, block in enumerate(match.parts)
+    )
+    can_be_edited = f"{_most_edits('(length + 1)', match)} > 0"
+    postings = pick(items.where(can_be_edited), "node", "n", bucket=f"explode({array_of(keys)})")
+    shared = work.save(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return join_on_keys(postings, "bucket", shared, "left_semi")
 
 
 def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """What tasks compute about single lines and pairs of lines: normal form, SimHash and edit distance."""
 
 from bisect import bisect
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerloom.llm.words import hashes, offsets, places, rehash, split_at_spaces
+from offerloom.llm.words import scramble
 
+# The characters of an n-gram. Long lines share most short n-grams by chance, so they are described by longer ones.
+GRAM, LONG_GRAM = 5, 10
+# The first block takes long n-grams beyond this length, and each later block beyond 15% more. Two similar lines
+# are thus treated differently in one block at most.
+LONG_LINE, LONG_LINE_STEP = 800, 1.15
+VOTERS = 5
 ANCHOR_CHARS = 12
-# Words vote in panels of this many, so that the ayes for each bit can be added up within four bits.
-PANEL = 15
-NIBBLE_ONES, LOW_NIBBLES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
+FEWEST_ROWS_PER_WINDOW = 32
+
+_ODD, _VACANT = np.uint64(0x9E3779B97F4A7C15), np.iinfo(np.uint64).max
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -20,46 +25,56 @@ def normalise(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim(pc.replace_substring_regex(spaced, r"\p{Nd}", "0"), " ")
 
 
-def simhash(lines: pa.Array, parts: int) -> np.ndarray:
-    """For each normalised line, ``parts`` 64-bit values: per bit, the majority of its distinct words' hashes."""
-    words, lengths = split_at_spaces(lines)
-    words = pa.array(hashes(words)).dictionary_encode()
-    pairs = np.sort(np.repeat(np.arange(len(lines)) << 32, lengths) | words.indices.to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    counts = np.bincount(pairs >> 32, minlength=len(lines))
-
-    # Empty seats hold the word after the vocabulary, whose ballot is blank.
-    panels = -(-counts // PANEL)
-    bounds = offsets(panels)
-    seats = np.full(bounds[-1] * PANEL, len(words.dictionary))
-    seats[np.repeat(bounds[:-1] * PANEL, counts) + places(counts)] = pairs & 0xFFFFFFFF
-    seats, word_hashes = seats.reshape(-1, PANEL).T.copy(), words.dictionary.to_numpy()
-
-    # For each panel and part, byte j of entry i counts the ayes for bit i of the part's byte j.
-    ayes = np.empty((bounds[-1], parts, 8), np.uint64)
-    for part in range(parts):
-        ballots = np.append(rehash(word_hashes, part), np.uint64(0)).take(seats)
-        for bit in range(4):
-            nibbles = (ballots & NIBBLE_ONES).sum(axis=0)
-            ayes[:, part, bit], ayes[:, part, bit + 4] = nibbles & LOW_NIBBLES, nibbles >> np.uint64(4) & LOW_NIBBLES
-            ballots >>= np.uint64(1)
-    ayes = ayes.reshape(-1, parts * 8).view(np.uint8)
-
-    # Ties go to 0 and 1 by turns, so that lines with an even number of words lean no way.
-    carried, tie_breaks = np.zeros((len(lines), parts * 64), np.uint8), np.arange(parts * 64, dtype=np.uint8) % 2
-    for size in np.unique(panels[panels > 0]):
-        alike, kind = np.flatnonzero(panels == size), np.min_scalar_type(2 * size * PANEL + 1)
-        totals = ayes.take(bounds[alike] + np.arange(size)[:, None], axis=0).sum(axis=0, dtype=kind)
-        carried[alike] = 2 * totals + tie_breaks > counts[alike, None].astype(kind)
-    return carried.view(np.int64).reshape(-1, parts, 8) @ (1 << np.arange(8))
+def simhash(lines: pa.Array, blocks: int, block_bits: int) -> np.ndarray:
+    """For each normalised line a value per block: bit by bit, the majority of the hashes of some character n-grams.
 
+    If all n-grams voted, a few edits would flip a few bits in every block. So each block has its own few voters,
+    chosen by hash, and stays exactly as it is unless an edit touches one of them.
+    """
+    short, long = (_voters(*grams, blocks * VOTERS).reshape(-1, blocks, VOTERS) for grams in _grams(lines))
+    is_long = pc.utf8_length(lines).to_numpy()[:, None] > LONG_LINE * LONG_LINE_STEP ** np.arange(blocks)
+    seats = np.arange(blocks * VOTERS, dtype=np.uint64).reshape(blocks, VOTERS)
+    ballots = np.moveaxis(scramble(np.where(is_long[..., None], long, short) + seats), 2, 0)
+    # Entry i holds the bits that have had more than i ayes.
+    ayes = np.zeros_like(ballots[: VOTERS // 2 + 1])
+    for ballot in ballots:
+        ayes[1:] |= ayes[:-1] & ballot
+        ayes[0] |= ballot
+    return (ayes[-1] >> np.uint64(64 - block_bits)).view(np.int64)
+
+
+def _grams(lines: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all short and of all long n-grams, which overhang both ends of a line, and how many a line has."""
+    gap = "\0" * LONG_GRAM
+    characters = np.frombuffer(gap.join(["", *lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    counts = pc.utf8_length(lines).to_numpy() + LONG_GRAM
+    short = np.zeros(counts.sum() + GRAM, np.uint64)
+    for place in range(GRAM):
+        short += characters[place : place + len(short)]
+        short *= _ODD
+    short = scramble(short)
+    return [(short[:-GRAM], counts), (short[:-GRAM] * _ODD + short[GRAM:], counts)]
+
+
+def _voters(grams: np.ndarray, counts: np.ndarray, seats: int) -> np.ndarray:
+    """Each n-gram stands for one seat, and the lowest hash wins (Li, Owen and Zhang, 2012).
+
+    A seat without a candidate copies the first filled one in a random order of its own. The n-gram that is all
+    overhang has the hash 0, which the subtraction turns into the mark of a vacancy.
+    """
+    elected = np.full((len(counts), seats), _VACANT, np.uint64)
+    seat = (grams.view(np.int64) >> 16 & 0xFFFF) * seats >> 16
+    np.minimum.at(elected.reshape(-1), np.repeat(np.arange(len(counts)) * seats, counts) + seat, grams - np.uint64(1))
+    voters, (line, seat) = elected.copy(), np.nonzero(elected == _VACANT)
+    for deputies in np.random.default_rng(0).permuted(np.indices((seats, seats))[0], axis=0):
+        voters[line, seat] = found = elected[line, deputies[seat]]
+        line, seat = line[found == _VACANT], seat[found == _VACANT]
+    return voters
 
-def within_edits(x: str, y: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``.
 
-    A quick alignment settles nearly all near copies. Spark's own function takes minutes for one very long line.
-    """
-    return _edits_at_most(x, y) <= limit or _edit_distance(*_differing_parts(x, y)) <= limit
+def within_edits(x: str, y: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most ``limit``. A quick alignment settles nearly all near copies."""
+    return _edits_at_most(x, y) <= limit or _within_band(*_differing_parts(x, y), int(limit))
 
 
 def _edits_at_most(x: str, y: str) -> int:
@@ -74,19 +89,39 @@ def _edits_at_most(x: str, y: str) -> int:
     return len(long)
 
 
-def _edit_distance(short: str, long: str) -> int:
-    """The exact distance, a column at a time as the bits of an integer (Myers, 1999)."""
-    occurs = defaultdict(int)
-    for place, letter in enumerate(long):
-        occurs[letter] |= 1 << place
-    rises = column = (1 << len(long)) - 1
-    falls = 0
-    for letter in short:
-        matches = occurs[letter] | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains = (falls | (level | rises) ^ column) << 1 | 1
-        rises, falls = ((rises & level) << 1 | (level | gains) ^ column) & column, gains & level & column
-    return len(short) + rises.bit_count() - falls.bit_count()
+def _within_band(short: str, long: str, limit: int) -> bool:
+    """The exact answer, with a row of the distance table in the bits of an integer (Myers, 1999).
+
+    Only a window around the diagonals that the limit can reach is computed. Distances never fall along the diagonal
+    that leads to the goal, so the work ends as soon as that exceeds the limit (Ukkonen, 1985).
+    """
+    gap = len(long) - len(short)
+    slack, stride = (limit - gap) // 2, max(FEWEST_ROWS_PER_WINDOW, limit // 16)
+    letters = np.frombuffer(long.encode("utf-32-le"), np.uint32)
+    distance, left, right, at_left, rises, falls = gap, 0, 0, 0, 0, 0
+
+    def at(column: int) -> int:
+        before = (1 << column - left) - 1
+        return at_left + (rises & before).bit_count() - (falls & before).bit_count()
+
+    for top in range(0, len(short), stride):
+        if distance > limit:
+            break
+        rows = short[top : top + stride]
+        start, stop = max(0, top - slack), min(len(long), top + len(rows) + gap + slack)
+        rises |= (1 << stop - right) - 1 << right - left
+        at_left, rises, falls, left, right = at(start), rises >> start - left, falls >> start - left, start, stop
+        window, everywhere = letters[left:right], (1 << right - left) - 1
+        occurs = {c: int.from_bytes(np.packbits(window == ord(c), bitorder="little"), "little") for c in set(rows)}
+        for letter in rows:
+            matches = occurs[letter] | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            gains = (falls | (level | rises) ^ everywhere) << 1 | 1
+            rises = ((rises & level) << 1 | (level | gains) ^ everywhere) & everywhere
+            falls = gains & level & everywhere
+        at_left += len(rows)
+        distance = at(top + len(rows) + gap)
+    return distance <= limit
 
 
 def _differing_parts(x: str, y: str) -> list[str]:

@@ -1,18 +1,20 @@
 """Line deduplication against comparing every pair of lines."""
 
+import random
+import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerloom.llm import line_dedup
+from offerloom.llm import line_similarity
 from offerloom.llm.line_dedup import LineMatch, dedup_lines
-from offerloom.llm.line_similarity import normalise, simhash, within_edits
-from offerloom.llm.words import hashes, rehash
+from offerloom.llm.line_similarity import simhash, within_edits
 from tests.llm.made_up import edited, prose, smallest_reachable, table, with_clashing_columns
 
 
@@ -24,18 +26,29 @@ def edit_distance(x: str, y: str) -> int:
     return row[-1]
 
 
-def brute_force(texts: list[str], match: LineMatch) -> list[str]:
+def with_typos(line: str, count: int, seed: int) -> str:
+    letters = list(line)
+    for place in random.Random(seed).sample(range(len(line)), count):
+        letters[place] = "é"
+    return "".join(letters)
+
+
+def brute_force(texts: list[str], match: LineMatch | None = None) -> list[str]:
+    """Lines link by edit similarity alone or, given a ``match``, only if their fingerprints meet too."""
     lines = [(n, line) for n, text in enumerate(texts) for line in text.split("\n")]
-    forms = normalise(pa.array([line for _, line in lines]))
-    prints = [int.from_bytes(row.tobytes(), "little") for row in simhash(forms, len(match.parts))]
-    forms = forms.to_pylist()
+    forms = [" ".join(re.findall(r"[^\W_]+", re.sub(r"\d", "0", line.lower()))) for _, line in lines]
+    if match:
+        prints = simhash(pa.array(forms), match.blocks, match.block_bits)
+        octaves = np.floor(np.log2([[len(form) or 1] for form in forms]) + np.arange(match.blocks) / match.blocks)
+
+    def meet(a: int, b: int) -> bool:
+        is_near = np.bitwise_count(prints[a] ^ prints[b]).sum() <= match.most_differing_bits
+        return is_near and ((prints[a] == prints[b]) & (octaves[a] == octaves[b])).any()
 
     def links(a: int, b: int) -> bool:
-        differing = prints[a] ^ prints[b]
-        if not forms[a] or differing.bit_count() > match.most_differing_bits:
-            return False
-        longer = max(len(forms[a]), len(forms[b]))
-        return 100 * edit_distance(forms[a], forms[b]) <= (100 - match.edit_percent) * longer
+        short, long = sorted((forms[a], forms[b]), key=len)
+        is_possible = short and 10 * len(short) >= 9 * len(long) and (not match or meet(a, b))
+        return is_possible and 10 * edit_distance(short, long) <= len(long)
 
     first = smallest_reachable(range(len(lines)), (p for p in combinations(range(len(lines)), 2) if links(*p)))
     kept = [line for place, line in enumerate(lines) if first[place] == place]
@@ -67,8 +80,23 @@ def test_recall_against_edit_similarity_alone(spark):
     assert first.n_removed == 0 and second.n_removed >= 0.95 * len(pairs)
 
 
-def test_no_pair_is_lost_between_length_bands_or_tiles(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "TILE_SIDE", 8)
+def test_kept_lines_equal_those_by_edit_similarity_alone(spark):
+    originals = [f"{prose(8 + 4 * seed, seed)}, no. {seed}" for seed in range(12)]
+    texts = ["\n".join(with_typos(line, n // 2, n) for line in originals[n:]) for n in range(4)]
+    texts += [originals[3].upper(), with_typos(originals[5], 40, 0), f"---\n{prose(9, 99)}\n---"]
+    found = dedup_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == brute_force(texts)
+
+
+@pytest.mark.parametrize("words, typos", [(7, 1), (100, 13)])
+def test_nine_in_ten_lines_with_typos_share_a_block(words, typos):
+    originals = [prose(words, seed) for seed in range(300)]
+    copies = [with_typos(line, typos, seed) for seed, line in enumerate(originals)]
+    x, y = (simhash(pa.array(lines), LineMatch.blocks, LineMatch.block_bits) for lines in (originals, copies))
+    assert (x == y).any(axis=1).mean() > 0.9 and not (x[1:] == y[:-1]).any()
+
+
+def test_no_pair_is_lost_between_lengths(spark):
     texts = ["\n".join(prose(15 + seed + more, seed) for seed in range(60)) for more in (0, 2)]
     found = dedup_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.text for row in found] == brute_force(texts, LineMatch())
@@ -88,7 +116,7 @@ def test_odd_rows(spark):
         (7, f"{long_line} end\nrest"),
     ]
     docs = with_clashing_columns(table(spark, rows))
-    found = dedup_lines(docs)
+    found = dedup_lines(docs.selectExpr("*", "'x' AS n_lines", "'x' AS n_removed"))
     assert found.columns == [*docs.columns, "n_lines", "n_removed"]
     assert Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in found.collect()) == {
         (1, "Posted 2026-01-02, by Ann.\n\n---\nown words", 5, 1): 1,
@@ -107,6 +135,8 @@ def test_tables_without_any_line(spark, rows):
     assert sorted(row[:2] for row in dedup_lines(table(spark, rows)).collect()) == rows
 
 
+@settings(max_examples=500, deadline=None)
+@patch.object(line_similarity, "FEWEST_ROWS_PER_WINDOW", 3)
 @given(st.text("abé", max_size=20), st.text("abé", min_size=1, max_size=20))
 def test_the_edit_limit_is_exact(x, y):
     for pair in ((x, y), (x + prose(6, 1) + y, y + prose(6, 1) + x)):
@@ -114,9 +144,11 @@ def test_the_edit_limit_is_exact(x, y):
         assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
-@pytest.mark.parametrize("count", [1, 3, 601])
-def test_simhash_is_the_majority_of_the_distinct_words(count):
-    distinct = [f"w{n}" for n in range(count)]
-    bits = np.unpackbits(rehash(hashes(pa.array(distinct)), 0)[:, None].view(np.uint8), axis=1)
-    expected = np.packbits(2 * bits.sum(axis=0) > count).view(np.int64)
-    assert simhash(pa.array([" ".join(distinct + distinct[:1] * 5)]), 1)[0] == expected
+def test_very_long_lines_of_the_same_words_in_another_order_are_told_apart():
+    line = prose(50_000, 1)
+    assert not within_edits(line, " ".join(reversed(line.split())), len(line) // 10)
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
+    lines = ["a", "ab", prose(3, 1), prose(2_000, 2), "字字 é"]
+    assert (simhash(pa.array(lines), 12, 32) == np.vstack([simhash(pa.array([line]), 12, 32) for line in lines])).all()
