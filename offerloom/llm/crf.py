@@ -1,6 +1,6 @@
 """The arithmetic of a linear-chain conditional random field (Lafferty et al., 2001) on one chunk of words.
 
-Arrays have a row per label and a column per word. All chains advance together, one word at a time.
+Arrays have a row per label and a column per word. All texts advance together, one word at a time.
 """
 
 from typing import NamedTuple
@@ -14,8 +14,8 @@ from offerloom.llm.words import hashes, offsets, places, rehash, scramble
 BUCKETS = 2**17
 GRAM_LENGTHS = (1, 2, 3)
 AFFIX_LENGTHS = (3, 4)
-# A longer text is cut into equal chains of at most this many words; context reaches only a few dozen words anyway.
-CHAIN_WORDS = 1_024
+# A longer text advances in pieces of at most this many words side by side, which then pass their messages on.
+PIECE_WORDS = 512
 
 
 class Features(NamedTuple):
@@ -53,40 +53,54 @@ class Features(NamedTuple):
         """Each word's score for each label."""
         return np.array([np.bincount(self.owners, row[self.buckets], len(self.scale)) for row in weights]) * self.scale
 
-    def gradient(self, by_word: np.ndarray) -> np.ndarray:
-        """The gradient by the weights, given that by the words' scores."""
-        return np.array([np.bincount(self.buckets, row[self.owners], BUCKETS) for row in by_word * self.scale])
+    def gradient(self, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets in use and the gradient by their weights, given that by the words' scores."""
+        used, columns = np.unique(self.buckets, return_inverse=True)
+        return used, np.array([np.bincount(columns, row[self.owners]) for row in by_word * self.scale])
 
 
 def forward_backward(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's label probabilities, and the expected number of each transition, in texts of ``counts`` words."""
-    slots, bounds = _by_step(counts)
-    emitted = np.empty_like(scores)
-    emitted[:, slots] = np.exp(scores - scores.max(axis=0))
-    moves = np.exp(transitions - transitions.max())
-    # For each step but the first: its words, and the words before them in their chains.
-    steps = [(slice(b, c), slice(a, a + c - b)) for a, b, c in zip(bounds, bounds[1:], bounds[2:])]
-
-    forward = emitted / emitted.sum(axis=0)
-    for here, before in steps:
-        reached = (moves.T @ forward[:, before]) * emitted[:, here]
-        total = reached.sum(axis=0)
-        forward[:, here] = reached / total
-        emitted[:, here] /= total
-
-    backward, expected = np.ones_like(forward), np.zeros_like(moves)
-    for here, before in reversed(steps):
-        message = emitted[:, here] * backward[:, here]
-        backward[:, before] = moves @ message
-        expected += forward[:, before] @ message.T
-    return (forward * backward)[:, slots], expected * moves
-
-
-def _by_step(counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Lay out first words, then second ones and so on, longest chain first: each word's slot, and the steps' bounds."""
-    pieces = -(-counts // CHAIN_WORDS)
+    emitted, moves = np.exp(scores - scores.max(axis=0)), np.exp(transitions - transitions.max())
+    firsts = offsets(counts)[:-1][counts > 0]
+    forward = _beliefs(emitted, counts, moves.T)
+    backward = _beliefs(emitted[:, ::-1], counts[::-1], moves)[:, ::-1]
+
+    marginals = np.roll(moves.T @ forward, 1, axis=1)
+    marginals[:, firsts] = 1
+    marginals *= backward
+    totals = marginals.sum(axis=0)
+    marginals /= totals
+    backward = backward / totals
+    backward[:, firsts] = 0
+    return marginals, forward[:, :-1] @ backward[:, 1:].T * moves
+
+
+def _beliefs(emitted: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Each word's label probabilities given its text up to there.
+
+    The pieces of a text first start afresh. Then each takes the message from the end of the one before, and is
+    recomputed as far as that makes a difference, until no message changes. That equals one pass over the whole text.
+    """
+    pieces = -(-counts // PIECE_WORDS)
     lengths = (np.repeat(counts, pieces) + places(pieces)) // np.repeat(pieces, pieces)
-    ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-    steps = places(lengths)
+    # First words are laid out first, then second ones and so on, each time from the longest piece down.
+    ranks, steps = np.argsort(np.argsort(-lengths, kind="stable")), places(lengths)
     bounds = offsets(np.bincount(steps))
-    return bounds[steps] + np.repeat(ranks, lengths), bounds.tolist()
+    slots = bounds[steps] + np.repeat(ranks, lengths)
+    beliefs = np.empty(emitted.shape)
+    beliefs[:, slots] = emitted / emitted.sum(axis=0)
+    for before, start, stop in zip(*(bounds[skip:].tolist() for skip in range(3))):
+        reached = (moves @ beliefs[:, before : before + stop - start]) * beliefs[:, start:stop]
+        beliefs[:, start:stop] = reached / reached.sum(axis=0)
+    beliefs = beliefs.take(slots, axis=1)
+
+    continues = np.append(places(counts) > 0, False)
+    stale = offsets(lengths)[:-1]
+    while len(stale := stale[continues[stale]]):
+        reached = (moves @ beliefs[:, stale - 1]) * emitted[:, stale]
+        reached /= reached.sum(axis=0)
+        has_changed = (np.abs(reached - beliefs[:, stale]) > 1e-14 * reached).any(axis=0)
+        beliefs[:, stale] = reached
+        stale = stale[has_changed] + 1
+    return beliefs

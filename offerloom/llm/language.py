@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from offerloom.functions.sql import derive, literal, pick
 from offerloom.llm.crf import BUCKETS, Features, forward_backward
 from offerloom.llm.frames import Workspace, sample_per_class
-from offerloom.llm.words import Words, by_chunks, offsets, places
+from offerloom.llm.words import CHUNK_BYTES, Words, by_chunks, offsets, places
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
+# The weights are sent to every executor; this much holds 2,048 languages.
+LARGEST_MODEL_BYTES = 2**30
 SPANS_PER_SHARD, SPANS_PER_STEP = 2_000, 64
 LEARNING_RATE = 0.3
 PREDICTION = (
@@ -63,7 +64,8 @@ class LanguageModel:
 
         @F.arrow_udf(PREDICTION)
         def predict(texts: pa.Array) -> pa.Array:
-            return by_chunks(self._predict, texts)
+            # A chunk's working memory grows with the number of languages.
+            return by_chunks(self._predict, texts, CHUNK_BYTES // (1 + len(self.languages) // 8))
 
         prediction = predict("text")
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "n_words", "spans")})
@@ -107,23 +109,23 @@ class LanguageModel:
             scores = features.scores(weights)[:, words.codes]
             marginals, expected = forward_backward(scores, np.array([len(labels)]), transitions)
             by_word = np.array([np.bincount(words.codes, row, len(words.vocabulary)) for row in truth - marginals])
-            _adagrad_step(weights, weight_squares, features.gradient(by_word))
-            _adagrad_step(transitions, transition_squares, truth[:, :-1] @ truth[:, 1:].T - expected)
+            _adagrad_step(weights, weight_squares, *features.gradient(by_word))
+            _adagrad_step(transitions, transition_squares, slice(None), truth[:, :-1] @ truth[:, 1:].T - expected)
         return replace(self, weights=weights, transitions=transitions)
 
 
-def _adagrad_step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
-    touched = np.flatnonzero(gradient.any(axis=0))
-    squares[:, touched] += gradient[:, touched] ** 2
-    values[:, touched] += LEARNING_RATE * gradient[:, touched] / np.sqrt(squares[:, touched])
+def _adagrad_step(values: np.ndarray, squares: np.ndarray, columns: np.ndarray | slice, gradient: np.ndarray) -> None:
+    squares[:, columns] += gradient**2
+    values[:, columns] += LEARNING_RATE * gradient / np.sqrt(squares[:, columns])
 
 
 def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows without an id, a language or a letter teach nothing."""
+    """Learn from ``text`` and ``lang``. Rows without an id, a language or a letter teach nothing.
+
+    Of several rows with one id and language, only the text that sorts last is learnt from.
+    """
     with Workspace(docs.sparkSession, "language") as work:
         chosen = work.save(sample_per_class(docs, "doc_id", "lang", training.docs_per_language))
-        if chosen.select("lang").distinct().count() > MOST_LANGUAGES:
-            raise ValueError(f"lang has more than {MOST_LANGUAGES} values; the model is sent to every task")
         sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
         sample = sample.groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
         word = literal(r"\pL[\pL\pM]*")
@@ -132,6 +134,8 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
         spans = _spans(sample, training.longest_span)
         span_counts = dict(spans.groupBy("lang").count().collect())
         languages = sorted(span_counts)
+        if 4 * BUCKETS * len(languages) > LARGEST_MODEL_BYTES:
+            raise ValueError(f"a model of {len(languages)} languages is too large to send to every executor")
         lexicon = _lexicon(sample, training.lexicon_words).toArrow()
         model = LanguageModel(
             languages,
@@ -173,11 +177,15 @@ def _mixed_pass(model: LanguageModel, sharded: DataFrame, steps: int, number: in
         shard = spans["shard"][0].as_py()
         spans = spans.sort_by([("lang", "ascending"), ("text", "ascending")])
         trained = model._improved(spans, steps, np.random.default_rng([number, shard]))
-        parameters = np.concatenate([trained.weights.ravel(), trained.transitions.ravel()], dtype=np.float32)
-        return pa.table({"shard": [shard], "parameters": [parameters]})
-
-    results = sharded.groupBy("shard").applyInArrow(train, "shard bigint, parameters array<float>").toArrow()
-    mean = np.mean([row.values.to_numpy() for row in results.sort_by("shard")["parameters"]], axis=0)
-    weights, transitions = np.split(mean, [model.weights.size])
-    shape = model.transitions.shape
-    return replace(model, weights=weights.reshape(-1, BUCKETS), transitions=transitions.reshape(shape).astype(float))
+        rows = np.hstack([trained.weights, trained.transitions], dtype=np.float32)
+        return pa.table({"label": range(len(rows)), "shard": [shard] * len(rows), "row": list(map(bytes, rows))})
+
+    def matrix(rows: pa.Table, order: str) -> np.ndarray:
+        return np.array([np.frombuffer(row, np.float32) for row in rows.sort_by(order)["row"].to_pylist()])
+
+    def average(rows: pa.Table) -> pa.Table:
+        return pa.table({"label": rows["label"][:1], "row": [matrix(rows, "shard").mean(axis=0).tobytes()]})
+
+    trained = sharded.groupBy("shard").applyInArrow(train, "label bigint, shard bigint, row binary")
+    means = matrix(trained.groupBy("label").applyInArrow(average, "label bigint, row binary").toArrow(), "label")
+    return replace(model, weights=means[:, :BUCKETS].copy(), transitions=means[:, BUCKETS:].astype(float))

@@ -13,15 +13,15 @@ CHUNK_BYTES = 1024 * 1024
 FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about ``CHUNK_BYTES`` of text. A text is never divided."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``size`` bytes of text. A text is never divided."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
 
 
-def by_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([function(texts[rows]) for rows in chunks(texts)])
+def by_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = CHUNK_BYTES) -> pa.Array:
+    return pa.concat_arrays([function(texts[rows]) for rows in chunks(texts, size)])
 
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

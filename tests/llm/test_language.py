@@ -5,8 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from offerloom.llm import crf
 from offerloom.llm.crf import forward_backward
-from offerloom.llm.language import fit_language_model, keep_identified
+from offerloom.llm.language import LanguageModel, LanguageTraining, fit_language_model, keep_identified
 from tests.llm.made_up import prose, table, with_clashing_columns
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -30,7 +31,9 @@ def model(corpus):
     return fit_language_model(with_clashing_columns(corpus))
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("piece_words", [crf.PIECE_WORDS, 2, 1])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, piece_words):
+    monkeypatch.setattr(crf, "PIECE_WORDS", piece_words)
     random, counts = np.random.default_rng(0), np.array([2, 0, 5, 1, 3])
     scores, transitions = 3 * random.normal(size=(3, counts.sum())), random.normal(size=(3, 3))
     marginals, expected = np.zeros_like(scores), np.zeros_like(transitions)
@@ -44,6 +47,29 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("evidence", [1, 0.01], ids=["short memory", "long memory"])
+def test_a_long_text_equals_one_uncut_pass(evidence):
+    scores, transitions = evidence * np.random.default_rng(1).normal(size=(5_000, 3)), 9 * np.eye(3)
+    forward, backward = scores.copy(), np.zeros_like(scores)
+    for n in range(1, len(scores)):
+        forward[n] += np.logaddexp.reduce(forward[n - 1] + transitions.T, axis=1)
+        backward[-n - 1] = np.logaddexp.reduce(transitions + scores[-n] + backward[-n], axis=1)
+    expected = np.exp(forward + backward - np.logaddexp.reduce(forward[-1]))
+    assert np.allclose(forward_backward(scores.T, np.array([5_000]), transitions)[0], expected.T, atol=1e-9)
+
+
+def test_of_two_equal_languages_the_first_by_name_wins(spark):
+    undecided = LanguageModel(["aa", "bb"], [], np.zeros((2, crf.BUCKETS)), np.zeros((2, 2)))
+    assert undecided.predict(table(spark, [(1, "some words")])).first()[2:4] == ("aa", 0.5)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    scripts = {f"{n:03d}": "".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(300)}
+    seen, unseen = ([(int(n), prose(30, seed, scripts[n]), n) for n in scripts] for seed in (1, 2))
+    many = fit_language_model(table(spark, seen, LABELLED), LanguageTraining(passes=1, steps=50))
+    assert many.predict(table(spark, unseen, LABELLED)).where("lang_pred = lang").count() >= 285
+
+
 def test_unseen_documents_get_their_language(spark, model):
     assert model.languages == list(ALPHABETS)
     rows = [(n, written(lang, 5, 1_000 + n).upper(), lang) for n, lang in enumerate(list(ALPHABETS) * 30)]
@@ -61,7 +87,7 @@ def test_odd_rows_and_the_filter(spark, model):
     long = f"{written('aa', 20_000, 1)} {written('bb', 60_000, 2)}"
     mixed = " ".join(written(lang, 10, 3) for lang in ALPHABETS)
     rows = [(1, None), (2, ""), (3, "12 + 3 \u0301 \U0001f600"), (4, long), (5, mixed), (None, "rust"), (None, "rust")]
-    docs = with_clashing_columns(table(spark, rows))
+    docs = with_clashing_columns(table(spark, rows)).selectExpr("*", "1 AS lang_pred", "0 AS n_words", "2 AS spans")
     found = {row.doc_id: (row.lang_pred, round(row.score, 2)) for row in model.predict(docs).collect()}
     assert [found[n] for n in (1, 2, 3, 4)] == [("und", 0)] * 3 + [("bb", 0.75)]
     kept = keep_identified(docs, model)
