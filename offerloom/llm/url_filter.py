@@ -7,6 +7,7 @@ hosts against the links: it reaches those who link to them (Krishnan and Raj, 20
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,16 +46,20 @@ class Rule(NamedTuple):
 class Propagation:
     """Each seed starts with a score of 1, and a host passes on ``damping`` of what it gets, in equal parts.
 
-    It ends when neither walk has more than ``tolerance`` left to pass on, summed over all hosts, or after
-    ``most_steps``. A host that is no seed is blocked if its distrust is at least ``least_distrust`` and exceeds its
-    trust.
+    It ends when neither walk has more than ``tolerance`` of one seed's score left to pass on, summed over all hosts;
+    ``most_steps`` can confine it to that distance from the seeds. A host that is no seed is blocked if its distrust is
+    at least ``least_distrust`` and exceeds its trust, so equal scores allow it.
     """
 
     damping: float = 0.85
-    most_steps: int = 20
+    most_steps: int | None = None
     tolerance: float = 1e-3
     least_distrust: float = 0.05
 
+    def __post_init__(self):
+        if self.most_steps is None and not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("the walk would never end: damping must be under 1, and the tolerance positive")
+
 
 def judge_urls(
     pages: DataFrame,
@@ -149,13 +154,13 @@ def _propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation, wor
 
     state = pick(degrees.table, "kind", "host", "degree", score="0D")
     arrivals = pick(seeds, "kind", "host", gain="1D")
-    for _ in range(propagation.most_steps + 1):
+    for step in count():
         held = pick(state, "kind", "host", "degree", "score", gain="0D")
         both = held.unionByName(pick(arrivals, "kind", "host", "gain", degree="0L", score="gain"))
         sums = named(degree="max(degree)", score="sum(score)", gain="sum(gain)")
         state = work.save(both.groupBy("kind", "host").agg(*sums))
         moving = state.where("degree > 0").groupBy("kind").agg(*named(gain="sum(gain)"))
-        if moving.where(f"gain > {literal(propagation.tolerance)}").isEmpty():
+        if step == propagation.most_steps or moving.where(f"gain > {literal(propagation.tolerance)}").isEmpty():
             break
         senders = derive(state.where("degree > 0 AND gain > 0"), slice=f"explode(sequence(0L, {slices} - 1))")
         sent = senders.join(edges, ["kind", "host", "slice"])

@@ -67,6 +67,16 @@ def test_a_score_spread_thinly_over_many_hosts_moves_on(spark):
     assert (hub.distrust, hub.verdict) == (pytest.approx(0.85**2), "block")
 
 
+def test_the_walk_goes_on_until_it_fades_and_equal_scores_allow(spark):
+    links = [("1", f"spam{n}") for n in range(10)] + [(str(n + 1), str(n)) for n in range(1, 21)]
+    links += [("good", "torn"), ("torn", "spam10")]
+    seeds = [("good", "allow"), *((f"spam{n}", "block") for n in range(11))]
+    seeds = table(spark, seeds, "host string, verdict string")
+    verdicts = host_verdicts(table(spark, links, "source string, target string"), seeds)
+    found = {row.host: row[1:] for row in verdicts.collect()}
+    assert found["21"] == (0, pytest.approx(10 * 0.85**21), "block") and found["torn"] == (0.85, 0.85, "allow")
+
+
 def test_hosts_that_feed_spam_are_blocked_unless_trusted_or_ruled(spark):
     def linking(*hosts):
         return "".join(f'<a href="http://{host}/">x</a>' for host in hosts)
