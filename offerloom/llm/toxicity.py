@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +43,6 @@ UNPENALISED = 10.0
 SHORT_TEXT = 100
 # Mostly ridge, so that related terms share the weight, and each of them alone still counts.
 L1_SHARE = 0.3
-ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -55,7 +54,6 @@ class ToxicityTraining:
     """
 
     docs_per_class: int = 5_000
-    most_terms: int = 2_000
     identity_terms: Sequence[str] = IDENTITY_TERMS
     swaps_per_sentence: int = 4
     pairing: float = 1.0
@@ -96,7 +94,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1; of conflicting labels, 1 holds.
 
-    Without both labels there is nothing to tell apart, and every text scores the smoothed share of toxic ones.
+    Without both labels there is nothing to tell apart, and every text scores the smoothed share of toxic ones. Of
+    several rows with one id, only the text that sorts last is learnt from.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     chosen = sample_per_class(marks.join(docs, "doc_id", "left_semi"), "doc_id", "label", training.docs_per_class)
@@ -108,7 +107,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
         if not clean or not toxic:
             return ToxicityModel(bias=math.log((toxic + 0.1) / (clean + 0.9)))
 
-        terms = _telling_terms(work.save(_term_counts(sample)), training.most_terms)
+        terms = _telling_terms(work.save(_term_counts(sample)))
         sampled = classes[0].n + classes[1].n
         weight = f"class_size / if(label = 1, {classes[1].n}, {classes[0].n}) * {sampled} / {clean + toxic}"
         rows = pick(sample, "text", "label", other="string(NULL)", weight=weight)
@@ -186,8 +185,8 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(*named(clean="double(sum(clean))", toxic="double(sum(toxic))"))
 
 
-def _telling_terms(counts: DataFrame, most: int) -> list[str]:
-    """The terms most strongly associated with toxic documents.
+def _telling_terms(counts: DataFrame) -> list[str]:
+    """All terms of the sample that are significantly associated with toxic documents.
 
     Terms that lean the other way are no features: harmless text must not outweigh abuse in a long document.
     """
@@ -199,27 +198,29 @@ def _telling_terms(counts: DataFrame, most: int) -> list[str]:
     )
     lift = f"(toxic + 0.5) / (clean + 0.5) * (1 - {usual}) / {usual}"
     telling = derive(counts, g=f"2 * {total(surprises)}").where(f"toxic > 1 AND {lift} >= {LEAST_LIFT}")
-    return [row.term for row in telling.where(f"g >= {LEAST_G}").orderBy(F.desc("g"), "term").limit(most).collect()]
+    return [row.term for row in telling.where(f"g >= {LEAST_G}").orderBy(F.desc("g"), "term").collect()]
 
 
 def _feature_rows(rows: DataFrame, terms: list[str]) -> DataFrame:
     """The features of ``text``, less those of ``other`` if there is one. The bias comes last, and cancels in a pair."""
     known = pa.array(terms, pa.string())
+    width, fields = len(terms) + 2, VectorUDT.sqlType().names
 
-    def features(texts: pa.Array) -> np.ndarray:
-        words = Words.of_letters(texts)
-        matrix = np.zeros((len(texts), len(terms) + 2), np.float32)
-        places, columns, values = _term_values(words, known)
-        matrix[places, columns], matrix[:, -2], matrix[:, -1] = values, _length(words), UNPENALISED
-        return matrix
+    def entries(texts: pa.Array, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, each = Words.of_letters(texts), np.arange(len(texts))
+        owners, columns, values = _term_values(words, known)
+        cells = np.concatenate([owners * width + columns, (each + 1) * width - 2, (each + 1) * width - 1])
+        return cells, np.concatenate([values, _length(words), np.full(len(texts), UNPENALISED)]) * signs[cells // width]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[some] for batch in batches for some in chunks(batch["text"])):
-            for part in (chunk.slice(start, ROWS_AT_ONCE) for start in range(0, len(chunk), ROWS_AT_ONCE)):
-                is_pair = part["other"].is_valid().to_numpy(zero_copy_only=False)
-                matrix = features(part["text"]) - features(part["other"]) * is_pair[:, None]
-                vectors = pa.array(list(matrix), pa.list_(pa.float32()))
-                yield pa.record_batch({"label": part["label"], "weight": part["weight"], "features": vectors})
-
-    converted = rows.mapInArrow(convert, "label int, weight double, features array<float>")
-    return converted.withColumn("features", array_to_vector("features"))
+        for part in (batch[some] for batch in batches for some in chunks(batch["text"])):
+            signs = np.ones(len(part)), -1.0 * part["other"].is_valid().to_numpy(zero_copy_only=False)
+            cells, values = map(np.concatenate, zip(*map(entries, (part["text"], part["other"]), signs)))
+            cells, cell_of = np.unique(cells, return_inverse=True)
+            starts = np.searchsorted(cells, np.arange(len(part) + 1) * width).astype(np.int32)
+            lists = (cells % width).astype(np.int32), np.bincount(cell_of, values)
+            is_dense, sizes = np.zeros(len(part), np.int8), np.full(len(part), width, np.int32)
+            sparse = [is_dense, sizes, *(pa.ListArray.from_arrays(starts, flat) for flat in lists)]
+            yield part.select(["label", "weight"]).append_column("features", pa.StructArray.from_arrays(sparse, fields))
+
+    return rows.mapInArrow(convert, rows.select("label", "weight").schema.add("features", VectorUDT()))

@@ -1,9 +1,14 @@
 """Held-out accuracy, and what the counterfactual pairs do. The abusive sentences are made up for the test."""
 
+import math
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from offerloom.llm.toxicity import IDENTITY_TERMS, ToxicityTraining, counterfactual_pairs, fit_toxicity
-from tests.llm.made_up import prose, table, with_clashing_columns
+from offerloom.llm.toxicity import IDENTITY_TERMS, ToxicityModel, ToxicityTraining, counterfactual_pairs, fit_toxicity
+from tests.llm.made_up import prose, table, with_clashing_columns, words
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ("blorf", "snarg", "grumbo", "wretchit", "zonkle")
@@ -36,6 +41,52 @@ def test_unseen_sentences_are_classified(spark, model):
     assert [score >= 0.5 for score in scores(spark, model, map(sentence, unseen))] == [n % 4 == 0 for n in unseen]
 
 
+def terms_of(tokens) -> Counter:
+    return Counter(term for word in tokens for term in [word, *(f"{word[:n]}*" for n in range(3, 9) if len(word) >= n)])
+
+
+def brute_force(texts: list[str], labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Choose terms by the G-test, fit the elastic net by proximal gradient steps, and score the same texts."""
+    tokens = [re.findall("[a-z]+", text.lower()) for text in texts]
+    sides = ([word for own, label in zip(tokens, labels) if label == side for word in set(own)] for side in (0, 1))
+    clean, toxic = map(terms_of, sides)
+    sizes = [sum(count for term, count in side.items() if "*" not in term) for side in (clean, toxic)]
+    usual = (sizes[1] + 1) / (sum(sizes) + 2)
+
+    def is_telling(good: int, bad: int) -> bool:
+        g = 2 * sum(n * math.log(n / (good + bad) / share) for n, share in ((bad, usual), (good, 1 - usual)) if n)
+        return bad > 1 and g >= 15 and (bad + 0.5) / (good + 0.5) * (1 - usual) / usual >= 6
+
+    terms = [term for term in toxic if is_telling(clean[term], toxic[term])]
+    counts = np.array([[found[term] for term in terms] for found in map(terms_of, tokens)])
+    lengths = np.log1p([len(own) / 100 for own in tokens])
+    design = np.column_stack([(1 + np.log(counts.clip(1))) * (counts > 0), lengths, np.full(len(texts), 10)])
+    weights, step = np.zeros(design.shape[1]), 4 / np.linalg.norm(design, 2) ** 2
+    for _ in range(40_000):
+        weights -= step * (design.T @ (1 / (1 + np.exp(-design @ weights)) - labels) + 0.7 * penalty * weights)
+        weights = np.sign(weights) * (np.abs(weights) - step * 0.3 * penalty).clip(0)
+    return 1 / (1 + np.exp(-design @ weights))
+
+
+def test_scores_without_pairs_equal_a_brute_force_fit(spark):
+    texts, labels = [sentence(n) for n in range(200)], np.array([int(n % 4 == 0) ^ (n % 23 == 0) for n in range(200)])
+    tables = table(spark, enumerate(texts)), table(spark, enumerate(labels.tolist()), LABELS)
+    model = fit_toxicity(*tables, ToxicityTraining(pairing=0, penalty=2))
+    assert scores(spark, model, texts) == pytest.approx(brute_force(texts, labels, 2), abs=0.005)
+
+
+def test_no_significant_term_is_left_out(spark):
+    insults = sorted(set(words(2_600, 1, "qrstuvwxyz")))
+    docs = [(n, " ".join(insults) if n < 8 else prose(3_000, n, "abcdefgh")) for n in range(40)]
+    labels = table(spark, [(n, int(n < 8)) for n in range(40)], LABELS)
+    model = fit_toxicity(table(spark, docs), labels, ToxicityTraining(penalty=0, most_iterations=5))
+    assert len(insults) > 2_000 and set(insults) < set(model.terms)
+
+
+def test_a_model_that_knows_nothing_scores_a_half(spark):
+    assert scores(spark, ToxicityModel(), ["any text", None]) == [0.5, 0.5]
+
+
 def test_pairing_removes_false_positives_on_neutral_mentions(spark, labelled, model):
     neutral = [f"my neighbour is {term} and grows very fine roses in the garden" for term in ("deaf", "canadian")]
     *plain, empty = scores(spark, fit_toxicity(*labelled, ToxicityTraining(pairing=0)), [*neutral, ""])
