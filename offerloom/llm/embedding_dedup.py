@@ -1,26 +1,25 @@
 """Finding near-duplicate embeddings: the edges of a neighbour graph that reach a cosine threshold.
 
 Equal vectors become one node. NN-descent builds the graph, and a brute-force search for some of the nodes audits it;
-while recall is short, descent goes on from new trees. A crowd of near copies fills even the largest neighbour lists,
-so there the lists are enlarged to the whole component: its links are counted exactly, and never listed. Full lists
-can also hide the few links between two crowds, so crowds that lie close enough are compared directly.
+while recall is short, descent goes on from new trees, and in the end all pairs are compared. A crowd of near copies
+fills even the largest neighbour lists, so there the lists are enlarged to the whole component: its links are counted
+exactly, and never listed. Full lists can also hide the few links between two crowds, so crowds that lie close enough
+are compared directly.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, literal, named, pick, rows_of
 from offerloom.llm.components import connected_components
 from offerloom.llm.frames import Workspace, broadcast_if_small
-from offerloom.llm.nn_descent import Descent, descend, directions, seed_graph
+from offerloom.llm.nn_descent import Descent, descend, directions, exact_graph, seed_graph
 from offerloom.operators.lookup import Lookup
 
 TILE_SIDE = 1_024
@@ -34,8 +33,12 @@ IS_COMPARABLE = (
 
 @dataclass(frozen=True)
 class Audit:
-    """``probes`` nodes, chosen by hash, are compared with all nodes. Descent is tried up to ``attempts`` times."""
+    """The rows whose id is a multiple of ``every``, and about ``probes`` more, are compared with all rows.
 
+    Descent is tried up to ``attempts`` times to reach ``least_recall`` on them; after that, the exact graph is built.
+    """
+
+    every: int = 100
     probes: int = 2_000
     least_recall: float = 0.99
     attempts: int = 4
@@ -46,25 +49,29 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent(), au
 
     Rows link only if their labels are equal and their vectors equally long. A row whose label is null, or whose
     vector is null, empty, zero or has a null or non-finite component, links with nothing. A component is named after
-    its smallest id, which is kept. Repeated rows link with one another; a row without an id is never kept.
+    its smallest id, which is kept. Repeated rows link with one another; a row without an id is never kept. A cosine
+    equal to the threshold links. The recall is null if no probe has a partner to measure it by.
     """
     pool = "size(embedding) || ' ' || string(label)"
     digest = f"if({IS_COMPARABLE}, struct({pool} AS pool, xxhash64(embedding) AS x, xxhash64(1, embedding) AS y), NULL)"
     keyed = pick(embeddings, "vec_id", vector="embedding", digest=digest)
     with Workspace(embeddings.sparkSession, "embeddings") as work:
         distinct = keyed.where("digest IS NOT NULL").groupBy("digest", "vector")
-        distinct = distinct.agg(*named(copies="count(*)", first_id="min(vec_id)"))
+        is_probe = f"any(try_cast(vec_id AS BIGINT) % {audit.every} = 0)"
+        distinct = distinct.agg(*named(copies="count(*)", first_id="min(vec_id)", is_probe=is_probe))
         nodes = work.save(derive(distinct, pool="digest.pool", node="monotonically_increasing_id()"))
 
-        graph = None
-        for attempt in range(audit.attempts):
-            graph = descend(nodes, seed_graph(nodes, graph, descent, attempt), descent, work)
+        truth, graph = work.save(_partners_of_probes(nodes, descent.threshold, audit.probes)), None
+        for attempt in range(audit.attempts + 1):
+            if attempt < audit.attempts:
+                graph = descend(nodes, seed_graph(nodes, graph, descent, attempt), descent, work)
+            else:
+                logging.getLogger(__name__).warning("the recall of NN-descent stays short; comparing all pairs")
+                graph = work.save(exact_graph(nodes, descent))
             linked = work.save(_count_links(nodes, graph.where(descent.is_link), descent, work))
-            recall = _audited_recall(nodes, linked, descent.threshold, audit.probes, attempt)
-            if recall >= audit.least_recall:
+            recall = truth.join(linked, "node", "left").selectExpr("avg(coalesce(partners, 0) / actual)").first()[0]
+            if recall is None or recall >= audit.least_recall:
                 break
-        else:
-            logging.getLogger(__name__).warning("the neighbour graph has a recall of only %.3f", recall)
 
         placed = derive(nodes.drop("vector").join(linked, "node", "left"), component="coalesce(component, node)")
         placed = derive(placed, n_links="copies - 1 + coalesce(partners, 0)").where("n_links > 0")
@@ -73,7 +80,7 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent(), au
         rows = Lookup(results, ["digest"], "copies").attach(keyed.where("digest IS NOT NULL").drop("vector"))
         rows = rows.unionByName(keyed.where("digest IS NULL").select("vec_id"), allowMissingColumns=True)
     rows = pick(rows, "vec_id", n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, vec_id)")
-    return derive(rows, kept="coalesce(vec_id = component_id, false)", audited_recall=literal(float(recall)))
+    return derive(rows, kept="coalesce(vec_id = component_id, false)", audited_recall=f"double({literal(recall)})")
 
 
 def _count_links(nodes: DataFrame, links: DataFrame, descent: Descent, work: Workspace) -> DataFrame:
@@ -217,21 +224,21 @@ def _centre_cosine() -> str:
     return f"nanvl(try_divide({dot('vector', 'centre')}, {lengths}), NULL)"
 
 
-def _audited_recall(nodes: DataFrame, linked: DataFrame, threshold: float, n_probes: int, attempt: int) -> float:
-    """The mean share of its true partners that a probe was given, over the probes that have any; 1 if none has."""
-    columns = nodes.select("node", "pool", "vector", "copies")
-    probes = columns.orderBy(F.expr(f"xxhash64({attempt}, pool, vector)")).limit(n_probes).toArrow()
-    pools = {pool: probes.filter(pc.equal(probes["pool"], pool)) for pool in probes["pool"].unique().to_pylist()}
-    pools = {pool: (rows["node"].to_numpy(), directions(rows["vector"])) for pool, rows in pools.items()}
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(start, TILE_SIDE) for batch in batches for start in range(0, len(batch), TILE_SIDE)):
-            for pool in pools.keys() & block["pool"].unique().to_pylist():
-                (probe, unit), rows = pools[pool], block.filter(pc.equal(block["pool"], pool))
-                is_other = probe[:, None] != rows["node"].to_numpy()
-                is_link = (unit @ directions(rows["vector"]).T >= threshold) & is_other
-                partners = is_link @ rows["copies"].to_numpy()
-                yield pa.record_batch({"node": probe[partners > 0], "actual": partners[partners > 0]})
-
-    truth = columns.mapInArrow(search, "node bigint, actual bigint").groupBy("node").agg(*named(actual="sum(actual)"))
-    return truth.join(linked, "node", "left").selectExpr("coalesce(avg(coalesce(partners, 0) / actual), 1D)").first()[0]
+def _partners_of_probes(nodes: DataFrame, threshold: float, more_probes: int) -> DataFrame:
+    """``node`` and ``actual`` number of partners of each probe that has any, by comparing in tiles."""
+    drawn = f"pmod(xxhash64(pool, vector), {max(nodes.count(), 1)}) < {more_probes}"
+    nodes = pick(nodes, "node", "pool", "vector", "copies", is_probe=f"coalesce(is_probe, false) OR {drawn}")
+    sides = named(tile_rows=f"ceil(count_if(is_probe) / {4 * TILE_SIDE})", tile_columns=f"ceil(count(*) / {TILE_SIDE})")
+    shaped = Lookup(nodes.groupBy("pool").agg(*sides), ["pool"], "tile_columns").attach(nodes).where("tile_rows > 0")
+    own, every = "pmod(xxhash64(node), {})".format, "explode(sequence(0L, {} - 1))".format
+    probes = derive(shaped.where("is_probe"), tile_row=own("tile_rows"), tile_column=every("tile_columns"))
+    others = derive(shaped, is_probe="false", tile_row=every("tile_rows"), tile_column=own("tile_columns"))
+
+    def count(tile: pa.Table) -> pa.Table:
+        node, copies, asks = (tile[name].to_numpy() for name in ("node", "copies", "is_probe"))
+        unit = directions(tile["vector"])
+        partners = ((unit[asks] @ unit[~asks].T >= threshold) & (node[asks, None] != node[~asks])) @ copies[~asks]
+        return pa.table({"node": node[asks], "actual": partners}).filter(partners > 0)
+
+    tiles = probes.unionByName(others).groupBy("pool", "tile_row", "tile_column")
+    return tiles.applyInArrow(count, "node bigint, actual bigint").groupBy("node").agg(*named(actual="sum(actual)"))

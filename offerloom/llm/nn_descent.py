@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, named, pick, rows_of
 from offerloom.llm.frames import Workspace
+from offerloom.operators.lookup import Lookup
 
 EDGES = "node bigint, neighbor bigint, cosine double"
 CODE_BITS = 62
 BRIDGES = 2
+NODES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,17 @@ def seed_graph(nodes: DataFrame, graph: DataFrame | None, descent: Descent, atte
     return _keep_best(met if graph is None else met.unionByName(graph.select(met.columns)), descent)
 
 
+def exact_graph(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The true lists, from a meeting of every two blocks of a pool. The work grows with the square of the pool."""
+    pools = Lookup(nodes.groupBy("pool").agg(*named(blocks=f"ceil(count(*) / {NODES_PER_BLOCK})")), ["pool"], "blocks")
+    blocks = {"block": "pmod(xxhash64(node), blocks)", "other": "explode(sequence(0L, blocks - 1))"}
+    guests = derive(pools.attach(nodes), blocks)
+    meeting = "concat_ws(' ', least(block, other), greatest(block, other), pool)"
+    guests = pick(guests, "node", "vector", meeting=meeting, room=str(descent.most_neighbors), worst="-2D")
+    seated = guests.repartition("meeting").sortWithinPartitions("meeting")
+    return _keep_best(_introduce(seated, 3 * NODES_PER_BLOCK, descent.threshold).where(descent.is_link), descent)
+
+
 def descend(nodes: DataFrame, graph: DataFrame, descent: Descent, work: Workspace) -> DataFrame:
     """Refine the graph by neighbours-of-neighbours joins until they find no more links."""
     graph, is_listed_link = work.save(graph), f"{descent.is_link} AND place <= room"

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from offerloom.llm import embedding_dedup
+from offerloom.llm import embedding_dedup, nn_descent
 from offerloom.llm.embedding_dedup import Audit, embedding_components
 from offerloom.llm.frames import Workspace
 from offerloom.llm.nn_descent import Descent, descend, seed_graph
@@ -71,12 +71,22 @@ def test_descent_finds_what_a_poor_start_missed_and_enlarges_full_lists(spark):
         assert descend(nodes, start, poor, work).where(poor.is_link).count() >= 0.99 * 240 * 11
 
 
-def test_the_audit_reports_missed_links(spark, caplog):
+def test_the_audit_reports_missed_links_and_a_short_recall_ends_in_the_exact_graph(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "NODES_PER_BLOCK", 60)
     vectors = clustered([12] * 20, noise=0.05, seed=1)
     rows = table(spark, ((n, vector, 0) for n, vector in enumerate(vectors.tolist())), VECTORS)
-    found = embedding_components(rows, Descent(trees=1, leaf_size=1, most_steps=0), Audit(attempts=1)).collect()
+    poor = Descent(trees=1, leaf_size=1, most_steps=0)
+    found = embedding_components(rows, poor, Audit(least_recall=0)).collect()
     assert abs(found[0].audited_recall - sum(row.n_links for row in found) / (240 * 11)) < 1e-9
-    assert "recall of only" in caplog.text
+    assert found[0].audited_recall < 0.5
+    found = embedding_components(rows, poor, Audit(probes=0, attempts=1))
+    assert sorted(found.collect()) == [(n, 11, n - n % 12, n % 12 == 0, 1.0) for n in range(240)]
+
+
+def test_a_cosine_at_the_threshold_links_and_recall_needs_evidence(spark):
+    rows = table(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0] * 4, 0)], VECTORS)
+    found = embedding_components(rows, Descent(threshold=0.5), Audit(probes=0))
+    assert sorted(found.collect()) == [(1, 1, 1, True, None), (2, 1, 1, False, None)]
 
 
 def test_odd_rows(spark):
