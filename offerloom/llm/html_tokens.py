@@ -1,10 +1,11 @@
-"""Reading one page as a sequence of tags and runs of words, each with the features that decide its weight.
+"""Reading one page as a sequence of tags and runs of words, with the elements that hold them.
 
 Parsing is lenient and takes linear time: tags may be unclosed, stray or cut off.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from html import unescape
 from itertools import zip_longest
 from typing import NamedTuple
@@ -24,59 +25,46 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article body center div form html main td".split())
 ENDED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# Inline elements that may hold blocks of their own.
+WIDGETS = frozenset("audio button canvas iframe label noscript object select svg template video".split())
 
-# Elements, and words in an id, class or role, that mark page furniture instead of the article.
-CHROME_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object select svg template "
-    "video".split()
-)
-CHROME_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class that starts with one of these describes the page, as in "has-sidebar", and not its own element.
-MODIFIERS = frozenset("category has no tag with without".split())
-MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
-HEADLINE_BONUS = 3
-ARTICLE_LENGTH = 60
+NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # In scripts without spaces, so many characters count as a word.
 LONG_WORD = 12
 
 
 class Element:
-    """An element, with counts of what it holds. ``block`` is the nearest element around it that is not inline."""
+    """An element, with counts of what it holds. ``block`` is the nearest element around it that is not inline.
 
-    def __init__(self, name: str, hint: str, parent: "Element | None"):
-        self.name, self.hint, self.parent = name, hint, parent
+    ``names`` has the lower-case words of its id, of each class and of its role. ``declares`` is ``article`` or ``main``
+    if the markup says that it is one.
+    """
+
+    def __init__(self, name: str, attributes: str, parent: "Element | None", number: int):
+        values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)} if attributes else {}
+        labels = " ".join(values.get(key, "") for key in ("id", "class", "role")).split() if values else ()
+        self.name, self.parent, self.number = name, parent, number
+        self.names = [[word.lower() for word in NAME_WORD.findall(label)] for label in labels]
+        self.declares = next((part for part in ("main", "article") if part in (name, values.get("role"))), None)
+        self.is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
         self.block = self if name in BLOCKS else parent.block
-        self.in_link = name == "a" and hint != "anchor" or bool(parent and parent.in_link)
+        self.in_link = name == "a" and "href" in values or bool(parent and parent.in_link)
+        self.in_article = self.declares == "article" or bool(parent and parent.in_article)
         self.words = self.link_words = self.links = 0
-        self.has_headline, self.has_main, self.has_breaks = name == "h1", hint == "main", False
-        self.is_chrome = False
+        self.has_headline, self.has_main, self.has_breaks = name == "h1", self.declares == "main", False
+        self.has_paragraph = name == "p"
 
     @property
     def prose_words(self) -> int:
         return self.words - self.link_words
 
-    def is_menu(self) -> bool:
-        """Several links with little between them, or a box that holds nothing but a link."""
-        if self.hint or self.has_headline:
-            return False
-        if self.links >= MENU_LINKS:
-            return self.link_words >= MENU_LINK_SHARE * self.words
-        return self.name == "div" and self.link_words == self.words > 0
-
-    def wraps_article(self, page: "Element") -> bool:
-        holds_much = self.prose_words >= ARTICLE_LENGTH or 2 * self.prose_words > page.prose_words
-        if self.has_headline and holds_much and self.name != "header":
-            return True
-        return self.has_main or self.name == "form" and self.prose_words == page.prose_words >= ARTICLE_LENGTH
+    def lineage(self) -> Iterator["Element"]:
+        """The element and all around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Token(NamedTuple):
@@ -89,13 +77,13 @@ class Token(NamedTuple):
 
 
 class Page:
-    """The tokens of a page, and the elements in which its article may lie."""
+    """The tokens and the elements of a page, each in reading order."""
 
     def __init__(self, html: str | None):
-        self.elements = [Element("html", "", None)]
+        self.elements = [Element("html", "", None, 0)]
         self.tokens: list[Token] = []
         self._parse(html or "")
-        self._find_chrome()
+        self._add_up()
 
     def _parse(self, html: str) -> None:
         top, open_names = self.elements[0], Counter()
@@ -123,8 +111,8 @@ class Page:
             elif not slash or name in ("p", "br"):
                 if _is_ended_by(top, name):
                     close_through(top.block)
-                is_literal = name in HEADINGS or open_names["pre"] or open_names["code"]
-                element = Element(name, "" if is_literal else _hint(name, attributes, open_names["article"] > 0), top)
+                is_literal = name in HEADINGS or name in ("html", "body") or open_names["pre"] or open_names["code"]
+                element = Element(name, "" if is_literal else attributes, top, len(self.elements))
                 self.elements.append(element)
                 self.tokens.append(Token(f"<{name}", element))
                 top.block.has_breaks |= name == "br" or name in BLOCKS
@@ -140,113 +128,40 @@ class Page:
             element.words += words
             element.link_words += words * element.in_link
 
-    def _find_chrome(self) -> None:
-        """Mark furniture and lists of links. A wrapper of the whole article is not furniture, whatever it is called."""
-        root, *others = self.elements
-        for element in reversed(others):
+    def _add_up(self) -> None:
+        for element in reversed(self.elements[1:]):
             parent = element.parent
             parent.words += element.words
             parent.link_words += element.link_words
             parent.links += element.links + (element.name == "a")
             parent.has_headline |= element.has_headline
             parent.has_main |= element.has_main
-        for element in others:
-            is_furniture = (element.hint == "chrome" or element.is_menu()) and not element.wraps_article(root)
-            element.is_chrome = element.parent.is_chrome or is_furniture
-
-    def _readable(self) -> list[Token]:
-        return [token for token in self.tokens if token.words and not token.element.is_chrome and token.kind != "link"]
-
-    def densest(self) -> Element:
-        """The container whose own paragraphs have the most words; one at the headline is preferred."""
-        container = {}
-        for element in self.elements:
-            is_paragraph = element.name in ("div", "td") and not element.has_breaks
-            holds_paragraphs = element.name in CONTAINERS and not is_paragraph
-            container[element] = element if holds_paragraphs else container[element.parent]
-        words, headline = Counter(), None
-        for token in self._readable():
-            words[container[token.element]] += token.words
-            headline = headline or (container[token.element] if token.kind == "h1" else None)
-
-        def score(element: Element) -> int:
-            return words[element] * (HEADLINE_BONUS if headline and headline in (element, element.parent) else 1)
-
-        return max(words, key=score, default=self.elements[0])
-
-    def marked(self) -> Element | None:
-        """The element that the page itself declares as its article or main part, if there is one."""
-        declared = [e for e in self.elements if e.hint in ("article", "main") and e.words and not e.is_chrome]
-        articles = [element for element in declared if element.hint == "article"]
-        for candidates in ([element for element in articles if element.has_headline], articles):
-            if len(candidates) == 1:
-                return candidates[0]
-        element, declared = self.densest() if declared else None, set(declared)
-        while element and element not in declared:
-            element = element.parent
-        return element
-
-    def zones(self, marked: Element | None) -> list[str]:
-        """Each token's zone: ``marked`` or ``unmarked``, without a marked element ``dense`` or ``sparse``.
-
-        Furniture is an ``inset`` within that element and ``chrome`` outside it. The element's own tags lie outside.
-        """
-        focus, inner, outer = (marked, "marked", "unmarked") if marked else (self.densest(), "dense", "sparse")
-        zone = {None: outer}
-        for element in self.elements:
-            is_inside = element is focus or zone[element.parent] in (inner, "inset")
-            if element.is_chrome:
-                zone[element] = "inset" if is_inside else "chrome"
-            else:
-                zone[element] = inner if is_inside else outer
-        return [outer if element is focus and text is None else zone[element] for _, element, text, _ in self.tokens]
+            parent.has_paragraph |= element.has_paragraph
 
 
 def _is_ended_by(top: Element, name: str) -> bool:
     """Whether a start tag implies the end of the open block, as the next paragraph or list item does."""
-    if top.hint == "chrome" and top is not top.block:
+    if top.name in WIDGETS or top.is_hidden and top is not top.block:
         return False
     holds_only_text = top.block.name == "p" or top.block.name in HEADINGS
     return holds_only_text and name in BLOCKS or top.block.name in ENDED_BY_SIBLING.get(name, ())
 
 
-def _hint(name: str, attributes: str, in_article: bool) -> str:
-    """What a start tag says about its element: ``page``, ``main``, ``article``, ``chrome``, ``anchor`` or nothing."""
-    if name in ("html", "body"):
-        return "page"
-    values = {key: "".join(value) for key, *value in ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return "chrome"
-    if name == "main" or values.get("role") == "main":
-        return "main"
-    names = " ".join(values.get(key, "") for key in ("id", "class", "role")).split() if values else ()
-    parts = (re.findall("[a-z]+", one) for one in names)
-    words = {word for part in parts if not MODIFIERS.intersection(part[:1]) for word in part}
-    clues = words & CHROME_WORDS | {name} & CHROME_TAGS
-    if in_article or words & ARTICLE_WORDS:
-        clues.discard("header")
-    if clues:
-        return "chrome"
-    if name == "article" or values.get("role") == "article":
-        return "article"
-    return "anchor" if name == "a" and "href" not in values else ""
-
-
-def blocks(tokens: list[Token]) -> list[tuple[str, range]]:
-    """The text of each block outside furniture, with single spaces, and the places of its tokens.
+def blocks(tokens: list[Token], skipped: Container[Element] = ()) -> list[tuple[str, range]]:
+    """The text of each block outside the ``skipped`` elements, with single spaces, and the places of its tokens.
 
     A block ends at any tag that is not inline, and at two line breaks in a row.
     """
     found, parts, start, after_break = [], [], 0, False
     for place, token in enumerate([*tokens, None]):
         if token and token.text is not None:
-            if not token.element.is_chrome:
+            if token.element not in skipped:
                 parts.append(token.text)
             after_break &= not token.words
         elif token and token.kind == "<br" and not after_break:
             parts.append(" ")
             after_break = True
-        elif not token or token.kind == "<br" or token.element.name in BLOCKS and not token.element.parent.is_chrome:
+        elif not token or token.kind == "<br" or token.element.name in BLOCKS and token.element.parent not in skipped:
             if text := " ".join("".join(parts).split()):
                 found.append((text, range(start, place)))
             parts, start, after_break = [], place + 1, False

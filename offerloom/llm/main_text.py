@@ -1,9 +1,12 @@
 """Extracting the article of a web page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Words score above zero and tags below, by how often their like lies within the article on labelled pages. One linear
-scan finds the run of tokens with the highest total. Furniture that interrupts that run is left out of its text.
+Words score above zero and tags below, by how often their like lies within the article on labelled pages. The same pages
+teach which tags and names mean furniture. One linear scan finds the run of tokens with the highest total, and furniture
+that interrupts that run is left out of its text.
 """
 
+import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm.frames import sample_per_class
 from offerloom.llm.html_tokens import BLOCKS, Page, blocks
+from offerloom.llm.page_layout import PRIOR_ODDS, Layout, clues
 from offerloom.llm.words import by_chunks
 
 TRAINING_PAGES = 2_000
@@ -23,15 +27,22 @@ LEAST_WEIGHT = 1e-4
 # The share of a zone's tokens taken to be content before any page is seen, and how many tokens that belief counts as.
 PRIOR_SHARES = {"marked": 0.99, "inset": 0.99, "dense": 0.95, "sparse": 0.1, "unmarked": 0.0, "chrome": 0.0}
 PRIOR_TOKENS = 20
+# A clue is judged anew once it is seen on this many pages. Labels alone never make it outweigh paragraphs of prose.
+CLUE, FEWEST_CLUE_PAGES, LARGEST_SHIFT = "clue", 10, 6.0
+DECLARATION = re.compile(r"""(?i)(</?)(?:article|main)(?=[\s/>])|(\srole\s*=\s*["']?)(?:article|main)\b""")
 NAMES = BLOCKS | {"a", "b", "br", "em", "i", "img", "span", "strong"}
 KINDS = frozenset(start + name for name in NAMES for start in ("", "<", "</")) | {"link"}
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each zone and kind of token, how many were seen within the article and in all. Without counts, the priors."""
+    """For each zone and kind of token, how many were seen within the article and in all; and the clues' log-odds.
+
+    The defaults are the priors.
+    """
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    clue_odds: Mapping[str, float] = field(default_factory=PRIOR_ODDS.copy)
 
     def weight(self, zone: str, kind: str) -> float:
         """The score of a tag, or of each word of a run."""
@@ -44,11 +55,12 @@ class TokenWeights:
     def article(self, html: str | None) -> str:
         """The text of the best-scoring run of one page."""
         page = Page(html)
-        features = [(zone, token.kind) for token, zone in zip(page.tokens, page.zones(page.marked()))]
+        layout = Layout(page, self.clue_odds)
+        features = [(zone, token.kind) for token, zone in zip(page.tokens, layout.zones(layout.marked()))]
         weights = {(zone, kind): self.weight(zone, _known_kind(kind)) for zone, kind in set(features)}
         counts = (1 if token.text is None else token.words for token in page.tokens)
         run = best_run(weights[feature] * count for feature, count in zip(features, counts))
-        return "\n\n".join(text for text, _ in blocks(page.tokens[run]))
+        return "\n\n".join(text for text, _ in blocks(page.tokens[run], layout.furniture))
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -66,25 +78,29 @@ def best_run(scores: Iterable[float]) -> slice:
 def label_by_markup(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> DataFrame:
     """``html`` and ``main_text`` of those among ``most_pages`` sampled pages that declare where their article is.
 
-    This stands in for hand-labelled pages. What it teaches carries over to pages that declare nothing.
+    This stands in for hand-labelled pages. The declaration is taken out of the ``html``, so that the label can't be
+    read off it and what it teaches carries over to pages that declare nothing.
     """
 
     def declared_text(html: str | None) -> str | None:
-        page = Page(html)
-        if not (marked := page.marked()):
+        layout = Layout(Page(html))
+        if not (marked := layout.marked()):
             return None
-        inside = [token for token, zone in zip(page.tokens, page.zones(marked)) if zone in ("marked", "inset")]
-        return "\n\n".join(text for text, _ in blocks(inside))
+        inside = [token for token, zone in zip(layout.page.tokens, layout.zones(marked)) if zone in ("marked", "inset")]
+        return "\n\n".join(text for text, _ in blocks(inside, layout.furniture))
+
+    def undeclared(html: str | None) -> str | None:
+        return html and DECLARATION.sub(r"\1\2div", html)
 
     chosen = sample_per_class(pages.select("page_id", F.lit(0).alias("any")), "page_id", "any", most_pages)
     sampled = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
-    return sampled.select("html", _per_page(declared_text)("html").alias("main_text"))
+    return sampled.select(_per_page(undeclared)("html"), _per_page(declared_text)("html")).toDF("html", "main_text")
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
-    """Count tokens within and outside the article. ``main_text`` has a block per line; pages without one are skipped.
+    """Count tokens and clues within and outside the article. ``main_text`` has a block per line.
 
-    A page that declares its article counts twice: as it is, and as if it did not.
+    Pages without one are skipped. A page that declares its article counts twice: as it is, and as if it did not.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +108,11 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
         for html, main_text in (pair for batch in batches for pair in zip(batch["html"], batch["main_text"])):
             if main_text.as_py():
                 page = Page(html.as_py())
-                for marked in {page.marked(), None}:
-                    zones = page.zones(marked)
-                    article = _article_places(page, zones, main_text.as_py())
+                layout, wanted = Layout(page), {" ".join(line.split()) for line in main_text.as_py().splitlines()}
+                counts.update((CLUE, *verdict) for verdict in _clue_verdicts(layout, wanted).items())
+                for marked in {layout.marked(), None}:
+                    zones = layout.zones(marked)
+                    article = _article_places(layout, zones, wanted)
                     counts.update(
                         (zone, _known_kind(token.kind), place in article)
                         for place, (token, zone) in enumerate(zip(page.tokens, zones))
@@ -103,15 +121,23 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
             yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["zone", "kind", "within", "n"])
 
     counted = labelled.select("html", "main_text").mapInArrow(count, "zone string, kind string, within boolean, n long")
-    totals = counted.groupBy("zone", "kind").agg(F.expr("sum(if(within, n, 0))"), F.sum("n")).collect()
-    return TokenWeights({(zone, kind): (within, seen) for zone, kind, within, seen in totals})
+    totals = counted.groupBy("zone", "kind").agg(F.expr("sum(if(within, n, 0))"), F.sum("n").alias("seen"))
+    tokens, odds = {}, dict(PRIOR_ODDS)
+    for zone, kind, within, seen in totals.where(f"zone != '{CLUE}' OR seen >= {FEWEST_CLUE_PAGES}").collect():
+        if zone == CLUE:
+            shift = math.log((seen - within + 1) / (within + 1))
+            odds[kind] = odds.get(kind, 0) + max(-LARGEST_SHIFT, min(shift, LARGEST_SHIFT))
+        else:
+            tokens[zone, kind] = within, seen
+    return TokenWeights(tokens, odds)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """``pages`` with the ``text`` of each page's article in place of ``html``.
 
     References are decoded, white space within a block becomes one space, and blocks are joined by an empty line. A
-    page that is null, empty or all furniture has the empty text. Each row is read whole and on its own.
+    page that is null, empty or all furniture has the empty text. Each row is read whole and on its own. Of runs with
+    the same score, the first is taken.
     """
     return pages.withColumn("text", _per_page(weights.article)("html")).drop("html")
 
@@ -121,10 +147,27 @@ def _known_kind(kind: str) -> str:
     return kind if kind in KINDS else "<other" if kind.startswith("<") else "other"
 
 
-def _article_places(page: Page, zones: list[str], main_text: str) -> range:
+def _clue_verdicts(layout: Layout, wanted: set[str]) -> dict[str, bool]:
+    """For each clue on a page, whether any element that has it holds some of the ``wanted`` blocks."""
+    tokens = layout.page.tokens
+    spans = (span for text, span in blocks(tokens, layout.furniture) if text in wanted)
+    holders = {tokens[place].element for span in spans for place in span if tokens[place].words} - layout.furniture
+    # Labelled paragraphs count even where the priors took them for furniture.
+    spans = (span for text, span in blocks(tokens) if text in wanted)
+    holders.update(tokens[place].element for span in spans for place in span if tokens[place].kind == "p")
+    verdicts = {}
+    for element in reversed(layout.page.elements):
+        if element in holders:
+            holders.add(element.parent)
+        for clue in clues(element) if element.words else ():
+            verdicts[clue] = verdicts.get(clue, False) or element in holders
+    return verdicts
+
+
+def _article_places(layout: Layout, zones: list[str], wanted: set[str]) -> range:
     """The run of tokens that best matches the labelled text, with the tags that open its start and close its end."""
-    wanted = {" ".join(line.split()) for line in main_text.splitlines()}
-    found = blocks(page.tokens)
+    page = layout.page
+    found = blocks(page.tokens, layout.furniture)
     matched = found[best_run(len(text) if text in wanted else -len(text) for text, _ in found)]
     if not matched:
         return range(0)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from offerloom.llm.html_tokens import Page, blocks
 from offerloom.llm.main_text import TokenWeights, best_run, extract_main_text, fit_token_weights, label_by_markup
+from offerloom.llm.page_layout import Layout
 from tests.llm.made_up import prose, table, with_clashing_columns, words
 
 PAGES = "page_id bigint, html string"
@@ -53,6 +54,52 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
     assert sum(scores[best_run(scores)]) == best
 
 
+def test_of_equal_runs_the_first_wins():
+    assert best_run([2, -5, 1, 1]) == slice(0, 1)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        *((f'<section id="{name}"><p>Kept.</p></section>', "Kept.") for name in ("side-effects", "related-work")),
+        ('<section id="binary-search"><h2>Kept</h2><ul><li>too</ul></section>', "Kept\n\ntoo"),
+        ('<table><tr class="header"><th>Dose</th></tr></table>', "Dose"),
+        ('<p>One <span class="search-term">marked</span> word.</p>', "One marked word."),
+        ("<p>See <a href=a>a b c</a>, <a href=b>d e f</a> and <a href=c>g h i</a>.</p>", "See a b c, d e f and g h i."),
+        *((f'<div class="{name}"><p>Gone.</p></div>', "") for name in ("cookieNotice", "adSlot", "userComments")),
+        ('<div class="share-buttons">Share</div><ul><li><a href=a>a</a><li><a href=b>b</a><li><a href=c>c</ul>', ""),
+    ],
+)
+def test_names_and_links_are_weighed_against_signs_of_prose(html, text):
+    page = f"<article><h1>Title</h1><p>{prose(40, 1)}</p>{html}<p>{prose(40, 2)}</p></article>"
+    assert TokenWeights().article(page) == "\n\n".join(filter(None, ["Title", prose(40, 1), text, prose(40, 2)]))
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<article class="sponsored">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>More</aside></div>',
+        '<div class="content-sidebar-wrap"><div>{}</div><div class="sidebar"><h2>More</h2></div></div>',
+    ],
+)
+def test_an_article_is_not_lost_to_the_name_of_its_wrapper(wrapper):
+    article = wrapper.format(f"<h2>Title</h2><p>{prose(40, 1)}</p>")
+    page = f'<header><h1>Site</h1></header>{article}<div id="comments"><h2>Comments</h2><p>{prose(300, 2)}</p></div>'
+    assert TokenWeights().article(page) == f"Title\n\n{prose(40, 1)}"
+
+
+def test_declared_pages_teach_new_names_of_furniture_without_showing_their_declaration(spark):
+    def page(seed: int, inset: str = "") -> str:
+        return f'<div class="werbung">{prose(9, seed)}</div><article><p>one {seed}</p>{inset}<p>two</p></article>'
+
+    weights = fit_token_weights(label_by_markup(table(spark, ((n, page(n)) for n in range(60)), PAGES)))
+    unseen = page(99, '<div class="werbung">buy now</div>')
+    assert weights.article(unseen) == "one 99\n\ntwo" != TokenWeights().article(unseen)
+    assert not any(zone == "marked" for zone, _ in weights.counts)
+
+
 @pytest.mark.parametrize("labels", ["none", "markup", "hand"])
 def test_articles_of_unseen_pages_come_out_whole_and_alone(spark, labels):
     seen = [made_up_page(layout, seed) for layout in LAYOUTS for seed in range(10, 40)]
@@ -96,5 +143,6 @@ def test_markup_references_white_space_and_odd_pages(spark):
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_parses(pieces):
     page = Page("".join(pieces))
-    assert len(page.zones(page.marked())) == len(page.tokens)
+    layout = Layout(page)
+    assert len(layout.zones(layout.marked())) == len(page.tokens)
     assert all(text for text, _ in blocks(page.tokens))
