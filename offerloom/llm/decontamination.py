@@ -120,8 +120,12 @@ def _with_rarest_shingle(windows: DataFrame, corpus_shingles: DataFrame, rule: O
     shingles = work.save(pick(places, "window", offset="place", shingle=_shingle(size, rule.shingle_words)))
 
     known = work.save(shingles.select("shingle").distinct())
-    seen = corpus_shingles.select("shingle").join(broadcast_if_small(known, "16"), "shingle", "left_semi")
-    rated = shingles.join(work.save(seen.groupBy("shingle").count()), "shingle", "left")
+    if fits_broadcast(known, "16"):
+        counts = corpus_shingles.join(F.broadcast(known), "shingle", "left_semi").groupBy("shingle").count()
+    else:
+        # Counting comes first here, so that a common shingle is reduced before it moves.
+        counts = known.join(corpus_shingles.groupBy("shingle").count(), "shingle", "left")
+    rated = shingles.join(work.save(counts), "shingle", "left")
     rarest = rated.groupBy("window").agg(*named(rarest="min(struct(coalesce(count, 0) AS frequency, shingle, offset))"))
     return windows.join(rarest.select("window", "rarest.*").where("frequency > 0"), "window")
 

@@ -1,7 +1,6 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
 import string
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from offerloom.functions.sql import derive, pick, quoted
 from offerloom.operators.lookup import BROADCAST_BYTES, Lookup
 from offerloom.runtime import scratch_folder
 
-SECONDS_BETWEEN_CLEANINGS = 2
+# Without this setting, the shuffle files of a finished query stay until its plan is garbage-collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
@@ -22,7 +22,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self._folder = scratch_folder(spark, purpose)
-        self._tables, self._cleaned = 0, time.monotonic()
+        self._tables = 0
 
     def __enter__(self) -> "Workspace":
         return self
@@ -35,11 +35,12 @@ class Workspace:
         """Compute a table once as Parquet: lineage is cut, columns can be pruned and the planner knows its size."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        if time.monotonic() - self._cleaned > SECONDS_BETWEEN_CLEANINGS:
-            # Spark deletes the shuffle files of finished queries only once their plans have been garbage-collected.
-            self.spark._jvm.System.gc()
-            self._cleaned = time.monotonic()
-        table.write.parquet(path)
+        earlier = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, True)
+        try:
+            table.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, earlier)
         return self.spark.read.schema(table.schema).parquet(path)
 
 
@@ -62,7 +63,7 @@ def broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
 
 def join_on_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on the expression ``key``, against a saved table of one narrow column; null matches null."""
-    listed = broadcast_if_small(keys.toDF("listed"), "24")
+    listed = broadcast_if_small(keys.toDF("listed"), "greatest(24, 4 + octet_length(string(listed)))")
     return pick(rows, whole="struct(*)", key=key).join(listed, F.expr("key <=> listed"), how).select("whole.*")
 
 

@@ -20,6 +20,8 @@ TEXT_BYTES = "bigint(coalesce(octet_length(text), 0))"
 # The id of the deepest possible bucket of a row; its other buckets are the leading bits of this one.
 PATH = f"shiftrightunsigned(row_hash, {64 - HASH_BITS}) | {2**HASH_BITS}L"
 SHARD_COLUMNS = ("shard_id", "shard_depth", "shard_bytes", "oversized")
+# The writer options that give each shard one file.
+SHARD_FILES = {"partitionBy": "shard_id", "compression": "zstd"}
 
 
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
@@ -49,7 +51,7 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES, seed: int = 0
 def write_shards(docs: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
     """Write one Parquet file per shard, in ``shard_id=<id>`` under a new folder, and return the table as written."""
     sharded = assign_shards(docs, shard_bytes, seed)
-    sharded.write.partitionBy("shard_id").parquet(folder, compression="zstd")
+    sharded.write.parquet(folder, **SHARD_FILES)
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 

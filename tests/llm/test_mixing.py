@@ -19,6 +19,23 @@ def test_quantiles_equal_the_formula(rate):
     assert poisson_quantiles(levels, np.full(500, rate)).tolist() == np.searchsorted(np.cumsum(mass), levels).tolist()
 
 
+def test_each_documents_copies_equal_brute_force(spark):
+    rows = [(n, "x" * (n % 50), ["hot", "hot", "rare", None][n % 4]) for n in range(400)] + [(400, "x" * 10**6, "long")]
+    docs = table(spark, rows, SOURCED).selectExpr("*", "'x' AS copy_no", "'x' AS shuffle_key")
+    hashes, sizes, expected = dict(docs.selectExpr("doc_id", "xxhash64(1, doc_id)").collect()), Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    for row in rows:
+        rate = 9 * sizes.total() / math.sqrt(sizes[row[2]]) / sum(map(math.sqrt, sizes.values()))
+        luck, mass, copies = ((hashes[row[0]] % 2**64 >> 12) + 0.5) / 2**52, math.exp(-rate), 0
+        while (luck := luck - mass) > 0:
+            expected.append((*row, copies))
+            copies += 1
+            mass *= rate / copies
+    assert Counter(row[:4] for row in mix_sources(docs, Mixture(epochs=9)).collect()) == Counter(expected)
+    assert (*rows[-1], 0) in expected
+
+
 def test_rates_by_hand(spark):
     docs = table(spark, [(1, "x" * 89, "big"), (2, "x" * 8, None), (3, None, None)], SOURCED)
     found = {row.source: (row.target_share, row.rate) for row in source_rates(docs).collect()}

@@ -81,6 +81,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert uncontaminated == Counter([*range(200), None])
     assert set(mixed) < set(uncontaminated) and max(mixed.values()) > 1
     assert Counter(row.doc_id for row in sharded.where("shard_id IS NOT NULL").collect()) == mixed
+    assert len(list((tmp_path / "out" / "sharding" / "shard_id=1").glob("*.parquet"))) == len(sharded.inputFiles()) == 1
+
+
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def stage(condition: str):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    stops = stage("raise_error('executor lost') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("doc_id < 9")), ("second", stops)])
+    with pytest.raises(Exception, match="executor lost"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stops), ("second", stage("doc_id > 6"))])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, sample_dir, str(tmp_path)).collect()) == [7, 8]
 
 
 def test_an_empty_table_passes_every_stage(spark, sample_dir):
