@@ -1,9 +1,12 @@
 """From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, what its predecessor kept and the folder of input tables. All but the last return the
-columns of the documents. An empty table passes through every stage as an empty table.
+columns of the documents. An empty table passes through every stage as an empty table. Every stage reads texts of any
+length whole, and carries further columns along whatever their names; only those of the shards replace their namesakes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.llm.decontamination import drop_contaminated
@@ -11,12 +14,16 @@ from offerloom.llm.jaccard_join import drop_near_duplicates
 from offerloom.llm.language import fit_language_model, keep_identified
 from offerloom.llm.mixing import mix_sources
 from offerloom.llm.queries import read_table
-from offerloom.llm.sharding import assign_shards
+from offerloom.llm.sharding import SHARD_FILES, assign_shards
+from offerloom.llm.stages import saved_stage
 from offerloom.runtime import scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language has half of the words."""
+    """Drop documents without a letter, and those in which no language has half of the words.
+
+    Repeated rows are judged alike, and a null text has no letter.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -26,7 +33,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more. Null and empty texts stay."""
+    """Drop documents of which benchmark passages make up a twentieth or more. Null and empty texts stay.
+
+    Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -36,7 +46,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each row's shard. Copies of a document are spread like any other rows."""
+    """Add each row's shard. Copies of a document are spread like any other rows.
+
+    A null text takes no room, and a text over the byte limit gets a shard of its own.
+    """
     return assign_shards(docs)
 
 
@@ -50,11 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, saving each as Parquet in a new folder under ``output_dir``."""
+    """Apply the stages to the documents, saving each as Parquet under ``output_dir``, the last as a file per shard.
+
+    A run into the folder of an earlier one takes over its finished stages.
+    """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, data_dir), f"{output_dir.rstrip('/')}/{name}"
-        result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        layout = SHARD_FILES if stage is shard else {}
+        docs = saved_stage(spark, f"{output_dir.rstrip('/')}/{name}", partial(stage, spark, docs, data_dir), **layout)
     return docs
