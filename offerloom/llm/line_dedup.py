@@ -25,6 +25,7 @@ from offerloom.runtime import materialize
 
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"
 LINES = r"split(text, '\n')"
+PAIRS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -173,6 +174,8 @@ def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame
             yield part.select(["a", "b"]).filter(pa.array(is_close, pa.bool_()))
 
     left, right = (join_on_keys(wording, "node", pairs.select(end), "left_semi") for end in "ab")
-    worded = pairs.join(left.toDF("a", "x"), "a").join(right.toDF("b", "y"), "b")
+    # A pair is few bytes and much work, so the tasks follow the number of pairs.
+    tasks = min(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + pairs.count() // PAIRS_PER_TASK)
+    worded = pairs.repartition(tasks, "a", "b").join(left.toDF("a", "x"), "a").join(right.toDF("b", "y"), "b")
     limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
     return limited.mapInArrow(keep_close, "a bigint, b bigint")

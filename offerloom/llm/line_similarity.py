@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from offerloom.llm.words import scramble
 
 # The characters of an n-gram. Long lines share most short n-grams by chance, so they are described by longer ones.
-GRAM, LONG_GRAM = 5, 10
+GRAM, LONG_GRAM = 6, 12
 # The first block takes long n-grams beyond this length, and each later block beyond 15% more. Two similar lines
 # are thus treated differently in one block at most.
-LONG_LINE, LONG_LINE_STEP = 800, 1.15
+LONG_LINE, LONG_LINE_STEP = 1_500, 1.15
 VOTERS = 5
 ANCHOR_CHARS = 12
 FEWEST_ROWS_PER_WINDOW = 32
