@@ -50,6 +50,6 @@ def cluster_report_job(
         save(FIRST_OFFERS, first_offers)
         statistics = materialize(profiles.cluster_statistics(customers, MACRO_CLUSTER))
         save(PROFILES, profiles.wide_profiles(customers, statistics, MACRO_CLUSTER))
-        defining = profiles.defining_features(customers, statistics, MACRO_CLUSTER)
+        defining = profiles.defining_features(statistics, MACRO_CLUSTER)
         save(TOP_DEFINING, profiles.top_defining_features(defining))
     return run(root, [name])[name]
