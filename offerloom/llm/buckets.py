@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, named, no_rows, pick
-from offerloom.llm.components import connected_components
+from offerloom.llm.components import connected_components, with_more_links
 from offerloom.llm.frames import Workspace
 from offerloom.operators.lookup import Lookup
 
@@ -29,9 +29,8 @@ def link_within_buckets(
     and leaves. That takes linear work and unites a crowd of near copies. Further pivots are drawn as long as they halve
     the open pairs; those that remain are tested in tiles of bounded size.
     """
-    links = no_rows(work.spark, {"a": "bigint", "b": "bigint"})
-    components = links.toDF("node", "component")
-    earlier_pairs = None
+    components = no_rows(work.spark, {"node": "bigint", "component": "bigint"})
+    earlier_pairs, has_links = None, False
     while True:
         placed = derive(members.join(components, "node", "left"), component="coalesce(component, node)")
         buckets = Lookup(_open_buckets(placed), ["bucket"], "size")
@@ -44,8 +43,8 @@ def link_within_buckets(
         pairs = _open_pairs(placed, plausible) if is_last else _pivot_pairs(placed, plausible)
         pairs = work.save(pairs.distinct())
         if not pairs.isEmpty() and not (found := work.save(verify(pairs))).isEmpty():
-            links = links.unionByName(found)
-            components = connected_components(links, work)
+            components = with_more_links(components, found, work) if has_links else connected_components(found, work)
+            has_links = True
         if is_last:
             return components
         members, earlier_pairs = placed.where("node != pivot.node").select(members.columns), open_pairs

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     logarithmic, and a hub's links are reduced before they move.
     """
     links = links.select("a", "b").where("a != b")
-    is_small = fits_broadcast(links, "32")
-
-    def renamed(table: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-        names = merge.toDF(column, "merged")
-        joined = table.join(F.broadcast(names) if is_small else names, column, "left")
-        return derive(joined, {column: f"coalesce(merged, {column})"}).select(table.columns)
-
+    renamed = partial(_renamed, is_small=fits_broadcast(links, "32"))
     merges = []
     while not links.isEmpty():
         rank = f"xxhash64({len(merges) // STEPS_PER_ORDER}, {{}})".format
@@ -39,3 +35,18 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     for merge in reversed(merges):
         components = work.save(renamed(merge, "component", components))
     return components
+
+
+def with_more_links(components: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Saved ``components`` after further saved links. Only those links are contracted, not the earlier ones again."""
+    is_small = fits_broadcast(components, "16")
+    between = work.save(_renamed(_renamed(links, "a", components, is_small), "b", components, is_small).distinct())
+    merges = connected_components(between, work)
+    moved = _renamed(components, "component", merges, fits_broadcast(between, "32"))
+    return work.save(moved.unionByName(merges).distinct())
+
+
+def _renamed(table: DataFrame, column: str, merge: DataFrame, is_small: bool) -> DataFrame:
+    names = merge.toDF(column, "merged")
+    joined = table.join(F.broadcast(names) if is_small else names, column, "left")
+    return derive(joined, {column: f"coalesce(merged, {column})"}).select(table.columns)
