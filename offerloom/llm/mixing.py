@@ -9,14 +9,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, first_match, literal, named, pick
 from offerloom.llm.replicas import RowHashes, replicate
 from offerloom.operators.lookup import Lookup
+from offerloom.operators.ordering import over
 from offerloom.runtime import materialize
 
 # A Poisson count lies further than this many deviations from its mean with a probability below 1e-20.
@@ -68,15 +67,11 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), with_order: bool
     source, gives no rows.
     """
     rates = source_rates(docs, mixture)
-    by_source = Lookup(pick(rates, "rate", "n_docs", source="struct(source)"), ["source"], "n_docs")
+    distributions = with_poisson_table(pick(rates, "rate", "n_docs", source="struct(source)"))
     rows = derive(RowHashes(docs, mixture.seed).table("struct(*)"), source="struct(payload.source AS source)")
-
-    @F.arrow_udf("bigint")
-    def draw(luck: pa.Array, rate: pa.Array) -> pa.Array:
-        return pa.array(poisson_quantiles(luck.to_numpy(), rate.to_numpy()))
-
-    luck = F.expr(f"(shiftrightunsigned(row_hash, 12) + 0.5D) / {2**52}D")
-    drawn = by_source.attach(rows).select("payload", "row_hash", draw(luck, "rate").alias("copies"))
+    luck = f"(shiftrightunsigned(row_hash, 12) + 0.5D) / {2**52}D"
+    rows = derive(Lookup(distributions, ["source"], "n_docs").attach(rows), luck=luck)
+    drawn = pick(rows, "payload", "row_hash", copies=poisson_quantile("luck"))
     copies = replicate(drawn, rates.agg(F.max("rate")).first()[0] or 0)
     keyed = pick(copies, "payload", "copy_no", shuffle_key="shiftrightunsigned(xxhash64(row_hash, copy_no), 1)")
 
@@ -88,17 +83,20 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), with_order: bool
     return dealt.sortWithinPartitions("shuffle_key").select(*kept, *added)
 
 
-def poisson_quantiles(levels: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    """For each level, the smallest count whose cumulative probability at the given rate reaches it.
+def with_poisson_table(rates: DataFrame) -> DataFrame:
+    """The rows with a positive ``rate``, with the ``cumulative`` probability of each count from ``fewest``.
 
     Probabilities are built in logarithms around the mean, so a large rate neither underflows nor takes long.
     """
-    counts = np.zeros(len(levels), np.int64)
-    for rate in np.unique(rates[rates > 0]):
-        reach = DEVIATIONS * (math.sqrt(rate) + 2)
-        support = np.arange(max(0, int(rate - reach)), int(rate + reach))
-        log_mass = np.concatenate([[0], np.cumsum(np.log(rate / support[1:]))])
-        cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-        chosen = rates == rate
-        counts[chosen] = support[np.searchsorted(cumulative / cumulative[-1], levels[chosen])]
-    return counts
+    keys, reach = rates.columns, f"{DEVIATIONS} * (sqrt(rate) + 2)"
+    support = f"explode(sequence(greatest(0, floor(rate - {reach})), floor(rate + {reach})))"
+    counts = derive(rates.where("rate > 0"), n=support)
+    counts = derive(counts, log_mass=f"sum(ln(rate / greatest(n, 1))) {over(keys, 'n')}")
+    counts = derive(counts, mass=f"exp(log_mass - max(log_mass) {over(keys)})")
+    counts = derive(counts, level=f"sum(mass) {over(keys, 'n')} / sum(mass) {over(keys)}")
+    return counts.groupBy(*keys).agg(*named(fewest="min(n)", cumulative="sort_array(collect_list(level))"))
+
+
+def poisson_quantile(level: str) -> str:
+    """The smallest count whose cumulative probability reaches the level; 0 for a row without a table."""
+    return f"coalesce(fewest + size(filter(cumulative, reached -> reached < {level})), 0)"

@@ -6,17 +6,19 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from offerloom.llm.mixing import Mixture, mix_sources, poisson_quantiles, source_rates
-from tests.llm.made_up import table, with_clashing_columns
+from offerloom.llm.mixing import Mixture, mix_sources, poisson_quantile, source_rates, with_poisson_table
+from tests.llm.made_up import runs_python, table, with_clashing_columns
 
 SOURCED = "doc_id bigint, text string, source string"
 
 
 @pytest.mark.parametrize("rate", [0.01, 1.0, 7.5, 3_000.0])
-def test_quantiles_equal_the_formula(rate):
+def test_quantiles_equal_the_formula(spark, rate):
     levels = np.linspace(0.0001, 0.9999, 500)
     mass = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(4_000)]
-    assert poisson_quantiles(levels, np.full(500, rate)).tolist() == np.searchsorted(np.cumsum(mass), levels).tolist()
+    draws = table(spark, ((rate, level) for level in levels.tolist()), "rate double, luck double")
+    found = draws.join(with_poisson_table(draws.select("rate").distinct()), "rate").selectExpr(poisson_quantile("luck"))
+    assert sorted(row[0] for row in found.collect()) == np.searchsorted(np.cumsum(mass), levels).tolist()
 
 
 def test_each_documents_copies_equal_brute_force(spark):
@@ -57,7 +59,7 @@ def test_sources_reach_their_weights_in_one_order_whatever_the_partitioning(spar
 def test_repeated_rows_draw_independently_and_keep_their_columns(spark):
     docs = with_clashing_columns(table(spark, [(1, "", "a")] * 900 + [(None, None, "b")] * 900, SOURCED))
     mixed = mix_sources(docs, with_order=False)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and not runs_python(mixed)
     counts = Counter(row.source for row in mixed.collect())
     assert counts == pytest.approx({"a": 900, "b": 900}, rel=0.12) and counts["a"] != 900
 
