@@ -7,7 +7,7 @@ sums in the basis of the candidates' singular vectors rule out most pairs (``nor
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -157,15 +157,18 @@ class _Tiling:
         # Tiles are few bytes and much work, so their partitions must not be coalesced by size.
         tasks, tile = min(MOST_TASKS, rows * sum(columns.values())), ("band", "tile_row", "tile_column")
         visits, offers = (part.repartition(tasks, *tile).groupBy(*tile) for part in (visits, offers))
-        return visits.cogroup(offers).applyInArrow(
-            lambda asking, offered: self._search_tile(asking, offered), "query_id bigint, vec_id bigint, score bigint"
-        )
+        search_tile = _tile_search(self.search, self.directions)
+        return visits.cogroup(offers).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+
 
-    def _search_tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
+def _tile_search(search: Search, directions: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         queries, candidates = (
-            Vectors.of(side["vec_id"].to_numpy(), as_matrix(side["point"], len(self.directions)), self.directions)
+            Vectors.of(side["vec_id"].to_numpy(), as_matrix(side["point"], len(directions)), directions)
             for side in (asking, offered)
         )
         bars = np.column_stack([asking["bar_score"], asking["bar_id"]])
-        hits, _ = best_in_tile(queries, bars, candidates, self.search.count, self.search.skip_own)
+        hits, _ = best_in_tile(queries, bars, candidates, search.count, search.skip_own)
         return pa.table({"query_id": queries.ids[hits.query], "vec_id": hits.vec_id, "score": hits.score})
+
+    return search_tile

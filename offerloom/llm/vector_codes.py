@@ -76,22 +76,6 @@ class Codebooks:
         """SHA-256 of all components by part, entry and position. Only codes of one digest are comparable."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per part, to be saved beside the codes."""
-        parts = len(self.entries)
-        columns = {
-            "part": range(parts),
-            "scale": [self.grid.scale] * parts,
-            "width": [self.grid.width] * parts,
-            "entries": pa.array(self.entries.tolist(), pa.list_(pa.list_(pa.int64()))),
-        }
-        return small_table(spark, columns, "part int, scale bigint, width int, entries array<array<bigint>>")
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Codebooks":
-        rows = table.orderBy("part").collect()
-        return cls(Grid(rows[0].scale, rows[0].width), np.array([row.entries for row in rows], np.int64))
-
     def _coded(self, embeddings: pa.Array, lists: list[NeighborLists]) -> pa.Array:
         found = [near.nearest(piece) for near, piece in zip(lists, _pieces(self.grid.points(embeddings), len(lists)))]
         codes = np.column_stack([nearest.entry for nearest in found]).astype(np.uint8)
@@ -129,6 +113,23 @@ def fit_codebooks(embeddings: DataFrame, compression: Compression = Compression(
     return codebooks
 
 
+def codebook_table(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
+    """One row per part, to be saved beside the codes."""
+    parts = len(codebooks.entries)
+    columns = {
+        "part": range(parts),
+        "scale": [codebooks.grid.scale] * parts,
+        "width": [codebooks.grid.width] * parts,
+        "entries": pa.array(codebooks.entries.tolist(), pa.list_(pa.list_(pa.int64()))),
+    }
+    return small_table(spark, columns, "part int, scale bigint, width int, entries array<array<bigint>>")
+
+
+def read_codebooks(table: DataFrame) -> Codebooks:
+    rows = table.orderBy("part").collect()
+    return Codebooks(Grid(rows[0].scale, rows[0].width), np.array([row.entries for row in rows], np.int64))
+
+
 def _pieces(points: np.ndarray, parts: int) -> list[np.ndarray]:
     filled = np.pad(points, ((0, 0), (0, -points.shape[1] % parts)))
     return [np.ascontiguousarray(piece) for piece in np.hsplit(filled, parts)]

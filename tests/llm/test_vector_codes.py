@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from offerloom.llm.orchard import NeighborLists
 from offerloom.llm.queries import embedding_codes
-from offerloom.llm.vector_codes import Codebooks, Compression, fit_codebooks
+from offerloom.llm.vector_codes import Compression, codebook_table, fit_codebooks, read_codebooks
 from tests.llm.made_up import EMBEDDINGS, table, unusable_vectors, with_clashing_columns
 
 _POINTS = st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1, max_size=50).map(np.array)
@@ -69,7 +69,7 @@ def test_saved_codebooks_decode_with_the_stated_error(spark, out):
     vectors = np.random.default_rng(2).normal(size=(80, 5)).astype(np.float32)
     embeddings = with_clashing_columns(table(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())], EMBEDDINGS))
     fitted = fit_codebooks(embeddings, Compression(scale=16, parts=3, entries=9))
-    codebooks = Codebooks.from_table(out.write("codebooks", fitted.as_table(spark)))
+    codebooks = read_codebooks(out.write("codebooks", codebook_table(spark, fitted)))
     assert codebooks.digest == fitted.digest
     rows = codebooks.decode(codebooks.encode(embeddings)).collect()
     assert len(rows) == 80 and {(len(row.code), row.whole) for row in rows} == {(3, "x")}
