@@ -191,7 +191,7 @@ def run_stages(call: Call) -> None:
     run.inventory().show(truncate=False)
 
 
-@job(*RAW, *LOOKALIKES, "knn_weight", "cluster_weight", *CHARTS)
+@job(*RAW, *LOOKALIKES, "approximate", "recall", "knn_weight", "cluster_weight", *CHARTS)
 def score_similarity(call: Call) -> None:
     """Rank products by look-alikes in the whole base, by cluster, and by their blend."""
     similarity_blend.run(call.inputs, call.out, call.settings, call.options.charts)

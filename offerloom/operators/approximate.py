@@ -1,50 +1,124 @@
 """Approximate nearest neighbours for customer bases too large to compare every pair.
 
-The space is divided into cells. A customer searches only in the nearest cell, but is a candidate in several near ones.
-The number of cells grows with the square root of the base, so the share of all pairs that is compared keeps falling.
+The space is divided into cells of a set size (``cells.py``). A customer searches only in the nearest cell, but is a
+candidate in several near ones. How many, the *reach*, is measured: some customers are searched exactly, and the reach
+is the smallest at which they meet the wanted share of their true neighbours.
 """
 
-import math
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive
+from offerloom.functions.sql import derive, named, pick
 from offerloom.operators.cells import Cells
-from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, group_sizes, search_groups
-from offerloom.operators.vector_jobs import FeatureTable
+from offerloom.operators.neighbors import VECTOR_COLUMNS, exact_neighbors, group_sizes, search_groups, who_searches
+from offerloom.operators.ordering import over
 from offerloom.operators.vectors import FeatureSpace
-from offerloom.runtime import materialize
+from offerloom.runtime import concurrently, materialize, small_table
 from offerloom.settings import Settings
 
-# With more cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
-CELLS_PER_ROOT = 0.25
-
-
-def with_cells(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> DataFrame:
-    """Add the ``cells`` in which each customer is a candidate, that in which they search first."""
-    if not space.customer_count:
-        return derive(vectors, cells="array(0)")
-    cells = math.ceil(CELLS_PER_ROOT * math.sqrt(space.customer_count))
-    reach = math.ceil(settings.reach * math.sqrt(cells))
-    table = FeatureTable.save(vectors, space.features, unit_length=True)
-    index = Cells.fit(table.features, space.layout, cells, settings.seed)
-    return table.vectors.withColumn("cells", index.nearest(reach))
-
-
-def approximate_neighbors(vectors: DataFrame, space: FeatureSpace, settings: Settings) -> DataFrame:
-    """The set number of neighbours for every customer, ranked by true cosine; nearly all are the true ones."""
-    count = settings.neighbors
-    placed = materialize(with_cells(vectors.select(*VECTOR_COLUMNS), space, settings))
-    members = placed.selectExpr(*VECTOR_COLUMNS, "posexplode(cells) AS (place, search_group)")
-    members = derive(members, searches="place = 0", is_candidate="true")
-    cells = group_sizes(members)
-
-    is_too_empty = f"candidate_count <= {count}"
-    totals = cells.table.selectExpr("max(candidate_count)", f"sum(searcher_count) FILTER (WHERE {is_too_empty})")
-    most, stranded = totals.first()
-    edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), space, count, most or 0)
-    if stranded:
-        # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
-        at_home = cells.attach(derive(placed, search_group="cells[0]"))
-        edges = edges.unionByName(exact_neighbors(derive(at_home, searches=is_too_empty), space, count, stranded))
-    return edges
+# Enough to know the recall to about a percentage point, whatever the size of the base.
+AUDITED_CUSTOMERS = 500
+FIRST_VISITS = 4
+CELLS_PER_VISIT = 8
+
+
+@dataclass(frozen=True)
+class ApproximateSearch:
+    """Customers ``placed`` in their nearest ``cells``, and the ``recalls`` measured at a reach of 1, 2 and so on."""
+
+    placed: DataFrame
+    space: FeatureSpace
+    count: int
+    recalls: list[float]
+    reach: int
+
+    @classmethod
+    def tune(cls, vectors: DataFrame, space: FeatureSpace, count: int, settings: Settings) -> "ApproximateSearch":
+        """Index the customers, and find the reach that gives ``settings.recall`` for ``count`` neighbours.
+
+        While no reach does, customers visit twice as many regions and list twice as many cells. That ends at the
+        latest when they list them all. If there is no true neighbour to measure by, the reach is 1.
+        """
+        vectors = materialize(pick(vectors, *VECTOR_COLUMNS, searches=who_searches(vectors)))
+        if not space.customer_count:
+            return cls(derive(vectors, cells="array(0)"), space, count, [], 1)
+        index, truth = concurrently(
+            vectors.sparkSession,
+            [
+                lambda: Cells.fit(vectors, space.layout, space.customer_count, settings.seed),
+                lambda: _audited_neighbors(vectors, space, count, settings.seed),
+            ],
+        )
+        visits = FIRST_VISITS
+        while True:
+            placed = materialize(index.place(vectors, visits, visits * CELLS_PER_VISIT))
+            recalls = _recalls(placed, truth)
+            if not recalls or recalls[-1] >= settings.recall:
+                return cls(placed, space, count, recalls, 1 + sum(recall < settings.recall for recall in recalls))
+            visits *= 2
+
+    def neighbors(self) -> DataFrame:
+        """``count`` neighbours for everyone who searches, ranked by true cosine, as ``exact_neighbors`` gives them."""
+        members = self._members(f"slice(cells, 1, {self.reach})")
+        cells = group_sizes(members)
+
+        is_too_empty = f"candidate_count <= {self.count}"
+        totals = cells.table.selectExpr("max(candidate_count)", f"sum(searcher_count) FILTER (WHERE {is_too_empty})")
+        most, stranded = totals.first()
+        edges = search_groups(cells.attach(members).where(f"NOT {is_too_empty}"), self.space, self.count, most or 0)
+        if stranded:
+            # A cell too empty to supply enough neighbours has few searchers, who can afford to look everywhere.
+            at_home = cells.attach(derive(self.placed, search_group="cells[0]"))
+            lonely = derive(at_home, searches=f"searches AND {is_too_empty}")
+            edges = edges.unionByName(exact_neighbors(lonely, self.space, self.count, stranded))
+        return edges
+
+    def recall_curve(self) -> DataFrame:
+        """For each ``reach``: its ``audited_recall``, the ``pairs`` that meet in cells, and whether it ``is_chosen``.
+
+        ``pair_share`` sets the pairs against those of comparing each searcher with everyone.
+        """
+        sizes = named(candidates="count(*)", searchers="count_if(searches)")
+        counts = self._members("cells").groupBy("search_group", "place").agg(*sizes)
+        meetings = derive(counts, pairs=f"candidates * sum(searchers) {over(['search_group'])}")
+        steps = sorted(meetings.groupBy("place").agg(*named(pairs="sum(pairs)", searchers="sum(searchers)")).collect())
+        all_pairs = sum(step.searchers for step in steps) * self.space.customer_count
+        pairs, reaches = list(accumulate(step.pairs for step in steps)), range(1, len(steps) + 1)
+        columns = {
+            "reach": list(reaches),
+            "audited_recall": [max(self.recalls[:reach], default=None) for reach in reaches],
+            "pairs": pairs,
+            "pair_share": [met / max(all_pairs, 1) for met in pairs],
+            "is_chosen": [reach == self.reach for reach in reaches],
+        }
+        schema = "reach int, audited_recall double, pairs bigint, pair_share double, is_chosen boolean"
+        return small_table(self.placed.sparkSession, columns, schema)
+
+    def _members(self, cells: str) -> DataFrame:
+        copies = self.placed.selectExpr(*VECTOR_COLUMNS, "searches", f"posexplode({cells}) AS (place, search_group)")
+        return derive(copies, searches="searches AND place = 0", is_candidate="true")
+
+
+def _audited_neighbors(vectors: DataFrame, space: FeatureSpace, count: int, seed: int) -> DataFrame:
+    """The true neighbours of at most ``AUDITED_CUSTOMERS`` searchers, drawn by hash.
+
+    Those at a cosine of 0 are left out: to a vector of length 0, anyone else is as near.
+    """
+    luck = f"xxhash64('audit', {seed}, customer_id)"
+    drawn = pick(vectors.where("searches"), luck=luck).orderBy("luck").take(AUDITED_CUSTOMERS)
+    audited = derive(vectors, searches=f"searches AND {luck} <= {drawn[-1].luck}L" if drawn else "false")
+    edges = exact_neighbors(audited, space, count, len(drawn) or 1)
+    return materialize(edges.where("cosine != 0").select("customer_id", "neighbor_id"))
+
+
+def _recalls(placed: DataFrame, truth: DataFrame) -> list[float]:
+    """Per reach, the share of true neighbours who are candidates in their searcher's cell, while it still rises."""
+    homes = pick(placed, "customer_id", home="cells[0]").join(F.broadcast(truth), "customer_id")
+    pairs = pick(placed, "cells", neighbor_id="customer_id").join(F.broadcast(homes), "neighbor_id")
+    # A neighbour who doesn't list the cell is counted at a reach of 0, and so never met.
+    met = dict(pick(pairs, reach="array_position(cells, home)").groupBy("reach").count().collect())
+    reaches = range(1, max(1, *met) + 1) if met else ()
+    return [found / sum(met.values()) for found in accumulate(met.get(reach, 0) for reach in reaches)]

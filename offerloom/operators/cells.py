@@ -1,41 +1,105 @@
-"""An index of customer vectors: cells of similar direction around centres that k-means fits on all customers."""
+"""A two-level index of customer vectors: regions of similar direction, each divided into cells of a set size.
 
+The cells grow in number with the base, so their centres stay a table. A customer is sent to the centres of a few near
+regions and never sees the others. Centres are fitted on a bounded sample, but every customer is placed.
+"""
+
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.kernels import Block, Layout, unit_vectors
+from offerloom.functions.sql import constant_of, derive, named, pick
+from offerloom.operators.kernels import Block, Layout, closest_directions, mean_directions
+from offerloom.runtime import materialize
 
-# Cells need only be compact, not optimal.
-ITERATIONS = 10
+# In smaller cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
+CELL_SIZE = 400
+# These two bound the sample of a fit, and the first also the regions' centres that every task receives.
+MOST_CENTRES = 1_024
+SAMPLE_PER_CENTRE = 200
+VISITORS_PER_SLICE = 50_000
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A customer's home is the cell whose centre, a unit vector, has the highest cosine."""
+    """The unit vectors at the centres of the ``regions``, and a table of ``region``, ``cell`` and ``centre``."""
 
-    centres: np.ndarray
+    regions: np.ndarray
+    centres: DataFrame
     layout: Layout
 
     @classmethod
-    def fit(cls, directions: DataFrame, layout: Layout, count: int, seed: int = 0) -> "Cells":
-        """Up to ``count`` cells for the unit-length ``features`` of at least one customer."""
-        estimator = KMeans(k=max(count, 2), seed=seed, maxIter=ITERATIONS, initMode="random", solver="row")
-        centres = estimator.fit(directions).clusterCenters()
-        return cls(unit_vectors(np.array(centres)), layout)
-
-    def nearest(self, reach: int) -> Column:
-        """The ``reach`` cells nearest to a customer, home first."""
-        centres, layout, reach = self.centres, self.layout, min(reach, len(self.centres))
-
-        @F.arrow_udf("array<int>")
-        def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-            closeness = unit_vectors(Block(numbers, levels, layout).dense()) @ centres.T
-            cells = np.argsort(-closeness, axis=1, kind="stable")[:, :reach].astype(np.int32)
-            return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, reach, dtype=np.int32), cells.ravel())
-
-        return nearest("numbers", "levels")
+    def fit(cls, vectors: DataFrame, layout: Layout, customer_count: int, seed: int = 0) -> "Cells":
+        """The index of a materialized table of at least one customer, with about as many regions as cells in each."""
+        region_size = math.sqrt(customer_count * CELL_SIZE)
+        fitted = _fit_centres(derive(vectors, region="0"), {0: customer_count}, region_size, layout, seed)
+        regions = np.array([row.centre for row in sorted(fitted.collect())], np.float32)
+        at_home = vectors.withColumn("region", _nearest_regions(regions, layout, 1)[0])
+        return cls(regions, materialize(_fit_centres(at_home, _sizes(at_home), CELL_SIZE, layout, seed)), layout)
+
+    def place(self, vectors: DataFrame, visits: int, most: int) -> DataFrame:
+        """Add ``cells``: each customer's ``most`` nearest within their ``visits`` nearest regions, nearest first."""
+        layout = self.layout
+
+        def rank(visitors: pa.Table, centres: pa.Table) -> pa.Table:
+            centres = centres.sort_by("cell")
+            directions = Block.of(visitors, layout).directions()
+            places, cosines = closest_directions(directions, np.stack(centres["centre"].to_numpy()), most)
+            # The distance fills the high bits and the cell the low ones, so sorting merges the lists of all regions.
+            near = np.rint((2 - cosines) * 1e6).astype(np.int64) << 32 | centres["cell"].to_numpy()[places]
+            lists = pa.ListArray.from_arrays(np.arange(len(near) + 1) * near.shape[1], near.ravel())
+            return pa.table({"customer_id": visitors["customer_id"], "near": lists})
+
+        region = F.explode(_nearest_regions(self.regions, layout, visits)).alias("region")
+        visitors = vectors.select("customer_id", "numbers", "levels", region)
+        slices = _per_region({key: math.ceil(size / VISITORS_PER_SLICE) for key, size in _sizes(visitors).items()})
+        sides = (
+            derive(visitors, slice=f"pmod(xxhash64(customer_id), {slices})"),
+            derive(self.centres.where(f"{slices} > 0"), slice=f"explode(sequence(0L, {slices} - 1))"),
+        )
+        visitors, centres = (side.groupBy("region", "slice") for side in sides)
+        schema = f"customer_id {dict(vectors.dtypes)['customer_id']}, near array<bigint>"
+        nearest = f"slice(sort_array(flatten(collect_list(near))), 1, {most})"
+        cells = named(cells=f"transform({nearest}, entry -> int(entry % {1 << 32}))")
+        lists = visitors.cogroup(centres).applyInArrow(rank, schema).groupBy("customer_id").agg(*cells)
+        return vectors.join(lists.hint("merge"), "customer_id")
+
+
+def _sizes(members: DataFrame) -> dict[int, int]:
+    return dict(members.groupBy("region").count().collect())
+
+
+def _per_region(values: Mapping[int, int]) -> str:
+    """The value of a row's ``region``; null if it has none."""
+    return f"get({constant_of([values.get(region) for region in range(max(values) + 1)], 'array<bigint>')}, region)"
+
+
+def _nearest_regions(regions: np.ndarray, layout: Layout, count: int) -> Column:
+    @F.arrow_udf("array<int>")
+    def nearest(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+        places, _ = closest_directions(Block(numbers, levels, layout).directions(), regions, count)
+        return pa.ListArray.from_arrays(np.arange(len(places) + 1) * places.shape[1], places.ravel())
+
+    return nearest("numbers", "levels")
+
+
+def _fit_centres(members: DataFrame, sizes: Mapping[int, int], size: float, layout: Layout, seed: int) -> DataFrame:
+    """Divide each ``region``, whose ``sizes`` are given, into parts of about ``size`` customers."""
+    wanted = {region: min(MOST_CENTRES, math.ceil(customers / size)) for region, customers in sizes.items()}
+    first_cells = {region: region * MOST_CENTRES for region in sizes}
+
+    def fit(sample: pa.Table) -> pa.Table:
+        region = sample["region"][0].as_py()
+        centres = mean_directions(Block.of(sample.sort_by("customer_id"), layout).directions(), wanted[region], seed)
+        cells = first_cells[region] + np.arange(len(centres), dtype=np.int32)
+        return pa.table({"region": np.full_like(cells, region), "cell": cells, "centre": list(centres)})
+
+    ticket = f"pmod(xxhash64(customer_id, {seed}), {_per_region(sizes)})"
+    is_drawn = f"{ticket} < {_per_region(wanted)} * {SAMPLE_PER_CENTRE}"
+    sample = members.where(is_drawn).select("region", "customer_id", "numbers", "levels")
+    return sample.groupBy("region").applyInArrow(fit, "region int, cell int, centre array<float>")

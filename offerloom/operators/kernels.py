@@ -21,6 +21,8 @@ SEARCHERS_AT_ONCE = 256
 VISITORS_AT_ONCE = 2_048
 PAIRS_AT_ONCE = 4_096
 RARE_LEVEL_SHARE = 0.005
+# The cells of an index need only be compact, not optimal.
+CENTRE_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -193,6 +195,29 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def closest_directions(directions: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per unit vector, the indexes and cosines of up to ``count`` nearest centres; ties go to the lower index."""
+    places = np.empty((len(directions), min(count, len(centres))), np.int32)
+    cosines = np.empty(places.shape)
+    for start in range(0, len(directions), VISITORS_AT_ONCE):
+        batch = slice(start, start + VISITORS_AT_ONCE)
+        # Rounding from double precision keeps a vector's order of centres from depending on its batch.
+        close = (directions[batch].astype(np.float64) @ centres.T).round(6)
+        places[batch] = close.argmax(axis=1)[:, None] if count == 1 else np.argsort(-close, kind="stable")[:, :count]
+        cosines[batch] = np.take_along_axis(close, places[batch], axis=1)
+    return places, cosines
+
+
+def mean_directions(directions: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` distinct centres of some unit vectors, by spherical k-means. Unused centres are dropped."""
+    centres = directions[np.random.default_rng(seed).permutation(len(directions))[:count]]
+    for _ in range(CENTRE_ITERATIONS):
+        homes = closest_directions(directions, centres, 1)[0].ravel()
+        order = np.argsort(homes, kind="stable")
+        centres = unit_vectors(np.add.reduceat(directions[order], np.flatnonzero(_places(homes[order]) == 0)))
+    return centres
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre; distances that agree to nine decimals go to the lower index."""
     squares = np.einsum("ij,ij->i", vectors, vectors)[:, None] + (centres**2).sum(axis=1)

@@ -9,8 +9,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from offerloom.functions.arithmetic import ratio
-from offerloom.functions.sql import derive, named, pick, struct_of
+from offerloom.functions.sql import named, pick, struct_of
 from offerloom.operators.kernels import Block, Layout
 from offerloom.operators.vectors import FeatureSet
 from offerloom.sources.table_folder import TableFolder
@@ -24,23 +23,18 @@ class FeatureTable:
     features: DataFrame
 
     @classmethod
-    def save(cls, vectors: DataFrame, features: FeatureSet, unit_length: bool = False) -> "FeatureTable":
+    def save(cls, vectors: DataFrame, features: FeatureSet) -> "FeatureTable":
         """Parquet stores an MLlib vector as a plain struct, so SQL can write one without any Python."""
         spark, numbers, levels = vectors.sparkSession, len(features.number_columns), len(features.levels)
         matrix = features.sparse_matrix(vectors, "holdings")
         sparse = {"type": "0Y", "size": str(features.layout.width), "indices": "places", "values": "values"}
-        columns = {"features": struct_of(sparse)}
-        if unit_length:
-            matrix = derive(matrix, length="sqrt(aggregate(values, 0D, (total, x) -> total + x * x))")
-            columns["directions"] = struct_of(sparse | {"values": f"transform(values, x -> {ratio('x', 'length')})"})
-
         folder = TableFolder.at(spark, None, "vectors")
-        stored = folder.write("vectors", pick(matrix, "customer_id", "holdings", **columns))
+        stored = folder.write("vectors", pick(matrix, "customer_id", "holdings", features=struct_of(sparse)))
         compact = {
             "numbers": f"slice(features.values, 1, {numbers})",
             "levels": f"slice(features.indices, {numbers + 1}, {levels})",
         }
-        for_mllib = StructType([StructField(list(columns)[-1], VectorUDT())])
+        for_mllib = StructType([StructField("features", VectorUDT())])
         return cls(
             pick(stored, "customer_id", "holdings", **compact),
             spark.read.schema(for_mllib).parquet(folder.path_of("vectors")).toDF("features"),

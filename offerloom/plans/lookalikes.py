@@ -10,6 +10,7 @@ from offerloom.catalog import COUNT_COLUMNS
 from offerloom.errors import MissingColumnError
 from offerloom.functions.sql import constant_array, derive, rows_of
 from offerloom.operators import neighbors, votes
+from offerloom.operators.approximate import ApproximateSearch
 from offerloom.operators.holdings import flag_rows
 from offerloom.operators.ingest import UNKNOWN_MONTH
 from offerloom.operators.kmeans import STARTS, STARTS_WITH_OUTLIERS, Clustering, fit_kmeans
@@ -94,6 +95,13 @@ class Base:
     def neighbors(self, count: int) -> DataFrame:
         return neighbors.exact_neighbors(self.vectors, self.space, count)
 
+    def approximate_search(self, count: int, settings: Settings) -> ApproximateSearch:
+        return ApproximateSearch.tune(self.vectors, self.space, count, settings)
+
+    def lookalikes(self, count: int, settings: Settings) -> DataFrame:
+        """Neighbours in the whole base: the exact ones, unless the settings ask for the approximate search."""
+        return self.approximate_search(count, settings).neighbors() if settings.approximate else self.neighbors(count)
+
     def clusterings(self, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
         starts = STARTS_WITH_OUTLIERS if self.outlier_method == UNCAPPED else STARTS
         return fit_kmeans(self.materialized().stored, self.space, counts, seed, starts)
@@ -145,7 +153,8 @@ def macro_cluster_offers(table: DataFrame, settings: Settings) -> DataFrame:
 def blended_offers(table: DataFrame, settings: Settings) -> DataFrame:
     """Offers by neighbours in the whole base, by the holding rates of the bank's own clusters, and by their blend."""
     base = Base.of(table, UNCAPPED, settings)
-    scores = votes.blended_scores(table, votes.tally(base.neighbors(settings.neighbors)), MACRO_CLUSTER, settings)
+    tallies = votes.tally(base.lookalikes(settings.neighbors, settings))
+    scores = votes.blended_scores(table, tallies, MACRO_CLUSTER, settings)
     offers = top_offers_per_model(scores, ["customer_id"], votes.SIMILARITY_MODELS, settings.top_n)
     key = ("model_name", "customer_id", "recommendation_rank")
     return offers.select(*key, MACRO_CLUSTER, "product_code", "recommendation_score")

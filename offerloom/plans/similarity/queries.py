@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.catalog import CUSTOMER_PRODUCT
 from offerloom.functions.sql import derive, pick
 from offerloom.operators import votes
-from offerloom.operators.approximate import approximate_neighbors
 from offerloom.operators.reshape import stack
 from offerloom.plans import lookalikes
 from offerloom.plans.lookalikes import MACRO_CLUSTER, UNCAPPED, Base, ClusterSearch
@@ -33,21 +32,26 @@ def knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """``knn_neighbors`` for bases too large to compare every pair; nearly all of the neighbours are the true ones."""
-    base = _uncapped_base(spark, data_dir, settings)
-    return pick(approximate_neighbors(base.vectors, base.space, settings), *_EDGE)
+    search = _uncapped_base(spark, data_dir, settings).approximate_search(settings.neighbors, settings)
+    return pick(search.neighbors(), *_EDGE)
+
+
+def neighbor_recall_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each reach of the approximate search would find and cost, to choose a recall before searching."""
+    return _uncapped_base(spark, data_dir, settings).approximate_search(settings.neighbors, settings).recall_curve()
 
 
 def knn_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product scored by the similarity-weighted vote of a customer's nearest neighbours."""
     base = _uncapped_base(spark, data_dir, settings)
-    tallies = votes.tally(base.neighbors(settings.neighbors))
+    tallies = votes.tally(base.lookalikes(settings.neighbors, settings))
     return votes.vote_scores(votes.voters(base.vectors), tallies).select(*votes.VOTE_COLUMNS)
 
 
 def neighbor_explanations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why a customer's nearest neighbours are similar: one cosine per feature group."""
     base = _uncapped_base(spark, data_dir, settings)
-    edges = materialize(base.neighbors(votes.EXPLAINED_NEIGHBORS))
+    edges = materialize(base.lookalikes(votes.EXPLAINED_NEIGHBORS, settings))
     return votes.explain_neighbors(edges, base.vectors, base.space.features)
 
 

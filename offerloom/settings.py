@@ -21,7 +21,8 @@ class Settings:
     snapshot_month: str = _setting("", "month as of which look-alikes are found, as YYYY-MM; else all data count")
     test_share: float = _setting(0.25, "share of customers kept out of training")
     neighbors: int = _setting(50, "neighbours that vote for a customer")
-    reach: float = _setting(1.0, "cells that the approximate search covers, in square roots of the number of cells")
+    approximate: bool = _setting(False, "search the whole base through an index, not exactly")
+    recall: float = _setting(0.95, "share of the true neighbours that the approximate search is tuned to find")
     clusters: int = _setting(6, "number of k-means clusters")
     knn_weight: float = _setting(0.70, "weight of the neighbour vote in the blend")
     cluster_weight: float = _setting(0.30, "weight of the cluster's holding rate in the blend")
@@ -41,8 +42,8 @@ class Settings:
                 raise ValueError(f"{name} must be at least 1")
         if self.seed < 0:
             raise ValueError("seed must not be negative")
-        if not self.reach > 0:
-            raise ValueError("reach must be positive")
+        if not 0 < self.recall < 1:
+            raise ValueError("recall must lie between 0 and 1")
         if not re.fullmatch(MONTH, self.feature_month) or not re.fullmatch(f"({MONTH})?", self.snapshot_month):
             raise ValueError("a month must be given as YYYY-MM")
         if not 0 < self.test_share < 1:

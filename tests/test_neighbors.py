@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from offerloom import Settings
 from offerloom.catalog import FLAG_COLUMNS
-from offerloom.operators import boxes, neighbors
+from offerloom.operators import boxes, cells, neighbors
 from offerloom.operators.kernels import Block, Layout, nearest_above_floors, nearest_in_block, unit_vectors
 from offerloom.plans.backtests import queries as backtests
 from offerloom.plans.lookalikes import Base
@@ -71,8 +71,9 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, sample_dir, samp
     assert 0.92 <= _recall(queries.approx_knn_neighbors(spark, sample_dir).toPandas(), sample_sql, 50) < 1
 
 
-def test_customers_of_nearly_empty_cells_still_get_all_their_neighbours(spark, bank_dir, bank_sql):
-    assert _recall(queries.approx_knn_neighbors(spark, bank_dir, Settings(reach=0.1)).toPandas(), bank_sql, 50) > 0.5
+def test_customers_of_nearly_empty_cells_still_get_all_their_neighbours(spark, bank_dir, bank_sql, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_SIZE", 20)
+    assert _recall(queries.approx_knn_neighbors(spark, bank_dir, Settings(recall=0.1)).toPandas(), bank_sql, 50) > 0.5
 
 
 def test_boxes_rule_out_more_pairs_of_a_larger_base_and_never_a_neighbour(sample_dir):
