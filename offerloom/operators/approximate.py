@@ -1,6 +1,6 @@
 """Approximate nearest neighbours for customer bases too large to compare every pair.
 
-The space is divided into cells of a set size (``cells.py``). A customer searches only in the nearest cell, but is a
+The space is divided into small cells (``cells.py``). A customer searches only in the nearest cell, but is a
 candidate in several near ones. How many, the *reach*, is measured: some customers are searched exactly, and the reach
 is the smallest at which they meet the wanted share of their true neighbours.
 """
@@ -21,7 +21,7 @@ from offerloom.settings import Settings
 
 # Enough to know the recall to about a percentage point, whatever the size of the base.
 AUDITED_CUSTOMERS = 500
-FIRST_VISITS = 4
+FIRST_VISITS = 8
 CELLS_PER_VISIT = 8
 
 

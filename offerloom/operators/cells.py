@@ -1,4 +1,4 @@
-"""A two-level index of customer vectors: regions of similar direction, each divided into cells of a set size.
+"""A two-level index of customer vectors: regions of similar direction, each divided into cells of bounded mean size.
 
 The cells grow in number with the base, so their centres stay a table. A customer is sent to the centres of a few near
 regions and never sees the others. Centres are fitted on a bounded sample, but every customer is placed.
@@ -17,8 +17,10 @@ from offerloom.functions.sql import constant_of, derive, named, pick
 from offerloom.operators.kernels import Block, Layout, closest_directions, mean_directions
 from offerloom.runtime import materialize
 
-# In smaller cells, moving a candidate to a task would cost more than comparing it with the cell's searchers.
-CELL_SIZE = 400
+# Cells grow with the square root of the base, up to the size at which comparing a candidate with the cell's searchers
+# costs about as much as moving it there.
+CELL_SIZE_PER_ROOT = 4
+CELL_SIZE = 1_000
 # These two bound the sample of a fit, and the first also the regions' centres that every task receives.
 MOST_CENTRES = 1_024
 SAMPLE_PER_CENTRE = 200
@@ -36,11 +38,12 @@ class Cells:
     @classmethod
     def fit(cls, vectors: DataFrame, layout: Layout, customer_count: int, seed: int = 0) -> "Cells":
         """The index of a materialized table of at least one customer, with about as many regions as cells in each."""
-        region_size = math.sqrt(customer_count * CELL_SIZE)
+        cell_size = min(CELL_SIZE, CELL_SIZE_PER_ROOT * math.sqrt(customer_count))
+        region_size = math.sqrt(customer_count * cell_size)
         fitted = _fit_centres(derive(vectors, region="0"), {0: customer_count}, region_size, layout, seed)
         regions = np.array([row.centre for row in sorted(fitted.collect())], np.float32)
         at_home = vectors.withColumn("region", _nearest_regions(regions, layout, 1)[0])
-        return cls(regions, materialize(_fit_centres(at_home, _sizes(at_home), CELL_SIZE, layout, seed)), layout)
+        return cls(regions, materialize(_fit_centres(at_home, _sizes(at_home), cell_size, layout, seed)), layout)
 
     def place(self, vectors: DataFrame, visits: int, most: int) -> DataFrame:
         """Add ``cells``: each customer's ``most`` nearest within their ``visits`` nearest regions, nearest first."""

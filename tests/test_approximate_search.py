@@ -42,7 +42,7 @@ def test_copies_share_one_centre_and_ties_go_to_the_first():
     assert places.tolist() == [[1, 0, 2]] and cosines.tolist() == [[1, 0, 0]]
 
 
-def test_the_measured_recall_holds_for_everyone_and_the_work_grows_nearly_linearly(spark, monkeypatch):
+def test_the_measured_recall_holds_for_everyone_and_few_features_give_nearly_linear_work(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_SIZE", 40)
     pairs_per_customer = []
     for size in (1_000, 6_000):
