@@ -75,7 +75,7 @@ def _offers(inputs: Inputs, snapshot: DataFrame, month: str, settings: Settings)
         return lookalikes.macro_cluster_offers(counted(materialize, with_macro_cluster(snapshot)), settings)
 
     def by_rules() -> list[DataFrame]:
-        features, history = monthly.hybrid_months(inputs, [month])
+        features, history = monthly.hybrid_months(inputs, [month], store_history=True)
         return [
             scores.hybrid_offers(scores.hybrid_scoring(with_separate_months(features)).scores, settings.top_n),
             scores.propensity_offers(history.where(f"month_period = {literal(month)}"), settings.top_n),

@@ -60,19 +60,23 @@ def scoring_months(inputs: Inputs) -> DataFrame:
     return holding_months(inputs, *activity(inputs), with_segment_key(profiles(inputs)))
 
 
-def hybrid_months(inputs: Inputs, months: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def hybrid_months(
+    inputs: Inputs, months: Sequence[str] | None = None, store_history: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The hybrid score's features for all months or the given ones, and the holdings of all months.
 
-    Of the events and profiles, which are the bulk of the data, only the given months are read.
+    Of the events and profiles, which are the bulk of the data, only the given months are read. A caller that uses both
+    results sets ``store_history``, so that the holdings are computed once.
     """
 
     def customers() -> DataFrame:
         return with_segment_key(customer_features(_rows(inputs, DEMOGRAPHICS, months), _rows(inputs, LEDGER, months)))
 
+    def holdings() -> DataFrame:
+        return materialize(holding_months(inputs)) if store_history else holding_months(inputs)
+
     inputs.open(*HYBRID_INPUTS)
-    events, history, described = concurrently(
-        inputs.spark, [lambda: activity(inputs, months), lambda: holding_months(inputs), customers]
-    )
+    events, history, described = concurrently(inputs.spark, [lambda: activity(inputs, months), holdings, customers])
     wanted = history if months is None else history.where(one_of("month_period", months))
     return customer_months(wanted, *events, described), history
 
@@ -84,7 +88,7 @@ def hybrid_scores(inputs: Inputs) -> DataFrame:
 
 def feature_month_scores(inputs: Inputs, settings: Settings) -> DataFrame:
     """The feature month's rows of ``hybrid_scores``, without reading the events and profiles of other months."""
-    return scores.hybrid_scoring(*hybrid_months(inputs, [settings.feature_month])).scores
+    return scores.hybrid_scoring(*hybrid_months(inputs, [settings.feature_month], store_history=True)).scores
 
 
 def in_feature_month(table: DataFrame, settings: Settings) -> DataFrame:
@@ -99,7 +103,7 @@ def training_table(hybrid: DataFrame, conversions: DataFrame, settings: Settings
 
 def training_table_of_inputs(inputs: Inputs, conversions: DataFrame, settings: Settings) -> DataFrame:
     """``training_table`` without saved scores. Customers are labelled and split while they still have one row each."""
-    months, history = hybrid_months(inputs, [settings.feature_month])
+    months, history = hybrid_months(inputs, [settings.feature_month], store_history=True)
     scoring = scores.hybrid_scoring(with_products_taken(months, conversions), history, ["taken", "customer_converted"])
     labelled = labels_of_taken(scoring.scores).select(*_TRAINING_COLUMNS, "converted", "customer_converted")
     return materialize(with_split(labelled, settings.test_share, settings.seed, scoring.months))

@@ -56,6 +56,12 @@ def test_scoring_one_month_reads_only_its_events_and_profiles(bank, plan):
         assert "EqualTo(month_period,2026-06)" in _scan(table, text)
 
 
+def test_a_stored_history_is_not_computed_again(bank, plan):
+    for table in monthly.hybrid_months(bank, ["2026-06"], store_history=True):
+        text = plan(table)
+        assert schemas.HOLDINGS not in text and schemas.PROPENSITY not in text
+
+
 def test_the_snapshot_reads_only_the_latest_month(bank, plan):
     text = plan(lookalikes.snapshot(bank))
     assert "EqualTo(snap_month,6)" in _scan(schemas.HOLDINGS, text)
