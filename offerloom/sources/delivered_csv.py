@@ -2,8 +2,8 @@
 
 Spark can split a CSV file between tasks only if no quoted field holds a line break, and it takes the header of one
 file for all. So one distributed pass over the lines first finds each file's header and whether it has such a break.
-Files without any are split by Spark. Large files with some are split here: the number of quotes before a line tells
-whether it starts inside a field. Only a file that is small, compressed or wrongly quoted is left to a single task.
+Files without any are split by Spark. Large files with some are split here, once it is known which lines start inside a
+field (``csv_quotes.py``). Only a file that is small, compressed or has a broken quoted field is left to a single task.
 """
 
 from functools import partial
@@ -11,22 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.cleaning import matches
 from offerloom.functions.sql import derive, first_match, literal, named, one_of, pick
 from offerloom.operators.lookup import Lookup
 from offerloom.operators.ordering import over, running_totals
-from offerloom.runtime import concurrently, materialize
+from offerloom.runtime import concurrently
 from offerloom.sources.csv_files import DIALECT
+from offerloom.sources.csv_quotes import is_one_record, with_quote_state, wrongly_quoted
 from offerloom.sources.files import is_folder
 from offerloom.sources.parts import Part, exact_paths, positional_names, with_origin
 from offerloom.sources.table_folder import TableFolder
 
 BY_LINES, STITCHED, WHOLE = "by lines", "stitched", "whole"
 
-_QUOTE = literal('"')
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-# A quote within an unquoted field is ordinary text to the parser, but it would upset the counting of quotes.
-_LENIENT_FIELD, _STRICT_FIELD = f'(?:{_QUOTED}|(?!")[^,]*+)', rf'(?:{_QUOTED}|[^",\r]*+)'
 _POSITION = dict(file="origin.file_path", bucket="origin.file_block_start", arrival="monotonically_increasing_id()")
 
 
@@ -46,9 +42,8 @@ def read_as_text(spark: SparkSession, path: str) -> list[Part]:
 def survey(spark: SparkSession, path: str) -> DataFrame:
     """For each ``file`` that isn't blank, a digest of its ``header`` and the ``method`` by which to read it."""
     lines = pick(with_origin(spark.read.text(path)), line="column_0", **_POSITION).where("trim(line) != ''")
-    is_record = f"NOT contains(line, {_QUOTE}) OR {matches('line', f'{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+')}"
     # A header that goes on over several lines is only known to equal itself.
-    lines = derive(derive(lines, is_record=is_record), header="xxhash64(if(is_record, line, file))")
+    lines = derive(derive(lines, is_record=is_one_record("line")), header="xxhash64(if(is_record, line, file))")
     blocks = lines.groupBy("file", "bucket").agg(*named(header="min_by(header, arrival)", is_plain="every(is_record)"))
     method = first_match([("every(is_plain)", literal(BY_LINES)), ("count(*) > 1", literal(STITCHED))], literal(WHOLE))
     return blocks.groupBy("file").agg(*named(header="min_by(header, bucket)", method=method))
@@ -80,8 +75,9 @@ def _with_places(scan: DataFrame) -> DataFrame:
 def _stitched(spark: SparkSession, path: str, files: list[str]) -> list[Part]:
     """Read files with quoted line breaks line by line, and join the lines of each record before parsing it."""
     scan = _reader(spark, path).text(exact_paths(files), lineSep="\n")
-    lines = _lines_in_context(scan)
-    faulty = _wrongly_quoted(lines)
+    folder = f"struct({', '.join([*positional_names(len(scan.columns))[1:], 'origin.file_path'])})"
+    lines = with_quote_state(pick(with_origin(scan), line="column_0", folder=folder, **_POSITION))
+    faulty = wrongly_quoted(lines)
     parts = [_parsed(spark, path, faulty, WHOLE)] if faulty else []
     if sound := sorted(set(files) - set(faulty)):
         headers = _parsed(spark, path, sound[:1], WHOLE).table.columns
@@ -95,28 +91,11 @@ def _stitched(spark: SparkSession, path: str, files: list[str]) -> list[Part]:
     return parts
 
 
-def _lines_in_context(scan: DataFrame) -> DataFrame:
-    """Each line with its ``line_no``, and whether it ``starts_inside`` and ``ends_inside`` a quoted field."""
-    folder = f"struct({', '.join([*positional_names(len(scan.columns))[1:], 'origin.file_path'])})"
-    quotes = f"octet_length(column_0) - octet_length(replace(column_0, {_QUOTE}))"
-    lines = materialize(pick(with_origin(scan), line="column_0", folder=folder, quotes=quotes, **_POSITION))
-    counted = running_totals(lines, ["file"], "arrival", {"line_no": "1", "so_far": "quotes"})
-    return materialize(derive(counted, starts_inside="(so_far - quotes) % 2 = 1", ends_inside="so_far % 2 = 1"))
-
-
-def _wrongly_quoted(lines: DataFrame) -> list[str]:
-    """The files in which a quote neither opens nor closes a field, or a field is never closed."""
-    closed = f"concat(if(starts_inside, {_QUOTE}, ''), line, if(ends_inside, {_QUOTE}, ''))"
-    is_sound = matches(closed, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?")
-    judged = lines.groupBy("file").agg(*named(is_sound=f"every({is_sound}) AND sum(quotes) % 2 = 0"))
-    return sorted(row.file for row in judged.where("NOT is_sound").collect())
-
-
 def _records(lines: DataFrame) -> DataFrame:
     """The ``text`` and ``place`` of each record, where the header's is -1. Blank lines between records are skipped."""
     lines = lines.where(r"starts_inside OR line NOT IN ('', '\r')")
     numbered = running_totals(lines, ["file"], "arrival", {"record_no": "int(NOT starts_inside)"})
-    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+    text = r"array_join(sort_array(collect_list(struct(bucket, arrival, line))).line, '\n')"
     records = numbered.groupBy("folder", "record_no").agg(*named(text=text))
     # Like Spark's reader, this takes the line end of a CRLF file for a plain line feed within a field.
     plain = r"if(endswith(text, '\r'), replace(left(text, length(text) - 1), '\r\n', '\n'), text)"

@@ -76,6 +76,16 @@ def test_splitting_changes_no_row_even_of_a_wrongly_quoted_file(spark, splitting
     assert _rows(splitting, tmp_path) == _rows(spark, tmp_path)
 
 
+def test_bare_quotes_in_unquoted_fields_do_not_keep_a_file_from_being_split(splitting, tmp_path):
+    draw, path = random.Random(5), tmp_path / f"{DEMOGRAPHICS}.csv"
+    fields = ['pipe 5"', 'a "so-called" saver', '6"x4""', "plain", '"two\nlines"', '"\n""quoted"",\n"', '",\n,"', ""]
+    text = _text([]) + "".join(f"{draw.choice(fields)},{n},{draw.choice(fields)}\n" for n in range(800))
+    path.write_bytes(text.encode())
+    assert not any(file.endswith(".csv") for file in read_as_text(splitting, str(path))[0].table.inputFiles())
+    _, *records = filter(None, csv.reader(io.StringIO(text)))
+    assert _rows(splitting, tmp_path) == _numbered([[notes, int(n), city] for notes, n, city in records])
+
+
 def test_files_of_every_kind_keep_their_order_and_their_partition_folders(splitting, tmp_path):
     plain, broken = _text(_records(300, PIECES)).encode(), _text(_records(300, [*PIECES, "\n"])).encode()
     contents = {"a/x.csv": broken, "b/x.csv": plain, "c/x.csv.gz": gzip.compress(broken), "d/blank.csv": b"\n \n"}
