@@ -14,6 +14,7 @@ from offerloom.jobs import (
     campaigns,
     cluster_first,
     cluster_report,
+    column_check,
     conversion_audit,
     dataset_acceptance,
     export,
@@ -162,6 +163,12 @@ def check_inputs(call: Call) -> None:
     input_check.run(call.inputs, call.out).where("status IS NOT NULL").show(100, truncate=False)
 
 
+@job(*RAW, "dataset_folders")
+def check_columns(call: Call) -> None:
+    """Show how each delivered column is read, and which values don't fit their type."""
+    column_check.run(call.inputs, call.out).where("status != 'PASS'").show(100, truncate=False)
+
+
 @job(*RAW, "top_n")
 def score_baseline(call: Call) -> None:
     """Build the feature tables and rank products by the rule score."""

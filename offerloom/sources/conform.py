@@ -1,7 +1,7 @@
 """Bring a delivered table to its declared schema, whatever its headers are called."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from offerloom.catalog import COUNT_COLUMNS
 from offerloom.functions.arithmetic import indicator
 from offerloom.functions.cleaning import decimal_number, is_month, month_of, strip
-from offerloom.functions.sql import derive, first_match, free_names, named, one_of, pick, quoted
+from offerloom.functions.sql import derive, first_match, free_names, literal, named, one_of, pick, quoted, rows_of
 from offerloom.sources.parts import Part, positional_names
 from offerloom.sources.schemas import ALIASES, ID_COLUMNS
 
 # How exports write that a value is missing, in upper case.
 MISSING_WORDS = ("", "NA", "N/A", "#N/A", "<NA>", "NAN", "NONE", "NULL")
+EXAMPLE_CHARS = 100
 
 
 class Conformed(NamedTuple):
@@ -56,15 +57,55 @@ def conform(part: Part, declared: dict[str, str], all_parts: Sequence[Part]) ->
         delivered = part.table.toDF(*headers)
 
     values = {
-        name: _identifier(source, name) if name in ID_COLUMNS and kind == "bigint" else _as_type(source, kind)
+        name: _identifier(source, name) if _is_identifier(name, kind) else _as_type(source, kind)
         for name, kind in declared.items()
         for source in [sources[name].expression if name in sources else "NULL"]
     }
-    spare = [column for column in headers if not any(column in source.columns for source in sources.values())]
-    undeclared = dict(zip(free_names(map(headers.get, spare), declared), spare))
+    undeclared = _undeclared(headers, sources, declared)
     return Conformed(pick(delivered, **values, **undeclared), set(declared) - set(sources))
 
 
+def column_fit(part: Part, declared: dict[str, str], required: Collection[str]) -> DataFrame:
+    """What ``conform`` does to each column of a part, from one aggregation over its rows.
+
+    The ``origin`` is declared, renamed, derived, own, numbered or absent. ``value_count`` counts the rows that deliver
+    something other than a word for a missing value, and ``misfit_count`` those of them whose value the declared type
+    can't hold. ``misfit_example`` is the first of these in text order. A misfit stops a job if the column ``is_strict``.
+    """
+    headers = _by_position(part.table.columns)
+    delivered = part.table.toDF(*headers)
+    kinds = dict(delivered.dtypes)
+    sources = {name: ways[0] for name, ways in _sources(headers, declared).items()}
+    sources |= {name: _Source(column, (column,)) for name, column in _undeclared(headers, sources, declared).items()}
+
+    measures, rows = {"row_count": "count(*)"}, []
+    for place, name in enumerate(dict.fromkeys([*declared, *sources])):
+        source = sources.get(name, _Source("NULL", ()))
+        origin, texts = _origin(name, source, headers, declared), [f"string({column})" for column in source.columns]
+        has_value = " OR ".join(f"NOT {_is_missing(text)}" for text in texts) or literal(origin == "numbered")
+        measures[f"values_{place}"] = f"count_if({has_value})"
+        row = {
+            "column_name": literal(name),
+            "origin": literal(origin),
+            "delivered_as": f"nullif({literal(' + '.join(map(headers.get, source.columns)))}, '')",
+            "delivered_type": f"nullif({literal(' + '.join(map(kinds.get, source.columns)))}, '')",
+            "is_required": literal(name in required),
+            "is_strict": literal(_is_identifier(name, declared.get(name))),
+            "row_count": "row_count",
+            "value_count": f"values_{place}",
+            "misfit_count": "0L",
+            "misfit_example": "string(NULL)",
+        }
+        if texts and name in declared and kinds.get(source.expression) != declared[name]:
+            is_misfit = f"({has_value}) AND NOT {_fits(source.expression, declared[name])}"
+            example = f"left(concat_ws(' ', {', '.join(texts)}), {EXAMPLE_CHARS})"
+            measures[f"misfits_{place}"] = f"count_if({is_misfit})"
+            measures[f"example_{place}"] = f"min(if({is_misfit}, {example}, NULL))"
+            row |= {"misfit_count": f"misfits_{place}", "misfit_example": f"example_{place}"}
+        rows.append(row)
+    return delivered.agg(*named(measures)).selectExpr(rows_of(rows))
+
+
 def doubtful_headers(merged: list[str], declared: dict[str, str]) -> list[str]:
     """Of the headers of several files together, those whose meaning depends on which files have them.
 
@@ -110,6 +151,22 @@ def _sources(headers: dict[str, str], declared: dict[str, str]) -> dict[str, lis
     return {name: found for name, found in ways.items() if found}
 
 
+def _undeclared(headers: dict[str, str], sources: dict[str, _Source], declared: dict[str, str]) -> dict[str, str]:
+    """The delivered columns that no declared one uses up, by the names that they get."""
+    spare = [column for column in headers if not any(column in source.columns for source in sources.values())]
+    return dict(zip(free_names(map(headers.get, spare), declared), spare))
+
+
+def _origin(name: str, source: _Source, headers: dict[str, str], declared: dict[str, str]) -> str:
+    if not source.columns:
+        return "numbered" if name == "row_no" else "absent"
+    if name not in declared:
+        return "own"
+    if source.expression not in headers:
+        return "derived"
+    return "declared" if headers[source.expression] == name else "renamed"
+
+
 def _called(spelled: dict[str, list[str]], name: str) -> list[str]:
     spellings = dict.fromkeys([name, *map(snake_case, ALIASES.get(name, ()))])
     return [column for spelling in spellings for column in spelled.get(spelling, ())]
@@ -130,6 +187,17 @@ def _is_missing(text: str) -> str:
     return one_of(f"coalesce(upper({strip(text)}), '')", MISSING_WORDS)
 
 
+def _is_identifier(name: str, kind: str | None) -> bool:
+    return name in ID_COLUMNS and kind == "bigint"
+
+
+def _fits(value: str, kind: str) -> str:
+    """Whether a value becomes one of the type without turning null or losing a fraction."""
+    if kind in ("int", "bigint"):
+        return f"coalesce({_as_type(value, kind)} = try_cast({value} AS DECIMAL(38, 18)), false)"
+    return f"({_as_type(value, kind)} IS NOT NULL)"
+
+
 def _identifier(value: str, name: str) -> str:
     text = f"string({value})"
     number = f"try_cast({text} AS DECIMAL(38, 18))"

@@ -14,7 +14,7 @@ from offerloom.sources import files, prepared
 from offerloom.sources.conform import conform, with_numbers_recognised
 from offerloom.sources.delivered_csv import read_as_text
 from offerloom.sources.parquet_files import as_part, read_versions
-from offerloom.sources.parts import union_of_versions
+from offerloom.sources.parts import Part, union_of_versions
 from offerloom.sources.schemas import REQUIRED_COLUMNS, declared_schema
 
 
@@ -102,6 +102,10 @@ class Inputs:
         """An input that a job can do without: it reads as empty if it, or one of the columns, is absent."""
         return self.table(name, columns) if self.has(name, columns) else no_rows(self.spark, self.schema(name))
 
+    def parts(self, name: str) -> list[Part]:
+        """An input's files before they are conformed, by version; none if it isn't there."""
+        return [part for path in self._locate(name).values() for part in self._versions(name, path)]
+
     def schema(self, name: str) -> dict[str, str]:
         return declared_schema(name, self._text_ids)
 
@@ -109,33 +113,36 @@ class Inputs:
         absent = self.delivery(name).absent_columns
         return [column for column in (REQUIRED_COLUMNS[name] if columns is None else columns) if column in absent]
 
-    def _find(self, name: str) -> Delivery | None:
+    def _locate(self, name: str) -> dict[str | None, str]:
+        """The path of an input under the key None, or else its path in the subfolder of each dataset."""
         if name in self._paths:
-            return self._read(name, self._paths[name]) if files.exists(self.spark, self._paths[name]) else None
-        return self._find_in(self.folder, name) or self._find_per_dataset(name)
+            return {None: self._paths[name]} if files.exists(self.spark, self._paths[name]) else {}
+        if path := self._path_in(self.folder, name):
+            return {None: path}
+        folders = files.entries(self.spark, self.folder) if self._dataset_folders else []
+        return {folder: path for folder in folders if (path := self._path_in(f"{self.folder}/{folder}", name))}
 
-    def _find_in(self, folder: str, name: str) -> Delivery | None:
+    def _path_in(self, folder: str, name: str) -> str | None:
         paths = (files.child(folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
-        return next((self._read(name, path) for path in paths if files.exists(self.spark, path)), None)
+        return next((path for path in paths if files.exists(self.spark, path)), None)
 
-    def _find_per_dataset(self, name: str) -> Delivery | None:
-        """One table from those in the subfolders, with each subfolder's name as its ``dataset``."""
-        folders = files.entries(self.spark, self.folder) if self._dataset_folders else []
-        found = {folder: self._find_in(f"{self.folder}/{folder}", name) for folder in folders}
-        found = {folder: delivery for folder, delivery in found.items() if delivery}
-        if not found:
-            return None
+    def _find(self, name: str) -> Delivery | None:
+        """Tables in subfolders become one, with each subfolder's name as its ``dataset``."""
+        found = {folder: self._read(name, path) for folder, path in self._locate(name).items()}
+        if not found or None in found:
+            return found.get(None)
         parts = [replace(part, table=derive(part.table, dataset=literal(folder))) for folder, part in found.items()]
         whole = _combined(f"{self.folder}/*/{name}", parts)
         return replace(whole, absent_columns=whole.absent_columns - {"dataset"})
 
-    def _read(self, name: str, path: str) -> Delivery:
-        declared, is_csv = self.schema(name), path.rstrip("/").endswith(".csv")
-        if is_prepared := prepared.is_prepared(self.spark, path):
-            versions = [as_part(prepared.read_prepared(self.spark, path))]
-        else:
-            versions = read_as_text(self.spark, path) if is_csv else read_versions(self.spark, path, declared)
+    def _versions(self, name: str, path: str) -> list[Part]:
+        if prepared.is_prepared(self.spark, path):
+            return [as_part(prepared.read_prepared(self.spark, path))]
+        return read_as_text(self.spark, path) if _is_csv(path) else read_versions(self.spark, path, self.schema(name))
 
+    def _read(self, name: str, path: str) -> Delivery:
+        declared, versions = self.schema(name), self._versions(name, path)
+        is_csv, is_prepared = _is_csv(path), prepared.is_prepared(self.spark, path)
         parts = []
         for version in versions:
             table, absent = conform(version, declared, versions)
@@ -152,6 +159,10 @@ class Inputs:
         return whole
 
 
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")
+
+
 def _combined(path: str, parts: list[Delivery]) -> Delivery:
     table, mixed = union_of_versions([part.table for part in parts])
     widest = max(part.column_count for part in parts)
