@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, first_match, literal, named, pick, rows_of
+from offerloom.functions.sql import derive, first_match, literal, named, pick, rows_of, struct_of
 from offerloom.llm.frames import Workspace, lower_ascii
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
@@ -139,9 +139,10 @@ def host_verdicts(links: DataFrame, seeds: DataFrame, propagation: Propagation =
 
 
 def _propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation, work: Workspace) -> DataFrame:
-    """``kind``, ``host`` and ``score``: both walks advance together, pushing on what each host gained last.
+    """``kind``, ``host`` and ``score`` after both walks.
 
-    The links of a host with very many are cut into slices, which the join treats as different keys.
+    The links are gathered by host once and stay where they are, so only scores move in a step. Those of a host with
+    very many are cut into slices, which the join treats as different keys.
     """
     directions = [
         {"kind": f"'{ALLOW}'", "host": "source", "neighbor": "target"},
@@ -149,20 +150,57 @@ def _propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation, wor
     ]
     edges = links.selectExpr(rows_of(directions))
     degrees = Lookup(edges.groupBy("kind", "host").agg(F.count("*").alias("degree")), ["kind", "host"], "degree")
-    slices = f"ceil(degree / {LINKS_PER_SLICE})"
-    edges = work.save(derive(degrees.attach(edges), slice=f"pmod(xxhash64(neighbor), {slices})").drop("degree"))
+    sliced = derive(degrees.attach(edges), slice=f"pmod(xxhash64(neighbor), {_slices()})")
+    outlinks = sliced.groupBy("kind", "host", "slice").agg(*named(neighbors="collect_list(neighbor)")).persist()
+    try:
+        return _walk(outlinks, degrees.table, seeds, propagation, work)
+    finally:
+        outlinks.unpersist()
 
-    state = pick(degrees.table, "kind", "host", "degree", score="0D")
-    arrivals = pick(seeds, "kind", "host", gain="1D")
+
+def _slices() -> str:
+    return f"ceil(degree / {LINKS_PER_SLICE})"
+
+
+def _walk(outlinks: DataFrame, degrees: DataFrame, seeds: DataFrame, walk: Propagation, work: Workspace) -> DataFrame:
+    """Both walks advance together, pushing on what each host gained last.
+
+    Once the gains have spread, they merely shrink by one rate in every step. The rest of that geometric series is then
+    added at once (Kamvar et al., 2003), and only what departs from it, of either sign, moves on. Such a leap leaves
+    the limit of the scores as it is, and is taken only if it halves what is left to pass on.
+    """
+    state = pick(degrees, "kind", "host", "degree", score="0D", gain="0D")
+    arrivals, rates = pick(seeds, "kind", "host", gain="1D"), {ALLOW: 0.0, BLOCK: 0.0}
     for step in count():
-        held = pick(state, "kind", "host", "degree", "score", gain="0D")
-        both = held.unionByName(pick(arrivals, "kind", "host", "gain", degree="0L", score="gain"))
-        sums = named(degree="max(degree)", score="sum(score)", gain="sum(gain)")
-        state = work.save(both.groupBy("kind", "host").agg(*sums))
-        moving = state.where("degree > 0").groupBy("kind").agg(*named(gain="sum(gain)"))
-        if step == propagation.most_steps or moving.where(f"gain > {literal(propagation.tolerance)}").isEmpty():
-            break
-        senders = derive(state.where("degree > 0 AND gain > 0"), slice=f"explode(sequence(0L, {slices} - 1))")
-        sent = senders.join(edges, ["kind", "host", "slice"])
-        arrivals = pick(sent, "kind", host="neighbor", gain=f"{literal(propagation.damping)} * gain / degree")
-    return state
+        held = pick(state, "kind", "host", "degree", "score", gain="0D", sent="gain")
+        both = held.unionByName(pick(arrivals, "kind", "host", "gain", degree="0L", score="gain", sent="0D"))
+        sums = named(degree="max(degree)", score="sum(score)", gain="sum(gain)", sent="sum(sent)")
+        seen, measures = Observation(), named({kind: _progress(kind, rate) for kind, rate in rates.items()})
+        state = work.save(both.groupBy("kind", "host").agg(*sums).observe(seen, *measures))
+
+        progress = seen.get
+        leaping = [kind for kind in rates if walk.most_steps is None and 2 * progress[kind].leapt < progress[kind].left]
+        if leaping:
+            rate = first_match(((f"kind = '{kind}'", literal(rates[kind])) for kind in leaping), "0D")
+            state = derive(state, score=f"score + gain * {rate} / (1 - {rate})", gain=_departure(rate))
+        left = max(progress[kind].leapt if kind in leaping else progress[kind].left for kind in rates)
+        if step == walk.most_steps or left <= walk.tolerance:
+            return derive(state, score="greatest(score, 0D)")
+
+        rates = {kind: min(max(progress[kind].rate, 0.0), walk.damping) for kind in rates}
+        senders = derive(state.where("degree > 0 AND gain != 0"), slice=f"explode(sequence(0L, {_slices()} - 1))")
+        sent = senders.join(outlinks, ["kind", "host", "slice"])
+        arrivals = pick(sent, "kind", host="explode(neighbors)", gain=f"{literal(walk.damping)} * gain / degree")
+
+
+def _departure(rate: str) -> str:
+    """What a host still has to pass on after a leap."""
+    return f"try_divide(gain - {rate} * sent, 1 - {rate})"
+
+
+def _progress(kind: str, rate: float) -> str:
+    """What one walk has ``left`` to pass on, the same once it has ``leapt`` at a rate, and its latest ``rate``."""
+    total = f"coalesce(sum(if(kind = '{kind}' AND degree > 0, {{}}, 0D)), 0D)".format
+    latest_rate = f"coalesce(try_divide({total('sign(sent) * gain')}, {total('abs(sent)')}), 0D)"
+    leapt = total(f"abs({_departure(literal(rate))})")
+    return struct_of({"left": total("abs(gain)"), "leapt": leapt, "rate": latest_rate})

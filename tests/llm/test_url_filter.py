@@ -60,6 +60,25 @@ def test_scores_equal_the_power_series(spark, monkeypatch):
     assert [row.distrust for row in found] == pytest.approx(series(adjacent.T, [2]))
 
 
+def test_leaps_reach_the_solution_of_the_linear_system_in_few_steps(spark, monkeypatch):
+    steps, progress = [], url_filter._progress
+    monkeypatch.setattr(url_filter, "_progress", lambda kind, rate: steps.append(kind) or progress(kind, rate))
+    adjacent = (np.random.default_rng(0).random((60, 60)) < 0.3) & ~np.eye(60, dtype=bool)
+    adjacent[57:] = False
+
+    def solution(matrix, seeds):
+        step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        return np.linalg.inv(np.eye(60) - step)[seeds].sum(axis=0)
+
+    seeds = table(spark, [("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string")
+    links = table(spark, [(str(a), str(b)) for a, b in np.argwhere(adjacent)], "source string, target string")
+    found = sorted(host_verdicts(links, seeds).collect(), key=lambda row: int(row.host))
+    bound = Propagation.tolerance * 0.85 / 0.15
+    assert np.abs([row.trust for row in found] - solution(adjacent, [0, 1])).sum() <= bound
+    assert np.abs([row.distrust for row in found] - solution(adjacent.T, [2])).sum() <= bound
+    assert steps.count("block") <= 12 < np.log(Propagation.tolerance) / np.log(0.85)
+
+
 def test_a_score_spread_thinly_over_many_hosts_moves_on(spark):
     links = [link for n in range(1_000) for link in ((f"{n}.test", "spam.test"), ("hub.test", f"{n}.test"))]
     seeds = table(spark, [("spam.test", "block")], "host string, verdict string")
