@@ -91,21 +91,32 @@ def exact_graph(nodes: DataFrame, descent: Descent) -> DataFrame:
 
 
 def descend(nodes: DataFrame, graph: DataFrame, descent: Descent, work: Workspace) -> DataFrame:
-    """Refine the graph by neighbours-of-neighbours joins until they find no more links."""
+    """Refine the graph by neighbours-of-neighbours joins until they find no more links.
+
+    After the first step, only the neighbourhoods that have changed meet again, so the work shrinks with the changes.
+    """
     graph, is_listed_link = work.save(graph), f"{descent.is_link} AND place <= room"
-    links = graph.where(is_listed_link).count()
+    links, before = graph.where(is_listed_link).count(), None
     largest_meeting = 2 * descent.most_neighbors + BRIDGES + 1
     for step in range(descent.most_steps):
-        met = _introduce(_neighborhoods(nodes, graph, descent, step), largest_meeting, descent.threshold)
-        graph = work.save(_keep_best(met.unionByName(graph.select(met.columns)), descent))
+        due = None if before is None else work.save(_due_meetings(graph, before, descent))
+        met = _introduce(_neighborhoods(nodes, graph, due, descent, step), largest_meeting, descent.threshold)
+        before, graph = graph, work.save(_keep_best(met.unionByName(graph.select(met.columns)), descent))
         earlier, links = links, graph.where(is_listed_link).count()
         if links == earlier:
             break
     return graph
 
 
-def _neighborhoods(nodes: DataFrame, graph: DataFrame, descent: Descent, step: int) -> DataFrame:
-    """For each node a ``meeting`` of itself, its neighbours and those that list it, with their vectors.
+def _due_meetings(graph: DataFrame, before: DataFrame, descent: Descent) -> DataFrame:
+    """The meetings at both ends of each edge that is new or whose list has grown, and those of the hubs."""
+    new = graph.join(before, ["node", "neighbor", "room"], "left_anti")
+    hubs = graph.groupBy("neighbor").count().where(f"count > {descent.most_neighbors}")
+    return pick(new, meeting="explode(array(node, neighbor))").union(hubs.select("neighbor")).distinct()
+
+
+def _neighborhoods(nodes: DataFrame, graph: DataFrame, due: DataFrame | None, descent: Descent, step: int) -> DataFrame:
+    """For each node, or each that is ``due``, a ``meeting`` of itself, its neighbours and those that list it.
 
     Of the edges into a hub, only a bounded number take part, other ones in each step. So no meeting is large, and no
     node attends many.
@@ -114,14 +125,18 @@ def _neighborhoods(nodes: DataFrame, graph: DataFrame, descent: Descent, step: i
     edges = derive(graph.select("node", "neighbor"), turn=turn).where(f"turn <= {descent.most_neighbors}")
     both_ways = rows_of([{"node": "node", "meeting": "neighbor"}, {"node": "neighbor", "meeting": "node"}])
     hosts = pick(graph, "node", "room", meeting="node", worst="if(place = room, cosine, -2D)")
-    guests = hosts.unionByName(edges.selectExpr(both_ways), allowMissingColumns=True).groupBy("node")
+    guests = edges.selectExpr(both_ways)
+    if due is not None:
+        guests = guests.join(due, "meeting", "left_semi")
+        hosts = hosts.drop("meeting").join(due, F.expr("node = meeting"), "left")
+    guests = hosts.unionByName(guests, allowMissingColumns=True).groupBy("node")
     guests = guests.agg(
         *named(
             meetings="collect_set(meeting)",
             room=f"coalesce(max(room), {descent.neighbors})",
             worst="coalesce(max(worst), -2D)",
         )
-    )
+    ).where("size(meetings) > 0")
     attending = pick(guests.join(nodes, "node"), "node", "vector", "room", "worst", meeting="explode(meetings)")
     return attending.repartition("meeting").sortWithinPartitions("meeting")
 

@@ -71,6 +71,25 @@ def test_descent_finds_what_a_poor_start_missed_and_enlarges_full_lists(spark):
         assert descend(nodes, start, poor, work).where(poor.is_link).count() >= 0.99 * 240 * 11
 
 
+def test_only_changed_neighbourhoods_meet_again(spark, monkeypatch):
+    # Settled pairs, and twelve near copies that start as a chain.
+    vectors = clustered([12] + [2] * 200, noise=0.05, seed=4)
+    rows = ((n, "", vector) for n, vector in enumerate(vectors.tolist()))
+    nodes = table(spark, rows, "node bigint, pool string, vector array<float>")
+    edges = [(n, (n + 1) % 12 if n < 12 else n ^ 1, 0.99, 1, 6) for n in range(len(vectors))]
+    start = table(spark, edges, f"{nn_descent.EDGES}, place int, room int")
+    seats, introduce = [], nn_descent._introduce
+
+    def counting(guests, *settings):
+        seats.append(guests.count())
+        return introduce(guests, *settings)
+
+    monkeypatch.setattr(nn_descent, "_introduce", counting)
+    with Workspace(spark, "test") as work:
+        assert descend(nodes, start, Descent(), work).count() == 12 * 11 + 400
+    assert seats[0] > 800 and max(seats[1:]) <= 12 * 12
+
+
 def test_the_audit_reports_missed_links_and_a_short_recall_ends_in_the_exact_graph(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "NODES_PER_BLOCK", 60)
     vectors = clustered([12] * 20, noise=0.05, seed=1)
