@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, named, pick
-from offerloom.llm.frames import Workspace, fits_broadcast
+from offerloom.llm.frames import Workspace, fits_broadcast, left_join
 
 # A star needs two steps under one order of the nodes to collapse; a long chain shrinks fastest under a new order.
 STEPS_PER_ORDER = 4
@@ -47,6 +46,5 @@ def with_more_links(components: DataFrame, links: DataFrame, work: Workspace) ->
 
 
 def _renamed(table: DataFrame, column: str, merge: DataFrame, is_small: bool) -> DataFrame:
-    names = merge.toDF(column, "merged")
-    joined = table.join(F.broadcast(names) if is_small else names, column, "left")
+    joined = left_join(table, merge.toDF(column, "merged"), column, is_small)
     return derive(joined, {column: f"coalesce(merged, {column})"}).select(table.columns)

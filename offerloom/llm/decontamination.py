@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, literal, named, pick, rows_of
-from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_on_keys, lower_ascii
+from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_evenly, join_on_keys, lower_ascii
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
 
@@ -141,7 +141,9 @@ def _proposed_spans(texts: DataFrame, shingles: DataFrame, windows: DataFrame, w
     if fits_broadcast(prefixes, "32"):
         spans = derive(shingles.join(F.broadcast(prefixes), "shingle").where(in_bounds), start="place - offset")
     else:
-        matches = shingles.drop("words").join(prefixes, "shingle").where(in_bounds)
+        proposals = windows.groupBy("shingle", "frequency").agg(*named(proposed="collect_set((offset, length))"))
+        matches = join_evenly(shingles.drop("words"), work.save(proposals), "shingle", uses="frequency")
+        matches = matches.selectExpr("doc", "n_words", "place", "inline(proposed)").where(in_bounds)
         per_doc = matches.groupBy("doc", "n_words").agg(*named(spans="collect_set((place - offset AS start, length))"))
         spans = texts.join(per_doc, "doc").selectExpr("*", "inline(spans)")
     return pick(spans, "doc", "n_words", "start", "length", window="concat_ws(' ', slice(words, start + 1, length))")

@@ -5,12 +5,14 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import derive, pick, quoted
+from offerloom.functions.sql import derive, named, pick, quoted
 from offerloom.operators.lookup import BROADCAST_BYTES, Lookup
 from offerloom.runtime import scratch_folder
 
 # Without this setting, the shuffle files of a finished query stay until its plan is garbage-collected.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A join key with more rows than this is dealt over several tasks.
+ROWS_PER_SLICE = 200_000
 
 
 class Workspace:
@@ -61,6 +63,27 @@ def broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table, row_bytes) else table
 
 
+def join_evenly(rows: DataFrame, side: DataFrame, key: str, how: str = "inner", uses: str | None = None) -> DataFrame:
+    """Join with a table of one row per ``key``, when a single key may hold a large share of the rows.
+
+    The rows of each crowded key are cut into slices by their content, and every slice gets its own copy of the side's
+    row. ``uses`` names the side's column that counts a key's rows; without one, the rows are counted first.
+    """
+    sizes = pick(side, key, n=uses) if uses else rows.groupBy(key).agg(*named(n="count(*)"))
+    crowded = pick(sizes.where(f"n > {ROWS_PER_SLICE}"), key, slices=f"ceil(n / {ROWS_PER_SLICE})")
+    if crowded.isEmpty():
+        return rows.join(side, key, how)
+    crowded, content = Lookup(crowded, [key], "slices"), f"xxhash64({', '.join(map(quoted, rows.columns))})"
+    sliced = derive(crowded.attach(rows), slice=f"if(slices IS NULL, 0, pmod({content}, slices))").drop("slices")
+    copies = derive(crowded.attach(side), slice="explode(sequence(0L, coalesce(slices, 1) - 1))").drop("slices")
+    return sliced.join(copies, [key, "slice"], how).drop("slice")
+
+
+def left_join(rows: DataFrame, side: DataFrame, key: str, is_small: bool) -> DataFrame:
+    """Broadcast a side that has measured small, and join any other evenly."""
+    return rows.join(F.broadcast(side), key, "left") if is_small else join_evenly(rows, side, key, "left")
+
+
 def join_on_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on the expression ``key``, against a saved table of one narrow column; null matches null."""
     listed = broadcast_if_small(keys.toDF("listed"), "greatest(24, 4 + octet_length(string(listed)))")

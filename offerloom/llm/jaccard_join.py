@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.sql import derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
-from offerloom.llm.frames import Workspace, join_on_keys
+from offerloom.llm.frames import Workspace, join_evenly, join_on_keys
 from offerloom.llm.words import chunks, hashes, offsets, places, rehash, scramble, split_at_spaces
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
@@ -188,7 +188,8 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity, work: Workspace) ->
     shingles = pick(sets, "node", size="n_shingles", bucket="explode(shingles)")
     shared = work.save(shingles.groupBy("bucket").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     commonest_first = "PARTITION BY node ORDER BY frequency DESC, bucket DESC"
-    placed = derive(shingles.join(shared, "bucket"), rest=f"row_number() OVER ({commonest_first})")
+    counted = join_evenly(shingles, shared, "bucket", uses="frequency")
+    placed = derive(counted, rest=f"row_number() OVER ({commonest_first})")
     in_prefix = placed.where(f"rest >= {similarity.least_shared_sql('size')}")
     # What one set lacks of its half of the overlap, the other must have to spare. Filled-in templates both lack it.
     shortfall = f"{2 * similarity.percent}L * size - {100 + similarity.percent}L * rest"
@@ -204,7 +205,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity, work: Wor
     def both_sides(pairs: DataFrame, *columns: str) -> DataFrame:
         wanted = join_on_keys(sets, "node", pick(pairs, node="explode(array(a, b))"), "left_semi")
         side = pick(wanted, "node", side=f"struct({', '.join(columns)})")
-        return pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
+        return join_evenly(pairs, side.toDF("b", "y"), "b").join(side.toDF("a", "x"), "a")
 
     prefixes_meet = " AND ".join(f"arrays_overlap(x.{name}, y.{name})" for name in FURTHER_ORDERS)
     candidates = work.save(both_sides(pairs, *FURTHER_ORDERS).where(prefixes_meet).select("a", "b"))

@@ -1,13 +1,14 @@
 """Connected components, bucket linking and the other shared steps, against plain versions."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from offerloom.llm import buckets, frames
+from offerloom.llm import buckets, frames, shared_keys
 from offerloom.llm.components import connected_components
-from offerloom.llm.frames import Workspace, join_on_keys, sample_per_class
+from offerloom.llm.frames import Workspace, join_evenly, join_on_keys, sample_per_class
 from offerloom.llm.replicas import RowHashes
 from offerloom.runtime import shared_folder
 from offerloom.sources.files import entries
@@ -64,6 +65,40 @@ def test_key_joins_match_nulls_with_or_without_a_broadcast(spark, monkeypatch, b
     assert {row.text for row in join_on_keys(rows, "doc_id", keys, "left_anti").collect()} == {"b"}
 
 
+@pytest.mark.parametrize("how, uses", [("inner", "count"), ("left", None)])
+def test_a_crowded_key_is_joined_in_many_tasks(spark, monkeypatch, how, uses):
+    monkeypatch.setattr(frames, "ROWS_PER_SLICE", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(3_000).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 1)) AS key", "id")
+    side = rows.where("key < 400").groupBy("key").count()
+    found = join_evenly(rows, side, "key", how, uses).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in found) == Counter(rows.join(side, "key", how).collect())
+    assert len({row.task for row in found if row.key == 0}) == 4
+
+
+def test_components_around_a_hub_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_SLICE", 50)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    links = table(spark, [(n, 0) for n in range(1, 200)] + [(300, 301)], "a bigint, b bigint")
+    with Workspace(spark, "test") as work:
+        found = dict(connected_components(links, work).collect())
+    assert groups(found) == {frozenset(range(200)), frozenset({300, 301})}
+
+
+def test_shared_keys_equal_counting_every_key(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "KEYS_AT_ONCE", 500)
+    # A third of the nodes have one key, of which the last task sees a single occurrence.
+    crowd = "if(id < 700 OR id = 1999, -1, 10000 + id)"
+    keys = f"if(id = 5, array(), array(xxhash64({crowd}), xxhash64(id % 1500), xxhash64(id, id)))"
+    keyed = spark.range(2_000, numPartitions=4).selectExpr("id AS node", f"{keys} AS keys")
+    postings = [(key, node) for node, keys in keyed.collect() for key in keys]
+    uses = Counter(key for key, _ in postings)
+    expected = sorted(posting for posting in postings if uses[posting[0]] > 1)
+    assert sorted(shared_keys.shared_keys(keyed, 6_000).collect()) == expected
+
+
 def test_samples_are_bounded_per_class_and_ignore_partitioning(spark):
     rows = spark.range(5_000).selectExpr("id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 20 THEN 'usual' END AS kind")
     first, second = (set(sample_per_class(rows.repartition(n), "id", "kind", 50).collect()) for n in (1, 5))
