@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.sql import array_of, derive, named, pick
 from offerloom.llm.buckets import link_within_buckets
-from offerloom.llm.frames import Workspace, broadcast_if_small, join_on_keys
+from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_evenly, join_on_keys, left_join
 from offerloom.llm.line_similarity import normalise, simhash, within_edits
+from offerloom.llm.shared_keys import shared_keys
 from offerloom.llm.words import as_bytes, by_chunks, chunks, places
 from offerloom.operators.lookup import Lookup
 from offerloom.runtime import materialize
@@ -87,20 +88,22 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
     if not repeats.is_small:
         occurrences = work.save(occurrences)
 
-    components = _link_items(texts, lines, occurrences.where("node = item"), match, work).toDF("item", "component")
+    items = occurrences.where("node = item")
+    components = _link_items(texts, items, lines.count(), match, work).toDF("item", "component")
     placed = pick(occurrences, "item", "n", place="struct(doc, line_no)")
-    placed = placed.join(broadcast_if_small(components, "16"), "item", "left").where("n > 1 OR component IS NOT NULL")
+    is_small = fits_broadcast(components, "16")
+    placed = left_join(placed, components, "item", is_small).where("n > 1 OR component IS NOT NULL")
     in_groups = work.save(pick(placed, "place", component="coalesce(component, item)"))
     firsts = in_groups.groupBy("component").agg(F.min("place").alias("place"))
     return in_groups.join(firsts, "place", "left_anti").select("place.*")
 
 
-def _link_items(texts: DataFrame, lines: DataFrame, items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
-    """``node`` and ``component`` of the linked ``items``, which are one of the ``lines`` for each normal form."""
-    postings = work.save(_shared_blocks(items, match, work))
-    posted = work.save(join_on_keys(lines, "node", work.save(postings.select("node").distinct()), "left_semi"))
-    sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})")
-    members = work.save(pick(postings.join(sketches, "node"), "bucket", "node", "sketch", rank="-n"))
+def _link_items(texts: DataFrame, items: DataFrame, line_count: int, match: LineMatch, work: Workspace) -> DataFrame:
+    """``node`` and ``component`` of the linked ``items``, which are one of the lines for each normal form."""
+    postings = work.save(shared_keys(_block_keys(items, match), line_count * match.blocks))
+    posted = work.save(join_on_keys(items, "node", work.save(postings.select("node").distinct()), "left_semi"))
+    sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})", rank="-n")
+    members = work.save(postings.join(sketches, "node").select("bucket", "node", "sketch", "rank"))
 
     wording = work.save(_wording(texts, posted))
     return link_within_buckets(members, _plausible(match), lambda pairs: _verify(pairs, wording, match), work)
@@ -128,20 +131,17 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     return texts.mapInArrow(fingerprint, f"doc {doc}, line_no int, digest binary, length bigint, {bits}")
 
 
-def _shared_blocks(items: DataFrame, match: LineMatch, work: Workspace) -> DataFrame:
-    """``bucket``, ``node`` and ``n`` for each block that an item shares with another of about its length.
+def _block_keys(items: DataFrame, match: LineMatch) -> DataFrame:
+    """``node`` and ``keys``, one for each block, on which an item meets others of about its length.
 
-    Lengths are compared by octave, whose limits lie elsewhere for each block. The buckets are counted first, so that
-    nothing but a key moves for the many that hold a single item, and a crowded one is reduced before it moves.
+    Lengths are compared by octave, whose limits lie elsewhere for each block.
     """
     keys = (
         f"xxhash64({number}, {block}, floor(log2(length) + {number / match.blocks}D))"
         for number, block in enumerate(match.parts)
     )
     can_be_edited = f"{_most_edits('(length + 1)', match)} > 0"
-    postings = pick(items.where(can_be_edited), "node", "n", bucket=f"explode({array_of(keys)})")
-    shared = work.save(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return join_on_keys(postings, "bucket", shared, "left_semi")
+    return pick(items.where(can_be_edited), "node", keys=array_of(keys))
 
 
 def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -176,6 +176,6 @@ def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame
     left, right = (join_on_keys(wording, "node", pairs.select(end), "left_semi") for end in "ab")
     # A pair is few bytes and much work, so the tasks follow the number of pairs.
     tasks = min(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + pairs.count() // PAIRS_PER_TASK)
-    worded = pairs.repartition(tasks, "a", "b").join(left.toDF("a", "x"), "a").join(right.toDF("b", "y"), "b")
+    worded = join_evenly(pairs.repartition(tasks, "a", "b"), right.toDF("b", "y"), "b").join(left.toDF("a", "x"), "a")
     limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
     return limited.mapInArrow(keep_close, "a bigint, b bigint")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerloom.llm.words import scramble
+from offerloom.llm.words import chunks, scramble
 
 # The characters of an n-gram. Long lines share most short n-grams by chance, so they are described by longer ones.
 GRAM, LONG_GRAM = 6, 12
@@ -14,6 +14,8 @@ GRAM, LONG_GRAM = 6, 12
 # are thus treated differently in one block at most.
 LONG_LINE, LONG_LINE_STEP = 1_500, 1.15
 VOTERS = 5
+# The hashes of this much text stay in the processor's cache from one array operation to the next.
+BYTES_HASHED_AT_ONCE = 24 * 1024
 ANCHOR_CHARS = 12
 FEWEST_ROWS_PER_WINDOW = 32
 
@@ -31,45 +33,54 @@ def simhash(lines: pa.Array, blocks: int, block_bits: int) -> np.ndarray:
     If all n-grams voted, a few edits would flip a few bits in every block. So each block has its own few voters,
     chosen by hash, and stays exactly as it is unless an edit touches one of them.
     """
-    short, long = (_voters(*grams, blocks * VOTERS).reshape(-1, blocks, VOTERS) for grams in _grams(lines))
     is_long = pc.utf8_length(lines).to_numpy()[:, None] > LONG_LINE * LONG_LINE_STEP ** np.arange(blocks)
-    seats = np.arange(blocks * VOTERS, dtype=np.uint64).reshape(blocks, VOTERS)
-    ballots = np.moveaxis(scramble(np.where(is_long[..., None], long, short) + seats), 2, 0)
+    voters = _voters(lines, GRAM, blocks * VOTERS)
+    if len(rows := np.flatnonzero(is_long[:, 0])):
+        long = _voters(lines.take(rows), LONG_GRAM, blocks * VOTERS)
+        voters[rows] = np.where(is_long[rows].repeat(VOTERS, axis=1), long, voters[rows])
+    voters += np.arange(blocks * VOTERS, dtype=np.uint64)
     # Entry i holds the bits that have had more than i ayes.
-    ayes = np.zeros_like(ballots[: VOTERS // 2 + 1])
-    for ballot in ballots:
+    ayes = np.zeros((VOTERS // 2 + 1, len(lines), blocks), np.uint64)
+    for voter in range(VOTERS):
+        ballot = scramble(voters[:, voter::VOTERS])
         ayes[1:] |= ayes[:-1] & ballot
         ayes[0] |= ballot
     return (ayes[-1] >> np.uint64(64 - block_bits)).view(np.int64)
 
 
-def _grams(lines: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all short and of all long n-grams, which overhang both ends of a line, and how many a line has."""
+def _grams(lines: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all short or of all long n-grams, which overhang both ends of a line, and how many a line has."""
     gap = "\0" * LONG_GRAM
-    characters = np.frombuffer(gap.join(["", *lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    characters = np.frombuffer(gap.join(["", *lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
     counts = pc.utf8_length(lines).to_numpy() + LONG_GRAM
-    short = np.zeros(counts.sum() + GRAM, np.uint64)
-    for place in range(GRAM):
+    short = characters[: counts.sum() + GRAM] * _ODD
+    for place in range(1, GRAM):
         short += characters[place : place + len(short)]
         short *= _ODD
     short = scramble(short)
-    return [(short[:-GRAM], counts), (short[:-GRAM] * _ODD + short[GRAM:], counts)]
+    return short[:-GRAM] if length == GRAM else short[:-GRAM] * _ODD + short[GRAM:], counts
 
 
-def _voters(grams: np.ndarray, counts: np.ndarray, seats: int) -> np.ndarray:
+def _voters(lines: pa.Array, gram_length: int, seats: int) -> np.ndarray:
     """Each n-gram stands for one seat, and the lowest hash wins (Li, Owen and Zhang, 2012).
 
     A seat without a candidate copies the first filled one in a random order of its own. The n-gram that is all
     overhang has the hash 0, which the subtraction turns into the mark of a vacancy.
     """
-    elected = np.full((len(counts), seats), _VACANT, np.uint64)
-    seat = (grams.view(np.int64) >> 16 & 0xFFFF) * seats >> 16
-    np.minimum.at(elected.reshape(-1), np.repeat(np.arange(len(counts)) * seats, counts) + seat, grams - np.uint64(1))
-    voters, (line, seat) = elected.copy(), np.nonzero(elected == _VACANT)
-    for deputies in np.random.default_rng(0).permuted(np.indices((seats, seats))[0], axis=0):
-        voters[line, seat] = found = elected[line, deputies[seat]]
-        line, seat = line[found == _VACANT], seat[found == _VACANT]
-    return voters
+    elected = np.full(len(lines) * seats, _VACANT, np.uint64)
+    for rows in chunks(lines, BYTES_HASHED_AT_ONCE):
+        grams, counts = _grams(lines[rows], gram_length)
+        seat = (grams.view(np.int64) >> 16 & 0xFFFF) * seats >> 16
+        seat += np.repeat(np.arange(rows.start, rows.stop) * seats, counts)
+        np.minimum.at(elected, seat, grams - np.uint64(1))
+
+    voters, vacant = elected.copy(), np.flatnonzero(elected == _VACANT)
+    seat = vacant % seats
+    for to_deputy in np.random.default_rng(0).permuted(np.indices((seats, seats))[0], axis=0) - np.arange(seats):
+        voters[vacant] = found = elected.take(vacant + to_deputy.take(seat))
+        still = np.flatnonzero(found == _VACANT)
+        vacant, seat = vacant.take(still), seat.take(still)
+    return voters.reshape(-1, seats)
 
 
 def within_edits(x: str, y: str, limit: int) -> bool:
