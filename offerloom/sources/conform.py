@@ -70,7 +70,7 @@ def column_fit(part: Part, declared: dict[str, str], required: Collection[str])
 
     The ``origin`` is declared, renamed, derived, own, numbered or absent. ``value_count`` counts the rows that deliver
     something other than a word for a missing value, and ``misfit_count`` those of them whose value the declared type
-    can't hold. ``misfit_example`` is the first of these in text order. A misfit stops a job if the column ``is_strict``.
+    can't hold. ``misfit_example`` is the first in text order. A misfit stops a job if the column ``is_strict``.
     """
     headers = _by_position(part.table.columns)
     delivered = part.table.toDF(*headers)
