@@ -10,13 +10,18 @@ from offerloom.llm.components import connected_components, with_more_links
 from offerloom.llm.frames import Workspace
 from offerloom.operators.lookup import Lookup
 
+TILE = ["bucket", "tile_row", "tile_column"]
 TILE_SIDE = 1_000
 # With no more open pairs than this per bucket member, settling them all is cheaper than another pivot.
 PAIRS_PER_MEMBER = 4
 
 
 def link_within_buckets(
-    members: DataFrame, plausible: str, verify: Callable[[DataFrame], DataFrame], work: Workspace
+    members: DataFrame,
+    plausible: str,
+    verify: Callable[[DataFrame], DataFrame],
+    work: Workspace,
+    settle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` of the graph whose links are the pairs that share a bucket, are plausible and verify.
 
@@ -27,7 +32,8 @@ def link_within_buckets(
     The components are those that testing every pair would give, but a pair is tested only while it is open: while
     its nodes are in different components. Each bucket's member of lowest rank, the pivot, is compared with the others
     and leaves. That takes linear work and unites a crowd of near copies. Further pivots are drawn as long as they halve
-    the open pairs; those that remain are tested in tiles of bounded size.
+    the open pairs; those that remain are tested in tiles of bounded size. Where many of them are plausible, ``settle``
+    can find their links from the remaining members and their ``open_tiles``, without making a row of each pair.
     """
     components = no_rows(work.spark, {"node": "bigint", "component": "bigint"})
     earlier_pairs, has_links = None, False
@@ -40,9 +46,12 @@ def link_within_buckets(
         placed = work.save(buckets.attach(placed).where("rank + pivot.rank <= 0"))
 
         is_last = earlier_pairs and not PAIRS_PER_MEMBER * size < open_pairs <= earlier_pairs / 2
-        pairs = _open_pairs(placed, plausible) if is_last else _pivot_pairs(placed, plausible)
-        pairs = work.save(pairs.distinct())
-        if not pairs.isEmpty() and not (found := work.save(verify(pairs))).isEmpty():
+        if is_last and settle:
+            found = work.save(settle(placed))
+        else:
+            pairs = work.save((_open_pairs if is_last else _pivot_pairs)(placed, plausible).distinct())
+            found = pairs if pairs.isEmpty() else work.save(verify(pairs))
+        if not found.isEmpty():
             components = with_more_links(components, found, work) if has_links else connected_components(found, work)
             has_links = True
         if is_last:
@@ -71,8 +80,14 @@ def _pivot_pairs(placed: DataFrame, plausible: str) -> DataFrame:
 
 
 def _open_pairs(placed: DataFrame, plausible: str) -> DataFrame:
-    """Members outside a bucket's largest component against all members, in a grid of tiles for each bucket."""
-    tile_rows, tile_columns = f"ceil(outsiders / {TILE_SIDE})", f"ceil(size / {TILE_SIDE})"
+    outsiders, everyone = open_tiles(placed, TILE_SIDE)
+    met = outsiders.join(everyone, TILE)
+    return met.where(f"(b_component IS NULL OR a_component < b_component) AND ({plausible})").select("a", "b")
+
+
+def open_tiles(placed: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches ``x`` outside a bucket's largest component, and all its sketches ``y``, in a grid of tiles."""
+    tile_rows, tile_columns = f"ceil(outsiders / {side})", f"ceil(size / {side})"
     outsiders = pick(
         placed.where("component != largest"),
         "bucket",
@@ -91,5 +106,4 @@ def _open_pairs(placed: DataFrame, plausible: str) -> DataFrame:
         y="sketch",
         b_component="nullif(component, largest)",
     )
-    met = outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
-    return met.where(f"(b_component IS NULL OR a_component < b_component) AND ({plausible})").select("a", "b")
+    return outsiders, everyone

@@ -8,6 +8,8 @@ edit similarity is high enough. Of each connected group, the first occurrence in
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.sql import array_of, derive, named, pick
-from offerloom.llm.buckets import link_within_buckets
+from offerloom.functions.sql import array_of, derive, named, pick, struct_of
+from offerloom.llm.buckets import TILE, link_within_buckets, open_tiles
 from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_evenly, join_on_keys, left_join
 from offerloom.llm.line_similarity import normalise, simhash, within_edits
 from offerloom.llm.shared_keys import shared_keys
@@ -27,6 +29,7 @@ from offerloom.runtime import materialize
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"
 LINES = r"split(text, '\n')"
 PAIRS_PER_TASK = 5_000
+TILE_SIDE = 128
 
 
 @dataclass(frozen=True)
@@ -100,13 +103,15 @@ def _repeated_lines(texts: DataFrame, match: LineMatch, work: Workspace) -> Data
 
 def _link_items(texts: DataFrame, items: DataFrame, line_count: int, match: LineMatch, work: Workspace) -> DataFrame:
     """``node`` and ``component`` of the linked ``items``, which are one of the lines for each normal form."""
-    postings = work.save(shared_keys(_block_keys(items, match), line_count * match.blocks))
+    editable = items.where(f"{_most_edits('(length + 1)', match)} > 0")
+    postings = work.save(shared_keys(pick(editable, "node", keys=_block_keys(match)), line_count * match.blocks))
     posted = work.save(join_on_keys(items, "node", work.save(postings.select("node").distinct()), "left_semi"))
     sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})", rank="-n")
     members = work.save(postings.join(sketches, "node").select("bucket", "node", "sketch", "rank"))
 
     wording = work.save(_wording(texts, posted))
-    return link_within_buckets(members, _plausible(match), lambda pairs: _verify(pairs, wording, match), work)
+    verify, settle = (partial(step, wording=wording, match=match) for step in (_verify, _settle))
+    return link_within_buckets(members, _plausible(match), verify, work, settle)
 
 
 def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
@@ -131,8 +136,8 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     return texts.mapInArrow(fingerprint, f"doc {doc}, line_no int, digest binary, length bigint, {bits}")
 
 
-def _block_keys(items: DataFrame, match: LineMatch) -> DataFrame:
-    """``node`` and ``keys``, one for each block, on which an item meets others of about its length.
+def _block_keys(match: LineMatch) -> str:
+    """The keys, one for each block, on which an item meets others of about its length.
 
     Lengths are compared by octave, whose limits lie elsewhere for each block.
     """
@@ -140,8 +145,7 @@ def _block_keys(items: DataFrame, match: LineMatch) -> DataFrame:
         f"xxhash64({number}, {block}, floor(log2(length) + {number / match.blocks}D))"
         for number, block in enumerate(match.parts)
     )
-    can_be_edited = f"{_most_edits('(length + 1)', match)} > 0"
-    return pick(items.where(can_be_edited), "node", keys=array_of(keys))
+    return array_of(keys)
 
 
 def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -179,3 +183,38 @@ def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame
     worded = join_evenly(pairs.repartition(tasks, "a", "b"), right.toDF("b", "y"), "b").join(left.toDF("a", "x"), "a")
     limited = derive(worded, edits=_most_edits("greatest(length(x), length(y))", match))
     return limited.mapInArrow(keep_close, "a bigint, b bigint")
+
+
+def _settle(placed: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame:
+    """The links among the items that no pivot has united. Lines move to their tiles, and pairs never become rows."""
+    member = {"node": "node", "component": "nullif(component, largest)", "line": "line"}
+    member |= {"keys": _block_keys(match), "blocks": array_of(match.parts)}
+    worded = derive(placed.selectExpr("*", "sketch.*").join(wording, "node"), sketch=struct_of(member))
+    outsiders, everyone = open_tiles(worded, TILE_SIDE)
+    # A tile is few bytes and much work, so the number of tasks is not left to adaptive execution.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seated = outsiders.unionByName(everyone, allowMissingColumns=True).repartition(tasks, *TILE)
+    tiles = seated.groupBy(TILE).agg(*named(outsiders="collect_list(x)", everyone="collect_list(y)"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair for tile in batch.to_struct_array() for pair in _links_in_tile(match, **tile.as_py())]
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    return tiles.select("bucket", "outsiders", "everyone").mapInArrow(link, "a bigint, b bigint")
+
+
+def _links_in_tile(match: LineMatch, bucket: int, outsiders: list[dict], everyone: list[dict]) -> Iterator[dict]:
+    """One link for any two components that have one. A pair in several buckets is tested in that of the lowest key."""
+    united = set()
+    for x, y in product(outsiders, everyone):
+        own, other = x["component"], y["component"]
+        is_open = (other is None or own < other) and (own, other) not in united
+        if not is_open or bucket != min(set(x["keys"]).intersection(y["keys"])):
+            continue
+        short, long = sorted((x["line"], y["line"]), key=len)
+        edits = len(long) * (100 - match.edit_percent) // 100
+        is_near = sum((p ^ q).bit_count() for p, q in zip(x["blocks"], y["blocks"])) <= match.most_differing_bits
+        if is_near and len(long) - len(short) <= edits and within_edits(short, long, edits):
+            united.add((own, other))
+            yield {"a": x["node"], "b": y["node"]}

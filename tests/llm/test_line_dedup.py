@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerloom.llm import line_similarity
+from offerloom.llm import line_dedup, line_similarity
 from offerloom.llm.line_dedup import LineMatch, dedup_lines
 from offerloom.llm.line_similarity import simhash, within_edits
 from tests.llm.made_up import edited, prose, smallest_reachable, table, with_clashing_columns
@@ -65,6 +65,16 @@ def test_kept_lines_equal_brute_force(spark, match):
     assert found[-1].n_removed == 0
 
 
+def test_links_that_no_pivot_finds_are_settled_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_SIDE", 8)
+    # Filled-in templates share blocks without linking; each has one near copy.
+    filled = [f"{prose(50, 0)} {prose(12, seed)}" for seed in range(1, 21)]
+    texts = filled + [with_typos(line, 1, seed) for seed, line in enumerate(filled)]
+    match = LineMatch(blocks=3)
+    found = dedup_lines(table(spark, enumerate(texts)), match).orderBy("doc_id").collect()
+    assert [row.text for row in found] == brute_force(texts, match)
+
+
 def test_most_long_lines_with_one_changed_word_are_found(spark):
     originals = [prose(60, seed) for seed in range(100)]
     texts = ["\n".join(originals), "\n".join(edited(line, 1, n) for n, line in enumerate(originals))]
