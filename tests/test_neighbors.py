@@ -1,5 +1,6 @@
 """Neighbour searches against comparing every pair."""
 
+import tracemalloc
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from offerloom import Settings
 from offerloom.catalog import FLAG_COLUMNS
-from offerloom.operators import boxes, cells, neighbors
+from offerloom.operators import boxes, cells, kernels, neighbors
 from offerloom.operators.kernels import Block, Layout, nearest_above_floors, nearest_in_block, unit_vectors
 from offerloom.plans.backtests import queries as backtests
 from offerloom.plans.lookalikes import Base
@@ -53,6 +54,35 @@ def test_a_block_ranks_like_brute_force(rows, count, with_levels):
     assert sorted(zip(*found[:3])) == reaching
 
 
+def _tile(size: int) -> tuple[pa.Table, Block]:
+    numbers, ids = np.random.default_rng(0).normal(size=(size, 3)).round(1), np.arange(size)
+    vectors = {"numbers": numbers.tolist(), "levels": [[3]] * size}
+    tile = pa.table({"search_group": ["cluster"] * size, "customer_id": ids, "holdings": ids % 64, **vectors})
+    return tile, Block.of(tile, Layout(width=4, level_value=0.5))
+
+
+def test_a_tile_with_more_searchers_takes_no_more_memory():
+    peaks = []
+    for size in (10_000, 40_000):
+        tile, block = _tile(size)
+        tracemalloc.start()
+        parts = kernels.nearest_in_parts(block, np.arange(size), np.arange(200), 50)
+        sizes = [len(batch) for found in parts for batch in kernels.as_edges(tile, found)]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sum(sizes) == 50 * size and max(sizes) <= kernels.EDGES_PER_BATCH
+    assert peaks[1] < 1.1 * peaks[0]
+
+
+@pytest.mark.parametrize("count", [3, 100])
+def test_parts_do_not_change_the_neighbours(monkeypatch, count):
+    monkeypatch.setattr(kernels, "SEARCHERS_PER_PART", 300)
+    monkeypatch.setattr(kernels, "CANDIDATES_PER_PART", 70)
+    arguments = _tile(1_000)[1], np.arange(1_000), np.arange(0, 1_000, 2), count
+    found = [edge for part in kernels.nearest_in_parts(*arguments) for edge in zip(*part)]
+    assert sorted(found) == sorted(zip(*nearest_in_block(*arguments)))
+
+
 def _recall(found: pd.DataFrame, sql, count: int) -> float:
     """Check that everyone has ``count`` distinct others in true order, and return the share of true neighbours."""
     similar = brute_force.cosines(brute_force.vectors(sql, "uncapped_value"))
