@@ -81,6 +81,30 @@ def test_cells_do_not_depend_on_partitions_or_slices(spark, monkeypatch):
     assert placements[0] == placements[1] and len(placements[0]) == 300
 
 
+def test_few_centres_place_customers_as_many_do_but_without_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cells, "CELL_SIZE", 40)
+    monkeypatch.setattr(cells, "VISITORS_PER_SLICE", 20)
+    base = _base(spark, 300)
+    index, placements = cells.Cells.fit(base.vectors, base.space.layout, 300), []
+    for budget in (cells.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(cells, "BROADCAST_BYTES", budget)
+        placed = index.place(base.vectors, 2, 6)
+        placed.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (budget == 0)
+        placements.append(dict(placed.select("customer_id", "cells").collect()))
+    assert placements[0] == placements[1] and len(placements[0]) == 300
+
+
+def test_bundles_find_the_same_neighbours_as_single_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_SIZE", 40)
+    search, results = _base(spark, 600).approximate_search(COUNT, Settings()), []
+    sizes = search.placed.toPandas().cells.str[: search.reach].explode().value_counts()
+    for crowd in (0, int(sizes.median()), sizes.max()):
+        monkeypatch.setattr(approximate, "CROWD_CANDIDATES", crowd)
+        results.append(sorted(search.neighbors().collect()))
+    assert results[0] == results[1] == results[2] and len(results[0]) == 600 * COUNT
+
+
 def test_a_third_of_the_base_may_be_copies_and_only_some_need_search(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_SIZE", 40)
     base = _base(spark, 900, "if(id % 3 = 0, 0, id)", "id % 2 = 0 AS searches")
