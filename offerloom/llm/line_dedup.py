@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -30,6 +31,8 @@ DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash
 LINES = r"split(text, '\n')"
 PAIRS_PER_TASK = 5_000
 TILE_SIDE = 128
+# Arrow compiles the Unicode patterns anew in every call, which takes longer than applying them to a megabyte.
+BYTES_NORMALISED_AT_ONCE = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,7 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """Every line with a letter or digit: where it stands, and the digest, length and SimHash of its normal form."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], BYTES_NORMALISED_AT_ONCE)):
             lists = pc.split_pattern(part["text"].fill_null(""), "\n")
             lines = normalise(lists.flatten())
             has_words = pc.not_equal(lines, "")
@@ -129,7 +132,8 @@ def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
                 "digest": pa.array(map(xxhash.xxh3_128_digest, as_bytes(lines)), pa.binary()),
                 "length": pc.utf8_length(lines).cast(pa.int64()),
             }
-            yield pa.record_batch(columns | dict(zip(match.parts, simhash(lines, match.blocks, match.block_bits).T)))
+            prints = np.vstack([simhash(lines[rows], match.blocks, match.block_bits) for rows in chunks(lines)])
+            yield pa.record_batch(columns | dict(zip(match.parts, prints.T)))
 
     bits = ", ".join(f"{name} bigint" for name in match.parts)
     doc = texts.schema["doc"].dataType.simpleString()
@@ -156,7 +160,7 @@ def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def normal_form(lines: pa.Array) -> pa.Array:
-        return by_chunks(normalise, lines)
+        return by_chunks(normalise, lines, BYTES_NORMALISED_AT_ONCE)
 
     return picked.distinct().withColumn("line", normal_form("line"))
 

@@ -1,6 +1,7 @@
 """What tasks compute about single lines and pairs of lines: normal form, SimHash and edit distance."""
 
 from bisect import bisect
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ VOTERS = 5
 BYTES_HASHED_AT_ONCE = 24 * 1024
 ANCHOR_CHARS = 12
 FEWEST_ROWS_PER_WINDOW = 32
+LETTERS_REMEMBERED = 128
 
 _ODD, _VACANT = np.uint64(0x9E3779B97F4A7C15), np.iinfo(np.uint64).max
 
@@ -111,6 +113,10 @@ def _within_band(short: str, long: str, limit: int) -> bool:
     letters = np.frombuffer(long.encode("utf-32-le"), np.uint32)
     distance, left, right, at_left, rises, falls = gap, 0, 0, 0, 0, 0
 
+    @lru_cache(LETTERS_REMEMBERED)
+    def columns_of(letter: str) -> int:
+        return int.from_bytes(np.packbits(letters == ord(letter), bitorder="little"), "little")
+
     def at(column: int) -> int:
         before = (1 << column - left) - 1
         return at_left + (rises & before).bit_count() - (falls & before).bit_count()
@@ -122,8 +128,8 @@ def _within_band(short: str, long: str, limit: int) -> bool:
         start, stop = max(0, top - slack), min(len(long), top + len(rows) + gap + slack)
         rises |= (1 << stop - right) - 1 << right - left
         at_left, rises, falls, left, right = at(start), rises >> start - left, falls >> start - left, start, stop
-        window, everywhere = letters[left:right], (1 << right - left) - 1
-        occurs = {c: int.from_bytes(np.packbits(window == ord(c), bitorder="little"), "little") for c in set(rows)}
+        everywhere = (1 << right - left) - 1
+        occurs = {letter: columns_of(letter) >> left & everywhere for letter in set(rows)}
         for letter in rows:
             matches = occurs[letter] | falls
             level = (((matches & rises) + rises) ^ rises) | matches

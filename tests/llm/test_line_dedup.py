@@ -154,6 +154,13 @@ def test_the_edit_limit_is_exact(x, y):
         assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
+def test_a_comparison_searches_a_line_once_for_each_letter():
+    line = prose(100, 1)
+    with patch.object(np, "packbits", wraps=np.packbits) as search:
+        assert line_similarity._within_band(line, with_typos(line, 20, 0), 20)
+    assert search.call_count == len(set(line))
+
+
 def test_very_long_lines_of_the_same_words_in_another_order_are_told_apart():
     line = prose(50_000, 1)
     assert not within_edits(line, " ".join(reversed(line.split())), len(line) // 10)
