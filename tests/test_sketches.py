@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offerloom.operators import sketches
+from offerloom.operators import gaps, kernels, sketches
 from offerloom.operators.kernels import Block, Layout, nearest_above_floors, nearest_in_block, unit_vectors
 
 
@@ -41,3 +41,34 @@ def test_a_third_of_the_places_rules_out_nearly_all_pairs():
     level = own.cheapest_level(other)
     passing = np.hstack(list(sketches.passing_pairs(own.factors(level, 0), other.factors(level, 1))))
     assert sketches.DEPTHS[level] < 40 and passing.shape[1] < 0.005 * cosines.size
+
+
+@pytest.mark.parametrize("width, level_columns", [(5, 0), (20, 0), (10, 12)])
+def test_two_sides_find_each_other_as_in_two_searches(monkeypatch, width, level_columns):
+    monkeypatch.setattr(kernels, "PATCH_SIZE", 60)
+    monkeypatch.setattr(kernels, "VISITORS_AT_ONCE", 200)
+    monkeypatch.setattr(sketches, "SEARCHERS_PER_PRODUCT", 3)
+    monkeypatch.setattr(sketches, "CANDIDATES_PER_PRODUCT", 20)
+    numbers = _numbers(900, width)
+    numbers[:30], numbers[30:40], numbers[40:60] = numbers[0], 0, numbers[40] + 1e-5 * numbers[60:80]
+    block, sides = _block(numbers, level_columns), (np.arange(0, 900, 2), np.arange(1, 900, 2))
+    patches = kernels.patches_of(block)
+    nearest = [edge for pair in (sides, sides[::-1]) for edge in zip(*nearest_in_block(block, *pair, 8))]
+    fifth = np.array([cosine for _, rank, _, cosine in sorted(nearest) if rank == 5])
+    for floors in (fifth, np.resize([-2.0, 0.0, 0.7, 1.0, 0.9], 900)):
+        expected = sorted(edge for edge in nearest if np.rint(edge[3] * 1e9) >= np.rint(floors[edge[0]] * 1e9))
+        parts = kernels.nearest_both_ways(block, *sides, 8, floors, patches)
+        assert sorted(edge for part in parts for edge in zip(*part)) == expected
+        one_way = nearest_above_floors(block, *sides, 8, floors, patches)
+        assert sorted(zip(*one_way)) == [edge for edge in expected if edge[0] % 2 == 0]
+
+
+def test_gaps_rule_out_most_pairs_and_none_that_reaches_either_floor(monkeypatch):
+    monkeypatch.setattr(kernels, "PATCH_SIZE", 100)
+    block, rows = _block(_numbers(2_000, 20) * 0.7 ** np.arange(20)), np.arange(2_000)
+    cosines = block.directions() @ block.directions().T
+    floors, patches = np.sort(cosines)[:, -10], gaps.by_patch(rows, kernels.patches_of(block))
+    is_met = np.zeros(cosines.shape, bool)
+    for meeting in gaps.meetings(block.directions, patches, patches, floors, block.layout.rounding):
+        is_met[np.ix_(*meeting[:2])] = np.arange(len(meeting.candidates)) < meeting.reached[:, None]
+    assert is_met[cosines >= np.minimum.outer(floors, floors)].all() and is_met.mean() < 0.2

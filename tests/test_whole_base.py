@@ -36,3 +36,10 @@ def test_vectors_are_not_shuffled_to_their_tiles(spark, monkeypatch, capsys):
     _base(spark).neighbors(4).explain("formatted")
     [shuffle] = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
     assert "numbers" not in shuffle and "packed" not in shuffle
+
+
+def test_two_blocks_meet_once_if_everyone_searches(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbors, "CANDIDATES_PER_TILE", 70)
+    _base(spark).neighbors(4).explain("formatted")
+    [tiles] = [part for part in capsys.readouterr().out.split("\n\n") if ") CartesianProduct" in part]
+    assert " < other_pack" in tiles
