@@ -6,10 +6,10 @@ that change fewer than all blocks leave one to meet on. They link if their finge
 edit similarity is high enough. Of each connected group, the first occurrence in the corpus stays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import compress, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.sql import array_of, derive, named, pick, struct_of
 from offerloom.llm.buckets import TILE, link_within_buckets, open_tiles
 from offerloom.llm.frames import Workspace, broadcast_if_small, fits_broadcast, join_evenly, join_on_keys, left_join
-from offerloom.llm.line_similarity import normalise, simhash, within_edits
+from offerloom.llm.line_similarity import each_within_edits, normalise, simhash
 from offerloom.llm.shared_keys import shared_keys
 from offerloom.llm.words import as_bytes, by_chunks, chunks, places
 from offerloom.operators.lookup import Lookup
@@ -31,6 +31,7 @@ DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash
 LINES = r"split(text, '\n')"
 PAIRS_PER_TASK = 5_000
 TILE_SIDE = 128
+PAIRS_AT_ONCE = 500
 # Arrow compiles the Unicode patterns anew in every call, which takes longer than applying them to a megabyte.
 BYTES_NORMALISED_AT_ONCE = 4 * 1024 * 1024
 
@@ -108,6 +109,7 @@ def _link_items(texts: DataFrame, items: DataFrame, line_count: int, match: Line
     """``node`` and ``component`` of the linked ``items``, which are one of the lines for each normal form."""
     editable = items.where(f"{_most_edits('(length + 1)', match)} > 0")
     postings = work.save(shared_keys(pick(editable, "node", keys=_block_keys(match)), line_count * match.blocks))
+    postings = work.save(_in_distinct_buckets(postings, work))
     posted = work.save(join_on_keys(items, "node", work.save(postings.select("node").distinct()), "left_semi"))
     sketches = pick(posted, "node", sketch=f"struct(length, {', '.join(match.parts)})", rank="-n")
     members = work.save(postings.join(sketches, "node").select("bucket", "node", "sketch", "rank"))
@@ -117,6 +119,14 @@ def _link_items(texts: DataFrame, items: DataFrame, line_count: int, match: Line
     return link_within_buckets(members, _plausible(match), verify, work, settle)
 
 
+def _in_distinct_buckets(postings: DataFrame, work: Workspace) -> DataFrame:
+    """Near copies meet on most of their blocks. Of the buckets with the same members, only the lowest is needed."""
+    digests = named(n="count(*)", low="bit_xor(xxhash64(0, node))", high="bit_xor(xxhash64(1, node))")
+    alike = postings.groupBy("bucket").agg(*digests).groupBy("n", "low", "high")
+    needed = work.save(alike.agg(*named(bucket="min(bucket)")).select("bucket", "n"))
+    return join_evenly(postings, needed, "bucket", uses="n").drop("n")
+
+
 def _fingerprinted_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """Every line with a letter or digit: where it stands, and the digest, length and SimHash of its normal form."""
 
@@ -178,7 +188,7 @@ def _plausible(match: LineMatch) -> str:
 def _verify(pairs: DataFrame, wording: DataFrame, match: LineMatch) -> DataFrame:
     def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["x"])):
-            is_close = map(within_edits, *(part[name].to_pylist() for name in ("x", "y", "edits")))
+            is_close = each_within_edits(list(zip(*(part[name].to_pylist() for name in ("x", "y", "edits")))))
             yield part.select(["a", "b"]).filter(pa.array(is_close, pa.bool_()))
 
     left, right = (join_on_keys(wording, "node", pairs.select(end), "left_semi") for end in "ab")
@@ -202,23 +212,34 @@ def _settle(placed: DataFrame, wording: DataFrame, match: LineMatch) -> DataFram
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pair for tile in batch.to_struct_array() for pair in _links_in_tile(match, **tile.as_py())]
+            found = list(_links_in_tiles((tile.as_py() for tile in batch.to_struct_array()), match))
             yield pa.RecordBatch.from_pylist(found, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
     return tiles.select("bucket", "outsiders", "everyone").mapInArrow(link, "a bigint, b bigint")
 
 
-def _links_in_tile(match: LineMatch, bucket: int, outsiders: list[dict], everyone: list[dict]) -> Iterator[dict]:
+def _links_in_tiles(tiles: Iterable[dict], match: LineMatch) -> Iterator[dict]:
     """One link for any two components that have one. A pair in several buckets is tested in that of the lowest key."""
+
+    def unpacked(member: dict, bucket: int) -> tuple:
+        lower_keys = {key for key in member["keys"] if key < bucket}
+        bits = sum(block << place * match.block_bits for place, block in enumerate(member["blocks"]))
+        return member["node"], member["component"], member["line"], lower_keys, bits
+
+    def open_pairs(bucket: int, outsiders: list[dict], everyone: list[dict]) -> Iterator[tuple]:
+        sides = ([unpacked(member, bucket) for member in side] for side in (outsiders, everyone))
+        for (a, own, x, x_keys, x_bits), (b, other, y, y_keys, y_bits) in product(*sides):
+            is_open = x_keys.isdisjoint(y_keys) and (other is None or own < other)
+            if not is_open or (x_bits ^ y_bits).bit_count() > match.most_differing_bits:
+                continue
+            edits = max(len(x), len(y)) * (100 - match.edit_percent) // 100
+            if abs(len(x) - len(y)) <= edits and (bucket, own, other) not in united:
+                yield (x, y, edits), (bucket, own, other), {"a": a, "b": b}
+
     united = set()
-    for x, y in product(outsiders, everyone):
-        own, other = x["component"], y["component"]
-        is_open = (other is None or own < other) and (own, other) not in united
-        if not is_open or bucket != min(set(x["keys"]).intersection(y["keys"])):
-            continue
-        short, long = sorted((x["line"], y["line"]), key=len)
-        edits = len(long) * (100 - match.edit_percent) // 100
-        is_near = sum((p ^ q).bit_count() for p, q in zip(x["blocks"], y["blocks"])) <= match.most_differing_bits
-        if is_near and len(long) - len(short) <= edits and within_edits(short, long, edits):
-            united.add((own, other))
-            yield {"a": x["node"], "b": y["node"]}
+    pairs = (pair for tile in tiles for pair in open_pairs(**tile))
+    while some := list(islice(pairs, PAIRS_AT_ONCE)):
+        for _, components, link in compress(some, each_within_edits([lines for lines, _, _ in some])):
+            if components not in united:
+                united.add(components)
+                yield link

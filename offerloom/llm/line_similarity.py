@@ -1,6 +1,7 @@
 """What tasks compute about single lines and pairs of lines: normal form, SimHash and edit distance."""
 
 from bisect import bisect
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,10 @@ BYTES_HASHED_AT_ONCE = 24 * 1024
 ANCHOR_CHARS = 12
 FEWEST_ROWS_PER_WINDOW = 32
 LETTERS_REMEMBERED = 128
+# Fewer pairs than this, or longer lines, are compared faster one pair at a time.
+FEWEST_LANES, MOST_LANES, LONGEST_IN_LANE = 16, 512, 2_000
+# Up to this length, the exact distance in a lane costs less than trying a quick alignment first.
+LONGEST_UNALIGNED = 1_000
 
 _ODD, _VACANT = np.uint64(0x9E3779B97F4A7C15), np.iinfo(np.uint64).max
 
@@ -52,14 +57,15 @@ def simhash(lines: pa.Array, blocks: int, block_bits: int) -> np.ndarray:
 
 def _grams(lines: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all short or of all long n-grams, which overhang both ends of a line, and how many a line has."""
-    gap = "\0" * LONG_GRAM
-    characters = np.frombuffer(gap.join(["", *lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    counts = pc.utf8_length(lines).to_numpy() + LONG_GRAM
-    short = characters[: counts.sum() + GRAM] * _ODD
-    for place in range(1, GRAM):
-        short += characters[place : place + len(short)]
-        short *= _ODD
-    short = scramble(short)
+    gap, texts = "\0" * LONG_GRAM, lines.to_numpy(zero_copy_only=False)
+    characters = np.frombuffer(gap.join(["", *texts, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    counts = np.fromiter(map(len, texts), np.int64) + LONG_GRAM
+    half = GRAM // 2
+    halves = characters[: counts.sum() + GRAM + half] * _ODD
+    for place in range(1, half):
+        halves += characters[place : place + len(halves)]
+        halves *= _ODD
+    short = scramble(halves[:-half] * np.uint64(pow(int(_ODD), half, 2**64)) + halves[half:])
     return short[:-GRAM] if length == GRAM else short[:-GRAM] * _ODD + short[GRAM:], counts
 
 
@@ -90,6 +96,56 @@ def within_edits(x: str, y: str, limit: int) -> bool:
     return _edits_at_most(x, y) <= limit or _within_band(*_differing_parts(x, y), int(limit))
 
 
+def each_within_edits(pairs: Sequence[tuple[str, str, int]]) -> np.ndarray:
+    """``within_edits`` for many pairs and their limits. Pairs of about the same length are compared side by side."""
+    is_close, by_length = np.zeros(len(pairs), bool), {}
+    for row, (x, y, limit) in enumerate(pairs):
+        if (length := max(len(x), len(y))) > LONGEST_IN_LANE:
+            is_close[row] = within_edits(x, y, limit)
+        elif length > LONGEST_UNALIGNED and _edits_at_most(x, y) <= limit:
+            is_close[row] = True
+        elif abs(len(x) - len(y)) <= limit:
+            by_length.setdefault((length**2).bit_length(), []).append(row)
+    for alike in by_length.values():
+        for rows in np.array_split(alike, 1 + len(alike) // MOST_LANES):
+            some = [pairs[row] for row in rows]
+            is_close[rows] = [within_edits(*pair) for pair in some] if len(some) < FEWEST_LANES else _within_lanes(some)
+    return is_close
+
+
+def _within_lanes(pairs: Sequence[tuple[str, str, int]]) -> np.ndarray:
+    """The exact answers, with the diagonals that each pair can reach as a lane of bits in one integer (Hyyrö, 2003).
+
+    The diagonal that leads to the goal has the same bit in every lane, and a lane's highest bit takes up its carry.
+    Both lines of a pair are padded alike, which leaves their distance as it is.
+    """
+    shorts, longs = zip(*(sorted(pair[:2], key=len) for pair in pairs))
+    gaps, limits = np.array([(abs(len(x) - len(y)), limit) for x, y, limit in pairs]).T
+    goal, rows = int((limits + gaps).max()) // 2, max(1, *map(len, shorts))
+    lane_bytes = max(2, (goal + int((limits - gaps).max()) // 2 + 9) // 8)
+    bits = np.arange(8 * lane_bytes)
+
+    def letters(lines: Sequence[str], length: int) -> np.ndarray:
+        return np.array(lines, f"U{length}").view(np.uint32).reshape(len(pairs), length)
+
+    def lanes(mask: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(mask, bitorder="little"), "little")
+
+    short = letters(shorts, rows)
+    long = letters(["\0" * (goal - gap) + line for gap, line in zip(gaps.tolist(), longs)], rows + len(bits))
+    everywhere, lowest = (lanes(np.tile(mask, len(pairs))) for mask in (bits < bits[-1], bits == 0))
+    falls = lanes(bits < (goal - gaps)[:, None])
+    rises, free_steps = falls ^ everywhere, 0
+    for row in range(rows):
+        matches = lanes(long[:, row : row + len(bits)] == short[:, row, None]) | falls
+        level = ((((matches & rises) + rises) ^ rises) | matches) & everywhere
+        gains, above = falls | (level | rises) ^ everywhere, level >> 1 & everywhere
+        rises, falls = rises & level | (above | gains) ^ everywhere, above & gains
+        free_steps += level >> goal & lowest
+    counters = free_steps.to_bytes(len(pairs) * lane_bytes, "little")
+    return gaps + rows - np.ndarray(len(pairs), "<u2", counters, strides=lane_bytes) <= limits
+
+
 def _edits_at_most(x: str, y: str) -> int:
     """An upper bound on the distance: cut both lines where they share a short run, and replace what can't be cut."""
     short, long = _differing_parts(x, y)

@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offerloom.llm import line_dedup, line_similarity
+from offerloom.llm.frames import Workspace
 from offerloom.llm.line_dedup import LineMatch, dedup_lines
-from offerloom.llm.line_similarity import simhash, within_edits
+from offerloom.llm.line_similarity import each_within_edits, simhash, within_edits
 from tests.llm.made_up import edited, prose, smallest_reachable, table, with_clashing_columns
 
 
@@ -154,6 +155,32 @@ def test_the_edit_limit_is_exact(x, y):
         assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
+@settings(max_examples=200, deadline=None)
+@patch.multiple(line_similarity, FEWEST_LANES=1, LONGEST_UNALIGNED=50, LONGEST_IN_LANE=65)
+@given(st.lists(st.tuples(st.text("abé", max_size=20), st.text("abé", min_size=1, max_size=20))))
+def test_the_edit_limits_are_exact_side_by_side(pairs):
+    pairs = pairs + [(x + prose(6, 1) + y, y + prose(6, 1) + x) for x, y in pairs]
+    limited = [(x, y, int(edit_distance(x, y)) - less) for x, y in pairs for less in (0, 1)]
+    assert each_within_edits(limited).tolist() == [True, False] * len(pairs)
+
+
+def test_many_pairs_are_not_compared_one_by_one():
+    line = prose(60, 0)
+    pairs = [(f"{line} {prose(3, seed)}", with_typos(line, seed, seed)) for seed in range(60)]
+    limited = [(x, y, int(edit_distance(x, y)) - less) for x, y in pairs for less in (0, 1)]
+    with patch.object(line_similarity, "within_edits", wraps=within_edits) as alone:
+        assert each_within_edits(limited).tolist() == [True, False] * len(pairs)
+    assert alone.call_count < line_similarity.FEWEST_LANES
+
+
+def test_buckets_with_the_same_members_are_searched_once(spark):
+    members = {7: [1, 2], -3: [2, 1], 9: [1, 2], 4: [1, 2, 3], 5: [0, 3], 6: [1, 3]}
+    rows = [(bucket, node) for bucket, nodes in members.items() for node in nodes]
+    with Workspace(spark, "test") as work:
+        found = line_dedup._in_distinct_buckets(table(spark, rows, "bucket bigint, node bigint"), work).collect()
+    assert sorted(found) == sorted(row for row in rows if row[0] not in (7, 9))
+
+
 def test_a_comparison_searches_a_line_once_for_each_letter():
     line = prose(100, 1)
     with patch.object(np, "packbits", wraps=np.packbits) as search:
