@@ -100,3 +100,15 @@ def test_codes_grow_past_three_digits(spark):
     towns = spark.createDataFrame(pa.table({"city": [f"town {number:04d}" for number in range(1_001)]}))
     coded = codes.CodeBook(towns, ["city"]).encode(towns).orderBy("city").collect()
     assert [coded[at].city_code for at in (0, 998, 999, 1_000)] == ["CITY_001", "CITY_999", "CITY_1000", "CITY_1001"]
+
+
+def test_the_expression_for_codes_does_not_grow_with_the_columns(spark, capsys):
+    names = ["text", "entries", "codes", "city"]
+    table = spark.createDataFrame(pa.table(dict.fromkeys(names, ["é", " é\t", "a", "nan", "", None, "UNKNOWN"])))
+    coded = codes.CodeBook(table, names).encode(table.repartition(1))
+    assert coded.columns == [*names, *map(codes.code_column, names)]
+    numbers = {"é": 3, " é\t": 3, "a": 2}
+    for row in coded.collect():
+        assert list(row[4:]) == [f"{name.upper()}_00{numbers.get(row[name], 1)}" for name in names]
+    coded.select("*").explain()
+    assert capsys.readouterr().out.count("trim(") <= 2
