@@ -72,3 +72,26 @@ def test_gaps_rule_out_most_pairs_and_none_that_reaches_either_floor(monkeypatch
     for meeting in gaps.meetings(block.directions, patches, patches, floors, block.layout.rounding):
         is_met[np.ix_(*meeting[:2])] = np.arange(len(meeting.candidates)) < meeting.reached[:, None]
     assert is_met[cosines >= np.minimum.outer(floors, floors)].all() and is_met.mean() < 0.2
+
+
+def test_few_products_cover_a_far_reaching_outlier_and_many_short_reaches():
+    reached = np.array([1_500] * 3 + [20] * 1_400 + [0] * 5)
+    products, covered = list(sketches.covering_products(reached)), np.zeros((len(reached), 1_500), int)
+    for product in products:
+        covered[product] += 1
+    assert covered[np.arange(1_500) < reached[:, None]].all() and covered.max() == 1 and len(products) <= 3
+
+
+def test_an_outlier_does_not_make_other_searchers_meet_all_candidates():
+    reached = np.array([1_500] * 3 + [20] * 1_400)
+    passing = sketches.passing_pairs(np.ones((len(reached), 1)), np.ones((1_500, 1)), reached)
+    assert reached.sum() <= sum(pairs.shape[1] for pairs in passing) < 1.5 * reached.sum()
+
+
+def test_axes_beyond_a_level_do_not_change_its_bound():
+    vectors, lengths = unit_vectors(_numbers(400, 120)), np.ones(400)
+    axes = sketches.Axes.of(vectors[:200], vectors[200:])
+    for level in range(len(sketches.DEPTHS)):
+        short, full = (some.sketch(vectors, lengths, 0) for some in (axes.up_to(level), axes))
+        assert short.places.shape[1] == sketches.DEPTHS[level]
+        assert np.allclose(short.factors(level, 0), full.factors(level, 0), atol=1e-7)
