@@ -95,3 +95,51 @@ def test_axes_beyond_a_level_do_not_change_its_bound():
         short, full = (some.sketch(vectors, lengths, 0) for some in (axes.up_to(level), axes))
         assert short.places.shape[1] == sketches.DEPTHS[level]
         assert np.allclose(short.factors(level, 0), full.factors(level, 0), atol=1e-7)
+
+
+@pytest.mark.parametrize("width, level_columns", [(5, 0), (120, 0), (10, 12)])
+def test_halves_do_not_change_the_neighbours(monkeypatch, width, level_columns):
+    monkeypatch.setattr(kernels, "PATCH_SIZE", 100)
+    numbers = _numbers(900, width)
+    numbers[:30], numbers[30:40], numbers[40:60] = numbers[0], 0, numbers[40] + 1e-5 * numbers[60:80]
+    block, rows = _block(numbers, level_columns), np.arange(900)
+    expected = sorted(zip(*nearest_in_block(block, rows, rows, 5)))
+    # The last two part the copies, and leave some patches with fewer rows than neighbours are wanted.
+    for patches in (kernels.patches_of(block), rows * 0, rows % 3, rows.clip(max=3)):
+        assert list(zip(*kernels.nearest_by_halves(block, rows, 5, patches))) == expected
+
+
+def test_halves_spare_most_pairs_the_full_product(monkeypatch):
+    monkeypatch.setattr(kernels, "PATCH_SIZE", 200)
+    block, pairs = _block(_numbers(2_000, 40)), []
+
+    def counting(block, searchers, candidates, *limits):
+        pairs.append(len(searchers) * len(candidates))
+        return nearest_in_block(block, searchers, candidates, *limits)
+
+    monkeypatch.setattr(kernels, "nearest_in_block", counting)
+    found = kernels.nearest_by_halves(block, np.arange(2_000), 5, kernels.patches_of(block))
+    assert len(found.rank) == 5 * 2_000 and sum(pairs) < 0.15 * 2_000**2
+
+
+def test_lifts_raise_the_lower_floor_of_every_pair_to_zero():
+    floors = np.append(np.random.default_rng(0).normal(0.85, 0.03, 200), [-2, 0, 1])
+    lifts = sketches.lifts_for(floors)
+    raised = np.minimum.outer(floors, floors) + np.add.outer(lifts, lifts)
+    assert raised.min() > -1e-12 and np.median(raised) < 0.01
+
+
+@pytest.mark.parametrize("rest", [0, 1e-4, 1e-2, 1])
+def test_single_precision_sketches_bound_every_cosine(rest):
+    block = _block(_numbers(600, 120) * np.where(np.arange(120) < 4, 1, rest))
+    exact, rough = unit_vectors(block.dense()), block.directions()
+    axes = sketches.Axes.of(rough[rough[:, 0] > 0.5], rough[rough[:, 0] < -0.5])
+    own, other = (axes.sketch(rough, np.ones(600), side) for side in (0, 1))
+    for level in range(len(sketches.DEPTHS)):
+        assert (own.factors(level, 0) @ other.factors(level, 1).T >= exact @ exact.T).all()
+
+
+def test_a_level_without_a_place_leaves_all_vectors_as_they_are():
+    block = Block(pa.array([[3.0], [0.0], [3.0]]), pa.array([[-1], [2], [-1]]), Layout(3, 4.0))
+    assert block.dense().tolist() == [[3, 0, 0], [0, 0, 4], [3, 0, 0]]
+    assert np.allclose(block.directions(np.array([1, 2])), [[0, 0, 1], [0.6, 0, 0]])

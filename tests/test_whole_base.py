@@ -4,7 +4,7 @@ import pytest
 
 from offerloom import Settings
 from offerloom.catalog import FLAG_COLUMNS
-from offerloom.operators import neighbors
+from offerloom.operators import kernels, neighbors, whole_base
 from offerloom.plans.lookalikes import Base
 
 
@@ -43,3 +43,12 @@ def test_two_blocks_meet_once_if_everyone_searches(spark, monkeypatch, capsys):
     _base(spark).neighbors(4).explain("formatted")
     [tiles] = [part for part in capsys.readouterr().out.split("\n\n") if ") CartesianProduct" in part]
     assert " < other_pack" in tiles
+
+
+def test_short_lists_from_blocks_that_share_partitions_are_exact(spark, monkeypatch):
+    base = _base(spark)
+    in_one_block = sorted(base.neighbors(5).collect())
+    monkeypatch.setattr(neighbors, "CANDIDATES_PER_TILE", 50)
+    monkeypatch.setattr(kernels, "PATCH_SIZE", 12)
+    monkeypatch.setattr(whole_base, "FEWEST_TASKS_PER_CORE", 1)
+    assert sorted(base.neighbors(5).collect()) == in_one_block
